@@ -1,0 +1,114 @@
+"""Learning vectors from a sparse matrix, and finding the best matches between vectors."""
+
+import json
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from kithspark.plans.ordering import top_per_key
+from kithspark.plans.parallel import partitions_for, shuffle_partitions, spread
+from kithspark.plans.scratch import materialize, measured
+from kithspark.plans.skew import skew_join
+
+SEED = 7
+# ALS solves each vector in one task. A row or column with more entries is split into shards.
+ENTRIES_PER_SHARD = 50_000
+# Bounds the centroids, which are shipped to every task.
+MAX_CLUSTERS = 4096
+
+
+def dot(left: str, right: str, size: int) -> Column:
+    """The dot product of two array columns, written out so that it runs in generated code."""
+    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
+
+
+def unit_length(vector: str, size: int) -> Column:
+    """An array column scaled to length 1; the zero vector stays as it is."""
+    length = F.greatest(F.sqrt(dot(vector, vector, size)), F.lit(1e-30))
+    return F.zip_with(vector, F.array_repeat(length, size), lambda value, norm: value / norm)
+
+
+def _index_shards(entries: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
+    """Replace the ids in one column by the 32-bit indexes of their shards, as ALS needs.
+
+    Returns the new entries and the ids with their ``first`` index and ``n_shards``. An id's
+    indexes lie a fixed stride apart, which lets each hash bucket of ids be numbered on its own.
+    """
+    stride = shuffle_partitions(entries.sparkSession)
+    earlier = F.sum("n_shards").over(Window.partitionBy("bucket").orderBy(side)) - F.col("n_shards")
+    ids = materialize(
+        entries.groupBy(side)
+        .agg(F.ceil(F.count("*") / ENTRIES_PER_SHARD).alias("n_shards"))
+        .withColumn("bucket", F.pmod(F.xxhash64(side), F.lit(stride)))
+        .select(side, "n_shards", (earlier * stride + F.col("bucket")).alias("first"))
+    )
+    index = F.col("first") + F.pmod(F.xxhash64("row", "column"), "n_shards") * stride
+    indexed = skew_join(entries, ids, side).withColumn(side, index).select(*entries.columns)
+    indexes = F.expr(f"explode(sequence(first, first + (n_shards - 1) * {stride}, {stride})) AS id")
+    return indexed, ids.select(side, indexes)
+
+
+def factorize(
+    entries: DataFrame, size: int, iterations: int, confidence: float, regularization: float
+) -> tuple[DataFrame, DataFrame]:
+    """Learn a ``vector`` per ``row`` and per ``column`` of a matrix by implicit-feedback ALS.
+
+    ``entries`` has ``row``, ``column`` and a positive ``weight``; ids may be of any type. An id
+    with very many entries is learned as several shards, whose vectors are then averaged.
+    """
+    entries, found = measured(materialize, entries, n_entries=F.count("*"))
+    sides = ("row", "column")
+    if not found["n_entries"]:
+        rows, columns = (entries.selectExpr(side, "array(0D) AS vector") for side in sides)
+        return rows, columns
+    indexed, row_indexes = _index_shards(entries, "row")
+    indexed, column_indexes = _index_shards(indexed, "column")
+    blocks = partitions_for(entries.sparkSession, 2 * found["n_entries"])
+    model = ALS(
+        userCol="row",
+        itemCol="column",
+        ratingCol="weight",
+        implicitPrefs=True,
+        rank=size,
+        maxIter=iterations,
+        alpha=confidence,
+        regParam=regularization,
+        numUserBlocks=blocks,
+        numItemBlocks=blocks,
+        seed=SEED,
+    ).fit(indexed)
+    mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(size))}) AS vector")
+    return (
+        materialize(row_indexes.join(model.userFactors, "id").groupBy("row").agg(mean)),
+        materialize(column_indexes.join(model.itemFactors, "id").groupBy("column").agg(mean)),
+    )
+
+
+def likely_matches(queries: DataFrame, items: DataFrame, size: int, shortlist: int) -> DataFrame:
+    """Score each ``query`` against a shortlist of items, instead of against all of them.
+
+    Both sides have a ``vector`` and are materialized. Queries are clustered by direction, and a
+    cluster's shortlist is the items with the greatest dot product with its centre. Columns:
+    ``query``, ``item`` and their own dot product as ``score``.
+    """
+    n_queries = queries.count()
+    if not n_queries:
+        return queries.selectExpr("query", "query AS item", "0D AS score")
+    directions = spread(queries).withColumn("features", array_to_vector(unit_length("vector", size)))
+    n_clusters = max(2, min(math.isqrt(n_queries) // 2, MAX_CLUSTERS))
+    model = KMeans(k=n_clusters, predictionCol="cluster", initMode="random", maxIter=8, seed=SEED).fit(directions)
+    centres = F.from_json(F.lit(json.dumps([centre.tolist() for centre in model.clusterCenters()])), "array<array<double>>")
+    affinities = (
+        spread(items)
+        .select("item", "vector", F.posexplode(centres).alias("cluster", "centre"))
+        .select("cluster", "item", dot("vector", "centre", size).alias("affinity"))
+    )
+    shortlists = top_per_key(affinities, "cluster", [F.desc("affinity"), "item"], shortlist)
+    shortlists = materialize(shortlists.join(items.withColumnRenamed("vector", "item_vector"), "item"))
+    return skew_join(model.transform(directions), shortlists, "cluster").select(
+        "query", "item", dot("vector", "item_vector", size).alias("score")
+    )
