@@ -1,17 +1,16 @@
 """Jobs that make, check and extend phrase counts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.operators.text.phrases import MAX_WORDS, ngram_counts
+from kithspark.operators.text.phrases import MAX_WORDS, ngram_counts, ngrams
 from kithspark.plans.parallel import spread
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_LINES, set_aside
 from kithspark.sinks.table import Table
 from kithspark.sinks.text import require_unused, write_tsv
-from kithspark.sources.lines import parse_count_lines, read_lines, read_tsv, stored_counts
+from kithspark.sources.lines import parse_count_lines, read_lines, read_tsv, well_formed
 
 PHRASE_COUNTS = "phrase string, n bigint"
 
@@ -43,27 +42,31 @@ class PhraseCountStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        schema = "kind string, name string, old_n bigint, new_n bigint"
-        self._table = Table(spark, folder, schema, key=["kind", "name"])
+        self._table = Table(spark, folder, "kind string, name string, old_n bigint, new_n bigint")
 
     def load_counts(self, lines: DataFrame) -> None:
         """Add count files; their counts go to ``old_n``."""
-        self._add(lines, "count_file", stored_counts, "n AS old_n", "0L AS new_n")
+        fresh = self._uncounted(lines, "count_file")
+        counts = well_formed(parse_count_lines(fresh))
+        self._add(counts.selectExpr("'phrase'", "phrase", "n", "0"), fresh, "count_file")
 
     def merge_text(self, lines: DataFrame) -> None:
         """Count the phrases of text files; their counts go to ``new_n``."""
-        self._add(lines, "text_file", ngram_counts, "0L AS old_n", "n AS new_n")
+        fresh = self._uncounted(lines, "text_file")
+        self._add(ngrams(fresh).selectExpr("'phrase'", "phrase", "0", "1"), fresh, "text_file")
 
     def read(self) -> DataFrame:
         """``phrase``, ``old_n``, ``new_n`` and their sum ``n``."""
         phrases = self._table.read().where("kind = 'phrase'")
         return phrases.selectExpr("name AS phrase", "old_n", "new_n", "old_n + new_n AS n")
 
-    def _add(
-        self, lines: DataFrame, kind: str, count: Callable[[DataFrame], DataFrame], *amounts: str
-    ) -> None:
+    def _uncounted(self, lines: DataFrame, kind: str) -> DataFrame:
         known = self._table.read().where(F.col("kind") == kind).selectExpr("name AS file_name")
-        fresh = skew_join(lines, known, "file_name", "left_anti")
-        counts = count(fresh).selectExpr("'phrase' AS kind", "phrase AS name", *amounts)
-        files = fresh.select("file_name").distinct().select(F.lit(kind), "file_name", F.lit(0), F.lit(0))
-        self._table.accumulate(counts.union(files))
+        # Written out, the names show their true size, and the lines need not be shuffled to meet them.
+        return skew_join(lines, materialize(known), "file_name", "left_anti")
+
+    def _add(self, counts: DataFrame, lines: DataFrame, kind: str) -> None:
+        """New text touches phrases all over the table, so one aggregation rewrites it."""
+        files = lines.selectExpr(f"'{kind}'", "file_name", "0", "0")
+        merged = self._table.read().union(counts).union(files).groupBy("kind", "name")
+        self._table.replace(merged.agg(F.sum("old_n").alias("old_n"), F.sum("new_n").alias("new_n")))

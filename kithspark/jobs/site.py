@@ -25,7 +25,7 @@ from kithspark.operators.site.requests import (
     validate_requests,
 )
 from kithspark.plans.parallel import concurrently
-from kithspark.plans.scratch import materialize
+from kithspark.plans.scratch import materialize, materialize_all
 from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_REQUESTS, set_aside
 from kithspark.sinks.table import Table
@@ -65,11 +65,7 @@ class Stores:
 
     def with_cells_resolved(self) -> Self:
         """Work out the wide-column store's current contents once, for several readers."""
-        edges, people = concurrently(
-            self.accounts.sparkSession,
-            partial(materialize, self.stored_edges),
-            partial(materialize, self.stored_profiles),
-        )
+        edges, people = materialize_all(self.stored_edges, self.stored_profiles)
         return replace(self, stored_edges=edges, stored_profiles=people)
 
 

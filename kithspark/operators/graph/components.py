@@ -1,6 +1,6 @@
 """Islands, rank traps and circles of friends. Ids must be integers."""
 
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,8 +10,10 @@ from kithspark.operators.graph.messages import Graph
 from kithspark.plans.scratch import checkpoint, materialize, measured
 from kithspark.plans.skew import skew_join
 
-# Social graphs settle within this many steps. Deeper ones go on with pointer jumping, which costs
-# a further join per step but crosses a chain in a logarithmic number of steps.
+# An undirected graph that has not settled after this many steps is contracted.
+STEPS_PER_CONTRACTION = 6
+# A directed one cannot be. After this many steps it goes on with pointer doubling, which costs a
+# further join per step but crosses a one-way chain in a logarithmic number of steps.
 PLAIN_STEPS = 12
 
 
@@ -24,42 +26,51 @@ def _ticket(graph: Graph) -> Column:
     return F.xxhash64(F.col("user_id").cast("long")).bitwiseXOR(least)
 
 
-def _least_tickets(graph: Graph, **directions: bool) -> DataFrame:
-    """Per user, the least ticket that can travel to them, in one column per named direction.
+def _with_sources(held: DataFrame, graph: Graph, directions: dict[str, bool]) -> DataFrame:
+    """Add, per direction, one user whose tickets travel straight to each user."""
+    for name, backwards in directions.items():
+        sender, receiver = reversed(PAIR) if backwards else PAIR
+        edges = graph.edges.where("follower != followee")
+        sources = edges.groupBy(F.col(receiver).alias("user_id")).agg(F.min(sender).alias(f"{name}_source"))
+        held = held.join(sources, "user_id", "left")
+    return materialize(held)
 
-    A direction is True for travelling against the edges.
+
+def _spread_tickets(graph: Graph, max_steps: int | None = None, **directions: bool) -> tuple[DataFrame, bool]:
+    """Let every user take over the least ticket that travels to them, and tell if that settled.
+
+    There is one column of tickets per named direction, which is True for against the edges.
     """
-    ticket = _ticket(graph)
     held = graph.users.select(
         "user_id",
-        *(ticket.alias(name) for name in directions),
+        *(_ticket(graph).alias(name) for name in directions),
         *(F.lit(True).alias(f"{name}_is_new") for name in directions),
     )
-    moving = list(directions)
-    for step in count():
-        jumping = step >= PLAIN_STEPS
+    moving, sources = list(directions), []
+    for step in islice(count(), max_steps):
+        if step == PLAIN_STEPS:
+            held = _with_sources(held, graph, directions)
+            sources = [f"{name}_source" for name in directions]
         offers = held.select("user_id", *directions, F.lit(True).alias("own"))
         for name in moving:
             sent = graph.send(held.where(f"{name}_is_new").select("user_id", name), directions[name])
             offers = offers.unionByName(sent, allowMissingColumns=True)
-            if jumping:
-                # What has reached the owner of a user's ticket can reach that user too.
-                owners = held.select(ticket.alias("owner"), name)
-                jumped = skew_join(held.selectExpr("user_id", f"{name} AS owner"), owners, "owner")
-                offers = offers.unionByName(jumped.drop("owner"), allowMissingColumns=True)
+        for name, source in zip(directions, sources):
+            # A user takes their source's ticket and its source, which is twice as far away.
+            upstream = held.selectExpr("user_id AS via", name, source)
+            jumped = skew_join(held.selectExpr("user_id", f"{source} AS via"), upstream, "via")
+            offers = offers.unionByName(jumped.drop("via"), allowMissingColumns=True)
         least = offers.groupBy("user_id").agg(
-            *(F.expr(f"min({name}) AS {name}") for name in directions),
-            *(F.expr(f"min({name}) < min({name}) FILTER (WHERE own) AS {name}_is_new") for name in directions),
+            *(F.expr(f"min({name}) AS {name}") for name in [*directions, *sources]),
+            *(F.expr(f"min({name}) < min(if(own, {name}, NULL)) AS {name}_is_new") for name in directions),
         )
         # A checkpoint inherits its plan's size estimate, which a self-join squares in every step.
-        held, changes = measured(
-            materialize if jumping else checkpoint,
-            least,
-            **{name: F.count_if(f"{name}_is_new") for name in directions},
-        )
+        save = materialize if sources else checkpoint
+        held, changes = measured(save, least, **{name: F.count_if(f"{name}_is_new") for name in directions})
         moving = [name for name in directions if changes[name]]
         if not moving:
-            return held.select("user_id", *directions)
+            break
+    return held.select("user_id", *directions), not moving
 
 
 def _at_both_ends(edges: DataFrame, users: DataFrame, column: str) -> DataFrame:
@@ -69,15 +80,31 @@ def _at_both_ends(edges: DataFrame, users: DataFrame, column: str) -> DataFrame:
     return edges
 
 
-def _describe(members: DataFrame) -> DataFrame:
-    return members.groupBy("ticket").agg(F.min("user_id").alias("component"), F.count("*").alias("n_members"))
+def _island_tickets(edges: DataFrame) -> DataFrame:
+    """A ``ticket`` per user of edges that go both ways, equal exactly for the users of one island.
+
+    Users with the same ticket are connected even before the tickets have settled, so each such
+    group goes on as a single user. That shortens a chain several times over at every level.
+    """
+    with Graph(edges) as graph:
+        held, settled = _spread_tickets(graph, STEPS_PER_CONTRACTION, ticket=False)
+    if settled:
+        return held
+    between = _at_both_ends(graph.edges, held, "ticket").select("follower_ticket", "followee_ticket")
+    merged = _island_tickets(distinct_edges(between.toDF(*PAIR), self_follows=False))
+    relabelled = skew_join(held, merged.toDF("ticket", "merged"), "ticket", "left")
+    return materialize(relabelled.selectExpr("user_id", "nvl(merged, ticket) AS ticket"))
+
+
+def _named_by_least_id(members: DataFrame) -> DataFrame:
+    """Replace each user's ``ticket`` by the least id that has it, and add ``n_members``."""
+    groups = members.groupBy("ticket").agg(F.expr("min(user_id) AS component"), F.expr("count(*) AS n_members"))
+    return skew_join(members, groups, "ticket").select("user_id", "component", "n_members")
 
 
 def connected_components(follows: DataFrame) -> DataFrame:
     """Each user's island, direction ignored: its least id as ``component``, and ``n_members``."""
-    with Graph(both_ways(linked_pairs(follows))) as graph:
-        members = _least_tickets(graph, ticket=False)
-    return skew_join(members, _describe(members), "ticket").drop("ticket")
+    return _named_by_least_id(_island_tickets(both_ways(linked_pairs(follows))))
 
 
 def strongly_connected_components(follows: DataFrame) -> DataFrame:
@@ -88,31 +115,28 @@ def strongly_connected_components(follows: DataFrame) -> DataFrame:
     edges are dropped and the rest is searched again, every remaining piece at the same time.
     """
     whole = graph = Graph(distinct_edges(follows))
-    settled = whole.users.selectExpr("user_id", "user_id AS component").limit(0)
+    found = whole.users.selectExpr("user_id", "user_id AS component", "1L AS n_members")
     while graph.n_edges:
         with graph:
-            held = _least_tickets(graph, ticket=False, downstream=True)
-        found = held.where("ticket = downstream")
-        named = skew_join(found, _describe(found), "ticket").select("user_id", "component")
-        settled = settled.unionByName(named)
+            held, _ = _spread_tickets(graph, ticket=False, downstream=True)
+        found = found.unionByName(_named_by_least_id(held.where("ticket = downstream")))
         undecided = (
             held.where("ticket != downstream")
             .join(graph.users.where("followers > 0 AND followees > 0"), "user_id", "left_semi")
             .selectExpr("user_id", "struct(ticket, downstream) AS tickets")
         )
-        graph = Graph(_at_both_ends(graph.edges, undecided, "tickets").where("follower_tickets = followee_tickets"))
+        edges = _at_both_ends(graph.edges, undecided, "tickets")
+        graph = Graph(edges.where("follower_tickets = followee_tickets AND follower != followee"))
 
-    members = materialize(
-        whole.users.join(settled, "user_id", "left").selectExpr("user_id", "nvl(component, user_id) AS component")
-    )
+    # Everyone starts out as a component of their own, which any larger one overrides.
+    members = found.groupBy("user_id").agg(F.min("component"), F.max("n_members"))
+    members = materialize(members.toDF(*found.columns))
     traps = (
         _at_both_ends(whole.edges, members, "component")
         .groupBy(F.col("follower_component").alias("component"))
         .agg(F.expr("bool_and(follower_component = followee_component) AS is_trap"))
     )
-    sizes = members.groupBy("component").agg(F.count("*").alias("n_members"))
-    components = sizes.join(traps, "component", "left").fillna({"is_trap": False})
-    return skew_join(members, components, "component")
+    return skew_join(members, traps, "component", "left").fillna({"is_trap": False})
 
 
 def circles(follows: DataFrame, iterations: int = 10) -> DataFrame:

@@ -52,9 +52,9 @@ def follower_id_pages(follows: DataFrame, page_size: int = 1000) -> DataFrame:
     return ordered_pages(edges, "followee", ["follower"], "follower", "followers", page_size, rows)
 
 
-def follower_distribution(follows: DataFrame) -> DataFrame:
-    """Per follower count: the users with it, those with at least it, and their share of edges."""
-    histogram = vertices(distinct_edges(follows)).groupBy("followers").agg(F.count("*").alias("n_users"))
+def follower_histogram(users: DataFrame) -> DataFrame:
+    """Per follower count: the :func:`vertices` with it, those with at least it, and their edge share."""
+    histogram = users.groupBy("followers").agg(F.count("*").alias("n_users"))
     # E edges allow at most sqrt(2E) + 1 different counts, so the histogram fits in one task.
     at_least = Window.orderBy(F.desc("followers"))
     everyone = at_least.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

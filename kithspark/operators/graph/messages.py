@@ -88,4 +88,6 @@ class Graph:
                 .sortWithinPartitions("user_id", "_list")
                 .persist()
             )
+            # Spark relies on a cache's partitioning only once the cache is filled.
+            self._lists[backwards].write.format("noop").mode("append").save()
         return self._lists[backwards]

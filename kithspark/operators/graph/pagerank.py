@@ -5,7 +5,7 @@ follow nobody goes into a pool that is shared out again, so none is lost::
 
     rank = (1 - damping) * teleport + damping * (pool / N * teleport + rank received)
 
-``teleport`` is 1 for everyone, unless the ranking is seeded.
+``teleport`` is N over the number of seeds for a seed and 0 for others. Usually everyone is a seed.
 """
 
 from collections.abc import Callable
@@ -14,8 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.operators.graph.degrees import follower_histogram
 from kithspark.operators.graph.messages import Graph
-from kithspark.plans.ordering import running_total, top_overall
+from kithspark.plans.ordering import top_overall
 from kithspark.plans.scratch import checkpoint, measured
 from kithspark.plans.small import small_frame
 
@@ -50,13 +51,14 @@ def _checkpoint(state: DataFrame, _iteration: int) -> DataFrame:
 
 def _saved(state: DataFrame, iteration: int, save: Saver = _checkpoint, **totals: Column) -> Ranking:
     pool = F.expr("nvl(sum(if(followees = 0, user_rank, 0)), 0)")
-    state, found = measured(lambda rows: save(rows, iteration), state, pool=pool, **totals)
+    totals = {"pool": pool, "n_seeds": F.count_if("is_seed"), **totals}
+    state, found = measured(lambda rows: save(rows, iteration), state, **totals)
     return Ranking(state, iteration, found)
 
 
 def start(graph: Graph, ranks: DataFrame | None = None, iteration: int = 0) -> Ranking:
     """The state to iterate from: the given ``user_rank`` of a user, otherwise 1."""
-    users = graph.users.selectExpr("user_id", "followees", "1D AS teleport")
+    users = graph.users.selectExpr("user_id", "followees", "true AS is_seed")
     if ranks is None:
         return _saved(users.withColumn("user_rank", F.lit(1.0)), iteration)
     known = users.join(ranks.select("user_id", "user_rank"), "user_id", "left")
@@ -74,15 +76,17 @@ def advance(
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     shares = ranking.state.where("followees > 0").selectExpr("user_id", "user_rank / followees AS share")
-    base = 1 - damping + damping * ranking.totals["pool"] / max(graph.n_users, 1)
-    rank = f"{base!r}D * max(teleport) + {damping!r}D * nvl(sum(share), 0)"
+    teleported = (1 - damping) * graph.n_users + damping * ranking.totals["pool"]
+    per_seed = teleported / max(ranking.totals["n_seeds"], 1)
+    # Inside an array the changing number is data, so all iterations share their compiled code.
+    rank = f"array(0D, {per_seed!r}D)[int(bool_or(is_seed))] + {damping!r}D * nvl(sum(share), 0)"
     # A user's own row joins their messages, so that users whom nobody follows keep a rank.
     state = (
         ranking.state.unionByName(graph.send(shares), allowMissingColumns=True)
         .groupBy("user_id")
         .agg(
             F.expr("max(followees) AS followees"),
-            F.expr("max(teleport) AS teleport"),
+            F.expr("bool_or(is_seed) AS is_seed"),
             F.expr(f"{rank} AS user_rank"),
             F.expr(f"abs({rank} - max(user_rank)) AS change"),
         )
@@ -163,23 +167,24 @@ def seeded(
     """The ``user_rank`` that flows to each user from the most followed ones, marked ``is_seed``."""
     weight = graph.n_users / max(min(n_seeds, graph.n_users), 1)
     seeds = graph.users.orderBy(F.desc("followers"), "user_id").limit(n_seeds)
-    users = graph.users.join(F.broadcast(seeds.select("user_id", F.lit(weight).alias("teleport"))), "user_id", "left")
-    ranking = _saved(users.fillna({"teleport": 0.0}).withColumn("user_rank", F.col("teleport")), 0)
+    users = graph.users.join(F.broadcast(seeds.selectExpr("user_id", "true AS is_seed")), "user_id", "left")
+    first_rank = F.when(F.col("is_seed"), weight).otherwise(0.0)
+    ranking = _saved(users.fillna({"is_seed": False}).withColumn("user_rank", first_rank), 0)
     for _ in range(iterations):
         ranking = advance(graph, ranking, damping)
-    return ranking.state.selectExpr("user_id", "teleport > 0 AS is_seed", "user_rank")
+    return ranking.state.select("user_id", "is_seed", "user_rank")
 
 
 def leaderboard(graph: Graph, ranks: DataFrame, profiles: DataFrame, top: int = 100) -> DataFrame:
     """The highest ranked users with their profiles and ``follower_pos``, their place by followers."""
     order = [F.round("user_rank", RANK_DECIMALS).desc(), "user_id"]
-    leaders = checkpoint(top_overall(ranks.join(graph.users, "user_id"), order, top))
-    histogram = graph.users.groupBy(F.lit(0).alias("everyone"), "followers").count()
-    places = running_total(histogram, "everyone", [F.desc("followers")], F.col("count"), "at_least")
-    shown = profiles.join(F.broadcast(leaders.select("user_id")), "user_id", "left_semi")
+    leaders = top_overall(ranks.join(graph.users, "user_id"), order, top)
+    places = follower_histogram(graph.users).selectExpr(
+        "followers", "users_at_least - n_users + 1 AS follower_pos"
+    )
+    shown = profiles.join(F.broadcast(leaders), "user_id", "left_semi")
     return (
-        places.selectExpr("followers", "at_least - count + 1 AS follower_pos")
-        .join(F.broadcast(leaders), "followers")
+        places.join(F.broadcast(leaders), "followers")
         .join(shown, "user_id", "left")
         .select("pos", "user_id", "user_rank", "followers", "follower_pos", "name", "profile")
     )

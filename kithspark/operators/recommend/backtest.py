@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kithspark.functions.values import zoneless
 from kithspark.operators.graph.edges import dated_edges
-from kithspark.operators.recommend.friends_of_friends import OFFER, TOP, followed, top_candidates
+from kithspark.operators.recommend.friends_of_friends import top_candidates
+from kithspark.operators.recommend.offers import OFFER, TOP, followed
 from kithspark.plans.scratch import materialize
 
 

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from kithspark.functions.values import exact_id
 from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.pagerank import RANK_DECIMALS
-from kithspark.plans.ordering import Order, leading_rows, number_rows, top_per_key
+from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed, only_new, popular_offers
+from kithspark.plans.ordering import leading_rows, number_rows, top_per_key
+from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import busy_keys, fan_out_join, grid_join, skew_join
-
-TOP = 10
-OFFER = ["user_id", "candidate"]
+from kithspark.plans.skew import busy_keys, fan_out_join, grid_join, hot_keys, skew_join
 
 # A hub is a much followed user who also follows more than this many. The paths through the
 # largest hubs are counted without being listed; those through all other users are listed.
@@ -35,16 +34,6 @@ def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def followed(edges: DataFrame) -> DataFrame:
-    """The edges as ``user_id``, ``candidate``."""
-    return edges.selectExpr("follower AS user_id", "followee AS candidate")
-
-
-def only_new(offers: DataFrame, edges: DataFrame) -> DataFrame:
-    """Leave out the offers of a user to themselves and of people they follow."""
-    return offers.where("user_id != candidate").join(followed(edges), OFFER, "left_anti")
-
-
 def path_counts(edges: DataFrame) -> DataFrame:
     """All two-step connections: their ``paths``, middle users (``n_via``), and if ``eligible``."""
     paths = fan_out_join(*_steps(edges), "via").selectExpr(*OFFER, "ways_in * ways_out AS paths")
@@ -62,7 +51,7 @@ def path_counts(edges: DataFrame) -> DataFrame:
 
 
 def _add_hub_paths(
-    offers: DataFrame, first: DataFrame, hub_steps: DataFrame, hubs: list[int], order: Order, top: int
+    offers: DataFrame, first: DataFrame, hub_steps: DataFrame, hubs: list[int], top: int
 ) -> DataFrame:
     """Complete the offers found without the hubs by what the paths through the hubs add.
 
@@ -83,8 +72,8 @@ def _add_hub_paths(
         .groupBy("hubs", "candidate", "merit")
         .agg(F.expr("sum(ways_in * ways_out) AS paths"))
     )
-    shared = materialize(number_rows(shared, "hubs", order))
-    heads = leading_rows(members, shared, "hubs", F.col("depth")).withColumn("paths", F.lit(0))
+    shared = materialize(number_rows(shared, "hubs", [F.desc("paths"), F.desc("merit"), "candidate"]))
+    heads = leading_rows(members, shared, "hubs").withColumn("paths", F.lit(0))
     contenders = (
         offers.unionByName(heads.select(*offers.columns))
         .groupBy(*OFFER, "merit")
@@ -117,22 +106,21 @@ def top_candidates(
         second = second.withColumn("merit", F.lit(0))
     else:
         second = skew_join(second, candidates.select("candidate", "merit"), "candidate")
-    order = [F.desc("paths"), F.desc("merit"), "candidate"]
 
-    busy, hubs = busy_keys(first, second, "via"), []
+    busy, hot = concurrently(
+        edges.sparkSession, lambda: busy_keys(first, second, "via"), lambda: hot_keys(first, "user_id")
+    )
+    hubs = []
     if busy is not None:
         wide = busy.where(F.col("n_right") > HUB_FOLLOWEES).orderBy(F.desc("n_pairs"))
         hubs = [row.via for row in wide.take(MAX_HUBS)]
-    is_hub = F.col("via").isin(hubs)
+    is_hub = F.col("via").isin(hubs) if hubs else F.lit(False)
 
     paths = grid_join(first.where(~is_hub), second.where(~is_hub), "via", busy)
     offers = paths.selectExpr(*OFFER, "merit", "ways_in * ways_out AS paths")
     if hubs:
-        offers = _add_hub_paths(offers, first, second.where(is_hub), hubs, order, top)
-    else:
-        offers = offers.groupBy(*OFFER, "merit").agg(F.sum("paths").alias("paths"))
-    best = top_per_key(only_new(offers, edges), "user_id", order, top)
-    return best.select("user_id", "pos", "candidate", "paths")
+        offers = _add_hub_paths(offers, first, second.where(is_hub), hubs, top)
+    return best_new(offers, first.selectExpr("user_id", "via AS candidate"), "paths", top, hot)
 
 
 def with_profiles(best: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -176,29 +164,14 @@ def with_reasons(best: DataFrame, edges: DataFrame, n_reasons: int = 3) -> DataF
 
 
 def with_fallback(edges: DataFrame, accounts: DataFrame, top: int = TOP) -> DataFrame:
-    """A full list for every account: friends of friends first, then the most followed accounts.
-
-    ``origin`` is ``friends`` or ``popular``. Only users with a short list read the ranking of
-    popular accounts, and only as far as the people they have to skip require.
-    """
-    members = accounts.select("user_id").distinct()
-    friends = top_candidates(edges, top, members, members.selectExpr("user_id AS candidate", "0 AS merit"))
-    friends = materialize(friends)
-
-    popularity = members.join(in_degrees(edges), "user_id", "left").selectExpr(
-        "0 AS everyone", "user_id AS candidate", "nvl(followers, 0) AS followers"
-    )
-    ranking = number_rows(popularity, "everyone", [F.desc("followers"), "candidate"])
-    n_followed = followed(edges).groupBy("user_id").count()
-    short = (
-        members.join(friends.where(F.col("pos") == top), "user_id", "left_anti")
-        .join(n_followed, "user_id", "left")
-        .selectExpr("0 AS everyone", "user_id", f"{top} + 1 + nvl(count, 0) AS depth")
-    )
-    popular = leading_rows(short, ranking, "everyone", F.col("depth"))
-    popular = only_new(popular, edges).join(friends, OFFER, "left_anti")
-
+    """A full list for every account, its ``origin`` being first ``friends`` and then ``popular``."""
+    members = materialize(accounts.select("user_id").distinct())
+    allowed = members.selectExpr("user_id AS candidate", "0 AS merit")
+    friends = materialize(top_candidates(edges, top, members, allowed))
+    short = members.join(friends.where(F.col("pos") == top), "user_id", "left_anti")
+    popular = only_new(popular_offers(edges, short, members, top), edges).join(friends, OFFER, "left_anti")
     offers = friends.selectExpr(*OFFER, "'friends' AS origin", "paths", "pos AS place").union(
         popular.selectExpr(*OFFER, "'popular'", "0", f"pos + {top}")
     )
-    return top_per_key(offers, "user_id", ["place"], top).select("user_id", "pos", "candidate", "origin", "paths")
+    best = top_per_key(offers, "user_id", ["place"], top)
+    return best.select("user_id", "pos", "candidate", "origin", "paths")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import vertices
 from kithspark.operators.recommend.backtest import with_outcome
-from kithspark.operators.recommend.friends_of_friends import OFFER
+from kithspark.operators.recommend.offers import OFFER
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import fan_out_join, skew_join
 from kithspark.plans.small import small_frame

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import out_degrees
-from kithspark.operators.recommend.friends_of_friends import OFFER, TOP, only_new
-from kithspark.plans.ordering import number_rows, top_per_key
-from kithspark.plans.parallel import shuffle_partitions
+from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed
+from kithspark.plans.ordering import number_rows
+from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import skew_join
+from kithspark.plans.skew import hot_keys, skew_join
 
-WALKERS = 256
+WALKERS = 128
 
 
 def _step(parties: DataFrame, exits: DataFrame, walkers: int, step: int) -> DataFrame:
@@ -49,17 +49,19 @@ def walk_recommendations(
     of a walk lands on the candidate. A user never has more than ``walkers`` rows in a step, so
     the work is linear in the users whatever the degrees. Choices are hashed and thus repeatable.
     """
+    if steps < 2:
+        raise ValueError("a walk needs two steps to reach anyone new")
     degrees = out_degrees(edges).toDF("followee", "n_exits")
     exits = number_rows(edges, "follower", ["followee"], sized_by=edges)
     exits = materialize(skew_join(exits, degrees, "followee", "left"))
     parties = degrees.selectExpr("followee AS user_id", "followee AS candidate", "n_exits", "1D AS chance")
-    parties = parties.repartition(shuffle_partitions(edges.sparkSession), "user_id")
+    parties = partitioned_by(parties, "user_id")
     landings = []
     for step in range(1, steps + 1):
         parties = _step(parties, exits, walkers, step)
         if step < steps:
             parties = materialize(parties)
         landings.append(parties.select(*OFFER, (F.col("chance") * decay**step).alias("score")))
-    scores = reduce(DataFrame.union, landings).groupBy(*OFFER).agg(F.sum("score").alias("score"))
-    best = top_per_key(only_new(scores, edges), "user_id", [F.desc("score"), "candidate"], top)
-    return best.select("user_id", "pos", "candidate", "score")
+    known = followed(edges)
+    # The first step lands only on people the user follows already.
+    return best_new(reduce(DataFrame.union, landings[1:]), known, "score", top, hot_keys(known, "user_id"))

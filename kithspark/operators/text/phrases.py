@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.functions import text
+from kithspark.plans.parallel import partitioned_by
 
 MAX_WORDS = 5
 
@@ -74,7 +75,7 @@ def document_phrase_counts(documents: DataFrame, max_words: int = MAX_WORDS) ->
     The raw texts are partitioned by document, so counting within documents needs no shuffle of
     the phrases, which are about fifteen times as large.
     """
-    lines = explode_lines(documents.repartition("doc_id"), "text", ["doc_id"])
+    lines = explode_lines(partitioned_by(documents, "doc_id"), "text", ["doc_id"])
     per_document = ngrams(lines, max_words=max_words, keep=["doc_id"]).groupBy("doc_id", "phrase").count()
     return per_document.groupBy("phrase").agg(F.sum("count").alias("n"), F.count("*").alias("n_docs"))
 

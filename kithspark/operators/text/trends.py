@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kithspark.functions.values import leading_date
 from kithspark.operators.text.phrases import explode_lines, ngrams
 from kithspark.plans.ordering import top_per_key
+from kithspark.plans.parallel import partitioned_by
 
 
 def rising_phrases(texts: DataFrame, top: int = 20) -> DataFrame:
@@ -17,7 +18,9 @@ def rising_phrases(texts: DataFrame, top: int = 20) -> DataFrame:
     day = leading_date(F.col("posted"))
     dated = texts.withColumn("week_start", F.date_sub(day, F.weekday(day))).dropna(subset="week_start")
     post = ["pid", "week_start"]
-    mentions = ngrams(explode_lines(dated, "content", post), 2, 3, post).select(*post, "phrase")
+    # Partitioned by post, a post's repeated phrases are dropped without shuffling the phrases.
+    lines = explode_lines(partitioned_by(dated, "pid"), "content", post)
+    mentions = ngrams(lines, 2, 3, post).select(*post, "phrase")
     weekly = mentions.distinct().groupBy("week_start", "phrase").agg(F.count("*").alias("n_posts"))
 
     # After the aggregation a phrase has one row per week, however often it is used.

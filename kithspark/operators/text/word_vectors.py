@@ -3,36 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.operators.text.phrases import nearby_pairs
+from kithspark.operators.text.phrases import nearby_pairs, word_counts
 from kithspark.operators.text.suggestions import TOP
-from kithspark.operators.vectors import factorize, likely_matches, unit_length
-from kithspark.plans.ordering import top_per_key
-from kithspark.plans.scratch import materialize, measured
+from kithspark.operators.vectors import factorize, nearest_neighbours, unit_length
+from kithspark.plans.scratch import materialize_all
 from kithspark.plans.skew import skew_join
 
-VECTOR_SIZE = 24
+VECTOR_SIZE = 16
+# A word that is used less often gives too little evidence for a vector.
+MIN_COUNT = 5
 
 
-def word_vectors(lines: DataFrame, size: int = VECTOR_SIZE, reach: int = 2, iterations: int = 6) -> DataFrame:
-    """A ``vector`` of length 1 for each ``word`` that has a neighbour on some line.
+def word_vectors(
+    lines: DataFrame, size: int = VECTOR_SIZE, min_count: int = MIN_COUNT, reach: int = 2, iterations: int = 4
+) -> DataFrame:
+    """A ``vector`` of length 1 for each ``word`` that is used at least ``min_count`` times.
 
     The vectors factorize the positive pointwise mutual information of words at most ``reach``
     apart, which is what word2vec does implicitly (Levy and Goldberg, 2014). Spark's own
     ``Word2Vec`` keeps the whole vocabulary in every process; here it stays distributed.
     """
-    pairs, found = measured(materialize, nearby_pairs(lines, reach), total=F.sum("n"))
-    uses = pairs.groupBy("word").agg(F.sum("n"))
+    pairs, counts = materialize_all(nearby_pairs(lines, reach), word_counts(lines))
+    vocabulary = counts.where(F.col("n") >= min_count)
+    # How often two words would be near each other by chance, per pair of their occurrences.
+    by_chance = pairs.select(F.sum("n")).scalar() / F.pow(counts.select(F.sum("n")).scalar(), 2)
     for side in ("word", "neighbour"):
-        pairs = skew_join(pairs, uses.toDF(side, f"{side}_n"), side)
-    lift = F.col("n") / F.col("word_n") / F.col("neighbour_n") * F.lit(found["total"])
-    entries = pairs.select("word", "neighbour", F.log(lift)).toDF("row", "column", "weight").where("weight > 0")
-    vectors, _ = factorize(entries, size, iterations, confidence=4.0, regularization=0.1)
-    return materialize(vectors.select(F.col("row").alias("word"), unit_length("vector", size).alias("vector")))
+        pairs = skew_join(pairs, vocabulary.toDF(side, f"{side}_n"), side)
+    information = F.log(F.col("n") / (by_chance * F.col("word_n") * F.col("neighbour_n")))
+    entries = pairs.select("word", "neighbour", information).toDF("row", "column", "weight")
+    vectors, _ = factorize(entries.where("weight > 0"), size, iterations, confidence=4.0)
+    return vectors.select(F.col("row").alias("word"), unit_length("vector", size).alias("vector"))
 
 
-def related_words(vectors: DataFrame, size: int = VECTOR_SIZE, top: int = TOP, shortlist: int = 500) -> DataFrame:
+def related_words(vectors: DataFrame, size: int = VECTOR_SIZE, top: int = TOP) -> DataFrame:
     """Each ``word``'s nearest others by cosine: ``pos``, ``suggestion``, ``similarity``."""
-    matches = likely_matches(vectors.toDF("query", "vector"), vectors.toDF("item", "vector"), size, shortlist)
-    others = matches.toDF("word", "suggestion", "similarity").where("word != suggestion")
-    best = top_per_key(others, "word", [F.desc("similarity"), "suggestion"], top)
-    return best.select("word", "pos", "suggestion", "similarity")
+    nearest = nearest_neighbours(vectors.toDF("id", "vector"), size, top)
+    return nearest.selectExpr("id AS word", "pos", "neighbour AS suggestion", "similarity")

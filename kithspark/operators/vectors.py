@@ -1,24 +1,26 @@
-"""Learning vectors from a sparse matrix, and finding the best matches between vectors."""
+"""Learning vectors from a sparse matrix, and finding the vectors nearest to each other."""
 
 import json
-import math
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import numpy as np
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithspark.plans.ordering import top_per_key
-from kithspark.plans.parallel import partitions_for, shuffle_partitions, spread
-from kithspark.plans.scratch import materialize, measured
+from kithspark.plans.ordering import number_rows, top_per_key
+from kithspark.plans.parallel import partitioned_by, partitions_for, shuffle_partitions
+from kithspark.plans.scratch import materialize, materialize_all, measured
 from kithspark.plans.skew import skew_join
 
 SEED = 7
+SIDES = ("row", "column")
 # ALS solves each vector in one task. A row or column with more entries is split into shards.
 ENTRIES_PER_SHARD = 50_000
-# Bounds the centroids, which are shipped to every task.
-MAX_CLUSTERS = 4096
+# Neighbour search: the hyperplanes that make up a code, and the vectors compared with each other.
+CODE_BITS = 32
+BLOCK_SIZE = 32
 
 
 def dot(left: str, right: str, size: int) -> Column:
@@ -32,42 +34,41 @@ def unit_length(vector: str, size: int) -> Column:
     return F.zip_with(vector, F.array_repeat(length, size), lambda value, norm: value / norm)
 
 
-def _index_shards(entries: DataFrame, side: str) -> tuple[DataFrame, DataFrame]:
-    """Replace the ids in one column by the 32-bit indexes of their shards, as ALS needs.
+def _shards(entries: DataFrame, side: str, stride: int) -> DataFrame:
+    """The ids of one side with their ``n_shards`` and the index of the ``first``, as ALS needs.
 
-    Returns the new entries and the ids with their ``first`` index and ``n_shards``. An id's
-    indexes lie a fixed stride apart, which lets each hash bucket of ids be numbered on its own.
+    An id's indexes lie ``stride`` apart, which lets each hash bucket of ids be numbered on its own
+    and still leaves them dense enough for 32 bits.
     """
-    stride = shuffle_partitions(entries.sparkSession)
     earlier = F.sum("n_shards").over(Window.partitionBy("bucket").orderBy(side)) - F.col("n_shards")
-    ids = materialize(
+    return (
         entries.groupBy(side)
         .agg(F.ceil(F.count("*") / ENTRIES_PER_SHARD).alias("n_shards"))
         .withColumn("bucket", F.pmod(F.xxhash64(side), F.lit(stride)))
         .select(side, "n_shards", (earlier * stride + F.col("bucket")).alias("first"))
     )
-    index = F.col("first") + F.pmod(F.xxhash64("row", "column"), "n_shards") * stride
-    indexed = skew_join(entries, ids, side).withColumn(side, index).select(*entries.columns)
-    indexes = F.expr(f"explode(sequence(first, first + (n_shards - 1) * {stride}, {stride})) AS id")
-    return indexed, ids.select(side, indexes)
 
 
 def factorize(
-    entries: DataFrame, size: int, iterations: int, confidence: float, regularization: float
-) -> tuple[DataFrame, DataFrame]:
-    """Learn a ``vector`` per ``row`` and per ``column`` of a matrix by implicit-feedback ALS.
+    entries: DataFrame, size: int, iterations: int, confidence: float, regularization: float = 0.1
+) -> list[DataFrame]:
+    """Learn a ``vector`` per ``row`` and one per ``column`` of a matrix by implicit-feedback ALS.
 
     ``entries`` has ``row``, ``column`` and a positive ``weight``; ids may be of any type. An id
     with very many entries is learned as several shards, whose vectors are then averaged.
     """
+    spark = entries.sparkSession
     entries, found = measured(materialize, entries, n_entries=F.count("*"))
-    sides = ("row", "column")
     if not found["n_entries"]:
-        rows, columns = (entries.selectExpr(side, "array(0D) AS vector") for side in sides)
-        return rows, columns
-    indexed, row_indexes = _index_shards(entries, "row")
-    indexed, column_indexes = _index_shards(indexed, "column")
-    blocks = partitions_for(entries.sparkSession, 2 * found["n_entries"])
+        return [entries.selectExpr(side, f"array_repeat(0F, {size}) AS vector") for side in SIDES]
+
+    stride = shuffle_partitions(spark)
+    shards = materialize_all(*(_shards(entries, side, stride) for side in SIDES))
+    index = F.col("first") + F.pmod(F.xxhash64(*SIDES), "n_shards") * stride
+    for side, ids in zip(SIDES, shards, strict=True):
+        entries = skew_join(entries, ids, side).withColumn(side, index).select(*SIDES, "weight")
+
+    blocks = partitions_for(spark, 2 * found["n_entries"])
     model = ALS(
         userCol="row",
         itemCol="column",
@@ -80,35 +81,47 @@ def factorize(
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         seed=SEED,
-    ).fit(indexed)
-    mean = F.expr(f"array({', '.join(f'avg(features[{i}])' for i in range(size))}) AS vector")
-    return (
-        materialize(row_indexes.join(model.userFactors, "id").groupBy("row").agg(mean)),
-        materialize(column_indexes.join(model.itemFactors, "id").groupBy("column").agg(mean)),
+    ).fit(entries)
+
+    indexes = f"explode(sequence(first, first + (n_shards - 1) * {stride}, {stride})) AS id"
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))), "float32").alias("vector")
+    return materialize_all(
+        *(
+            ids.selectExpr(side, indexes).join(factors, "id").groupBy(side).agg(mean)
+            for side, ids, factors in zip(SIDES, shards, (model.userFactors, model.itemFactors), strict=True)
+        )
     )
 
 
-def likely_matches(queries: DataFrame, items: DataFrame, size: int, shortlist: int) -> DataFrame:
-    """Score each ``query`` against a shortlist of items, instead of against all of them.
+def nearest_neighbours(vectors: DataFrame, size: int, top: int, n_orders: int = 12) -> DataFrame:
+    """For each ``id`` with a unit ``vector``, nearly the nearest: ``neighbour``, ``similarity``, ``pos``.
 
-    Both sides have a ``vector`` and are materialized. Queries are clustered by direction, and a
-    cluster's shortlist is the items with the greatest dot product with its centre. Columns:
-    ``query``, ``item`` and their own dot product as ``score``.
+    The vectors are sorted several times by the sides of random hyperplanes that they lie on, which
+    brings similar ones close together (Charikar, 2002), and compared only within fixed-size blocks
+    of each order. The work is linear however the vectors crowd; more orders find more of the truly
+    nearest.
     """
-    n_queries = queries.count()
-    if not n_queries:
-        return queries.selectExpr("query", "query AS item", "0D AS score")
-    directions = spread(queries).withColumn("features", array_to_vector(unit_length("vector", size)))
-    n_clusters = max(2, min(math.isqrt(n_queries) // 2, MAX_CLUSTERS))
-    model = KMeans(k=n_clusters, predictionCol="cluster", initMode="random", maxIter=8, seed=SEED).fit(directions)
-    centres = F.from_json(F.lit(json.dumps([centre.tolist() for centre in model.clusterCenters()])), "array<array<double>>")
-    affinities = (
-        spread(items)
-        .select("item", "vector", F.posexplode(centres).alias("cluster", "centre"))
-        .select("cluster", "item", dot("vector", "centre", size).alias("affinity"))
+    normals = np.random.default_rng(SEED).normal(size=(n_orders * CODE_BITS, size))
+    planes = F.from_json(F.lit(json.dumps(normals.tolist())), "array<array<double>>")
+    codes = (
+        partitioned_by(vectors, "id")
+        .select("*", F.posexplode(planes).alias("plane", "normal"))
+        .select("id", "plane", (dot("vector", "normal", size) > 0).cast("long").alias("side"))
+        .groupBy("id", F.expr(f"plane div {CODE_BITS} AS ordering"))
+        .agg(F.expr(f"bit_or(shiftleft(side, plane % {CODE_BITS})) AS code"))
+    )
+    blocks = (
+        number_rows(codes, "ordering", ["code", "id"])
+        .join(vectors, "id")
+        .withColumn("block", F.expr(f"(pos - 1) div {BLOCK_SIZE}"))
     )
-    shortlists = top_per_key(affinities, "cluster", [F.desc("affinity"), "item"], shortlist)
-    shortlists = materialize(shortlists.join(items.withColumnRenamed("vector", "item_vector"), "item"))
-    return skew_join(model.transform(directions), shortlists, "cluster").select(
-        "query", "item", dot("vector", "item_vector", size).alias("score")
+    pairs = (
+        partitioned_by(blocks, "ordering", "block")
+        .groupBy("ordering", "block")
+        .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
+        .selectExpr("members", "inline(members) AS (id, own)")
+        .selectExpr("id", "own", "inline(members) AS (neighbour, other)")
+        .where("id != neighbour")
+        .select("id", "neighbour", dot("own", "other", size).alias("similarity"))
     )
+    return top_per_key(partitioned_by(pairs, "id").distinct(), "id", [F.desc("similarity"), "neighbour"], top)

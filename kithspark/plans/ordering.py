@@ -154,16 +154,16 @@ def ordered_pages(
     )
 
 
-def leading_rows(readers: DataFrame, ranking: DataFrame, key: str, depth: Column) -> DataFrame:
-    """Join each reader to at least the first ``depth`` rows, by ``pos``, of their key's ranking.
+def leading_rows(readers: DataFrame, ranking: DataFrame, key: str) -> DataFrame:
+    """Join each reader to the rows of their key's ranking whose ``pos`` is within their ``depth``.
 
     Rankings are cut into tiers that double in length, which turns the range condition into an
-    equi-join: a reader gets at most twice the rows asked for, however deep another one reads.
+    equi-join: a reader meets at most twice the rows they need, however deep another one reads.
     """
 
-    def tier(position: Column) -> Column:
-        return F.greatest(F.ceil(F.log2(position / FIRST_TIER_ROWS)), F.lit(0))
+    def tier(position: str) -> str:
+        return f"greatest(ceil(log2({position} / {FIRST_TIER_ROWS})), 0)"
 
-    wanted = readers.withColumn("_tier", F.explode(F.sequence(F.lit(0), tier(depth))))
-    tiered = ranking.withColumn("_tier", tier(F.col("pos")))
-    return skew_join(wanted, tiered, [key, "_tier"]).drop("_tier")
+    wanted = readers.withColumn("_tier", F.expr(f"explode(sequence(0L, {tier('depth')}))"))
+    tiered = ranking.withColumn("_tier", F.expr(tier("pos")))
+    return skew_join(wanted, tiered, [key, "_tier"]).where("pos <= depth").drop("_tier")

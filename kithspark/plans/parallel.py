@@ -17,8 +17,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """A partition count for data of known size: the session's, or fewer for few rows."""
-    return max(1, min(shuffle_partitions(spark), n_rows // ROWS_PER_PARTITION))
+    """A partition count for data of known size: the session's, or fewer for few rows.
+
+    It is never 1, because a join would not reuse a single partition but shuffle it again.
+    """
+    return max(2, min(shuffle_partitions(spark), n_rows // ROWS_PER_PARTITION))
+
+
+def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows, few per key, ahead of steps that multiply them and then group by the keys.
+
+    The count is fixed because adaptive execution would size the partitions by their small input.
+    """
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
 def spread(scan: DataFrame) -> DataFrame:

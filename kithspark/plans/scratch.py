@@ -11,11 +11,13 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from kithspark.filesystem import remove_own_folder
+from kithspark.plans.parallel import concurrently
 
 _lock = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -67,6 +69,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several independent DataFrames side by side."""
+    return concurrently(frames[0].sparkSession, *(partial(materialize, rows) for rows in frames))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint: the cheaper choice for rows that are read whole."""
     _shared_folder(rows.sparkSession)

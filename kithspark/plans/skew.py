@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.plans.parallel import shuffle_partitions
+from kithspark.plans.parallel import partitioned_by, shuffle_partitions
 from kithspark.plans.scratch import checkpoint, measured
 
 # A key is hot above this many rows, and busy when its join yields more than this many pairs.
 HOT_ROWS = 50_000
 BUSY_PAIRS = 1_000_000
+# A busy key is cut into cells of this many pairs, up to enough cells to even out all partitions.
+PAIRS_PER_CELL = 100_000
+CELLS_PER_PARTITION = 8
 # Only the largest keys are split. This bounds what is broadcast, and any key that is left out
 # carries less than 1/MAX_SPLIT_KEYS of the work.
 MAX_SPLIT_KEYS = 10_000
@@ -40,7 +43,7 @@ def skew_join(
 
 
 def _largest(sizes: DataFrame, size: str, above: int) -> DataFrame | None:
-    largest = sizes.where(F.col(size) > above).orderBy(F.desc(size)).limit(MAX_SPLIT_KEYS)
+    largest = sizes.where(f"{size} > {above}").orderBy(F.desc(size)).limit(MAX_SPLIT_KEYS)
     largest, found = measured(checkpoint, largest, n_keys=F.count("*"))
     return largest if found["n_keys"] else None
 
@@ -51,18 +54,31 @@ def hot_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame | None:
     return None if largest is None else largest.drop("count")
 
 
+def salted(rows: DataFrame, key: str, hot: DataFrame | None, by: str) -> DataFrame:
+    """Partition rows by the key and a new column ``salt``, which spreads the :func:`hot_keys`.
+
+    Rows that agree in the column ``by`` stay together. Aggregations and windows that include the
+    key and the salt then need no further shuffle.
+    """
+    if hot is None:
+        return partitioned_by(rows, key).withColumn("salt", F.lit(0))
+    salts = hot.withColumn("salt", F.lit(CELLS_PER_PARTITION * shuffle_partitions(rows.sparkSession)))
+    salt = F.expr(f"pmod(xxhash64(`{by}`), nvl(salt, 1))")
+    return partitioned_by(rows.join(F.broadcast(salts), key, "left").withColumn("salt", salt), key, "salt")
+
+
 def busy_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
     """The keys whose join is too much for one task, at most ``MAX_SPLIT_KEYS``; None if none.
 
-    Columns: the key, ``n_left``, ``n_right`` and their product ``n_pairs``.
+    Columns: the key, its rows on each side (``n_left``, ``n_right``, both at least 1) and their
+    product ``n_pairs``.
     """
-    sides = left.selectExpr(key, "1 AS n_left", "0 AS n_right").union(right.selectExpr(key, "0", "1"))
+    sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     sizes = sides.groupBy(key).agg(
-        F.sum("n_left").alias("n_left"),
-        F.sum("n_right").alias("n_right"),
-        F.expr("double(sum(n_left)) * sum(n_right) AS n_pairs"),
+        F.expr("greatest(count_if(is_left), 1) AS n_left"),
+        F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
     )
-    return _largest(sizes, "n_pairs", BUSY_PAIRS)
+    return _largest(sizes.selectExpr("*", "double(n_left) * n_right AS n_pairs"), "n_pairs", BUSY_PAIRS)
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, busy: DataFrame | None) -> DataFrame:
@@ -72,28 +88,24 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, busy: DataFrame | Non
     each side is copied along the other axis, so every pair meets in exactly one cell. The grid's
     shape follows the two sizes, which keeps the copying minimal.
     """
-    if busy is None:
-        return skew_join(left, right, key)
     partitions = shuffle_partitions(left.sparkSession)
-    cells = F.least(F.ceil(F.col("n_pairs") / BUSY_PAIRS), F.lit(4 * partitions))
-    height = F.least(F.ceil(F.sqrt(cells * F.col("n_left") / F.col("n_right"))), cells)
-    grids = busy.select(key, height.alias("_height"), F.ceil(cells / height).alias("_width"))
-
-    def hashed(side: DataFrame, extent: str) -> Column:
-        return F.pmod(F.xxhash64(*side.columns), F.coalesce(extent, F.lit(1)))
-
-    def copied(extent: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.coalesce(extent, F.lit(1)) - 1))
-
-    def placed(side: DataFrame, row: Column, column: Column) -> DataFrame:
-        salted = side.join(F.broadcast(grids), key, "left")
-        salted = salted.select(*side.columns, row.alias("_row"), column.alias("_column"))
-        # A fixed count: adaptive execution would merge cells that are small but yield much.
-        return salted.repartition(partitions, key, "_row", "_column")
-
-    left_cells = placed(left, hashed(left, "_height"), copied("_width"))
-    right_cells = placed(right, copied("_height"), hashed(right, "_width"))
-    return left_cells.join(right_cells.hint("merge"), [key, "_row", "_column"]).drop("_row", "_column")
+    left, right, cell = left.dropna(subset=key), right.dropna(subset=key), [key]
+    if busy is not None:
+        cells = f"least(ceil(n_pairs / {PAIRS_PER_CELL}), {CELLS_PER_PARTITION * partitions})"
+        height = f"least(ceil(sqrt({cells} * (n_left / n_right))), {cells})"
+        grids = busy.selectExpr(key, f"{height} AS _height", f"ceil({cells} / {height}) AS _width")
+
+        def placed(side: DataFrame, hashed: str, copied: str) -> DataFrame:
+            return side.join(F.broadcast(grids), key, "left").select(
+                *side.columns,
+                F.pmod(F.xxhash64(*side.columns), F.expr(f"nvl({hashed}, 1)")).alias(hashed),
+                F.expr(f"explode(sequence(0L, nvl({copied}, 1) - 1)) AS {copied}"),
+            )
+
+        left, right = placed(left, "_height", "_width"), placed(right, "_width", "_height")
+        cell += ["_height", "_width"]
+    joined = partitioned_by(left, *cell).join(partitioned_by(right, *cell).hint("merge"), cell)
+    return joined.drop("_height", "_width")
 
 
 def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

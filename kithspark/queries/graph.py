@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithspark.jobs.edge_lists import count_followers
 from kithspark.operators.graph import components, degrees, reach, triangles
+from kithspark.operators.graph.edges import distinct_edges
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries import inputs
 from kithspark.queries.inputs import EDGES_SQL, TEXT_EDGES_SQL
@@ -105,7 +106,7 @@ USER_DEGREES_SQL = f"""
 
 def follower_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how unevenly followers are spread over users."""
-    return degrees.follower_distribution(load(spark, data_dir, "follow_edges"))
+    return degrees.follower_histogram(degrees.vertices(distinct_edges(load(spark, data_dir, "follow_edges"))))
 
 
 FOLLOWER_COUNT_DISTRIBUTION_SQL = f"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from kithspark.filesystem import is_finished, list_names, marking_writer
+from kithspark.plans.parallel import shuffle_partitions
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import as_list, skew_join
 
@@ -153,7 +154,7 @@ class Table:
         """For each key, the rows of the latest of these parts that has it."""
         if not parts:
             return self._scan().limit(0)
-        scans = (self._scan(part.path).withColumn("_write", F.lit(part.last)) for part in parts)
+        scans = [self._scan(part.path).withColumn("_write", F.lit(part.last)) for part in parts]
         rows = reduce(DataFrame.unionByName, scans)
         if matching is not None:
             rows = skew_join(rows, matching.select(*self.key), self.key, "left_semi")
@@ -166,13 +167,17 @@ class Table:
 
     def _write(self, rows: DataFrame, first: int, last: int, label: str) -> _Part:
         path = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}-{label}"
+        if self.partition_by:
+            # Each task gets few partition values, so it writes few files, and a large one is split.
+            ranges = [*self.partition_by, F.xxhash64(*self.schema.names)]
+            rows = rows.repartitionByRange(shuffle_partitions(self.spark), *ranges)
         marking_writer(rows).parquet(path, partitionBy=self.partition_by or None)
         return _Part(first, last, label, path)
 
     def _merge_small_parts(self, parts: list[_Part]) -> None:
         newest = parts[-MERGE_FAN_IN:]
         if len(newest) == MERGE_FAN_IN and len({part.last - part.first for part in newest}) == 1:
-            rows = self._combine(newest).hint("rebalance", *self.partition_by)
+            rows = self._combine(newest).hint("rebalance")
             merged = self._write(rows, newest[0].first, newest[-1].last, newest[-1].label)
             self._merge_small_parts([*parts[:-MERGE_FAN_IN], merged])
 

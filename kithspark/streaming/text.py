@@ -27,6 +27,9 @@ class PhraseCounts(StreamJob):
         )
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        if self.result.last_label() == label:
+            # A repeated batch is not written again, but Spark's state advances only if it is read.
+            batch.write.format("noop").mode("append").save()
         self.result.upsert(batch, label)
 
 
