@@ -124,6 +124,7 @@ COMMANDS: dict[str, Callable] = {
     "build-completions": suggestions.build_completions,
     "build-next-words": suggestions.build_next_words,
     "build-suggestions": suggestions.build_from_text,
+    "purge-suggestions": suggestions.purge_build,
     "count-followers": edge_lists.count_followers,
     "rank-users": ranks.rank_users,
     "settle-ranks": settle_ranks,

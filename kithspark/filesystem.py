@@ -16,10 +16,15 @@ def marking_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    system, resolved = _resolve(spark, path)
+    return system.exists(resolved)
+
+
 def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether a write to the folder ran to its end."""
-    system, marker = _resolve(spark, f"{folder}/{SUCCESS_MARKER}")
-    return system.exists(marker)
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

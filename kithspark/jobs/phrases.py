@@ -7,7 +7,7 @@ from kithspark.operators.text.phrases import MAX_WORDS, ngram_counts, ngrams
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
-from kithspark.sinks.quarantine import BAD_LINES, set_aside
+from kithspark.sinks.quarantine import BAD_NUMBERED_LINES, set_aside
 from kithspark.sinks.table import Table
 from kithspark.sinks.text import require_unused, write_tsv
 from kithspark.sources.lines import parse_count_lines, read_lines, read_tsv, well_formed
@@ -27,7 +27,7 @@ def count_phrases(
 def validate_count_lines(lines: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
     """Quarantine faulty count lines and report the lines of each ``status`` in each file."""
     parsed = parse_count_lines(lines)
-    set_aside(parsed, output_folder, f"line_id bigint, {BAD_LINES}", strict)
+    set_aside(parsed, output_folder, BAD_NUMBERED_LINES, strict)
     return parsed.groupBy("file_name", F.expr("nvl(fault, 'ok') AS status")).agg(
         F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")
     )

@@ -18,7 +18,7 @@ MODEL_ROWS = "lookup_key string, kind string, pos bigint, suggestion string, n b
 def cell_table(spark: SparkSession, folder: str) -> Table:
     """The suggestion table: one cell per key and word, holding whatever was written to it last.
 
-    Writes delete nothing, so a word that has dropped out of a model keeps its cell.
+    A word that has dropped out of a model keeps its cell until :func:`purge_build`.
     """
     return Table(spark, folder, f"{MODEL_ROWS}, build string", key=["lookup_key", "suggestion"])
 
@@ -75,6 +75,14 @@ def publish_build(
     return _upsert(suggestions.resolve_clashes(_both_models(counts, threshold, top)), table_folder, build)
 
 
+def purge_build(spark: SparkSession, table_folder: str, build: str) -> DataFrame:
+    """Clear the cells that a retired build still holds in the suggestion table, and return them."""
+    table = cell_table(spark, table_folder)
+    stale = materialize(table.read().where(F.col("build") == build))
+    table.upsert(stale.limit(0), clear=stale)
+    return stale
+
+
 def build_from_text(
     spark: SparkSession,
     input_folder: str,

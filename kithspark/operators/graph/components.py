@@ -98,7 +98,9 @@ def _island_tickets(edges: DataFrame) -> DataFrame:
 
 def _named_by_least_id(members: DataFrame) -> DataFrame:
     """Replace each user's ``ticket`` by the least id that has it, and add ``n_members``."""
-    groups = members.groupBy("ticket").agg(F.expr("min(user_id) AS component"), F.expr("count(*) AS n_members"))
+    groups = members.groupBy("ticket").agg(
+        F.min("user_id").alias("component"), F.count("*").alias("n_members")
+    )
     return skew_join(members, groups, "ticket").select("user_id", "component", "n_members")
 
 
@@ -149,5 +151,6 @@ def circles(follows: DataFrame, iterations: int = 10) -> DataFrame:
         labels = graph.users.selectExpr("user_id", "user_id AS circle")
         for _ in range(iterations):
             votes = graph.send(labels).union(labels).groupBy("user_id", "circle").count()
-            labels = checkpoint(votes.groupBy("user_id").agg(F.expr("min(struct(-count, circle)).circle AS circle")))
+            winner = F.expr("min(struct(-count, circle)).circle AS circle")
+            labels = checkpoint(votes.groupBy("user_id").agg(winner))
     return skew_join(labels, labels.groupBy("circle").agg(F.count("*").alias("n_members")), "circle")

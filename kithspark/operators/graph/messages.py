@@ -47,6 +47,7 @@ class Graph:
         )
         self.n_users = self._totals["n_users"]
         self.best_connected = self._totals["best_connected"]
+        self._hubs: dict[bool, DataFrame] = {}
         self._lists: dict[bool, DataFrame] = {}
 
     def __enter__(self) -> Self:
@@ -70,11 +71,11 @@ class Graph:
     def _with_list_count(self, rows: DataFrame, backwards: bool) -> DataFrame:
         degree = "followers" if backwards else "followees"
         if (self._totals[degree] or 0) <= NEIGHBOURS_PER_LIST:
-            return rows.withColumn("_n_lists", F.lit(1))
-        hubs = self.users.where(f"{degree} > {NEIGHBOURS_PER_LIST}").selectExpr(
-            "user_id", f"ceil({degree} / {NEIGHBOURS_PER_LIST}) AS _n_lists"
-        )
-        return skew_join(rows, hubs, "user_id", "left").fillna({"_n_lists": 1})
+            return rows.selectExpr("*", "1 AS _n_lists")
+        if backwards not in self._hubs:
+            hubs = self.users.selectExpr("user_id", f"ceil({degree} / {NEIGHBOURS_PER_LIST}) AS _n_lists")
+            self._hubs[backwards] = materialize(hubs.where("_n_lists > 1").hint("rebalance"))
+        return skew_join(rows, self._hubs[backwards], "user_id", "left").fillna({"_n_lists": 1})
 
     def _neighbour_lists(self, backwards: bool) -> DataFrame:
         if backwards not in self._lists:

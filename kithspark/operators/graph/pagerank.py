@@ -150,7 +150,11 @@ def converge(
 
 def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING) -> DataFrame:
     """Per iteration: the pool it shared out, the total rank, and how far the ranks moved."""
-    figures = {"total_rank": F.sum("user_rank"), "total_change": F.sum("change"), "max_change": F.max("change")}
+    figures = {
+        "total_rank": F.sum("user_rank"),
+        "total_change": F.sum("change"),
+        "max_change": F.max("change"),
+    }
     rows = []
     ranking = start(graph)
     while graph.n_users and ranking.iteration < iterations:

@@ -33,7 +33,7 @@ def clustering(follows: DataFrame) -> DataFrame:
     for end in ("head", "tail"):
         arrows = skew_join(arrows, targets.toDF(end, f"{end}_targets"), end)
 
-    closed = arrows.selectExpr("tail", "head", "explode(array_intersect(tail_targets, head_targets)) AS third")
+    closed = arrows.withColumn("third", F.explode(F.array_intersect("tail_targets", "head_targets")))
     triangles = (
         closed.selectExpr("explode(array(tail, head, third)) AS user_id")
         .groupBy("user_id")

@@ -128,16 +128,21 @@ def with_profiles(best: DataFrame, profiles: DataFrame) -> DataFrame:
     return skew_join(best, profiles.withColumnRenamed("user_id", "candidate"), "candidate")
 
 
-def requested_recommendations(ids: DataFrame, edges: DataFrame, profiles: DataFrame, top: int = TOP) -> DataFrame:
+def requested_recommendations(
+    ids: DataFrame, edges: DataFrame, profiles: DataFrame, top: int = TOP
+) -> DataFrame:
     """For each ``id_param``, the ``candidates`` and their profiles (``recommendation``) as arrays."""
     users = ids.withColumn("user_id", exact_id(F.col("id_param")))
+    entry = F.struct("pos", "candidate", F.struct("name", "profile").alias("person"))
     lists = (
         with_profiles(top_candidates(edges, top, users), profiles)
         .groupBy(F.expr("string(user_id) AS id_param"))
-        .agg(F.expr("sort_array(collect_list(struct(pos, candidate, struct(name, profile) AS person))) AS best"))
+        .agg(F.sort_array(F.collect_list(entry)).alias("best"))
     )
     return ids.join(lists, "id_param", "left").selectExpr(
-        "id_param", "nvl(best.candidate, array()) AS candidates", "nvl(best.person, array()) AS recommendation"
+        "id_param",
+        "nvl(best.candidate, array()) AS candidates",
+        "nvl(best.person, array()) AS recommendation",
     )
 
 

@@ -43,7 +43,10 @@ def candidate_features(edges: DataFrame) -> DataFrame:
         steps.toDF("via", "candidate", "via_followees", "candidate_followers"),
         "via",
     )
-    links = steps.selectExpr("stack(2, follower, followee, true, followee, follower, false) AS (user_id, candidate, outward)")
+    # Edges take part as rows without a path, in both directions, which spares two joins.
+    links = steps.selectExpr(
+        "stack(2, follower, followee, true, followee, follower, false) AS (user_id, candidate, outward)"
+    )
     return (
         paths.unionByName(links, allowMissingColumns=True)
         .where("user_id != candidate")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import in_degrees, out_degrees
 from kithspark.plans.ordering import leading_rows, number_rows, top_per_key
-from kithspark.plans.skew import salted
+from kithspark.plans.skew import salted, skew_join
 
 TOP = 10
 OFFER = ["user_id", "candidate"]
@@ -57,6 +57,14 @@ def best_new(
     return best.select("user_id", "pos", "candidate", amount)
 
 
+def follow_backs(edges: DataFrame, top: int = TOP) -> DataFrame:
+    """Each user's own followers whom they do not follow, those with the most ``followers`` first."""
+    admirers = only_new(edges.selectExpr("followee AS user_id", "follower AS candidate"), edges)
+    counted = skew_join(admirers, in_degrees(edges).toDF("candidate", "followers"), "candidate", "left")
+    best = top_per_key(counted.fillna({"followers": 0}), "user_id", [F.desc("followers"), "candidate"], top)
+    return best.select("user_id", "pos", "candidate", "followers")
+
+
 def popular_offers(edges: DataFrame, users: DataFrame, candidates: DataFrame, top: int) -> DataFrame:
     """Offer each ``user_id`` the most followed candidates, with their place in that ranking as ``pos``.
 

@@ -26,7 +26,8 @@ def _overlaps_through_others(edges: DataFrame, accounts: DataFrame, min_shared:
             F.expr("max(size + similar_size) AS sizes"),
         )
         .where(F.col("shared") >= min_shared)
-        .selectExpr("stack(2, user_id, similar_id, similar_id, user_id) AS (user_id, similar_id)", "shared", "sizes")
+        .selectExpr("stack(2, user_id, similar_id, similar_id, user_id)", "shared", "sizes")
+        .toDF("user_id", "similar_id", "shared", "sizes")
     )
 
 
@@ -40,7 +41,8 @@ def _overlaps_through_masks(accounts: DataFrame, n_bits: int, min_shared: int, t
     smallest_first = ["similar_size", "similar_id"]
 
     def per_bit(rows: DataFrame, mask: str) -> DataFrame:
-        return rows.withColumn("bit", F.expr(f"explode(sequence(0, {n_bits - 1}))")).where(f"bit_get({mask}, bit) = 1")
+        bits = rows.withColumn("bit", F.expr(f"explode(sequence(0, {n_bits - 1}))"))
+        return bits.where(f"bit_get({mask}, bit) = 1")
 
     others = marked.toDF("similar_id", "similar_size", "similar_mask")
     smallest = materialize(top_per_key(others, "similar_mask", smallest_first, top + 1))
@@ -70,7 +72,8 @@ def most_similar(edges: DataFrame, top: int = 10, min_shared: int = 2) -> DataFr
     heavy = out_degrees(edges).where(F.col("followees") > MASS_FOLLOWEES)
     mass = [row.user_id for row in heavy.orderBy(F.desc("followees")).take(MAX_MASS_FOLLOWERS)]
     is_mass = F.col("follower").isin(mass)
-    bit = F.expr(f"shiftleft(1L, int(array_position(array({', '.join(f'{user}L' for user in mass)}), follower)) - 1)")
+    place = F.array_position(F.lit(mass).cast("array<long>"), F.col("follower"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place - 1).cast("int"))
     accounts = materialize(
         edges.groupBy(F.col("followee").alias("user_id"))
         .agg(F.count("*").alias("size"), F.bit_or(F.when(is_mass, bit).otherwise(0)).alias("mask"))

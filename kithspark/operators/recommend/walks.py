@@ -1,42 +1,53 @@
 """Recommending the people on whom short random walks from a user tend to land."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import out_degrees
-from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed
-from kithspark.plans.ordering import number_rows
+from kithspark.operators.recommend.offers import TOP, best_new, followed
 from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import hot_keys, skew_join
 
-WALKERS = 128
+WALKERS = 200
 
 
-def _step(parties: DataFrame, exits: DataFrame, walkers: int, step: int) -> DataFrame:
-    """Move each party of walkers on from the ``candidate`` where it stands with some ``chance``.
+def _lengthen(exits: DataFrame, samples: DataFrame | None, walkers: int, step: int) -> DataFrame:
+    """From every user's sample of ``visits``, make the samples of walks that are one step longer.
 
-    A party with a walker for every exit takes them all, which is exact. A smaller one takes as
-    many as it has walkers, evenly spaced from a hashed start, which is right on average.
+    A walk from a user is a step to a followee and then a walk from there. So each exit gives its
+    ``share`` of the walkers to the followee and picks the same share of the followee's sample. The
+    picks are evenly spaced from a hashed start, which is right on average and, in a sorted sample,
+    never off by more than one for any candidate.
     """
-    leaving = (
-        parties.where("n_exits > 0")
-        .withColumn("n_taken", F.expr(f"least(n_exits, greatest(bigint(chance * {walkers}), 1))"))
-        .withColumn("start", F.expr(f"pmod(xxhash64(user_id, candidate, {step}), n_exits)"))
-        .withColumn("turn", F.expr("explode(sequence(0L, n_taken - 1))"))
-        .selectExpr(
-            "user_id",
-            "candidate AS follower",
-            "(start + turn * n_exits) div n_taken + 1 AS pos",
-            "chance / n_taken AS chance",
-        )
+    rows = exits.withColumn("start", F.pmod(F.xxhash64("user_id", "via", F.lit(step)), F.lit(2**52)) / 2**52)
+    visits = F.expr(f"array_repeat(via, int(ceil({walkers} * share - start)))")
+    if samples is not None:
+        rows = skew_join(rows, samples.toDF("via", "onward").hint("merge"), "via", "left")
+        turns = "array_repeat(0, int(ceil(array_size(onward) * share - start)))"
+        picks = f"transform({turns}, (_, turn) -> get(onward, int((turn + start) / share)))"
+        visits = F.concat(visits, F.expr(f"nvl({picks}, array())"))
+    # Most exits of a user with very many pick nothing, so no user is left with many rows.
+    picked = rows.select("user_id", F.explode(F.array(visits)).alias("visits")).where("size(visits) > 0")
+    return (
+        partitioned_by(picked, "user_id")
+        .groupBy("user_id")
+        .agg(F.sort_array(F.flatten(F.collect_list("visits"))).alias("visits"))
     )
+
+
+def _tally(samples: DataFrame) -> DataFrame:
+    """Count the visits (``n``) to each candidate, reading the runs off the sorted samples.
+
+    Candidates with a single visit tie and rank by id, so only those among the ``depth`` smallest
+    ids can make a list.
+    """
     return (
-        skew_join(leaving, exits, ["follower", "pos"])
-        .groupBy("user_id", F.col("followee").alias("candidate"))
-        .agg(F.max("n_exits").alias("n_exits"), F.sum("chance").alias("chance"))
+        samples.withColumn("last_single", F.expr("array_max(slice(array_distinct(visits), 1, depth))"))
+        .selectExpr("*", "posexplode(visits) AS (index, candidate)")
+        .where("NOT candidate <=> get(visits, index + 1)")
+        .where("candidate <=> get(visits, index - 1) OR candidate <= last_single")
+        .selectExpr("user_id", "candidate", "index + 2 - array_position(visits, candidate) AS n")
     )
 
 
@@ -46,22 +57,17 @@ def walk_recommendations(
     """Each user's best new candidates by ``score``, from distinct and materialized edges.
 
     The score estimates the sum, over the steps k, of ``decay ** k`` times the chance that step k
-    of a walk lands on the candidate. A user never has more than ``walkers`` rows in a step, so
-    the work is linear in the users whatever the degrees. Choices are hashed and thus repeatable.
+    of a walk lands on the candidate. Each user holds one array with the visits of ``walkers``
+    walks, so the work is linear whatever the degrees. Choices are hashed and thus repeatable.
     """
-    if steps < 2:
-        raise ValueError("a walk needs two steps to reach anyone new")
-    degrees = out_degrees(edges).toDF("followee", "n_exits")
-    exits = number_rows(edges, "follower", ["followee"], sized_by=edges)
-    exits = materialize(skew_join(exits, degrees, "followee", "left"))
-    parties = degrees.selectExpr("followee AS user_id", "followee AS candidate", "n_exits", "1D AS chance")
-    parties = partitioned_by(parties, "user_id")
-    landings = []
+    known, degrees = followed(edges), out_degrees(edges)
+    exits = skew_join(known.toDF("user_id", "via"), degrees, "user_id")
+    exits = materialize(exits.select("user_id", "via", (decay / F.col("followees")).alias("share")))
+    samples = None
     for step in range(1, steps + 1):
-        parties = _step(parties, exits, walkers, step)
-        if step < steps:
-            parties = materialize(parties)
-        landings.append(parties.select(*OFFER, (F.col("chance") * decay**step).alias("score")))
-    known = followed(edges)
-    # The first step lands only on people the user follows already.
-    return best_new(reduce(DataFrame.union, landings[1:]), known, "score", top, hot_keys(known, "user_id"))
+        # The step added last is a walk's first, and lands only on people the user follows already.
+        samples = _lengthen(exits, samples, walkers if step < steps else 0, step)
+    depths = degrees.selectExpr("user_id", f"int(least(followees + {top} + 1, {steps * walkers})) AS depth")
+    tallies = _tally(samples.join(depths, "user_id"))
+    scores = tallies.select("user_id", "candidate", (F.col("n") / walkers).alias("score"))
+    return best_new(scores, known, "score", top, hot_keys(known, "user_id"))

@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithspark.functions.values import exact_id, integer_id, time_text
+from kithspark.functions.values import integer_id
 from kithspark.operators.graph.degrees import in_degrees
-from kithspark.operators.graph.edges import dated_edges, distinct_edges
-from kithspark.plans.ordering import number_rows, ordered_lists, running_total, top_per_key
-from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import fan_out_join, skew_join
+from kithspark.operators.graph.edges import distinct_edges
+from kithspark.plans.ordering import number_rows, ordered_lists, top_per_key
+from kithspark.plans.skew import skew_join
 
 TIMELINE_LENGTH = 30
 OLDEST_FIRST = ["posted", "pid"]
@@ -27,20 +26,22 @@ def authored(posts: DataFrame) -> DataFrame:
     return posts.where("uid IS NOT NULL").select("pid", "uid", "posted")
 
 
-def _latest(posts: DataFrame, key: str, length: int) -> DataFrame:
+def latest(posts: DataFrame, key: str | Sequence[str], length: int) -> DataFrame:
+    """Each key's ``length`` latest posts; of equally late ones, those with the lowest ``pid``."""
     return top_per_key(posts, key, [F.desc("posted"), "pid"], length).drop("pos")
 
 
 def deliveries(edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH) -> DataFrame:
     """For each edge, the followee's latest posts, addressed to the follower as ``reader``."""
     readers = edges.selectExpr("follower AS reader", "followee AS uid")
-    return skew_join(readers, _latest(authored(posts), "uid", length), "uid")
+    return skew_join(readers, latest(authored(posts), "uid", length), "uid")
 
 
 def fill_timelines(delivered: DataFrame, key: str = "reader", length: int = TIMELINE_LENGTH) -> DataFrame:
     """Keep the latest of each key's delivered posts and number them, oldest first, in ``pos``."""
     position = F.row_number().over(Window.partitionBy(key).orderBy(*OLDEST_FIRST))
-    return _latest(delivered, key, length).select(key, position.cast("long").alias("pos"), "pid", "uid", "posted")
+    kept = latest(delivered, key, length)
+    return kept.select(key, position.cast("long").alias("pos"), "pid", "uid", "posted")
 
 
 def timelines(edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH) -> DataFrame:
@@ -74,50 +75,13 @@ def post_lists(posts: DataFrame) -> DataFrame:
     """Each author's ``pids`` oldest first, their number, and the first and last ``posted``."""
     rows = authored(posts)
     spans = rows.groupBy("uid").agg(
-        F.count("*").alias("n_posts"), F.min("posted").alias("first_posted"), F.max("posted").alias("last_posted")
+        F.count("*").alias("n_posts"),
+        F.min("posted").alias("first_posted"),
+        F.max("posted").alias("last_posted"),
     )
     return ordered_lists(rows, "uid", OLDEST_FIRST, "pid", "pids", sized_by=rows).join(spans, "uid")
 
 
-def replay_timelines(
-    requests: DataFrame, follows: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH
-) -> DataFrame:
-    """The timeline that each request would have shown at its ``requested_at``.
-
-    This is an as-of join. Each pair of request and followee is sorted in among the followee's
-    posts, where a running count tells how many of them it could see. It then fetches only the last
-    ``length`` of those by their numbers, never the author's whole history.
-    """
-    asked = requests.select(
-        "req_id", exact_id(F.col("id_param")).alias("follower"), "requested_at"
-    ).distinct()
-    written = authored(posts).distinct()
-    authors = authored(posts).selectExpr("uid AS followee").distinct()
-    edges = materialize(dated_edges(skew_join(follows, authors, "followee", "left_semi")))
-    probes = (
-        fan_out_join(asked, edges, "follower")
-        .where("followed_at <= requested_at")
-        .select("req_id", F.col("followee").alias("uid"), time_text(F.col("requested_at")).alias("posted"))
-    )
-
-    events = written.where("posted IS NOT NULL").unionByName(probes, allowMissingColumns=True)
-    # Among equal times the lowest pid counts as the latest post, and a probe comes after them all.
-    order = ["posted", F.desc_nulls_last("pid")]
-    counted = materialize(running_total(events, "uid", order, F.expr("int(pid IS NOT NULL)"), "seen"))
-
-    blocks = counted.where("pid IS NOT NULL").selectExpr(
-        "uid", f"(seen - 1) div {length} AS block", "seen AS number", "pid", "posted"
-    )
-    wanted = counted.where("pid IS NULL AND seen > 0").selectExpr(
-        "req_id",
-        "uid",
-        "seen",
-        f"explode(sequence(greatest(seen - {length}, 0) div {length}, (seen - 1) div {length})) AS block",
-    )
-    visible = skew_join(wanted, blocks, ["uid", "block"]).where(f"number BETWEEN seen - {length - 1} AND seen")
-    return fill_timelines(visible, "req_id", length)
-
-
 def _post_counts(posts: DataFrame) -> DataFrame:
     return authored(posts).distinct().groupBy("uid").agg(F.count("*").alias("n_posts"))
 
@@ -125,7 +89,7 @@ def _post_counts(posts: DataFrame) -> DataFrame:
 def fanout(follows: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH) -> DataFrame:
     """Per author: the ``deliveries`` they cause, and the ``feed_places`` and ``readers`` they hold."""
     edges = distinct_edges(follows)
-    shown = _latest(deliveries(edges, authored(posts).distinct(), length), "reader", length)
+    shown = latest(deliveries(edges, authored(posts).distinct(), length), "reader", length)
     visible = (
         shown.groupBy("reader", "uid")
         .count()
@@ -137,7 +101,8 @@ def fanout(follows: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH)
         .join(in_degrees(edges).withColumnRenamed("user_id", "uid"), "uid", "left")
         .join(visible, "uid", "left")
         .fillna(0)
-        .selectExpr("uid", "n_posts", "followers", "n_posts * followers AS deliveries", "feed_places", "readers")
+        .withColumn("deliveries", F.col("n_posts") * F.col("followers"))
+        .select("uid", "n_posts", "followers", "deliveries", "feed_places", "readers")
     )
 
 

@@ -40,9 +40,11 @@ def _in_parts(frames: DataFrame, entries: DataFrame, positions: DataFrame) -> Da
     ends = frames.join(lengths, "id_param", "left").fillna({"pos": 1}).selectExpr(
         "id_param", f"stack(2, 1L, 0L, head, {part}, pos + 1, tail) AS (part, pos, text)"
     )
-    middle = entries.selectExpr("id_param", f"{part} AS part", "pos", "concat(if(pos > 1, ',', ''), json) AS text")
+    separated = "concat(if(pos > 1, ',', ''), json) AS text"
+    middle = entries.selectExpr("id_param", f"{part} AS part", "pos", separated)
     pieces = F.sort_array(F.collect_list(F.struct("pos", "text")))["text"]
-    return ends.unionByName(middle).groupBy("id_param", "part").agg(F.array_join(pieces, "").alias("response"))
+    parts = ends.unionByName(middle).groupBy("id_param", "part")
+    return parts.agg(F.array_join(pieces, "").alias("response"))
 
 
 def _list_frames(ids: DataFrame, field: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from kithspark.functions import text
 from kithspark.operators.text.phrases import MAX_WORDS, word_histories
+from kithspark.operators.text.suggestions import continuations
 from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
 
@@ -48,21 +49,27 @@ def word_chances(counts: DataFrame, lines: DataFrame) -> DataFrame:
     ``p0`` is uniform over the known words plus one unknown word. A model whose context is unknown
     or runs off the line repeats the next shorter one. ``n`` counts the words with these chances.
     """
-    counts, found = measured(materialize, counts, n_known=F.expr("count_if(NOT contains(phrase, ' '))"))
-    totals = counts.groupBy(text.context_of(F.col("phrase")).alias("context")).agg(
-        F.sum("n").alias("total")
+    is_word = ~F.col("phrase").contains(" ")
+    counts, found = measured(
+        materialize, counts, n_known=F.count_if(is_word), total=F.sum(F.when(is_word, F.col("n")))
     )
+    totals = continuations(counts, threshold=0).groupBy("context").agg(F.sum("n").alias("total"))
+    seen = counts.withColumnRenamed("n", "seen")
     history = F.col("history")
     n_earlier = F.when(history == "", 0).otherwise(text.word_count(history))
+
     cases = word_histories(lines).withColumn("p0", F.lit(1 / (1 + found["n_known"])))
     for earlier in range(MAX_WORDS):
-        context = text.last_words(history, earlier)
-        phrase = F.concat_ws(" ", context, "word") if earlier else F.col("word")
-        asked = cases.withColumns({"context": context, "phrase": phrase})
-        asked = skew_join(asked, totals, "context", "left")
-        asked = skew_join(asked, counts.withColumnRenamed("n", "seen"), "phrase", "left")
+        if earlier:
+            context = text.last_words(history, earlier)
+            asked = cases.withColumns({"context": context, "phrase": F.concat_ws(" ", context, "word")})
+            asked = skew_join(asked, totals, "context", "left")
+        else:
+            asked = cases.withColumns({"phrase": F.col("word"), "total": F.lit(found["total"] or 0)})
         chance = F.when((n_earlier >= earlier) & (F.col("total") > 0), F.expr("nvl(seen, 0) / total"))
-        cases = asked.select(*cases.columns, F.coalesce(chance, f"p{earlier}").alias(f"p{earlier + 1}"))
+        cases = skew_join(asked, seen, "phrase", "left").select(
+            *cases.columns, F.coalesce(chance, f"p{earlier}").alias(f"p{earlier + 1}")
+        )
     return cases.groupBy(*(f"p{k}" for k in range(MAX_WORDS + 1))).agg(F.sum("n").alias("n"))
 
 

@@ -64,6 +64,17 @@ def suggest(inputs: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def coverage_gaps(inputs: DataFrame, models: DataFrame) -> DataFrame:
+    """Each ``last_word`` after which the models had nothing to suggest: how often, and for how many users."""
+    unanswered = suggest(inputs, models).where("pos = 0")
+    return (
+        _typed(inputs.join(unanswered, "input_id", "left_semi"))
+        .where("prefix != ''")
+        .groupBy(F.expr("if(mid_word, 'prefix', 'next') AS kind"), F.col("prefix").alias("last_word"))
+        .agg(F.count("*").alias("n_inputs"), F.count_distinct("user_id").alias("n_users"))
+    )
+
+
 def complete_in_context(
     inputs: DataFrame, counts: DataFrame, threshold: int = THRESHOLD, top: int = TOP
 ) -> DataFrame:

@@ -24,8 +24,10 @@ def rising_phrases(texts: DataFrame, top: int = 20) -> DataFrame:
     weekly = mentions.distinct().groupBy("week_start", "phrase").agg(F.count("*").alias("n_posts"))
 
     # After the aggregation a phrase has one row per week, however often it is used.
-    week_before = Window.partitionBy("phrase").orderBy(F.unix_date("week_start")).rangeBetween(-7, -7)
-    compared = weekly.withColumn("previous_posts", F.coalesce(F.sum("n_posts").over(week_before), F.lit(0)))
+    by_week = Window.partitionBy("phrase").orderBy("week_start")
+    follows_on = F.date_diff("week_start", F.lag("week_start").over(by_week)) == 7
+    previous = F.when(follows_on, F.lag("n_posts").over(by_week)).otherwise(0)
+    compared = weekly.withColumn("previous_posts", previous)
     rise = F.col("n_posts") - F.col("previous_posts")
     best = top_per_key(compared.where(rise > 0), "week_start", [rise.desc(), "phrase"], top)
     return best.select("week_start", "pos", "phrase", "n_posts", "previous_posts")

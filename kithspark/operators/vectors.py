@@ -25,7 +25,7 @@ BLOCK_SIZE = 32
 
 def dot(left: str, right: str, size: int) -> Column:
     """The dot product of two array columns, written out so that it runs in generated code."""
-    return F.expr(" + ".join(f"double({left}[{i}]) * {right}[{i}]" for i in range(size)))
+    return F.expr(" + ".join(f"get({left}, {i}) * get({right}, {i})" for i in range(size)))
 
 
 def unit_length(vector: str, size: int) -> Column:
@@ -49,6 +49,15 @@ def _shards(entries: DataFrame, side: str, stride: int) -> DataFrame:
     )
 
 
+def _vectors(side: str, shards: DataFrame, factors: DataFrame, stride: int) -> DataFrame:
+    """Each id's ``vector``: that of its only shard, or the mean over its several."""
+    indexes = F.expr(f"explode(sequence(first, first + (n_shards - 1) * {stride}, {stride}))")
+    learned = shards.withColumn("id", indexes).join(factors, "id")
+    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))), "float32")
+    whole = learned.where("n_shards = 1").select(side, F.col("features").alias("vector"))
+    return whole.union(learned.where("n_shards > 1").groupBy(side).agg(mean))
+
+
 def factorize(
     entries: DataFrame, size: int, iterations: int, confidence: float, regularization: float = 0.1
 ) -> list[DataFrame]:
@@ -83,14 +92,8 @@ def factorize(
         seed=SEED,
     ).fit(entries)
 
-    indexes = f"explode(sequence(first, first + (n_shards - 1) * {stride}, {stride})) AS id"
-    mean = vector_to_array(Summarizer.mean(array_to_vector(F.col("features"))), "float32").alias("vector")
-    return materialize_all(
-        *(
-            ids.selectExpr(side, indexes).join(factors, "id").groupBy(side).agg(mean)
-            for side, ids, factors in zip(SIDES, shards, (model.userFactors, model.itemFactors), strict=True)
-        )
-    )
+    factors = (model.userFactors, model.itemFactors)
+    return materialize_all(*(_vectors(*parts, stride) for parts in zip(SIDES, shards, factors, strict=True)))
 
 
 def nearest_neighbours(vectors: DataFrame, size: int, top: int, n_orders: int = 12) -> DataFrame:

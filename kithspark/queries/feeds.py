@@ -6,6 +6,7 @@ from kithspark.operators.graph.edges import complete_rows
 from kithspark.operators.site import feeds
 from kithspark.operators.site.accounts import profiles
 from kithspark.operators.site.followers import follower_lists
+from kithspark.operators.site.replay import replay_timelines
 from kithspark.operators.site.requests import on_route
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import scratch_folder
@@ -71,7 +72,7 @@ ALL_TIMELINES_SQL = f"WITH {EDGES_SQL}" + timeline_sql(
 
 def timeline_at_request_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each timeline request against the follows and posts that existed when it was made."""
-    return feeds.replay_timelines(
+    return replay_timelines(
         on_route(load(spark, data_dir, "site_requests"), "timeline"),
         load(spark, data_dir, "follow_edges"),
         load(spark, data_dir, "posts"),
@@ -94,7 +95,8 @@ def author_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 AUTHOR_FANOUT_SQL = f"""
     WITH {EDGES_SQL}, feeds AS ({DISTINCT_TIMELINES_SQL})
-    SELECT uid, n_posts, coalesce(f.followers, 0) AS followers, n_posts * coalesce(f.followers, 0) AS deliveries,
+    SELECT uid, n_posts, coalesce(f.followers, 0) AS followers,
+           n_posts * coalesce(f.followers, 0) AS deliveries,
            (SELECT count(*) FROM feeds WHERE feeds.uid = a.uid) AS feed_places,
            (SELECT count(DISTINCT reader) FROM feeds WHERE feeds.uid = a.uid) AS readers
     FROM (SELECT uid, count(DISTINCT pid) AS n_posts FROM posts WHERE uid IS NOT NULL GROUP BY uid) a

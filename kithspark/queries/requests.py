@@ -16,7 +16,8 @@ def _answer(spark: SparkSession, data_dir: str, route: str) -> DataFrame:
 
 
 def _asked_sql(route: str) -> str:
-    return f"asked AS (SELECT DISTINCT id_param FROM site_requests WHERE route = '{route}' AND id_param NOTNULL)"
+    return f"""
+    asked AS (SELECT DISTINCT id_param FROM site_requests WHERE route = '{route}' AND id_param NOTNULL)"""
 
 
 def _integer_sql(text: str) -> str:
@@ -61,7 +62,8 @@ def homepage_job(spark: SparkSession, data_dir: str) -> DataFrame:
 HOMEPAGE_JOB_SQL = f"""
     WITH {_asked_sql("homepage")}
     SELECT id_param,
-           if(pid IS NULL, 0, row_number() OVER (PARTITION BY id_param ORDER BY posted NULLS FIRST, pid)) AS pos,
+           if(pid IS NULL, 0, row_number() OVER (PARTITION BY id_param ORDER BY posted NULLS FIRST, pid))
+               AS pos,
            pid, posted, doc
     FROM (SELECT id_param, {_integer_sql("id_param")} AS author FROM asked) LEFT JOIN posts ON uid = author
     WHERE author IS NOT NULL"""
@@ -115,7 +117,7 @@ REQUEST_ROUTING_JOB_SQL = f"""
         UNION ALL
         SELECT 'homepage', id_param, NULL, max(pos) FROM ({HOMEPAGE_JOB_SQL}) GROUP BY id_param
         UNION ALL
-        SELECT 'timeline', id_param, count(*) FILTER (section = 'follower'), count(*) FILTER (section = 'post')
+        SELECT 'timeline', id_param, count(*) FILTER (section = 'follower'), count(pid)
         FROM ({TIMELINE_JOB_SQL}) GROUP BY id_param
         UNION ALL
         SELECT 'recommendation', id_param, len(candidates), NULL FROM ({RECOMMENDATION_JOB_SQL})

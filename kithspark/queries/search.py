@@ -40,6 +40,21 @@ SEARCH_BAR_SUGGESTIONS_SQL = f"""
     FROM typed LEFT JOIN answers USING (input_id)"""
 
 
+def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which typed words got no suggestion, and so what the next model build should cover."""
+    models = materialize(suggestions.both_models(inputs.counts(spark, data_dir)))
+    return search.coverage_gaps(load(spark, data_dir, "typed_inputs"), models)
+
+
+UNANSWERED_SEARCHES_SQL = f"""
+    WITH {_TYPED_SQL}
+    SELECT if(mid_word, 'prefix', 'next') AS kind, words[-1] AS last_word, count(*) AS n_inputs,
+           count(DISTINCT user_id) AS n_users
+    FROM typed
+    WHERE len(words) > 0 AND input_id IN (SELECT input_id FROM ({SEARCH_BAR_SUGGESTIONS_SQL}) WHERE pos = 0)
+    GROUP BY ALL"""
+
+
 def context_word_completion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete each half-typed word with the words that usually follow the word before it."""
     return search.complete_in_context(load(spark, data_dir, "typed_inputs"), inputs.counts(spark, data_dir))
@@ -75,7 +90,8 @@ TYPO_TOLERANT_COMPLETION_SQL = f"""
         ]) || '%' AS pattern
         FROM (SELECT fragment, unnest(range(length(fragment))) AS cut FROM fragments)
     )
-    SELECT fragment, row_number() OVER (PARTITION BY fragment ORDER BY n DESC, suggestion) AS pos, suggestion, n
+    SELECT fragment, row_number() OVER (PARTITION BY fragment ORDER BY n DESC, suggestion) AS pos,
+           suggestion, n
     FROM (SELECT DISTINCT fragment, suggestion, n FROM patterns JOIN known ON suggestion LIKE pattern)
     QUALIFY pos <= 5"""
 
@@ -91,10 +107,11 @@ def personal_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PERSONAL_COMPLETIONS_SQL = f"""
     WITH {STORED_MODELS_SQL}, {_TYPED_SQL}, {DOCUMENTS_SQL},
-    asked AS (SELECT input_id, user_id, words[-1] AS prefix FROM typed WHERE mid_word AND user_id IS NOT NULL),
+    asked AS (SELECT input_id, user_id, words[-1] AS prefix FROM typed WHERE mid_word AND user_id NOTNULL),
     own AS (
         SELECT input_id, suggestion, count(*) AS n
-        FROM asked JOIN (SELECT uid, unnest({words_sql("line")}) AS suggestion FROM post_lines) ON uid = user_id
+        FROM asked
+        JOIN (SELECT uid, unnest({words_sql("line")}) AS suggestion FROM post_lines) ON uid = user_id
         WHERE starts_with(suggestion, prefix) AND suggestion <> prefix GROUP BY ALL
     ),
     general AS (SELECT input_id, suggestion, pos AS general_pos FROM asked JOIN completions USING (prefix))

@@ -6,7 +6,13 @@ from kithspark.jobs import imports
 from kithspark.jobs.edge_lists import import_edge_lines
 from kithspark.operators.site import consistency
 from kithspark.plans.scratch import scratch_folder
-from kithspark.queries.inputs import DOCUMENTS_SQL, EDGES_SQL, PROFILES_SQL, STORED_EDGES_SQL, STORED_PROFILES_SQL
+from kithspark.queries.inputs import (
+    DOCUMENTS_SQL,
+    EDGES_SQL,
+    PROFILES_SQL,
+    STORED_EDGES_SQL,
+    STORED_PROFILES_SQL,
+)
 from kithspark.sources.cells import stored_edges
 from kithspark.sources.tables import load, table_path
 
@@ -68,7 +74,7 @@ PROFILE_STORE_SYNC_SQL = f"""
     WITH {PROFILES_SQL}, {STORED_PROFILES_SQL}
     SELECT coalesce(s.row_key, user_id::VARCHAR) AS row_key,
            CASE WHEN user_id IS NULL THEN 'kept'
-                WHEN a.name IS NOT DISTINCT FROM s.name AND a.profile IS NOT DISTINCT FROM s.profile THEN 'same'
+                WHEN (a.name, a.profile) IS NOT DISTINCT FROM (s.name, s.profile) THEN 'same'
                 WHEN s.row_key IS NULL THEN 'insert'
                 ELSE 'update' END AS action,
            if(user_id IS NULL, s.name, a.name) AS name, if(user_id IS NULL, s.profile, a.profile) AS profile

@@ -67,7 +67,8 @@ def stream_follow_backs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAM_FOLLOW_BACKS_SQL = """
-    SELECT a.follower AS user_a, a.followee AS user_b, min(greatest(a.followed_at, b.followed_at)) AS friends_at
+    SELECT a.follower AS user_a, a.followee AS user_b,
+           min(greatest(a.followed_at, b.followed_at)) AS friends_at
     FROM follow_edges a JOIN follow_edges b ON a.follower = b.followee AND a.followee = b.follower
     WHERE a.follower < a.followee
       AND a.followed_at BETWEEN b.followed_at - INTERVAL 7 DAY AND b.followed_at + INTERVAL 7 DAY

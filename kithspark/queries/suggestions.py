@@ -48,12 +48,17 @@ def suggestion_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
 SUGGESTION_BUILD_JOB_SQL = f"WITH {CORPUS_COUNTS_SQL}, {models_sql('corpus_counts')} SELECT * FROM models"
 
 
-def suggestion_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a build from the corpus over one from the stored counts; each cell's last write wins."""
+def _table_of_two_builds(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "suggestions")
     jobs.publish_build(inputs.counts(spark, data_dir), folder, "old")
     jobs.publish_build(ngram_counts(inputs.corpus(spark, data_dir)), folder, "new")
-    return jobs.cell_table(spark, folder).read().select("lookup_key", "suggestion", "build", "kind", "score")
+    return folder
+
+
+def suggestion_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a build from the corpus over one from the stored counts; each cell's last write wins."""
+    cells = jobs.cell_table(spark, _table_of_two_builds(spark, data_dir)).read()
+    return cells.select("lookup_key", "suggestion", "build", "kind", "score")
 
 
 SUGGESTION_TABLE_UPSERT_SQL = f"""
@@ -63,7 +68,19 @@ SUGGESTION_TABLE_UPSERT_SQL = f"""
         UNION ALL
         SELECT *, 'new' FROM ({SUGGESTION_BUILD_JOB_SQL})
     )
-    QUALIFY row_number() OVER (PARTITION BY lookup_key, suggestion ORDER BY build = 'old', kind = 'prefix') = 1"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY lookup_key, suggestion ORDER BY build = 'old', kind = 'prefix'
+    )"""
+
+
+def stale_suggestion_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clear, and list, the cells that an old build leaves in the suggestion table after a new one."""
+    stale = jobs.purge_build(spark, _table_of_two_builds(spark, data_dir), "old")
+    return stale.select("lookup_key", "suggestion", "kind", "score")
+
+
+STALE_SUGGESTION_PURGE_SQL = f"""
+    SELECT * EXCLUDE (build) FROM ({SUGGESTION_TABLE_UPSERT_SQL}) WHERE build = 'old'"""
 
 
 def suggestion_rows_wide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +104,8 @@ SUGGESTION_ROWS_WIDE_SQL = rf"""
                END AS text
         FROM cells
     )
-    SELECT lookup_key, map_from_entries(list((suggestion, text) ORDER BY suggestion)) AS f1, count(*) AS n_cells
+    SELECT lookup_key, map_from_entries(list((suggestion, text) ORDER BY suggestion)) AS f1,
+           count(*) AS n_cells
     FROM texts GROUP BY lookup_key"""
 
 

@@ -1,6 +1,7 @@
 """Setting bad input aside, next to the output that it is missing from."""
 
 import logging
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,11 +9,22 @@ from pyspark.sql import functions as F
 from kithspark.plans.scratch import measured
 from kithspark.sinks.table import Table
 
-# What is kept of each kind of bad input. Requests are kept without their password.
-BAD_LINES = "file_name string, line string, fault string"
-BAD_EDGE_CELLS = "row_key string, follower string, followee string, fault string"
-BAD_DOCUMENTS = "pid bigint, uid bigint, doc string, fault string"
-BAD_REQUESTS = "req_id bigint, route string, id_param string, requested_at timestamp_ntz, fault string"
+
+class Kind(NamedTuple):
+    """What is kept of a kind of bad input. With a key it adds up over runs; without, the latest shows."""
+
+    schema: str
+    key: tuple[str, ...] = ()
+
+
+BAD_LINES = Kind("file_name string, line string, fault string")
+BAD_NUMBERED_LINES = Kind(f"line_id bigint, {BAD_LINES.schema}")
+BAD_EDGE_CELLS = Kind("row_key string, follower string, followee string, fault string")
+BAD_DOCUMENTS = Kind("pid bigint, uid bigint, doc string, fault string")
+# Requests are kept without their password.
+BAD_REQUESTS = Kind(
+    "req_id bigint, route string, id_param string, requested_at timestamp_ntz, fault string", ("req_id",)
+)
 
 _log = logging.getLogger(__name__)
 
@@ -21,18 +33,19 @@ class MalformedInputError(ValueError):
     """A job in strict mode met input that it would otherwise have set aside."""
 
 
-def quarantine_table(spark: SparkSession, output_folder: str, schema: str) -> Table:
-    """What the latest run into an output folder set aside. Readers of the output do not see it."""
-    return Table(spark, f"{output_folder}/_quarantine", schema)
+def quarantine_table(spark: SparkSession, output_folder: str, kind: Kind) -> Table:
+    """What was set aside in an output folder. Readers of the output do not see it."""
+    return Table(spark, f"{output_folder}/_quarantine", kind.schema, kind.key)
 
 
-def set_aside(parsed: DataFrame, output_folder: str, schema: str, strict: bool = False) -> int:
+def set_aside(parsed: DataFrame, output_folder: str, kind: Kind, strict: bool = False) -> int:
     """Write the rows that have a ``fault`` to the quarantine and return their number.
 
     In strict mode any such row fails the job, after the quarantine is written for inspection.
     """
-    table = quarantine_table(parsed.sparkSession, output_folder, schema)
-    _, found = measured(table.replace, parsed.where("fault IS NOT NULL"), n_rows=F.count("*"))
+    table = quarantine_table(parsed.sparkSession, output_folder, kind)
+    write = table.upsert if kind.key else table.replace
+    _, found = measured(write, parsed.where("fault IS NOT NULL"), n_rows=F.count("*"))
     if found["n_rows"]:
         message = f"{found['n_rows']} faulty input rows are listed in {table.folder}"
         if strict:

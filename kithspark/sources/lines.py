@@ -24,7 +24,9 @@ def read_tsv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
 
 
 def _field(number: int) -> Column:
-    return F.expr(rf"split_part(line, '\t', {number})")
+    """A line's field, counted from 1; empty if it has fewer. ``split_part`` is several times slower."""
+    padded = F.concat("line", F.lit("\t" * (number - 1)))
+    return F.substring_index(F.substring_index(padded, "\t", number), "\t", -1)
 
 
 def _layout_fault() -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kithspark.filesystem import exists
+
 _CELLS = (
     "row_key string, col_family string, qualifier string, cell_value binary, "
     "written_at timestamp_ntz"
@@ -86,5 +88,7 @@ def read_stream(
 
 def load_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a data folder as a stream."""
+    if not exists(spark, table_path(data_dir, name)):
+        raise FileNotFoundError(table_path(data_dir, name))
     # A plain path must be a folder; a glob may also match a single file.
     return read_stream(spark, table_path(data_dir, f"{{{name}}}"), name)

@@ -24,8 +24,8 @@ class FollowerCounts(StreamJob):
     key = ("user_id",)
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        pairs = complete_rows(batch).groupBy(*PAIR).agg(F.expr("count(*) AS n"), F.expr("max(followed_at) AS at"))
-        pairs = materialize(pairs)
+        rows = complete_rows(batch).groupBy(*PAIR)
+        pairs = materialize(rows.agg(F.count("*").alias("n"), F.max("followed_at").alias("at")))
         unseen = self.table("edges", EDGES).append_new(pairs.select(*PAIR), PAIR, label)
         added = (
             pairs.unionByName(unseen, allowMissingColumns=True)
@@ -55,7 +55,8 @@ class FollowBacks(StreamJob):
     def apply(self, batch: DataFrame, label: str) -> None:
         ends = {"first_a": F.min, "last_a": F.max, "first_b": F.min, "last_b": F.max}
         columns = ", ".join(f"{name} timestamp_ntz" for name in ends)
-        weeks = self.table("weeks", f"user_a bigint, user_b bigint, week bigint, {columns}", *self.key, "week")
+        schema = f"user_a bigint, user_b bigint, week bigint, {columns}"
+        weeks = self.table("weeks", schema, *self.key, "week")
 
         rows = complete_rows(batch, self_follows=False).where("followed_at IS NOT NULL").selectExpr(
             "least(follower, followee) AS user_a",

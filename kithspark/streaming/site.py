@@ -42,7 +42,8 @@ class FailedLoginAlerts(_LoginJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         checked = check_logins(login_attempts(batch.where("id_param IS NOT NULL")), self.accounts)
-        logins = self.table("logins", "req_id bigint, id_param string, requested_at timestamp_ntz, matched boolean")
+        schema = "req_id bigint, id_param string, requested_at timestamp_ntz, matched boolean"
+        logins = self.table("logins", schema)
         window = F.window("requested_at", self.duration, self.slide)
         added = (
             logins.append_new(checked, "req_id", label)

@@ -105,7 +105,7 @@ def _posts() -> list[tuple]:
     odd_times = [None, "", "2025-05-20", "2025-05-20T10:00:00Z", "2025-02-30 10:00:00", "2025-05-20 24:00:00"]
     odd_times += [str(IN_CLOCK_GAP), "2025-03-09 03:00:00", "2025-05-20 10:00:00\n", "2025-5-1 1:2:3"]
     odd_documents = ['{"content":"cut', "[]", "null", "", '"text"', '{"content":"a"} more', "{}{}", "{},{}"]
-    odd_documents += ["{}", ' {"content":5,"image":{},"comments":"[1]"} ', '{"content":null,"comments":[null]}']
+    odd_documents += ["{}", ' {"content":5,"image":{},"comments":"[1]"} ', '{"content":null,"comments":[0]}']
     rows = []
     for pid in _random.sample(range(1000), 260):
         body = {"content": f"{_sentence(6)} <ref\r\n{_sentence(3)}> é", "image": "é.png"}
@@ -126,7 +126,8 @@ def _site_requests() -> list[tuple]:
     odd_ids = [None, "", "07", "+7", "7 ", "7\n", "-0", "7.0", "٧", "9" * 20, "' OR '1'='1", "200", "500"]
     routes = ["login", "followers", "homepage", "timeline", "recommendation"]
     calls = [(route, asked, _time()) for route in routes for asked in [*map(str, USERS), *odd_ids]]
-    calls += [(route, "7", _time()) for route in ["", "Login", "settings", *["timeline"] * 30]]
+    calls += [(route, "7", _time()) for route in ["", "Login", "settings"]]
+    calls += [("timeline", asked, _time()) for asked in "7" * 30 + "4" * 30 + "5" * 3]
     calls += [("timeline", "7", IN_CLOCK_GAP + timedelta(milliseconds=900))]
     calls += [("login", asked, IN_CLOCK_GAP + timedelta(seconds=50 * n)) for asked in "7x" for n in range(40)]
     passwords = ["pw", "pw", "PW", "pw ", "", None]
@@ -179,7 +180,7 @@ ROWS = {
     "posts": _posts(),
     "site_requests": _site_requests(),
     "edge_lines": _edge_lines(),
-    "corpus_lines": [(*row, _time()) for row in _numbered(_corpus())] + [(999, "early.txt", "7", IN_CLOCK_GAP)],
+    "corpus_lines": [(*row, _time()) for row in _numbered(_corpus())] + [(999, "x.txt", "7", IN_CLOCK_GAP)],
     "phrase_count_lines": _phrase_count_lines(),
     "typed_inputs": _typed_inputs(),
     "documents": _documents(),

@@ -28,14 +28,16 @@ def audiences(edges) -> dict:
 
 def pairs_within(edges) -> dict:
     lists = brute_force.neighbours(edges)
-    hops = Counter(n for user in brute_force.users(edges) for n in brute_force.distances(lists, user).values())
+    searches = (brute_force.distances(lists, user) for user in brute_force.users(edges))
+    hops = Counter(distance for found in searches for distance in found.values())
     return {limit: sum(n for distance, n in hops.items() if distance <= limit) for limit in range(1, 7)}
 
 
 def test_follower_counts(spark, data_dir):
     fields = (line.split("\t")[:2] for (line,) in brute_force.read_rows(data_dir, "edge_lines", "line"))
     pairs = {tuple(pair) for pair in fields if len(pair) == 2 and all(pair)}
-    assert_close(mapping(graph.approx_follower_counts(spark, data_dir)), Counter(b for _, b in pairs), 0.05, 1)
+    truths = Counter(followee for _, followee in pairs)
+    assert_close(mapping(graph.approx_follower_counts(spark, data_dir)), truths, 0.05, 1)
 
 
 def test_audiences(spark, data_dir):

@@ -64,7 +64,8 @@ def test_strong_components_of_rings_that_lead_into_each_other(spark, monkeypatch
 
 
 def test_hops(spark, data_dir):
-    followers = brute_force.neighbours(brute_force.reverse(brute_force.read_edges(data_dir, self_follows=False)))
+    edges = brute_force.read_edges(data_dir, self_follows=False)
+    followers = brute_force.neighbours(brute_force.reverse(edges))
     targets = sorted(followers, key=lambda user: (-len(followers[user]), user))[:5]
     assert bag(graph.hops_to_top_accounts(spark, data_dir)) == bag(
         (target, *found) for target in targets for found in brute_force.distances(followers, target).items()
@@ -72,7 +73,7 @@ def test_hops(spark, data_dir):
 
 
 def test_hops_have_no_limit(spark):
-    found = reach.hops_to_most_followed(edges_of(spark, [(user + 1, user) for user in range(22)]), n_targets=1)
+    found = reach.hops_to_most_followed(edges_of(spark, pairwise(range(22, -1, -1))), n_targets=1)
     assert bag(found) == bag((0, user, user) for user in range(23))
 
 

@@ -82,12 +82,14 @@ def test_both_models_share_one_table_and_reruns_leave_it_unchanged(spark, count_
         assert set_aside(spark, out).count() == 1
 
 
-def test_a_new_build_overwrites_cells_and_keeps_stale_ones(spark, out):
+def test_a_new_build_overwrites_cells_and_keeps_stale_ones_until_they_are_purged(spark, out):
     suggestions.publish_build(counts_of(spark, {"a ab": 3, "ac": 1}), str(out), "old")
     for _ in range(2):
         suggestions.publish_build(counts_of(spark, {"ab": 5}), str(out), "new")
         cells = suggestions.cell_table(spark, str(out)).read().select("suggestion", "build", "kind")
         assert bag(cells) == bag([("ab", "new", "prefix"), ("ac", "old", "prefix")])
+    run("purge-suggestions", out, "old")
+    assert [row.suggestion for row in suggestions.cell_table(spark, str(out)).read().collect()] == ["ab"]
 
 
 def test_a_suggestion_build_redoes_no_finished_stage(spark, tmp_path, out, monkeypatch):

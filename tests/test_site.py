@@ -4,15 +4,17 @@ import json
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from kithspark.jobs import site
 from kithspark.operators.site import accounts, feeds
+from kithspark.operators.site.replay import replay_timelines
 from kithspark.operators.site.requests import ROUTES
 from kithspark.plans.small import small_frame
 from kithspark.sinks.quarantine import BAD_REQUESTS, quarantine_table
 from kithspark.sources.tables import SCHEMAS, load
 from tests import brute_force
-from tests.helpers import Stop, bag, edges_of, stop, stored_text
+from tests.helpers import Stop, bag, edges_of, mapping, stop, stored_text
 
 
 def parsed_responses(spark, folder, route) -> dict:
@@ -55,7 +57,8 @@ def test_responses_are_the_answer_rows_as_json(spark, odd_dir, tmp_path, route,
             answer[f"{section}s"].append(post(row) if section == "post" else person(row))
     assert parsed_responses(spark, tmp_path, route) == expected
 
-    unanswered = {row.req_id for row in requests.collect() if row.route == route and row.id_param not in expected}
+    asked = requests.where(requests.route == route).collect()
+    unanswered = {row.req_id for row in asked if row.id_param not in expected}
     quarantined = quarantine_table(spark, str(tmp_path), BAD_REQUESTS).read().collect()
     assert unanswered and sorted(row.req_id for row in quarantined) == sorted(unanswered)
 
@@ -83,6 +86,19 @@ def test_routing_logs_each_request_once_after_a_stop(spark, sample_dir, tmp_path
     assert not [password for password in passwords if len(password or "") > 7 and password in written]
 
 
+def test_replay_for_a_reader_who_follows_everyone_and_asks_all_the_time(spark):
+    """Pairing the requests with the followees would make 900 million rows."""
+    time = F.expr("TIMESTAMP_NTZ '2025-01-01' + INTERVAL '1' MINUTE * id")
+    minutes = spark.range(30_000).withColumn("at", time)
+    shown = replay_timelines(
+        minutes.selectExpr("id AS req_id", "'7' AS id_param", "at AS requested_at"),
+        minutes.selectExpr("7L AS follower", "id AS followee", "at AS followed_at"),
+        minutes.selectExpr("id AS pid", "id AS uid", "string(at) AS posted"),
+    )
+    verdicts = shown.groupBy(F.expr("pid = greatest(req_id - 29, 0) + pos - 1")).count()
+    assert mapping(verdicts) == {True: sum(min(turn + 1, 30) for turn in range(30_000))}
+
+
 def test_a_login_must_match_byte_for_byte(spark):
     known = small_frame(spark, [(7, "pw", None, "a.png"), (8, None, "Bo", "b.png")], SCHEMAS["accounts"])
     attempts = [("7", "pw"), ("7", "PW"), ("7", "pw "), ("07", "pw"), ("8", None), ("7", "' OR '1'='1")]

@@ -71,7 +71,8 @@ def test_a_post_export_keeps_whole_documents(spark, tmp_path):
     doc = '{"pid":1,"uid":2,"timestamp":"2025-01-01 00:00:00","app":{"v":1}}'
     posts = documents.read_post_export(spark, text_folder(tmp_path, export=[doc, "", "[]"]))
     assert posts.dtypes == spark.createDataFrame([], tables.SCHEMAS["posts"]).dtypes
-    assert bag(posts.drop("arrived_at")) == bag([(1, 2, "2025-01-01 00:00:00", doc), (None, None, None, "[]")])
+    expected = [(1, 2, "2025-01-01 00:00:00", doc), (None, None, None, "[]")]
+    assert bag(posts.drop("arrived_at")) == bag(expected)
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -87,6 +88,11 @@ def test_a_source_that_differs_from_its_schema_is_refused(spark, tmp_path):
         tables.read_checked(spark, "accounts", "parquet", path=str(tmp_path / "a"))
 
 
+def test_a_missing_table_is_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        tables.load_stream(spark, str(tmp_path), "posts")
+
+
 def test_ids(spark):
     lenient = {"7": 7, "07": 7, "+7": 7, "-7": -7, "-0": 0, "0" * 30 + "7": 7, str(2**63 - 1): 2**63 - 1}
     lenient |= dict.fromkeys(["", " 7", "7\n", "7.0", "1e3", "٧", "+", str(2**63), None])
@@ -97,7 +103,7 @@ def test_ids(spark):
 
 def test_times(spark):
     times = {"2024-02-29 23:59:59": datetime(2024, 2, 29, 23, 59, 59)}
-    times |= dict.fromkeys(["2025-02-29 00:00:00", "2025-01-01 23:59:60", "2025-01-01T00:00:00", "2025-01-01"])
+    times |= dict.fromkeys(["2025-02-29 00:00:00", "2025-01-01 23:59:60", "2025-01-01T00:00:00", "2025"])
     assert evaluate(spark, values.exact_time, times) == times
 
 

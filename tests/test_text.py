@@ -93,7 +93,8 @@ def test_mixture_weights_are_saved_and_near_the_best_possible(spark, data_dir, t
     counts = stored_counts(load(spark, data_dir, "phrase_count_lines"))
     corpus = load(spark, data_dir, "corpus_lines")
     learn_mixture_weights(counts, corpus, str(tmp_path))
-    lengths, weights, perplexities = zip(*sorted(Table(spark, str(tmp_path), MIXTURE_WEIGHTS).read().collect()))
+    saved = Table(spark, str(tmp_path), MIXTURE_WEIGHTS).read()
+    lengths, weights, perplexities = zip(*sorted(saved.collect()))
 
     chances = chances_by_hand(mapping(counts), [row.line for row in corpus.collect()])
     best = np.full(6, 1 / 6)
@@ -126,5 +127,5 @@ def test_neighbour_search_comes_close_to_comparing_everything(spark):
     cosines = points @ points.T - 9 * np.eye(len(points))
     fifth_best = np.sort(cosines)[:, -5]
     assert len(found) == len({(row.id, row.neighbour) for row in found}) == 5 * len(points)
-    assert [row.similarity for row in found] == pytest.approx([cosines[row.id, row.neighbour] for row in found])
+    assert all(row.similarity == pytest.approx(cosines[row.id, row.neighbour]) for row in found)
     assert np.mean([row.similarity >= fifth_best[row.id] - 1e-9 for row in found]) > 0.9
