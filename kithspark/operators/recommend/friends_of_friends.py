@@ -156,7 +156,7 @@ def by_influence(edges: DataFrame, ranks: DataFrame, top: int = TOP) -> DataFram
 def with_reasons(best: DataFrame, edges: DataFrame, n_reasons: int = 3) -> DataFrame:
     """Add how many of the user's followees follow the candidate, and the most followed of them."""
     first, second = _steps(edges)
-    links = skew_join(first, best, "user_id").join(second, ["via", "candidate"], "left_semi")
+    links = skew_join(skew_join(first, best, "user_id"), second, ["via", "candidate"], "left_semi")
     links = skew_join(links, in_degrees(edges).withColumnRenamed("user_id", "via"), "via")
     links = materialize(links.drop("ways_in"))
     named = (

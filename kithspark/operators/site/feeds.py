@@ -14,6 +14,7 @@ from kithspark.functions.values import integer_id
 from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.plans.ordering import number_rows, ordered_lists, top_per_key
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
 TIMELINE_LENGTH = 30
@@ -54,12 +55,12 @@ def requested_timelines(
 ) -> DataFrame:
     """The timeline of each ``id_param`` by the wide-column store's follows, with whole documents.
 
-    The documents are fetched last, so that only those that are shown pass through a shuffle more
-    than once.
+    The documents are fetched last, and only for the posts that are shown.
     """
     edges = skew_join(stored_edges, ids.toDF("follower"), "follower", "left_semi")
-    shown = timelines(edges.withColumn("followee", integer_id(F.col("followee"))), posts, length)
-    return skew_join(shown, posts.select("pid", "doc").distinct(), "pid").selectExpr(
+    shown = materialize(timelines(edges.withColumn("followee", integer_id(F.col("followee"))), posts, length))
+    documents = skew_join(posts.select("pid", "doc"), shown.select("pid").distinct(), "pid", "left_semi")
+    return skew_join(shown, documents.distinct(), "pid").selectExpr(
         "reader AS id_param", "pos", "pid", "posted", "doc"
     )
 

@@ -5,6 +5,8 @@ rows of ``id_param``, ``part`` and ``response``; an id's parts, in order, are it
 every id has a single part.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,15 +35,15 @@ def _documents(posts: DataFrame) -> DataFrame:
     return parse_documents(posts).select("id_param", "pos", json.alias("json"))
 
 
-def _in_parts(frames: DataFrame, entries: DataFrame, positions: DataFrame) -> DataFrame:
-    """Put each id's ``json`` entries, in ``pos`` order, between its frame's ``head`` and ``tail``."""
+def _in_parts(frames: DataFrame, entries: DataFrame, render: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Put each id's rendered entries, in ``pos`` order, between its frame's ``head`` and ``tail``."""
     part = f"(pos - 1) div {ENTRIES_PER_PART} + 1"
-    lengths = positions.groupBy("id_param").agg(F.max("pos").alias("pos"))
+    lengths = entries.groupBy("id_param").agg(F.count("*").alias("pos"))
     ends = frames.join(lengths, "id_param", "left").fillna({"pos": 1}).selectExpr(
         "id_param", f"stack(2, 1L, 0L, head, {part}, pos + 1, tail) AS (part, pos, text)"
     )
     separated = "concat(if(pos > 1, ',', ''), json) AS text"
-    middle = entries.selectExpr("id_param", f"{part} AS part", "pos", separated)
+    middle = render(entries).selectExpr("id_param", f"{part} AS part", "pos", separated)
     pieces = F.sort_array(F.collect_list(F.struct("pos", "text")))["text"]
     parts = ends.unionByName(middle).groupBy("id_param", "part")
     return parts.agg(F.array_join(pieces, "").alias("response"))
@@ -53,12 +55,12 @@ def _list_frames(ids: DataFrame, field: str) -> DataFrame:
 
 def follower_responses(ids: DataFrame, followers: DataFrame) -> DataFrame:
     """For every id, an object with its ``followers``."""
-    return _in_parts(_list_frames(ids, "followers"), _people(followers), followers)
+    return _in_parts(_list_frames(ids, "followers"), followers, _people)
 
 
 def homepage_responses(ids: DataFrame, posts: DataFrame) -> DataFrame:
     """For every id, an object with its ``posts``."""
-    return _in_parts(_list_frames(ids, "posts"), _documents(posts), posts)
+    return _in_parts(_list_frames(ids, "posts"), posts, _documents)
 
 
 def timeline_responses(profiles: DataFrame, followers: DataFrame, posts: DataFrame) -> DataFrame:
@@ -73,4 +75,4 @@ def timeline_responses(profiles: DataFrame, followers: DataFrame, posts: DataFra
         F.concat(F.lit(f"{CALLBACK}("), head).alias("head"),
         F.concat(F.lit('],"posts":['), F.concat_ws(",", "posts"), F.lit("]})")).alias("tail"),
     )
-    return _in_parts(frames, _people(followers), followers)
+    return _in_parts(frames, followers, _people)

@@ -19,6 +19,7 @@ from kithspark.operators.text.suggestions import (
     with_prefixes,
 )
 from kithspark.plans.ordering import top_per_key
+from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
 
 MIN_TYPO_LENGTH = 3
@@ -91,6 +92,11 @@ def complete_in_context(
     return skew_join(asked, answers, question).select("input_id", "pos", "suggestion", "n")
 
 
+def _with_longest(texts: DataFrame, column: str) -> tuple[DataFrame, int]:
+    texts, found = measured(materialize, texts, longest=F.max(F.length(column)))
+    return texts, found["longest"] or 0
+
+
 def complete_typos(inputs: DataFrame, counts: DataFrame, top: int = TOP) -> DataFrame:
     """For each ``fragment`` that begins no known word, the words that begin one edit away.
 
@@ -98,14 +104,14 @@ def complete_typos(inputs: DataFrame, counts: DataFrame, top: int = TOP) -> Data
     an equi-join: a pattern matches no more beginnings than there are characters. Only a
     beginning's own top words take part, as no other can be among the top of a fragment.
     """
-    beginnings = most_frequent(with_prefixes(known_words(counts), whole=True), "prefix", top)
-    fragments = (
-        _typed(inputs)
-        .where(f"mid_word AND length(prefix) >= {MIN_TYPO_LENGTH}")
-        .select("prefix")
-        .distinct()
-        .join(beginnings, "prefix", "left_anti")
-    )
+    typed = _typed(inputs).where(f"mid_word AND length(prefix) >= {MIN_TYPO_LENGTH}")
+    typed, longest_typed = _with_longest(typed.select("prefix").distinct(), "prefix")
+    known, longest_known = _with_longest(known_words(counts), "suggestion")
+    beginnings = most_frequent(with_prefixes(known, whole=True), "prefix", top)
+    fragments = typed.join(beginnings.hint("merge"), "prefix", "left_anti")
+    # A text has as many patterns as characters, and none can match if it outgrows the other side.
+    fragments = fragments.where(F.length("prefix") <= longest_known + 1)
+    beginnings = beginnings.where(F.length("prefix") <= longest_typed + 1)
 
     prefix, gap = F.col("prefix"), F.col("gap")
     shortened = text.without_character(prefix, gap)
@@ -119,8 +125,9 @@ def complete_typos(inputs: DataFrame, counts: DataFrame, top: int = TOP) -> Data
         prefix.alias("fragment"), F.inline(F.array(wrong_character, missing_character, extra_character))
     )
 
-    candidates = skew_join(sought, offered, ["gap", "rest"]).select("fragment", "suggestion", "n")
-    best = most_frequent(candidates.distinct(), "fragment", top)
+    # Spark's size estimates ignore explosions, so without the hint it might broadcast a large side.
+    candidates = skew_join(sought, offered.hint("merge"), ["gap", "rest"])
+    best = most_frequent(candidates.select("fragment", "suggestion", "n").distinct(), "fragment", top)
     return best.select("fragment", "pos", "suggestion", "n")
 
 

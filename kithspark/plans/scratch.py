@@ -4,7 +4,6 @@ Everything goes below the folder that the cluster names in ``spark.checkpoint.di
 session may leave it unset, and then gets a temporary folder.
 """
 
-import re
 import tempfile
 import threading
 import uuid
@@ -29,7 +28,7 @@ def _shared_folder(spark: SparkSession) -> str:
         in_use = context.getCheckpointDir()
         folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
         if not folder:
-            if not re.fullmatch(r"local(\[.*\])?", context.master):
+            if not context.master.startswith("local"):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="kithspark-")
         if not in_use:

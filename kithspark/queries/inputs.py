@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import scratch_folder
+from kithspark.sinks.text import write_tsv
 from kithspark.sources.lines import stored_counts
 from kithspark.sources.tables import load
 
@@ -29,7 +30,7 @@ def counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def text_folder(spark: SparkSession, data_dir: str, name: str) -> str:
     """Write a table of lines, unchanged, to a scratch folder of text files and return its path."""
     folder = scratch_folder(spark, name)
-    load(spark, data_dir, name).select("line").write.text(folder)
+    write_tsv(load(spark, data_dir, name).select("line"), folder)
     return folder
 
 

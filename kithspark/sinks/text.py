@@ -2,7 +2,7 @@
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithspark import filesystem
@@ -20,6 +20,13 @@ def require_unused(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(f"{folder} holds files that belong to no finished run")
 
 
+def _protected(line: Column) -> Column:
+    """Readers drop a byte order mark at the start of a file, so a first line with one gets another."""
+    mark = F.lit("\ufeff")
+    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("long"), 33)
+    return F.when(starts_file & line.startswith(mark), F.concat(mark, line)).otherwise(line)
+
+
 def write_tsv(rows: DataFrame, folder: str) -> None:
     """Write one line per row, its values joined by tabs; a null is an empty field.
 
@@ -30,7 +37,7 @@ def write_tsv(rows: DataFrame, folder: str) -> None:
     require_unused(spark, folder)
     attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
-    filesystem.marking_writer(rows.select(F.concat_ws("\t", *fields))).text(attempt)
+    filesystem.marking_writer(rows.select(_protected(F.concat_ws("\t", *fields)))).text(attempt)
     for name in [*_data_files(spark, attempt), filesystem.SUCCESS_MARKER]:
         filesystem.move(spark, f"{attempt}/{name}", f"{folder}/{name}")
     filesystem.remove_own_folder(spark, attempt)

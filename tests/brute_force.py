@@ -37,9 +37,10 @@ def reverse(edges) -> set[tuple]:
 def distances(lists: dict, source) -> dict:
     found, queue = {source: 0}, [source]
     for user in queue:
-        for other in lists[user] - found.keys():
-            found[other] = found[user] + 1
-            queue.append(other)
+        for other in lists[user]:
+            if other not in found:
+                found[other] = found[user] + 1
+                queue.append(other)
     return found
 
 

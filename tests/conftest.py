@@ -15,6 +15,7 @@ def session(tmp_path_factory):
         {
             "spark.master": "local[8]",
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.sql.shuffle.partitions": "3",

@@ -142,7 +142,7 @@ def _site_requests() -> list[tuple]:
 def _edge_lines() -> list[tuple]:
     lines = [f"{a}\t{b}" for a, b in _pairs()] + ["1\t7"] * 30
     lines += ["", "# note", "\t", "1\t", "\t1", "1\t7\t", "1\t7\tx", "01\t07", "1\t7 ", '"1\t7"', "1\t\t7"]
-    return _numbered([*lines, f"1\t{'9' * 18}", f"1\t{'9' * 19}", "١\t2"])
+    return _numbered(["\ufeff1\t2", *lines, "\ufeff1\t3", f"1\t{'9' * 18}", f"1\t{'9' * 19}", "١\t2"])
 
 
 def _corpus() -> list[str]:

@@ -95,7 +95,7 @@ def test_writes_must_suit_the_table(spark, table, frame):
 
 
 def test_text_round_trip(spark, tmp_path):
-    rows, schema = [('"a ', 0.1 + 0.2), ("é", 1e-20)], "key string, value double"
+    rows, schema = [('\ufeff"a ', 0.1 + 0.2), ("é", 1e-20)], "key string, value double"
     write_tsv(small_frame(spark, rows, schema), str(tmp_path))
     assert bag(read_tsv(spark, str(tmp_path), schema)) == bag(rows)
 
