@@ -1,6 +1,7 @@
 """Smoothed models, which leave some probability for what the counts have never seen."""
 
 import math
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -12,10 +13,11 @@ from kithspark.operators.text.phrases import MAX_WORDS, word_histories
 from kithspark.operators.text.suggestions import continuations
 from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
+from kithspark.plans.small import matrix_literal
 
 DISCOUNT = 0.75
-# Each pass tries the plain expectation-maximization step and these multiples of it.
-STEP_LENGTHS = (1, 2, 4, 8)
+# The fractions of a Newton step that each pass tries. All are below 1, so no weight reaches zero.
+STEP_FRACTIONS = (0.3, 0.7, 0.95)
 
 
 class Mixture(NamedTuple):
@@ -73,41 +75,60 @@ def word_chances(counts: DataFrame, lines: DataFrame) -> DataFrame:
     return cases.groupBy(*(f"p{k}" for k in range(MAX_WORDS + 1))).agg(F.sum("n").alias("n"))
 
 
-def _evaluate(chances: DataFrame, trials: np.ndarray) -> np.ndarray:
-    """Per row of weights, the mean log chance of the mixture and then its gradient, in one pass."""
+def _evaluate(chances: DataFrame, trials: np.ndarray) -> list[np.ndarray]:
+    """Per row of weights, in one pass: the mean log chance, its gradient and its negated Hessian."""
     models = range(trials.shape[1])
-    mixed = " + ".join(f"weights[{k}] * p{k}" for k in models)
-    literal = F.from_json(F.lit(str(trials.tolist())), "array<array<double>>")
-    totals = (
-        chances.select("*", F.posexplode(literal).alias("trial", "weights"))
-        .withColumn("mixed", F.expr(mixed))
+
+    def means(terms: Iterable[str]) -> str:
+        return f"array({', '.join(f'sum(n * {term}) / sum(n)' for term in terms)})"
+
+    rows = (
+        chances.select("*", F.posexplode(matrix_literal(trials.tolist())).alias("trial", "weights"))
+        .withColumn("mixed", F.expr(" + ".join(f"weights[{k}] * p{k}" for k in models)))
+        .selectExpr("trial", "n", "mixed", *(f"p{k} / mixed AS r{k}" for k in models))
         .groupBy("trial")
         .agg(
-            F.expr("sum(n * ln(mixed)) / sum(n)"),
-            *(F.expr(f"sum(n * p{k} / mixed) / sum(n)") for k in models),
+            F.expr("sum(n * ln(mixed)) / sum(n) AS fit"),
+            F.expr(means(f"r{k}" for k in models)).alias("gradient"),
+            F.expr(means(f"r{min(j, k)} * r{max(j, k)}" for j in models for k in models)).alias("curvature"),
         )
+        .collect()
     )
-    return np.array([row[1:] for row in sorted(totals.collect())])
+    return [np.array([row[name] for row in sorted(rows)]) for name in ("fit", "gradient", "curvature")]
+
+
+def _newton_target(gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """The weights at the top of the fit's quadratic model, leaving out any that would be negative."""
+    used = np.ones(len(gradient), dtype=bool)
+    while True:
+        ones = np.ones((1, used.sum()))
+        system = np.block([[curvature[np.ix_(used, used)], ones.T], [ones, 0]])
+        target = np.zeros(len(gradient))
+        target[used] = np.linalg.lstsq(system, [*(2 * gradient[used]), 1], rcond=None)[0][:-1]
+        if target.min() >= 0:
+            return target
+        used[target.argmin()] = False
 
 
-def fit_mixture(chances: DataFrame, tolerance: float = 0.004) -> Mixture | None:
+def fit_mixture(chances: DataFrame, tolerance: float = 0.001) -> Mixture | None:
     """The weights under which the :func:`word_chances` predict best; None without any words.
 
-    The mean log chance is concave in the weights, so the largest entry of its gradient bounds
-    the factor by which any weights could still lower the perplexity. Fitting stops when that
-    bound is within ``tolerance``.
+    Each pass tries Newton steps, which are fast, and the expectation-maximization step, which
+    always gains. The mean log chance is concave in the weights, so the largest entry of its
+    gradient bounds the factor by which any weights could still lower the perplexity. Fitting
+    stops when that bound is within ``tolerance``.
     """
     chances, found = measured(materialize, chances, n_rows=F.count("*"))
     if not found["n_rows"]:
         return None
-    trials = np.full((1, MAX_WORDS + 1), 1 / (MAX_WORDS + 1))
-    ceiling = math.inf
+    size = MAX_WORDS + 1
+    trials = np.full((1, size), 1 / size)
     while True:
-        results = _evaluate(chances, trials)
-        fits, gradients = results[:, 0], results[:, 1:]
-        ceiling = min(ceiling, (fits + np.log(gradients.max(axis=1))).min())
+        fits, gradients, curvatures = _evaluate(chances, trials)
         best = fits.argmax()
-        if ceiling - fits[best] <= math.log1p(tolerance):
-            return Mixture(trials[best].tolist(), math.exp(-fits[best]))
-        trials = np.array([trials[best] * gradients[best] ** length for length in STEP_LENGTHS])
+        weights, gradient = trials[best], gradients[best]
+        if gradient.max() <= 1 + tolerance:
+            return Mixture(weights.tolist(), math.exp(-fits[best]))
+        step = _newton_target(gradient, curvatures[best].reshape(size, size)) - weights
+        trials = np.array([weights * gradient, *(weights + fraction * step for fraction in STEP_FRACTIONS)])
         trials /= trials.sum(axis=1, keepdims=True)

@@ -100,7 +100,8 @@ def nearby_pairs(lines: DataFrame, reach: int) -> DataFrame:
         _word_windows(lines, reach + 1, ())
         .select("w0", earlier.alias("earlier"))
         .where("earlier IS NOT NULL")
-        .selectExpr("stack(2, w0, earlier, earlier, w0) AS (word, neighbour)")
-        .groupBy("word", "neighbour")
-        .agg(F.count("*").alias("n"))
+        .groupBy(F.least("w0", "earlier").alias("low"), F.greatest("w0", "earlier").alias("high"))
+        .agg(F.expr("count(*) + count_if(w0 = earlier) AS n"))
+        .selectExpr("explode(array_distinct(array(low, high))) AS word", "*")
+        .selectExpr("word", "if(word = low, high, low) AS neighbour", "n")
     )

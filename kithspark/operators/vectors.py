@@ -1,7 +1,5 @@
 """Learning vectors from a sparse matrix, and finding the vectors nearest to each other."""
 
-import json
-
 import numpy as np
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
@@ -13,6 +11,7 @@ from kithspark.plans.ordering import number_rows, top_per_key
 from kithspark.plans.parallel import partitioned_by, partitions_for, shuffle_partitions
 from kithspark.plans.scratch import materialize, materialize_all, measured
 from kithspark.plans.skew import skew_join
+from kithspark.plans.small import matrix_literal
 
 SEED = 7
 SIDES = ("row", "column")
@@ -105,7 +104,7 @@ def nearest_neighbours(vectors: DataFrame, size: int, top: int, n_orders: int =
     nearest.
     """
     normals = np.random.default_rng(SEED).normal(size=(n_orders * CODE_BITS, size))
-    planes = F.from_json(F.lit(json.dumps(normals.tolist())), "array<array<double>>")
+    planes = matrix_literal(normals.tolist())
     codes = (
         partitioned_by(vectors, "id")
         .select("*", F.posexplode(planes).alias("plane", "normal"))
@@ -122,9 +121,11 @@ def nearest_neighbours(vectors: DataFrame, size: int, top: int, n_orders: int =
         partitioned_by(blocks, "ordering", "block")
         .groupBy("ordering", "block")
         .agg(F.collect_list(F.struct("id", "vector")).alias("members"))
-        .selectExpr("members", "inline(members) AS (id, own)")
-        .selectExpr("id", "own", "inline(members) AS (neighbour, other)")
+        .selectExpr("*", "inline(members) AS (id, own)")
+        .selectExpr("*", "inline(members) AS (neighbour, other)")
         .where("id != neighbour")
-        .select("id", "neighbour", dot("own", "other", size).alias("similarity"))
+        .select("ordering", "block", "id", "neighbour", dot("own", "other", size).alias("similarity"))
     )
-    return top_per_key(partitioned_by(pairs, "id").distinct(), "id", [F.desc("similarity"), "neighbour"], top)
+    nearest_first = [F.desc("similarity"), "neighbour"]
+    per_block = top_per_key(pairs, ["id", "ordering", "block"], nearest_first, top)
+    return top_per_key(per_block.select("id", "neighbour", "similarity").distinct(), "id", nearest_first, top)

@@ -1,9 +1,11 @@
-"""Reports of a few rows that were put together from aggregates."""
+"""Small values that were worked out in Python, as parts of a plan."""
 
+import json
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -13,3 +15,8 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def matrix_literal(rows: list[list[float]]) -> Column:
+    """An array of arrays of doubles. ``lit`` would make a call to the JVM for every number."""
+    return F.from_json(F.lit(json.dumps(rows)), "array<array<double>>")

@@ -9,6 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# The forms of good lines. A phrase is non-empty words joined by single spaces.
+PHRASE = r"[^\t ]++(?: [^\t ]++)*+"
+COUNT_LINE = rf"^{PHRASE}\t[0-9]{{1,12}}(?:\t|\z)"
+NUMERIC_EDGE_LINE = r"^[0-9]{1,18}\t[0-9]{1,18}(?:\t|\z)"
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all text files in a folder: ``file_name``, ``line``."""
@@ -42,29 +47,23 @@ def parse_edge_lines(lines: DataFrame) -> DataFrame:
 
 
 def parse_numeric_edge_lines(lines: DataFrame) -> DataFrame:
-    """Like :func:`parse_edge_lines`, for ids that must be integers of 1 to 18 digits."""
-    valid = F.col("line").rlike(r"^[0-9]{1,18}\t[0-9]{1,18}(?:\t|\z)")
+    """Like :func:`parse_edge_lines`, for ids that must be integers."""
+    valid = F.col("line").rlike(NUMERIC_EDGE_LINE)
     return lines.withColumns(
         {
             "follower": F.when(valid, _field(1).cast("long")),
             "followee": F.when(valid, _field(2).cast("long")),
-            "fault": _layout_fault().when(~valid, "bad_id"),
+            "fault": F.when(~valid, _layout_fault().otherwise("bad_id")),
         }
     )
 
 
 def parse_count_lines(lines: DataFrame) -> DataFrame:
-    """Add ``phrase``, its count ``n``, and the first ``fault`` that applies.
-
-    A phrase is non-empty words joined by single spaces; a count is 1 to 12 digits.
-    """
-    phrase, count = _field(1), _field(2)
-    has_empty_word = F.concat(F.lit(" "), phrase, F.lit(" ")).contains("  ")
-    is_number = count.rlike(r"^[0-9]{1,12}\z")
-    fault = _layout_fault().when(has_empty_word, "bad_phrase").when(~is_number, "bad_count")
-    return lines.withColumns(
-        {"phrase": phrase, "n": F.when(is_number, count.cast("long")), "fault": fault}
-    )
+    """Add ``phrase``, its count ``n``, and the first ``fault`` that applies."""
+    line = F.col("line")
+    reason = _layout_fault().when(line.rlike(rf"^{PHRASE}\t"), "bad_count").otherwise("bad_phrase")
+    fault = F.when(~line.rlike(COUNT_LINE), reason)
+    return lines.withColumns({"phrase": _field(1), "n": _field(2).try_cast("long"), "fault": fault})
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:

@@ -47,6 +47,11 @@ def test_phrases_have_up_to_five_words_and_stay_on_their_line(spark):
     )
 
 
+def test_nearby_words_are_counted_in_both_directions(spark):
+    pairs = phrases.nearby_pairs(lines_of(spark, "a b a", "c"), reach=2)
+    assert bag(pairs) == bag([("a", "b", 2), ("b", "a", 2), ("a", "a", 2)])
+
+
 def test_a_word_never_completes_itself_and_ties_go_alphabetically(spark):
     counts = counts_of(spark, {"a": 9, "ad": 2, "ac": 2, "ab": 2, "a z": 9})
     assert bag(suggestions.prefix_completions(counts, top=2)) == bag([("a", 1, "ab", 2), ("a", 2, "ac", 2)])
@@ -105,6 +110,12 @@ def test_mixture_weights_are_saved_and_near_the_best_possible(spark, data_dir, t
     assert perplexities[0] <= 1.005 * math.exp(-np.log(chances @ best).mean())
 
 
+@pytest.mark.parametrize("counts, perplexity", [({}, 1), ({"x": 5, "y": 1}, 3), ({"a": 5}, 1)])
+def test_mixtures_of_models_that_are_alike_or_useless(spark, counts, perplexity):
+    chances = language_models.word_chances(counts_of(spark, counts), lines_of(spark, "a a a"))
+    assert language_models.fit_mixture(chances).perplexity == pytest.approx(perplexity, rel=0.005)
+
+
 @pytest.mark.usefixtures("everything_hot")
 def test_related_words_come_from_the_same_topic(spark):
     chance = random.Random(1)
