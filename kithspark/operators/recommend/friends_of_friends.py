@@ -17,7 +17,7 @@ from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed,
 from kithspark.plans.ordering import leading_rows, number_rows, top_per_key
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import busy_keys, fan_out_join, grid_join, hot_keys, skew_join
+from kithspark.plans.skew import busy_keys, grid_join, hot_keys, skew_join
 
 # A hub is a much followed user who also follows more than this many. The paths through the
 # largest hubs are counted without being listed; those through all other users are listed.
@@ -25,7 +25,7 @@ HUB_FOLLOWEES = 500
 MAX_HUBS = 32
 
 
-def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges as first steps (``user_id`` to ``via``) and second steps (``via`` to ``candidate``)."""
     copies = "copies" if "copies" in edges.columns else "1L"
     return (
@@ -34,9 +34,26 @@ def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def find_skew(first: DataFrame, second: DataFrame) -> list[DataFrame | None]:
+    """The busy middle users, for :func:`grid_join`, and the hot users: those with many steps and paths."""
+    widths = second.groupBy("via").agg(F.count("*").alias("width"))
+    loads = skew_join(first, widths, "via", "left").selectExpr("user_id", "1 + nvl(width, 0) AS load")
+    return concurrently(
+        first.sparkSession,
+        lambda: busy_keys(first, second, "via"),
+        lambda: hot_keys(loads, "user_id", weight="load"),
+    )
+
+
+def _paths(first: DataFrame, second: DataFrame, busy: DataFrame | None) -> DataFrame:
+    joined = grid_join(first, second, "via", busy)
+    return joined.withColumn("paths", F.expr("ways_in * ways_out")).drop("via", "ways_in", "ways_out")
+
+
 def path_counts(edges: DataFrame) -> DataFrame:
     """All two-step connections: their ``paths``, middle users (``n_via``), and if ``eligible``."""
-    paths = fan_out_join(*_steps(edges), "via").selectExpr(*OFFER, "ways_in * ways_out AS paths")
+    first, second = steps(edges)
+    paths = _paths(first, second, busy_keys(first, second, "via"))
     # Edges take part as rows without paths, which marks followed candidates without a join.
     return (
         paths.unionByName(followed(edges), allowMissingColumns=True)
@@ -50,40 +67,40 @@ def path_counts(edges: DataFrame) -> DataFrame:
     )
 
 
-def _add_hub_paths(
-    offers: DataFrame, first: DataFrame, hub_steps: DataFrame, hubs: list[int], top: int
+def _paths_past_hubs(
+    first: DataFrame, second: DataFrame, busy: DataFrame, hubs: list[int], top: int
 ) -> DataFrame:
-    """Complete the offers found without the hubs by what the paths through the hubs add.
+    """The paths to every candidate who can make a user's list, without listing those through hubs.
 
     Users who follow the same hubs get the same paths from them, so these are counted and ranked
     once per such group. A candidate reached through hubs alone can make a user's list only from
     the head of that ranking: beyond ``depth``, enough others that the user does not follow
     already have at least as many paths.
     """
-    via_hub = F.when(F.col("via").isin(hubs), F.struct("via", "ways_in"))
-    members = materialize(
-        first.groupBy("user_id")
-        .agg(F.sort_array(F.collect_list(via_hub)).alias("hubs"), F.expr(f"{top} + 1 + count(*) AS depth"))
-        .where("size(hubs) > 0")
-    )
+    is_hub = F.col("via").isin(hubs)
+    own_hubs = F.sort_array(F.collect_list(F.when(is_hub, F.struct("via", "ways_in"))))
+    members = first.groupBy("user_id").agg(own_hubs.alias("hubs"), (F.count("*") + top + 1).alias("depth"))
+    members = materialize(members.where("size(hubs) > 0"))
     groups = members.select("hubs").distinct().select("hubs", F.inline("hubs"))
+    hub_steps = second.where(is_hub)
     shared = (
-        fan_out_join(groups, hub_steps, "via")
+        _paths(groups, hub_steps, busy_keys(groups, hub_steps, "via"))
         .groupBy("hubs", "candidate", "merit")
-        .agg(F.expr("sum(ways_in * ways_out) AS paths"))
+        .agg(F.sum("paths").alias("hub_paths"))
     )
-    shared = materialize(number_rows(shared, "hubs", [F.desc("paths"), F.desc("merit"), "candidate"]))
-    heads = leading_rows(members, shared, "hubs").withColumn("paths", F.lit(0))
+    shared = materialize(number_rows(shared, "hubs", [F.desc("hub_paths"), F.desc("merit"), "candidate"]))
+
+    first, second = skew_join(first.where(~is_hub), members, "user_id", "left"), second.where(~is_hub)
     contenders = (
-        offers.unionByName(heads.select(*offers.columns))
-        .groupBy(*OFFER, "merit")
+        _paths(first.where("hubs IS NOT NULL"), second, busy)
+        .unionByName(leading_rows(members, shared, "hubs"), allowMissingColumns=True)
+        .groupBy(*OFFER, "merit", "hubs")
         .agg(F.sum("paths").alias("paths"))
     )
-    contenders = skew_join(contenders, members, "user_id", "left")
-    hub_paths = shared.selectExpr("hubs", "candidate", "paths AS hub_paths")
-    return skew_join(contenders, hub_paths, ["hubs", "candidate"], "left").selectExpr(
-        *OFFER, "merit", "paths + nvl(hub_paths, 0) AS paths"
+    completed = skew_join(contenders, shared.drop("merit"), ["hubs", "candidate"], "left").selectExpr(
+        *OFFER, "merit", "nvl(paths, 0) + nvl(hub_paths, 0) AS paths"
     )
+    return completed.union(_paths(first.where("hubs IS NULL"), second, busy).select(*completed.columns))
 
 
 def top_candidates(
@@ -99,7 +116,7 @@ def top_candidates(
         candidates: the ``candidate`` values that may be recommended, each with a ``merit``.
             Ties in paths go to the higher merit, and then to the lower id.
     """
-    first, second = _steps(edges)
+    first, second = steps(edges)
     if users is not None:
         first = skew_join(first, users.select("user_id"), "user_id", "left_semi")
     if candidates is None:
@@ -107,20 +124,13 @@ def top_candidates(
     else:
         second = skew_join(second, candidates.select("candidate", "merit"), "candidate")
 
-    busy, hot = concurrently(
-        edges.sparkSession, lambda: busy_keys(first, second, "via"), lambda: hot_keys(first, "user_id")
-    )
+    busy, hot = find_skew(first, second)
     hubs = []
     if busy is not None:
         wide = busy.where(F.col("n_right") > HUB_FOLLOWEES).orderBy(F.desc("n_pairs"))
         hubs = [row.via for row in wide.take(MAX_HUBS)]
-    is_hub = F.col("via").isin(hubs) if hubs else F.lit(False)
-
-    paths = grid_join(first.where(~is_hub), second.where(~is_hub), "via", busy)
-    offers = paths.selectExpr(*OFFER, "merit", "ways_in * ways_out AS paths")
-    if hubs:
-        offers = _add_hub_paths(offers, first, second.where(is_hub), hubs, top)
-    return best_new(offers, first.selectExpr("user_id", "via AS candidate"), "paths", top, hot)
+    paths = _paths_past_hubs(first, second, busy, hubs, top) if hubs else _paths(first, second, busy)
+    return best_new(paths, first.selectExpr("user_id", "via AS candidate"), "paths", top, hot)
 
 
 def with_profiles(best: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -155,7 +165,7 @@ def by_influence(edges: DataFrame, ranks: DataFrame, top: int = TOP) -> DataFram
 
 def with_reasons(best: DataFrame, edges: DataFrame, n_reasons: int = 3) -> DataFrame:
     """Add how many of the user's followees follow the candidate, and the most followed of them."""
-    first, second = _steps(edges)
+    first, second = steps(edges)
     links = skew_join(skew_join(first, best, "user_id"), second, ["via", "candidate"], "left_semi")
     links = skew_join(links, in_degrees(edges).withColumnRenamed("user_id", "via"), "via")
     links = materialize(links.drop("ways_in"))

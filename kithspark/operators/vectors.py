@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithspark.plans.ordering import number_rows, top_per_key
-from kithspark.plans.parallel import partitioned_by, partitions_for, shuffle_partitions
+from kithspark.plans.parallel import partitioned_by, partitions_for
 from kithspark.plans.scratch import materialize, materialize_all, measured
 from kithspark.plans.skew import skew_join
 from kithspark.plans.small import matrix_literal
@@ -17,6 +17,8 @@ SEED = 7
 SIDES = ("row", "column")
 # ALS solves each vector in one task. A row or column with more entries is split into shards.
 ENTRIES_PER_SHARD = 50_000
+# ALS keeps a buffer for every pair of blocks in each task that reads the entries.
+MAX_BLOCKS = 1000
 # Neighbour search: the hyperplanes that make up a code, and the vectors compared with each other.
 CODE_BITS = 32
 BLOCK_SIZE = 32
@@ -70,13 +72,14 @@ def factorize(
     if not found["n_entries"]:
         return [entries.selectExpr(side, f"array_repeat(0F, {size}) AS vector") for side in SIDES]
 
-    stride = shuffle_partitions(spark)
+    blocks = min(partitions_for(spark, 2 * found["n_entries"]), MAX_BLOCKS)
+    # ALS puts index i in block i modulo the blocks, so this sends an id's shards to different ones.
+    stride = blocks + 1
     shards = materialize_all(*(_shards(entries, side, stride) for side in SIDES))
     index = F.col("first") + F.pmod(F.xxhash64(*SIDES), "n_shards") * stride
     for side, ids in zip(SIDES, shards, strict=True):
         entries = skew_join(entries, ids, side).withColumn(side, index).select(*SIDES, "weight")
 
-    blocks = partitions_for(spark, 2 * found["n_entries"])
     model = ALS(
         userCol="row",
         itemCol="column",

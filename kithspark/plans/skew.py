@@ -48,10 +48,14 @@ def _largest(sizes: DataFrame, size: str, above: int) -> DataFrame | None:
     return largest if found["n_keys"] else None
 
 
-def hot_keys(rows: DataFrame, key: str | Sequence[str]) -> DataFrame | None:
-    """The keys with too many rows for one task, at most ``MAX_SPLIT_KEYS``; None if none."""
-    largest = _largest(rows.groupBy(*as_list(key)).count(), "count", HOT_ROWS)
-    return None if largest is None else largest.drop("count")
+def hot_keys(rows: DataFrame, key: str | Sequence[str], weight: str | None = None) -> DataFrame | None:
+    """The keys with too many rows for one task, at most ``MAX_SPLIT_KEYS``; None if none.
+
+    With a ``weight`` column, each row stands for that many.
+    """
+    sizes = rows.groupBy(*as_list(key)).agg((F.sum(weight) if weight else F.count("*")).alias("n_rows"))
+    largest = _largest(sizes, "n_rows", HOT_ROWS)
+    return None if largest is None else largest.drop("n_rows")
 
 
 def salted(rows: DataFrame, key: str, hot: DataFrame | None, by: str) -> DataFrame:
@@ -82,7 +86,7 @@ def busy_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
 
 
 def grid_join(left: DataFrame, right: DataFrame, key: str, busy: DataFrame | None) -> DataFrame:
-    """Inner join that salts both sides of the :func:`busy_keys`.
+    """Inner join of distinct rows that salts both sides of the :func:`busy_keys`.
 
     A busy key's left rows are hashed into the rows of a grid and its right rows into the columns;
     each side is copied along the other axis, so every pair meets in exactly one cell. The grid's

@@ -28,16 +28,17 @@ def _protected(line: Column) -> Column:
 
 
 def write_tsv(rows: DataFrame, folder: str) -> None:
-    """Write one line per row, its values joined by tabs; a null is an empty field.
-
-    The files are written to a hidden subfolder and moved up when complete, the success marker
-    last. What a stopped write leaves behind is thus invisible and does not hinder the next run.
-    """
+    """Write one line per row, its values joined by tabs; a null is an empty field."""
     spark = rows.sparkSession
     require_unused(spark, folder)
-    attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
     fields = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in rows.columns)
-    filesystem.marking_writer(rows.select(_protected(F.concat_ws("\t", *fields)))).text(attempt)
+    writer = filesystem.marking_writer(rows.select(_protected(F.concat_ws("\t", *fields))))
+    if not filesystem.exists(spark, f"{folder}/_temporary"):
+        writer.mode("append").text(folder)
+        return
+    # A killed run left its finished tasks' files here, and Spark would commit them along with ours.
+    attempt = f"{folder}/_attempt-{uuid.uuid4().hex}"
+    writer.text(attempt)
     for name in [*_data_files(spark, attempt), filesystem.SUCCESS_MARKER]:
         filesystem.move(spark, f"{attempt}/{name}", f"{folder}/{name}")
     filesystem.remove_own_folder(spark, attempt)

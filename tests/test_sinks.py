@@ -109,6 +109,15 @@ def test_a_text_folder_takes_a_new_run_after_a_stop_but_not_after_a_finish(tmp_p
     assert written_lines(tmp_path) == ["a\t1"]
 
 
+def test_what_a_killed_run_left_behind_is_not_published(tmp_path, frame):
+    left_behind = tmp_path / "_temporary" / "0" / "task_202501010000_0000_m_000000"
+    left_behind.mkdir(parents=True)
+    (left_behind / "part-00000-killed.txt").write_text("stale\t9\n")
+    write_tsv(frame(("a", 1)), str(tmp_path))
+    assert written_lines(tmp_path) == ["a\t1"]
+    assert (tmp_path / "_SUCCESS").exists()
+
+
 def test_files_of_others_are_neither_mixed_in_nor_removed(tmp_path, frame):
     (tmp_path / "notes.txt").write_text("keep")
     with pytest.raises(FileExistsError):
