@@ -140,25 +140,41 @@ COMMANDS: dict[str, Callable] = {
 }
 
 
+def _summary(documented: object) -> str:
+    return inspect.getdoc(documented).splitlines()[0]
+
+
+def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    menus = {"job": {name: job for name, (job, _) in STREAMS.items()}, "query": all_queries()}
+    option = f"--{parameter.name.replace('_', '-')}"
+    if parameter.name in menus:
+        menu = menus[parameter.name]
+        command.add_argument(parameter.name, choices=menu, metavar=parameter.name, help="one of those below")
+        command.epilog = "\n".join(f"{name}\n    {_summary(item)}" for name, item in menu.items())
+    elif parameter.default is parameter.empty:
+        command.add_argument(parameter.name)
+    elif parameter.annotation is bool:
+        command.add_argument(option, action="store_true")
+    else:
+        command.add_argument(
+            option, type=parameter.annotation, default=parameter.default, help="default: %(default)r"
+        )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="kithspark")
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-    choices = {"job": list(STREAMS), "query": sorted(all_queries())}
     for name, function in COMMANDS.items():
-        description = inspect.getdoc(function)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(
+            name,
+            help=_summary(function),
+            description=inspect.getdoc(function),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         _, *parameters = inspect.signature(function).parameters.values()
         for parameter in parameters:
-            option = f"--{parameter.name.replace('_', '-')}"
-            if parameter.default is parameter.empty:
-                command.add_argument(parameter.name, choices=choices.get(parameter.name))
-            elif parameter.annotation is bool:
-                command.add_argument(option, action="store_true")
-            else:
-                command.add_argument(
-                    option, type=parameter.annotation, default=parameter.default, help="default: %(default)r"
-                )
+            _add_parameter(command, parameter)
     return parser
 
 

@@ -4,8 +4,8 @@ Each route upserts its responses into a table, so running a batch again, or afte
 every answer there once. It returns its answers in tabular form.
 """
 
-from dataclasses import dataclass, replace
-from functools import partial, reduce
+from collections.abc import Callable
+from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,32 +41,34 @@ RECOMMENDATION_ANSWERS = (
 REQUEST_LOG = "req_id bigint, route string, status string, n_people bigint, n_posts bigint"
 
 
-@dataclass(frozen=True)
 class Stores:
-    """What requests are answered from: two relational tables, the wide-column store, the posts."""
+    """What requests are answered from. A table is opened, by ``read(name)``, only if a route needs it."""
 
-    accounts: DataFrame
-    follows: DataFrame
-    stored_edges: DataFrame
-    stored_profiles: DataFrame
-    posts: DataFrame
+    def __init__(self, read: Callable[[str], DataFrame]):
+        self.read = read
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> Self:
         """The stores of a data folder."""
-        table = partial(load, spark, data_dir)
-        return cls(
-            table("accounts"),
-            table("follow_edges"),
-            cells.stored_edges(table("follow_cells")).select(*PAIR),
-            cells.stored_profiles(table("profile_cells")),
-            table("posts"),
-        )
+        return cls(partial(load, spark, data_dir))
+
+    @cached_property
+    def stored_edges(self) -> DataFrame:
+        """The wide-column store's current follows."""
+        return cells.stored_edges(self.read("follow_cells")).select(*PAIR)
+
+    @cached_property
+    def stored_profiles(self) -> DataFrame:
+        """The wide-column store's current profiles."""
+        return cells.stored_profiles(self.read("profile_cells"))
 
     def with_cells_resolved(self) -> Self:
-        """Work out the wide-column store's current contents once, for several readers."""
-        edges, people = materialize_all(self.stored_edges, self.stored_profiles)
-        return replace(self, stored_edges=edges, stored_profiles=people)
+        """The same stores, the wide-column store's current contents worked out once for all readers."""
+        resolved = type(self)(self.read)
+        resolved.stored_edges, resolved.stored_profiles = materialize_all(
+            self.stored_edges, self.stored_profiles
+        )
+        return resolved
 
 
 def answer_table(spark: SparkSession, folder: str, route: str) -> Table:
@@ -93,7 +95,7 @@ def _with_empty_answers(entries: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _logins(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    checked = check_logins(login_attempts(requests), stores.accounts)
+    checked = check_logins(login_attempts(requests), stores.read("accounts"))
     return table.upsert(checked.withColumn("response", responses.response("name", "profile")))
 
 
@@ -106,7 +108,7 @@ def _followers(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
 
 def _homepages(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
     ids = asked_ids(requests, "homepage")
-    entries = requested_homepages(ids, stores.posts)
+    entries = requested_homepages(ids, stores.read("posts"))
     table.upsert(responses.homepage_responses(ids, entries))
     return _with_empty_answers(entries, ids)
 
@@ -115,9 +117,9 @@ def _timelines(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
     ids = asked_ids(requests, "timeline")
     sections = concurrently(
         requests.sparkSession,
-        lambda: materialize(requested_profiles(ids, stores.accounts)),
+        lambda: materialize(requested_profiles(ids, stores.read("accounts"))),
         lambda: requested_followers(ids, stores.stored_edges, stores.stored_profiles),
-        lambda: materialize(requested_timelines(ids, stores.stored_edges, stores.posts)),
+        lambda: materialize(requested_timelines(ids, stores.stored_edges, stores.read("posts"))),
     )
     table.upsert(responses.timeline_responses(*sections))
     profile, followers, posts = sections
@@ -129,8 +131,9 @@ def _timelines(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
 
 
 def _recommendations(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    edges = materialize(counted_edges(stores.follows))
-    lists = requested_recommendations(asked_ids(requests, "recommendation"), edges, profiles(stores.accounts))
+    edges = materialize(counted_edges(stores.read("follow_edges")))
+    people = profiles(stores.read("accounts"))
+    lists = requested_recommendations(asked_ids(requests, "recommendation"), edges, people)
     return table.upsert(lists.withColumn("response", responses.response("recommendation")))
 
 

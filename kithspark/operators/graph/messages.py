@@ -16,6 +16,35 @@ from kithspark.plans.skew import skew_join
 NEIGHBOURS_PER_LIST = 10_000
 
 
+class _NeighbourLists:
+    """The edges of one direction as cached arrays of neighbours, partitioned and sorted by sender."""
+
+    def __init__(self, arcs: DataFrame, hubs: DataFrame | None, partitions: int):
+        self._hubs = hubs
+        self._key = ["user_id"] if hubs is None else ["user_id", "_list"]
+        self.rows = (
+            self._with_list(arcs, "pmod(xxhash64(neighbour), nvl(n_lists, 1))")
+            .repartition(partitions, *self._key)
+            .groupBy(*self._key)
+            .agg(F.collect_list("neighbour").alias("_neighbours"))
+            .sortWithinPartitions(*self._key)
+            .persist()
+        )
+        # Spark relies on a cache's partitioning only once the cache is filled.
+        self.rows.write.format("noop").mode("append").save()
+
+    def _with_list(self, rows: DataFrame, number: str) -> DataFrame:
+        if self._hubs is None:
+            return rows
+        return skew_join(rows, self._hubs, "user_id", "left").selectExpr(*rows.columns, f"{number} AS _list")
+
+    def send(self, values: DataFrame) -> DataFrame:
+        senders = self._with_list(values, "explode(sequence(0L, nvl(n_lists, 1) - 1))")
+        receiver = "explode(_neighbours) AS user_id"
+        columns = [receiver if name == "user_id" else name for name in values.columns]
+        return self.rows.join(senders.hint("merge"), self._key).selectExpr(*columns)
+
+
 class Graph:
     """Distinct ``follower``, ``followee`` edges, kept partitioned and sorted as neighbour lists.
 
@@ -47,48 +76,30 @@ class Graph:
         )
         self.n_users = self._totals["n_users"]
         self.best_connected = self._totals["best_connected"]
-        self._hubs: dict[bool, DataFrame] = {}
-        self._lists: dict[bool, DataFrame] = {}
+        self._lists: dict[bool, _NeighbourLists] = {}
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
         for lists in self._lists.values():
-            lists.unpersist()
+            lists.rows.unpersist()
 
     def send(self, values: DataFrame, backwards: bool = False) -> DataFrame:
         """Copy each row to everyone its ``user_id`` follows or, ``backwards``, is followed by.
 
         The result has the same columns, ``user_id`` now being the receiver.
         """
-        senders = self._with_list_count(values, backwards).withColumn(
-            "_list", F.expr("explode(sequence(0L, _n_lists - 1))")
-        )
-        delivered = self._neighbour_lists(backwards).join(senders.hint("merge"), ["user_id", "_list"])
-        return delivered.withColumn("user_id", F.explode("_neighbours")).select(*values.columns)
+        if backwards not in self._lists:
+            arcs = self.edges.select(*(reversed(PAIR) if backwards else PAIR)).toDF("user_id", "neighbour")
+            hubs = self._hubs("followers" if backwards else "followees")
+            partitions = partitions_for(self.edges.sparkSession, self.n_edges)
+            self._lists[backwards] = _NeighbourLists(arcs, hubs, partitions)
+        return self._lists[backwards].send(values)
 
-    def _with_list_count(self, rows: DataFrame, backwards: bool) -> DataFrame:
-        degree = "followers" if backwards else "followees"
+    def _hubs(self, degree: str) -> DataFrame | None:
+        """The users who need several lists, written out so that Spark knows if it may broadcast them."""
         if (self._totals[degree] or 0) <= NEIGHBOURS_PER_LIST:
-            return rows.selectExpr("*", "1 AS _n_lists")
-        if backwards not in self._hubs:
-            hubs = self.users.selectExpr("user_id", f"ceil({degree} / {NEIGHBOURS_PER_LIST}) AS _n_lists")
-            self._hubs[backwards] = materialize(hubs.where("_n_lists > 1").hint("rebalance"))
-        return skew_join(rows, self._hubs[backwards], "user_id", "left").fillna({"_n_lists": 1})
-
-    def _neighbour_lists(self, backwards: bool) -> DataFrame:
-        if backwards not in self._lists:
-            names = ("neighbour", "user_id") if backwards else ("user_id", "neighbour")
-            self._lists[backwards] = (
-                self._with_list_count(self.edges.toDF(*names), backwards)
-                .withColumn("_list", F.expr("pmod(xxhash64(neighbour), _n_lists)"))
-                .repartition(partitions_for(self.edges.sparkSession, self.n_edges), "user_id", "_list")
-                .groupBy("user_id", "_list")
-                .agg(F.collect_list("neighbour").alias("_neighbours"))
-                .sortWithinPartitions("user_id", "_list")
-                .persist()
-            )
-            # Spark relies on a cache's partitioning only once the cache is filled.
-            self._lists[backwards].write.format("noop").mode("append").save()
-        return self._lists[backwards]
+            return None
+        counted = self.users.selectExpr("user_id", f"ceil({degree} / {NEIGHBOURS_PER_LIST}) AS n_lists")
+        return materialize(counted.where("n_lists > 1").hint("rebalance"))

@@ -3,6 +3,9 @@
 Every write goes to a new subfolder and counts once Spark has put its success marker there. A
 stopped write therefore leaves the table as it was, and a reader is never disturbed. A write costs
 only its own rows: upserts are resolved on reading. A table has one writer at a time.
+
+This stands in for a table format with ``MERGE``, which Spark does not bundle. The jobs reach their
+tables only through this class, so it is the one place to change where such a format is installed.
 """
 
 import hashlib
@@ -18,7 +21,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from kithspark.filesystem import is_finished, list_names, marking_writer
 from kithspark.plans.parallel import shuffle_partitions
-from kithspark.plans.scratch import materialize
+from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import as_list, skew_join
 
 # This many subfolders that each hold equally many writes are merged into one, so that the number
@@ -84,13 +87,14 @@ class Table:
         return self._commit(self._conform(rows), label, replacing=False)
 
     def append_new(self, rows: DataFrame, by: str | Sequence[str], label: str = "") -> DataFrame:
-        """Of rows that are distinct in the ``by`` columns, append those the table lacks."""
+        """Of rows that are distinct in the id columns ``by``, append those the table lacks."""
         if self._parts():
-            # Matching the table against the rows first lets Spark broadcast a small batch
-            # instead of shuffling the table.
-            rows = materialize(rows)
-            known = self.read().join(rows, as_list(by), "left_semi")
-            rows = rows.join(known, as_list(by), "left_anti")
+            by = as_list(by)
+            rows, span = measured(materialize, rows, least=F.min(by[0]), most=F.max(by[0]))
+            # With rising ids the range skips most files. Matching the table against the rows, and
+            # not the reverse, lets Spark broadcast a small batch instead of shuffling the table.
+            in_range = self.read().where(F.col(by[0]).between(span["least"], span["most"]))
+            rows = rows.join(in_range.join(rows, by, "left_semi"), by, "left_anti")
         return self.append(rows, label)
 
     def upsert(self, rows: DataFrame, label: str = "", clear: DataFrame | None = None) -> DataFrame:

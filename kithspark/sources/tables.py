@@ -79,7 +79,8 @@ def read_stream(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """Read the Parquet files that arrive at a path as a stream with a table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # By default Spark skips a file that is dated over a week before the newest one it has seen.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if files_per_batch:
         return reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism

@@ -1,5 +1,7 @@
 """The batch jobs through their command line: outputs, quarantines, reruns and restarts."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from kithspark.sinks.quarantine import MalformedInputError, quarantine_table
 from kithspark.sinks.table import Table
 from kithspark.sources.cells import stored_profiles
 from kithspark.sources.tables import load, table_path
+from tests import odd_tables
 from tests.helpers import Stop, bag, counts_of, edges_of, mapping, stop, text_folder, written_lines
 
 
@@ -220,6 +223,28 @@ def test_requests_are_answered_from_a_folder(spark, odd_dir, out):
     assert statuses == {"ok", "unauthorized", "not_found", "bad_request"}
 
 
+def test_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        run("query", "--help")
+    assert "follower_growth\n    Track every user's follower count day by day." in capsys.readouterr().out
+
+
+def test_ranks_and_profiles_are_kept_up_from_a_data_folder(spark, tmp_path):
+    now = datetime(2025, 1, 1)
+    tables = {"follow_edges": [(1, 2, now, now), (2, 1, now, now)], "accounts": [(1, None, "Ann", None)]}
+    data_dir = odd_tables.write_folder(tmp_path, tables)
+    run("settle-ranks", data_dir, tmp_path / "settled")
+    settled = Table(spark, f"{tmp_path}/settled", "user_id bigint, user_rank double").read()
+    assert mapping(settled) == pytest.approx({1: 1, 2: 1})
+    for _ in range(2):
+        run("refresh-ranks", data_dir, tmp_path / "ranks")
+    refreshed = ranks.rank_table(spark, f"{tmp_path}/ranks").read()
+    assert mapping(refreshed.drop("new_rank")) == pytest.approx({1: 1, 2: 1})
+    run("sync-profiles", data_dir, tmp_path / "store")
+    cells = imports.profile_store(spark, f"{tmp_path}/store").read()
+    assert bag(stored_profiles(cells)) == bag([("1", "Ann", None)])
+
+
 def test_any_query_can_be_written_to_a_folder(spark, odd_dir, out):
     run("query", "threshold_sweep", odd_dir, out)
     assert spark.read.parquet(str(out)).count() == 28

@@ -99,6 +99,13 @@ def test_replay_for_a_reader_who_follows_everyone_and_asks_all_the_time(spark):
     assert mapping(verdicts) == {True: sum(min(turn + 1, 30) for turn in range(30_000))}
 
 
+def test_logins_need_no_store_but_the_accounts(spark, odd_dir, tmp_path):
+    stores = site.Stores({"accounts": load(spark, odd_dir, "accounts")}.__getitem__)
+    answers = site.answer_route("login", load(spark, odd_dir, "site_requests"), stores, str(tmp_path))
+    refusals = {row.response for row in answers.where("NOT matched").collect()}
+    assert refusals == {'returnRes({"name":"Unauthorized","profile":"#"})'}
+
+
 def test_a_login_must_match_byte_for_byte(spark):
     known = small_frame(spark, [(7, "pw", None, "a.png"), (8, None, "Bo", "b.png")], SCHEMAS["accounts"])
     attempts = [("7", "pw"), ("7", "PW"), ("7", "pw "), ("07", "pw"), ("8", None), ("7", "' OR '1'='1")]

@@ -1,5 +1,6 @@
 """The streaming jobs over shuffled input in several batches, with stops in between."""
 
+import os
 import random
 from datetime import datetime
 
@@ -10,7 +11,7 @@ from kithspark import cli
 from kithspark.queries import streams
 from kithspark.sinks.table import Table
 from kithspark.sources.tables import load, read_stream
-from kithspark.streaming.follows import Recommendations
+from kithspark.streaming.follows import FollowerCounts, Recommendations
 from tests import odd_tables
 from tests.compare import assert_matches_sql
 from tests.helpers import Stop, bag, stored_text
@@ -51,8 +52,9 @@ def test_any_order_batching_and_stops_give_the_batch_result(spark, odd_dir, tmp_
     rows = random.Random(name).sample(rows, len(rows))
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for number in range(3):
-        odd_tables.write_file(inbox / f"{number}.parquet", job_class.source, rows[number::3])
+    for number, batch in enumerate([rows[0::3], rows[1::3], [], rows[2::3]]):
+        odd_tables.write_file(inbox / f"{number}.parquet", job_class.source, batch)
+        os.utime(inbox / f"{number}.parquet", (number, number))
 
     result = None
     while result is None:
@@ -87,6 +89,17 @@ def test_a_running_job_removes_a_list_that_has_become_empty(spark, tmp_path):
         query.stop()
 
 
+def test_a_file_counts_however_old_its_date_is(spark, tmp_path):
+    job, now = FollowerCounts(spark, str(tmp_path / "job")), datetime(2025, 1, 1)
+    (tmp_path / "inbox").mkdir()
+    for follower, file_time in [(1, 2e9), (2, 1e9)]:
+        path = tmp_path / "inbox" / f"{follower}.parquet"
+        odd_tables.write_file(path, job.source, [(follower, 7, now, now)])
+        os.utime(path, (file_time, file_time))
+        counts = job.catch_up(read_stream(spark, str(path.parent), job.source))
+    assert counts.collect() == [(7, 2, 2, now)]
+
+
 def test_a_stream_runs_from_the_command_line(spark, odd_dir, tmp_path):
     job_class, _ = cli.STREAMS["login-checks"]
     (tmp_path / "inbox").mkdir()
