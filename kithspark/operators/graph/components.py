@@ -80,22 +80,6 @@ def _at_both_ends(edges: DataFrame, users: DataFrame, column: str) -> DataFrame:
     return edges
 
 
-def _island_tickets(edges: DataFrame) -> DataFrame:
-    """A ``ticket`` per user of edges that go both ways, equal exactly for the users of one island.
-
-    Users with the same ticket are connected even before the tickets have settled, so each such
-    group goes on as a single user. That shortens a chain several times over at every level.
-    """
-    with Graph(edges) as graph:
-        held, settled = _spread_tickets(graph, STEPS_PER_CONTRACTION, ticket=False)
-    if settled:
-        return held
-    between = _at_both_ends(graph.edges, held, "ticket").select("follower_ticket", "followee_ticket")
-    merged = _island_tickets(distinct_edges(between.toDF(*PAIR), self_follows=False))
-    relabelled = skew_join(held, merged.toDF("ticket", "merged"), "ticket", "left")
-    return materialize(relabelled.selectExpr("user_id", "nvl(merged, ticket) AS ticket"))
-
-
 def _named_by_least_id(members: DataFrame) -> DataFrame:
     """Replace each user's ``ticket`` by the least id that has it, and add ``n_members``."""
     groups = members.groupBy("ticket").agg(
@@ -104,9 +88,26 @@ def _named_by_least_id(members: DataFrame) -> DataFrame:
     return skew_join(members, groups, "ticket").select("user_id", "component", "n_members")
 
 
+def _islands(edges: DataFrame) -> DataFrame:
+    """The components of edges that go both ways.
+
+    Users with the same ticket are connected even before the tickets have settled, so each such
+    group goes on as a single user, its ticket serving as its id. That shortens a chain several
+    times over at every level.
+    """
+    with Graph(edges) as graph:
+        held, settled = _spread_tickets(graph, STEPS_PER_CONTRACTION, ticket=False)
+    if not settled:
+        between = _at_both_ends(graph.edges, held, "ticket").select("follower_ticket", "followee_ticket")
+        groups = _islands(distinct_edges(between.toDF(*PAIR), self_follows=False))
+        merged = skew_join(held, groups.withColumnRenamed("user_id", "ticket"), "ticket", "left")
+        held = materialize(merged.selectExpr("user_id", "nvl(component, ticket) AS ticket"))
+    return _named_by_least_id(held)
+
+
 def connected_components(follows: DataFrame) -> DataFrame:
     """Each user's island, direction ignored: its least id as ``component``, and ``n_members``."""
-    return _named_by_least_id(_island_tickets(both_ways(linked_pairs(follows))))
+    return _islands(both_ways(linked_pairs(follows)))
 
 
 def strongly_connected_components(follows: DataFrame) -> DataFrame:

@@ -60,20 +60,20 @@ def sweep_thresholds(
     """
     per_context = continuations(counts, threshold=-1).groupBy("context").agg(
         F.sum("n").alias("total"),
-        *(F.expr(f"count_if(n > {limit}) AS phrases{limit}") for limit in thresholds),
-        *(F.expr(f"sum(if(n > {limit}, n, 0)) AS kept{limit}") for limit in thresholds),
+        *(F.expr(f"count_if(n > {limit}) AS phrases{i}") for i, limit in enumerate(thresholds)),
+        *(F.expr(f"sum(if(n > {limit}, n, 0)) AS kept{i}") for i, limit in enumerate(thresholds)),
     )
     figures = [
         F.expr(
             f"""struct(
                 {limit}L AS threshold,
-                sum(phrases{limit}) AS n_phrases,
-                count_if(phrases{limit} > 0) AS n_contexts,
-                sum(least(phrases{limit}, {top})) AS n_cells,
-                try_divide(sum(kept{limit}), sum(total)) AS kept_share
+                sum(phrases{i}) AS n_phrases,
+                count_if(phrases{i} > 0) AS n_contexts,
+                sum(least(phrases{i}, {top})) AS n_cells,
+                try_divide(sum(kept{i}), sum(total)) AS kept_share
             )"""
         )
-        for limit in thresholds
+        for i, limit in enumerate(thresholds)
     ]
     every_length = counts.sparkSession.range(2, MAX_WORDS + 1, numPartitions=1).toDF("n_words")
     return (

@@ -125,7 +125,7 @@ class Table:
         return [
             part.path
             for part in self._subfolders()
-            if parts and part not in parts and part.last <= parts[-1].last
+            if parts and part not in parts and part.last < parts[-1].last
         ]
 
     def _conform(self, rows: DataFrame) -> DataFrame:

@@ -50,6 +50,11 @@ def test_a_long_chain_is_crossed_in_few_iterations(spark, sends):
     assert len(sends) < 50
 
 
+def test_an_island_that_settles_at_once_stays_apart_from_one_that_is_contracted(spark):
+    edges = [*((user, 0) for user in range(1, 9)), *pairwise(range(100, 140))]
+    assert bag(components.connected_components(edges_of(spark, edges))) == bag(islands(edges))
+
+
 def test_a_long_ring_is_found_in_few_iterations(spark, sends):
     found = components.strongly_connected_components(edges_of(spark, pairwise([*range(500), 0])))
     assert bag(found) == bag((user, 0, 500, True) for user in range(500))
