@@ -7,7 +7,7 @@ by their number of paths; the user and everyone they already follow are left out
 a ``copies`` column, an edge counts that many times.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.functions.values import exact_id
@@ -17,7 +17,7 @@ from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed,
 from kithspark.plans.ordering import leading_rows, number_rows, top_per_key
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import busy_keys, grid_join, hot_keys, skew_join
+from kithspark.plans.skew import busy_keys, grid_join, hot_keys, salted, skew_join
 
 # A hub is a much followed user who also follows more than this many. The paths through the
 # largest hubs are counted without being listed; those through all other users are listed.
@@ -164,18 +164,28 @@ def by_influence(edges: DataFrame, ranks: DataFrame, top: int = TOP) -> DataFram
 
 
 def with_reasons(best: DataFrame, edges: DataFrame, n_reasons: int = 3) -> DataFrame:
-    """Add how many of the user's followees follow the candidate, and the most followed of them."""
+    """Add how many of the user's followees follow the candidate (``n_via``), and the most followed.
+
+    Only the paths to the listed candidates are traced again, at most a list's length per edge.
+    """
     first, second = steps(edges)
-    links = skew_join(skew_join(first, best, "user_id"), second, ["via", "candidate"], "left_semi")
-    links = skew_join(links, in_degrees(edges).withColumnRenamed("user_id", "via"), "via")
-    links = materialize(links.drop("ways_in"))
-    named = (
-        top_per_key(links, OFFER, [F.desc("followers"), "via"], n_reasons, "place")
-        .groupBy(*best.columns)
-        .agg(F.sort_array(F.collect_list(F.struct("place", "via")))["via"].alias("via"))
+    second = skew_join(second, in_degrees(edges).withColumnRenamed("user_id", "via"), "via")
+    links = skew_join(skew_join(first, best, "user_id"), second, ["via", "candidate"])
+
+    def foremost(reasons: Column) -> Column:
+        return F.slice(F.sort_array(reasons), 1, n_reasons).alias("reasons")
+
+    hot = hot_keys(first, "user_id")
+    explained = (
+        salted(links, "user_id", hot, by="via")
+        .groupBy(*best.columns, "salt")
+        .agg(F.count("*").alias("n_via"), foremost(F.collect_list(F.struct(-F.col("followers"), "via"))))
     )
-    counted = links.groupBy(*OFFER).agg(F.count("*").alias("n_via"))
-    return named.join(counted, OFFER).select(*best.columns, "n_via", "via")
+    if hot is not None:
+        explained = explained.groupBy(*best.columns).agg(
+            F.sum("n_via").alias("n_via"), foremost(F.flatten(F.collect_list("reasons")))
+        )
+    return explained.select(*best.columns, "n_via", "reasons.via")
 
 
 def with_fallback(edges: DataFrame, accounts: DataFrame, top: int = TOP) -> DataFrame:
