@@ -1,5 +1,6 @@
-"""Every ready-made query against the SQL that states its result."""
+"""Every ready-made query against the SQL that states its result, and free of cross joins."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -16,6 +17,8 @@ WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 def check(spark, name, data_dir):
     with scratch_scope(spark):
         result = QUERIES[name](spark, data_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
         if name in WITH_SQL:
             assert_matches_sql(result, equivalent_sql(QUERIES[name]), data_dir)
         else:
