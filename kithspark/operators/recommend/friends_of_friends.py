@@ -25,7 +25,7 @@ HUB_FOLLOWEES = 500
 MAX_HUBS = 32
 
 
-def steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges as first steps (``user_id`` to ``via``) and second steps (``via`` to ``candidate``)."""
     copies = "copies" if "copies" in edges.columns else "1L"
     return (
@@ -34,7 +34,7 @@ def steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def find_skew(first: DataFrame, second: DataFrame) -> list[DataFrame | None]:
+def _find_skew(first: DataFrame, second: DataFrame) -> list[DataFrame | None]:
     """The busy middle users, for :func:`grid_join`, and the hot users: those with many steps and paths."""
     widths = second.groupBy("via").agg(F.count("*").alias("width"))
     loads = skew_join(first, widths, "via", "left").selectExpr("user_id", "1 + nvl(width, 0) AS load")
@@ -52,7 +52,7 @@ def _paths(first: DataFrame, second: DataFrame, busy: DataFrame | None) -> DataF
 
 def path_counts(edges: DataFrame) -> DataFrame:
     """All two-step connections: their ``paths``, middle users (``n_via``), and if ``eligible``."""
-    first, second = steps(edges)
+    first, second = _steps(edges)
     paths = _paths(first, second, busy_keys(first, second, "via"))
     # Edges take part as rows without paths, which marks followed candidates without a join.
     return (
@@ -116,7 +116,7 @@ def top_candidates(
         candidates: the ``candidate`` values that may be recommended, each with a ``merit``.
             Ties in paths go to the higher merit, and then to the lower id.
     """
-    first, second = steps(edges)
+    first, second = _steps(edges)
     if users is not None:
         first = skew_join(first, users.select("user_id"), "user_id", "left_semi")
     if candidates is None:
@@ -124,7 +124,7 @@ def top_candidates(
     else:
         second = skew_join(second, candidates.select("candidate", "merit"), "candidate")
 
-    busy, hot = find_skew(first, second)
+    busy, hot = _find_skew(first, second)
     hubs = []
     if busy is not None:
         wide = busy.where(F.col("n_right") > HUB_FOLLOWEES).orderBy(F.desc("n_pairs"))
@@ -168,7 +168,7 @@ def with_reasons(best: DataFrame, edges: DataFrame, n_reasons: int = 3) -> DataF
 
     Only the paths to the listed candidates are traced again, at most a list's length per edge.
     """
-    first, second = steps(edges)
+    first, second = _steps(edges)
     second = skew_join(second, in_degrees(edges).withColumnRenamed("user_id", "via"), "via")
     links = skew_join(skew_join(first, best, "user_id"), second, ["via", "candidate"])
 

@@ -36,6 +36,21 @@ def _lengthen(exits: DataFrame, samples: DataFrame | None, walkers: int, step: i
     )
 
 
+def sample_visits(edges: DataFrame, steps: int, decay: float = 1.0, walkers: int = WALKERS) -> DataFrame:
+    """Per ``user_id``, the sorted ``visits`` of their walks after the first step, as one array.
+
+    A walker goes on with chance ``decay`` at each step. An array's length depends on the walkers
+    and not on any degree, so the work is linear. Choices are hashed and thus repeatable.
+    """
+    exits = skew_join(followed(edges).toDF("user_id", "via"), out_degrees(edges), "user_id")
+    exits = materialize(exits.select("user_id", "via", (decay / F.col("followees")).alias("share")))
+    samples = None
+    for step in range(1, steps + 1):
+        # The step added last is a walk's first, and lands only on people the user follows already.
+        samples = _lengthen(exits, samples, walkers if step < steps else 0, step)
+    return samples
+
+
 def _tally(samples: DataFrame) -> DataFrame:
     """Count the visits (``n``) to each candidate, reading the runs off the sorted samples.
 
@@ -57,17 +72,11 @@ def walk_recommendations(
     """Each user's best new candidates by ``score``, from distinct and materialized edges.
 
     The score estimates the sum, over the steps k, of ``decay ** k`` times the chance that step k
-    of a walk lands on the candidate. Each user holds one array with the visits of ``walkers``
-    walks, so the work is linear whatever the degrees. Choices are hashed and thus repeatable.
+    of a walk lands on the candidate.
     """
-    known, degrees = followed(edges), out_degrees(edges)
-    exits = skew_join(known.toDF("user_id", "via"), degrees, "user_id")
-    exits = materialize(exits.select("user_id", "via", (decay / F.col("followees")).alias("share")))
-    samples = None
-    for step in range(1, steps + 1):
-        # The step added last is a walk's first, and lands only on people the user follows already.
-        samples = _lengthen(exits, samples, walkers if step < steps else 0, step)
-    depths = degrees.selectExpr("user_id", f"int(least(followees + {top} + 1, {steps * walkers})) AS depth")
-    tallies = _tally(samples.join(depths, "user_id"))
+    known = followed(edges)
+    depth = f"int(least(followees + {top} + 1, {steps * walkers})) AS depth"
+    depths = out_degrees(edges).selectExpr("user_id", depth)
+    tallies = _tally(sample_visits(edges, steps, decay, walkers).join(depths, "user_id"))
     scores = tallies.select("user_id", "candidate", (F.col("n") / walkers).alias("score"))
     return best_new(scores, known, "score", top, hot_keys(known, "user_id"))
