@@ -3,9 +3,6 @@
 Nothing else in the library depends on this package.
 """
 
-import sys
+from kithspark.plans.shipping import ship_with_tasks
 
-from pyspark import cloudpickle
-
-# The array code of this package travels with the tasks, so executors need not have it installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+ship_with_tasks(__name__)

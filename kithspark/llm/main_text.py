@@ -100,6 +100,10 @@ class LineParser(HTMLParser):
             if self._owner is None and data.strip():
                 self._owner = element
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Take ``<![`` for a comment, as browsers do; the standard parser raises an error at most of them."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
         super().close()
         self._end_line()
