@@ -7,12 +7,12 @@ the first stage, repeated rows at the second; no documents give no sequences.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithspark.llm.corpus import read_table, settle
 from kithspark.llm.credentials import redact_secrets
 from kithspark.llm.decontamination import drop_contaminated
 from kithspark.llm.jaccard import drop_near_duplicates
 from kithspark.llm.quality import drop_low_quality
 from kithspark.llm.queries import packing_plan
+from kithspark.llm.storage import read_table, settle
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import settle
+from kithspark.llm.storage import settle
 from kithspark.plans.scratch import measured
 
 # Each level lets about one key in 2 ** PROBES through by mistake, so that few levels are needed.
@@ -22,6 +22,10 @@ PROBES = 6
 BITS_PER_KEY = PROBES / math.log(2)
 
 
+def _cells_for(n_keys: int) -> int:
+    return math.ceil(n_keys * BITS_PER_KEY / 64)
+
+
 def _bit_places(key: Column, depth: int, n_cells: int) -> Column:
     seeds = range(depth * PROBES, (depth + 1) * PROBES)
     return F.array(*(F.pmod(F.xxhash64(F.lit(seed), key), F.lit(64 * n_cells)) for seed in seeds))
@@ -46,6 +50,11 @@ def _encode(keys: DataFrame, depth: int, n_cells: int) -> list[int]:
     return cells
 
 
+def bloom_filter(keys: DataFrame, n_keys: int, key: Column) -> Column:
+    """One level alone: true if ``key`` is among so many values of the column ``key``, and for few others."""
+    return _may_hold(key, 0, _encode(keys, 0, _cells_for(n_keys)))
+
+
 @dataclass(frozen=True)
 class Cascade:
     """The levels of a cascade, each a list of 64-bit cells."""
@@ -70,7 +79,7 @@ def build_cascade(universe: DataFrame, max_bytes: int) -> Cascade | None:
     held, others = universe.where("is_listed"), universe.where("NOT is_listed")
     levels = []
     while found["n"]:
-        depth, n_cells = len(levels), math.ceil(found["n"] * BITS_PER_KEY / 64)
+        depth, n_cells = len(levels), _cells_for(found["n"])
         if 8 * (sum(map(len, levels)) + n_cells) > max_bytes:
             return None
         levels.append(_encode(held, depth, n_cells))

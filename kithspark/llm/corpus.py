@@ -6,25 +6,20 @@ the columns that they need alone, so no other column can clash with theirs. Find
 copies, which get the same findings.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithspark.plans.scratch import materialize
+from kithspark.llm.bloom import bloom_filter
+from kithspark.llm.storage import settle
+from kithspark.plans.scratch import measured
 from kithspark.plans.skew import skew_join
-from kithspark.sources.tables import table_path
 
 KEY_TYPE = "struct<doc_id: bigint, digest: bigint>"
 NO_SPANS = "CAST(array() AS array<struct<start: bigint, end: bigint>>)"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table of a data folder, with all its columns."""
-    return spark.read.parquet(table_path(data_dir, name))
+# For so many findings, documents are screened with a Bloom filter of 8 MB at most before they are shuffled
+# to meet them. Fewer findings Spark sends to the documents, and more would let nearly all through.
+SCREENED_FINDINGS = range(10_000, 7_000_000)
 
 
 def doc_key() -> Column:
@@ -37,19 +32,29 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(doc_key(), "text")
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
-    """Join documents to findings with one row per ``doc_key``; the whole document is the struct ``doc``."""
-    return skew_join(docs.select(F.struct("*").alias("doc"), doc_key()), findings, "doc_key", how)
+def with_findings(docs: DataFrame, findings: DataFrame, how: str, on: str = "doc_key") -> DataFrame:
+    """Join documents, each as the struct ``doc``, to findings with a row per ``doc_key`` or ``doc_id``."""
+    key = doc_key() if on == "doc_key" else F.col(on).cast("long").alias(on)
+    rows = docs.select(F.struct("*").alias("doc"), key)
+    findings, found = measured(settle, findings, n=F.count("*"))
+    if found["n"] not in SCREENED_FINDINGS:
+        return skew_join(rows, findings, on, how)
+    doc_id = F.col("doc_key.doc_id" if on == "doc_key" else on)
+    may_match = bloom_filter(findings.select(doc_id.alias("key")), found["n"], doc_id)
+    joined = skew_join(rows.where(may_match), findings, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
 
 
 def only(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents with one of these ``doc_key`` values."""
-    return with_findings(docs, keys.select("doc_key").distinct(), "left_semi").select("doc.*")
+    """The documents with one of these distinct ``doc_key`` values."""
+    return with_findings(docs, keys.select("doc_key"), "left_semi").select("doc.*")
 
 
 def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents with none of these ``doc_key`` values."""
-    return with_findings(docs, keys.select("doc_key").distinct(), "left_anti").select("doc.*")
+    """The documents with none of these distinct ``doc_key`` values."""
+    return with_findings(docs, keys.select("doc_key"), "left_anti").select("doc.*")
 
 
 def with_text(joined: DataFrame, text: Column) -> DataFrame:
@@ -77,22 +82,3 @@ def merge_spans(spans: DataFrame) -> DataFrame:
         .groupBy("doc_key")
         .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
     )
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
-def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage and free the shuffle files that went into them.
-
-    The disk that a job needs is then that of its largest step, not of all its steps together.
-    """
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(rows)

@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import KEY_TYPE, keyed_texts, merge_spans, settle, with_findings, with_text
+from kithspark.llm.corpus import KEY_TYPE, keyed_texts, merge_spans, with_findings, with_text
+from kithspark.llm.storage import settle
 from kithspark.llm.words import chunks
 from kithspark.plans.skew import skew_join
 
@@ -170,7 +171,7 @@ def redact_secrets(docs: DataFrame, reach: int = 300, placeholder: str = "[REDAC
             results.append(text and placeholder.join(text[a:b] for a, b in zip(cuts[::2], cuts[1::2])))
         return pa.array(results, pa.string())
 
-    joined = with_findings(docs, settle(merge_spans(_reported(_scanned(docs), reach))), "left")
+    joined = with_findings(docs, merge_spans(_reported(_scanned(docs), reach)), "left")
     # Only texts with a finding are handed to Python.
     changed = redacted(F.expr("nvl2(spans, doc.text, NULL)"), "spans")
     return with_text(joined, F.coalesce(changed, "doc.text"))

@@ -21,7 +21,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import KEY_TYPE, NO_SPANS, keyed_texts, merge_spans, settle, without
+from kithspark.llm.corpus import KEY_TYPE, NO_SPANS, keyed_texts, merge_spans, without
+from kithspark.llm.storage import settle
 from kithspark.llm.words import ALPHANUMERIC, Words, chunks, ranges, run_starts, window_hashes
 from kithspark.plans.scratch import measured
 from kithspark.plans.skew import skew_join
@@ -159,4 +160,4 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents in which no window of the benchmark occurs."""
     _, hits, _ = _search(docs, benchmark, window)
-    return without(docs, settle(hits.select("doc_key").distinct()))
+    return without(docs, hits.select("doc_key").distinct())

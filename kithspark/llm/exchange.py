@@ -26,12 +26,16 @@ def packed_schema(*columns: str) -> str:
     return ", ".join(["shard int, hashes binary", *(f"{name}_base long, {name} binary" for name in columns)])
 
 
-def scatter(hashes: np.ndarray, n_shards: int, **columns: np.ndarray) -> pa.RecordBatch:
+def scatter(
+    hashes: np.ndarray, n_shards: int, by: np.ndarray | None = None, **columns: np.ndarray
+) -> pa.RecordBatch:
     """Pack hashes, and a 64-bit integer for each in every column, into one row per shard.
 
-    A column is stored as distances from its least value, in as few bytes as these need.
+    The shard follows from the hash, or from its number in ``by``. A column is stored as distances from
+    its least value, in as few bytes as these need.
     """
-    shards = (hashes % np.uint64(n_shards)).astype(np.min_scalar_type(n_shards))
+    shards = (hashes if by is None else by.view(np.uint64)) % np.uint64(n_shards)
+    shards = shards.astype(np.min_scalar_type(n_shards))
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))
 

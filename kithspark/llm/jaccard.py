@@ -26,8 +26,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.llm import shingles
-from kithspark.llm.corpus import KEY_TYPE, keyed_texts, only, settle
+from kithspark.llm.corpus import KEY_TYPE, keyed_texts, only
 from kithspark.llm.exchange import packed_schema, shard_count
+from kithspark.llm.storage import settle
 from kithspark.operators.graph.components import connected_components
 from kithspark.plans.parallel import shuffle_partitions
 from kithspark.plans.scratch import measured

@@ -12,8 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import settle
 from kithspark.llm.licence_templates import FALLBACK, TEMPLATES
+from kithspark.llm.storage import settle
 from kithspark.plans.skew import skew_join
 
 # A notice has one of these, in any case. Every template must have one too.

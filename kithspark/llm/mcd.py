@@ -13,15 +13,15 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import settle
+from kithspark.llm.storage import settle
 from kithspark.plans.scratch import measured
 from kithspark.plans.skew import skew_join
 
 # Points are summed in thin shells of distance instead of being sorted. The shell in which the
 # nearest half ends counts in part.
 SHELLS_PER_LOG_UNIT = 32
-# The steps end when no group's determinant falls by more than this share.
-TOLERANCE = 0.01
+# The steps end when no group's standard deviations shrink by more than this share on average.
+TOLERANCE = 0.005
 MAX_STEPS = 25
 
 
@@ -81,7 +81,7 @@ def _starts(points: DataFrame, floors: Sequence[float]) -> DataFrame:
 
 
 def _concentrate(points: DataFrame, estimates: DataFrame, floors: Sequence[float]) -> DataFrame:
-    """One step for every group and start; ``gain`` is how far the log determinant fell."""
+    """One step for every group and start; ``shrinkage`` is what it took off the standard deviations."""
     d = len(floors)
     moments = {f"m{i}": f"x[{i}]" for i in range(d)}
     moments |= {f"m{i}_{j}": f"x[{i}] * x[{j}]" for i, j in combinations_with_replacement(range(d), 2)}
@@ -111,7 +111,7 @@ def _concentrate(points: DataFrame, estimates: DataFrame, floors: Sequence[float
         f"{_array(f'm{i}' for i in range(d))} AS centre",
         "transform(swept.m, v -> -v) AS precision",
         "swept.log_det",
-        "log_det - swept.log_det AS gain",
+        f"(log_det - swept.log_det) / {2 * d} AS shrinkage",
     )
 
 
@@ -123,9 +123,9 @@ def robust_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     """
     estimates = settle(_starts(points, floors))
     for _ in range(MAX_STEPS):
-        step = _concentrate(points, estimates.drop("gain"), floors)
-        estimates, found = measured(settle, step, moving=F.count_if(F.col("gain") > TOLERANCE))
+        step = _concentrate(points, estimates.drop("shrinkage"), floors)
+        estimates, found = measured(settle, step, moving=F.count_if(F.col("shrinkage") > TOLERANCE))
         if not found["moving"]:
             break
     best = F.expr("min_by(struct(centre, precision), struct(round(log_det, 6), start)) AS best")
-    return settle(estimates.groupBy("group").agg(best).select("group", "best.*"))
+    return estimates.groupBy("group").agg(best).select("group", "best.*")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithspark.llm.corpus import settle
+from kithspark.llm.storage import settle
 from kithspark.llm.words import boundaries, run_starts
 from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.scratch import measured

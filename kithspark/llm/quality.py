@@ -7,8 +7,9 @@ text has none, and so fails the rules. A null id, language or source is a value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import doc_key, only, settle
+from kithspark.llm.corpus import doc_key, without
 from kithspark.llm.mcd import chi_square_quantile, robust_estimates, squared_distance
+from kithspark.llm.storage import settle
 from kithspark.plans.skew import skew_join
 
 MIN_WORDS = 20
@@ -126,4 +127,5 @@ def judge_quality(docs: DataFrame, confidence: float = 0.99999, min_group: int =
 
 def drop_low_quality(docs: DataFrame, confidence: float = 0.99999, min_group: int = 30) -> DataFrame:
     """The documents that :func:`judge_quality` keeps."""
-    return only(docs, judge_quality(docs, confidence, min_group).where("kept"))
+    rejected = judge_quality(docs, confidence, min_group).where("NOT kept")
+    return without(docs, rejected.select("doc_key").distinct())

@@ -8,13 +8,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import read_table
 from kithspark.llm.credentials import STRONG, find_secrets
 from kithspark.llm.decontamination import benchmark_overlap
 from kithspark.llm.jaccard import JaccardJoin
 from kithspark.llm.main_text import with_main_text
 from kithspark.llm.packing import pack
 from kithspark.llm.quality import judge_quality
+from kithspark.llm.storage import read_table
 from kithspark.llm.substrings import repeated_passages
 from kithspark.llm.tokens import token_pieces
 from kithspark.llm.toxicity import train_toxicity, with_toxicity

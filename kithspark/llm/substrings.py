@@ -19,16 +19,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import (
-    KEY_TYPE,
-    NO_SPANS,
-    keyed_texts,
-    merge_spans,
-    settle,
-    with_findings,
-    with_text,
-)
+from kithspark.llm.corpus import KEY_TYPE, NO_SPANS, doc_key, merge_spans, with_findings, with_text
 from kithspark.llm.exchange import SENDER_BYTES, gather, packed_schema, repeats, scatter, shard_count
+from kithspark.llm.storage import settle
 from kithspark.llm.words import (
     CHUNK_BYTES,
     VERBATIM,
@@ -74,12 +67,21 @@ def _index_windows(batches: Batches, window: int, block_words: int, n_shards: in
         )
 
 
-def _link_blocks(shard: pa.Table) -> pa.Table:
-    """Pair the block of every repeated window of a shard with the earliest block that has it."""
+def _distinct_links(*columns: np.ndarray) -> dict[str, np.ndarray]:
+    links = pa.table(list(columns), _LINK).group_by(_LINK, use_threads=False).aggregate([])
+    return {name: links[name].to_numpy() for name in _LINK}
+
+
+def _link_blocks(shard: pa.Table, n_shards: int) -> pa.Table:
+    """Pair the block of every repeated window of a shard with the earliest block that has it.
+
+    Two blocks that share a passage are paired in many shards, so the links travel on packed.
+    """
     hashes, ids, blocks = gather(shard, "doc_id", "block")
     later, earliest = repeats(hashes, ids, blocks)
-    links = pa.table([ids[later], blocks[later], ids[earliest], blocks[earliest]], _LINK)
-    return links.group_by(_LINK, use_threads=False).aggregate([])
+    links = _distinct_links(ids[later], blocks[later], ids[earliest], blocks[earliest])
+    own_block = mix(mix(links["doc_id"].view(np.uint64)) + links["block"].view(np.uint64))
+    return pa.table(scatter(own_block, n_shards, **links))
 
 
 def _cut_blocks(batches: Batches, window: int, block_words: int) -> Batches:
@@ -165,11 +167,14 @@ def _references(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     n_shards = shard_count(n_bytes / BYTES_PER_WORD, shuffle_partitions(texts.sparkSession))
     index = partial(_index_windows, window=window, block_words=block_words, n_shards=n_shards)
     return settle(
-        texts.select("doc_id", "text")
-        .mapInArrow(index, packed_schema("doc_id", "block"))
+        texts.mapInArrow(index, packed_schema("doc_id", "block"))
+        .groupBy("shard")
+        .applyInArrow(lambda shard: _link_blocks(shard, n_shards), packed_schema(*_LINK))
         .groupBy("shard")
-        .applyInArrow(_link_blocks, ", ".join(f"{name} long" for name in _LINK))
-        .distinct()
+        .applyInArrow(
+            lambda shard: pa.table(_distinct_links(*gather(shard, *_LINK)[1:])),
+            ", ".join(f"{name} long" for name in _LINK),
+        )
     )
 
 
@@ -181,11 +186,12 @@ def duplicate_factors(docs: DataFrame, window: int = 50, block_words: int = 256)
     """
     if window < 1 or block_words < 1:
         raise ValueError("window and block_words must be positive")
-    texts = keyed_texts(docs).select("*", "doc_key.doc_id").where("doc_id IS NOT NULL")
+    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text").where("doc_id IS NOT NULL")
     links = _references(texts, window, block_words)
     wanted = links.select(*_LINK[:2]).union(links.select(*_LINK[2:]))
     wanted = wanted.groupBy("doc_id").agg(F.collect_set("block").alias("blocks"))
-    blocks = skew_join(texts, wanted, "doc_id").mapInArrow(
+    wanted = with_findings(texts, wanted, "inner", on="doc_id").select("doc.*", "blocks")
+    blocks = wanted.select(doc_key(), "text", "blocks").mapInArrow(
         partial(_cut_blocks, window=window, block_words=block_words),
         f"doc_key {KEY_TYPE}, block long, text string",
     )
@@ -225,7 +231,7 @@ def _cut_out(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def _with_spans(docs: DataFrame, window: int, block_words: int) -> tuple[DataFrame, Column]:
-    spans = settle(merge_spans(duplicate_factors(docs, window, block_words)))
+    spans = merge_spans(duplicate_factors(docs, window, block_words))
     joined = with_findings(docs, spans, "left").withColumn("spans", F.expr(f"nvl(spans, {NO_SPANS})"))
     return joined, F.arrow_udf(_cut_out, "text string, n_words long")("doc.text", "spans")
 

@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithspark.llm.corpus import settle
+from kithspark.llm.storage import settle
 from kithspark.llm.text_classifier import Settings, TextClassifier
 from kithspark.llm.words import chunks
 from kithspark.plans.scratch import measured
