@@ -105,9 +105,9 @@ class JaccardJoin:
             docs.select("text")
             .mapInArrow(send, packed_schema("holder"))
             .groupBy("shard")
-            .applyInArrow(shingles.count_private, "set_key long, n_private long")
-            .groupBy("set_key")
-            .agg(F.sum("n_private").alias("n_private"))
+            .applyInArrow(lambda shard: shingles.count_private(shard, n_shards), packed_schema("n_private"))
+            .groupBy("shard")
+            .applyInArrow(shingles.sum_private, "set_key long, n_private long")
         )
         sets = self._members.where("size > 0").groupBy("set_key", "size")
         sets = sets.agg(F.min("doc_key").alias("doc_key")).join(private, "set_key", "left")

@@ -65,11 +65,18 @@ def scatter_leading(batches: Batches, length: int, share: float, n_shards: int)
         yield scatter(shingles, n_shards, holder=holders)
 
 
-def count_private(shard: pa.Table) -> pa.Table:
-    """How many n-grams of a shard are in one set alone: ``set_key`` and ``n_private``."""
+def count_private(shard: pa.Table, n_shards: int) -> pa.Table:
+    """Send every set, by its key, how many n-grams of a shard it holds alone."""
     _, holders = _one_holder_each(*gather(shard, "holder"))
     keys, counts = np.unique(holders[holders != SHARED], return_counts=True)
-    return pa.table({"set_key": keys, "n_private": counts})
+    return pa.table(scatter(keys.view(np.uint64), n_shards, n_private=counts))
+
+
+def sum_private(shard: pa.Table) -> pa.Table:
+    """``set_key`` and ``n_private``, summed over all shards of n-grams."""
+    keys, counts = gather(shard, "n_private")
+    keys, places = np.unique(keys.view(np.int64), return_inverse=True)
+    return pa.table({"set_key": keys, "n_private": np.bincount(places, counts).astype(np.int64)})
 
 
 def _one_holder_each(shingles: np.ndarray, holders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
