@@ -44,16 +44,17 @@ class JaccardJoin:
     def __init__(self, docs: DataFrame, length: int = 5, threshold: float = 0.8, n_fragments: int = 8):
         if length < 1 or n_fragments < 1 or not 0 < threshold <= 1:
             raise ValueError("length and n_fragments must be positive, and threshold in (0, 1]")
-        self._length, self._threshold, self._n_fragments = length, threshold, n_fragments
+        self._length, self._n_fragments = length, n_fragments
+        self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         # Sets link if overlap * whole >= part * (the sum of their sizes), which is exact in integers.
-        exact = Fraction(threshold).limit_denominator(1_000_000)
-        self._part, self._whole = exact.numerator, exact.numerator + exact.denominator
+        self._part, self._whole = self._threshold.numerator, sum(self._threshold.as_integer_ratio())
+        self._partitions = shuffle_partitions(docs.sparkSession)
 
         describe = partial(shingles.describe_sets, length=length)
         members = keyed_texts(docs).mapInArrow(describe, f"doc_key {KEY_TYPE}, set_key long, size long")
-        self._members, totals = measured(settle, members, n_shingles=F.expr("nvl(sum(size), 0)"))
-        self._sets = self._cut(docs, self._linkable(docs, totals["n_shingles"]))
-        self._holders = self._rare_holders()
+        self._members, n_shingles = _settle_and_sum(members, "size")
+        self._sets, n_shingles = _settle_and_sum(self._cut(docs, self._linkable(docs, n_shingles)), "size")
+        self._holders = self._rare_holders(n_shingles)
 
     def classes(self) -> DataFrame:
         """Per row: ``doc_key``, ``doc_id``, ``n_shingles`` and ``component_id``.
@@ -99,7 +100,7 @@ class JaccardJoin:
     def _linkable(self, docs: DataFrame, n_shingles: int) -> DataFrame:
         """One ``doc_key`` for each set that shares enough n-grams with other sets to have a link."""
         share = min(1.0, LEADING_MARGIN * (1 - self._threshold))
-        n_shards = shard_count(share * n_shingles, shuffle_partitions(docs.sparkSession))
+        n_shards = shard_count(share * n_shingles, self._partitions)
         send = partial(shingles.scatter_leading, length=self._length, share=share, n_shards=n_shards)
         private = (
             docs.select("text")
@@ -109,32 +110,40 @@ class JaccardJoin:
             .groupBy("shard")
             .applyInArrow(shingles.sum_private, "set_key long, n_private long")
         )
-        sets = self._members.where("size > 0").groupBy("set_key", "size")
-        sets = sets.agg(F.min("doc_key").alias("doc_key")).join(private, "set_key", "left")
-        return settle(sets.where(self._enough("size - nvl(n_private, 0)")).select("doc_key"))
-
-    def _enough(self, overlap: str) -> str:
-        """Whether a set could link with so large an overlap, at best with a subset of itself."""
-        return f"({overlap}) * {self._whole - self._part} >= size * {self._part}"
+        sets = self._members.where("size > 0").unionByName(private, allowMissingColumns=True)
+        sets = sets.groupBy("set_key").agg(*(F.min(c).alias(c) for c in ("doc_key", "size", "n_private")))
+        # At best, a set links with the set of just those n-grams that it shares.
+        enough = f"(size - nvl(n_private, 0)) * {self._threshold.denominator} >= size * {self._part}"
+        return sets.where(enough).select("doc_key")
 
     def _cut(self, docs: DataFrame, keys: DataFrame) -> DataFrame:
         texts = only(docs.select("doc_id", "text"), keys).select("text").distinct()
         cut = partial(shingles.cut_sets, length=self._length, n_fragments=self._n_fragments)
         schema = "set_key long, size long, segments array<array<long>>, signature array<long>"
-        return settle(texts.mapInArrow(cut, schema))
+        return texts.mapInArrow(cut, schema)
 
-    def _rare_holders(self) -> DataFrame:
-        """The n-grams that can be the rarest that a set shares with a partner.
+    def _rare_holders(self, n_shingles: int) -> DataFrame:
+        """Each set's rarest shared n-grams: ``shingle``, ``set_key``, ``size`` and ``reach``.
 
-        Their overlap then lies among the set's n-grams that are no rarer, which bounds the partner's
-        size by ``reach``.
+        Sets ask for their n-grams' counts in batches, so the commonest is asked for once per batch.
         """
-        postings = self._sets.selectExpr("set_key", "size", "explode(flatten(segments)) AS shingle")
-        shared = postings.groupBy("shingle").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-        no_rarer = F.expr("bigint(row_number() OVER (PARTITION BY set_key ORDER BY n_sets DESC, shingle))")
-        rare = skew_join(postings, shared, "shingle").withColumn("no_rarer", no_rarer)
-        reach = f"no_rarer * {self._whole} div {self._part} - size AS reach"
-        return settle(rare.where(self._enough("no_rarer")).selectExpr("shingle", "set_key", "size", reach))
+        n_shards = shard_count(n_shingles, self._partitions)
+        sets = self._sets.selectExpr("* EXCEPT (signature)", f"int(pmod(set_key, {n_shards})) AS batch")
+        answers = (
+            sets.groupBy("batch")
+            .applyInArrow(lambda t: shingles.scatter_counts(t, n_shards), packed_schema("n_sets", "batch"))
+            .groupBy("shard")
+            .applyInArrow(lambda t: shingles.answer_counts(t, n_shards), packed_schema("n_sets"))
+        )
+        threshold = self._threshold
+        return settle(
+            sets.groupBy("batch")
+            .cogroup(answers.groupBy("shard"))
+            .applyInArrow(
+                lambda own, counts: shingles.rare_shingles(own, counts, threshold),
+                "shingle long, set_key long, size long, reach long",
+            )
+        )
 
     def _pivot_pairs(self) -> DataFrame:
         """Each set with the pivots of its rare n-grams: the holders with the most overlap to spare."""
@@ -142,12 +151,12 @@ class JaccardJoin:
         pairs = skew_join(self._holders, self._holders.groupBy("shingle").agg(pivot), "shingle")
         return _distinct_pairs(pairs.where("size <= pivot.reach AND pivot.size <= reach"), "pivot.set_key")
 
-    def _pairs_across(self, components: DataFrame) -> DataFrame:
+    def _pairs_across(self, linked: DataFrame) -> DataFrame:
         """All pairs that may link and are not in one component yet.
 
         Of two such sets, at least one is outside the component of their n-gram's pivot.
         """
-        sets = self._sets.select("set_key").join(components, "set_key", "left")
+        sets = self._sets.select("set_key").join(linked, "set_key", "left")
         sets = sets.selectExpr("set_key", "nvl(component, set_key) AS component")
         holders = skew_join(self._holders, sets, "set_key")
         contested = holders.groupBy("shingle").agg(
@@ -205,12 +214,17 @@ def _components(links: DataFrame) -> DataFrame:
     return settle(components.selectExpr("user_id AS set_key", "component"))
 
 
+def _settle_and_sum(rows: DataFrame, amount: str) -> tuple[DataFrame, int]:
+    rows, found = measured(settle, rows, total=F.expr(f"nvl(sum({amount}), 0)"))
+    return rows, found["total"]
+
+
 def drop_near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each class of linked documents, that with the least id.
 
     Wordless texts link with nothing and stay, but a row that repeats stays once.
     """
     keys = JaccardJoin(docs, length, threshold).representatives()
-    keys, found = measured(settle, keys, repeated=F.count_if(F.col("n_rows") > 1))
+    keys, n_repeats = _settle_and_sum(keys, "n_rows - 1")
     kept = only(docs, keys)
-    return kept.dropDuplicates(["doc_id", "text"]) if found["repeated"] else kept
+    return kept.dropDuplicates(["doc_id", "text"]) if n_repeats else kept

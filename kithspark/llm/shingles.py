@@ -5,9 +5,11 @@ for its ``set_key``, a 64-bit hash of its n-grams.
 """
 
 from collections.abc import Iterator
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from kithspark.llm.exchange import SENDER_BYTES, gather, repeats, scatter
 from kithspark.llm.words import LOWER_CASE, Words, boundaries, chunks, mix, ranges, window_hashes
@@ -108,5 +110,52 @@ def cut_sets(batches: Batches, length: int, n_fragments: int) -> Batches:
         )
 
 
+def _shingles_of(sets: pa.Table) -> np.ndarray:
+    return pc.list_flatten(sets["segments"], recursive=True).to_numpy().view(np.uint64)
+
+
+def scatter_counts(sets: pa.Table, n_shards: int) -> pa.Table:
+    """Send each distinct n-gram of a ``batch`` of sets to its shard, with how many of them have it."""
+    shingles, counts = np.unique(_shingles_of(sets), return_counts=True)
+    batch = np.full(len(counts), sets["batch"][0].as_py())
+    return pa.table(scatter(shingles, n_shards, n_sets=counts, batch=batch))
+
+
+def answer_counts(shard: pa.Table, n_batches: int) -> pa.Table:
+    """Tell each batch how many sets have those of its n-grams that are in several."""
+    shingles, counts, batches = gather(shard, "n_sets", "batch")
+    later, earliest = repeats(shingles)
+    np.add.at(counts, earliest, counts[later])
+    counts[later] = counts[earliest]
+    shared = counts > 1
+    return pa.table(scatter(shingles[shared], n_batches, by=batches[shared], n_sets=counts[shared]))
+
+
+def rare_shingles(sets: pa.Table, answers: pa.Table, threshold: Fraction) -> pa.Table:
+    """The n-grams of a batch of sets that can be the rarest that a set shares with a partner.
+
+    Their overlap then lies among the set's n-grams that are no rarer, which bounds the partner's
+    size by ``reach``.
+    """
+    shared, counts = gather(answers, "n_sets")
+    shingles, sizes = _shingles_of(sets), sets["size"].to_numpy()
+    commonest_first = shared[np.lexsort([shared, -counts])]
+    ranks = pc.index_in(shingles, pa.array(commonest_first))
+    rows = np.repeat(np.arange(len(sets)), sizes)[ranks.is_valid().to_numpy(zero_copy_only=False)]
+    ranked = np.sort(rows << 32 | ranks.drop_null().to_numpy())
+    no_rarer = ranges(1, np.bincount(rows, minlength=len(sets)))
+    part, whole = threshold.numerator, threshold.denominator
+    rare = no_rarer * whole >= sizes[rows] * part
+    rows = rows[rare]
+    return pa.table(
+        {
+            "shingle": commonest_first[ranked[rare] & 0xFFFFFFFF].view(np.int64),
+            "set_key": sets["set_key"].take(rows),
+            "size": sizes[rows],
+            "reach": no_rarer[rare] * (part + whole) // part - sizes[rows],
+        }
+    )
+
+
 def _lists(values: np.ndarray | pa.Array, counts: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(boundaries(counts).astype(np.int32), values)
