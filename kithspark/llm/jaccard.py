@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.llm import shingles
+from kithspark.llm.components import components
 from kithspark.llm.corpus import KEY_TYPE, keyed_texts, only
 from kithspark.llm.exchange import packed_schema, shard_count
 from kithspark.llm.storage import settle
-from kithspark.operators.graph.components import connected_components
 from kithspark.plans.parallel import shuffle_partitions
 from kithspark.plans.scratch import measured
 from kithspark.plans.skew import fan_out_join, skew_join
@@ -84,12 +84,12 @@ class JaccardJoin:
         return links.selectExpr(*ends, "similarity"), skew_join(members, names, "set_key").drop("set_key")
 
     def _classified(self) -> DataFrame:
-        links = settle(self._verified(self._pivot_pairs()))
-        components = _components(links)
-        further, found = measured(settle, self._verified(self._pairs_across(components)), n=F.count("*"))
-        if found["n"]:
-            components = _components(links.union(further))
-        rows = skew_join(self._members, components, "set_key", "left").selectExpr(
+        links, n_links = _settle_and_sum(self._verified(self._pivot_pairs()), "1")
+        linked = components(links, n_links)
+        further, n_further = _settle_and_sum(self._verified(self._pairs_across(linked)), "1")
+        if n_further:
+            linked = components(links.union(further), n_links + n_further)
+        rows = skew_join(self._members, linked, "set_key", "left").selectExpr(
             "doc_key",
             "doc_key.doc_id",
             "size AS n_shingles",
@@ -209,11 +209,6 @@ def _distinct_pairs(rows: DataFrame, other: str) -> DataFrame:
     return pairs.where("a != b").distinct()
 
 
-def _components(links: DataFrame) -> DataFrame:
-    components = connected_components(links.selectExpr("a AS follower", "b AS followee"))
-    return settle(components.selectExpr("user_id AS set_key", "component"))
-
-
 def _settle_and_sum(rows: DataFrame, amount: str) -> tuple[DataFrame, int]:
     rows, found = measured(settle, rows, total=F.expr(f"nvl(sum({amount}), 0)"))
     return rows, found["total"]
