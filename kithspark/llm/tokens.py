@@ -1,21 +1,23 @@
 """Turning documents into pieces of token ids with a ready-made tokenizer."""
 
+import os
 from collections.abc import Iterator
 from functools import partial
-from itertools import chain, pairwise
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from kithspark.llm.words import chunks, ranges
+from kithspark.llm.words import VERBATIM, Words, chunks, ranges
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 1_500_000
 WORDS_PER_CALL = 200
 # A rare word that is put between new words, to tell their ids apart after one call for many.
 MARKER = "^"
@@ -27,6 +29,8 @@ class Encoder:
     """Encodes texts to ids, as bytes. If the tokenizer drops white space, each word is encoded once."""
 
     def __init__(self, definition: str):
+        # Spark runs a task on every core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -35,23 +39,28 @@ class Encoder:
         self._by_word = len(self._marker) == 1 and np.array_equal(by_word, self._ids(PROBE))
         self._known: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text."""
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text; none for a null."""
         if not self._by_word:
-            return [self._ids(text.decode()).tobytes() for text in texts]
+            return [self._ids(text or "").tobytes() for text in texts.to_pylist()]
         if len(self._known) > MAX_CACHED_WORDS:
             self._known.clear()
-        split = [text.split() for text in texts]
-        new = list(set(chain.from_iterable(split)).difference(self._known))
+        words = Words(texts, VERBATIM)
+        places, distinct = words.encoded()
+        distinct = np.array(distinct.cast(pa.large_binary()))
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        new = np.flatnonzero(np.equal(ids, None))
         for at in range(0, len(new), WORDS_PER_CALL):
-            words = new[at : at + WORDS_PER_CALL]
-            self._known.update(zip(words, self._encode_words(words), strict=True))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+            some = new[at : at + WORDS_PER_CALL]
+            ids[some] = self._encode_words(distinct[some])
+            self._known.update(zip(distinct[some], ids[some]))
+        per_text = pa.LargeListArray.from_arrays(words.first, pa.array(ids, pa.binary()).take(places))
+        return pc.binary_join(per_text, b"").to_pylist()
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: np.ndarray) -> list[bytes]:
         ids = self._ids(f" {MARKER} ".encode().join(words).decode())
         markers = (np.flatnonzero(ids == self._marker) * ID_BYTES).tolist()
         if len(markers) != len(words) - 1:
@@ -60,13 +69,19 @@ class Encoder:
         return [data[a + ID_BYTES : b] for a, b in pairwise([-ID_BYTES, *markers, len(data)])]
 
 
+def _encoder_of_worker(shared: Broadcast) -> Encoder:
+    """A worker keeps a broadcast value from one task to the next, and with it the words it has learned."""
+    if "encoder" not in shared.value:
+        shared.value["encoder"] = Encoder(shared.value["definition"])
+    return shared.value["encoder"]
+
+
 def _cut_pieces(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, end_id: int, capacity: int
+    batches: Iterator[pa.RecordBatch], shared: Broadcast, end_id: int, capacity: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, end, step = Encoder(definition.value), end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
+    end, step = end_id.to_bytes(ID_BYTES, "little"), capacity * ID_BYTES
     for chunk in chunks(batches):
-        texts = chunk["text"].fill_null("").cast(pa.large_binary()).to_pylist()
-        encoded = [ids + end for ids in encoder.encode(texts)]
+        encoded = [ids + end for ids in _encoder_of_worker(shared).encode(chunk["text"])]
         sizes = np.array([len(ids) for ids in encoded]) // ID_BYTES
         counts = -(-sizes // capacity)
         rows, starts = np.repeat(np.arange(len(chunk)), counts), ranges(0, counts) * capacity
@@ -92,8 +107,9 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     """
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
-        partial(_cut_pieces, definition=definition, end_id=end_id, capacity=capacity),
+        partial(_cut_pieces, shared=shared, end_id=end_id, capacity=capacity),
         "doc_id long, start long, length long, doc_tokens long, ids binary",
     )
