@@ -80,8 +80,13 @@ def _link_blocks(shard: pa.Table, n_shards: int) -> pa.Table:
     hashes, ids, blocks = gather(shard, "doc_id", "block")
     later, earliest = repeats(hashes, ids, blocks)
     links = _distinct_links(ids[later], blocks[later], ids[earliest], blocks[earliest])
-    own_block = mix(mix(links["doc_id"].view(np.uint64)) + links["block"].view(np.uint64))
-    return pa.table(scatter(own_block, n_shards, **links))
+    ids = links.pop("doc_id").view(np.uint64)
+    return pa.table(scatter(ids, n_shards, by=mix(ids) + links["block"].view(np.uint64), **links))
+
+
+def _unpack_links(shard: pa.Table) -> pa.Table:
+    ids, *others = gather(shard, *_LINK[1:])
+    return pa.table(_distinct_links(ids.view(np.int64), *others))
 
 
 def _cut_blocks(batches: Batches, window: int, block_words: int) -> Batches:
@@ -169,12 +174,9 @@ def _references(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     return settle(
         texts.mapInArrow(index, packed_schema("doc_id", "block"))
         .groupBy("shard")
-        .applyInArrow(lambda shard: _link_blocks(shard, n_shards), packed_schema(*_LINK))
+        .applyInArrow(lambda shard: _link_blocks(shard, n_shards), packed_schema(*_LINK[1:]))
         .groupBy("shard")
-        .applyInArrow(
-            lambda shard: pa.table(_distinct_links(*gather(shard, *_LINK)[1:])),
-            ", ".join(f"{name} long" for name in _LINK),
-        )
+        .applyInArrow(_unpack_links, ", ".join(f"{name} long" for name in _LINK))
     )
 
 
