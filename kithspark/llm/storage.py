@@ -1,6 +1,6 @@
 """Reading the corpus tables, and keeping intermediate results on shared storage."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from kithspark.plans.scratch import materialize
 from kithspark.sources.tables import table_path
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_WHILE_SETTLING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Texts are worked on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,13 +21,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name) for name in values}
     try:
+        for name, value in values.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -31,5 +37,5 @@ def settle(rows: DataFrame) -> DataFrame:
 
     The disk that a job needs is then that of its largest step, not of all its steps together.
     """
-    with _setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+    with _settings(rows.sparkSession, _WHILE_SETTLING):
         return materialize(rows)
