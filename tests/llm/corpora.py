@@ -9,7 +9,7 @@ from kithspark.plans.small import small_frame
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 # Names that the operators use for columns of their own.
-CLASHING = ("doc", "doc_key", "spans", "size", "start", "words", "x", "kept", "shard", "key", "_lookup_doc_key")
+CLASHING = "doc doc_key spans size start words x kept shard key _lookup_doc_key".split()
 
 _SYLLABLES = "ba de fi go hu ka le mi no pu ra se ti vo wé zü".split()
 
@@ -37,8 +37,9 @@ def odd_texts() -> list[tuple]:
     chance = random.Random(5)
     originals = [prose(chance, chance.choice([30, 80, 150, 400])) for _ in range(40)]
     passage = prose(chance, 60)
-    texts = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "one two three", "One two  three", "É é", "a\xa0b\x00c d"]
-    texts += ["a " * 700, "a b c " * 90, "🌿 " * 25 + "x" * 3000, *originals, *originals[:4], originals[0].upper()]
+    texts = [None, "", " \t\r\n\x0b\x0c", "one", "ONE", "one two three", "One two  three", "É é"]
+    texts += ["a\xa0b\x00c d", "a " * 700, "a b c " * 90, "🌿 " * 25 + "x" * 3000]
+    texts += [*originals, *originals[:4], originals[0].upper()]
     texts += [edited(chance, text, chance.randint(1, 6)) for text in originals[:10] for _ in range(3)]
     texts += [f"{prose(chance, 25)} {passage}\n{prose(chance, n)}" for n in (0, 1, 300)]
     texts += [f"{prose(chance, 30_000)}\n{passage}\n{passage}\n \n \n{originals[20]}"]

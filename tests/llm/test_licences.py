@@ -63,7 +63,7 @@ def test_cosines_are_those_of_dense_vectors(spark):
     templates = [(name, text.lower()) for name, texts in TEMPLATES.items() for text in texts]
     assert all(any(cue in text for cue in CUES) for _, text in templates)
     notices = [f"note: {text} thanks, thanks" for _, text in templates]
-    found = sorted(match_notices(small_frame(spark, list(enumerate(notices)), "notice int, text string")).collect())
-    for row, notice, (name, text) in zip(found, notices, templates, strict=True):
+    found = match_notices(small_frame(spark, list(enumerate(notices)), "notice int, text string")).collect()
+    for row, notice, (name, text) in zip(sorted(found), notices, templates, strict=True):
         cosine = sum(weight * unit(notice)[term] for term, weight in unit(text).items())
         assert (row.licence, row.cosine) == (name, pytest.approx(cosine, abs=1e-6))

@@ -47,7 +47,7 @@ def test_blocks_white_space_and_character_references(page, text):
 
 
 @settings(deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from(["<", ">", "</", "p", "a href", "nav", "![", "!--", "&#", " ", "x", "'", "="])))
+@given(st.lists(st.sampled_from([*"<>p x'=", "</", "a href", "nav", "![", "!--", "&#"])))
 def test_broken_markup_gives_tidy_lines(parts):
     text = extract("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
