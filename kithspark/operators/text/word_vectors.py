@@ -5,37 +5,33 @@ from pyspark.sql import functions as F
 
 from kithspark.operators.text.phrases import nearby_pairs, word_counts
 from kithspark.operators.text.suggestions import TOP
-from kithspark.operators.vectors import factorize, nearest_neighbours, unit_length
+from kithspark.operators.vectors.factorization import factorize
+from kithspark.operators.vectors.search import best_matches
 from kithspark.plans.scratch import materialize_all
 from kithspark.plans.skew import skew_join
 
-VECTOR_SIZE = 16
-# A word that is used less often gives too little evidence for a vector.
-MIN_COUNT = 5
 
+def word_vectors(lines: DataFrame, size: int = 16, reach: int = 2, iterations: int = 3) -> DataFrame:
+    """A ``vector`` of length 1 for every ``word`` that has another beside it in some line, however rare.
 
-def word_vectors(
-    lines: DataFrame, size: int = VECTOR_SIZE, min_count: int = MIN_COUNT, reach: int = 2, iterations: int = 4
-) -> DataFrame:
-    """A ``vector`` of length 1 for each ``word`` that is used at least ``min_count`` times.
-
-    The vectors factorize the positive pointwise mutual information of words at most ``reach``
-    apart, which is what word2vec does implicitly (Levy and Goldberg, 2014). Spark's own
-    ``Word2Vec`` keeps the whole vocabulary in every process; here it stays distributed.
+    The vectors factorize the pointwise mutual information of words at most ``reach`` apart, which is
+    what word2vec does implicitly (Levy and Goldberg, 2014); it is softened so as to stay positive.
+    Spark's own ``Word2Vec`` keeps the whole vocabulary in every process; here it stays distributed.
     """
     pairs, counts = materialize_all(nearby_pairs(lines, reach), word_counts(lines))
-    vocabulary = counts.where(F.col("n") >= min_count)
     # How often two words would be near each other by chance, per pair of their occurrences.
     by_chance = pairs.select(F.sum("n")).scalar() / F.pow(counts.select(F.sum("n")).scalar(), 2)
     for side in ("word", "neighbour"):
-        pairs = skew_join(pairs, vocabulary.toDF(side, f"{side}_n"), side)
-    information = F.log(F.col("n") / (by_chance * F.col("word_n") * F.col("neighbour_n")))
+        pairs = skew_join(pairs, counts.toDF(side, f"{side}_n"), side)
+    information = F.log1p(F.col("n") / (by_chance * F.col("word_n") * F.col("neighbour_n")))
     entries = pairs.select("word", "neighbour", information).toDF("row", "column", "weight")
-    vectors, _ = factorize(entries.where("weight > 0"), size, iterations, confidence=4.0)
-    return vectors.select(F.col("row").alias("word"), unit_length("vector", size).alias("vector"))
+    _, vectors = factorize(entries, size, iterations, confidence=4.0)
+    length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)), 1e-300)"
+    unit = f"zip_with(vector, array_repeat({length}, {size}), (x, length) -> float(x / length))"
+    return vectors.selectExpr("column AS word", f"{unit} AS vector")
 
 
-def related_words(vectors: DataFrame, size: int = VECTOR_SIZE, top: int = TOP) -> DataFrame:
+def related_words(vectors: DataFrame, top: int = TOP) -> DataFrame:
     """Each ``word``'s nearest others by cosine: ``pos``, ``suggestion``, ``similarity``."""
-    nearest = nearest_neighbours(vectors.toDF("id", "vector"), size, top)
-    return nearest.selectExpr("id AS word", "pos", "neighbour AS suggestion", "similarity")
+    nearest = best_matches(vectors, vectors, vectors.select("word", "word"), top)
+    return nearest.selectExpr("query AS word", "pos", "item AS suggestion", "score AS similarity")
