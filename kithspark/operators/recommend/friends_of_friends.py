@@ -12,17 +12,23 @@ from pyspark.sql import functions as F
 
 from kithspark.functions.values import exact_id
 from kithspark.operators.graph.degrees import in_degrees
+from kithspark.operators.graph.edges import counted_edges
 from kithspark.operators.graph.pagerank import RANK_DECIMALS
 from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed, only_new, popular_offers
 from kithspark.plans.ordering import leading_rows, number_rows, top_per_key
 from kithspark.plans.parallel import concurrently
-from kithspark.plans.scratch import materialize
+from kithspark.plans.scratch import checkpoint, materialize, measured
 from kithspark.plans.skew import busy_keys, grid_join, hot_keys, salted, skew_join
 
-# A hub is a much followed user who also follows more than this many. The paths through the
-# largest hubs are counted without being listed; those through all other users are listed.
+# A hub is a much followed user who also follows more than this many. Paths through hubs can be
+# counted once for all users who follow the same hubs, instead of being listed for each.
 HUB_FOLLOWEES = 500
-MAX_HUBS = 32
+# What a path costs then, next to a listed one: one that is counted for a group, and any other path of
+# the group's members, which has to be joined to the group's counts.
+GROUP_PATH_COST = 6
+MEMBER_PATH_COST = 3
+# Up to this depth Spark cuts a ranking in every task, before the shuffle.
+SHALLOW_DEPTH = 1000
 
 
 def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -34,10 +40,13 @@ def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
+def _widths(second: DataFrame) -> DataFrame:
+    return second.groupBy("via").agg(F.count("*").alias("width"))
+
+
 def _find_skew(first: DataFrame, second: DataFrame) -> list[DataFrame | None]:
     """The busy middle users, for :func:`grid_join`, and the hot users: those with many steps and paths."""
-    widths = second.groupBy("via").agg(F.count("*").alias("width"))
-    loads = skew_join(first, widths, "via", "left").selectExpr("user_id", "1 + nvl(width, 0) AS load")
+    loads = skew_join(first, _widths(second), "via", "left").withColumn("load", F.expr("1 + nvl(width, 0)"))
     return concurrently(
         first.sparkSession,
         lambda: busy_keys(first, second, "via"),
@@ -67,8 +76,54 @@ def path_counts(edges: DataFrame) -> DataFrame:
     )
 
 
+def _hubs_worth_grouping(first: DataFrame, second: DataFrame, busy: DataFrame) -> DataFrame | None:
+    """The hubs (``via``) that it saves most work to group users by; None if listing all paths is cheapest.
+
+    Every further hub makes the groups smaller, until everyone has a group of their own and nothing is
+    saved. So the work is counted beforehand for the largest hub, the largest two, four and so on.
+    """
+    tier = F.expr("ceil(log2(row_number() OVER (PARTITION BY 0 ORDER BY n_pairs DESC, via))) AS tier")
+    wide = busy.where(F.col("n_right") > HUB_FOLLOWEES).select("via", tier)
+    wide, found = measured(checkpoint, wide, last_tier=F.max("tier"))
+    if found["last_tier"] is None:
+        return None
+    groupings = [
+        f"struct(bit_xor(if(tier <= {last}, xxhash64(via, ways_in), NULL)) AS own_hubs, "
+        f"sum(if(tier <= {last}, width, NULL)) AS hub_paths, sum(width) AS paths)"
+        for last in range(found["last_tier"] + 1)
+    ]
+    saved = f"sum(paths - {MEMBER_PATH_COST}D * (paths - hub_paths)) - {GROUP_PATH_COST}D * max(hub_paths)"
+    best = (
+        skew_join(first, _widths(second), "via")
+        .join(F.broadcast(wide), "via", "left")
+        .groupBy("user_id")
+        .agg(F.expr(f"array({', '.join(groupings)}) AS groupings"))
+        .selectExpr("posexplode(groupings) AS (tier, grouping)")
+        .select("tier", "grouping.*")
+        .where("own_hubs IS NOT NULL")
+        .groupBy("tier", "own_hubs")
+        .agg(F.expr(f"{saved} AS saved"))
+        .groupBy("tier")
+        .agg(F.sum("saved").alias("saved"))
+        .where("saved > 0")
+        .orderBy(F.desc("saved"), "tier")
+        .first()
+    )
+    return None if best is None else wide.where(F.col("tier") <= best.tier).select("via")
+
+
+def _heads(shared: DataFrame, groups: DataFrame, greatest_depth: int) -> DataFrame:
+    """Number each group's candidates in ``pos``, about as far as its members read."""
+    order = [F.desc("hub_paths"), F.desc("merit"), "candidate"]
+    if greatest_depth <= SHALLOW_DEPTH:
+        return top_per_key(shared, "hubs", order, greatest_depth)
+    deep = groups.where(F.col("depth") > SHALLOW_DEPTH).select("hubs")
+    shallow = top_per_key(skew_join(shared, deep, "hubs", "left_anti"), "hubs", order, SHALLOW_DEPTH)
+    return shallow.unionByName(number_rows(skew_join(shared, deep, "hubs", "left_semi"), "hubs", order))
+
+
 def _paths_past_hubs(
-    first: DataFrame, second: DataFrame, busy: DataFrame, hubs: list[int], top: int
+    first: DataFrame, second: DataFrame, busy: DataFrame, hubs: DataFrame, top: int
 ) -> DataFrame:
     """The paths to every candidate who can make a user's list, without listing those through hubs.
 
@@ -77,23 +132,28 @@ def _paths_past_hubs(
     the head of that ranking: beyond ``depth``, enough others that the user does not follow
     already have at least as many paths.
     """
-    is_hub = F.col("via").isin(hubs)
-    own_hubs = F.sort_array(F.collect_list(F.when(is_hub, F.struct("via", "ways_in"))))
-    members = first.groupBy("user_id").agg(own_hubs.alias("hubs"), (F.count("*") + top + 1).alias("depth"))
-    members = materialize(members.where("size(hubs) > 0"))
-    groups = members.select("hubs").distinct().select("hubs", F.inline("hubs"))
-    hub_steps = second.where(is_hub)
-    shared = (
-        _paths(groups, hub_steps, busy_keys(groups, hub_steps, "via"))
+    hubs = F.broadcast(hubs)
+    own_hubs = F.sort_array(F.collect_list(F.when(F.col("is_hub"), F.struct("via", "ways_in"))))
+    members = (
+        first.join(hubs.withColumn("is_hub", F.lit(True)), "via", "left")
+        .groupBy("user_id")
+        .agg(own_hubs.alias("hubs"), (F.count("*") + top + 1).alias("depth"))
+    )
+    members, found = measured(materialize, members.where("size(hubs) > 0"), depth=F.max("depth"))
+    groups = members.groupBy("hubs").agg(F.max("depth").alias("depth"))
+    group_steps, hub_steps = groups.select("hubs", F.inline("hubs")), second.join(hubs, "via", "left_semi")
+    shared = materialize(
+        _paths(group_steps, hub_steps, busy_keys(group_steps, hub_steps, "via"))
         .groupBy("hubs", "candidate", "merit")
         .agg(F.sum("paths").alias("hub_paths"))
     )
-    shared = materialize(number_rows(shared, "hubs", [F.desc("hub_paths"), F.desc("merit"), "candidate"]))
+    heads = leading_rows(members, _heads(shared, groups, found["depth"]), "hubs")
 
-    first, second = skew_join(first.where(~is_hub), members, "user_id", "left"), second.where(~is_hub)
+    first = skew_join(first.join(hubs, "via", "left_anti"), members, "user_id", "left")
+    second = second.join(hubs, "via", "left_anti")
     contenders = (
         _paths(first.where("hubs IS NOT NULL"), second, busy)
-        .unionByName(leading_rows(members, shared, "hubs"), allowMissingColumns=True)
+        .unionByName(heads, allowMissingColumns=True)
         .groupBy(*OFFER, "merit", "hubs")
         .agg(F.sum("paths").alias("paths"))
     )
@@ -125,31 +185,50 @@ def top_candidates(
         second = skew_join(second, candidates.select("candidate", "merit"), "candidate")
 
     busy, hot = _find_skew(first, second)
-    hubs = []
-    if busy is not None:
-        wide = busy.where(F.col("n_right") > HUB_FOLLOWEES).orderBy(F.desc("n_pairs"))
-        hubs = [row.via for row in wide.take(MAX_HUBS)]
-    paths = _paths_past_hubs(first, second, busy, hubs, top) if hubs else _paths(first, second, busy)
+    hubs = None if busy is None else _hubs_worth_grouping(first, second, busy)
+    paths = _paths(first, second, busy) if hubs is None else _paths_past_hubs(first, second, busy, hubs, top)
     return best_new(paths, first.selectExpr("user_id", "via AS candidate"), "paths", top, hot)
 
 
+def within_two_steps(follows: DataFrame, users: DataFrame) -> DataFrame:
+    """The rows of ``follows`` that the paths of these materialized ``user_id`` values run along.
+
+    The ids to keep are written out, so that Spark filters the scan with them wherever they are few.
+    """
+    users = users.selectExpr("user_id AS follower")
+    middle = skew_join(follows, users, "follower", "left_semi").select("followee")
+    return skew_join(follows, materialize(users.union(middle).distinct()), "follower", "left_semi")
+
+
+def paths_to(offers: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``paths`` of just these distinct pairs of ``user_id`` and ``candidate``, where there are any."""
+    first, second = _steps(edges)
+    second = skew_join(second, offers.select("candidate").distinct(), "candidate", "left_semi")
+    links = skew_join(skew_join(first, offers, "user_id"), second, ["via", "candidate"])
+    return links.groupBy(*OFFER).agg(F.expr("sum(ways_in * ways_out) AS paths"))
+
+
 def with_profiles(best: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add each candidate's profile. One without an account is dropped and nobody moves up."""
     return skew_join(best, profiles.withColumnRenamed("user_id", "candidate"), "candidate")
 
 
 def requested_recommendations(
-    ids: DataFrame, edges: DataFrame, profiles: DataFrame, top: int = TOP
+    ids: DataFrame, follows: DataFrame, profiles: DataFrame, top: int = TOP
 ) -> DataFrame:
-    """For each ``id_param``, the ``candidates`` and their profiles (``recommendation``) as arrays."""
-    users = ids.withColumn("user_id", exact_id(F.col("id_param")))
+    """For each ``id_param``, the ``candidates`` and their profiles (``recommendation``) as arrays.
+
+    ``follows`` are raw rows. Only those within two steps of the users asked for are shuffled.
+    """
+    users = materialize(ids.withColumn("user_id", exact_id(F.col("id_param"))))
+    edges = materialize(counted_edges(within_two_steps(follows, users)))
     entry = F.struct("pos", "candidate", F.struct("name", "profile").alias("person"))
     lists = (
         with_profiles(top_candidates(edges, top, users), profiles)
         .groupBy(F.expr("string(user_id) AS id_param"))
         .agg(F.sort_array(F.collect_list(entry)).alias("best"))
     )
-    return ids.join(lists, "id_param", "left").selectExpr(
+    return users.join(lists, "id_param", "left").selectExpr(
         "id_param",
         "nvl(best.candidate, array()) AS candidates",
         "nvl(best.person, array()) AS recommendation",

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithspark.operators.graph.degrees import out_degrees
 from kithspark.operators.graph.edges import PAIR, complete_rows, distinct_edges
-from kithspark.operators.recommend.friends_of_friends import top_candidates
-from kithspark.plans.scratch import materialize
+from kithspark.operators.recommend.friends_of_friends import paths_to, top_candidates, within_two_steps
+from kithspark.operators.recommend.offers import OFFER, TOP, only_new
+from kithspark.plans.ordering import top_per_key
+from kithspark.plans.scratch import materialize, materialize_all
 from kithspark.plans.skew import skew_join
 from kithspark.streaming.job import StreamJob
 
@@ -86,18 +89,46 @@ class FollowBacks(StreamJob):
 class Recommendations(StreamJob):
     """Every user's top friends of friends.
 
-    A new follow changes the lists of only its follower and of those who follow them.
+    A new follow gives its follower new paths to anyone, so their list is worked out afresh. Those who
+    follow that follower gain paths to just one candidate, and no other count of theirs changes: that
+    candidate is counted again and merged into their stored list. Only lists that differ are written.
     """
 
     source = "follow_edges"
     schema = "user_id bigint, pos bigint, candidate bigint, paths bigint"
     key = ("user_id",)
+    # For a user with more candidates than this to count again, a fresh list is less work.
+    max_recounts = 32
 
     def apply(self, batch: DataFrame, label: str) -> None:
         table = self.table("edges", EDGES)
         unseen = table.append_new(distinct_edges(batch, self_follows=False), PAIR, label)
         edges = table.read()
-        active = unseen.select("follower").distinct()
-        upstream = skew_join(edges, active.toDF("followee"), "followee", "left_semi").select("follower")
-        affected = materialize(active.union(upstream).distinct().toDF("user_id"))
-        self.result.upsert(top_candidates(edges, users=affected), label, clear=affected)
+        active = materialize(out_degrees(unseen).toDF("followee", "n_new"))
+        upstream = materialize(skew_join(edges, active, "followee").toDF("user_id", "via", "n_new"))
+        affected = materialize(
+            upstream.select("user_id", "n_new")
+            .union(active.select("followee", F.lit(self.max_recounts + 1)))
+            .groupBy("user_id")
+            .agg((F.sum("n_new") > self.max_recounts).alias("afresh"))
+        )
+        renewed, updated = (affected.where(which).select("user_id") for which in ("afresh", "NOT afresh"))
+        touched = skew_join(skew_join(upstream, updated, "user_id"), unseen.toDF("via", "candidate"), "via")
+        stored, nearby, touched = materialize_all(
+            self.result.read(matching=affected),
+            within_two_steps(edges, renewed),
+            touched.select(*OFFER).distinct(),
+        )
+        fresh = top_candidates(nearby, users=renewed)
+        lists = materialize(fresh.unionByName(_merged(stored.join(updated, "user_id"), touched, edges)))
+        differing = lists.unionByName(stored).groupBy(lists.columns).count().where("count = 1")
+        changed = materialize(differing.select("user_id").distinct())
+        self.result.upsert(lists.join(changed, "user_id"), label, clear=changed)
+
+
+def _merged(stored: DataFrame, touched: DataFrame, edges: DataFrame) -> DataFrame:
+    """Stored lists after the touched pairs of user and candidate were counted again."""
+    own_edges = skew_join(edges, touched.selectExpr("user_id AS follower"), "follower", "left_semi")
+    counts = stored.drop("pos").unionByName(paths_to(only_new(touched, own_edges), edges))
+    latest = counts.groupBy(*OFFER).agg(F.max("paths").alias("paths"))
+    return top_per_key(latest, "user_id", [F.desc("paths"), "candidate"], TOP)

@@ -44,6 +44,27 @@ def distances(lists: dict, source) -> dict:
     return found
 
 
+def friends_of_friends(edges, top: int = 10) -> list[tuple]:
+    lists, rows = neighbours(edges), []
+    for user in list(lists):
+        paths = Counter(other for via in lists[user] for other in lists[via] - lists[user] - {user})
+        best = sorted(paths, key=lambda other: (-paths[other], other))[:top]
+        rows += [(user, pos + 1, other, paths[other]) for pos, other in enumerate(best)]
+    return rows
+
+
+def cores(edges) -> list[tuple]:
+    lists = neighbours({(a, b) for a, b in set(edges) | reverse(edges) if a != b})
+    core, numbers, k = set(lists), {}, 1
+    while core:
+        if weak := {user for user in core if len(lists[user] & core) < k}:
+            core -= weak
+        else:
+            numbers |= dict.fromkeys(core, (k, len(core)))
+            k += 1
+    return [(user, len(lists[user]), *numbers[user]) for user in lists]
+
+
 def transitions(edges) -> np.ndarray:
     """The chance of stepping from each user to each other, in the order of :func:`users`."""
     index = {user: number for number, user in enumerate(users(edges))}

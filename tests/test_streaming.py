@@ -12,9 +12,9 @@ from kithspark.queries import streams
 from kithspark.sinks.table import Table
 from kithspark.sources.tables import load, read_stream
 from kithspark.streaming.follows import FollowerCounts, Recommendations
-from tests import odd_tables
+from tests import brute_force, odd_tables
 from tests.compare import assert_matches_sql
-from tests.helpers import Stop, bag, stored_text
+from tests.helpers import Stop, bag, edges_of, stored_text
 
 RESULTS = {
     "phrase-counts": streams.STREAM_NGRAM_COUNTS_SQL,
@@ -89,6 +89,17 @@ def test_a_running_job_removes_a_list_that_has_become_empty(spark, tmp_path):
         query.stop()
 
 
+def test_one_follow_rewrites_only_the_lists_that_it_changes(spark, tmp_path):
+    """Users 100 to 119 all follow 7. Only 100 has a second path to 50, and 101 follows 50 already."""
+    edges = {*((user, 7) for user in range(100, 120)), *((7, user) for user in range(20, 32))}
+    edges |= {(100, 8), (8, 50), (101, 8), (101, 50)}
+    job = Recommendations(spark, str(tmp_path))
+    job.apply(edges_of(spark, edges), "batch0")
+    job.apply(edges_of(spark, [(7, 50), (7, 20)]), "batch1")
+    assert bag(job.result.read()) == bag(brute_force.friends_of_friends(edges | {(7, 50)}))
+    assert {row.user_id for row in spark.read.parquet(f"{job.result.folder}/*batch1").collect()} == {100}
+
+
 def test_a_file_counts_however_old_its_date_is(spark, tmp_path):
     job, now = FollowerCounts(spark, str(tmp_path / "job")), datetime(2025, 1, 1)
     (tmp_path / "inbox").mkdir()
