@@ -1,92 +1,167 @@
-"""Accounts with overlapping followers, by exact Jaccard similarity."""
+"""Accounts with overlapping followers, by exact Jaccard similarity.
+
+Someone who follows n accounts links n squared pairs of them. The pairs of ordinary followers are listed.
+Mass followers are not expanded: each account carries them as a bit mask, and a pair that shares nothing
+else is looked for only where it could beat the similarity that an account is already known to reach.
+
+What stays quadratic are comparisons, not rows, among very many accounts of about the same size whose
+followers are nearly all mass followers, and whose masks are all about equally unlike.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import out_degrees
-from kithspark.plans.ordering import top_per_key
-from kithspark.plans.scratch import materialize
+from kithspark.plans.ordering import number_rows, top_overall, top_per_key
+from kithspark.plans.scratch import checkpoint, materialize, materialize_all, measured
 from kithspark.plans.skew import fan_out_join, skew_join
 
-# Mass followers follow more than this many accounts. The largest get one bit each of a long.
+# Mass followers follow more than this many accounts. The largest get one bit each of a mask.
 MASS_FOLLOWEES = 200
-MAX_MASS_FOLLOWERS = 63
+MAX_MASS_FOLLOWERS = 1024
+# To learn what similarity it reaches, an account is compared with this many that have neighbouring masks.
+TRIAL_BLOCK = 64
+# Accounts are looked up by size in tiers, this many to each doubling.
+TIERS_PER_DOUBLING = 2
+
+_PAIR = ["user_id", "similar_id", "shared", "sizes"]
+
 
+def _common_bits(left: str, right: str, n_words: int) -> str:
+    return f"(0L{''.join(f' + bit_count({left}[{i}] & {right}[{i}])' for i in range(n_words))})"
 
-def _overlaps_through_others(edges: DataFrame, accounts: DataFrame, min_shared: int) -> DataFrame:
+
+def _as_similar(accounts: DataFrame) -> DataFrame:
+    names = {"user_id": "similar_id", "size": "similar_size", "mask": "similar_mask"}
+    return accounts.withColumnsRenamed(names)
+
+
+def _best(pairs: DataFrame, key: str | list[str], top: int) -> DataFrame:
+    scored = pairs.withColumn("similarity", F.expr("shared / (sizes - shared)"))
+    return top_per_key(scored, key, [F.desc("similarity"), "similar_id"], top)
+
+
+def _overlaps_through_others(edges: DataFrame, accounts: DataFrame, n_words: int) -> DataFrame:
     """The pairs of accounts that share a follower of these edges, with all followers they share."""
     sized = materialize(skew_join(edges.selectExpr("follower", "followee AS user_id"), accounts, "user_id"))
-    others = sized.toDF("follower", "similar_id", "similar_size", "similar_mask")
     return (
-        fan_out_join(sized, others, "follower")
+        fan_out_join(sized, _as_similar(sized), "follower")
         .where("user_id < similar_id")
         .groupBy("user_id", "similar_id")
         .agg(
-            F.expr("count(*) + max(bit_count(mask & similar_mask)) AS shared"),
+            F.expr(f"count(*) + max({_common_bits('mask', 'similar_mask', n_words)}) AS shared"),
             F.expr("max(size + similar_size) AS sizes"),
         )
-        .where(F.col("shared") >= min_shared)
         .selectExpr("stack(2, user_id, similar_id, similar_id, user_id)", "shared", "sizes")
-        .toDF("user_id", "similar_id", "shared", "sizes")
+        .toDF(*_PAIR)
+    )
+
+
+def _trial_pairs(marked: DataFrame, n_words: int) -> DataFrame:
+    """Each account with its neighbours in the order of masks, and the mass followers they share."""
+    numbered = number_rows(marked.withColumn("everyone", F.lit(0)), "everyone", ["mask", "size", "user_id"])
+    shared = _common_bits("own.mask", "other.mask", n_words)
+    return (
+        numbered.groupBy(F.expr(f"pos div {TRIAL_BLOCK}"))
+        .agg(F.collect_list(F.struct(*marked.columns)).alias("block"))
+        .selectExpr("block", "explode(block) AS own")
+        .selectExpr("own", "explode(block) AS other")
+        .where("own.user_id != other.user_id")
+        .selectExpr("own.user_id", "other.user_id", shared, "own.size + other.size")
+        .toDF(*_PAIR)
+    )
+
+
+def _per_bit(rows: DataFrame, mask: str, n_words: int) -> DataFrame:
+    """A row for each set ``bit``, with the mask's bits ``above`` it and how many are ``left`` from it down.
+
+    Higher bits are the rarer followers. Two masks share at most ``left`` of their highest common bit.
+    """
+    above = "CASE WHEN i < bit div 64 THEN 0 WHEN i = bit div 64 THEN shiftleft(-2L, bit % 64) ELSE -1 END"
+    return (
+        rows.withColumn("bit", F.expr(f"explode(sequence(0, {64 * n_words - 1}))"))
+        .where(f"bit_get({mask}[bit div 64], bit % 64) = 1")
+        .withColumn("above", F.expr(f"transform({mask}, (word, i) -> word & {above})"))
+        .withColumn(
+            "left", F.expr(f"{_common_bits(mask, mask, n_words)} - {_common_bits('above', 'above', n_words)}")
+        )
     )
 
 
-def _overlaps_through_masks(accounts: DataFrame, n_bits: int, min_shared: int, top: int) -> DataFrame:
-    """The pairs that could make a top list by their shared mass followers alone.
+def _tier(size: str) -> str:
+    return f"floor(log2(greatest({size}, 1)) * {TIERS_PER_DOUBLING})"
+
+
+def _contenders(classes: DataFrame, others: DataFrame, n_words: int, greatest_size: int) -> DataFrame:
+    """For each class of ``mask`` and ``size``, the others that reach its ``bar`` by mass followers alone.
 
-    Of the accounts that share equally many mass followers with a user, the smallest are the most
-    similar. So only the smallest of each mask are compared, and with masks, not with accounts.
+    A pair is met at its highest common bit. Few of a mask's bits leave enough below them to reach the
+    bar, and then only with accounts in a narrow range of sizes.
     """
-    marked = accounts.where(F.bit_count("mask") >= min_shared)
-    smallest_first = ["similar_size", "similar_id"]
-
-    def per_bit(rows: DataFrame, mask: str) -> DataFrame:
-        bits = rows.withColumn("bit", F.expr(f"explode(sequence(0, {n_bits - 1}))"))
-        return bits.where(f"bit_get({mask}, bit) = 1")
-
-    others = marked.toDF("similar_id", "similar_size", "similar_mask")
-    smallest = materialize(top_per_key(others, "similar_mask", smallest_first, top + 1))
-    masks = smallest.where("pos = 1").selectExpr("similar_mask AS mask")
-    matches = (
-        fan_out_join(per_bit(masks, "mask"), per_bit(smallest.drop("pos"), "similar_mask"), "bit")
-        # Two masks meet once for each bit they share; only the highest counts.
-        .where("shiftright(mask & similar_mask, bit) = 1")
-        .withColumn("shared", F.expr("bigint(bit_count(mask & similar_mask))"))
-        .where(F.col("shared") >= min_shared)
+    most = f"least(nvl(try_divide(left, bar) - size + left, {greatest_size}), {greatest_size})"
+    probes = (
+        _per_bit(classes, "mask", n_words)
+        .where("left >= bar * size")
+        .withColumn("tier", F.expr(f"explode(sequence({_tier('bar * size')}, {_tier(most)}))"))
     )
-    nearest = top_per_key(matches, ["mask", "shared"], smallest_first, top + 1)
+    postings = _per_bit(others, "similar_mask", n_words).selectExpr(
+        *others.columns, "bit", f"{_tier('similar_size')} AS tier"
+    )
+    keyed = "* EXCEPT (bit, tier)", "struct(bit, tier) AS key"
     return (
-        skew_join(marked, nearest, "mask")
-        .where("user_id != similar_id")
-        .selectExpr("user_id", "similar_id", "shared", "size + similar_size AS sizes")
+        fan_out_join(*materialize_all(probes.selectExpr(*keyed), postings.selectExpr(*keyed)), "key")
+        .where(f"{_common_bits('above', 'similar_mask', n_words)} = 0")
+        .withColumn("shared", F.expr(_common_bits("mask", "similar_mask", n_words)))
+        .where("shared >= bar * (size + similar_size - shared)")
+        .selectExpr("mask", "size", "similar_id", "shared", "size + similar_size AS sizes")
     )
 
 
+def _overlaps_through_masks(
+    accounts: DataFrame, known: DataFrame, n_words: int, min_shared: int, top: int
+) -> DataFrame:
+    """The pairs that could make a top list, given the ``known`` best, by shared mass followers alone.
+
+    Accounts with the same mask and size ask as one class, and of each mask only the smallest accounts
+    can be anyone's best.
+    """
+    enough = F.col("shared") >= min_shared
+    marked = accounts.where(f"{_common_bits('mask', 'mask', n_words)} >= {min_shared}")
+    reached = known.unionByName(_best(_trial_pairs(marked, n_words).where(enough), "user_id", top))
+    bars = reached.where(F.col("pos") == top).groupBy("user_id").agg(F.max("similarity").alias("bar"))
+    # The bar is lowered by a hair, so that rounding cannot lose a tie.
+    bar = F.expr("min(nvl(bar, 0)) * (1 - 1e-9) AS bar")
+    classes = marked.join(bars, "user_id", "left").groupBy("mask", "size").agg(bar)
+    smallest = top_per_key(_as_similar(marked), "similar_mask", ["similar_size", "similar_id"], top + 1)
+    smallest, found = measured(materialize, smallest.drop("pos"), size=F.expr("nvl(max(similar_size), 1)"))
+    contenders = _contenders(classes, smallest, n_words, found["size"]).where(enough)
+    nearest = _best(contenders, ["mask", "size"], top + 1)
+    return skew_join(marked, nearest, ["mask", "size"]).where("user_id != similar_id").select(_PAIR)
+
+
 def most_similar(edges: DataFrame, top: int = 10, min_shared: int = 2) -> DataFrame:
     """Each account's most similar others: ``pos``, ``similar_id``, ``shared``, ``similarity``.
 
-    ``edges`` are distinct and materialized. Someone who follows n accounts links n squared pairs
-    of them, so the largest such followers are never expanded into pairs: each account carries
-    them as a bit mask. Every follower still counts, and the result is exact.
+    ``edges`` are distinct and materialized. Every follower counts, and the result is exact.
     """
     heavy = out_degrees(edges).where(F.col("followees") > MASS_FOLLOWEES)
-    mass = [row.user_id for row in heavy.orderBy(F.desc("followees")).take(MAX_MASS_FOLLOWERS)]
-    is_mass = F.col("follower").isin(mass)
-    place = F.array_position(F.lit(mass).cast("array<long>"), F.col("follower"))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place - 1).cast("int"))
+    mass = top_overall(heavy, [F.desc("followees"), "user_id"], MAX_MASS_FOLLOWERS)
+    mass = mass.selectExpr("user_id AS follower", "int(pos - 1) AS bit")
+    mass, found = measured(checkpoint, mass, n=F.count("*"))
+    n_words = -(-found["n"] // 64)
+    words = (f"bit_or(if(bit div 64 = {i}, shiftleft(1L, bit % 64), 0))" for i in range(n_words))
+    edges = edges.join(F.broadcast(mass), "follower", "left")
     accounts = materialize(
         edges.groupBy(F.col("followee").alias("user_id"))
-        .agg(F.count("*").alias("size"), F.bit_or(F.when(is_mass, bit).otherwise(0)).alias("mask"))
+        .agg(F.count("*").alias("size"), F.array(*map(F.expr, words)).cast("array<long>").alias("mask"))
         .where(F.col("size") >= min_shared)
     )
 
-    pairs = _overlaps_through_others(edges.where(~is_mass), accounts, min_shared)
-    if len(mass) >= min_shared:
-        pairs = (
-            pairs.unionByName(_overlaps_through_masks(accounts, len(mass), min_shared, top))
-            .groupBy("user_id", "similar_id", "sizes")
-            .agg(F.max("shared").alias("shared"))
-        )
-    scored = pairs.withColumn("similarity", F.expr("shared / (sizes - shared)"))
-    best = top_per_key(scored, "user_id", [F.desc("similarity"), "similar_id"], top)
+    pairs = _overlaps_through_others(edges.where("bit IS NULL"), accounts, n_words)
+    best = _best(pairs.where(F.col("shared") >= min_shared), "user_id", top)
+    if found["n"] >= min_shared:
+        best = materialize(best)
+        pairs = best.select(_PAIR).union(_overlaps_through_masks(accounts, best, n_words, min_shared, top))
+        pairs = pairs.groupBy("user_id", "similar_id", "sizes").agg(F.max("shared").alias("shared"))
+        best = _best(pairs, "user_id", top)
     return best.select("user_id", "pos", "similar_id", "shared", "similarity")

@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from kithspark.functions.values import zoneless
 from kithspark.jobs.models import learn_follow_ranking
 from kithspark.operators.graph.edges import counted_edges
-from kithspark.operators.recommend import friends_of_friends
+from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.recommend.factors import factor_recommendations
 from kithspark.operators.recommend.similarity import most_similar
+from kithspark.plans import skew
 from kithspark.plans.scratch import materialize
 from kithspark.plans.small import small_frame
 from kithspark.queries import recommendations
 from kithspark.queries.inputs import CUTOFF
 from kithspark.sources.tables import load
 from tests import brute_force
-from tests.helpers import bag, edges_of
+from tests.helpers import bag, edges_of, join_rows, mapping
 
 
 def test_copies_multiply_paths_and_ties_go_to_the_lower_number(spark):
@@ -44,6 +45,68 @@ def test_a_hub_that_follows_all_its_followers_is_not_expanded(spark):
     assert [row.candidate for row in sorted(best.where("user_id = 3").collect())] == [1, 2, *range(4, 12)]
 
 
+def overlapping_hubs(n_hubs: int, n_users: int, width: int) -> set[tuple]:
+    """Each hub follows ``width`` users and is followed by a random half of them."""
+    chance, hubs = random.Random(5), range(-n_hubs, 0)
+    edges = {(hub, user) for hub in hubs for user in chance.sample(range(n_users), width)}
+    return edges | {(user, hub) for hub in hubs for user in chance.sample(range(n_users), n_users // 2)}
+
+
+@pytest.fixture
+def grouped(monkeypatch):
+    """The number of hubs in each plan that groups users by them. Hubs need only be small here."""
+    counts, plan = [], friends_of_friends._paths_past_hubs
+    monkeypatch.setattr(skew, "BUSY_PAIRS", 1000)
+    monkeypatch.setattr(friends_of_friends, "HUB_FOLLOWEES", 40)
+    monkeypatch.setattr(
+        friends_of_friends, "_paths_past_hubs", lambda *a: counts.append(a[3].count()) or plan(*a)
+    )
+    return counts
+
+
+def test_hubs_are_not_grouped_where_everyone_would_have_a_group_of_their_own(spark, grouped):
+    edges = overlapping_hubs(40, 200, 50)
+    best = friends_of_friends.top_candidates(materialize(edges_of(spark, edges)))
+    assert bag(best) == bag(brute_force.friends_of_friends(edges)) and grouped == []
+
+
+def test_any_number_of_hubs_is_grouped_where_users_follow_the_same_ones(spark, grouped):
+    edges = {edge for edge in overlapping_hubs(40, 200, 50) if edge[0] < 0}
+    edges |= {(user, -hub) for user in range(200) for hub in range(1, 41) if (user + hub) % 3}
+    edges |= {(user, user * 7 % 200) for user in range(1, 200, 2)}
+    best = friends_of_friends.top_candidates(materialize(edges_of(spark, edges)))
+    assert bag(best) == bag(brute_force.friends_of_friends(edges)) and grouped == [40]
+
+
+def test_one_request_materializes_only_its_neighbourhood(spark, monkeypatch):
+    seen, best = [], friends_of_friends.top_candidates
+    monkeypatch.setattr(friends_of_friends, "top_candidates", lambda *a: seen.append(bag(a[0])) or best(*a))
+    follows = edges_of(spark, [(1, 2), (1, 2), (2, 3), (3, 4), (0, 1), (5, 2), (1, None)])
+    profiles = small_frame(spark, [(3, "Ann", None)], "user_id bigint, name string, profile string")
+    ids = small_frame(spark, [("1",), ("x",)], "id_param string")
+    answers = friends_of_friends.requested_recommendations(ids, follows, profiles)
+    assert mapping(answers.select("id_param", "candidates")) == {"1": [3], "x": []}
+    assert seen == [bag([(1, 2, 2), (2, 3, 1)])]
+
+
+@pytest.mark.parametrize("n_mass, n_accounts", [(24, 1000), (70, 420)])
+def test_varied_mass_followers_are_counted_exactly_with_few_join_rows(spark, monkeypatch, n_mass, n_accounts):
+    joins, contenders = [], similarity._contenders
+    monkeypatch.setattr(similarity, "_contenders", lambda *a: joins.append(contenders(*a)) or joins[0])
+    chance = np.random.default_rng(6)
+    shares = np.repeat([0.55, 4 / n_accounts], [n_mass, n_accounts])
+    follows = (chance.random((n_accounts, len(shares))) < shares).astype(int)
+    found = most_similar(materialize(edges_of(spark, map(tuple, np.argwhere(follows.T).tolist()))))
+
+    shared, sizes = follows @ follows.T, follows.sum(axis=1)
+    scores = shared / (sizes + sizes[:, None] - shared) - 2 * np.eye(n_accounts)
+    assert bag(found.drop("similarity")) == bag(
+        (user, pos + 1, other, shared[user, other])
+        for (user, pos), other in np.ndenumerate(np.argsort(-scores, kind="stable")[:, :10])
+    )
+    assert join_rows(joins[0]) < (follows.sum(axis=0) ** 2).sum() / 50
+
+
 def test_followers_of_everyone_are_not_expanded_into_pairs(spark):
     """Listing the pairs would make 5.4 billion rows."""
     everyone = spark.range(60_000).selectExpr("explode(array(-1L, -2L, -3L)) AS follower", "id AS followee")
