@@ -1,5 +1,7 @@
 """The few folder operations that Spark's API lacks, on any file system that Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SUCCESS_MARKER = "_SUCCESS"
@@ -35,6 +37,29 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Make a short text the whole content of a file."""
+    system, resolved = _resolve(spark, path)
+    with closing(system.create(resolved, True)) as stream:
+        stream.write(text.encode())
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text that :func:`write_note` left in a file; None if there is no such file."""
+    system, resolved = _resolve(spark, path)
+    if not system.exists(resolved):
+        return None
+    with closing(system.open(resolved)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def describe_files(spark: SparkSession, folder: str) -> str:
+    """A text that changes when a file of the folder comes, goes, or gets another size or time."""
+    files = spark.read.format("binaryFile").load(folder)
+    count, digest = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first()
+    return f"{count} files with the digest {digest}"
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file within one file system."""
     system, path = _resolve(spark, source)

@@ -1,11 +1,13 @@
 """Jobs that make, check and extend phrase counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithspark.operators.text.phrases import MAX_WORDS, ngram_counts, ngrams
 from kithspark.plans.parallel import spread
-from kithspark.plans.scratch import materialize
+from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_NUMBERED_LINES, set_aside
 from kithspark.sinks.table import Table
@@ -36,9 +38,10 @@ def validate_count_lines(lines: DataFrame, output_folder: str, strict: bool = Fa
 class PhraseCountStore:
     """Phrase counts that grow file by file and never count a file twice.
 
-    The names of the files already counted are rows of the same table as the counts. One write
-    adds both, so no stop can leave a file counted but unrecorded, or the other way round. Input
-    is a DataFrame of ``file_name`` and ``line`` that holds whole files.
+    Each merge appends the counts of its own files, and reading sums them. The names of the files
+    already counted are rows of the same table. One write adds both, so no stop can leave a file
+    counted but unrecorded, or the other way round. Input is a DataFrame of ``file_name`` and ``line``
+    that holds whole files.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -46,27 +49,31 @@ class PhraseCountStore:
 
     def load_counts(self, lines: DataFrame) -> None:
         """Add count files; their counts go to ``old_n``."""
-        fresh = self._uncounted(lines, "count_file")
-        counts = well_formed(parse_count_lines(fresh))
-        self._add(counts.selectExpr("'phrase'", "phrase", "n", "0"), fresh, "count_file")
+
+        def parsed(fresh: DataFrame) -> DataFrame:
+            return well_formed(parse_count_lines(fresh)).selectExpr("phrase", "n AS old_n", "0 AS new_n")
+
+        self._add(lines, "count_file", parsed)
 
     def merge_text(self, lines: DataFrame) -> None:
         """Count the phrases of text files; their counts go to ``new_n``."""
-        fresh = self._uncounted(lines, "text_file")
-        self._add(ngrams(fresh).selectExpr("'phrase'", "phrase", "0", "1"), fresh, "text_file")
+        self._add(lines, "text_file", lambda fresh: ngrams(fresh).selectExpr("*", "0 AS old_n", "1 AS new_n"))
 
     def read(self) -> DataFrame:
         """``phrase``, ``old_n``, ``new_n`` and their sum ``n``."""
-        phrases = self._table.read().where("kind = 'phrase'")
-        return phrases.selectExpr("name AS phrase", "old_n", "new_n", "old_n + new_n AS n")
+        phrases = self._table.read().where("kind = 'phrase'").withColumnRenamed("name", "phrase")
+        return _totals(phrases).withColumn("n", F.expr("old_n + new_n"))
 
-    def _uncounted(self, lines: DataFrame, kind: str) -> DataFrame:
+    def _add(self, lines: DataFrame, kind: str, count: Callable[[DataFrame], DataFrame]) -> None:
         known = self._table.read().where(F.col("kind") == kind).selectExpr("name AS file_name")
         # Written out, the names show their true size, and the lines need not be shuffled to meet them.
-        return skew_join(lines, materialize(known), "file_name", "left_anti")
+        files = lines.select("file_name").distinct().join(known, "file_name", "left_anti")
+        files, found = measured(materialize, files, n=F.count("*"))
+        if found["n"]:
+            counts = _totals(count(skew_join(lines, files, "file_name", "left_semi")))
+            rows = counts.selectExpr("'phrase'", "*").union(files.selectExpr(f"'{kind}'", "*", "0", "0"))
+            self._table.append(rows.toDF(*self._table.schema.names))
+
 
-    def _add(self, counts: DataFrame, lines: DataFrame, kind: str) -> None:
-        """New text touches phrases all over the table, so one aggregation rewrites it."""
-        files = lines.selectExpr(f"'{kind}'", "file_name", "0", "0")
-        merged = self._table.read().union(counts).union(files).groupBy("kind", "name")
-        self._table.replace(merged.agg(F.sum("old_n").alias("old_n"), F.sum("new_n").alias("new_n")))
+def _totals(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("phrase").agg(F.sum("old_n").alias("old_n"), F.sum("new_n").alias("new_n"))

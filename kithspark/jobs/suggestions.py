@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.filesystem import is_finished
+from kithspark.filesystem import describe_files, is_finished, read_note, write_note
 from kithspark.jobs.phrases import PHRASE_COUNTS, count_phrases
 from kithspark.operators.text import suggestions
 from kithspark.operators.text.suggestions import THRESHOLD, TOP
@@ -93,11 +93,15 @@ def build_from_text(
 ) -> DataFrame:
     """Go from raw text through count files to a table of both models, skipping finished stages.
 
-    The models count as finished only if they were built from these very count files with these
-    settings.
+    Finished counts are used only if they were made from these very input files, and refused otherwise.
+    The models count as finished only if they were built from these very count files with these settings.
     """
+    source, note = describe_files(spark, input_folder), f"{counts_folder}/_source"
     if not is_finished(spark, counts_folder):
+        write_note(spark, note, source)
         count_phrases(spark, input_folder, counts_folder)
+    elif read_note(spark, note) != source:
+        raise FileExistsError(f"{counts_folder} holds the counts of other text than is in {input_folder}")
     counts = read_tsv(spark, counts_folder, PHRASE_COUNTS)
     table = Table(spark, table_folder, MODEL_ROWS)
     label = Table.label_for(sorted(counts.inputFiles()), threshold, top)
