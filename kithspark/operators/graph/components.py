@@ -5,6 +5,7 @@ from itertools import count, islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.operators.graph.degrees import vertices
 from kithspark.operators.graph.edges import PAIR, both_ways, distinct_edges, friendships, linked_pairs
 from kithspark.operators.graph.messages import Graph
 from kithspark.plans.scratch import checkpoint, materialize, measured
@@ -73,7 +74,7 @@ def _spread_tickets(graph: Graph, max_steps: int | None = None, **directions: bo
     return held.select("user_id", *directions), not moving
 
 
-def _at_both_ends(edges: DataFrame, users: DataFrame, column: str) -> DataFrame:
+def at_both_ends(edges: DataFrame, users: DataFrame, column: str) -> DataFrame:
     """Add a user's column to edges as ``follower_<column>`` and ``followee_<column>``."""
     for end in PAIR:
         edges = skew_join(edges, users.selectExpr(f"user_id AS {end}", f"{column} AS {end}_{column}"), end)
@@ -98,7 +99,7 @@ def _islands(edges: DataFrame) -> DataFrame:
     with Graph(edges) as graph:
         held, settled = _spread_tickets(graph, STEPS_PER_CONTRACTION, ticket=False)
     if not settled:
-        between = _at_both_ends(graph.edges, held, "ticket").select("follower_ticket", "followee_ticket")
+        between = at_both_ends(graph.edges, held, "ticket").select("follower_ticket", "followee_ticket")
         groups = _islands(distinct_edges(between.toDF(*PAIR), self_follows=False))
         merged = skew_join(held, groups.withColumnRenamed("user_id", "ticket"), "ticket", "left")
         held = materialize(merged.selectExpr("user_id", "nvl(component, ticket) AS ticket"))
@@ -110,32 +111,45 @@ def connected_components(follows: DataFrame) -> DataFrame:
     return _islands(both_ways(linked_pairs(follows)))
 
 
-def strongly_connected_components(follows: DataFrame) -> DataFrame:
-    """The groups of users who all reach each other; ``is_trap`` if rank can enter but not leave.
+def _round_trips(edges: DataFrame) -> DataFrame:
+    """The ``component`` of at least those users who reach someone who reaches them back.
 
     Users whose least ticket is the same from upstream and downstream form the component of its
     owner. Of the others, only those who agree on both tickets can share a component, so all other
-    edges are dropped and the rest is searched again, every remaining piece at the same time.
+    edges are dropped and the rest is searched again, every remaining piece at the same time. Users
+    without followers or without followees are on no round trip, and are dropped before each search.
     """
-    whole = graph = Graph(distinct_edges(follows))
-    found = whole.users.selectExpr("user_id", "user_id AS component", "1L AS n_members")
-    while graph.n_edges:
+    found = edges.selectExpr("follower AS user_id", "follower AS component").limit(0)
+    undecided = vertices(edges).withColumn("tickets", F.lit(0))
+    while True:
+        passable = undecided.where("followers > 0 AND followees > 0")
+        graph = Graph(at_both_ends(edges, passable, "tickets").where("follower_tickets = followee_tickets"))
+        if not graph.n_edges:
+            return found
         with graph:
             held, _ = _spread_tickets(graph, ticket=False, downstream=True)
-        found = found.unionByName(_named_by_least_id(held.where("ticket = downstream")))
-        undecided = (
-            held.where("ticket != downstream")
-            .join(graph.users.where("followers > 0 AND followees > 0"), "user_id", "left_semi")
-            .selectExpr("user_id", "struct(ticket, downstream) AS tickets")
-        )
-        edges = _at_both_ends(graph.edges, undecided, "tickets")
-        graph = Graph(edges.where("follower_tickets = followee_tickets AND follower != followee"))
+        found = found.union(_named_by_least_id(held.where("ticket = downstream")).drop("n_members"))
+        undecided = held.where("ticket != downstream").join(graph.users, "user_id")
+        undecided, edges = undecided.withColumn("tickets", F.struct("ticket", "downstream")), graph.edges
+
 
-    # Everyone starts out as a component of their own, which any larger one overrides.
-    members = found.groupBy("user_id").agg(F.min("component"), F.max("n_members"))
-    members = materialize(members.toDF(*found.columns))
+def strongly_connected_components(follows: DataFrame) -> DataFrame:
+    """The groups of users who all reach each other; ``is_trap`` if rank can enter but not leave.
+
+    Users who are linked by mutual follows are in one group for certain, and such islands are found in a
+    logarithmic number of steps. Each then takes part in the slower directed search as a single user.
+    """
+    edges = materialize(distinct_edges(follows))
+    islands = _islands(both_ways(friendships(edges)))
+    users = vertices(edges).join(islands, "user_id", "left")
+    users = materialize(users.selectExpr("user_id", "nvl(component, user_id) AS island"))
+    between = at_both_ends(edges, users, "island").select("follower_island", "followee_island")
+    found = _round_trips(materialize(distinct_edges(between.toDF(*PAIR), self_follows=False)))
+    members = skew_join(users, found.toDF("island", "component"), "island", "left")
+    members = materialize(members.selectExpr("user_id", "nvl(component, island) AS ticket"))
+    members = materialize(_named_by_least_id(members))
     traps = (
-        _at_both_ends(whole.edges, members, "component")
+        at_both_ends(edges, members, "component")
         .groupBy(F.col("follower_component").alias("component"))
         .agg(F.expr("bool_and(follower_component = followee_component) AS is_trap"))
     )

@@ -4,6 +4,8 @@ Completions finish a half-typed word; next words continue a phrase. Both rank by
 ties alphabetically.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from kithspark.functions import text
 from kithspark.functions.values import probability_text
 from kithspark.operators.text.phrases import MAX_WORDS
 from kithspark.plans.ordering import top_per_key
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
 TOP = 5
@@ -126,14 +129,24 @@ def extend_phrases(model: DataFrame, max_added: int = 5) -> DataFrame:
 
     Columns: ``context``, ``completion``, ``n_added`` and ``probability``, the product over the
     added words. The model is read many times and should be materialized.
+
+    Only a text's last words decide its next, and many texts run into the same ones. So each step
+    looks up the distinct endings and joins the texts once; those that have ended are left where they are.
     """
     best = model.where("pos = 1").selectExpr("context", "struct(suggestion, probability) AS answer")
-    texts = best.selectExpr("context", "context AS completion", "0L AS n_added", "1D AS probability")
+    growing = best.selectExpr("context", "context AS completion", "0L AS n_added", "1D AS probability")
+    ended = []
     for _ in range(max_added):
-        texts = back_off(texts, "completion", best).selectExpr(
+        growing = growing.withColumn("ending", text.last_words(F.col("completion"), MAX_WORDS - 1))
+        answers = back_off(growing.select("ending").distinct(), "ending", best)
+        texts = skew_join(growing, answers, "ending").selectExpr(
             "context",
             "concat_ws(' ', completion, answer.suggestion) AS completion",
             "n_added + int(answer IS NOT NULL) AS n_added",
             "probability * nvl(answer.probability, 1) AS probability",
+            "answer IS NULL AS has_ended",
         )
-    return texts
+        texts = materialize(texts)
+        ended.append(texts.where("has_ended").drop("has_ended"))
+        growing = texts.where("NOT has_ended").drop("has_ended")
+    return reduce(DataFrame.union, ended, growing)

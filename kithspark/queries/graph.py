@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithspark.jobs.edge_lists import count_followers
-from kithspark.operators.graph import components, degrees, reach, triangles
+from kithspark.operators.graph import components, cores, degrees, reach, triangles
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries import inputs
@@ -192,3 +192,8 @@ def approx_two_hop_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_separation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many pairs of users lie within one to six follow steps."""
     return reach.separation_curve(load(spark, data_dir, "follow_edges"))
+
+
+def follow_cores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every user's core number, which tells the graph's dense heart from loosely followed accounts."""
+    return cores.core_numbers(load(spark, data_dir, "follow_edges"))

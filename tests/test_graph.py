@@ -5,9 +5,10 @@ from itertools import pairwise
 
 import pytest
 
-from kithspark.operators.graph import components, pagerank, reach
+from kithspark.operators.graph import components, cores, pagerank, reach
 from kithspark.operators.graph.messages import Graph
 from kithspark.queries import graph, ranks
+from kithspark.sinks.table import Table
 from tests import brute_force
 from tests.helpers import bag, edges_of, final_plan, mapping
 
@@ -61,6 +62,25 @@ def test_a_long_ring_is_found_in_few_iterations(spark, sends):
     assert len(sends) < 50
 
 
+def test_a_long_mutual_chain_is_found_in_few_iterations(spark, sends):
+    chain = list(pairwise(range(500)))
+    found = components.strongly_connected_components(edges_of(spark, [*chain, *brute_force.reverse(chain)]))
+    assert bag(found) == bag((user, 0, 500, True) for user in range(500))
+    assert len(sends) < 50
+
+
+def test_core_numbers(spark, data_dir):
+    expected = brute_force.cores(brute_force.read_edges(data_dir))
+    assert bag(graph.follow_cores(spark, data_dir)) == bag(expected)
+
+
+def test_a_long_tail_falls_out_of_a_core_in_few_iterations(spark, sends, monkeypatch):
+    monkeypatch.setattr(cores, "STEPS_PER_SHORTCUT", 2)
+    edges = [*pairwise(range(200)), (0, 30), (10, 20), (300, 301), (302, 302)]
+    assert bag(cores.core_numbers(edges_of(spark, edges))) == bag(brute_force.cores(edges))
+    assert len(sends) < 30
+
+
 def test_strong_components_of_rings_that_lead_into_each_other(spark, monkeypatch):
     monkeypatch.setattr(components, "PLAIN_STEPS", 2)
     users = random.Random(4).sample(range(1000), 36)
@@ -77,9 +97,12 @@ def test_hops(spark, data_dir):
     )
 
 
-def test_hops_have_no_limit(spark):
+def test_hops_have_no_limit_and_each_writes_only_whom_it_reaches(spark, monkeypatch):
+    written, append = [], Table.append
+    monkeypatch.setattr(Table, "append", lambda *arguments: written.append(append(*arguments)) or written[-1])
     found = reach.hops_to_most_followed(edges_of(spark, pairwise(range(22, -1, -1))), n_targets=1)
     assert bag(found) == bag((0, user, user) for user in range(23))
+    assert [rows.count() for rows in written] == [1] * 23 + [0]
 
 
 def test_converged_ranks_are_within_a_thousandth_of_the_limit(spark, data_dir):
