@@ -13,7 +13,7 @@ from kithspark.sinks.table import Table
 from kithspark.sources.cells import FAMILY, PROFILE_CELLS, parse_edge_cells, stored_profiles
 from kithspark.sources.documents import parse_documents
 from kithspark.sources.lines import well_formed
-from kithspark.sources.tables import SCHEMAS, read_checked
+from kithspark.sources.tables import SCHEMAS, Source
 
 PROFILES = "user_id bigint, name string, profile string, n_rows bigint, conflicting boolean"
 STORED_EDGES = "row_key string, follower string, followee string, written_at timestamp_ntz"
@@ -23,9 +23,9 @@ POSTS = (
 )
 
 
-def import_accounts(spark: SparkSession, table_folder: str, source_format: str, **options: str) -> DataFrame:
-    """Replace the profile table with one row per account of a checked source, without passwords."""
-    accounts = read_checked(spark, "accounts", source_format, **options)
+def import_accounts(spark: SparkSession, source: Source, table_folder: str) -> DataFrame:
+    """Replace the profile table with one row per account of a source, without passwords."""
+    accounts = source.read(spark, "accounts")
     return Table(spark, table_folder, PROFILES).replace(profile_snapshot(accounts))
 
 
@@ -49,12 +49,13 @@ def post_table(spark: SparkSession, folder: str) -> Table:
 def import_posts(posts: DataFrame, table_folder: str) -> DataFrame:
     """Add the posts that the post table lacks; quarantine those without a whole document or an id."""
     table = post_table(posts.sparkSession, table_folder)
-    posted_at = exact_time(F.col("posted"))
+    posted_at, digest = exact_time(F.col("posted")), F.sha2(F.to_json(F.struct("pid", "uid", "doc")), 256)
     parsed = parse_documents(posts.select("pid", "uid", "posted", "doc").distinct()).withColumns(
         {
             "posted_at": posted_at,
             "posted_on": posted_at.cast("date"),
             "fault": F.coalesce("fault", F.when(F.col("pid").isNull(), "no_pid")),
+            "digest": F.when(F.col("fault").isNotNull() | F.col("pid").isNull(), digest),
         }
     )
     parsed = materialize(parsed)

@@ -20,7 +20,8 @@ class Kind(NamedTuple):
 BAD_LINES = Kind("file_name string, line string, fault string")
 BAD_NUMBERED_LINES = Kind(f"line_id bigint, {BAD_LINES.schema}")
 BAD_EDGE_CELLS = Kind("row_key string, follower string, followee string, fault string")
-BAD_DOCUMENTS = Kind("pid bigint, uid bigint, doc string, fault string")
+# Posts add up over exports, and so must these. The key is a digest because a bad one may lack its pid.
+BAD_DOCUMENTS = Kind("pid bigint, uid bigint, doc string, fault string, digest string", ("digest",))
 # Requests are kept without their password.
 BAD_REQUESTS = Kind(
     "req_id bigint, route string, id_param string, requested_at timestamp_ntz, fault string", ("req_id",)

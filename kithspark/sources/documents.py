@@ -3,11 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The fields that are read from a document. As variants they keep their JSON type, so that a
-# number is not mistaken for text and a field of the wrong type does not spoil the document.
-DOCUMENT_FIELDS = "content: variant, image: variant, comments: variant"
-
-_ENVELOPE = f"_items array<struct<{DOCUMENT_FIELDS}, _mark: string>>, _corrupt string"
+# Fields are read as text, which any JSON value can be, so that none can spoil its document.
+_ENVELOPE = "_items array<struct<content: string, image: string, _mark: string>>, _corrupt string"
 _STRICT_JSON = {
     "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
@@ -15,8 +12,33 @@ _STRICT_JSON = {
 }
 
 
-def _text(value: Column) -> Column:
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def _text(field: str) -> Column:
+    """A field of the document if it is a JSON string. The few that might not be are parsed again."""
+    value = F.col("_document")[field]
+    is_string = F.schema_of_variant(F.from_json("doc", f"{field} variant")[field]) == "STRING"
+    return F.when(~value.rlike(r"^([-0-9\[{]|(true|false)\z)"), value).when(is_string, value)
+
+
+def _comment_items(doc: Column) -> Column:
+    """The items of a whole document's top-level ``comments`` as text; objects alone start with a brace.
+
+    A quote before a brace is never a closing one, so a letter put between them lands inside a string.
+    """
+    marked = F.regexp_replace(doc, r'"(?=\{|\\u007[bB])', '"x')
+    return F.from_json(marked, "comments array<string>")["comments"]
+
+
+def commenters(doc: Column) -> Column:
+    """For each object among a whole document's ``comments``, its ``place`` there and its ``uid``.
+
+    The ``uid`` is null unless it is a JSON integer within 64 bits.
+    """
+
+    def parsed(item: Column, place: Column) -> Column:
+        uid = F.from_json(item, "uid bigint")["uid"]
+        return F.when(item.startswith("{"), F.struct(place.alias("place"), uid.alias("uid")))
+
+    return F.coalesce(F.array_compact(F.transform(_comment_items(doc), parsed)), F.array())
 
 
 def parse_documents(posts: DataFrame) -> DataFrame:
@@ -35,11 +57,11 @@ def parse_documents(posts: DataFrame) -> DataFrame:
     # Behind a generator the text is parsed once, however many filters and columns use the result.
     parsed = posts.select("*", F.inline(F.array(envelope)))
     parsed = parsed.withColumn("_document", F.when(is_whole, document))
-    comments = F.try_variant_get("_document.comments", "$", "array<variant>")
+    comments = F.when(F.col("_document").isNotNull(), _comment_items(F.col("doc")))
     return parsed.select(
         *posts.columns,
-        _text(F.col("_document.content")).alias("content"),
-        _text(F.col("_document.image")).alias("image"),
+        _text("content").alias("content"),
+        _text("image").alias("image"),
         F.coalesce(F.array_size(comments), F.lit(0)).cast("long").alias("n_comments"),
         F.when(F.col("_document").isNull(), "not_a_json_object").alias("fault"),
     )

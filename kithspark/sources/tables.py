@@ -1,5 +1,8 @@
 """The site's tables and their declared schemas."""
 
+from collections.abc import Mapping
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -30,6 +33,8 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+UNTYPED_FORMATS = ("csv", "json", "xml")
+
 # A backlog is worked off in micro-batches of this much input for each core.
 BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
 
@@ -38,6 +43,21 @@ class SchemaMismatchError(ValueError):
     """A source lacks a declared column or holds it with another type."""
 
 
+class Source(NamedTuple):
+    """Where a table lies and how Spark reads it. A source such as JDBC has options but no path."""
+
+    path: str | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = {}
+
+    def read(self, spark: SparkSession, name: str) -> DataFrame:
+        """The table, with its declared schema imposed on text formats and checked against all others."""
+        options = {**self.options} if self.path is None else {"path": self.path, **self.options}
+        if self.format in UNTYPED_FORMATS:
+            return spark.read.load(format=self.format, schema=SCHEMAS[name], **options)
+        return read_checked(spark, name, self.format, **options)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table, as one Parquet file or a folder of them."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
