@@ -1,18 +1,22 @@
 """The command line: ``python -m kithspark <command> ...``, one command per job.
 
 A command's arguments are the parameters of its function after ``spark``. Those without a default
-are positional and the others are options.
+are positional and the others are options. ``--sources`` names a JSON file that gives any table another
+``path``, ``format`` and reader ``options`` than those of the data folder.
 """
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from kithspark.jobs import edge_lists, imports, phrases, ranks, site, suggestions
+from kithspark.filesystem import read_note
+from kithspark.jobs import edge_lists, imports, phrases, ranks, site, suggestions, upkeep
 from kithspark.operators.graph.pagerank import TOLERANCE
+from kithspark.operators.text import post_search
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import scratch_scope
 from kithspark.queries.catalog import all_queries
@@ -20,7 +24,7 @@ from kithspark.session import build_session
 from kithspark.sinks.table import save_table
 from kithspark.sources.documents import read_post_export
 from kithspark.sources.lines import read_lines
-from kithspark.sources.tables import load, read_files, read_stream, table_path
+from kithspark.sources.tables import SCHEMAS, Source, load, read_files, read_stream, table_path
 from kithspark.streaming.follows import FollowBacks, FollowerCounts, Recommendations
 from kithspark.streaming.site import FailedLoginAlerts, LoginChecks, Profiles, Timelines
 from kithspark.streaming.text import Completions, PhraseCounts
@@ -39,6 +43,17 @@ STREAMS = {
 }
 
 
+def _sources(spark: SparkSession, path: str) -> dict[str, Source]:
+    """The tables that the JSON file given as ``--sources`` places elsewhere than in the data folder."""
+    text = read_note(spark, path) if path else "{}"
+    if text is None:
+        raise FileNotFoundError(path)
+    sources = {name: Source(**fields) for name, fields in json.loads(text).items()}
+    if unknown := sources.keys() - SCHEMAS.keys():
+        raise ValueError(f"{path} names unknown tables: {', '.join(sorted(unknown))}")
+    return sources
+
+
 def load_counts(spark: SparkSession, input_folder: str, table_folder: str) -> None:
     """Add the count files of a folder to a phrase count table, each file once."""
     phrases.PhraseCountStore(spark, table_folder).load_counts(read_lines(spark, input_folder))
@@ -60,9 +75,10 @@ def import_edges(spark: SparkSession, input_folder: str, table_folder: str, stri
     edge_lists.import_edge_lines(read_lines(spark, input_folder), table_folder, strict)
 
 
-def import_accounts(spark: SparkSession, data_dir: str, table_folder: str) -> None:
+def import_accounts(spark: SparkSession, data_dir: str, table_folder: str, sources: str = "") -> None:
     """Copy the accounts into a profile table with one row per user and no passwords."""
-    imports.import_accounts(spark, table_folder, "parquet", path=table_path(data_dir, "accounts"))
+    source = _sources(spark, sources).get("accounts", Source(table_path(data_dir, "accounts")))
+    imports.import_accounts(spark, source, table_folder)
 
 
 def import_cells(spark: SparkSession, data_dir: str, table_folder: str) -> None:
@@ -94,10 +110,41 @@ def refresh_ranks(spark: SparkSession, data_dir: str, table_folder: str) -> None
     job(load(spark, data_dir, "follow_edges"), table_folder)
 
 
-def answer_requests(spark: SparkSession, request_folder: str, data_dir: str, output_folder: str) -> None:
+def answer_requests(
+    spark: SparkSession, request_folder: str, data_dir: str, output_folder: str, sources: str = ""
+) -> None:
     """Answer a folder of requests from the stores in a data folder and log each outcome."""
     requests = read_files(spark, request_folder, "site_requests")
-    site.route_requests(requests, site.Stores.load(spark, data_dir), output_folder)
+    site.route_requests(requests, site.Stores.load(spark, data_dir, _sources(spark, sources)), output_folder)
+
+
+def render_pages(spark: SparkSession, data_dir: str, output_folder: str, sources: str = "") -> None:
+    """Store the whole response text of every follower, homepage and timeline request."""
+    stores = site.Stores.load(spark, data_dir, _sources(spark, sources))
+    site.render_pages(stores.read("site_requests"), stores, output_folder)
+
+
+def purge_accounts(spark: SparkSession, data_dir: str, output_folder: str, sources: str = "") -> None:
+    """Copy the stores without the follows, profiles, posts and comments of closed accounts."""
+    upkeep.purge_closed_accounts(site.Stores.load(spark, data_dir, _sources(spark, sources)), output_folder)
+
+
+def store_profile_history(spark: SparkSession, data_dir: str, table_folder: str) -> None:
+    """Store which name and picture each user had at any time."""
+    upkeep.store_profile_history(load(spark, data_dir, "profile_cells"), table_folder)
+
+
+def index_posts(spark: SparkSession, data_dir: str, index_folder: str) -> None:
+    """Index the words of all posts, for search-posts."""
+    upkeep.index_posts(load(spark, data_dir, "posts"), index_folder)
+
+
+def search_posts(spark: SparkSession, input_folder: str, index_folder: str, table_folder: str) -> None:
+    """Answer a folder of typed inputs with the latest posts that hold their words."""
+    inputs, index = read_files(spark, input_folder, "typed_inputs"), upkeep.post_index(spark, index_folder)
+    if index.last_label() is None:
+        raise FileNotFoundError(f"{index_folder} holds no index")
+    save_table(post_search.search_posts(inputs, index.read()), table_folder)
 
 
 def run_stream(
@@ -130,11 +177,16 @@ COMMANDS: dict[str, Callable] = {
     "settle-ranks": settle_ranks,
     "refresh-ranks": refresh_ranks,
     "answer-requests": answer_requests,
+    "render-pages": render_pages,
+    "index-posts": index_posts,
+    "search-posts": search_posts,
     "import-edges": import_edges,
     "import-accounts": import_accounts,
     "import-cells": import_cells,
     "import-posts": import_posts,
     "sync-profiles": sync_profiles,
+    "profile-history": store_profile_history,
+    "purge-accounts": purge_accounts,
     "stream": run_stream,
     "query": run_query,
 }

@@ -4,14 +4,14 @@ Each route upserts its responses into a table, so running a batch again, or afte
 every answer there once. It returns its answers in tabular form.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from functools import cached_property, partial, reduce
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.operators.graph.edges import PAIR, counted_edges
+from kithspark.operators.graph.edges import PAIR
 from kithspark.operators.recommend.friends_of_friends import requested_recommendations
 from kithspark.operators.site import responses
 from kithspark.operators.site.accounts import check_logins, profiles, requested_profiles
@@ -30,7 +30,7 @@ from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_REQUESTS, set_aside
 from kithspark.sinks.table import Table
 from kithspark.sources import cells
-from kithspark.sources.tables import load
+from kithspark.sources.tables import Source, load
 
 LOGIN_ANSWERS = "req_id bigint, matched boolean, name string, profile string, response string"
 RESPONSE_PARTS = "id_param string, part bigint, response string"
@@ -38,6 +38,8 @@ RECOMMENDATION_ANSWERS = (
     "id_param string, candidates array<bigint>, "
     "recommendation array<struct<name: string, profile: string>>, response string"
 )
+PAGE_ROUTES = ("followers", "homepage", "timeline")
+PAGE_RESPONSES = "route string, id_param string, n_followers bigint, n_posts bigint, response string"
 REQUEST_LOG = "req_id bigint, route string, status string, n_people bigint, n_posts bigint"
 
 
@@ -48,9 +50,13 @@ class Stores:
         self.read = read
 
     @classmethod
-    def load(cls, spark: SparkSession, data_dir: str) -> Self:
-        """The stores of a data folder."""
-        return cls(partial(load, spark, data_dir))
+    def load(cls, spark: SparkSession, data_dir: str, sources: Mapping[str, Source] | None = None) -> Self:
+        """The stores of a data folder, except those for which ``sources`` names another place or format."""
+
+        def read(name: str) -> DataFrame:
+            return sources[name].read(spark, name) if name in (sources or ()) else load(spark, data_dir, name)
+
+        return cls(read)
 
     @cached_property
     def stored_edges(self) -> DataFrame:
@@ -131,9 +137,8 @@ def _timelines(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
 
 
 def _recommendations(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    edges = materialize(counted_edges(stores.read("follow_edges")))
-    people = profiles(stores.read("accounts"))
-    lists = requested_recommendations(asked_ids(requests, "recommendation"), edges, people)
+    follows, people = stores.read("follow_edges"), profiles(stores.read("accounts"))
+    lists = requested_recommendations(asked_ids(requests, "recommendation"), follows, people)
     return table.upsert(lists.withColumn("response", responses.response("recommendation")))
 
 
@@ -172,28 +177,52 @@ def _answer_sizes(answers: dict[str, DataFrame]) -> DataFrame:
         *(
             answers[route].groupBy(F.lit(route).alias("route"), "id_param").agg(*map(F.expr, figures))
             for route, figures in counts.items()
+            if route in answers
         )
     )
 
 
-def route_requests(requests: DataFrame, stores: Stores, output_folder: str) -> DataFrame:
-    """Answer a mixed batch into one subfolder per route, then log and return each outcome.
-
-    The log is written last, so a request in it is sure to have its answer or quarantine entry.
-    """
-    spark = requests.sparkSession
+def _answer_routes(
+    routes: Sequence[str], requests: DataFrame, stores: Stores, output_folder: str
+) -> dict[str, DataFrame]:
+    """Answer several routes side by side, each into its own subfolder, and quarantine the faulty requests."""
     stores = stores.with_cells_resolved()
     _, *results = concurrently(
-        spark,
+        requests.sparkSession,
         partial(set_aside, rejected_requests(requests), output_folder, BAD_REQUESTS),
-        *(partial(_answer, route, requests, stores, f"{output_folder}/{route}") for route in _ANSWERERS),
+        *(partial(_answer, route, requests, stores, f"{output_folder}/{route}") for route in routes),
     )
-    answers = dict(zip(_ANSWERERS, results, strict=True))
+    return dict(zip(routes, results, strict=True))
+
+
+def render_pages(requests: DataFrame, stores: Stores, output_folder: str) -> DataFrame:
+    """Answer the follower, homepage and timeline requests, and store each response as one whole text.
 
+    The texts are upserted into the table ``pages``; the routes' own subfolders hold them in parts.
+    """
+    spark = requests.sparkSession
+    requests = requests.where(F.col("route").isin(*PAGE_ROUTES))
+    sizes = _answer_sizes(_answer_routes(PAGE_ROUTES, requests, stores, output_folder))
+
+    def texts(route: str) -> DataFrame:
+        parts = answer_table(spark, f"{output_folder}/{route}", route).read(asked_ids(requests, route))
+        return responses.whole_responses(parts).withColumn("route", F.lit(route))
+
+    pages = _stacked(*map(texts, PAGE_ROUTES)).join(sizes, ["route", "id_param"])
+    table = Table(spark, f"{output_folder}/pages", PAGE_RESPONSES, key=["route", "id_param"])
+    return table.upsert(pages.withColumnRenamed("n_people", "n_followers"))
+
+
+def route_requests(requests: DataFrame, stores: Stores, output_folder: str) -> DataFrame:
+    """Answer a mixed batch into one subfolder per route, then log and return each outcome.
+
+    The log is written last, so a request in it is sure to have its answer or quarantine entry.
+    """
+    answers = _answer_routes(list(_ANSWERERS), requests, stores, output_folder)
     others = requests.where("route != 'login'").select("req_id", "route", "id_param").distinct()
     others = skew_join(validate_requests(others), _answer_sizes(answers), ["route", "id_param"], "left")
     logins = answers["login"].selectExpr(
         "req_id", "'login' AS route", "if(matched, 'ok', 'unauthorized') AS status"
     )
     outcomes = _stacked(others.withColumn("status", F.expr("nvl(fault, 'ok')")), logins)
-    return request_log(spark, output_folder).upsert(outcomes)
+    return request_log(requests.sparkSession, output_folder).upsert(outcomes)

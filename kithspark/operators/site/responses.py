@@ -76,3 +76,9 @@ def timeline_responses(profiles: DataFrame, followers: DataFrame, posts: DataFra
         F.concat(F.lit('],"posts":['), F.concat_ws(",", "posts"), F.lit("]})")).alias("tail"),
     )
     return _in_parts(frames, followers, _people)
+
+
+def whole_responses(parts: DataFrame) -> DataFrame:
+    """Each id's parts joined to one ``response``. Unlike the parts, the longest has to fit in a row."""
+    texts = F.sort_array(F.collect_list(F.struct("part", "response")))["response"]
+    return parts.groupBy("id_param").agg(F.array_join(texts, "").alias("response"))

@@ -65,15 +65,24 @@ def suggest(inputs: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
-def coverage_gaps(inputs: DataFrame, models: DataFrame) -> DataFrame:
-    """Each ``last_word`` after which the models had nothing to suggest: how often, and for how many users."""
+def coverage_gaps(inputs: DataFrame, models: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each ``last_word`` after which the models had nothing to suggest: how often, and for how many users.
+
+    The ``reason`` is ``unknown_word`` if the counts lack the word, which more text would mend. For a known
+    word it is ``no_continuation`` after a space, and otherwise ``complete_word``, which is no gap at all:
+    the word was typed in full and no longer one begins with it.
+    """
     unanswered = suggest(inputs, models).where("pos = 0")
-    return (
+    gaps = (
         _typed(inputs.join(unanswered, "input_id", "left_semi"))
         .where("prefix != ''")
         .groupBy(F.expr("if(mid_word, 'prefix', 'next') AS kind"), F.col("prefix").alias("last_word"))
         .agg(F.count("*").alias("n_inputs"), F.count_distinct("user_id").alias("n_users"))
     )
+    known = counts.where("NOT contains(phrase, ' ')").selectExpr("phrase AS last_word", "true AS is_known")
+    reason = "nvl2(is_known, if(kind = 'prefix', 'complete_word', 'no_continuation'), 'unknown_word')"
+    explained = gaps.join(known, "last_word", "left")
+    return explained.selectExpr("kind", "last_word", f"{reason} AS reason", "n_inputs", "n_users")
 
 
 def complete_in_context(

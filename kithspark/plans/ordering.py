@@ -1,6 +1,6 @@
 """Ordering within groups, without ever sorting a hot group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -111,6 +111,33 @@ def number_rows(
     return running_total(rows, key, order, F.lit(1), name, sized_by)
 
 
+def greatest_before(rows: DataFrame, key: str, order: Order, columns: Mapping[str, str]) -> DataFrame:
+    """Add, under each new name in ``columns``, the greatest value of its column in the key's earlier rows.
+
+    For a struct that starts with the ordering value, that is the latest one that is not null. A hot key
+    is handled slice by slice, as in :func:`running_total`.
+    """
+
+    def earlier(partition: list[str], by: Order) -> dict[str, Column]:
+        window = Window.partitionBy(*partition).orderBy(*by).rowsBetween(Window.unboundedPreceding, -1)
+        return {name: F.max(column).over(window) for name, column in columns.items()}
+
+    ordinary, sliced = _slice_hot_keys(rows, [key], order, None)
+    result = ordinary.withColumns(earlier([key], order))
+    if sliced is None:
+        return result
+    carried = (
+        sliced.groupBy(key, "_slice")
+        .agg(*(F.max(column).alias(column) for column in columns.values()))
+        .withColumns(earlier([key], ["_slice"]))
+        .select(key, "_slice", F.struct(*columns).alias("_carried"))
+    )
+    within = earlier([key, "_slice"], order)
+    hot = sliced.join(F.broadcast(carried), [key, "_slice"])
+    hot = hot.withColumns({name: F.greatest(within[name], F.col("_carried")[name]) for name in columns})
+    return result.unionByName(hot.drop("_slice", "_carried"))
+
+
 def ordered_lists(
     rows: DataFrame,
     key: str,

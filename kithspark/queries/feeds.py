@@ -3,14 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithspark.operators.graph.edges import complete_rows
-from kithspark.operators.site import feeds
+from kithspark.operators.site import activity, feeds
 from kithspark.operators.site.accounts import profiles
 from kithspark.operators.site.followers import follower_lists
 from kithspark.operators.site.replay import replay_timelines
 from kithspark.operators.site.requests import on_route
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import scratch_folder
-from kithspark.queries.inputs import EDGES_SQL, PROFILES_SQL
+from kithspark.queries.inputs import COMMENTS_SQL, EDGES_SQL, PROFILES_SQL
 from kithspark.sinks.table import save_table
 from kithspark.sources.tables import load
 
@@ -106,3 +106,21 @@ AUTHOR_FANOUT_SQL = f"""
 def approx_feed_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many posts compete for the 30 places of a reader's timeline."""
     return feeds.feed_size_quantiles(load(spark, data_dir, "follow_edges"), load(spark, data_dir, "posts"))
+
+
+def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each author's comments and commenters, and the share of comments that followers wrote."""
+    return activity.engagement(load(spark, data_dir, "posts"), load(spark, data_dir, "follow_edges"))
+
+
+POST_ENGAGEMENT_SQL = f"""
+    WITH {EDGES_SQL}, {COMMENTS_SQL},
+    authors AS (
+        SELECT uid, count(*) AS n_posts, flatten(list(commenters)) AS commenters
+        FROM (SELECT DISTINCT * FROM commented WHERE uid IS NOT NULL) GROUP BY uid
+    )
+    SELECT uid, n_posts, len(commenters) AS n_comments, len(list_distinct(commenters)) AS n_commenters,
+           len([who FOR who IN commenters IF list_contains(fans, who)]) AS follower_comments,
+           follower_comments / nullif(n_comments, 0) AS follower_share
+    FROM authors
+    LEFT JOIN (SELECT followee AS uid, list(follower) AS fans FROM edges GROUP BY ALL) USING (uid)"""

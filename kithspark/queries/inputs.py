@@ -93,6 +93,21 @@ def cells_sql(table: str) -> str:
         QUALIFY row_number() OVER (PARTITION BY row_key, qualifier ORDER BY written_at DESC) = 1"""
 
 
+def row_states_sql(table: str, first: str, second: str) -> str:
+    """SQL for the texts ``a`` and ``b`` of two qualifiers after every write to a row of a cell table."""
+
+    def text_then(qualifier: str) -> str:
+        return f"""(
+            SELECT try(decode(cell_value)) FROM {table} c
+            WHERE c.row_key = m.row_key AND c.written_at <= m.written_at
+              AND col_family = 'data' AND qualifier = '{qualifier}'
+            ORDER BY c.written_at DESC LIMIT 1)"""
+
+    return f"""
+        SELECT row_key, written_at, {text_then(first)} AS a, {text_then(second)} AS b
+        FROM (SELECT DISTINCT row_key, written_at FROM {table}) m"""
+
+
 def candidates_sql(edges: str) -> str:
     """SQL for the ``paths`` and ``n_via`` to every friend of a friend that a user does not follow."""
     return f"""
@@ -181,3 +196,13 @@ DOCUMENTS_SQL = r"""
     post_lines AS (
         SELECT pid, uid, posted, unnest(string_split_regex(content, '[\r\n]')) AS line FROM whole_posts
     )"""
+
+
+COMMENTS_SQL = """
+    commented AS (
+        SELECT pid, uid,
+               [if(json_type(item, '$.uid') LIKE '%BIGINT', try_cast(item ->> '$.uid' AS BIGINT), NULL)
+                FOR item IN json_extract(body, '$.comments[*]') IF json_type(item) = 'OBJECT'] AS commenters
+        FROM (SELECT pid, uid, try_cast(doc AS JSON) AS body FROM posts)
+        WHERE json_type(body) = 'OBJECT'
+    )"""

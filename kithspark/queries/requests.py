@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithspark.jobs.site import Stores, answer_route, route_requests
+from kithspark.jobs.site import Stores, answer_route, render_pages, route_requests
+from kithspark.operators.site import activity
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.feeds import timeline_sql
 from kithspark.queries.inputs import LOGINS_SQL, PROFILES_SQL, STORED_EDGES_SQL, STORED_PROFILES_SQL
@@ -130,3 +131,32 @@ REQUEST_ROUTING_JOB_SQL = f"""
            n_people, n_posts
     FROM site_requests r LEFT JOIN logins USING (req_id)
     LEFT JOIN sizes s ON s.route = r.route AND s.id_param = r.id_param"""
+
+
+def page_response_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the whole text that the site sends for every follower, homepage and timeline request."""
+    requests = load(spark, data_dir, "site_requests")
+    return render_pages(requests, Stores.load(spark, data_dir), scratch_folder(spark, "pages"))
+
+
+def visit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut the request log into visits per user id, at every pause of more than half an hour."""
+    return activity.visits(load(spark, data_dir, "site_requests"), load(spark, data_dir, "accounts"))
+
+
+VISIT_SESSIONS_SQL = f"""
+    WITH {LOGINS_SQL},
+    calls AS (
+        SELECT *, lag(requested_at) OVER (PARTITION BY id_param ORDER BY requested_at, req_id) AS previous
+        FROM (SELECT DISTINCT req_id, id_param, route, requested_at FROM site_requests WHERE id_param NOTNULL)
+    ),
+    numbered AS (
+        SELECT *, count(*) FILTER (previous IS NULL OR requested_at > previous + INTERVAL 30 MINUTES)
+                  OVER (PARTITION BY id_param ORDER BY requested_at, req_id) AS visit_no
+        FROM calls
+    )
+    SELECT id_param, visit_no, min(requested_at) AS started_at, max(requested_at) AS ended_at,
+           count(*) AS n_requests, first(route ORDER BY requested_at, req_id) AS entry_route,
+           last(route ORDER BY requested_at, req_id) AS exit_route,
+           bool_or(req_id IN (SELECT req_id FROM logins WHERE matched)) AS signed_in
+    FROM numbered GROUP BY id_param, visit_no"""

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithspark.jobs.upkeep import index_posts
 from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.operators.text import search, suggestions
-from kithspark.plans.scratch import materialize
+from kithspark.operators.text.post_search import search_posts
+from kithspark.plans.scratch import materialize, scratch_folder
 from kithspark.queries import inputs
 from kithspark.queries.inputs import DOCUMENTS_SQL, EDGES_SQL, STORED_COUNTS_SQL, STORED_MODELS_SQL, words_sql
 from kithspark.sources.documents import post_texts
@@ -42,15 +44,18 @@ SEARCH_BAR_SUGGESTIONS_SQL = f"""
 
 def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which typed words got no suggestion, and so what the next model build should cover."""
-    models = materialize(suggestions.both_models(inputs.counts(spark, data_dir)))
-    return search.coverage_gaps(load(spark, data_dir, "typed_inputs"), models)
+    counts = materialize(inputs.counts(spark, data_dir))
+    models = materialize(suggestions.both_models(counts))
+    return search.coverage_gaps(load(spark, data_dir, "typed_inputs"), models, counts)
 
 
 UNANSWERED_SEARCHES_SQL = f"""
-    WITH {_TYPED_SQL}
-    SELECT if(mid_word, 'prefix', 'next') AS kind, words[-1] AS last_word, count(*) AS n_inputs,
-           count(DISTINCT user_id) AS n_users
-    FROM typed
+    WITH {STORED_COUNTS_SQL}, {_TYPED_SQL}
+    SELECT if(mid_word, 'prefix', 'next') AS kind, words[-1] AS last_word,
+           CASE WHEN phrase IS NULL THEN 'unknown_word' WHEN mid_word THEN 'complete_word'
+                ELSE 'no_continuation' END AS reason,
+           count(*) AS n_inputs, count(DISTINCT user_id) AS n_users
+    FROM typed LEFT JOIN counts ON phrase = words[-1]
     WHERE len(words) > 0 AND input_id IN (SELECT input_id FROM ({SEARCH_BAR_SUGGESTIONS_SQL}) WHERE pos = 0)
     GROUP BY ALL"""
 
@@ -143,3 +148,26 @@ PEOPLE_SEARCH_COMPLETIONS_SQL = f"""
     SELECT prefix, row_number() OVER (PARTITION BY prefix ORDER BY followers DESC, user_id) AS pos,
            user_id, name, followers
     FROM candidates QUALIFY pos <= 5"""
+
+
+def post_search_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the posts' words and answer everything typed with the ten latest posts that hold its words."""
+    index = index_posts(load(spark, data_dir, "posts"), scratch_folder(spark, "post_index"))
+    return search_posts(load(spark, data_dir, "typed_inputs"), index)
+
+
+POST_SEARCH_JOB_SQL = f"""
+    WITH {DOCUMENTS_SQL}, {_TYPED_SQL},
+    post_words AS (SELECT DISTINCT pid, uid, posted, unnest({words_sql("line")}) AS word FROM post_lines),
+    wanted AS (
+        SELECT *, unnest(words) AS typed_word, generate_subscripts(words, 1) AS place FROM typed
+    ),
+    matches AS (
+        SELECT input_id, pid, uid, posted
+        FROM wanted JOIN post_words ON word[1] = typed_word[1]
+        WHERE word = typed_word OR mid_word AND place = len(words) AND starts_with(word, typed_word)
+        GROUP BY ALL HAVING count(DISTINCT place) = max(len(words))
+    )
+    SELECT input_id, row_number() OVER (PARTITION BY input_id ORDER BY posted DESC NULLS LAST, pid) AS pos,
+           pid, uid, posted
+    FROM matches QUALIFY pos <= 10"""

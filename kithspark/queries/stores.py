@@ -2,19 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithspark.jobs import imports
+from kithspark.jobs import imports, upkeep
 from kithspark.jobs.edge_lists import import_edge_lines
-from kithspark.operators.site import consistency
+from kithspark.jobs.site import Stores
+from kithspark.operators.site import consistency, history
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.inputs import (
+    COMMENTS_SQL,
     DOCUMENTS_SQL,
     EDGES_SQL,
     PROFILES_SQL,
     STORED_EDGES_SQL,
     STORED_PROFILES_SQL,
+    row_states_sql,
 )
 from kithspark.sources.cells import stored_edges
-from kithspark.sources.tables import load, table_path
+from kithspark.sources.tables import Source, load, table_path
 
 
 def edge_list_import(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +35,8 @@ EDGE_LIST_IMPORT_SQL = """
 
 def account_snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the account table into a profile table with one row per user and no passwords."""
-    source = table_path(data_dir, "accounts")
-    return imports.import_accounts(spark, scratch_folder(spark, "profiles"), "parquet", path=source)
+    source = Source(table_path(data_dir, "accounts"))
+    return imports.import_accounts(spark, source, scratch_folder(spark, "profiles"))
 
 
 ACCOUNT_SNAPSHOT_IMPORT_SQL = f"""
@@ -113,3 +116,65 @@ MISSING_ACCOUNT_REFERENCES_SQL = """
         UNION SELECT uid FROM posts EXCEPT SELECT user_id FROM accounts
     )
     WHERE id IS NOT NULL"""
+
+
+def closed_account_purge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the stores without all that they hold about users whose account is gone, and report what went."""
+    return upkeep.purge_closed_accounts(Stores.load(spark, data_dir), scratch_folder(spark, "cleaned"))
+
+
+CLOSED_ACCOUNT_PURGE_JOB_SQL = f"""
+    WITH {STORED_EDGES_SQL}, {COMMENTS_SQL},
+    named AS (
+        SELECT 'follow_edges' AS store, unnest(list_distinct([follower, followee]))::VARCHAR AS text
+        FROM follow_edges
+        UNION ALL SELECT 'profile_cells', row_key FROM profile_cells
+        UNION ALL SELECT 'follow_cells', unnest(list_distinct([try(decode(cell_value)), follower, followee]))
+                  FROM follow_cells LEFT JOIN stored_edges USING (row_key)
+        UNION ALL SELECT 'posts', uid::VARCHAR FROM posts
+        UNION ALL SELECT 'comments', unnest(commenters)::VARCHAR FROM commented
+                  WHERE uid IS NULL OR uid IN (SELECT user_id FROM accounts)
+    )
+    SELECT try_cast(text AS BIGINT) AS user_id, store, count(*) AS n_removed FROM named
+    WHERE user_id::VARCHAR = text AND text NOT IN (SELECT a.user_id::VARCHAR FROM accounts a)
+    GROUP BY ALL"""
+
+
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which name and picture each user had at any time, from the versions of the profile cells."""
+    cells = load(spark, data_dir, "profile_cells")
+    return upkeep.store_profile_history(cells, scratch_folder(spark, "profile_history"))
+
+
+PROFILE_HISTORY_SQL = f"""
+    WITH changes AS (
+        FROM ({row_states_sql("profile_cells", "name", "url")})
+        WINDOW in_time AS (PARTITION BY row_key ORDER BY written_at)
+        QUALIFY a IS DISTINCT FROM lag(a) OVER in_time OR b IS DISTINCT FROM lag(b) OVER in_time
+    )
+    SELECT row_key, written_at AS valid_from,
+           lead(written_at) OVER (PARTITION BY row_key ORDER BY written_at) AS valid_to,
+           a AS name, b AS profile
+    FROM changes QUALIFY a IS NOT NULL OR b IS NOT NULL"""
+
+
+def follow_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the followers that each user gained and lost per day in the wide-column follow store."""
+    return history.daily_churn(load(spark, data_dir, "follow_cells"))
+
+
+FOLLOW_CHURN_SQL = f"""
+    WITH spans AS (
+        SELECT a, b, written_at AS since, lead(written_at) OVER (PARTITION BY row_key ORDER BY since) AS till
+        FROM ({row_states_sql("follow_cells", "follower", "followee")})
+    ),
+    moments AS (
+        SELECT b AS user_id, moment::DATE AS change_date,
+               bool_or(since < moment AND (till >= moment) IS NOT FALSE) AS held,
+               bool_or(since <= moment AND (till > moment) IS NOT FALSE) AS holds
+        FROM (SELECT DISTINCT a, b, unnest([since, till]) AS moment FROM spans) JOIN spans USING (a, b)
+        GROUP BY a, b, moment
+    )
+    SELECT user_id, change_date, count(*) FILTER (holds) AS gained, count(*) FILTER (held) AS lost,
+           (sum(gained - lost) OVER (PARTITION BY user_id ORDER BY change_date))::BIGINT AS followers
+    FROM moments WHERE held <> holds GROUP BY user_id, change_date"""
