@@ -5,10 +5,11 @@ from collections import Counter
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from kithspark.operators import vectors
 from kithspark.operators.graph import messages
 from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.site import responses
+from kithspark.operators.text import post_search
+from kithspark.operators.vectors import search
 from kithspark.plans import ordering, skew
 from kithspark.plans.small import small_frame
 
@@ -29,11 +30,14 @@ def make_everything_hot(monkeypatch) -> None:
     monkeypatch.setattr(ordering, "FIRST_TIER_ROWS", 2)
     monkeypatch.setattr(messages, "NEIGHBOURS_PER_LIST", 8)
     monkeypatch.setattr(friends_of_friends, "HUB_FOLLOWEES", 15)
-    monkeypatch.setattr(friends_of_friends, "MAX_HUBS", 3)
+    monkeypatch.setattr(friends_of_friends, "GROUP_PATH_COST", 1)
+    monkeypatch.setattr(friends_of_friends, "MEMBER_PATH_COST", 1)
+    monkeypatch.setattr(friends_of_friends, "SHALLOW_DEPTH", 20)
     monkeypatch.setattr(similarity, "MASS_FOLLOWEES", 15)
     monkeypatch.setattr(similarity, "MAX_MASS_FOLLOWERS", 3)
     monkeypatch.setattr(responses, "ENTRIES_PER_PART", 4)
-    monkeypatch.setattr(vectors, "ENTRIES_PER_SHARD", 25)
+    monkeypatch.setattr(post_search, "FIRST_DEPTH", 8)
+    monkeypatch.setattr(search, "TILE_SIDE", 25)
 
 
 def edges_of(spark: SparkSession, pairs) -> DataFrame:
@@ -77,6 +81,18 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def join_rows(rows: DataFrame) -> int:
+    """The most rows that any join of a DataFrame's plan makes."""
+    rows.collect()
+    most, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if "Join" in node.nodeName():
+            most = max(most, node.metrics().apply("numOutputRows").value())
+        children = [node.children().apply(at) for at in range(node.children().size())]
+        nodes += [node.plan()] if "QueryStage" in node.nodeName() else children
+    return most
+
+
 def stored_text(folder) -> str:
     """The contents of all Parquet files below a folder, for searching."""
     return " ".join(str(pq.read_table(path).to_pydict()) for path in folder.rglob("*.parquet"))

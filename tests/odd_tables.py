@@ -26,6 +26,10 @@ USERS = [*range(-2, 70), 2**40, 2**63 - 1, -(2**63)]
 WORDS = "a an and ant ants anthem antler any apple it it's its the then there these they o'c'd z".split()
 NAMES = ["Ann", "ann", "Ann  Lee", " Bo ", "Émile", "Жул", "🌿 x", "￮", 'q"\\\t', "", "Unauthorized", None]
 PICTURES = ["a.png", "b.png", "", None]
+# User 500 has no account.
+ODD_COMMENTS = r""" {"x": 1.50, "comments" : [ {"uid":500}, {"uid": 10, "n": 1e2}, {"uid":"500"},
+    {"uid":500.0}, "{\"uid\":500}", "\u007b}", null, [{"uid":500}], {"uid":500,"a":"]"}, {}, {"uid":7},
+    {"uid":9223372036854775808}, {"a":{"uid":500},"uid":10} ], "app": {"comments": [{"uid":500}]}}"""
 # This time does not exist in New York, the zone of the test session.
 IN_CLOCK_GAP = datetime(2025, 3, 9, 2, 30)
 
@@ -119,7 +123,8 @@ def _posts() -> list[tuple]:
                 _time(),
             )
         )
-    return _with_copies(rows)
+    commented = [(1000 + n, uid, None, ODD_COMMENTS, IN_CLOCK_GAP) for n, uid in enumerate([7, None, 200])]
+    return _with_copies(rows) + commented * 2
 
 
 def _site_requests() -> list[tuple]:

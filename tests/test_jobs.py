@@ -1,19 +1,21 @@
 """The batch jobs through their command line: outputs, quarantines, reruns and restarts."""
 
+import json
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from kithspark import cli
-from kithspark.jobs import edge_lists, imports, ranks, site, suggestions
+from kithspark.jobs import edge_lists, imports, ranks, site, suggestions, upkeep
 from kithspark.jobs.phrases import PhraseCountStore
 from kithspark.operators.graph import pagerank
+from kithspark.plans.small import small_frame
 from kithspark.sinks import quarantine
 from kithspark.sinks.quarantine import MalformedInputError, quarantine_table
 from kithspark.sinks.table import Table
 from kithspark.sources.cells import stored_profiles
-from kithspark.sources.tables import load, table_path
+from kithspark.sources.tables import SCHEMAS, load, table_path
 from tests import odd_tables
 from tests.helpers import Stop, bag, counts_of, edges_of, mapping, stop, text_folder, written_lines
 
@@ -112,19 +114,30 @@ def test_a_suggestion_build_redoes_no_finished_stage(spark, tmp_path, out, monke
     assert table.read().count() == 1
 
 
+def test_counts_of_other_text_are_refused(spark, tmp_path, out):
+    apples, zebras = text_folder(tmp_path / "a", a=["apple"]), text_folder(tmp_path / "z", a=["zebra"])
+    run("build-suggestions", apples, tmp_path / "counts", out)
+    text_folder(tmp_path / "a", b=["pear"])
+    for other in (zebras, apples):
+        with pytest.raises(FileExistsError, match="counts of other text"):
+            run("build-suggestions", other, tmp_path / "counts", out)
+
+
 def test_files_are_merged_into_the_counts_once(spark, tmp_path, count_files, out, monkeypatch):
     corpus = text_folder(tmp_path / "text", a=["ab"])
     run("load-counts", count_files, out)
     run("merge-text", corpus, out)
     text_folder(tmp_path / "text", b=["ab", "new"])
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(Table, "replace", stop)
+        patch.setattr(Table, "append", stop)
         run("merge-text", corpus, out)
     run("merge-text", corpus, out)
     run("merge-text", corpus, out)
     run("load-counts", count_files, out)
     words = PhraseCountStore(spark, str(out)).read().where("phrase NOT LIKE '% %'")
     assert bag(words) == bag([("ab", 7, 2, 9), ("ac", 4, 0, 4), ("new", 0, 1, 1)])
+    # Each write holds its own phrases and file name, and the repeated runs wrote nothing.
+    assert [spark.read.parquet(str(write)).count() for write in sorted(out.iterdir())] == [5, 2, 3]
 
 
 @pytest.fixture
@@ -194,6 +207,63 @@ def test_every_post_is_imported_by_day_or_quarantined(spark, tmp_path, out):
     assert len(list(out.glob("*/posted_on=2025-01-02"))) == 1
 
 
+def test_the_quarantine_keeps_the_broken_posts_of_earlier_exports(spark, out):
+    first, second = [(1, "{}"), (2, "{"), (None, "{}")], [(3, "{}"), (4, "{")]
+    for export in (first, second, first):
+        rows = [(pid, 7, None, doc, None) for pid, doc in export]
+        posts = imports.import_posts(small_frame(spark, rows, SCHEMAS["posts"]), str(out))
+    assert bag(posts.select("pid")) == bag([(1,), (3,)])
+    assert bag(set_aside(spark, out, quarantine.BAD_DOCUMENTS).select("pid")) == bag([(2,), (4,), (None,)])
+
+
+def test_a_purge_survives_a_stop_keeps_all_else_and_leaves_nothing_to_purge(spark, odd_dir, out, monkeypatch):
+    def cleaned(name):
+        store = upkeep.cleaned_store(spark, str(out), name)
+        return load(spark, odd_dir, name) if name == "accounts" else store.read()
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setitem(upkeep._PURGES, "posts", stop)
+        run("purge-accounts", odd_dir, out)
+    assert not (out / "report").exists() and cleaned("posts").isEmpty()
+    run("purge-accounts", odd_dir, out)
+    assert upkeep.purge_closed_accounts(site.Stores(cleaned), f"{out}-again").isEmpty()
+
+    known = {None, *(row[0] for row in odd_tables.ROWS["accounts"])}
+    follows = [row for row in odd_tables.ROWS["follow_edges"] if known.issuperset(row[:2])]
+    assert bag(cleaned("follow_edges")) == bag(follows)
+    posts = [row for row in odd_tables.ROWS["posts"] if row[1] in known]
+    assert bag(cleaned("posts").drop("doc")) == bag((*row[:3], row[4]) for row in posts)
+    docs = dict(cleaned("posts").select("pid", "doc").collect())
+    expected = json.loads(odd_tables.ODD_COMMENTS)
+    del expected["comments"][8], expected["comments"][0]
+    assert all(docs[row[0]] == row[3] for row in posts if row[0] < 1000)
+    assert json.loads(docs[1000]) == expected and "1.50" in docs[1000] and "1e2" in docs[1000]
+
+
+def test_posts_are_searched_from_a_stored_index(spark, tmp_path, out):
+    now = datetime(2025, 1, 1)
+    posts = [(1, 7, "a", '{"content":"Ant\\nhill"}', now), (2, 7, "b", '{"content":"anthem"}', now)]
+    typed = [(1, None, "ant", now), (2, None, "ant ", now), (3, None, "hill an", now), (4, None, "an h", now)]
+    data_dir = odd_tables.write_folder(tmp_path, {"posts": posts, "typed_inputs": typed})
+    search = "search-posts", table_path(data_dir, "typed_inputs"), tmp_path / "index", out
+    with pytest.raises(FileNotFoundError):
+        run(*search)
+    run("index-posts", data_dir, tmp_path / "index")
+    run(*search)
+    found = Table(spark, str(out), "input_id bigint, pos bigint, pid bigint").read()
+    assert bag(found) == bag([(1, 1, 2), (1, 2, 1), (2, 1, 1), (3, 1, 1)])
+
+
+@pytest.mark.parametrize("file_format, options", [("orc", {}), ("csv", {"sep": "|"})])
+def test_accounts_are_imported_from_any_format(spark, tmp_path, out, file_format, options):
+    source = {"path": str(tmp_path / "users"), "format": file_format, "options": options}
+    accounts = small_frame(spark, [(1, "made-up password", "Ann", None)], SCHEMAS["accounts"])
+    accounts.write.save(source["path"], file_format, **options)
+    (tmp_path / "sources.json").write_text(json.dumps({"accounts": source}))
+    run("import-accounts", tmp_path, out, "--sources", tmp_path / "sources.json")
+    assert Table(spark, str(out), imports.PROFILES).read().collect() == [(1, "Ann", None, 1, False)]
+
+
 def test_stored_follows_with_one_end_are_quarantined(spark, odd_dir, out):
     run("import-cells", odd_dir, out)
     halves = set_aside(spark, out, quarantine.BAD_EDGE_CELLS)

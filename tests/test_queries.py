@@ -1,12 +1,16 @@
-"""Every ready-made query against the SQL that states its result, and free of cross joins."""
+"""Every ready-made query against the SQL that states its result, with no step that cannot scale."""
 
 import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
-from kithspark.plans.scratch import scratch_scope
+from kithspark.plans.scratch import checkpoint, materialize, scratch_folder, scratch_scope
 from kithspark.queries.catalog import all_queries, equivalent_sql
+from kithspark.sinks.table import save_table
+from kithspark.sinks.text import write_tsv
 from tests.compare import assert_matches_sql
 from tests.helpers import make_everything_hot
 
@@ -14,11 +18,39 @@ QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+def check_every_written_plan(patch) -> None:
+    """A job returns only what it reads back, so its real plans are caught as they are written."""
+    write, save = DataFrame.write.fget, DataFrame.checkpoint
+    patch.setattr(DataFrame, "write", property(lambda rows: assert_scalable(rows) or write(rows)))
+    patch.setattr(DataFrame, "checkpoint", lambda rows: assert_scalable(rows) or save(rows))
+
+
+@pytest.mark.parametrize(
+    "save",
+    [
+        materialize,
+        checkpoint,
+        lambda rows: save_table(rows, scratch_folder(rows.sparkSession, "table")),
+        lambda rows: write_tsv(rows, scratch_folder(rows.sparkSession, "text")),
+    ],
+)
+def test_a_cross_join_or_row_udf_inside_a_job_is_noticed(spark, monkeypatch, save):
+    check_every_written_plan(monkeypatch)
+    ids = spark.range(3)
+    for planted in (ids.crossJoin(ids.toDF("other")), ids.select(F.udf(str, useArrow=False)("id"))):
+        with pytest.raises(AssertionError):
+            save(planted)
+
+
 def check(spark, name, data_dir):
     with scratch_scope(spark):
         result = QUERIES[name](spark, data_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan)
+        assert_scalable(result)
         if name in WITH_SQL:
             assert_matches_sql(result, equivalent_sql(QUERIES[name]), data_dir)
         else:
@@ -33,6 +65,8 @@ def checks(request, session):
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
         if request.cls.tables == "odd":
             make_everything_hot(patch)
+        if request.cls.tables != "sample":
+            check_every_written_plan(patch)
         yield {name: pool.submit(check, session, name, data_dir) for name in names}
         pool.shutdown(cancel_futures=True)
 

@@ -63,6 +63,21 @@ def test_responses_are_the_answer_rows_as_json(spark, odd_dir, tmp_path, route,
     assert unanswered and sorted(row.req_id for row in quarantined) == sorted(unanswered)
 
 
+@pytest.mark.usefixtures("everything_hot")
+def test_pages_are_whole_texts_with_their_counts(spark, odd_dir, tmp_path):
+    requests = load(spark, odd_dir, "site_requests")
+    pages = site.render_pages(requests, site.Stores.load(spark, odd_dir), str(tmp_path)).collect()
+    expected = {route: parsed_responses(spark, tmp_path / route, route) for route in site.PAGE_ROUTES}
+    assert bag(row[:2] for row in pages) == bag((route, key) for route in expected for key in expected[route])
+    for row in pages:
+        answer = json.loads(row.response.removeprefix("returnRes(").removesuffix(")"))
+        assert answer == expected[row.route][row.id_param]
+        assert row[2:4] == tuple(len(answer[n]) if n in answer else None for n in ("followers", "posts"))
+    quarantined = quarantine_table(spark, str(tmp_path), BAD_REQUESTS).read()
+    assert {row.route for row in quarantined.collect()} == set(site.PAGE_ROUTES)
+    assert "pw" not in stored_text(tmp_path).lower()
+
+
 def test_routing_logs_each_request_once_after_a_stop(spark, sample_dir, tmp_path, monkeypatch):
     requests, stores = load(spark, sample_dir, "site_requests"), site.Stores.load(spark, sample_dir)
     site.route_requests(requests.where("route != 'timeline'"), stores, str(tmp_path))

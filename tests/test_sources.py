@@ -55,6 +55,7 @@ def test_an_older_cell_never_shows_through_a_newer_absent_one(spark):
 
 def test_only_one_complete_json_object_is_a_document(spark):
     whole = ["{}", ' {"a":[1,{"b":null}]}\n', '{"content":1,"content":"x"}', '{"_mark":5,"_corrupt":"x"}']
+    whole += ['{"comments":[{"uid":1,"uid":2}]}', '{"content":{"a":1,"a":2},"image":[{"a":1,"a":2}]}']
     broken = ["", "null", "[]", "[{}]", '"x"', "7", "{", '{"a":[1,', "{} x", "{}{}", "{},{}", "{}]}"]
     broken += ["{'a':1}", '{"a":NaN}', '{"a":1,}', '{"a":"\n"}', '{"comments":[1,,2]}', '{}],"_items":[{},{}']
     parsed = documents.parse_documents(small_frame(spark, [(doc,) for doc in whole + broken], "doc string"))
@@ -67,6 +68,12 @@ def test_document_fields_must_have_their_type(spark):
     assert bag(parsed.drop("doc")) == bag([("a\né", None, 2, None), (None, None, 0, None)])
 
 
+def test_text_that_looks_like_json_and_repeated_keys_do_no_harm(spark):
+    docs = [('{"content":"[1]","image":"-1","comments":[{"uid":1,"uid":2}]}',), ('{"image":{"a":1,"a":2}}',)]
+    parsed = documents.parse_documents(small_frame(spark, docs, "doc string"))
+    assert bag(parsed.drop("doc")) == bag([("[1]", "-1", 1, None), (None, None, 0, None)])
+
+
 def test_a_post_export_keeps_whole_documents(spark, tmp_path):
     doc = '{"pid":1,"uid":2,"timestamp":"2025-01-01 00:00:00","app":{"v":1}}'
     posts = documents.read_post_export(spark, text_folder(tmp_path, export=[doc, "", "[]"]))

@@ -1,7 +1,6 @@
 """Words, phrases and the models built from them, on cases small enough to check by hand."""
 
 import math
-import random
 from collections import Counter
 
 import numpy as np
@@ -10,8 +9,7 @@ from pyspark.sql import functions as F
 
 from kithspark.functions import text
 from kithspark.jobs.models import MIXTURE_WEIGHTS, learn_mixture_weights
-from kithspark.operators.text import language_models, phrases, suggestions, word_vectors
-from kithspark.operators.vectors import nearest_neighbours
+from kithspark.operators.text import language_models, phrases, search, suggestions
 from kithspark.plans.small import small_frame
 from kithspark.sinks.table import Table
 from kithspark.sources.lines import stored_counts
@@ -116,27 +114,16 @@ def test_mixtures_of_models_that_are_alike_or_useless(spark, counts, perplexity)
     assert language_models.fit_mixture(chances).perplexity == pytest.approx(perplexity, rel=0.005)
 
 
-@pytest.mark.usefixtures("everything_hot")
-def test_related_words_come_from_the_same_topic(spark):
-    chance = random.Random(1)
-    topics = [[topic + word for word in "abcdefgh"] for topic in "klmnop"]
-    lines = [" ".join(chance.choices([*chance.choice(topics), "the"], k=8)) for _ in range(300)]
-    related = word_vectors.related_words(word_vectors.word_vectors(lines_of(spark, *lines, "ka once", "")))
-    rows = related.where("word != 'the'").collect()
-    assert bag(row[:2] for row in rows) == bag((w, pos + 1) for t in topics for w in t for pos in range(5))
-    assert np.mean([row.word[0] == row.suggestion[0] for row in rows]) > 0.95
-
-
-def test_neighbour_search_comes_close_to_comparing_everything(spark):
-    chance = np.random.default_rng(2)
-    points = np.repeat(chance.normal(size=(60, 16)), 20, axis=0) + 0.5 * chance.normal(size=(1200, 16))
-    points[800:] = points[800]
-    points /= np.linalg.norm(points, axis=1, keepdims=True)
-    vectors = small_frame(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>")
-    found = nearest_neighbours(vectors, size=16, top=5).collect()
-
-    cosines = points @ points.T - 9 * np.eye(len(points))
-    fifth_best = np.sort(cosines)[:, -5]
-    assert len(found) == len({(row.id, row.neighbour) for row in found}) == 5 * len(points)
-    assert all(row.similarity == pytest.approx(cosines[row.id, row.neighbour]) for row in found)
-    assert np.mean([row.similarity >= fifth_best[row.id] - 1e-9 for row in found]) > 0.9
+def test_unanswered_words_are_told_apart_by_their_reason(spark):
+    counts = counts_of(spark, {"ant": 5, "anthem": 3, "ant hill": 4})
+    texts = ["ant", "ant ", "anthem", "an anthem", "anthem ", "zebra", "zebra ", "", None]
+    rows = [(number, 1, typed) for number, typed in enumerate(texts)]
+    typed = small_frame(spark, rows, "input_id bigint, user_id bigint, typed_text string")
+    assert bag(search.coverage_gaps(typed, suggestions.both_models(counts), counts)) == bag(
+        [
+            ("prefix", "anthem", "complete_word", 2, 1),
+            ("next", "anthem", "no_continuation", 1, 1),
+            ("prefix", "zebra", "unknown_word", 1, 1),
+            ("next", "zebra", "unknown_word", 1, 1),
+        ]
+    )
