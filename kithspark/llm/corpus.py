@@ -4,6 +4,9 @@
 the columns that they need alone, so no other column can clash with theirs. Findings carry a
 ``doc_key``, the id together with a hash of the text: it is never null, and rows that share one are
 copies, which get the same findings.
+
+Operators read their documents more than once, and a task that is repeated after the loss of an executor
+must meet the same rows in the same order. So documents should come straight from files.
 """
 
 from pyspark.sql import Column, DataFrame, Window

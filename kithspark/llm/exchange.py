@@ -4,16 +4,21 @@ A Spark row per hash would cost several times the hash itself. Instead, a row ho
 chunk of text sends to one *shard* of the hashes, as packed arrays.
 """
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 
-from kithspark.llm.words import boundaries, ranges, run_starts
+from kithspark.llm.words import boundaries, mix, ranges, run_starts
 
 # A shard is worked on in memory, so the number of shards grows with the corpus.
 HASHES_PER_SHARD = 1_000_000
 # Chunks are larger here than elsewhere, so that a row holds more hashes.
 SENDER_BYTES = 6 << 20
+# With more shards than this a row would hold too few, so hashes then travel in two hops.
+MAX_DIRECT_SHARDS = 100_000
 
 
 def shard_count(n_hashes: float, at_least: int) -> int:
@@ -21,21 +26,54 @@ def shard_count(n_hashes: float, at_least: int) -> int:
     return max(at_least, int(n_hashes // HASHES_PER_SHARD) + 1)
 
 
-def packed_schema(*columns: str) -> str:
-    """The schema of what :func:`scatter` returns for columns of these names."""
-    return ", ".join(["shard int, hashes binary", *(f"{name}_base long, {name} binary" for name in columns)])
+class Exchange:
+    """A shuffle of hashes, each with a 64-bit integer in every named column, to so many shards.
 
+    Tasks :meth:`scatter` their hashes into rows of ``schema``, Spark does the :meth:`deliver` step, and
+    the task of each shard can :meth:`gather` them.
+    """
 
-def scatter(
-    hashes: np.ndarray, n_shards: int, by: np.ndarray | None = None, **columns: np.ndarray
-) -> pa.RecordBatch:
-    """Pack hashes, and a 64-bit integer for each in every column, into one row per shard.
+    def __init__(self, n_shards: int, *columns: str):
+        self.n_shards, self._columns = n_shards, columns
+        # The first hop leads to a range of this many shards, and the second to the ``place`` in it.
+        self._range = math.isqrt(n_shards) if n_shards > MAX_DIRECT_SHARDS else None
+        self.schema = _schema(*columns, "place") if self._range else _schema(*columns)
+
+    def scatter(
+        self, hashes: np.ndarray, *values: np.ndarray, by: np.ndarray | None = None
+    ) -> pa.RecordBatch:
+        """One row for each shard that gets anything. A shard follows from the hash, or from ``by``."""
+        shards = ((hashes if by is None else by.view(np.uint64)) % np.uint64(self.n_shards)).view(np.int64)
+        columns = dict(zip(self._columns, values, strict=True))
+        if not self._range:
+            return _pack(shards, hashes, columns)
+        # Senders spread over as many relays per range as it has shards, so a relay holds no more than one.
+        places, relay = shards % self._range, int(mix(hashes).sum()) % self._range
+        return _pack(shards - places + relay, hashes, columns | {"place": places})
+
+    def deliver(self, rows: DataFrame) -> GroupedData:
+        """Scattered rows, grouped by their ``shard``."""
+        if self._range:
+            rows = rows.groupBy("shard").applyInArrow(lambda held: self._relay(held), _schema(*self._columns))
+        return rows.groupBy("shard")
+
+    def gather(self, shard: pa.Table) -> list[np.ndarray]:
+        """The hashes in the rows of a shard, and then each column."""
+        return _unpack(shard, *self._columns)
+
+    def _relay(self, held: pa.Table) -> pa.Table:
+        hashes, places, *values = _unpack(held, "place", *self._columns)
+        first = held["shard"][0].as_py() // self._range * self._range
+        return pa.table(_pack(first + places, hashes, dict(zip(self._columns, values))))
+
+
+def _schema(*columns: str) -> str:
+    return ", ".join(["shard int, hashes binary", *(f"{name}_base long, {name} binary" for name in columns)])
 
-    The shard follows from the hash, or from its number in ``by``. A column is stored as distances from
-    its least value, in as few bytes as these need.
-    """
-    shards = (hashes if by is None else by.view(np.uint64)) % np.uint64(n_shards)
-    shards = shards.astype(np.min_scalar_type(n_shards))
+
+def _pack(shards: np.ndarray, hashes: np.ndarray, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A column is stored as distances from its least value, in as few bytes as these need."""
+    shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
     order = np.argsort(shards, kind="stable")
     starts = np.flatnonzero(run_starts(shards[order]))
 
@@ -53,22 +91,20 @@ def scatter(
     return pa.record_batch(rows)
 
 
-def gather(shard: pa.Table, *columns: str) -> list[np.ndarray]:
-    """Unpack the rows of a shard: the hashes, and then each named column."""
-
+def _unpack(rows: pa.Table, *columns: str) -> list[np.ndarray]:
     def joined(name: str, padding: bytes = b"") -> bytes:
-        return b"".join([*shard[name].to_numpy(), padding])
+        return b"".join([*rows[name].to_numpy(), padding])
 
-    counts = pc.binary_length(shard["hashes"]).to_numpy().astype(np.int64) // 8
+    counts = pc.binary_length(rows["hashes"]).to_numpy().astype(np.int64) // 8
     row, place = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
     result = [np.frombuffer(joined("hashes"), np.uint64)]
     for name in columns:
-        sizes = pc.binary_length(shard[name]).to_numpy()
+        sizes = pc.binary_length(rows[name]).to_numpy()
         widths, data = sizes // counts, joined(name, bytes(8))
         octets = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
         masks = ~np.uint64(0) >> (64 - 8 * widths).view(np.uint64)
         distances = octets[boundaries(sizes)[row] + place * widths[row]] & masks[row]
-        result.append(distances.view(np.int64) + shard[f"{name}_base"].to_numpy()[row])
+        result.append(distances.view(np.int64) + rows[f"{name}_base"].to_numpy()[row])
     return result
 
 

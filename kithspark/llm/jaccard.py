@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from kithspark.llm import shingles
 from kithspark.llm.components import components
 from kithspark.llm.corpus import KEY_TYPE, keyed_texts, only
-from kithspark.llm.exchange import packed_schema, shard_count
+from kithspark.llm.exchange import Exchange, shard_count
 from kithspark.llm.storage import settle
 from kithspark.plans.parallel import shuffle_partitions
 from kithspark.plans.scratch import measured
@@ -101,14 +101,13 @@ class JaccardJoin:
         """One ``doc_key`` for each set that shares enough n-grams with other sets to have a link."""
         share = min(1.0, LEADING_MARGIN * (1 - self._threshold))
         n_shards = shard_count(share * n_shingles, self._partitions)
-        send = partial(shingles.scatter_leading, length=self._length, share=share, n_shards=n_shards)
-        private = (
-            docs.select("text")
-            .mapInArrow(send, packed_schema("holder"))
-            .groupBy("shard")
-            .applyInArrow(lambda shard: shingles.count_private(shard, n_shards), packed_schema("n_private"))
-            .groupBy("shard")
-            .applyInArrow(shingles.sum_private, "set_key long, n_private long")
+        held, tallies = Exchange(n_shards, "holder"), Exchange(n_shards, "n_private")
+        send = partial(shingles.scatter_leading, length=self._length, share=share, held=held)
+        counted = held.deliver(docs.select("text").mapInArrow(send, held.schema)).applyInArrow(
+            lambda shard: shingles.count_private(shard, held, tallies), tallies.schema
+        )
+        private = tallies.deliver(counted).applyInArrow(
+            lambda shard: shingles.sum_private(shard, tallies), "set_key long, n_private long"
         )
         sets = self._members.where("size > 0").unionByName(private, allowMissingColumns=True)
         sets = sets.groupBy("set_key").agg(*(F.min(c).alias(c) for c in ("doc_key", "size", "n_private")))
@@ -127,23 +126,20 @@ class JaccardJoin:
 
         Sets ask for their n-grams' counts in batches, so the commonest is asked for once per batch.
         """
-        n_shards = shard_count(n_shingles, self._partitions)
-        sets = self._sets.selectExpr("* EXCEPT (signature)", f"int(pmod(set_key, {n_shards})) AS batch")
-        answers = (
-            sets.groupBy("batch")
-            .applyInArrow(lambda t: shingles.scatter_counts(t, n_shards), packed_schema("n_sets", "batch"))
-            .groupBy("shard")
-            .applyInArrow(lambda t: shingles.answer_counts(t, n_shards), packed_schema("n_sets"))
+        n_shards, threshold = shard_count(n_shingles, self._partitions), self._threshold
+        asked, answered = Exchange(n_shards, "n_sets", "batch"), Exchange(n_shards, "n_sets")
+        batches = self._sets.selectExpr("* EXCEPT (signature)", f"int(pmod(set_key, {n_shards})) AS batch")
+        questions = batches.groupBy("batch").applyInArrow(
+            lambda sets: shingles.ask_counts(sets, asked), asked.schema
         )
-        threshold = self._threshold
-        return settle(
-            sets.groupBy("batch")
-            .cogroup(answers.groupBy("shard"))
-            .applyInArrow(
-                lambda own, counts: shingles.rare_shingles(own, counts, threshold),
-                "shingle long, set_key long, size long, reach long",
-            )
+        answers = asked.deliver(questions).applyInArrow(
+            lambda shard: shingles.answer_counts(shard, asked, answered), answered.schema
+        )
+        rare = batches.groupBy("batch").cogroup(answered.deliver(answers)).applyInArrow(
+            lambda sets, counts: shingles.rare_shingles(sets, counts, answered, threshold),
+            "shingle long, set_key long, size long, reach long",
         )
+        return settle(rare)
 
     def _pivot_pairs(self) -> DataFrame:
         """Each set with the pivots of its rare n-grams: the holders with the most overlap to spare."""

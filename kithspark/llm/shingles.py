@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from kithspark.llm.exchange import SENDER_BYTES, gather, repeats, scatter
+from kithspark.llm.exchange import SENDER_BYTES, Exchange, repeats
 from kithspark.llm.words import LOWER_CASE, Words, boundaries, chunks, mix, ranges, window_hashes
 
 # A signature cuts the n-gram order into 64 times this many pieces.
@@ -55,7 +55,7 @@ def describe_sets(batches: Batches, length: int) -> Batches:
         yield pa.record_batch({"doc_key": chunk["doc_key"], "set_key": sets.keys, "size": sets.sizes})
 
 
-def scatter_leading(batches: Batches, length: int, share: float, n_shards: int) -> Batches:
+def scatter_leading(batches: Batches, length: int, share: float, held: Exchange) -> Batches:
     """Send the n-grams in the first ``share`` of the order to their shards, with their ``holder``.
 
     A chunk sends an n-gram once, however many of its texts have it.
@@ -64,19 +64,19 @@ def scatter_leading(batches: Batches, length: int, share: float, n_shards: int)
         sets = ShingleSets(chunk["text"], length)
         leading = np.flatnonzero(sets.shingles >> 32 < int(share * 2**32))
         shingles, holders = _one_holder_each(sets.shingles[leading], sets.keys[sets.rows[leading]])
-        yield scatter(shingles, n_shards, holder=holders)
+        yield held.scatter(shingles, holders)
 
 
-def count_private(shard: pa.Table, n_shards: int) -> pa.Table:
+def count_private(shard: pa.Table, held: Exchange, tallies: Exchange) -> pa.Table:
     """Send every set, by its key, how many n-grams of a shard it holds alone."""
-    _, holders = _one_holder_each(*gather(shard, "holder"))
+    _, holders = _one_holder_each(*held.gather(shard))
     keys, counts = np.unique(holders[holders != SHARED], return_counts=True)
-    return pa.table(scatter(keys.view(np.uint64), n_shards, n_private=counts))
+    return pa.table(tallies.scatter(keys.view(np.uint64), counts))
 
 
-def sum_private(shard: pa.Table) -> pa.Table:
+def sum_private(shard: pa.Table, tallies: Exchange) -> pa.Table:
     """``set_key`` and ``n_private``, summed over all shards of n-grams."""
-    keys, counts = gather(shard, "n_private")
+    keys, counts = tallies.gather(shard)
     keys, places = np.unique(keys.view(np.int64), return_inverse=True)
     return pa.table({"set_key": keys, "n_private": np.bincount(places, counts).astype(np.int64)})
 
@@ -114,30 +114,30 @@ def _shingles_of(sets: pa.Table) -> np.ndarray:
     return pc.list_flatten(sets["segments"], recursive=True).to_numpy().view(np.uint64)
 
 
-def scatter_counts(sets: pa.Table, n_shards: int) -> pa.Table:
+def ask_counts(sets: pa.Table, asked: Exchange) -> pa.Table:
     """Send each distinct n-gram of a ``batch`` of sets to its shard, with how many of them have it."""
     shingles, counts = np.unique(_shingles_of(sets), return_counts=True)
     batch = np.full(len(counts), sets["batch"][0].as_py())
-    return pa.table(scatter(shingles, n_shards, n_sets=counts, batch=batch))
+    return pa.table(asked.scatter(shingles, counts, batch))
 
 
-def answer_counts(shard: pa.Table, n_batches: int) -> pa.Table:
+def answer_counts(shard: pa.Table, asked: Exchange, answered: Exchange) -> pa.Table:
     """Tell each batch how many sets have those of its n-grams that are in several."""
-    shingles, counts, batches = gather(shard, "n_sets", "batch")
+    shingles, counts, batches = asked.gather(shard)
     later, earliest = repeats(shingles)
     np.add.at(counts, earliest, counts[later])
     counts[later] = counts[earliest]
     shared = counts > 1
-    return pa.table(scatter(shingles[shared], n_batches, by=batches[shared], n_sets=counts[shared]))
+    return pa.table(answered.scatter(shingles[shared], counts[shared], by=batches[shared]))
 
 
-def rare_shingles(sets: pa.Table, answers: pa.Table, threshold: Fraction) -> pa.Table:
+def rare_shingles(sets: pa.Table, answers: pa.Table, answered: Exchange, threshold: Fraction) -> pa.Table:
     """The n-grams of a batch of sets that can be the rarest that a set shares with a partner.
 
     Their overlap then lies among the set's n-grams that are no rarer, which bounds the partner's
     size by ``reach``.
     """
-    shared, counts = gather(answers, "n_sets")
+    shared, counts = answered.gather(answers)
     shingles, sizes = _shingles_of(sets), sets["size"].to_numpy()
     commonest_first = shared[np.lexsort([shared, -counts])]
     ranks = pc.index_in(shingles, pa.array(commonest_first))

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.llm.corpus import KEY_TYPE, NO_SPANS, doc_key, merge_spans, with_findings, with_text
-from kithspark.llm.exchange import SENDER_BYTES, gather, packed_schema, repeats, scatter, shard_count
+from kithspark.llm.exchange import SENDER_BYTES, Exchange, repeats, shard_count
 from kithspark.llm.storage import settle
 from kithspark.llm.words import (
     CHUNK_BYTES,
@@ -45,7 +45,7 @@ _FACTOR = ["start", "end", "source_id", "source_start"]
 Batches = Iterator[pa.RecordBatch]
 
 
-def _index_windows(batches: Batches, window: int, block_words: int, n_shards: int) -> Batches:
+def _index_windows(batches: Batches, window: int, block_words: int, index: Exchange) -> Batches:
     """Send the hash of every window to its shard, with the block that it starts in.
 
     Any earlier occurrence will do as a reference. So a repeat within a chunk is paired with the
@@ -59,34 +59,28 @@ def _index_windows(batches: Batches, window: int, block_words: int, n_shards: in
         later, earliest = repeats(hashes, ids)
         hashes[later] = mix(hashes[later] + mix(ids[earliest].view(np.uint64)))
         once = run_starts(earliest)
-        yield scatter(
+        yield index.scatter(
             np.append(hashes, hashes[later[once]]),
-            n_shards,
-            doc_id=np.append(ids, ids[earliest[once]]),
-            block=np.append(blocks, blocks[earliest[once]]),
+            np.append(ids, ids[earliest[once]]),
+            np.append(blocks, blocks[earliest[once]]),
         )
 
 
-def _distinct_links(*columns: np.ndarray) -> dict[str, np.ndarray]:
-    links = pa.table(list(columns), _LINK).group_by(_LINK, use_threads=False).aggregate([])
-    return {name: links[name].to_numpy() for name in _LINK}
+def _distinct_links(ids: np.ndarray, *others: np.ndarray) -> pa.Table:
+    return pa.table([ids.view(np.int64), *others], _LINK).group_by(_LINK, use_threads=False).aggregate([])
 
 
-def _link_blocks(shard: pa.Table, n_shards: int) -> pa.Table:
+def _link_blocks(shard: pa.Table, index: Exchange, linked: Exchange) -> pa.Table:
     """Pair the block of every repeated window of a shard with the earliest block that has it.
 
     Two blocks that share a passage are paired in many shards, so the links travel on packed.
     """
-    hashes, ids, blocks = gather(shard, "doc_id", "block")
+    hashes, ids, blocks = index.gather(shard)
     later, earliest = repeats(hashes, ids, blocks)
     links = _distinct_links(ids[later], blocks[later], ids[earliest], blocks[earliest])
-    ids = links.pop("doc_id").view(np.uint64)
-    return pa.table(scatter(ids, n_shards, by=mix(ids) + links["block"].view(np.uint64), **links))
-
-
-def _unpack_links(shard: pa.Table) -> pa.Table:
-    ids, *others = gather(shard, *_LINK[1:])
-    return pa.table(_distinct_links(ids.view(np.int64), *others))
+    ids, blocks, *sources = (column.to_numpy() for column in links.columns)
+    own_block = mix(ids.view(np.uint64)) + blocks.view(np.uint64)
+    return pa.table(linked.scatter(ids.view(np.uint64), blocks, *sources, by=own_block))
 
 
 def _cut_blocks(batches: Batches, window: int, block_words: int) -> Batches:
@@ -170,14 +164,15 @@ def _references(texts: DataFrame, window: int, block_words: int) -> DataFrame:
     """Which blocks each block has to be parsed against, itself among them if it repeats itself."""
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = shard_count(n_bytes / BYTES_PER_WORD, shuffle_partitions(texts.sparkSession))
-    index = partial(_index_windows, window=window, block_words=block_words, n_shards=n_shards)
-    return settle(
-        texts.mapInArrow(index, packed_schema("doc_id", "block"))
-        .groupBy("shard")
-        .applyInArrow(lambda shard: _link_blocks(shard, n_shards), packed_schema(*_LINK[1:]))
-        .groupBy("shard")
-        .applyInArrow(_unpack_links, ", ".join(f"{name} long" for name in _LINK))
+    index, linked = Exchange(n_shards, "doc_id", "block"), Exchange(n_shards, *_LINK[1:])
+    send = partial(_index_windows, window=window, block_words=block_words, index=index)
+    links = index.deliver(texts.mapInArrow(send, index.schema)).applyInArrow(
+        lambda shard: _link_blocks(shard, index, linked), linked.schema
+    )
+    distinct = linked.deliver(links).applyInArrow(
+        lambda shard: _distinct_links(*linked.gather(shard)), ", ".join(f"{name} long" for name in _LINK)
     )
+    return settle(distinct)
 
 
 def duplicate_factors(docs: DataFrame, window: int = 50, block_words: int = 256) -> DataFrame:

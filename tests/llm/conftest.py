@@ -9,3 +9,4 @@ def as_if_large(monkeypatch, everything_hot):
     monkeypatch.setattr(corpus, "SCREENED_FINDINGS", range(1, 1_000_000))
     monkeypatch.setattr(components, "LINKS_PER_TASK", 60)
     monkeypatch.setattr(exchange, "HASHES_PER_SHARD", 5000)
+    monkeypatch.setattr(exchange, "MAX_DIRECT_SHARDS", 3)

@@ -40,8 +40,9 @@ def test_chunks_keep_every_text_whole(texts, limit):
 @given(st.lists(st.lists(INTEGERS, max_size=8), min_size=1, max_size=4), st.integers(1, 300))
 def test_packed_rows_unpack_to_what_was_sent(senders, n_shards):
     sent = [np.array(values, np.int64) for values in senders]
-    rows = [exchange.scatter(mix(values.view(np.uint64)), n_shards, value=values) for values in sent]
-    hashes, values = exchange.gather(pa.Table.from_batches(rows), "value")
+    route = exchange.Exchange(n_shards, "value")
+    rows = [route.scatter(mix(values.view(np.uint64)), values) for values in sent]
+    hashes, values = route.gather(pa.Table.from_batches(rows))
     assert sorted(values) == sorted(np.concatenate(sent)) and (mix(values.view(np.uint64)) == hashes).all()
 
 
@@ -51,3 +52,17 @@ def test_repeats_point_to_the_earliest_entry(entries):
     hashes, order = np.array(entries, np.uint64).reshape(-1, 2).T
     earliest = [min(np.flatnonzero(hashes == value), key=order.__getitem__) for value in hashes]
     assert dict(zip(*exchange.repeats(hashes, order))) == {i: j for i, j in enumerate(earliest) if i != j}
+
+
+def test_two_hops_reach_the_same_shards_with_fuller_rows(spark, monkeypatch):
+    monkeypatch.setattr(exchange, "MAX_DIRECT_SHARDS", 10)
+    route, senders = exchange.Exchange(103, "value"), np.arange(4000).reshape(8, -1)
+    rows = pa.Table.from_batches(route.scatter(values.view(np.uint64), -values) for values in senders)
+    assert len(rows) == 8 * 11
+
+    def unpacked(key, shard):
+        _, values = route.gather(shard)
+        return pa.table({"shard": [key[0].as_py()] * len(values), "value": values})
+
+    arrived = route.deliver(spark.createDataFrame(rows)).applyInArrow(unpacked, "shard long, value long")
+    assert sorted(arrived.collect()) == sorted((value % 103, -value) for value in range(4000))
