@@ -10,6 +10,7 @@ from kithspark.operators.text.suggestions import THRESHOLD, TOP
 from kithspark.plans.scratch import materialize
 from kithspark.sinks.quarantine import BAD_LINES, set_aside
 from kithspark.sinks.table import Table
+from kithspark.sinks.text import require_unused
 from kithspark.sources.lines import parse_count_lines, read_lines, read_tsv, stored_counts
 
 MODEL_ROWS = "lookup_key string, kind string, pos bigint, suggestion string, n bigint, score double"
@@ -98,6 +99,7 @@ def build_from_text(
     """
     source, note = describe_files(spark, input_folder), f"{counts_folder}/_source"
     if not is_finished(spark, counts_folder):
+        require_unused(spark, counts_folder)
         write_note(spark, note, source)
         count_phrases(spark, input_folder, counts_folder)
     elif read_note(spark, note) != source:
