@@ -1,20 +1,17 @@
 """Comparing a DataFrame with the result of SQL run by DuckDB over the same data folder."""
 
-import os
+from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from kithspark.sources.tables import SCHEMAS, table_path
-
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
-        path = table_path(data_dir, name)
-        connection.read_parquet(f"{path}/*.parquet" if os.path.isdir(path) else path).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
