@@ -13,10 +13,11 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kithspark.llm import queries
+from kithspark.llm import equivalent_sql, queries
 from kithspark.llm.storage import read_table, settle
 from kithspark.sources.tables import table_path
 from tests.brute_force import read_rows
+from tests.compare import assert_matches_sql
 from tests.helpers import bag
 from tests.llm import brute_force
 
@@ -40,9 +41,9 @@ def expected_pieces(rows) -> list[tuple]:
     ]
 
 
-def test_near_duplicate_classes(spark, sample_dir, texts):
-    expected = brute_force.similarity_classes(texts, 4, 0.85)
-    assert bag(queries.near_duplicate_classes(spark, sample_dir)) == bag(expected)
+def test_near_duplicate_classes(spark, sample_dir):
+    found = queries.near_duplicate_classes(spark, sample_dir)
+    assert_matches_sql(found, equivalent_sql.NEAR_DUPLICATE_CLASSES_SQL, sample_dir)
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
@@ -51,12 +52,9 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir):
     assert np.mean([row.kept == labels[row.doc_id] for row in judged if row.doc_id in labels]) > 0.97
 
 
-def test_deduplicated_passages(spark, sample_dir, texts):
-    kept = brute_force.unrepeated_words(texts, 20)
-    sizes = {doc_id: len(brute_force.words(text)) for doc_id, text in texts}
-    assert bag(queries.deduplicated_passages(spark, sample_dir)) == bag(
-        (doc_id, n, n - len(kept[doc_id]), digest(" ", kept[doc_id])) for doc_id, n in sizes.items()
-    )
+def test_deduplicated_passages(spark, sample_dir):
+    found = queries.deduplicated_passages(spark, sample_dir)
+    assert_matches_sql(found, equivalent_sql.DEDUPLICATED_PASSAGES_SQL, sample_dir)
 
 
 def test_toxicity_is_predicted_for_held_out_documents(spark, sample_dir):
@@ -80,13 +78,9 @@ def test_page_texts_are_the_article_elements(spark, sample_dir):
     assert bag(queries.page_texts(spark, sample_dir)) == bag(expected)
 
 
-def test_benchmark_contamination(spark, sample_dir, texts):
-    items = read_rows(sample_dir, "benchmark", "item_id", "text")
-    overlaps = [(doc_id, *brute_force.overlap(text, items, 10)) for doc_id, text in texts]
-    assert bag(queries.benchmark_contamination(spark, sample_dir)) == bag(
-        (doc_id, n_words, n_hit, len(ids), digest(",", sorted(map(str, ids))), n_hit > 0)
-        for doc_id, n_words, n_hit, ids in overlaps
-    )
+def test_benchmark_contamination(spark, sample_dir):
+    found = queries.benchmark_contamination(spark, sample_dir)
+    assert_matches_sql(found, equivalent_sql.BENCHMARK_CONTAMINATION_SQL, sample_dir)
 
 
 def test_secret_findings(spark, sample_dir, texts):
