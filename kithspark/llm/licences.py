@@ -1,9 +1,9 @@
 """Telling which licence each file of a tree is under, with built-in expressions only.
 
-Every line and paragraph that has a licensing word, wherever in the file, is a *notice*. Notices are
-compared with templates by the cosine of their sparse TF-IDF vectors over words and pairs of words. A
-file takes the licence of its best notice, or else that of the licence file in the nearest directory
-above it.
+Every sentence, line and paragraph that has a licensing word, wherever in the file, is a *notice*.
+Notices are compared with templates by the cosine of their sparse TF-IDF vectors over words and pairs of
+words. A file takes the licence of its best notice, or else that of the licence file in the nearest
+directory above it.
 """
 
 import json
@@ -20,7 +20,8 @@ from kithspark.plans.skew import skew_join
 CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "proprietary")
 
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
-_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*\n"
+# What ends a sentence, a line and a paragraph.
+_PASSAGE_ENDS = (r"\. |\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
 
 
 def _has_cue(text: str) -> str:
@@ -101,7 +102,7 @@ def scan_licences(
     a licence from further up. A null text has no notice, and a file with a null path inherits nothing.
     Repeated rows each get their result.
     """
-    passages = F.concat(F.split("text", r"\n"), F.split("text", _PARAGRAPH_END))
+    passages = F.concat(*(F.split("text", end) for end in _PASSAGE_ENDS))
     rows = (
         files.selectExpr("doc_id", "path", "lower(text) AS text")
         .withColumn("passages", F.when(F.expr(_has_cue("text")), passages))

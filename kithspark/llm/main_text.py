@@ -31,10 +31,10 @@ BLOCKS = CONTAINERS | HEADINGS | FURNITURE_BLOCKS | TEXT_BLOCKS
 
 # Words in a class, id or role by which sites mark what surrounds an article.
 FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pagination popup promo related share sidebar social sponsor "
-    "sponsored subscribe".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
+    "complementary consent contentinfo cookie cookies copyright discussion footer gdpr header masthead menu "
+    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
+    "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
 # A name such as "has-sidebar" describes the layout, not the element.
 _LAYOUT_NAME = re.compile(r"\b(?:has|with|no)[-_]\S+")

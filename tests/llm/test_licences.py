@@ -16,6 +16,7 @@ from tests.helpers import bag
 
 FILES = "doc_id bigint, path string, text string"
 MIT = "Copyright (c) Ann. All rights reserved.\n\n" + textwrap.fill(TEMPLATES["MIT"][-1])
+PROSE = " ".join(f"word{number}" for number in range(200)) + "."
 GPL_HEADER = textwrap.indent(textwrap.fill(TEMPLATES["GPL-2.0"][2]), " * ") + "\n *\nint main() {}"
 
 
@@ -33,6 +34,7 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
         ("a/w/LICENCE", "Ask first.", "Unknown", "a/w/LICENCE", "licence_file"),
         ("a/w/z.c", "z", "Unknown", "a/w/LICENCE", "inherited"),
         ("b/long", "word\n" * 50_000 + "LICENSED UNDER CC BY-NC 4.0", "CC-BY-NC-4.0", "b/long", "notice"),
+        ("b/essay", f"{PROSE} Released under the MIT licence. {PROSE}", "MIT", "b/essay", "notice"),
         ("b/closed", "All rights reserved.", "Proprietary", "b/closed", "notice"),
         ("b/z.c", "z", None, None, "none"),
         (None, "z", None, None, "none"),
