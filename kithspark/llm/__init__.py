@@ -1,6 +1,7 @@
 """Preparing a text corpus for training language models: filtering, deduplicating and packing it.
 
-Nothing else in the library depends on this package.
+Every operator reads whole texts, however long, and gives an empty result for an empty table. Nothing
+else in the library depends on this package.
 """
 
 from kithspark.plans.shipping import ship_with_tasks

@@ -6,7 +6,7 @@ candidate only if a complementary part stands near it in the same scope: an iden
 a secret, a secret for the other two. A scope ends at a blank line or a ``[section]`` heading.
 
 Positions are code points, ends exclusive. A null text is empty. Every row gets a result, also one that
-repeats or has no id.
+repeats or has no id, from its whole text and whatever other columns it has. No rows give no rows.
 """
 
 import math

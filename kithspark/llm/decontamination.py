@@ -8,7 +8,8 @@ to the windows around it, and these are joined to the benchmark's by fingerprint
 Words are runs of letters, digits and non-ASCII characters, with A to Z in lower case. An item with
 fewer words than a window, but not none, is one window. Null texts have no words. Repeated items
 count once, and an item without an id marks words but is not listed. Every document row gets a result,
-also one that repeats or has no id.
+also one that repeats or has no id, from its whole text and whatever other columns it has. No documents
+give no rows, and an empty benchmark hits nothing.
 """
 
 from collections.abc import Iterator

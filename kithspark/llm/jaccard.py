@@ -16,7 +16,9 @@ spread over a grid and mostly end at the signatures.
 
 Words are runs of anything but ASCII white space, with A to Z in lower case. A text with fewer words
 than an n-gram has their whole sequence as its only one. A null or wordless text has the empty set
-and links with nothing. N-grams and sets are compared by 64-bit hashes.
+and links with nothing; a long one counts whole. A pair exactly at the threshold links. Repeated rows
+each get their class, no rows give none, and other columns play no part. N-grams and sets are compared
+by 64-bit hashes.
 """
 
 from fractions import Fraction

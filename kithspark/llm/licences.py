@@ -100,7 +100,7 @@ def scan_licences(
 
     A licence file that matches no template has the licence ``Unknown``, and passes that down instead of
     a licence from further up. A null text has no notice, and a file with a null path inherits nothing.
-    Repeated rows each get their result.
+    Repeated rows each get their result, no rows give none, and other columns play no part.
     """
     passages = F.concat(*(F.split("text", end) for end in _PASSAGE_ENDS))
     rows = (

@@ -184,8 +184,9 @@ def extract(html: str, sigma: float = 1.0) -> str:
 def with_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
     """Replace the column ``html`` by ``text``, with no shuffle; an existing ``text`` is replaced too.
 
-    Every row is kept. The text is empty for a null page and for one with nothing but furniture.
-    Broken markup is read as far as it goes. ``sigma`` is the width of the smoothing, in lines.
+    Every row is kept, repeated ones too, and so no rows give none. The text is empty for a null or empty
+    page and for one with nothing but furniture. Pages are read whole, and broken markup as far as it
+    goes. ``sigma`` is the width of the smoothing, in lines.
     """
     if sigma <= 0:
         raise ValueError(f"sigma must be positive, not {sigma}")

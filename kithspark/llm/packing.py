@@ -86,7 +86,7 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_batch: int = 4096) -> Data
 
     Other columns are carried along, except that those two are replaced. Every row is placed, repeated
     ones too, and the result does not depend on how the input is partitioned. A length that is null or
-    outside 1 to ``capacity`` is an error.
+    outside 1 to ``capacity`` is an error. Equal lengths go by id and start; no pieces give no rows.
     """
     pieces, found = measured(
         settle,

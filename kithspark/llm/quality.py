@@ -1,7 +1,9 @@
 """Telling prose from junk: two fixed rules, then robust outliers per language and source.
 
 Everything here is built-in expressions. Words are runs of anything but ASCII white space; a null
-text has none, and so fails the rules. A null id, language or source is a value like any other.
+text has none, and so fails the rules. A null id, language or source is a value like any other. Texts
+count whole, however long; a distance exactly at the cutoff is kept; no documents give no rows; and
+other columns play no part.
 """
 
 from pyspark.sql import DataFrame

@@ -8,6 +8,8 @@ comparing the words themselves. Factors of a window or more are the duplicate sp
 Words are runs of anything but ASCII white space. Earlier means a smaller ``doc_id``, or the same
 document and an earlier start. A null text has no words. Repeated rows are one document and each get
 its result. A row without an id has no place in the order: it is left alone and makes nothing a repeat.
+A long text is only more blocks, an empty table gives an empty one, and other columns play no part. Of
+equally long factors, that from the earliest reference is reported.
 """
 
 from collections.abc import Iterator

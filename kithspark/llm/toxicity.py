@@ -52,7 +52,7 @@ def with_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
 
     Its ``score`` is the chance that the text would be labelled toxic. ``worst_window`` is the score of
     its most toxic passage alone, which finds one outburst in a long text. Every row is scored, a null
-    text as an empty one.
+    text as an empty one and repeated rows alike; no rows give none.
     """
 
     @F.arrow_udf("score double, worst_window double")

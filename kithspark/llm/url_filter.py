@@ -73,6 +73,7 @@ def judge_urls(
     ``rules`` maps ``host/path`` to ``allow`` or ``block``, and the longest that fits decides. Without
     one, a page is blocked if its host is, or lies under, a ``domain`` of the block list. A null or
     malformed URL has an empty host and is allowed; null, empty and repeated list entries change nothing.
+    Every row is kept with its other columns, repeated ones too, and no rows give none.
 
     The default bound holds some seven million listed hosts that occur in the corpus. Beyond it they are
     joined to the pages instead, with the same verdicts.
