@@ -137,11 +137,14 @@ def _paths_past_hubs(
     members = (
         first.join(hubs.withColumn("is_hub", F.lit(True)), "via", "left")
         .groupBy("user_id")
-        .agg(own_hubs.alias("hubs"), (F.count("*") + top + 1).alias("depth"))
+        .agg(own_hubs.alias("steps"), (F.count("*") + top + 1).alias("depth"))
+        .where("size(steps) > 0")
+        .withColumn("hubs", F.unhex(F.md5(F.to_json("steps"))))
     )
-    members, found = measured(materialize, members.where("size(hubs) > 0"), depth=F.max("depth"))
-    groups = members.groupBy("hubs").agg(F.max("depth").alias("depth"))
-    group_steps, hub_steps = groups.select("hubs", F.inline("hubs")), second.join(hubs, "via", "left_semi")
+    members, found = measured(materialize, members, depth=F.max("depth"))
+    groups = members.groupBy("hubs").agg(F.first("steps").alias("steps"), F.max("depth").alias("depth"))
+    members = members.drop("steps")
+    group_steps, hub_steps = groups.select("hubs", F.inline("steps")), second.join(hubs, "via", "left_semi")
     shared = materialize(
         _paths(group_steps, hub_steps, busy_keys(group_steps, hub_steps, "via"))
         .groupBy("hubs", "candidate", "merit")
