@@ -76,11 +76,12 @@ def test_vectors_solve_their_equations_whether_or_not_ids_are_split(spark, monke
     weights[:, 0] = weights[0] = 1
     rows = [(row, column, weight) for (row, column), weight in np.ndenumerate(weights) if weight]
     entries = small_frame(spark, rows, "row bigint, column bigint, weight double")
-    whole = [matrix(side)[1] for side in factorize(entries, 3, 1, confidence=5.0)]
+    whole = [matrix(side)[1] for side in factorize(entries, 3, 1, confidence=5.0, shrinkage=0.1)]
     make_everything_hot(monkeypatch)
-    left, right = (matrix(side)[1] for side in factorize(entries, 3, 1, confidence=5.0))
+    left, right = (matrix(side)[1] for side in factorize(entries, 3, 1, confidence=5.0, shrinkage=0.1))
     assert left @ right.T == pytest.approx(whole[0] @ whole[1].T, abs=1e-5)
-    gradient = ((1 + 5 * weights) * (left @ right.T - (weights > 0))).T @ left + right
+    gradient = ((1 + 5 * weights) * (left @ right.T - (weights > 0))).T @ left
+    gradient += (1 + 0.1 * 5 * weights.sum(axis=0))[:, None] * right
     assert np.abs(gradient).max() < 1e-4
 
 
