@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kithspark.llm.licence_templates import FALLBACK, TEMPLATES
 from kithspark.llm.storage import settle
+from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.skew import skew_join
 
 # A notice has one of these, in any case. Every template must have one too.
@@ -60,8 +61,9 @@ def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]] = T
     A term is weighted by how few licences use it, so a score does not depend on the rest of the corpus.
     Terms of no template have the least weight and only lower the cosine. A tie goes to the first name.
     """
-    index = settle(_template_index(notices.sparkSession, templates))
-    terms = skew_join(_term_weights(notices, "notice"), index, "term", "left")
+    # The index is no larger than the templates, so a notice's terms never have to leave its task.
+    index = F.broadcast(_template_index(notices.sparkSession, templates))
+    terms = _term_weights(partitioned_by(notices, "notice"), "notice").join(index, "term", "left")
     weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
     nearest = F.expr("min_by(template.licence, struct(-cosine, template)) AS licence")
     return (
