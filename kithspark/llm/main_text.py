@@ -3,12 +3,14 @@
 The standard library's parser streams a page into lines, one per block of text. Content has much text
 per tag; link text, and text that the markup declares to be no content, counts as none. The ratios
 are smoothed with a Gaussian kernel and split into two clusters. The content region reaches over
-the elements that hold the high cluster, which keeps an article's short paragraphs and headings.
+the elements that hold the high cluster, which keeps an article's short paragraphs and headings, and
+back to a headline that stands in an element of its own.
 """
 
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +24,8 @@ INVISIBLE = frozenset("audio canvas iframe noscript object script style svg temp
 CONTAINERS = frozenset("article body center div main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
+# Unlike a form or an element with a telling name, these never wrap a page's article.
+LANDMARKS = FURNITURE_BLOCKS - {"form"}
 FURNITURE = FURNITURE_BLOCKS | {"button", "select", "textarea"}
 TEXT_BLOCKS = frozenset(
     "address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary "
@@ -36,21 +40,31 @@ FURNITURE_NAMES = frozenset(
     "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
     "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
 )
-# A name such as "has-sidebar" describes the layout, not the element.
-_LAYOUT_NAME = re.compile(r"\b(?:has|with|no)[-_]\S+")
+# Names that only seem to mark furniture: of a layout ("has-sidebar"), of a topic ("tag-social"), and of
+# the head of the article itself ("post-header").
+_HARMLESS_NAME = re.compile(
+    r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article|content|entry|post|story)[-_]*[Hh]eader"
+)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 MAX_LINK_SHARE = 0.8
+# A headline may stand this many lines before its text, which leaves room for a byline.
+HEADLINE_REACH = 2
 
 
 class Element(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside."""
+    """An open element, with what it and its ancestors say about the text inside.
+
+    ``container`` and ``furniture`` number the nearest elements of those kinds; 0 stands for none.
+    """
 
     tag: str = ""
     container: int = 0
+    furniture: int = 0
+    in_main: bool = False
     in_article: bool = False
-    in_furniture: bool = False
+    in_landmark: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: str = ""
     invisible: bool = False
 
 
@@ -62,13 +76,22 @@ class Line(NamedTuple):
     link_share: float
     element: Element
 
+    @property
+    def n_plain(self) -> float:
+        """The characters outside links."""
+        return len(self.text) * (1 - self.link_share)
+
 
 class LineParser(HTMLParser):
-    """Collects a page's ``lines``. It keeps no tree, and closes what the page forgot to."""
+    """Collects a page's ``lines``. It keeps no tree, and closes what the page forgot to.
+
+    ``enclosing`` tells for each piece of furniture, by its number, the piece that it lies in.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.enclosing = [0]
         self._open, self._open_tags = [Element()], Counter()
         self._parts: list[str] = []
         self._owner: Element | None = None
@@ -96,7 +119,7 @@ class LineParser(HTMLParser):
         element = self._open[-1]
         if not element.invisible:
             self._parts.append(data)
-            self._link_chars += len(data) * (element.in_link and not element.in_heading)
+            self._link_chars += len(data) * (element.in_link and not element.heading)
             if self._owner is None and data.strip():
                 self._owner = element
 
@@ -113,20 +136,28 @@ class LineParser(HTMLParser):
         is_main = tag == "main" or attrs.get("role") == "main"
         marks = {tag} & FURNITURE
         if attrs and tag not in ("html", "body"):
-            names = _LAYOUT_NAME.sub("", " ".join(attrs.get(name) or "" for name in ("class", "id", "role")))
-            marks |= FURNITURE_NAMES.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        if self._open_tags["article"]:
+            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
+            words = _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))
+            marks |= FURNITURE_NAMES.intersection(map(str.lower, words))
+        is_declared = parent.in_main or parent.in_article
+        if is_declared:
             marks.discard("header")
+        furniture = 0 if is_main else parent.furniture
+        if marks and not is_main:
+            self.enclosing.append(furniture)
+            furniture = len(self.enclosing) - 1
         hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        opens_container = tag == "article" or is_main or tag in CONTAINERS and not parent.in_article
+        opens_container = tag == "article" or is_main or tag in CONTAINERS and not is_declared
         self._n_containers += opens_container
         return Element(
             tag,
             container=self._n_containers if opens_container else parent.container,
-            in_article=parent.in_article or is_main or tag == "article",
-            in_furniture=not is_main and (parent.in_furniture or bool(marks)),
+            furniture=furniture,
+            in_main=parent.in_main or is_main,
+            in_article=parent.in_article or tag == "article",
+            in_landmark=not is_main and (parent.in_landmark or tag in marks and tag in LANDMARKS),
             in_link=parent.in_link or tag == "a" and "href" in attrs,
-            in_heading=parent.in_heading or tag in HEADINGS,
+            heading=tag if tag in HEADINGS else parent.heading,
             invisible=parent.invisible or tag in INVISIBLE or hidden or bool(marks) and tag not in BLOCKS,
         )
 
@@ -161,24 +192,60 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return high
 
 
+def _wrappers(lines: list[Line], enclosing: list[int]) -> list[bool]:
+    """For each piece of furniture, whether it really wraps the article, as a page-wide form does.
+
+    A wrapper holds a headline and most of the page's running text, and lies in no real furniture.
+    """
+    n_chars, has_headline = [0.0] * len(enclosing), [False] * len(enclosing)
+    for line in lines:
+        if not line.element.in_landmark:
+            n_chars[line.element.furniture] += 0 if line.element.heading else line.n_plain
+            has_headline[line.element.furniture] |= line.element.heading == "h1"
+    for piece in range(len(enclosing) - 1, 0, -1):
+        n_chars[enclosing[piece]] += n_chars[piece]
+        has_headline[enclosing[piece]] |= has_headline[piece] and enclosing[piece] > 0
+    # A headline outside all furniture shows that the article is out there too.
+    wraps = [True]
+    for piece in range(1, len(enclosing)):
+        holds_article = has_headline[piece] and not has_headline[0] and 2 * n_chars[piece] > n_chars[0]
+        wraps.append(holds_article and wraps[enclosing[piece]])
+    return wraps
+
+
+def _eligible(lines: list[Line], enclosing: list[int]) -> np.ndarray:
+    """Which lines the markup allows to be content.
+
+    Furniture and link lists are not. Of the rest, the narrowest declared part counts: articles with a
+    headline and running text, else any article or main element, else the page.
+    """
+    wraps, elements = _wrappers(lines, enclosing), [line.element for line in lines]
+    free = np.array([wraps[ln.element.furniture] and ln.link_share <= MAX_LINK_SHARE for ln in lines], bool)
+    stories = {element.container for element in elements if element.in_article and element.heading == "h1"}
+    in_story = free & np.array([element.container in stories for element in elements], bool)
+    if any(not element.heading for element in compress(elements, in_story)):
+        return in_story
+    declared = free & np.array([element.in_main or element.in_article for element in elements], bool)
+    return declared if declared.any() else free
+
+
 def extract(html: str, sigma: float = 1.0) -> str:
     """The main text of one page: its blocks in order, with single spaces, one per line."""
     parser = LineParser()
     parser.feed(html)
     parser.close()
     lines = parser.lines
-    eligible = np.array([not ln.element.in_furniture and ln.link_share <= MAX_LINK_SHARE for ln in lines])
+    eligible = _eligible(lines, parser.enclosing)
     if not eligible.any():
         return ""
-    declared = eligible & [line.element.in_article for line in lines]
-    if declared.any():
-        eligible = declared
-    ratios = eligible * [len(line.text) * (1 - line.link_share) / max(line.n_tags, 1) for line in lines]
+    ratios = eligible * [line.n_plain / max(line.n_tags, 1) for line in lines]
     # Smoothing lowers a lone dense line, but must not lift a sparse one just for being next to content.
     dense = high_cluster(np.minimum(smoothed(ratios, sigma), 2 * ratios))
     containers = np.array([line.element.container for line in lines])
     region = np.flatnonzero(np.isin(containers, containers[dense]))
-    return "\n".join(lines[at].text for at in range(region[0], region[-1] + 1) if eligible[at])
+    leading = np.flatnonzero(eligible[: region[0] + 1])[-HEADLINE_REACH - 1 :]
+    first = max((at for at in leading if lines[at].element.heading == "h1"), default=region[0])
+    return "\n".join(lines[at].text for at in range(first, region[-1] + 1) if eligible[at])
 
 
 def with_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:

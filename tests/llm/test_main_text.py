@@ -14,7 +14,9 @@ from tests.llm.corpora import prose
 
 _chance = random.Random(9)
 BLOCKS = ["A <title> & more", *(" ".join(prose(_chance, n).split()) for n in (90, 2, 60, 1))]
-ARTICLE = f"<h1>{html.escape(BLOCKS[0])}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+HEADLINE = f"<h1>{html.escape(BLOCKS[0])}</h1>"
+BODY = "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
+ARTICLE = HEADLINE + BODY
 MENU = "<ul>" + "<li><a href='/x'>Somewhere else</a>" * 6 + "</ul>"
 CHATTER = f"<p>{prose(_chance, 200)}</p>"
 
@@ -27,6 +29,16 @@ CHATTER = f"<p>{prose(_chance, 200)}</p>"
         f"<form><main>{ARTICLE}<form>{CHATTER}</form><div id='userComments'><article>{CHATTER}",
         f"<div>{MENU}</div><div><b>Hello</b></div><div>{ARTICLE}</div><div>&copy; <i>2020</i> us</div>",
         f"<table><tr><td>{MENU}<td>{ARTICLE}<div class='ad'>{CHATTER}</div>{MENU}<td>Buy now</table>",
+        f"<form id='page'><div>{MENU}</div><div>{ARTICLE}</div><div class='comments'>{CHATTER}</div></form>",
+        f"<div class='layout sidebar-left'><div class='sidebar'>{CHATTER}</div><div>{ARTICLE}</div></div>",
+        f"<article class='post tag-social category-ads'>{ARTICLE}</article><div>{CHATTER}</div>",
+        f"<main><article>{ARTICLE}</article><section><h2>Your views</h2>{CHATTER}</section></main>",
+        f"<article>{ARTICLE}</article><article><h3>A reader</h3>{CHATTER}</article>",
+        f"<main><header>{HEADLINE}</header><article>{BODY}</article></main>",
+        f"<div class='post-header'>{HEADLINE}</div><div class='post-body'>{BODY}</div>",
+        f"<div class='header'><h1>Site</h1><p>All the news</p></div><div>{ARTICLE}</div>",
+        f"<div><h1>Site</h1></div><div>{MENU}</div><div>{ARTICLE}</div>",
+        f"<div>{ARTICLE}</div><div id='comments'><h1>Comments</h1>{CHATTER * 3}</div>",
     ],
 )
 def test_the_article_is_found_with_and_without_help_from_the_markup(page):
@@ -40,6 +52,8 @@ def test_the_article_is_found_with_and_without_help_from_the_markup(page):
         ("<p>a<b>b</b> &#233;&amp;lt;<br>c<p>d <a href=x>e</a> f", "ab é&lt;\nc\nd e f"),
         ("<p>a<!-- b --><span hidden>c</span><button>d</button><style>p{}</style> e", "a e"),
         (f"<nav>{MENU}</nav><footer>Legal</footer>", ""),
+        ("<header><h1>Site</h1><p>All the news</p></header>", ""),
+        (f"<article><h1>Only a headline</h1></article>{CHATTER}", "Only a headline"),
     ],
 )
 def test_blocks_white_space_and_character_references(page, text):
