@@ -1,8 +1,8 @@
 """Packing pieces of tokens into training sequences by Karmarkar-Karp multiway differencing.
 
 Pieces are hashed into batches of a few thousand, so that every batch has the corpus's mix of lengths
-and none grows with the corpus. Each batch is split into windows of nearly equal load, and into more of
-them for as long as one exceeds the capacity.
+and none grows with the corpus. Each batch is split into windows of nearly equal load. Those that
+fit are closed, and the rest is split again, into more windows, for as long as one exceeds the capacity.
 """
 
 import heapq
@@ -20,6 +20,8 @@ from kithspark.plans.scratch import measured
 
 # A sequence's id is its batch's number, shifted by this many bits, plus its number in the batch.
 BATCH_SHIFT = 24
+# Windows are closed only once this share of them fits, so that a batch takes few passes.
+MIN_FITTING_SHARE = 0.2
 
 
 def difference(lengths: list[int], n_windows: int) -> tuple[np.ndarray, int]:
@@ -54,20 +56,26 @@ def difference(lengths: list[int], n_windows: int) -> tuple[np.ndarray, int]:
 
 
 def fill_windows(lengths: list[int], capacity: int) -> np.ndarray:
-    """The window of each length, for a count of windows at which :func:`difference` just fits.
+    """The window of each length, such that none holds more than ``capacity``.
 
-    The count rises from its lower bound in doubling steps, and the last step is then bisected.
+    :func:`difference` splits the lengths into the fewest windows that could hold them. Those that fit are
+    closed, and those that exceed the capacity are split anew into more windows: as many as their load
+    needs, and more in doubling steps for as long as few fit.
     """
-    bound = max(-(-sum(lengths) // capacity), sum(2 * length > capacity for length in lengths), 1)
-    too_few, enough, step, best = bound - 1, len(lengths), 1, np.arange(len(lengths))
-    while enough - too_few > 1:
-        n_windows = min(too_few + step, (too_few + enough) // 2)
-        windows, heaviest = difference(lengths, n_windows)
-        if heaviest > capacity:
-            too_few, step = n_windows, 2 * step
-        else:
-            enough, best = n_windows, windows
-    return best
+    sizes, left = np.array(lengths), np.arange(len(lengths))
+    placed, n_closed, extra = np.empty_like(left), 0, 0
+    while len(left):
+        fewest = max(-(-sizes[left].sum() // capacity), np.count_nonzero(2 * sizes[left] > capacity))
+        windows, _ = difference(sizes[left].tolist(), min(int(fewest) + extra, len(left)))
+        loads = np.bincount(windows, sizes[left])
+        closed = loads <= capacity
+        if closed.mean() < MIN_FITTING_SHARE:
+            extra = 2 * extra + 1
+            continue
+        done = closed[windows]
+        placed[left[done]] = n_closed + np.cumsum(closed)[windows[done]] - 1
+        left, n_closed, extra = left[~done], n_closed + closed.sum(), extra // 2
+    return placed
 
 
 def _pack_batch(rows: pa.Table, capacity: int) -> pa.Table:
