@@ -1,7 +1,8 @@
 """Turning documents into pieces of token ids with a ready-made tokenizer."""
 
 import os
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
@@ -12,21 +13,96 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from kithspark.llm.words import VERBATIM, Words, chunks, ranges
 
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 MAX_CACHED_WORDS = 1_500_000
-WORDS_PER_CALL = 200
+WORDS_PER_CALL = 64
 # A rare word that is put between new words, to tell their ids apart after one call for many.
 MARKER = "^"
 # A tokenizer that encodes this as it does its words one by one is taken to drop white space.
 PROBE = " It's  one\ttest,\r\n\n12 3 of\x0b'em\x0c. "
+# One that encodes these as it does their lower-case letters and then their punctuation is taken to do so
+# for every word of Latin letters with at most one closing mark.
+STEM_PROBE = ("The", "NASA.", "end,", "Straße;", "iPhone:", "Déjà!", "ÉTÉ", "etc.", "why?")
+CLOSING_MARKS = ".,;:!?"
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_STEM_AND_MARK = f"^[{_LETTERS}]+[{CLOSING_MARKS}]?$"
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+
+
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    marker, listed, encoded = _ids(tokenizer, MARKER), np.array(words).tolist(), []
+    for at in range(0, len(listed), WORDS_PER_CALL):
+        some = listed[at : at + WORDS_PER_CALL]
+        ids = _ids(tokenizer, f" {MARKER} ".join(some))
+        markers = (np.flatnonzero(ids == marker) * ID_BYTES).tolist() if len(marker) == 1 else []
+        if len(markers) == len(some) - 1:
+            data = ids.tobytes()
+            encoded += [data[a + ID_BYTES : b] for a, b in pairwise([-ID_BYTES, *markers, len(data)])]
+        else:
+            encoded += [_ids(tokenizer, word).tobytes() for word in some]
+    return pa.array(encoded, pa.binary())
+
+
+def _stems_and_marks(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    stems = pc.utf8_lower(pc.ascii_rtrim(words, CLOSING_MARKS))
+    is_marked = pc.less(pc.binary_length(stems), pc.binary_length(words))
+    return stems, pc.if_else(is_marked, pc.utf8_slice_codeunits(words, -1), None)
+
+
+def _interleaved(is_first: np.ndarray, first: pa.Array, second: pa.Array) -> pa.Array:
+    """Undo the split of an array by a mask."""
+    places = np.where(is_first, np.cumsum(is_first), len(first) + np.cumsum(~is_first)) - 1
+    return pa.concat_arrays([first, second]).take(places)
+
+
+class WordCache:
+    """The ids of words, found by a search in their sorted hashes and confirmed by the words themselves."""
+
+    def __init__(self):
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.binary())
+
+    def __len__(self) -> int:
+        return len(self._words)
+
+    def get(self, words: pa.Array, compute: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct words. Those of new ones come from ``compute``, and are kept."""
+        hashes = Words(words, VERBATIM).hashes()
+        by_hash = np.argsort(hashes)
+        rows, is_known = np.zeros(len(words), np.int32), np.zeros(len(words), bool)
+        if len(self):
+            rows[by_hash] = self._rows.take(np.searchsorted(self._hashes, hashes[by_hash]), mode="clip")
+            is_known = np.array(pc.equal(self._words.take(rows), words))
+        known_ids = self._ids.take(rows[is_known])
+        if is_known.all():
+            return known_ids
+        new_words = words.filter(~is_known)
+        new_ids = compute(new_words)
+        self._add(hashes[~is_known], new_words, new_ids)
+        return _interleaved(is_known, known_ids, new_ids)
+
+    def _add(self, hashes: np.ndarray, words: pa.Array, ids: pa.Array) -> None:
+        by_hash = np.argsort(hashes)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        self._hashes = np.insert(self._hashes, places, hashes[by_hash])
+        self._rows = np.insert(self._rows, places, len(self) + by_hash)
+        self._words, self._ids = pa.concat_arrays([self._words, words]), pa.concat_arrays([self._ids, ids])
 
 
 class Encoder:
-    """Encodes texts to ids, as bytes. If the tokenizer drops white space, each word is encoded once."""
+    """Encodes texts to ids, as bytes.
+
+    If the tokenizer drops white space, each word is encoded once. If it also ignores case and sets
+    punctuation apart, "Word", "word," and "word." share that work.
+    """
 
     def __init__(self, definition: str):
         # Spark runs a task on every core already.
@@ -34,39 +110,42 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._marker = self._ids(MARKER)
-        by_word = np.concatenate([self._ids(word) for word in PROBE.split()])
-        self._by_word = len(self._marker) == 1 and np.array_equal(by_word, self._ids(PROBE))
-        self._known: dict[bytes, bytes] = {}
+        # A stem needs neither normalizing nor splitting, so it goes straight to the model.
+        self._for_stems = Tokenizer(self._tokenizer.model)
+        self._for_stems.pre_tokenizer = Sequence(
+            [WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)]
+        )
+        self._cache = WordCache()
+        by_word = np.concatenate([_ids(self._tokenizer, word) for word in PROBE.split()])
+        self._by_word = np.array_equal(by_word, _ids(self._tokenizer, PROBE))
+        self._by_stem = self._by_word and self._stems_suffice()
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text; none for a null."""
         if not self._by_word:
-            return [self._ids(text or "").tobytes() for text in texts.to_pylist()]
-        if len(self._known) > MAX_CACHED_WORDS:
-            self._known.clear()
+            return [_ids(self._tokenizer, text or "").tobytes() for text in texts.to_pylist()]
+        if len(self._cache) > MAX_CACHED_WORDS:
+            self._cache = WordCache()
         words = Words(texts, VERBATIM)
         places, distinct = words.encoded()
-        distinct = np.array(distinct.cast(pa.large_binary()))
-        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
-        new = np.flatnonzero(np.equal(ids, None))
-        for at in range(0, len(new), WORDS_PER_CALL):
-            some = new[at : at + WORDS_PER_CALL]
-            ids[some] = self._encode_words(distinct[some])
-            self._known.update(zip(distinct[some], ids[some]))
-        per_text = pa.LargeListArray.from_arrays(words.first, pa.array(ids, pa.binary()).take(places))
-        return pc.binary_join(per_text, b"").to_pylist()
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        ids = self._ids(f" {MARKER} ".encode().join(words).decode())
-        markers = (np.flatnonzero(ids == self._marker) * ID_BYTES).tolist()
-        if len(markers) != len(words) - 1:
-            return [self._ids(word.decode()).tobytes() for word in words]
-        data = ids.tobytes()
-        return [data[a + ID_BYTES : b] for a, b in pairwise([-ID_BYTES, *markers, len(data)])]
+        has_stem = np.array(pc.match_substring_regex(distinct, _STEM_AND_MARK)) & self._by_stem
+        others = self._cache.get(distinct.filter(~has_stem), partial(_encode_words, self._tokenizer))
+        ids = _interleaved(has_stem, self._from_stems(distinct.filter(has_stem), self._cache), others)
+        return pc.binary_join(pa.LargeListArray.from_arrays(words.first, ids.take(places)), b"").to_pylist()
+
+    def _from_stems(self, words: pa.Array, cache: WordCache) -> pa.Array:
+        parts = pa.concat_arrays(_stems_and_marks(words)).dictionary_encode()
+        ids = cache.get(parts.dictionary, partial(_encode_words, self._for_stems))
+        ids = ids.take(parts.indices).fill_null(b"")
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+    def _stems_suffice(self) -> bool:
+        """Whether the probe agrees, and no added token could be part of a word that has a stem."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(re.fullmatch(f"[{_LETTERS}{CLOSING_MARKS}]+", token.content) for token in added):
+            return False
+        probe = pa.array(STEM_PROBE, pa.large_string())
+        return self._from_stems(probe, WordCache()).equals(_encode_words(self._tokenizer, probe))
 
 
 def _encoder_of_worker(shared: Broadcast) -> Encoder:

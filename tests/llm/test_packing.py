@@ -4,11 +4,15 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kithspark.llm.packing import difference, fill_windows, pack, sequences
-from kithspark.llm.tokens import token_pieces
+from kithspark.llm.tokens import Encoder, WordCache, token_pieces
+from kithspark.llm.words import Words
 from kithspark.plans.small import small_frame
 from tests.helpers import bag
 from tests.llm.corpora import documents, odd_texts
@@ -36,10 +40,17 @@ def test_the_window_count_rises_until_all_fits(lengths, n_windows):
     assert len(loads) == n_windows and loads.max() <= 10
 
 
-def test_ordinary_lengths_leave_under_two_percent_of_padding():
+def test_ordinary_lengths_leave_under_one_percent_of_padding():
     lengths = (np.random.default_rng(0).lognormal(6.3, 1.1, 4000).astype(int) % 4096 + 1).tolist()
     loads = np.bincount(fill_windows(lengths, 4096), lengths)
-    assert loads.max() <= 4096 and loads.mean() > 0.98 * 4096
+    assert loads.max() <= 4096 and loads.mean() > 0.99 * 4096
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=200))
+def test_no_window_is_empty_or_exceeds_the_capacity(lengths):
+    loads = np.bincount(fill_windows(lengths, 20), lengths)
+    assert 0 < loads.min() and loads.max() <= 20
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -62,6 +73,28 @@ def test_the_sequences_give_back_the_ids_of_every_text(spark, name):
     assert all(row.ids[4 * row.n_tokens :] == b"\7\0\0\0" * (128 - row.n_tokens) for row in made.values())
 
 
+@pytest.mark.parametrize("keeps_case, added", [(False, []), (True, []), (False, ["sa"])])
+def test_words_that_share_a_stem_get_the_ids_of_the_tokenizer(keeps_case, added):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    if keeps_case:
+        tokenizer.normalizer = None
+    tokenizer.add_tokens(added)
+    encoder, chance = Encoder(tokenizer.to_str()), random.Random(1)
+    parts = [*"aAJsÉßÿİΣ×7'^.,;:!?   \n\xa0\u030c\u0301", "The", "the", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    for n_texts in (0, 1, 2000, 2000):
+        texts = ["".join(chance.choices(parts, k=chance.randrange(20))) for _ in range(n_texts)]
+        found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(pa.array(texts, pa.string()))]
+        assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+
+
+def test_words_with_equal_hashes_keep_their_own_ids(monkeypatch):
+    monkeypatch.setattr(Words, "hashes", lambda words: np.zeros(len(words), np.uint64))
+    cache = WordCache()
+    for words in (["a", "b"], ["c", "b", "a"]):
+        ids = cache.get(pa.array(words, pa.large_string()), lambda new: new.cast(pa.binary()))
+        assert ids.to_pylist() == [word.encode() for word in words]
+
+
 def test_packing_ignores_the_order_of_its_input_and_refuses_what_cannot_fit(spark):
     rows = [(n, 0, n * 7 % 10 + 1, "stale") for n in range(90)]
     pieces = small_frame(spark, rows, "doc_id bigint, start bigint, length bigint, offset string")
