@@ -37,6 +37,19 @@ def top_overall(rows: DataFrame, order: Order, top: int) -> DataFrame:
     return rows.orderBy(*order).limit(top).withColumn("pos", position.cast("long"))
 
 
+def _sliced(saved: DataFrame, keys: list[str], order: Order) -> DataFrame:
+    """Add a ``_slice`` number that rises with the keys and the order.
+
+    That the rows are saved makes their ids repeatable when a task is retried. The checkpoint fixes
+    the sampled range bounds, which would otherwise differ between two readers of the slices.
+    """
+    return checkpoint(
+        saved.withColumn("_id", F.monotonically_increasing_id())
+        .repartitionByRange(shuffle_partitions(saved.sparkSession), *keys, *order, "_id")
+        .select(*saved.columns, F.spark_partition_id().alias("_slice"))
+    )
+
+
 def _slice_hot_keys(
     rows: DataFrame, keys: list[str], order: Order, sized_by: DataFrame | None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -53,15 +66,25 @@ def _slice_hot_keys(
     hot = hot_keys(sized_by, keys)
     if hot is None:
         return rows, None
-    # The first checkpoint makes the row ids repeatable when a task is retried. The second fixes
-    # the sampled range bounds, which would otherwise differ between two readers of the slices.
-    sliced = (
-        checkpoint(rows.join(F.broadcast(hot), keys, "left_semi"))
-        .withColumn("_id", F.monotonically_increasing_id())
-        .repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order, "_id")
-        .select(*rows.columns, F.spark_partition_id().alias("_slice"))
+    crowded = checkpoint(rows.join(F.broadcast(hot), keys, "left_semi"))
+    return rows.join(F.broadcast(hot), keys, "left_anti"), _sliced(crowded, keys, order)
+
+
+def _so_far(amount: Column, partition: list[str], order: Order) -> Column:
+    window = Window.partitionBy(*partition).orderBy(*order)
+    return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
+
+
+def _sum_slices(sliced: DataFrame, keys: list[str], order: Order, amount: Column, name: str) -> DataFrame:
+    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_total")
+    # At most one row per key plus one per partition.
+    offsets = (
+        sliced.groupBy(*keys, "_slice")
+        .agg(F.sum(amount).alias("_total"))
+        .select(*keys, "_slice", before.alias("_offset"))
     )
-    return rows.join(F.broadcast(hot), keys, "left_anti"), checkpoint(sliced)
+    total = _so_far(amount, [*keys, "_slice"], order) + F.col("_offset")
+    return sliced.join(offsets, [*keys, "_slice"]).withColumn(name, total).drop("_slice", "_offset")
 
 
 def running_total(
@@ -79,25 +102,9 @@ def running_total(
     about as many of each key.
     """
     keys = as_list(key)
-
-    def so_far(*partition: str) -> Column:
-        window = Window.partitionBy(*partition).orderBy(*order)
-        return F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, 0))
-
     ordinary, sliced = _slice_hot_keys(rows, keys, order, sized_by)
-    result = ordinary.select(*rows.columns, so_far(*keys).alias(name))
-    if sliced is None:
-        return result
-    before = F.sum("_total").over(Window.partitionBy(*keys).orderBy("_slice")) - F.col("_total")
-    # At most one row per hot key plus one per partition, so it can be broadcast.
-    offsets = (
-        sliced.groupBy(*keys, "_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select(*keys, "_slice", before.alias("_offset"))
-    )
-    total = so_far(*keys, "_slice") + F.col("_offset")
-    hot = sliced.join(F.broadcast(offsets), [*keys, "_slice"])
-    return result.unionByName(hot.select(*rows.columns, total.alias(name)))
+    result = ordinary.select(*rows.columns, _so_far(amount, keys, order).alias(name))
+    return result if sliced is None else result.unionByName(_sum_slices(sliced, keys, order, amount, name))
 
 
 def number_rows(
@@ -111,6 +118,11 @@ def number_rows(
     return running_total(rows, key, order, F.lit(1), name, sized_by)
 
 
+def number_in_ranges(saved: DataFrame, key: str, order: Order, name: str = "pos") -> DataFrame:
+    """Like :func:`number_rows`, for saved rows with so few keys that all of them count as hot."""
+    return _sum_slices(_sliced(saved, [key], order), [key], order, F.lit(1), name)
+
+
 def greatest_before(rows: DataFrame, key: str, order: Order, columns: Mapping[str, str]) -> DataFrame:
     """Add, under each new name in ``columns``, the greatest value of its column in the key's earlier rows.
 
