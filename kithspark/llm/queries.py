@@ -8,16 +8,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithspark.llm import web_archives
+from kithspark.llm.collocations import collocations, ranked
 from kithspark.llm.credentials import STRONG, find_secrets
 from kithspark.llm.decontamination import benchmark_overlap
+from kithspark.llm.filter_audit import audit_filters
 from kithspark.llm.jaccard import JaccardJoin
 from kithspark.llm.main_text import with_main_text
 from kithspark.llm.packing import pack
 from kithspark.llm.quality import judge_quality
 from kithspark.llm.storage import read_table
 from kithspark.llm.substrings import repeated_passages
+from kithspark.llm.text_tries import later_copies
 from kithspark.llm.tokens import token_pieces
 from kithspark.llm.toxicity import train_toxicity, with_toxicity
+from kithspark.plans.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
@@ -115,3 +120,54 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         f"sha2({listed(f'filter(spans, s -> s.kind IN {strong})')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per language what five filters remove, and how much of it is good or toxic, in all their orders.
+
+    They fail a text that is short (A), repetitive (B), shouted (C), holds symbols (D) or is a copy (E).
+    """
+    docs, text = read_table(spark, data_dir, "documents"), F.expr("nvl(text, '')")
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), 0)
+    filters = {
+        "A": F.size(words) < 100,
+        "B": 100 * F.size(F.array_distinct(words)).cast("long") < 80 * F.size(words).cast("long"),
+        "C": 100 * F.regexp_count(text, F.lit("[A-Z]")).cast("long") > 10 * F.length(text).cast("long"),
+        "D": text.rlike("[#$%&*|]"),
+        "E": later_copies(docs),
+    }
+    labels = read_table(spark, data_dir, "labels")
+    marks = labels.selectExpr("doc_id", "quality = 1 AS good", "toxic = 1 AS toxic")
+    report = audit_filters(docs, filters, F.expr("nvl(lang, '')"), marks)
+    return report.select(*report.drop("filter").columns, "filter")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives, each large payload once, and digest the records read back."""
+    pages = read_table(spark, data_dir, "pages")
+    archives = web_archives.write_archives(pages, scratch_folder(spark, "archives"))
+    records = web_archives.read_records(web_archives.read_index(archives)).selectExpr(
+        "page_id",
+        "bigint(length(payload)) AS payload_bytes",
+        "sha1(payload) AS payload_digest",
+        "if(fault IS NULL, record_type, raise_error(fault)) AS record_type",
+        "record_id",
+        "original_id",
+    )
+    resolved = web_archives.resolve_revisits(records, "payload_bytes", "payload_digest")
+    return resolved.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each language's 2,000 strongest phrases, with their own counts and those of their parts."""
+    found = collocations(read_table(spark, data_dir, "documents"), F.expr("nvl(lang, 'und')"))
+    return ranked(found).where("rank <= 2000").selectExpr(
+        "part AS lang",
+        "rank",
+        "phrase",
+        "count AS a",
+        "left_count AS l",
+        "right_count AS r",
+        "part_words AS n",
+        "score",
+    )

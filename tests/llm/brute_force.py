@@ -88,3 +88,27 @@ def strong_secrets(text: str | None) -> list[tuple]:
         if len(match[group]) >= least
     ]
     return sorted(spans, key=lambda span: span[1])
+
+
+def collocations(rows: list[tuple], max_words: int, min_count: int) -> list[tuple]:
+    counts, totals = Counter(), Counter()
+    for part, text in rows:
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered(text)):
+            found = re.findall(r"[^\x20\x09]+", piece)
+            totals[part] += len(found)
+            counts.update((part, w) for size in range(1, max_words + 1) for w in windows(found, size))
+    candidates = {key: n for key, n in counts.items() if len(key[1]) > 1 and n >= min_count}
+    absorbed = {
+        (part, inner)
+        for (part, phrase), n in candidates.items()
+        for size in range(2, len(phrase))
+        for inner in windows(phrase, size)
+        if 100 * n >= 80 * counts[part, inner]
+    }
+    result = []
+    for part, phrase in candidates.keys() - absorbed:
+        n = counts[part, phrase]
+        cuts = [(counts[part, phrase[:k]], counts[part, phrase[k:]]) for k in range(1, len(phrase))]
+        weakest = min(cuts, key=lambda cut: 2_000_000 * n // sum(cut))
+        result.append((part, " ".join(phrase), n, totals[part], 2_000_000 * n // sum(weakest), *weakest))
+    return result

@@ -92,6 +92,12 @@ def test_secret_findings(spark, sample_dir, texts):
     assert bag(queries.secret_findings(spark, sample_dir).drop("spans")) == bag(row(*doc) for doc in texts)
 
 
+@pytest.mark.parametrize("name", ["filter_interactions", "archived_pages", "top_collocations"])
+def test_report_matches_its_sql(spark, sample_dir, name):
+    sql = getattr(equivalent_sql, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(queries, name)(spark, sample_dir), sql, sample_dir)
+
+
 def test_every_stage_of_the_pipeline_takes_effect_on_what_it_is_given(spark, sample_dir):
     results = [read_table(spark, sample_dir, "documents")]
     for _, stage in corpus_pipeline.STAGES:
@@ -123,6 +129,9 @@ def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
         queries.page_texts,
         queries.benchmark_contamination,
         queries.secret_findings,
+        queries.filter_interactions,
+        queries.archived_pages,
+        queries.top_collocations,
     ]
     with ThreadPoolExecutor(4) as pool:
         results = pool.map(lambda report: report(spark.newSession(), str(tmp_path)).collect(), reports)
