@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 ROWS_PER_PARTITION = 50_000
 
@@ -24,7 +24,7 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(2, min(shuffle_partitions(spark), n_rows // ROWS_PER_PARTITION))
 
 
-def partitioned_by(rows: DataFrame, *keys: str) -> DataFrame:
+def partitioned_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows, few per key, ahead of steps that multiply them and then group by the keys.
 
     The count is fixed because adaptive execution would size the partitions by their small input.

@@ -48,14 +48,19 @@ def _largest(sizes: DataFrame, size: str, above: int) -> DataFrame | None:
     return largest if found["n_keys"] else None
 
 
-def hot_keys(rows: DataFrame, key: str | Sequence[str], weight: str | None = None) -> DataFrame | None:
-    """The keys with too many rows for one task, at most ``MAX_SPLIT_KEYS``; None if none.
+def hot_key_sizes(rows: DataFrame, key: str | Sequence[str], weight: str | None = None) -> DataFrame | None:
+    """The keys with too many rows (``n_rows``) for one task, at most ``MAX_SPLIT_KEYS``; None if none.
 
     With a ``weight`` column, each row stands for that many.
     """
     sizes = rows.groupBy(*as_list(key)).agg((F.sum(weight) if weight else F.count("*")).alias("n_rows"))
-    largest = _largest(sizes, "n_rows", HOT_ROWS)
-    return None if largest is None else largest.drop("n_rows")
+    return _largest(sizes, "n_rows", HOT_ROWS)
+
+
+def hot_keys(rows: DataFrame, key: str | Sequence[str], weight: str | None = None) -> DataFrame | None:
+    """The keys of :func:`hot_key_sizes` alone."""
+    sizes = hot_key_sizes(rows, key, weight)
+    return None if sizes is None else sizes.drop("n_rows")
 
 
 def salted(rows: DataFrame, key: str, hot: DataFrame | None, by: str) -> DataFrame:
