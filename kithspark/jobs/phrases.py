@@ -5,7 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.operators.text.phrases import MAX_WORDS, ngram_counts, ngrams
+from kithspark.operators.text.frequent import recurring_phrases
+from kithspark.operators.text.phrases import MAX_WORDS, ngrams
+from kithspark.operators.text.suffix_counts import counts_from_suffixes
+from kithspark.operators.text.suggestions import THRESHOLD
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
@@ -15,6 +18,7 @@ from kithspark.sinks.text import require_unused, write_tsv
 from kithspark.sources.lines import parse_count_lines, read_lines, read_tsv, well_formed
 
 PHRASE_COUNTS = "phrase string, n bigint"
+WHOLE_PHRASES = "phrase string, n_words bigint, n bigint, maximal boolean"
 
 
 def count_phrases(
@@ -22,10 +26,15 @@ def count_phrases(
 ) -> DataFrame:
     """Count the phrases in a folder of raw text and write phrase-tab-count lines."""
     require_unused(spark, output_folder)
-    write_tsv(ngram_counts(spread(read_lines(spark, input_folder)), max_words), output_folder)
+    write_tsv(counts_from_suffixes(spread(read_lines(spark, input_folder)), max_words), output_folder)
     return read_tsv(spark, output_folder, PHRASE_COUNTS)
 
 
+def store_recurring_phrases(lines: DataFrame, table_folder: str, threshold: int = THRESHOLD) -> DataFrame:
+    """Replace the table of whole phrases, of any length, that the search bar may offer."""
+    return Table(lines.sparkSession, table_folder, WHOLE_PHRASES).replace(recurring_phrases(lines, threshold))
+
+
 def validate_count_lines(lines: DataFrame, output_folder: str, strict: bool = False) -> DataFrame:
     """Quarantine faulty count lines and report the lines of each ``status`` in each file."""
     parsed = parse_count_lines(lines)

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from kithspark.filesystem import describe_files, is_finished, read_note, write_note
 from kithspark.jobs.phrases import PHRASE_COUNTS, count_phrases
 from kithspark.operators.text import suggestions
+from kithspark.operators.text.completion_trie import trie_completions
+from kithspark.operators.text.frequent import frequent_phrases
 from kithspark.operators.text.suggestions import THRESHOLD, TOP
+from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import materialize
 from kithspark.sinks.quarantine import BAD_LINES, set_aside
 from kithspark.sinks.table import Table
@@ -50,7 +53,7 @@ def build_completions(
 ) -> DataFrame:
     """Upsert the best completions of every prefix, from count files, into the suggestion table."""
     counts = _checked_counts(spark, input_folder, table_folder, strict)
-    cells = suggestions.completion_cells(suggestions.prefix_completions(counts, top))
+    cells = suggestions.completion_cells(trie_completions(counts, top))
     return _upsert(cells, table_folder, build)
 
 
@@ -69,6 +72,20 @@ def build_next_words(
     return _upsert(cells, table_folder, build)
 
 
+def learn_next_words(
+    spark: SparkSession,
+    input_folder: str,
+    table_folder: str,
+    threshold: int = THRESHOLD,
+    top: int = TOP,
+    build: str = "",
+) -> DataFrame:
+    """Upsert the likeliest next words straight from raw text, never counting a phrase with a rare part."""
+    counts = frequent_phrases(spread(read_lines(spark, input_folder)), threshold)
+    cells = suggestions.next_word_cells(suggestions.next_words(counts, threshold, top))
+    return _upsert(cells, table_folder, build)
+
+
 def publish_build(
     counts: DataFrame, table_folder: str, build: str, threshold: int = THRESHOLD, top: int = TOP
 ) -> DataFrame:

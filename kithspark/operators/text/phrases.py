@@ -27,6 +27,17 @@ def word_counts(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return tokens(lines, by).groupBy(*by, "word").agg(F.count("*").alias("n"))
 
 
+def tokenized(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The ``words`` of each ``line``, as an array."""
+    return lines.select(*keep, text.words(F.col("line")).alias("words"))
+
+
+def word_runs(texts: DataFrame, width: int) -> DataFrame:
+    """One row per word ``w0`` of :func:`tokenized` lines with the words after it, null off the line."""
+    shifted = (F.expr(f"slice(words, {ahead + 1}, size(words)) AS w{ahead}") for ahead in range(width))
+    return texts.select(F.inline(F.arrays_zip(*shifted)))
+
+
 def _word_windows(lines: DataFrame, width: int, keep: Sequence[str]) -> DataFrame:
     """One row per word ``w0`` with the words before it, ``w1`` the nearest, null off the line.
 
@@ -36,8 +47,7 @@ def _word_windows(lines: DataFrame, width: int, keep: Sequence[str]) -> DataFram
     shifted = [
         F.expr(f"concat(array_repeat(string(null), {back}), words) AS w{back}") for back in range(width)
     ]
-    tokenized = lines.select(*keep, text.words(F.col("line")).alias("words"))
-    return tokenized.select(*keep, F.inline(F.arrays_zip(*shifted))).where("w0 IS NOT NULL")
+    return tokenized(lines, keep).select(*keep, F.inline(F.arrays_zip(*shifted))).where("w0 IS NOT NULL")
 
 
 def _window_columns(width: int) -> list[str]:

@@ -38,6 +38,16 @@ def next_word_job(spark: SparkSession, data_dir: str) -> DataFrame:
 NEXT_WORD_JOB_SQL = f"WITH {STORED_MODELS_SQL} SELECT * FROM next_words"
 
 
+def next_words_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the next-word model straight from the corpus, without counting its rare phrases."""
+    text = inputs.text_folder(spark, data_dir, "corpus_lines")
+    cells = jobs.learn_next_words(spark, text, scratch_folder(spark, "suggestions"))
+    return cells.selectExpr("lookup_key AS context", "pos", "suggestion", "n", "score AS probability")
+
+
+NEXT_WORDS_FROM_TEXT_SQL = f"WITH {CORPUS_COUNTS_SQL}, {models_sql('corpus_counts')} SELECT * FROM next_words"
+
+
 def suggestion_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from the raw corpus through count files to both models in one table."""
     text = inputs.text_folder(spark, data_dir, "corpus_lines")
