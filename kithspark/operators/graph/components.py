@@ -1,12 +1,13 @@
 """Islands, rank traps and circles of friends. Ids must be integers."""
 
-from itertools import count, islice
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import vertices
 from kithspark.operators.graph.edges import PAIR, both_ways, distinct_edges, friendships, linked_pairs
+from kithspark.operators.graph.frontier import ChangeLog
 from kithspark.operators.graph.messages import Graph
 from kithspark.plans.scratch import checkpoint, materialize, measured
 from kithspark.plans.skew import skew_join
@@ -16,6 +17,9 @@ STEPS_PER_CONTRACTION = 6
 # A directed one cannot be. After this many steps it goes on with pointer doubling, which costs a
 # further join per step but crosses a one-way chain in a logarithmic number of steps.
 PLAIN_STEPS = 12
+LEAST_TICKET = -(2**63)
+
+_stack = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
 def _ticket(graph: Graph) -> Column:
@@ -23,55 +27,84 @@ def _ticket(graph: Graph) -> Column:
 
     ``xxhash64`` permutes the 64-bit integers, and so does the exclusive or with a constant.
     """
-    least = F.xxhash64(F.lit(graph.best_connected).cast("long")).bitwiseXOR(F.lit(-(2**63)))
+    least = F.xxhash64(F.lit(graph.best_connected).cast("long")).bitwiseXOR(F.lit(LEAST_TICKET))
     return F.xxhash64(F.col("user_id").cast("long")).bitwiseXOR(least)
 
 
-def _with_sources(held: DataFrame, graph: Graph, directions: dict[str, bool]) -> DataFrame:
-    """Add, per direction, one user whose tickets travel straight to each user."""
-    for name, backwards in directions.items():
-        sender, receiver = reversed(PAIR) if backwards else PAIR
-        edges = graph.edges.where("follower != followee")
-        sources = edges.groupBy(F.col(receiver).alias("user_id")).agg(F.min(sender).alias(f"{name}_source"))
-        held = held.join(sources, "user_id", "left")
-    return materialize(held)
+def _sent(graph: Graph, held: DataFrame, directions: dict[str, bool]) -> DataFrame:
+    return _stack(
+        graph.send(held.where(f"{name}_is_new").select("user_id", name), backwards)
+        for name, backwards in directions.items()
+    )
+
 
+def _least(names: list[str]) -> list[Column]:
+    return [F.min(name).alias(name) for name in names]
 
-def _spread_tickets(graph: Graph, max_steps: int | None = None, **directions: bool) -> tuple[DataFrame, bool]:
-    """Let every user take over the least ticket that travels to them, and tell if that settled.
 
-    There is one column of tickets per named direction, which is True for against the edges.
+def _news(directions: dict[str, bool]) -> list[Column]:
+    return [F.expr(f"min({name}) < min(if(own, {name}, NULL)) AS {name}_is_new") for name in directions]
+
+
+def _spread_tickets(graph: Graph, max_steps: int, **directions: bool) -> tuple[DataFrame, DataFrame | None]:
+    """Let every user take over the least ticket that travels to them in so many steps.
+
+    There is one column of tickets per named direction, which is True for against the edges. Only users
+    with a new ticket send it and are written. Those of the last step are returned too; None if none.
     """
-    held = graph.users.select(
-        "user_id",
-        *(_ticket(graph).alias(name) for name in directions),
-        *(F.lit(True).alias(f"{name}_is_new") for name in directions),
-    )
-    moving, sources = list(directions), []
-    for step in islice(count(), max_steps):
-        if step == PLAIN_STEPS:
-            held = _with_sources(held, graph, directions)
-            sources = [f"{name}_source" for name in directions]
-        offers = held.select("user_id", *directions, F.lit(True).alias("own"))
-        for name in moving:
-            sent = graph.send(held.where(f"{name}_is_new").select("user_id", name), directions[name])
-            offers = offers.unionByName(sent, allowMissingColumns=True)
+    kept = [*directions, "followers", "followees"]
+    log = ChangeLog(lambda rows: rows.groupBy("user_id").agg(*_least(kept)))
+    n_messages = {
+        name: F.expr(f"sum(if({name}_is_new, {'followers' if backwards else 'followees'}, 0))")
+        for name, backwards in directions.items()
+    }
+    everyone = graph.users.withColumns(dict.fromkeys(directions, _ticket(graph)))
+    everyone = everyone.withColumns({f"{name}_is_new": F.lit(True) for name in directions})
+    changed, found = log.add(everyone, **n_messages)
+    for _ in range(max_steps):
+        if not (moving := {name: backwards for name, backwards in directions.items() if found[name]}):
+            break
+        sent = _sent(graph, changed, moving)
+        held = log.about(sent, sum(found[name] for name in moving)).withColumn("own", F.lit(True))
+        least = _stack([held, sent]).groupBy("user_id").agg(*_least(kept), *_news(directions))
+        changed, found = log.add(least.where(" OR ".join(f"{name}_is_new" for name in moving)), **n_messages)
+    is_moving = any(found[name] for name in directions)
+    return log.current().select("user_id", *directions), changed if is_moving else None
+
+
+def _settle_tickets(graph: Graph, **directions: bool) -> DataFrame:
+    """Spread the tickets until none moves, by pointer doubling once plain steps have not done it.
+
+    Those who hold the least ticket of all by then, usually most, have no more to learn and stay out of that.
+    """
+    held, changed = _spread_tickets(graph, PLAIN_STEPS, **directions)
+    held = materialize(held)
+    if changed is None:
+        return held
+    is_final = F.greatest(*directions, F.lit(LEAST_TICKET)) == LEAST_TICKET
+    flags = changed.select("user_id", *(f"{name}_is_new" for name in directions), F.lit(True).alias("sends"))
+    held, is_done = held.join(flags, "user_id", "left"), is_final & F.col("sends").isNull()
+    done, held = held.where(is_done).select("user_id", *directions), materialize(held.where(~is_done))
+    edges = at_both_ends(graph.edges.where("follower != followee"), held, "user_id")
+    sources = [f"{name}_source" for name in directions]
+    for source, backwards in zip(sources, directions.values()):
+        # A user's source is someone whose tickets travel to them.
+        sender, receiver = reversed(PAIR) if backwards else PAIR
+        nearest = edges.groupBy(F.col(receiver).alias("user_id")).agg(F.min(sender).alias(source))
+        held = held.join(nearest, "user_id", "left").withColumn(source, F.coalesce(source, "user_id"))
+    held, moving = materialize(held), directions
+    while moving:
+        offers = [held.select("user_id", *directions, F.lit(True).alias("own")), _sent(graph, held, moving)]
         for name, source in zip(directions, sources):
             # A user takes their source's ticket and its source, which is twice as far away.
             upstream = held.selectExpr("user_id AS via", name, source)
             jumped = skew_join(held.selectExpr("user_id", f"{source} AS via"), upstream, "via")
-            offers = offers.unionByName(jumped.drop("via"), allowMissingColumns=True)
-        least = offers.groupBy("user_id").agg(
-            *(F.expr(f"min({name}) AS {name}") for name in [*directions, *sources]),
-            *(F.expr(f"min({name}) < min(if(own, {name}, NULL)) AS {name}_is_new") for name in directions),
-        )
-        # A checkpoint inherits its plan's size estimate, which a self-join squares in every step.
-        save = materialize if sources else checkpoint
-        held, changes = measured(save, least, **{name: F.count_if(f"{name}_is_new") for name in directions})
-        moving = [name for name in directions if changes[name]]
-        if not moving:
-            break
-    return held.select("user_id", *directions), not moving
+            offers.append(jumped.drop("via"))
+        least = _stack(offers).groupBy("user_id").agg(*_least([*directions, *sources]), *_news(directions))
+        news = {name: F.count_if(f"{name}_is_new") for name in directions}
+        held, found = measured(materialize, least.dropna(subset=sources), **news)
+        moving = {name: backwards for name, backwards in directions.items() if found[name]}
+    return done.union(held.select(*done.columns))
 
 
 def at_both_ends(edges: DataFrame, users: DataFrame, column: str) -> DataFrame:
@@ -97,8 +130,9 @@ def _islands(edges: DataFrame) -> DataFrame:
     times over at every level.
     """
     with Graph(edges) as graph:
-        held, settled = _spread_tickets(graph, STEPS_PER_CONTRACTION, ticket=False)
-    if not settled:
+        held, changed = _spread_tickets(graph, STEPS_PER_CONTRACTION, ticket=False)
+    if changed is not None:
+        held = materialize(held)
         between = at_both_ends(graph.edges, held, "ticket").select("follower_ticket", "followee_ticket")
         groups = _islands(distinct_edges(between.toDF(*PAIR), self_follows=False))
         merged = skew_join(held, groups.withColumnRenamed("user_id", "ticket"), "ticket", "left")
@@ -127,7 +161,7 @@ def _round_trips(edges: DataFrame) -> DataFrame:
         if not graph.n_edges:
             return found
         with graph:
-            held, _ = _spread_tickets(graph, ticket=False, downstream=True)
+            held = _settle_tickets(graph, ticket=False, downstream=True)
         found = found.union(_named_by_least_id(held.where("ticket = downstream")).drop("n_members"))
         undecided = held.where("ticket != downstream").join(graph.users, "user_id")
         undecided, edges = undecided.withColumn("tickets", F.struct("ticket", "downstream")), graph.edges

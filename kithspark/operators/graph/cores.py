@@ -1,4 +1,10 @@
-"""Core numbers: how deep in the densely linked part of the follow graph each user lies."""
+"""Core numbers: how deep in the densely linked part of the follow graph each user lies.
+
+Every user has an upper bound on their core number. The state has two kinds of rows. One with a ``degree``
+says that the user's bound is at most its ``level``. One without says that ``n`` more of their neighbours
+have a bound of that ``level``. Neighbours at or above the user's own bound all support it alike, so these
+are not recorded, and news of them changes no row.
+"""
 
 from itertools import count
 
@@ -7,36 +13,57 @@ from pyspark.sql import functions as F
 
 from kithspark.operators.graph.components import at_both_ends, connected_components
 from kithspark.operators.graph.edges import both_ways, linked_pairs
+from kithspark.operators.graph.frontier import ChangeLog
 from kithspark.operators.graph.messages import Graph
-from kithspark.plans.scratch import checkpoint, materialize, measured
+from kithspark.plans import skew
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
-# A fall travels one user per step. After this many steps, it is carried along whole chains at once.
-STEPS_PER_SHORTCUT = 16
+# A fall travels one user per step. After this many steps, it is carried along whole chains at once, which
+# takes passes over the whole graph and so is worth it only for long chains.
+STEPS_PER_SHORTCUT = 48
+
+
+def _folded(rows: DataFrame) -> DataFrame:
+    return (
+        rows.groupBy("user_id", "degree", F.expr("if(degree IS NULL, level, NULL)"))
+        .agg(F.min("level").alias("level"), F.sum("n").alias("n"))
+        .where("degree IS NOT NULL OR n != 0")
+        .select("user_id", "level", "n", "degree")
+    )
 
 
-def _lowered(graph: Graph, bounds: DataFrame) -> DataFrame:
-    """Lower each ``bound`` to the greatest k for which k neighbours have a bound of at least k.
+def _reviewed(known: DataFrame, news: DataFrame) -> DataFrame:
+    """Lower each ``old`` bound to the greatest k for which k neighbours have a bound of at least k.
 
-    ``spare`` is how many more neighbours reached the ``old`` bound than it needed. Neighbours are counted
-    per value before they meet, so a hub's task sees its distinct values only.
+    ``spare`` is how many more neighbours reach the old bound than it needs. Within a level the counts are
+    walked from the negative ones up, so no sum along the way understates the support.
     """
-    received = graph.send(bounds).withColumn("n", F.lit(1)).unionByName(bounds, allowMissingColumns=True)
-    falling = Window.partitionBy("user_id").orderBy(F.desc("bound"))
+    rest = "walk.rest - entry.n"
+    step = f"(walk, entry) -> struct({rest} AS rest, least(walk.bound, greatest(entry.level, {rest})))"
     return (
-        received.groupBy("user_id", "bound")
-        .agg(F.count("n").alias("n"), F.expr("count(*) > count(n) AS is_own"))
-        .withColumn("at_least", F.sum("n").over(falling))
+        known.unionByName(news.withColumn("is_news", F.lit(True)), allowMissingColumns=True)
         .groupBy("user_id")
         .agg(
-            F.expr("max(if(is_own, bound, NULL)) AS old"),
-            F.expr("max(if(is_own, at_least - bound, NULL)) AS spare"),
-            F.expr("max(least(bound, at_least)) AS supported"),
+            F.expr("max(degree) AS degree"),
+            F.expr("min(if(degree IS NULL, NULL, level)) AS old"),
+            F.expr("collect_list(struct(level, n, is_news)) AS below"),
         )
-        .selectExpr("user_id", "least(old, supported) AS bound", "old", "spare")
+        .withColumn("below", F.expr("sort_array(filter(below, entry -> entry.level < old))"))
+        .withColumn("end", F.expr(f"aggregate(below, struct(degree AS rest, old AS bound), {step})"))
+        .selectExpr("user_id", "degree", "old", "below", "end.bound", "end.rest - old AS spare")
     )
 
 
+def _changes(reviewed: DataFrame) -> DataFrame:
+    """The rows to add to the state: the news that matters, and each fall with its ``old`` bound."""
+    unset = "bigint(NULL) AS degree, bigint(NULL) AS old"
+    news = "filter(below, entry -> entry.is_news)"
+    counts = f"transform({news}, entry -> struct(entry.level, entry.n, {unset}))"
+    fall = "array_repeat(struct(bound AS level, 0L AS n, degree, old), int(bound < old))"
+    return reviewed.selectExpr("user_id", f"inline(concat({fall}, {counts}))")
+
+
 def _after_chain_reactions(graph: Graph, state: DataFrame) -> DataFrame:
     """Lower at once all users who are bound to fall, one after the other, with one who just fell.
 
@@ -46,9 +73,8 @@ def _after_chain_reactions(graph: Graph, state: DataFrame) -> DataFrame:
     links = at_both_ends(graph.edges, state.where("spare <= 0"), "old").where("follower_old = followee_old")
     groups = materialize(connected_components(links).drop("n_members"))
     fallen = groups.join(state.where("spare < 0"), "user_id").select("component").distinct()
-    doomed = skew_join(groups, fallen, "component")
-    lowered = "nvl2(component, least(bound, old - 1), bound) AS bound"
-    return materialize(state.join(doomed, "user_id", "left").selectExpr("user_id", lowered))
+    lowered = F.expr("nvl2(component, least(bound, old - 1), bound)")
+    return state.join(skew_join(groups, fallen, "component"), "user_id", "left").withColumn("bound", lowered)
 
 
 def core_numbers(follows: DataFrame) -> DataFrame:
@@ -56,20 +82,31 @@ def core_numbers(follows: DataFrame) -> DataFrame:
 
     Direction and self-follows are ignored. Everyone starts from their number of neighbours as an upper
     bound, and all bounds are lowered together until they hold (Montresor, De Pellegrini and Miorandi,
-    2013). That takes far fewer passes than peeling off one core after the other.
+    2013). That takes far fewer passes than peeling off one core after the other, and in each pass only
+    those who fell in the last one tell their neighbours.
     """
+    log = ChangeLog(_folded)
     with Graph(both_ways(linked_pairs(follows, self_follows=False))) as graph:
-        bounds = graph.users.selectExpr("user_id", "followers AS bound")
+        changes = graph.users.selectExpr(
+            "user_id", "followers AS level", "0L AS n", "followers AS degree", "bigint(NULL) AS old"
+        )
         for step in count(1):
-            state, found = measured(checkpoint, _lowered(graph, bounds), fell=F.expr("count_if(spare < 0)"))
-            bounds = state.select("user_id", "bound")
-            if not found["fell"]:
+            changes, found = log.add(changes, n_messages=F.sum("degree"))
+            if not found["n_messages"]:
                 break
-            if step % STEPS_PER_SHORTCUT == 0:
-                bounds = _after_chain_reactions(graph, state)
+            messages = graph.send(changes.where("degree IS NOT NULL").select("user_id", "level", "old"))
+            news = messages.selectExpr("user_id", "stack(2, level, 1L, old, -1L) AS (level, n)").dropna()
+            if found["n_messages"] > skew.HOT_ROWS:
+                # A hub's task then sees one row per level, not one per neighbour.
+                news = news.groupBy("user_id", "level").agg(F.sum("n").alias("n"))
+            if step % STEPS_PER_SHORTCUT:
+                changes = _changes(_reviewed(log.about(messages, found["n_messages"]), news))
+            else:
+                changes = _changes(_after_chain_reactions(graph, materialize(_reviewed(log.current(), news))))
+    bounds = log.current().where("degree IS NOT NULL")
     # There are fewer different core numbers than the square root of twice the edges.
-    deeper = F.sum("count").over(Window.orderBy(F.desc("bound")))
-    sizes = bounds.groupBy("bound").count().select("bound", deeper.alias("core_size"))
-    return skew_join(graph.users.join(bounds, "user_id"), sizes, "bound").selectExpr(
-        "user_id", "followers AS neighbours", "bound AS core_number", "core_size"
+    deeper = F.sum("count").over(Window.orderBy(F.desc("level")))
+    sizes = bounds.groupBy("level").count().select("level", deeper.alias("core_size"))
+    return skew_join(bounds, sizes, "level").selectExpr(
+        "user_id", "degree AS neighbours", "level AS core_number", "core_size"
     )

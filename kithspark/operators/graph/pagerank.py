@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import follower_histogram
+from kithspark.operators.graph.frontier import ChangeLog
 from kithspark.operators.graph.messages import Graph
 from kithspark.plans.ordering import top_overall
 from kithspark.plans.scratch import checkpoint, measured
@@ -27,6 +28,8 @@ TOLERANCE = 0.001
 RANK_DECIMALS = 6
 # The two iterations from which a converging run extrapolates.
 EXTRAPOLATE_FROM, EXTRAPOLATE_AT = 10, 16
+# After that, it goes on with the users who still change alone, once they are at most this share of all.
+FRONTIER_SHARE = 0.2
 
 # Stores the ranks of an iteration, given its number, and returns them as stored.
 Saver = Callable[[DataFrame, int], DataFrame]
@@ -89,6 +92,7 @@ def advance(
             F.expr("bool_or(is_seed) AS is_seed"),
             F.expr(f"{rank} AS user_rank"),
             F.expr(f"abs({rank} - max(user_rank)) AS change"),
+            F.expr(f"{rank} - max(user_rank) AS gain"),
         )
     )
     return _saved(state, ranking.iteration + 1, save, **totals)
@@ -119,6 +123,37 @@ def _extrapolate(graph: Graph, earlier: Ranking, later: Ranking, damping: float)
     return start(graph, both.withColumn("user_rank", limit), later.iteration)
 
 
+def _push_residuals(graph: Graph, state: DataFrame, limit: float, damping: float) -> DataFrame:
+    """Finish a ranking by passing on only what users gain, starting with the last iteration's ``gain``.
+
+    A user holds a gain back until it is worth sending, and the run ends when nobody holds more than the
+    limit. The pool is left as it was: a change in it would scale all ranks alike, so they are scaled to
+    their known sum at the end.
+    """
+    sums = [F.sum(name).alias(name) for name in ("user_rank", "unsent")]
+    log = ChangeLog(lambda rows: rows.groupBy("user_id", "followees").agg(*sums))
+    totals = {"most": F.max(F.abs("sent")), "n_messages": F.expr("sum(if(sent = 0, 0, followees))")}
+    changes = state.selectExpr("user_id", "followees", "user_rank", "gain", "gain AS due")
+    while True:
+        sent = F.when((F.abs("due") > limit / 2) & (F.col("followees") > 0), F.col("due")).otherwise(0.0)
+        changes = changes.withColumns({"sent": sent, "unsent": F.col("gain") - sent})
+        changes, found = log.add(changes, **totals)
+        if found["most"] <= limit:
+            break
+        shares = changes.where("sent != 0").selectExpr("user_id", f"{damping!r}D * sent / followees AS share")
+        shares = graph.send(shares)
+        changes = (
+            log.about(shares, found["n_messages"])
+            .unionByName(shares, allowMissingColumns=True)
+            .groupBy("user_id")
+            .agg(F.max("followees").alias("followees"), F.sum("share").alias("gain"), *sums)
+            .where("gain IS NOT NULL")
+            .selectExpr("user_id", "followees", "gain AS user_rank", "gain", "gain + unsent AS due")
+        )
+    ranks, found = measured(checkpoint, log.current(), total=F.sum("user_rank"))
+    return ranks.select("user_id", (F.col("user_rank") * graph.n_users / found["total"]).alias("user_rank"))
+
+
 def converge(
     graph: Graph,
     tolerance: float = TOLERANCE,
@@ -131,17 +166,23 @@ def converge(
     Changes of up to c at every user leave each rank within c / (1 - damping) of its limit,
     relatively. Half the tolerance is spent on that. What a user changes beyond c adds at most
     that excess, relative to their own rank, over (1 - damping), and must fit in the other half.
+
+    Late iterations move few ranks, and are left to :func:`_push_residuals`. What it holds back is such a
+    change c, and its final scaling at most doubles the error.
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
     beyond = F.greatest(F.col("change") / (1 - damping) - tolerance / 2, F.lit(0.0))
     excess = F.sum(beyond * (1 + tolerance) / F.greatest("user_rank", F.lit(1 - damping)))
     ranking = ranking or start(graph)
-    earlier = None
+    earlier, limit = None, (1 - damping) * tolerance / (2 + tolerance)
+    moving = F.count_if(F.col("change") > limit)
     while True:
-        ranking = advance(graph, ranking, damping, save, excess=excess)
+        ranking = advance(graph, ranking, damping, save, excess=excess, moving=moving)
         if (ranking.totals["excess"] or 0) <= tolerance / 2:
             return ranking.ranks
+        if ranking.iteration > EXTRAPOLATE_AT and ranking.totals["moving"] <= FRONTIER_SHARE * graph.n_users:
+            return _push_residuals(graph, ranking.state, limit, damping)
         if ranking.iteration == EXTRAPOLATE_FROM:
             earlier = ranking
         elif ranking.iteration == EXTRAPOLATE_AT and earlier:

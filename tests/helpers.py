@@ -1,17 +1,20 @@
 """Shorthands for building and inspecting small DataFrames."""
 
+import re
 from collections import Counter
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from kithspark.operators.graph import messages
+from kithspark.operators.graph import frontier, messages
 from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.site import responses
-from kithspark.operators.text import post_search
+from kithspark.operators.text import post_search, suffix_counts
 from kithspark.operators.vectors import search
 from kithspark.plans import ordering, skew
 from kithspark.plans.small import small_frame
+from kithspark.sinks import keyed
 
 
 class Stop(Exception):
@@ -38,6 +41,10 @@ def make_everything_hot(monkeypatch) -> None:
     monkeypatch.setattr(responses, "ENTRIES_PER_PART", 4)
     monkeypatch.setattr(post_search, "FIRST_DEPTH", 8)
     monkeypatch.setattr(search, "TILE_SIDE", 25)
+    monkeypatch.setattr(suffix_counts, "SAMPLED_LINES", 0.5)
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 3000)
+    monkeypatch.setattr(frontier, "BROADCAST_USERS", 10)
+    monkeypatch.setattr(frontier, "MAX_PARTS", 3)
 
 
 def edges_of(spark: SparkSession, pairs) -> DataFrame:
@@ -81,16 +88,49 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def plan_nodes(rows: DataFrame) -> list:
+    """Run a DataFrame's plan afresh and return its operators, with what they measured."""
+    execution = rows.select("*")._jdf.queryExecution()
+    execution.toRdd().count()
+    nodes = [execution.executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif "QueryStage" in node.nodeName():
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(at) for at in range(node.children().size())]
+    return nodes
+
+
+def _measured(rows: DataFrame, operator: str, name: str) -> list[int]:
+    metrics = (node.metrics() for node in plan_nodes(rows) if re.search(operator, node.nodeName()))
+    return [found.apply(name).value() for found in metrics]
+
+
+def metric(rows: DataFrame, operator: str, name: str) -> int:
+    """The sum of a metric over the operators of a DataFrame's plan whose name matches a pattern."""
+    return sum(_measured(rows, operator, name))
+
+
 def join_rows(rows: DataFrame) -> int:
     """The most rows that any join of a DataFrame's plan makes."""
-    rows.collect()
-    most, nodes = 0, [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    for node in nodes:
-        if "Join" in node.nodeName():
-            most = max(most, node.metrics().apply("numOutputRows").value())
-        children = [node.children().apply(at) for at in range(node.children().size())]
-        nodes += [node.plan()] if "QueryStage" in node.nodeName() else children
-    return most
+    return max(_measured(rows, "Join", "numOutputRows"), default=0)
+
+
+def shuffled(monkeypatch, job, unit: str = "shuffleRecordsWritten") -> tuple[DataFrame, int]:
+    """A job's result, and what it shuffles: in the plan that it returns and in all that it saves."""
+    amounts, write, save = [], ClassicDataFrame.write.fget, ClassicDataFrame.checkpoint
+
+    def note(rows: DataFrame) -> DataFrame:
+        amounts.append(metric(rows, "^Exchange", unit))
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(lambda rows: write(note(rows))))
+        patch.setattr(ClassicDataFrame, "checkpoint", lambda rows: save(note(rows)))
+        result = note(job())
+    return result, sum(amounts)
 
 
 def stored_text(folder) -> str:
