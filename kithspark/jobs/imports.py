@@ -8,10 +8,11 @@ from kithspark.operators.site.accounts import profile_snapshot, profiles
 from kithspark.operators.site.consistency import profile_changes
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
+from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_DOCUMENTS, BAD_EDGE_CELLS, set_aside
 from kithspark.sinks.table import Table
 from kithspark.sources.cells import FAMILY, PROFILE_CELLS, parse_edge_cells, stored_profiles
-from kithspark.sources.documents import parse_documents
+from kithspark.sources.documents import parse_documents, with_body
 from kithspark.sources.lines import well_formed
 from kithspark.sources.tables import SCHEMAS, Source
 
@@ -21,6 +22,7 @@ POSTS = (
     "pid bigint, uid bigint, posted_at timestamp_ntz, content string, image string, "
     "n_comments bigint, doc string, posted_on date"
 )
+DOCUMENTS = "pid bigint, uid bigint, posted string, arrived_at timestamp_ntz, body variant, broken_doc string"
 
 
 def import_accounts(spark: SparkSession, source: Source, table_folder: str) -> DataFrame:
@@ -67,6 +69,27 @@ def import_posts(posts: DataFrame, table_folder: str) -> DataFrame:
     return table.read()
 
 
+def document_table(spark: SparkSession, folder: str) -> Table:
+    """Posts with their parsed ``body``, to be read by path, or else with their text as ``broken_doc``."""
+    return Table(spark, folder, DOCUMENTS)
+
+
+def store_documents(posts: DataFrame, table_folder: str) -> DataFrame:
+    """Parse and add the posts whose ``pid`` the document table lacks, and return the whole table.
+
+    This turns off the session's automatic shredding of variants. That would store a field's integers as
+    decimals wherever one of its values has a fraction, so that a document's types depended on its neighbours.
+    """
+    posts.sparkSession.conf.set("spark.sql.variant.inferShreddingSchema", "false")
+    table = document_table(posts.sparkSession, table_folder)
+    fresh = posts.where("pid IS NOT NULL").distinct()
+    if table.last_label() is not None:
+        known = materialize(skew_join(table.read().select("pid"), posts.select("pid").distinct(), "pid"))
+        fresh = fresh.join(known, "pid", "left_anti")
+    table.append(with_body(fresh).withColumn("broken_doc", F.expr("if(body IS NULL, doc, NULL)")))
+    return table.read()
+
+
 def profile_store(spark: SparkSession, folder: str) -> Table:
     """The wide-column profile store as a table of cell versions."""
     return Table(spark, folder, SCHEMAS["profile_cells"])

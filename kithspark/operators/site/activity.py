@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.operators.site.accounts import check_logins
-from kithspark.operators.site.requests import on_route
+from kithspark.operators.site.requests import login_attempts, on_route
 from kithspark.plans.skew import skew_join
-from kithspark.sources.documents import commenters, parse_documents
+from kithspark.sources.documents import as_integer, as_text, comment_count, commenters, field, with_body
 
 VISIT_GAP_MINUTES = 30
 
@@ -52,11 +52,27 @@ def visits(requests: DataFrame, accounts: DataFrame, gap_minutes: int = VISIT_GA
     )
 
 
+def login_retention(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per week of users' first successful login and each number of ``weeks_later``: how many signed in."""
+    logins = check_logins(login_attempts(requests), accounts).where("matched")
+    day = F.col("requested_at").cast("date")
+    weeks = logins.select("id_param", F.date_sub(day, F.weekday(day)).alias("week")).distinct()
+    # After the aggregations, a user and a cohort each have at most one row per week.
+    cohort = F.min("week").over(Window.partitionBy("id_param"))
+    return (
+        weeks.withColumn("cohort_week", cohort)
+        .groupBy("cohort_week", F.expr("date_diff(week, cohort_week) div 7 AS weeks_later"))
+        .agg(F.count("*").alias("n_active"))
+        .withColumn("cohort_size", F.max("n_active").over(Window.partitionBy("cohort_week")))
+        .withColumn("retention", F.col("n_active") / F.col("cohort_size"))
+    )
+
+
 def engagement(posts: DataFrame, follows: DataFrame) -> DataFrame:
     """Per author of whole documents: posts, comments, distinct commenters, and the followers' share."""
-    whole = parse_documents(posts.where("uid IS NOT NULL")).where("fault IS NULL")
+    whole = with_body(posts.where("uid IS NOT NULL")).where("body IS NOT NULL")
     per_commenter = (
-        whole.select("pid", "uid", commenters(F.col("doc"))["uid"].alias("commenters"))
+        whole.select("pid", "uid", commenters(F.col("body"))["uid"].alias("commenters"))
         .distinct()
         .selectExpr("uid", "posexplode_outer(commenters) AS (place, commenter)")
         .groupBy("uid", "commenter")
@@ -74,3 +90,19 @@ def engagement(posts: DataFrame, follows: DataFrame) -> DataFrame:
         )
         .withColumn("follower_share", F.try_divide("follower_comments", "n_comments"))
     )
+
+
+def app_usage(documents: DataFrame) -> DataFrame:
+    """Posts, authors and comments per ``kind`` and ``build`` of the app that stored documents name."""
+    body = F.col("body")
+    kind, build = as_text(field(body, "$.app.kind")), as_integer(field(body, "$.app.build"))
+    return (
+        documents.where(body.isNotNull())
+        .groupBy(kind.alias("kind"), build.alias("build"))
+        .agg(
+            F.count("*").alias("n_posts"),
+            F.count_distinct("uid").alias("n_authors"),
+            F.sum(comment_count(body)).alias("n_comments"),
+            F.max("arrived_at").alias("last_seen"),
+        )
+    )

@@ -19,7 +19,7 @@ from kithspark.plans.scratch import materialize
 from kithspark.plans.shipping import ship_with_tasks
 from kithspark.plans.skew import skew_join
 from kithspark.sources.cells import stored_edges
-from kithspark.sources.documents import commenters, parse_documents
+from kithspark.sources.documents import commenters, with_body
 
 ship_with_tasks(__name__)
 
@@ -88,8 +88,8 @@ def purge_posts(posts: DataFrame, accounts: DataFrame) -> Purged:
         return pa.array(map(without_comments, docs.to_pylist(), places.to_pylist()), pa.string())
 
     kept, of_posts = _purge(posts, [F.col("uid")], accounts, "posts")
-    whole = parse_documents(kept).where("fault IS NULL")
-    comments = materialize(whole.select("pid", F.inline(commenters(F.col("doc"))).alias("place", "user_id")))
+    comments = with_body(kept).select("pid", F.inline(commenters(F.col("body"))).alias("place", "user_id"))
+    comments = materialize(comments)
     of_comments = _removals(comments.select("user_id"), accounts, "comments")
     unwanted = skew_join(comments, of_comments, "user_id")
     places = unwanted.groupBy("pid").agg(F.collect_set("place").alias("at"))

@@ -1,76 +1,93 @@
-"""Post documents: JSON text that may be cut short or be no object at all."""
+"""Post documents: JSON text that may be cut short or be no object at all.
+
+A document is parsed once, into a ``body`` of Spark's variant type, and all its fields are read from that by
+path. The readers here take either exported posts or stored ones, which have their body already.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Fields are read as text, which any JSON value can be, so that none can spoil its document.
-_ENVELOPE = "_items array<struct<content: string, image: string, _mark: string>>, _corrupt string"
-_STRICT_JSON = {
-    "columnNameOfCorruptRecord": "_corrupt",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
 
+def with_body(posts: DataFrame) -> DataFrame:
+    """Add the ``body`` of each ``doc``, null unless that is exactly one complete JSON object.
 
-def _text(field: str) -> Column:
-    """A field of the document if it is a JSON string. The few that might not be are parsed again."""
-    value = F.col("_document")[field]
-    is_string = F.schema_of_variant(F.from_json("doc", f"{field} variant")[field]) == "STRING"
-    return F.when(~value.rlike(r"^([-0-9\[{]|(true|false)\z)"), value).when(is_string, value)
+    Spark's parser ignores whatever follows a first value, so the document is parsed as the first of two
+    array items: it is whole only if the second, its own hash, comes out in its place. Of a repeated key the
+    last counts. That takes a session setting, which is left on; without it such a document is an error.
+    """
+    if "body" in posts.columns:
+        return posts
+    posts.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    pair = F.try_parse_json(F.expr("concat('[', doc, ',', xxhash64(doc), ']')"))
+    is_object = F.col("doc").rlike(r"^\s*\{")
+    is_whole = is_object & F.expr("try_variant_get(_pair, '$[1]', 'long') = xxhash64(doc)")
+    # Behind a generator the text is parsed once, however many filters and columns use the result.
+    parsed = posts.withColumn("_pair", F.explode(F.array(pair)))
+    return parsed.withColumn("body", F.when(is_whole, F.expr("variant_get(_pair, '$[0]')"))).drop("_pair")
 
 
-def _comment_items(doc: Column) -> Column:
-    """The items of a whole document's top-level ``comments`` as text; objects alone start with a brace.
+def field(value: Column, path: str) -> Column:
+    """The variant at a path such as ``$.app.kind``; null if there is none."""
+    return F.try_variant_get(value, path, "variant")
 
-    A quote before a brace is never a closing one, so a letter put between them lands inside a string.
-    """
-    marked = F.regexp_replace(doc, r'"(?=\{|\\u007[bB])', '"x')
-    return F.from_json(marked, "comments array<string>")["comments"]
 
+def as_object(value: Column) -> Column:
+    """A variant's fields as a map of variants; null if it is no object."""
+    return value.try_cast("map<string, variant>")
 
-def commenters(doc: Column) -> Column:
-    """For each object among a whole document's ``comments``, its ``place`` there and its ``uid``.
 
-    The ``uid`` is null unless it is a JSON integer within 64 bits.
-    """
+def as_array(value: Column) -> Column:
+    """A variant's items as an array of variants; null if it is no array."""
+    return value.try_cast("array<variant>")
 
-    def parsed(item: Column, place: Column) -> Column:
-        uid = F.from_json(item, "uid bigint")["uid"]
-        return F.when(item.startswith("{"), F.struct(place.alias("place"), uid.alias("uid")))
 
-    return F.coalesce(F.array_compact(F.transform(_comment_items(doc), parsed)), F.array())
+def as_text(value: Column) -> Column:
+    """A variant if it is a JSON string. A plain cast would spell out any other value too."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
-def parse_documents(posts: DataFrame) -> DataFrame:
-    """Add each ``doc``'s ``content``, ``image`` and ``n_comments``, or its ``fault``.
+def as_integer(value: Column) -> Column:
+    """A variant if it is a JSON integer within 64 bits. A plain cast would take ``"7"`` and ``7.5`` too."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long"))
 
-    A document is faulty unless it is exactly one complete JSON object. Spark's parser ignores
-    whatever follows a first value, so the document is parsed as the middle of three array items:
-    it is whole only if both neighbours, which carry its hash, come out in their places.
-    """
-    mark = F.xxhash64("doc").cast("string")
-    neighbour = F.concat(F.lit('{"_mark":"'), mark, F.lit('"}'))
-    items = F.concat_ws(",", neighbour, "doc", neighbour)
-    envelope = F.from_json(F.concat(F.lit('{"_items":['), items, F.lit("]}")), _ENVELOPE, _STRICT_JSON)
-    before, document, after = (F.get("_items", index) for index in range(3))
-    is_whole = F.col("_corrupt").isNull() & (before["_mark"] == mark) & (after["_mark"] == mark)
-    # Behind a generator the text is parsed once, however many filters and columns use the result.
-    parsed = posts.select("*", F.inline(F.array(envelope)))
-    parsed = parsed.withColumn("_document", F.when(is_whole, document))
-    comments = F.when(F.col("_document").isNotNull(), _comment_items(F.col("doc")))
-    return parsed.select(
+
+def scalar_type(value: Column) -> Column:
+    """JSON's name for the type of a variant that is no object or array; ``broken`` for a missing body."""
+    names = F.expr("map('STRING', 'string', 'BOOLEAN', 'boolean', 'VOID', 'null')")
+    name = F.coalesce(F.try_element_at(names, F.schema_of_variant(value)), F.lit("number"))
+    return F.when(value.isNull(), "broken").otherwise(name)
+
+
+def comment_count(body: Column) -> Column:
+    """The length of a document's array of ``comments``; 0 if it has none."""
+    return F.coalesce(F.array_size(as_array(field(body, "$.comments"))), F.lit(0)).cast("long")
+
+
+def commenters(body: Column) -> Column:
+    """For each object among a document's ``comments``, its ``place`` there and any integer ``uid``."""
+
+    def described(item: Column, place: Column) -> Column:
+        uid = as_integer(field(item, "$.uid"))
+        return F.when(as_object(item).isNotNull(), F.struct(place.alias("place"), uid.alias("uid")))
+
+    return F.coalesce(F.array_compact(F.transform(as_array(field(body, "$.comments")), described)), F.array())
+
+
+def parse_documents(posts: DataFrame) -> DataFrame:
+    """Add each document's ``content``, ``image`` and ``n_comments``, or its ``fault`` if it has no body."""
+    body = F.col("body")
+    return with_body(posts).select(
         *posts.columns,
-        _text("content").alias("content"),
-        _text("image").alias("image"),
-        F.coalesce(F.array_size(comments), F.lit(0)).cast("long").alias("n_comments"),
-        F.when(F.col("_document").isNull(), "not_a_json_object").alias("fault"),
+        as_text(field(body, "$.content")).alias("content"),
+        as_text(field(body, "$.image")).alias("image"),
+        comment_count(body).alias("n_comments"),
+        F.when(body.isNull(), "not_a_json_object").alias("fault"),
     )
 
 
 def post_texts(posts: DataFrame, *keep: str) -> DataFrame:
     """One row per post that has a text: ``pid``, ``content`` and the columns to keep."""
-    parsed = parse_documents(posts.select("pid", "doc", *keep))
-    return parsed.where("content IS NOT NULL").select("pid", "content", *keep).distinct()
+    return parse_documents(posts).where("content IS NOT NULL").select("pid", "content", *keep).distinct()
 
 
 def read_post_export(spark: SparkSession, folder: str) -> DataFrame:
