@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithspark.operators.graph.edges import complete_rows
 from kithspark.operators.site import activity, feeds
 from kithspark.operators.site.accounts import profiles
+from kithspark.operators.site.digest import unread_digest
 from kithspark.operators.site.followers import follower_lists
 from kithspark.operators.site.replay import replay_timelines
 from kithspark.operators.site.requests import on_route
@@ -108,6 +109,24 @@ def approx_feed_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.feed_size_quantiles(load(spark, data_dir, "follow_edges"), load(spark, data_dir, "posts"))
 
 
+def unread_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store for each reader how many posts arrived since they last opened their timeline, and the newest."""
+    tables = (load(spark, data_dir, name) for name in ("site_requests", "follow_edges", "posts"))
+    return save_table(unread_digest(*tables), scratch_folder(spark, "digests"))
+
+
+UNREAD_DIGEST_JOB_SQL = f"""
+    WITH {EDGES_SQL},
+    visits AS (
+        SELECT id_param, max(requested_at) AS last_read
+        FROM site_requests WHERE route = 'timeline' GROUP BY ALL
+    )
+    SELECT follower AS reader, last_read, count(DISTINCT pid) AS n_unread, count(DISTINCT uid) AS n_authors,
+           first(pid ORDER BY posted DESC NULLS LAST, pid) AS newest_pid
+    FROM edges JOIN posts ON uid = followee LEFT JOIN visits ON id_param = follower::VARCHAR
+    WHERE last_read IS NULL OR arrived_at > last_read GROUP BY ALL"""
+
+
 def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each author's comments and commenters, and the share of comments that followers wrote."""
     return activity.engagement(load(spark, data_dir, "posts"), load(spark, data_dir, "follow_edges"))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithspark.jobs.edge_lists import count_followers
-from kithspark.operators.graph import components, cores, degrees, reach, triangles
+from kithspark.operators.graph import components, cores, coverage, degrees, reach, sharding, triangles
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries import inputs
 from kithspark.queries.inputs import EDGES_SQL, TEXT_EDGES_SQL
+from kithspark.sinks.table import save_table
 from kithspark.sources.lines import parse_edge_lines, text_edges
 from kithspark.sources.tables import load
 
@@ -197,3 +198,31 @@ def approx_separation_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def follow_cores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every user's core number, which tells the graph's dense heart from loosely followed accounts."""
     return cores.core_numbers(load(spark, data_dir, "follow_edges"))
+
+
+def graph_sharding_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every user's shard among sixteen evenly filled ones, chosen so that few follows cross shards."""
+    shards = sharding.assign_shards(load(spark, data_dir, "follow_edges"))
+    return save_table(shards, scratch_folder(spark, "shards"))
+
+
+def widest_reach_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick twenty accounts to carry an announcement, each adding the most readers not reached yet."""
+    return coverage.widest_reach(load(spark, data_dir, "follow_edges"))
+
+
+WIDEST_REACH_ACCOUNTS_SQL = f"""
+    WITH RECURSIVE {EDGES_SQL},
+    picks AS (
+        SELECT []::BIGINT[] AS ids, 0::BIGINT AS new_reach
+        UNION ALL (
+            SELECT list_append(ids, followee), count(*) FROM picks, edges e
+            WHERE NOT EXISTS (FROM edges r WHERE r.follower = e.follower AND list_contains(ids, r.followee))
+              AND len(ids) < 20
+            GROUP BY ids, followee ORDER BY count(*) DESC, followee LIMIT 1
+        )
+    )
+    SELECT len(ids) AS pos, user_id, followers, new_reach,
+           (sum(new_reach) OVER (ORDER BY pos))::BIGINT AS total_reach,
+           total_reach / (SELECT count(DISTINCT follower) FROM edges) AS reach_share
+    FROM picks JOIN followed ON user_id = ids[-1]"""

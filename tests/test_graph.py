@@ -1,16 +1,18 @@
 """Components, distances and PageRank against searches and linear algebra in memory."""
 
 import random
-from itertools import pairwise
+from collections import Counter
+from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
-from kithspark.operators.graph import components, cores, pagerank, reach
+from kithspark.operators.graph import components, cores, coverage, frontier, pagerank, reach, sharding
 from kithspark.operators.graph.messages import Graph
 from kithspark.queries import graph, ranks
 from kithspark.sinks.table import Table
 from tests import brute_force
-from tests.helpers import bag, edges_of, final_plan, mapping
+from tests.helpers import bag, edges_of, final_plan, mapping, metric
 
 
 def islands(edges) -> list[tuple]:
@@ -88,6 +90,78 @@ def test_strong_components_of_rings_that_lead_into_each_other(spark, monkeypatch
     assert bag(components.strongly_connected_components(edges_of(spark, edges))) == bag(round_trips(edges))
 
 
+@pytest.fixture
+def steps(monkeypatch):
+    """For each step on a frontier, the numbers of rows that it shuffled and wrote."""
+    seen, add = [], frontier.ChangeLog.add
+
+    def noted(log, changes, **totals):
+        saved, found = add(log, changes, **totals)
+        seen.append((metric(changes, "^Exchange", "shuffleRecordsWritten"), found["n_rows"]))
+        return saved, found
+
+    monkeypatch.setattr(frontier.ChangeLog, "add", noted)
+    return seen
+
+
+def assert_few_rows(steps, limit: int) -> None:
+    n_shuffled, n_written = zip(*steps)
+    assert len(steps) >= 3 and max(n_written) <= limit and max(n_shuffled) <= 10 * limit
+
+
+def test_late_steps_of_core_numbers_touch_only_the_frontier(spark, steps):
+    edges = [*(pair for at in range(0, 1000, 4) for pair in combinations(range(at, at + 4), 2)), (0, -1)]
+    edges += pairwise(range(-1, -9, -1))
+    assert bag(cores.core_numbers(edges_of(spark, edges))) == bag(brute_force.cores(edges))
+    assert_few_rows(steps[2:], 5)
+
+
+def test_late_steps_of_strong_components_touch_only_the_frontier(spark, steps):
+    loops = [[0, user, -user, 0] for user in range(1, 300)] + [[0, *range(1000, 1020), 0]]
+    edges = [pair for loop in loops for pair in pairwise(loop)]
+    assert bag(components.strongly_connected_components(edges_of(spark, edges))) == bag(round_trips(edges))
+    assert_few_rows(steps[-8:], 20)
+
+
+def test_late_steps_of_pagerank_touch_only_the_frontier(spark, steps, monkeypatch):
+    monkeypatch.setattr(pagerank, "EXTRAPOLATE_AT", 1)
+    edges = [*pairwise([*range(600), 0]), *pairwise([*range(1000, 1008), 1004]), (1007, 2000), (1005, 2000)]
+    with Graph(edges_of(spark, edges)) as ring_and_tail:
+        found = mapping(pagerank.converge(ring_and_tail, tolerance=0.01))
+    assert found == pytest.approx(brute_force.rank_limits(edges), rel=0.01)
+    assert_few_rows(steps[-8:], 10)
+
+
+@pytest.mark.parametrize("broadcast_users", [100, 0])
+def test_a_change_log_is_folded_as_it_grows_and_read_by_receivers(spark, monkeypatch, broadcast_users):
+    monkeypatch.setattr(frontier, "MAX_PARTS", 2)
+    monkeypatch.setattr(frontier, "BROADCAST_USERS", broadcast_users)
+    log = frontier.ChangeLog(lambda rows: rows.groupBy("user_id").agg(F.sum("n").alias("n")))
+    sizes = [300, 5, 4, 3, 300, 300, 1]
+    for size in sizes:
+        log.add(spark.range(size).selectExpr("id AS user_id", "1L AS n"))
+    assert mapping(log.current()) == {user: sum(user < size for size in sizes) for user in range(300)}
+    read = log.about(spark.range(2).toDF("user_id"), 2).collect()
+    assert sum(row.n for row in read if row.user_id < 2) == 13 and len(read) < 20
+
+
+def test_picks_go_beyond_the_first_candidates(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "CANDIDATES", 2)
+    audiences = {1: range(10), 2: range(9), 3: range(8), 6: [8, 9, 10], 5: [11], 4: [12]}
+    picks = coverage.widest_reach(edges_of(spark, ((a, b) for b, users in audiences.items() for a in users)))
+    assert [(row.user_id, row.new_reach) for row in picks.collect()] == [(1, 10), (4, 1), (5, 1), (6, 1)]
+
+
+def test_shards_are_even_and_cut_far_fewer_follows_than_chance(spark, sample_dir):
+    edges = brute_force.read_edges(sample_dir)
+    rows = sharding.assign_shards(edges_of(spark, edges), n_shards=4, iterations=3).collect()
+    shard = {row.user_id: row.shard for row in rows}
+    assert len(rows) == len(shard) and shard.keys() == set(brute_force.users(edges))
+    assert all(abs(size - len(rows) / 4) <= 0.03 * len(rows) / 4 for size in Counter(shard.values()).values())
+    n_cut = sum(shard[a] != shard[b] for a, b in edges)
+    assert sum(row.n_remote for row in rows) == 2 * n_cut and n_cut < 0.7 * 0.75 * len(edges)
+
+
 def test_hops(spark, data_dir):
     edges = brute_force.read_edges(data_dir, self_follows=False)
     followers = brute_force.neighbours(brute_force.reverse(edges))
