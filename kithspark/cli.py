@@ -14,11 +14,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from kithspark.filesystem import read_note
-from kithspark.jobs import edge_lists, imports, phrases, ranks, site, suggestions, upkeep
+from kithspark.jobs import crawls, edge_lists, imports, lookups, phrases, ranks, site, suggestions, upkeep
+from kithspark.jobs.lookups import RECORD_LOOKUPS, Stores
 from kithspark.operators.graph.pagerank import TOLERANCE
+from kithspark.operators.graph.sharding import N_SHARDS, SLACK, assign_shards
+from kithspark.operators.site.schemas import document_schema
 from kithspark.operators.text import post_search
+from kithspark.operators.text.suggestions import THRESHOLD
 from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import scratch_scope
+from kithspark.plans.small import small_frame
 from kithspark.queries.catalog import all_queries
 from kithspark.session import build_session
 from kithspark.sinks.table import save_table
@@ -64,6 +69,13 @@ def merge_text(spark: SparkSession, input_folder: str, table_folder: str) -> Non
     phrases.PhraseCountStore(spark, table_folder).merge_text(spread(read_lines(spark, input_folder)))
 
 
+def find_recurring(
+    spark: SparkSession, input_folder: str, table_folder: str, threshold: int = THRESHOLD
+) -> None:
+    """Store the phrases, of any length, that recur in a folder of raw text."""
+    phrases.store_recurring_phrases(spread(read_lines(spark, input_folder)), table_folder, threshold)
+
+
 def validate_counts(spark: SparkSession, data_dir: str, output_folder: str, strict: bool = False) -> None:
     """Quarantine the faulty count lines of a data folder and store a report per file."""
     report = phrases.validate_count_lines(load(spark, data_dir, "phrase_count_lines"), output_folder, strict)
@@ -75,6 +87,11 @@ def import_edges(spark: SparkSession, input_folder: str, table_folder: str, stri
     edge_lists.import_edge_lines(read_lines(spark, input_folder), table_folder, strict)
 
 
+def merge_crawl(spark: SparkSession, input_folder: str, table_folder: str, strict: bool = False) -> None:
+    """Add the edge files of a folder to a stored follow graph, each file once."""
+    crawls.CrawledGraph(spark, table_folder).merge(read_lines(spark, input_folder), strict)
+
+
 def import_accounts(spark: SparkSession, data_dir: str, table_folder: str, sources: str = "") -> None:
     """Copy the accounts into a profile table with one row per user and no passwords."""
     source = _sources(spark, sources).get("accounts", Source(table_path(data_dir, "accounts")))
@@ -91,6 +108,13 @@ def import_posts(spark: SparkSession, export_folder: str, table_folder: str) ->
     imports.import_posts(read_post_export(spark, export_folder), table_folder)
 
 
+def parse_posts(spark: SparkSession, data_dir: str, table_folder: str, schema_folder: str = "") -> None:
+    """Add the new posts to a table of parsed documents, and perhaps store a report of their schema."""
+    documents = imports.store_documents(load(spark, data_dir, "posts"), table_folder)
+    if schema_folder:
+        save_table(document_schema(documents), schema_folder)
+
+
 def sync_profiles(spark: SparkSession, data_dir: str, store_folder: str) -> None:
     """Write the accounts' profiles into the profile store and print the number of each action."""
     accounts, cells = load(spark, data_dir, "accounts"), load(spark, data_dir, "profile_cells")
@@ -110,23 +134,58 @@ def refresh_ranks(spark: SparkSession, data_dir: str, table_folder: str) -> None
     job(load(spark, data_dir, "follow_edges"), table_folder)
 
 
+def shard_users(
+    spark: SparkSession, data_dir: str, table_folder: str, n_shards: int = N_SHARDS, slack: float = SLACK
+) -> None:
+    """Assign all users to evenly filled store shards, keeping as many follows as possible within one."""
+    save_table(assign_shards(load(spark, data_dir, "follow_edges"), n_shards, slack), table_folder)
+
+
+def _stores(spark: SparkSession, data_dir: str, sources: str, keyed_folder: str = "") -> Stores:
+    exports = Stores.load(spark, data_dir, _sources(spark, sources))
+    return Stores(exports.read, lookups.open_keyed_stores(spark, keyed_folder)) if keyed_folder else exports
+
+
+def key_stores(spark: SparkSession, data_dir: str, keyed_folder: str, sources: str = "") -> None:
+    """Lay out accounts, follows, profiles and posts by user id, so that lookups read only their part."""
+    lookups.write_keyed_stores(_stores(spark, data_dir, sources), keyed_folder)
+
+
+def look_up(
+    spark: SparkSession, keyed_folder: str, table_folder: str, ids: str = "", request_folder: str = ""
+) -> None:
+    """Fetch all records of some users from keyed stores: ids joined by commas, or those of requests."""
+    asked = small_frame(spark, [(text,) for text in ids.split(",") if text], "id_param string")
+    if request_folder:
+        asked = asked.union(read_files(spark, request_folder, "site_requests").select("id_param"))
+    keyed = lookups.open_keyed_stores(spark, keyed_folder, RECORD_LOOKUPS)
+    lookups.look_up_records(asked, keyed, table_folder)
+
+
 def answer_requests(
-    spark: SparkSession, request_folder: str, data_dir: str, output_folder: str, sources: str = ""
+    spark: SparkSession,
+    request_folder: str,
+    data_dir: str,
+    output_folder: str,
+    sources: str = "",
+    keyed_folder: str = "",
 ) -> None:
-    """Answer a folder of requests from the stores in a data folder and log each outcome."""
+    """Answer a folder of requests from the stores in a data folder, or keyed ones, and log each outcome."""
     requests = read_files(spark, request_folder, "site_requests")
-    site.route_requests(requests, site.Stores.load(spark, data_dir, _sources(spark, sources)), output_folder)
+    site.route_requests(requests, _stores(spark, data_dir, sources, keyed_folder), output_folder)
 
 
-def render_pages(spark: SparkSession, data_dir: str, output_folder: str, sources: str = "") -> None:
+def render_pages(
+    spark: SparkSession, data_dir: str, output_folder: str, sources: str = "", keyed_folder: str = ""
+) -> None:
     """Store the whole response text of every follower, homepage and timeline request."""
-    stores = site.Stores.load(spark, data_dir, _sources(spark, sources))
+    stores = _stores(spark, data_dir, sources, keyed_folder)
     site.render_pages(stores.read("site_requests"), stores, output_folder)
 
 
 def purge_accounts(spark: SparkSession, data_dir: str, output_folder: str, sources: str = "") -> None:
     """Copy the stores without the follows, profiles, posts and comments of closed accounts."""
-    upkeep.purge_closed_accounts(site.Stores.load(spark, data_dir, _sources(spark, sources)), output_folder)
+    upkeep.purge_closed_accounts(_stores(spark, data_dir, sources), output_folder)
 
 
 def store_profile_history(spark: SparkSession, data_dir: str, table_folder: str) -> None:
@@ -134,9 +193,12 @@ def store_profile_history(spark: SparkSession, data_dir: str, table_folder: str)
     upkeep.store_profile_history(load(spark, data_dir, "profile_cells"), table_folder)
 
 
-def index_posts(spark: SparkSession, data_dir: str, index_folder: str) -> None:
-    """Index the words of all posts, for search-posts."""
-    upkeep.index_posts(load(spark, data_dir, "posts"), index_folder)
+def index_posts(spark: SparkSession, data_dir: str, index_folder: str, parsed_folder: str = "") -> None:
+    """Index the words of all posts, for search-posts; with a table of parsed ones, parse only the new."""
+    posts = load(spark, data_dir, "posts")
+    if parsed_folder:
+        posts = imports.store_documents(posts, parsed_folder)
+    upkeep.index_posts(posts, index_folder)
 
 
 def search_posts(spark: SparkSession, input_folder: str, index_folder: str, table_folder: str) -> None:
@@ -170,20 +232,27 @@ COMMANDS: dict[str, Callable] = {
     "merge-text": merge_text,
     "build-completions": suggestions.build_completions,
     "build-next-words": suggestions.build_next_words,
+    "learn-next-words": suggestions.learn_next_words,
+    "find-recurring": find_recurring,
     "build-suggestions": suggestions.build_from_text,
     "purge-suggestions": suggestions.purge_build,
     "count-followers": edge_lists.count_followers,
     "rank-users": ranks.rank_users,
     "settle-ranks": settle_ranks,
     "refresh-ranks": refresh_ranks,
+    "shard-users": shard_users,
+    "key-stores": key_stores,
+    "look-up": look_up,
     "answer-requests": answer_requests,
     "render-pages": render_pages,
     "index-posts": index_posts,
     "search-posts": search_posts,
     "import-edges": import_edges,
+    "merge-crawl": merge_crawl,
     "import-accounts": import_accounts,
     "import-cells": import_cells,
     "import-posts": import_posts,
+    "parse-posts": parse_posts,
     "sync-profiles": sync_profiles,
     "profile-history": store_profile_history,
     "purge-accounts": purge_accounts,

@@ -1,20 +1,20 @@
 """Jobs that answer a batch of the site's requests, all of a route in one plan.
 
 Each route upserts its responses into a table, so running a batch again, or after a stop, leaves
-every answer there once. It returns its answers in tabular form.
+every answer there once. It returns its answers in tabular form. Of the stores, only the rows of the
+users asked for are shuffled, and of keyed stores only those are read.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import cached_property, partial, reduce
-from typing import Self
+from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.operators.graph.edges import PAIR
+from kithspark.jobs.lookups import Stores
 from kithspark.operators.recommend.friends_of_friends import requested_recommendations
 from kithspark.operators.site import responses
-from kithspark.operators.site.accounts import check_logins, profiles, requested_profiles
+from kithspark.operators.site.accounts import check_logins, requested_profiles
 from kithspark.operators.site.feeds import requested_homepages, requested_timelines
 from kithspark.operators.site.followers import requested_followers
 from kithspark.operators.site.requests import (
@@ -25,12 +25,10 @@ from kithspark.operators.site.requests import (
     validate_requests,
 )
 from kithspark.plans.parallel import concurrently
-from kithspark.plans.scratch import materialize, materialize_all
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_REQUESTS, set_aside
 from kithspark.sinks.table import Table
-from kithspark.sources import cells
-from kithspark.sources.tables import Source, load
 
 LOGIN_ANSWERS = "req_id bigint, matched boolean, name string, profile string, response string"
 RESPONSE_PARTS = "id_param string, part bigint, response string"
@@ -43,40 +41,6 @@ PAGE_RESPONSES = "route string, id_param string, n_followers bigint, n_posts big
 REQUEST_LOG = "req_id bigint, route string, status string, n_people bigint, n_posts bigint"
 
 
-class Stores:
-    """What requests are answered from. A table is opened, by ``read(name)``, only if a route needs it."""
-
-    def __init__(self, read: Callable[[str], DataFrame]):
-        self.read = read
-
-    @classmethod
-    def load(cls, spark: SparkSession, data_dir: str, sources: Mapping[str, Source] | None = None) -> Self:
-        """The stores of a data folder, except those for which ``sources`` names another place or format."""
-
-        def read(name: str) -> DataFrame:
-            return sources[name].read(spark, name) if name in (sources or ()) else load(spark, data_dir, name)
-
-        return cls(read)
-
-    @cached_property
-    def stored_edges(self) -> DataFrame:
-        """The wide-column store's current follows."""
-        return cells.stored_edges(self.read("follow_cells")).select(*PAIR)
-
-    @cached_property
-    def stored_profiles(self) -> DataFrame:
-        """The wide-column store's current profiles."""
-        return cells.stored_profiles(self.read("profile_cells"))
-
-    def with_cells_resolved(self) -> Self:
-        """The same stores, the wide-column store's current contents worked out once for all readers."""
-        resolved = type(self)(self.read)
-        resolved.stored_edges, resolved.stored_profiles = materialize_all(
-            self.stored_edges, self.stored_profiles
-        )
-        return resolved
-
-
 def answer_table(spark: SparkSession, folder: str, route: str) -> Table:
     """The table of a route's responses: one per login request, otherwise one per id asked for."""
     if route == "login":
@@ -106,26 +70,26 @@ def _logins(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
 
 
 def _followers(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    ids = asked_ids(requests, "followers")
-    entries = requested_followers(ids, stores.stored_edges, stores.stored_profiles)
+    ids = materialize(asked_ids(requests, "followers"))
+    entries = requested_followers(ids, stores["followers"], stores["profiles"])
     table.upsert(responses.follower_responses(ids, entries))
     return _with_empty_answers(entries, ids)
 
 
 def _homepages(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    ids = asked_ids(requests, "homepage")
-    entries = requested_homepages(ids, stores.read("posts"))
+    ids = materialize(asked_ids(requests, "homepage"))
+    entries = requested_homepages(ids, stores["posts"])
     table.upsert(responses.homepage_responses(ids, entries))
     return _with_empty_answers(entries, ids)
 
 
 def _timelines(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    ids = asked_ids(requests, "timeline")
+    ids = materialize(asked_ids(requests, "timeline"))
     sections = concurrently(
         requests.sparkSession,
-        lambda: materialize(requested_profiles(ids, stores.read("accounts"))),
-        lambda: requested_followers(ids, stores.stored_edges, stores.stored_profiles),
-        lambda: materialize(requested_timelines(ids, stores.stored_edges, stores.read("posts"))),
+        lambda: materialize(requested_profiles(ids, stores["accounts"])),
+        lambda: requested_followers(ids, stores["followers"], stores["profiles"]),
+        lambda: materialize(requested_timelines(ids, stores["followees"], stores["posts"])),
     )
     table.upsert(responses.timeline_responses(*sections))
     profile, followers, posts = sections
@@ -137,7 +101,7 @@ def _timelines(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
 
 
 def _recommendations(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    follows, people = stores.read("follow_edges"), profiles(stores.read("accounts"))
+    follows, people = stores["follows"], stores["accounts"]
     lists = requested_recommendations(asked_ids(requests, "recommendation"), follows, people)
     return table.upsert(lists.withColumn("response", responses.response("recommendation")))
 
@@ -186,7 +150,6 @@ def _answer_routes(
     routes: Sequence[str], requests: DataFrame, stores: Stores, output_folder: str
 ) -> dict[str, DataFrame]:
     """Answer several routes side by side, each into its own subfolder, and quarantine the faulty requests."""
-    stores = stores.with_cells_resolved()
     _, *results = concurrently(
         requests.sparkSession,
         partial(set_aside, rejected_requests(requests), output_folder, BAD_REQUESTS),

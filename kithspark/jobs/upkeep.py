@@ -4,7 +4,7 @@ from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithspark.jobs.site import Stores
+from kithspark.jobs.lookups import Stores
 from kithspark.operators.site import erasure
 from kithspark.operators.site.history import profile_periods
 from kithspark.operators.text.post_search import word_index

@@ -15,6 +15,7 @@ from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.edges import counted_edges
 from kithspark.operators.graph.pagerank import RANK_DECIMALS
 from kithspark.operators.recommend.offers import OFFER, TOP, best_new, followed, only_new, popular_offers
+from kithspark.plans.lookup import Lookup
 from kithspark.plans.ordering import leading_rows, number_rows, top_per_key
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import checkpoint, materialize, measured
@@ -193,14 +194,14 @@ def top_candidates(
     return best_new(paths, first.selectExpr("user_id", "via AS candidate"), "paths", top, hot)
 
 
-def within_two_steps(follows: DataFrame, users: DataFrame) -> DataFrame:
-    """The rows of ``follows`` that the paths of these materialized ``user_id`` values run along.
+def within_two_steps(by_follower: Lookup, users: DataFrame) -> DataFrame:
+    """The follows that the paths of these materialized ``user_id`` values run along.
 
     The ids to keep are written out, so that Spark filters the scan with them wherever they are few.
     """
-    users = users.selectExpr("user_id AS follower")
-    middle = skew_join(follows, users, "follower", "left_semi").select("followee")
-    return skew_join(follows, materialize(users.union(middle).distinct()), "follower", "left_semi")
+    users = users.select("user_id")
+    middle = by_follower.read(users).select("followee")
+    return by_follower.read(materialize(users.union(middle).distinct()))
 
 
 def paths_to(offers: DataFrame, edges: DataFrame) -> DataFrame:
@@ -217,20 +218,18 @@ def with_profiles(best: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def requested_recommendations(
-    ids: DataFrame, follows: DataFrame, profiles: DataFrame, top: int = TOP
+    ids: DataFrame, follows: Lookup, profiles: Lookup, top: int = TOP
 ) -> DataFrame:
     """For each ``id_param``, the ``candidates`` and their profiles (``recommendation``) as arrays.
 
-    ``follows`` are raw rows. Only those within two steps of the users asked for are shuffled.
+    ``follows`` are raw rows by follower. Only those within two steps of the users asked for are shuffled.
     """
     users = materialize(ids.withColumn("user_id", exact_id(F.col("id_param"))))
     edges = materialize(counted_edges(within_two_steps(follows, users)))
-    entry = F.struct("pos", "candidate", F.struct("name", "profile").alias("person"))
-    lists = (
-        with_profiles(top_candidates(edges, top, users), profiles)
-        .groupBy(F.expr("string(user_id) AS id_param"))
-        .agg(F.sort_array(F.collect_list(entry)).alias("best"))
-    )
+    best = top_candidates(edges, top, users)
+    shown = profiles.join(best.selectExpr("string(user_id) AS id_param", "pos", "candidate AS user_id"))
+    entry = F.struct("pos", F.col("user_id").alias("candidate"), F.struct("name", "profile").alias("person"))
+    lists = shown.groupBy("id_param").agg(F.sort_array(F.collect_list(entry)).alias("best"))
     return users.join(lists, "id_param", "left").selectExpr(
         "id_param",
         "nvl(best.candidate, array()) AS candidates",

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.functions.values import exact_id
+from kithspark.plans.lookup import Lookup
 from kithspark.plans.skew import skew_join
 
 # The name and picture shown after a failed login.
@@ -29,10 +31,11 @@ def profiles(accounts: DataFrame) -> DataFrame:
     return profile_snapshot(accounts).select("user_id", "name", "profile")
 
 
-def requested_profiles(asked: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Add the ``name`` and ``profile`` of each row's ``id_param``; null for an unknown user."""
-    known = profiles(accounts).selectExpr("string(user_id) AS id_param", "name", "profile")
-    return skew_join(asked, known, "id_param", "left")
+def requested_profiles(ids: DataFrame, people: Lookup) -> DataFrame:
+    """Add the ``name`` and ``profile`` of each ``id_param`` among the :func:`profiles`; null if unknown."""
+    known = people.read(ids.select(exact_id(F.col("id_param"))))
+    known = known.selectExpr("string(user_id) AS id_param", "name", "profile")
+    return skew_join(ids, known, "id_param", "left")
 
 
 def check_logins(logins: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from kithspark.functions.values import integer_id
 from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.edges import distinct_edges
+from kithspark.plans.lookup import Lookup
 from kithspark.plans.ordering import number_rows, ordered_lists, top_per_key
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
@@ -51,24 +52,26 @@ def timelines(edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH)
 
 
 def requested_timelines(
-    ids: DataFrame, stored_edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH
+    ids: DataFrame, by_follower: Lookup, by_author: Lookup, length: int = TIMELINE_LENGTH
 ) -> DataFrame:
     """The timeline of each ``id_param`` by the wide-column store's follows, with whole documents.
 
     The documents are fetched last, and only for the posts that are shown.
     """
-    edges = skew_join(stored_edges, ids.toDF("follower"), "follower", "left_semi")
-    shown = materialize(timelines(edges.withColumn("followee", integer_id(F.col("followee"))), posts, length))
+    edges = by_follower.read(ids).select("follower", integer_id(F.col("followee")).alias("followee"))
+    edges = materialize(edges)
+    posts = by_author.read(edges.select("followee"))
+    shown = materialize(timelines(edges, posts, length))
     documents = skew_join(posts.select("pid", "doc"), shown.select("pid").distinct(), "pid", "left_semi")
     return skew_join(shown, documents.distinct(), "pid").selectExpr(
         "reader AS id_param", "pos", "pid", "posted", "doc"
     )
 
 
-def requested_homepages(ids: DataFrame, posts: DataFrame) -> DataFrame:
+def requested_homepages(ids: DataFrame, by_author: Lookup) -> DataFrame:
     """All posts of the author that each ``id_param`` names, oldest first, numbered in ``pos``."""
     authors = ids.withColumn("uid", integer_id(F.col("id_param")))
-    own = skew_join(posts, authors, "uid").select("id_param", "pid", "posted", "doc")
+    own = skew_join(by_author.read(authors.select("uid")), authors, "uid").drop("uid")
     return number_rows(own, "id_param", OLDEST_FIRST).select("id_param", "pos", "pid", "posted", "doc")
 
 

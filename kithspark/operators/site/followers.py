@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.edges import PAIR, complete_rows
+from kithspark.plans.lookup import Lookup
 from kithspark.plans.ordering import number_rows
 from kithspark.plans.skew import skew_join
 
@@ -20,9 +21,9 @@ def follower_lists(follows: DataFrame, profiles: DataFrame) -> DataFrame:
     return numbered.select("followee", "pos", "follower", "name", "profile")
 
 
-def requested_followers(ids: DataFrame, stored_edges: DataFrame, stored_profiles: DataFrame) -> DataFrame:
+def requested_followers(ids: DataFrame, by_followee: Lookup, stored_profiles: Lookup) -> DataFrame:
     """The followers of each ``id_param`` in the wide-column store: ``pos``, ``name``, ``profile``."""
-    edges = stored_edges.selectExpr("followee AS id_param", "follower AS row_key")
-    entries = skew_join(skew_join(edges, ids, "id_param", "left_semi"), stored_profiles, "row_key")
+    edges = by_followee.read(ids).selectExpr("followee AS id_param", "follower AS row_key")
+    entries = stored_profiles.join(edges)
     numbered = number_rows(entries.drop("row_key"), "id_param", _by_name())
     return numbered.select("id_param", "pos", "name", "profile")

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithspark.jobs.site import Stores, answer_route, render_pages, route_requests
+from kithspark.jobs.lookups import RECORD_LOOKUPS, Stores, look_up_records, write_keyed_stores
+from kithspark.jobs.site import answer_route, render_pages, route_requests
 from kithspark.operators.site import activity
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.feeds import timeline_sql
@@ -104,6 +105,52 @@ RECOMMENDATION_JOB_SQL = f"""
     FROM asked LEFT JOIN lists USING (id_param)"""
 
 
+def keyed_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store accounts, follows, profiles and posts by user id, and fetch all records of each id asked for."""
+    keyed = write_keyed_stores(Stores.load(spark, data_dir), scratch_folder(spark, "keyed"), RECORD_LOOKUPS)
+    return look_up_records(load(spark, data_dir, "site_requests"), keyed, scratch_folder(spark, "records"))
+
+
+KEYED_LOOKUP_JOB_SQL = f"""
+    WITH asked AS (SELECT DISTINCT id_param FROM site_requests), {PROFILES_SQL}, {STORED_EDGES_SQL},
+    {STORED_PROFILES_SQL},
+    ends AS (
+        SELECT followee AS id_param, 'follower' AS kind, row_key AS record_key, follower AS other_id
+        FROM stored_edges
+        UNION ALL SELECT follower, 'followee', row_key, followee FROM stored_edges
+    )
+    SELECT ends.*, name, profile
+    FROM ends JOIN asked USING (id_param) LEFT JOIN stored_profiles ON row_key = other_id
+    UNION ALL BY NAME
+    SELECT id_param, 'account' AS kind, id_param AS record_key, name, profile
+    FROM asked JOIN profiles ON user_id::VARCHAR = id_param
+    UNION ALL BY NAME
+    SELECT DISTINCT id_param, 'post' AS kind, pid::VARCHAR AS record_key, doc
+    FROM asked JOIN posts ON uid = {_integer_sql("id_param")}"""
+
+
+def _answer_by_key(spark: SparkSession, data_dir: str, route: str, *names: str) -> DataFrame:
+    exports = Stores.load(spark, data_dir)
+    stores = Stores(exports.read, write_keyed_stores(exports, scratch_folder(spark, "keyed"), names))
+    return answer_route(route, exports.read("site_requests"), stores, scratch_folder(spark, route))
+
+
+def keyed_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer timeline requests from stores laid out by user id, joining on their buckets."""
+    return _answer_by_key(spark, data_dir, "timeline", *RECORD_LOOKUPS)
+
+
+KEYED_TIMELINE_JOB_SQL = TIMELINE_JOB_SQL
+
+
+def keyed_recommendation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer recommendation requests from stores laid out by user id, one keyed read per hop."""
+    return _answer_by_key(spark, data_dir, "recommendation", "follows", "accounts")
+
+
+KEYED_RECOMMENDATION_JOB_SQL = RECOMMENDATION_JOB_SQL
+
+
 def request_routing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate a mixed batch of requests, answer each by its route and log the outcomes."""
     requests = load(spark, data_dir, "site_requests")
@@ -160,3 +207,22 @@ VISIT_SESSIONS_SQL = f"""
            last(route ORDER BY requested_at, req_id) AS exit_route,
            bool_or(req_id IN (SELECT req_id FROM logins WHERE matched)) AS signed_in
     FROM numbered GROUP BY id_param, visit_no"""
+
+
+def login_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group users by the week of their first successful login, and count who signs in each later week."""
+    return activity.login_retention(load(spark, data_dir, "site_requests"), load(spark, data_dir, "accounts"))
+
+
+LOGIN_RETENTION_SQL = f"""
+    WITH {LOGINS_SQL},
+    active AS (
+        SELECT DISTINCT id_param, date_trunc('week', requested_at)::DATE AS week FROM logins WHERE matched
+    ),
+    cohorts AS (
+        SELECT id_param, min(week) AS cohort_week, count(*) OVER (PARTITION BY cohort_week) AS cohort_size
+        FROM active GROUP BY id_param
+    )
+    SELECT cohort_week, (week - cohort_week) // 7 AS weeks_later, count(*) AS n_active, cohort_size,
+           n_active / cohort_size AS retention
+    FROM active JOIN cohorts USING (id_param) GROUP BY cohort_week, weeks_later, cohort_size"""

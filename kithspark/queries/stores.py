@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kithspark.jobs import imports, upkeep
+from kithspark.jobs.crawls import CrawledGraph
 from kithspark.jobs.edge_lists import import_edge_lines
-from kithspark.jobs.site import Stores
-from kithspark.operators.site import consistency, history
+from kithspark.jobs.lookups import Stores
+from kithspark.operators.graph.bitmaps import bitmap_degrees
+from kithspark.operators.site import activity, consistency, history, schemas
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.inputs import (
     COMMENTS_SQL,
@@ -33,6 +35,56 @@ EDGE_LIST_IMPORT_SQL = """
     GROUP BY ALL"""
 
 
+def _crawled_graph(spark: SparkSession, data_dir: str) -> CrawledGraph:
+    graph = CrawledGraph(spark, scratch_folder(spark, "crawl"))
+    graph.merge(load(spark, data_dir, "edge_lines"))
+    return graph
+
+
+_CRAWLED_SQL = """
+    crawled AS (
+        SELECT DISTINCT file_name, try_cast(fields[1] AS BIGINT) AS a, try_cast(fields[2] AS BIGINT) AS b
+        FROM (SELECT file_name, string_split(line, chr(9)) AS fields FROM edge_lines)
+        WHERE regexp_full_match(fields[1], '[0-9]{1,18}') AND regexp_full_match(fields[2], '[0-9]{1,18}')
+    ),
+    edges AS (SELECT a, b, min(file_name) AS since FROM crawled GROUP BY ALL),
+    users AS (SELECT id, min(since) AS since FROM edges, unnest([a, b]) AS ends(id) GROUP BY id),
+    friendships AS (
+        SELECT x.a, x.b, greatest(x.since, y.since) AS since
+        FROM edges x JOIN edges y ON x.a = y.b AND x.b = y.a WHERE x.a < x.b
+    )"""
+
+
+def crawl_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the edge files into a stored graph, and report the follows, users and friendships each adds."""
+    return _crawled_graph(spark, data_dir).report()
+
+
+CRAWL_MERGE_JOB_SQL = f"""
+    WITH {_CRAWLED_SQL}
+    SELECT file_name, (SELECT count(*) FROM crawled c WHERE c.file_name = f.file_name) AS file_edges,
+           (SELECT count(*) FROM edges WHERE since = file_name) AS new_edges,
+           (SELECT count(*) FROM users WHERE since = file_name) AS new_users,
+           (SELECT count(*) FROM friendships WHERE since = file_name) AS new_friendships,
+           (SELECT count(*) FROM edges WHERE since <= file_name) AS total_edges,
+           (SELECT count(*) FROM users WHERE since <= file_name) AS total_users,
+           (SELECT count(*) FROM friendships WHERE since <= file_name) AS total_friendships
+    FROM (SELECT DISTINCT file_name FROM edge_lines) f"""
+
+
+def crawl_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every crawled user's followers, followees and friends from the stored graph's bitmaps."""
+    return bitmap_degrees(_crawled_graph(spark, data_dir).bitmaps())
+
+
+CRAWL_DEGREES_SQL = f"""
+    WITH {_CRAWLED_SQL}
+    SELECT id AS user_id, (SELECT count(*) FROM edges WHERE b = id) AS followers,
+           (SELECT count(*) FROM edges WHERE a = id) AS followees,
+           (SELECT count(*) FROM (SELECT unnest([a, b]) AS one FROM friendships) WHERE one = id) AS friends
+    FROM users"""
+
+
 def account_snapshot_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the account table into a profile table with one row per user and no passwords."""
     source = Source(table_path(data_dir, "accounts"))
@@ -67,6 +119,58 @@ POST_DOCUMENT_IMPORT_SQL = f"""
     FROM (SELECT *, try_cast(posted AS TIMESTAMP) AS parsed FROM whole_posts)"""
 
 
+def _stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return imports.store_documents(load(spark, data_dir, "posts"), scratch_folder(spark, "documents"))
+
+
+_BODIES_SQL = """
+    bodies AS (
+        SELECT pid, uid, arrived_at, if(json_type(parsed) = 'OBJECT', parsed, NULL) AS body
+        FROM (SELECT DISTINCT pid, uid, arrived_at, try_cast(doc AS JSON) AS parsed FROM posts)
+    )"""
+
+
+def post_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the post documents parsed, and report every path and type in them: how often and since when."""
+    return schemas.document_schema(_stored_documents(spark, data_dir))
+
+
+POST_SCHEMA_JOB_SQL = f"""
+    WITH RECURSIVE {_BODIES_SQL},
+    nodes AS (
+        SELECT pid, arrived_at, '$' AS path, '' AS place, body AS node FROM bodies
+        UNION ALL
+        SELECT pid, arrived_at, n.path || if(json_type(node) = 'ARRAY', '[]', '.' || e.key),
+               concat(place, ' ', e.id), coalesce(e.value, 'null')
+        FROM nodes n, json_each(node) e WHERE json_type(node) IN ('ARRAY', 'OBJECT')
+        QUALIFY row_number() OVER (PARTITION BY pid, place, e.key ORDER BY e.id DESC) = 1
+    )
+    SELECT path,
+           CASE WHEN node IS NULL THEN 'broken'
+                WHEN json_type(node) = 'VARCHAR' THEN 'string'
+                WHEN json_type(node) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+                ELSE lower(json_type(node)) END AS json_type,
+           count(*) AS n_values, count(DISTINCT pid) AS n_posts,
+           min(arrived_at) AS first_seen, max(arrived_at) AS last_seen
+    FROM nodes GROUP BY ALL"""
+
+
+def app_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count posts, authors and comments per app and build, read by path from the stored documents."""
+    return activity.app_usage(_stored_documents(spark, data_dir))
+
+
+APP_USAGE_SQL = f"""
+    WITH {_BODIES_SQL}
+    SELECT if(json_type(body, '$.app.kind') = 'VARCHAR', body ->> '$.app.kind', NULL) AS kind,
+           try_cast(if(json_type(body, '$.app.build') LIKE '%BIGINT', body ->> '$.app.build', NULL) AS BIGINT)
+               AS build,
+           count(*) AS n_posts, count(DISTINCT uid) AS n_authors,
+           coalesce(sum(json_array_length(body, '$.comments')), 0)::BIGINT AS n_comments,
+           max(arrived_at) AS last_seen
+    FROM bodies WHERE body IS NOT NULL GROUP BY ALL"""
+
+
 def profile_store_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the accounts into the wide-column profile store and report what changed."""
     accounts, cells = load(spark, data_dir, "accounts"), load(spark, data_dir, "profile_cells")

@@ -5,6 +5,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.plans.lookup import Scan
+from kithspark.plans.scratch import materialize
+from kithspark.plans.skew import skew_join
+
 FAMILY = "data"
 # The qualifiers that the site reads, and the columns they become.
 EDGE_CELLS = {"follower": "follower", "followee": "followee"}
@@ -51,3 +55,22 @@ def stored_edges(follow_cells: DataFrame) -> DataFrame:
 def stored_profiles(profile_cells: DataFrame) -> DataFrame:
     """The stored users with a name or a picture: ``row_key``, ``name``, ``profile``."""
     return current_cells(profile_cells, PROFILE_CELLS).where(HAS_PROFILE).drop("written_at")
+
+
+class EdgesByEnd(Scan):
+    """The stored follows (``row_key``, ``follower``, ``followee``), looked up by one of their ends.
+
+    Only the rows of which some version names a wanted id are resolved, with all their versions: a later
+    one may name someone else, or nobody.
+    """
+
+    def __init__(self, follow_cells: DataFrame, end: str):
+        super().__init__(follow_cells, end, lambda cells: stored_edges(cells).drop("written_at"))
+
+    def read(self, keys: DataFrame) -> DataFrame:
+        wanted = self._wanted(keys)
+        ends = self._rows.where((F.col("col_family") == FAMILY) & (F.col("qualifier") == self.key))
+        ends = ends.select("row_key", F.col("cell_value").cast("string").alias(self.key))
+        naming = materialize(skew_join(ends, wanted, self.key, "left_semi").select("row_key"))
+        current = self._finish(skew_join(self._rows, naming.distinct(), "row_key", "left_semi"))
+        return skew_join(current, wanted, self.key, "left_semi")

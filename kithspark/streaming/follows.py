@@ -7,6 +7,7 @@ from kithspark.operators.graph.degrees import out_degrees
 from kithspark.operators.graph.edges import PAIR, complete_rows, distinct_edges
 from kithspark.operators.recommend.friends_of_friends import paths_to, top_candidates, within_two_steps
 from kithspark.operators.recommend.offers import OFFER, TOP, only_new
+from kithspark.plans.lookup import Scan
 from kithspark.plans.ordering import top_per_key
 from kithspark.plans.scratch import materialize, materialize_all
 from kithspark.plans.skew import skew_join
@@ -116,7 +117,7 @@ class Recommendations(StreamJob):
         touched = skew_join(skew_join(upstream, updated, "user_id"), unseen.toDF("via", "candidate"), "via")
         stored, nearby, touched = materialize_all(
             self.result.read(matching=affected),
-            within_two_steps(edges, renewed),
+            within_two_steps(Scan(edges, "follower"), renewed),
             touched.select(*OFFER).distinct(),
         )
         fresh = top_candidates(nearby, users=renewed)

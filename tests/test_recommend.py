@@ -14,6 +14,7 @@ from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.recommend.factors import factor_recommendations
 from kithspark.operators.recommend.similarity import most_similar
 from kithspark.plans import skew
+from kithspark.plans.lookup import Scan
 from kithspark.plans.scratch import materialize
 from kithspark.plans.small import small_frame
 from kithspark.queries import recommendations
@@ -84,7 +85,8 @@ def test_one_request_materializes_only_its_neighbourhood(spark, monkeypatch):
     follows = edges_of(spark, [(1, 2), (1, 2), (2, 3), (3, 4), (0, 1), (5, 2), (1, None)])
     profiles = small_frame(spark, [(3, "Ann", None)], "user_id bigint, name string, profile string")
     ids = small_frame(spark, [("1",), ("x",)], "id_param string")
-    answers = friends_of_friends.requested_recommendations(ids, follows, profiles)
+    lookups = Scan(follows, "follower"), Scan(profiles, "user_id")
+    answers = friends_of_friends.requested_recommendations(ids, *lookups)
     assert mapping(answers.select("id_param", "candidates")) == {"1": [3], "x": []}
     assert seen == [bag([(1, 2, 2), (2, 3, 1)])]
 
