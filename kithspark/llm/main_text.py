@@ -1,180 +1,34 @@
 """Extracting the main text of web pages by their text-to-tag ratios.
 
-The standard library's parser streams a page into lines, one per block of text. Content has much text
-per tag; link text, and text that the markup declares to be no content, counts as none. The ratios
-are smoothed with a Gaussian kernel and split into two clusters. The content region reaches over
-the elements that hold the high cluster, which keeps an article's short paragraphs and headings, and
-back to a headline that stands in an element of its own.
+Content has much text per tag. Each line's ratio is weighted by what the markup hints at, the ratios are
+smoothed with a Gaussian kernel, and a threshold splits them into two clusters. The content region reaches
+over the elements that hold the high cluster, which keeps an article's short paragraphs, links and
+headings, and back to its headline. Within the region, only what the page itself declares to be something
+else is left out, such as a ``nav``, a form or a block named just "ad".
 """
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
-from itertools import compress
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HTML elements by the part that they play here.
-VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-INVISIBLE = frozenset("audio canvas iframe noscript object script style svg template title video".split())
-CONTAINERS = frozenset("article body center div main section td".split())
-HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-FURNITURE_BLOCKS = frozenset("aside dialog footer form header menu nav".split())
-# Unlike a form or an element with a telling name, these never wrap a page's article.
-LANDMARKS = FURNITURE_BLOCKS - {"form"}
-FURNITURE = FURNITURE_BLOCKS | {"button", "select", "textarea"}
-TEXT_BLOCKS = frozenset(
-    "address blockquote br caption dd details dl dt fieldset figcaption figure hr li ol p pre summary "
-    "table th tr ul".split()
-)
-BLOCKS = CONTAINERS | HEADINGS | FURNITURE_BLOCKS | TEXT_BLOCKS
-
-# Words in a class, id or role by which sites mark what surrounds an article.
-FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies copyright discussion footer gdpr header masthead menu "
-    "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar".split()
-)
-# Names that only seem to mark furniture: of a layout ("has-sidebar"), of a topic ("tag-social"), and of
-# the head of the article itself ("post-header").
-_HARMLESS_NAME = re.compile(
-    r"\b(?:has|with|no|tag|category)[-_]\S+|\b(?:article|content|entry|post|story)[-_]*[Hh]eader"
-)
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-MAX_LINK_SHARE = 0.8
-# A headline may stand this many lines before its text, which leaves room for a byline.
-HEADLINE_REACH = 2
-
-
-class Element(NamedTuple):
-    """An open element, with what it and its ancestors say about the text inside.
-
-    ``container`` and ``furniture`` number the nearest elements of those kinds; 0 stands for none.
-    """
-
-    tag: str = ""
-    container: int = 0
-    furniture: int = 0
-    in_main: bool = False
-    in_article: bool = False
-    in_landmark: bool = False
-    in_link: bool = False
-    heading: str = ""
-    invisible: bool = False
-
-
-class Line(NamedTuple):
-    """One block of text. ``n_tags`` are those in it and since the block before."""
-
-    text: str
-    n_tags: int
-    link_share: float
-    element: Element
-
-    @property
-    def n_plain(self) -> float:
-        """The characters outside links."""
-        return len(self.text) * (1 - self.link_share)
+from kithspark.llm.html_lines import HEADINGS, Line, LineParser
 
+# What text counts for if it is in a link, under a name that hints at furniture, in a part of the layout,
+# or outside the narrowest part that the page declares to be its content.
+LINK_WEIGHT = 0.05
+HINTED_WEIGHT = 0.3
+LAYOUT_WEIGHT = 0.2
+UNDECLARED_WEIGHT = 0.00001
 
-class LineParser(HTMLParser):
-    """Collects a page's ``lines``. It keeps no tree, and closes what the page forgot to.
-
-    ``enclosing`` tells for each piece of furniture, by its number, the piece that it lies in.
-    """
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.lines: list[Line] = []
-        self.enclosing = [0]
-        self._open, self._open_tags = [Element()], Counter()
-        self._parts: list[str] = []
-        self._owner: Element | None = None
-        self._n_containers = self._n_tags = self._link_chars = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
-            self._end_line()
-            if tag != "br":
-                self._close("p")
-        if tag == "a" or tag in ("li", "dd", "dt", "td", "tr") and self._open[-1].tag == tag:
-            self._close(tag)
-        self._n_tags += 1
-        if tag not in VOID:
-            self._open.append(self._child(tag, dict(attrs)))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        self._n_tags += 1
-        if tag in BLOCKS:
-            self._end_line()
-        self._close(tag)
-
-    def handle_data(self, data: str) -> None:
-        element = self._open[-1]
-        if not element.invisible:
-            self._parts.append(data)
-            self._link_chars += len(data) * (element.in_link and not element.heading)
-            if self._owner is None and data.strip():
-                self._owner = element
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Take ``<![`` for a comment, as browsers do; the standard parser raises an error at most of them."""
-        return self.parse_bogus_comment(i, report)
-
-    def close(self) -> None:
-        super().close()
-        self._end_line()
-
-    def _child(self, tag: str, attrs: dict[str, str | None]) -> Element:
-        parent = self._open[-1]
-        is_main = tag == "main" or attrs.get("role") == "main"
-        marks = {tag} & FURNITURE
-        if attrs and tag not in ("html", "body"):
-            names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-            words = _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))
-            marks |= FURNITURE_NAMES.intersection(map(str.lower, words))
-        is_declared = parent.in_main or parent.in_article
-        if is_declared:
-            marks.discard("header")
-        furniture = 0 if is_main else parent.furniture
-        if marks and not is_main:
-            self.enclosing.append(furniture)
-            furniture = len(self.enclosing) - 1
-        hidden = "hidden" in attrs or "display:none" in (attrs.get("style") or "").replace(" ", "")
-        opens_container = tag == "article" or is_main or tag in CONTAINERS and not is_declared
-        self._n_containers += opens_container
-        return Element(
-            tag,
-            container=self._n_containers if opens_container else parent.container,
-            furniture=furniture,
-            in_main=parent.in_main or is_main,
-            in_article=parent.in_article or tag == "article",
-            in_landmark=not is_main and (parent.in_landmark or tag in marks and tag in LANDMARKS),
-            in_link=parent.in_link or tag == "a" and "href" in attrs,
-            heading=tag if tag in HEADINGS else parent.heading,
-            invisible=parent.invisible or tag in INVISIBLE or hidden or bool(marks) and tag not in BLOCKS,
-        )
-
-    def _close(self, tag: str) -> None:
-        while self._open_tags[tag]:
-            closed = self._open.pop().tag
-            self._open_tags[closed] -= 1
-            if closed == tag:
-                return
-
-    def _end_line(self) -> None:
-        if self._owner is not None:
-            raw = "".join(self._parts)
-            link_share = self._link_chars / len(raw)
-            self.lines.append(Line(" ".join(raw.split()), self._n_tags, link_share, self._owner))
-            self._n_tags = 0
-        self._parts, self._owner, self._link_chars = [], None, 0
+_SENTENCE_END = re.compile(r"""[.!?…。！？]["'”’»)\]]*(?: |\Z)""")
+_COMMENTS_TITLE = re.compile(
+    r"(?i)(?:\d+ (?:comments?|responses?|repl(?:y|ies))|comments|leave a (?:comment|reply))"
+    r"""(?: (?:on|to) ["“].*| \(\d+\)|:)?"""
+)
 
 
 def smoothed(values: np.ndarray, sigma: float) -> np.ndarray:
@@ -192,60 +46,100 @@ def high_cluster(values: np.ndarray) -> np.ndarray:
     return high
 
 
-def _wrappers(lines: list[Line], enclosing: list[int]) -> list[bool]:
-    """For each piece of furniture, whether it really wraps the article, as a page-wide form does.
+def text_to_tag_ratio(line: Line) -> float:
+    """A line's characters per tag, those in links counting for little."""
+    return (len(line.plain) + LINK_WEIGHT * (len(line.text) - len(line.plain))) / max(line.n_tags, 1)
+
+
+def _is_prose(line: Line) -> bool:
+    is_sentence = len(line.plain) > 60 or _SENTENCE_END.search(line.plain) is not None
+    return is_sentence and line.element.block not in HEADINGS
 
-    A wrapper holds a headline and most of the page's running text, and lies in no real furniture.
+
+def _is_menu_item(line: Line) -> bool:
+    element, has_links = line.element, line.plain != line.text
+    return has_links and element.block != "p" and not element.in_article and not re.search(r"\w", line.plain)
+
+
+def _wrappers(lines: list[Line], enclosing: list[int]) -> set[int]:
+    """The layout elements that wrap the article, as a page-wide form does; 0, the page, is among them.
+
+    They are those around the most text that has a headline, unless an article stands outside them all.
     """
-    n_chars, has_headline = [0.0] * len(enclosing), [False] * len(enclosing)
+    sizes, titled, weights = Counter(), set(), [1.0]
     for line in lines:
-        if not line.element.in_landmark:
-            n_chars[line.element.furniture] += 0 if line.element.heading else line.n_plain
-            has_headline[line.element.furniture] |= line.element.heading == "h1"
-    for piece in range(len(enclosing) - 1, 0, -1):
-        n_chars[enclosing[piece]] += n_chars[piece]
-        has_headline[enclosing[piece]] |= has_headline[piece] and enclosing[piece] > 0
-    # A headline outside all furniture shows that the article is out there too.
-    wraps = [True]
-    for piece in range(1, len(enclosing)):
-        holds_article = has_headline[piece] and not has_headline[0] and 2 * n_chars[piece] > n_chars[0]
-        wraps.append(holds_article and wraps[enclosing[piece]])
-    return wraps
-
-
-def _eligible(lines: list[Line], enclosing: list[int]) -> np.ndarray:
-    """Which lines the markup allows to be content.
-
-    Furniture and link lists are not. Of the rest, the narrowest declared part counts: articles with a
-    headline and running text, else any article or main element, else the page.
-    """
-    wraps, elements = _wrappers(lines, enclosing), [line.element for line in lines]
-    free = np.array([wraps[ln.element.furniture] and ln.link_share <= MAX_LINK_SHARE for ln in lines], bool)
-    stories = {element.container for element in elements if element.in_article and element.heading == "h1"}
-    in_story = free & np.array([element.container in stories for element in elements], bool)
-    if any(not element.heading for element in compress(elements, in_story)):
-        return in_story
-    declared = free & np.array([element.in_main or element.in_article for element in elements], bool)
-    return declared if declared.any() else free
+        element = line.element
+        if not element.layout and element.in_article:
+            return {0}
+        sizes[element.layout] += len(line.plain)
+        if element.block in ("h1", "h2") or element.in_article:
+            titled.add(element.layout)
+    for outer in enclosing[1:]:
+        weights.append(weights[outer] * (LAYOUT_WEIGHT if outer in titled else 1))
+    wrappers = [max(sorted(titled | {0}), key=lambda layout: sizes[layout] * weights[layout])]
+    while wrappers[-1]:
+        wrappers.append(enclosing[wrappers[-1]])
+    return set(wrappers)
+
+
+def _reader_comments(lines: list[Line], is_free: list[bool]) -> range:
+    """The lines from a title such as "3 responses", after running text, to the end of its element."""
+    n_prose = 0
+    for at, line in enumerate(lines):
+        container = line.element.container
+        # Outside a heading, such words after a single paragraph are more likely part of a byline.
+        opens_block = n_prose > 1 and container > lines[at - 1].element.container
+        is_title = opens_block or n_prose > 0 and line.element.block in HEADINGS
+        if is_title and is_free[at] and _COMMENTS_TITLE.fullmatch(line.text):
+            # Elements are numbered as they open, so a line of an earlier one lies outside.
+            outside = (n for n in range(at, len(lines)) if lines[n].element.container < container)
+            return range(at, next(outside, len(lines)))
+        n_prose = 0 if line.element.block == "h1" else n_prose + (is_free[at] and _is_prose(line))
+    return range(0)
+
+
+def markup_weights(lines: list[Line], enclosing: list[int]) -> np.ndarray:
+    """What each line's ratio counts for; 0 for what is declared to be no part of an article."""
+    wrappers = _wrappers([line for line in lines if not line.element.is_foreign], enclosing)
+    with_prose = {0, *(line.element.hinted for line in lines if line.element.hinted and _is_prose(line))}
+    elements = [line.element for line in lines]
+    is_free = [not e.is_foreign and e.layout in wrappers and e.hinted in with_prose for e in elements]
+    weights = np.array([free * (HINTED_WEIGHT if e.hinted else 1.0) for e, free in zip(elements, is_free)])
+    weights[_reader_comments(lines, is_free)] = 0
+
+    # Narrowest is an article with a headline and more, then any article or main element, then the page.
+    stories = {e.container for e in elements if e.in_article and e.block == "h1"}
+    stories &= {e.container for e in elements if e.block not in HEADINGS}
+    depths = np.array([(e.container in stories) + (e.in_main or e.in_article) for e in elements])
+    return weights * np.where(depths < depths[weights > 0].max(initial=0), UNDECLARED_WEIGHT, 1)
+
+
+def _region(lines: list[Line], weights: np.ndarray, dense: np.ndarray) -> list[Line]:
+    """The lines from the first to the last of the dense lines' containers, and from a headline before."""
+    chosen = {line.element.container for line, is_dense in zip(lines, dense) if is_dense}
+    lines = [line for line, weight in zip(lines, weights) if weight]
+    is_content = [line.element.container in chosen and not _is_menu_item(line) for line in lines]
+    inside = np.flatnonzero(is_content).tolist()
+    if not inside:
+        return []
+    first, blocks = inside[0], [line.element.block for line in lines]
+    if blocks[first] not in HEADINGS and "h1" not in blocks[first : inside[-1]]:
+        first = max((at for at in range(first) if blocks[at] == "h1"), default=first)
+    reached = lines[first : inside[-1] + 1]
+    return [line for line in reached if line.element.container in chosen or not _is_menu_item(line)]
 
 
 def extract(html: str, sigma: float = 1.0) -> str:
     """The main text of one page: its blocks in order, with single spaces, one per line."""
-    parser = LineParser()
-    parser.feed(html)
-    parser.close()
-    lines = parser.lines
-    eligible = _eligible(lines, parser.enclosing)
-    if not eligible.any():
+    page = LineParser(html)
+    lines, weights = page.lines, markup_weights(page.lines, page.enclosing)
+    if not weights.any():
         return ""
-    ratios = eligible * [line.n_plain / max(line.n_tags, 1) for line in lines]
-    # Smoothing lowers a lone dense line, but must not lift a sparse one just for being next to content.
-    dense = high_cluster(np.minimum(smoothed(ratios, sigma), 2 * ratios))
-    containers = np.array([line.element.container for line in lines])
-    region = np.flatnonzero(np.isin(containers, containers[dense]))
-    leading = np.flatnonzero(eligible[: region[0] + 1])[-HEADLINE_REACH - 1 :]
-    first = max((at for at in leading if lines[at].element.heading == "h1"), default=region[0])
-    return "\n".join(lines[at].text for at in range(first, region[-1] + 1) if eligible[at])
+    ratios = weights * [text_to_tag_ratio(line) for line in lines]
+    # Smoothing lifts a short sentence next to content, but not a label, nor a line behind further markup.
+    may_rise = (weights == 1) & [line.n_tags <= 2 and _is_prose(line) for line in lines]
+    dense = high_cluster(np.minimum(smoothed(ratios, sigma), np.where(may_rise, np.inf, 2 * ratios)))
+    return "\n".join(line.text for line in _region(lines, weights, dense))
 
 
 def with_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
@@ -253,7 +147,8 @@ def with_main_text(pages: DataFrame, sigma: float = 1.0) -> DataFrame:
 
     Every row is kept, repeated ones too, and so no rows give none. The text is empty for a null or empty
     page and for one with nothing but furniture. Pages are read whole, and broken markup as far as it
-    goes. ``sigma`` is the width of the smoothing, in lines.
+    goes; a reference to no character becomes U+FFFD. Equally dense regions are all kept. ``sigma`` is the
+    width of the smoothing, in lines.
     """
     if sigma <= 0:
         raise ValueError(f"sigma must be positive, not {sigma}")

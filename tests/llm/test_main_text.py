@@ -1,12 +1,16 @@
 """Main-text extraction on made-up pages whose article is known."""
 
 import html
+import math
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from kithspark.llm import main_text
+from kithspark.llm.html_lines import LineParser
 from kithspark.llm.main_text import extract, with_main_text
 from kithspark.plans.small import small_frame
 from tests.helpers import bag
@@ -39,16 +43,87 @@ CHATTER = f"<p>{prose(_chance, 200)}</p>"
         f"<div class='header'><h1>Site</h1><p>All the news</p></div><div>{ARTICLE}</div>",
         f"<div><h1>Site</h1></div><div>{MENU}</div><div>{ARTICLE}</div>",
         f"<div>{ARTICLE}</div><div id='comments'><h1>Comments</h1>{CHATTER * 3}</div>",
+        f"<h1>Site</h1><div class='content-sidebar-wrap'>{ARTICLE}</div>",
+        f"<div>{ARTICLE}</div><div><h3>3 responses</h3><div>{CHATTER}</div>{CHATTER * 2}</div>",
+        f"<main>{ARTICLE}<div><h3>3 responses</h3>{CHATTER * 3}</div></main>",
+        f"<div>{ARTICLE}</div><div><b>3 responses</b>{CHATTER * 3}</div>",
     ],
 )
 def test_the_article_is_found_with_and_without_help_from_the_markup(page):
     assert extract(page) == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<form id='page'>{}</form>",
+        "<div class='layout sidebar-left'>{}</div>",
+        "<article class='post comments-open'>{}</article>",
+        "<div><h1>Site</h1></div><div class='content-sidebar-wrap'>{}</div>",
+    ],
+)
+def test_an_article_with_a_lesser_title_survives_its_wrapper(wrapper):
+    assert extract(wrapper.format(ARTICLE.replace("h1>", "h2>"))) == "\n".join(BLOCKS)
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ("<section id='related-work'><h2>Related</h2><p>Some tried.</section>", ["Related", "Some tried."]),
+        ("<section id='discussion'><p>It works.</section>", ["It works."]),
+        ("<h2 id='social-impact'>Social impact</h2>", ["Social impact"]),
+        ("<p>It closed at <span class='share-price'>41.20</span> today.", ["It closed at 41.20 today."]),
+        ("<p><a href=x>The whole report, with its tables</a>.", ["The whole report, with its tables."]),
+        (f"<div class='share'>Share this:{MENU}</div>", []),
+    ],
+)
+def test_names_and_links_do_not_veto_running_text(tag, part, text):
+    assert extract(f"<{tag}>{ARTICLE}{part}</{tag}>") == "\n".join(BLOCKS + text)
+
+
+def test_a_headline_is_found_however_far_before_its_text():
+    bylines = [f"Credit {n}" for n in range(9)]
+    page = "".join(f"<div>{block}</div>" for block in [HEADLINE, *bylines, MENU, BODY])
+    assert extract(page) == "\n".join([BLOCKS[0], *bylines, *BLOCKS[1:]])
+
+
+@pytest.mark.parametrize(
+    "step, without",
+    [
+        ("text_to_tag_ratio", lambda line: len(line.text)),
+        ("smoothed", lambda values, sigma: values),
+        ("high_cluster", lambda values: values > 0),
+    ],
+)
+def test_each_step_is_needed_where_the_markup_says_nothing(monkeypatch, step, without):
+    article = [BLOCKS[1], "So it ended."]
+    tags = "".join(f"<i>{word}</i> " for word in BLOCKS[1].split())
+    page = "".join(f"<div>{block}</div>" for block in [MENU, *article, tags, "Imprint"])
+    assert extract(page) == "\n".join(article)
+    monkeypatch.setattr(main_text, step, without)
+    assert extract(page) != "\n".join(article)
+
+
+def test_ratios_smoothing_and_clusters_match_plain_arithmetic():
+    page = f"<p>{'a' * 40}</p><div><b>{'b' * 8}</b></div><p><a href=x>{'c' * 80}</a></p>" * 3
+    lines = LineParser(page).lines
+    ratios = [main_text.text_to_tag_ratio(line) for line in lines]
+    assert ratios == [20, 2, 1] * 3
+    bell = {gap: math.exp(-gap * gap / 2) for gap in range(-4, 5)}
+    sums = [sum(ratio * bell.get(n - at, 0) for n, ratio in enumerate(ratios)) for at in range(9)]
+    means = [total / sum(bell.values()) for total in sums]
+    assert main_text.smoothed(np.array(ratios), 1.0) == pytest.approx(means)
+    tails = (sorted(means)[at:] for at in range(9))
+    high = next(tail for tail in tails if tail[0] >= sum(tail) / len(tail) / 2)
+    assert main_text.high_cluster(np.array(means)).tolist() == [mean in high for mean in means]
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
         ("plain \n text", "plain text"),
+        pytest.param(f"<p>a &#{'9' * 5000}; &#{'0' * 5000}98;", "a \ufffd b", id="long references"),
         ("<p>a<b>b</b> &#233;&amp;lt;<br>c<p>d <a href=x>e</a> f", "ab é&lt;\nc\nd e f"),
         ("<p>a<!-- b --><span hidden>c</span><button>d</button><style>p{}</style> e", "a e"),
         (f"<nav>{MENU}</nav><footer>Legal</footer>", ""),
