@@ -17,17 +17,18 @@ from kithspark.llm.words import ALPHANUMERIC, Words, boundaries, chunks, mix, ra
 
 # Lengths, in bytes, of the character n-grams, which include the space on either side of the word.
 GRAM_BYTES = (4, 6, 8)
-# A word or n-gram gets a vector if it is far more common in positive texts, by its log ratio and its
-# G-test, or if it is among the most common ones, which give the network context.
+# A word or n-gram gets a vector of its own if it is far more common in positive texts, by its log ratio
+# and its G-test. Every other one is hashed to one of the shared vectors.
 MIN_LOG_RATIO = 2
 MIN_EVIDENCE = 20
-MAX_TELLING_FEATURES = 50_000
-COMMON_FEATURES = 200
+SHARED_VECTORS = 4096
+# These count for less, and so learn more slowly; with few labels they would learn the texts by heart.
+SHARED_WEIGHT = 0.15
 # Windows per step of the network when scoring: enough to hide the interpreter, few enough for the cache.
 WINDOWS_PER_PASS = 1024
 # Words have many n-grams, so these are listed for fewer bytes at a time than other work is done for.
 FEATURE_CHUNK_BYTES = 1 << 19
-# The bits of a hash by which features without a vector are turned away before they are searched for.
+# The bits of a hash by which features without their own vector are spared the search for one.
 SIEVE_BITS = 20
 
 
@@ -88,7 +89,7 @@ def _feature_uses(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def choose_features(positive: pa.Array, negative: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that get a vector, and how much each speaks for the label."""
+    """The sorted hashes of the features that get their own vector, and how much each speaks for the label."""
     seen, ours = np.zeros(0, np.uint64), np.zeros(0)
     for hashes, counts in _feature_uses(positive):
         seen, places = np.unique(np.append(seen, hashes), return_inverse=True)
@@ -103,10 +104,8 @@ def choose_features(positive: pa.Array, negative: pa.Array) -> tuple[np.ndarray,
     overall = (ours + theirs) / (n_ours + n_theirs)
     log_ratio = np.log(ours / n_ours) - np.log(theirs / n_theirs)
     evidence = 2 * (ours * np.log(ours / n_ours / overall) + theirs * np.log(theirs / n_theirs / overall))
-    telling = np.flatnonzero((log_ratio >= MIN_LOG_RATIO) & (evidence >= MIN_EVIDENCE))
-    telling = telling[np.argsort(-evidence[telling], kind="stable")[:MAX_TELLING_FEATURES]]
-    chosen = np.union1d(telling, np.argsort(-ours, kind="stable")[:COMMON_FEATURES])
-    return seen[chosen], np.where(np.isin(chosen, telling), log_ratio[chosen], 0)
+    telling = (log_ratio >= MIN_LOG_RATIO) & (evidence >= MIN_EVIDENCE)
+    return seen[telling], log_ratio[telling]
 
 
 class Windows:
@@ -126,28 +125,34 @@ class Windows:
         places[places >= np.repeat(words.first[1:], counts)[:, None]] = len(ids)
         self.ids = np.append(ids, np.int32(len(distinct)))[places]
 
-        owners, features, n_words = [np.zeros(0, int)], [np.zeros(0, int)], 0
+        features, shares, counts = [np.zeros(0, np.int32)], [np.zeros(0, np.float32)], []
         for chunk in _small_chunks(distinct):
-            hashes, of_word = _features(chunk)
+            hashes, owners = _features(chunk)
             found, known = _look_up(vocabulary, hashes)
-            owners.append(n_words + of_word[found])
-            features.append(known)
-            n_words += len(chunk)
-        owners = np.concatenate(owners)
-        self._features = np.concatenate(features)[np.argsort(owners, kind="stable")]
-        self._n_features = np.bincount(owners, minlength=n_words + 1)
+            counts.append(np.bincount(owners))
+            rows = (hashes % np.uint64(SHARED_VECTORS)).astype(np.int32) + len(vocabulary)
+            weights = (SHARED_WEIGHT / counts[-1]).astype(np.float32)[owners]
+            rows[found], weights[found] = known, np.bincount(owners[found])[owners[found]] ** -0.5
+            order = np.argsort(owners, kind="stable")
+            features.append(rows[order])
+            shares.append(weights[order])
+        self._features, self._shares = np.concatenate(features), np.concatenate(shares)
+        self._n_features = np.concatenate([*counts, [0]])
         self._first_feature = boundaries(self._n_features)
 
     def features_of(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each known feature of these words: the word's place in ``ids``, the feature, its weight."""
+        """For each feature of these words: the word's place in ``ids``, the feature's row, its weight."""
         counts = self._n_features[ids]
-        places = np.repeat(np.arange(len(ids)), counts)
-        return places, self._features[ranges(self._first_feature[ids], counts)], counts[places] ** -0.5
+        entries = ranges(self._first_feature[ids], counts)
+        return np.repeat(np.arange(len(ids)), counts), self._features[entries], self._shares[entries]
 
     def word_vectors(self, embedding: np.ndarray) -> np.ndarray:
         """The input for every word number."""
-        places, features, weights = self.features_of(np.arange(len(self._n_features)))
-        return _summed(places, embedding[features] * weights[:, None], len(self._n_features))
+        vectors = np.zeros((len(self._n_features), embedding.shape[1]), np.float32)
+        for axis, column in enumerate(np.ascontiguousarray(embedding.T)):
+            weighted = column.take(self._features) * self._shares
+            vectors[:-1, axis] = np.add.reduceat(weighted, self._first_feature[:-2])
+        return vectors
 
 
 def _summed(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
@@ -155,7 +160,7 @@ def _summed(groups: np.ndarray, rows: np.ndarray, n_groups: int) -> np.ndarray:
 
 
 class TextClassifier:
-    """A trained network, and the logistic model that turns its windows' logits into a text's score."""
+    """A trained network, and the logistic model that turns its worst window's logit into a text's score."""
 
     def __init__(self, settings: Settings, vocabulary: np.ndarray, weights: Weights, calibration: np.ndarray):
         self.settings, self.vocabulary = settings, vocabulary
@@ -167,13 +172,12 @@ class TextClassifier:
         return sigmoid(summary @ self.calibration), sigmoid(summary[:, 1])
 
     def _summary(self, windows: Windows) -> np.ndarray:
-        """Per text: 1, the logit of its worst window, and the log of its windows' mean score."""
+        """Per text: 1, and the logit of its worst window, which no amount of harmless text dilutes."""
         vectors = windows.word_vectors(self.weights["embedding"])
         passes = np.split(windows.ids, range(WINDOWS_PER_PASS, len(windows.ids), WINDOWS_PER_PASS))
         logits = np.concatenate([forward(self.weights, vectors.take(ids.T, axis=0)) for ids in passes])
         logits, first = logits.astype(np.float64), windows.first[:-1]
-        mean = np.add.reduceat(sigmoid(logits), first) / np.diff(windows.first)
-        return np.column_stack([np.ones(len(first)), np.maximum.reduceat(logits, first), np.log(mean + 1e-9)])
+        return np.column_stack([np.ones(len(first)), np.maximum.reduceat(logits, first)])
 
     @classmethod
     def fit(cls, texts: pa.Array, labels: np.ndarray, prior: float, settings: Settings) -> Self:
@@ -187,9 +191,9 @@ class TextClassifier:
         vocabulary, evidence = choose_features(texts.filter(labels), texts.filter(~labels))
         weights = initial_weights(settings.n_inputs, settings.n_hidden, random)
         # One axis starts at each feature's evidence, which spares the network a long search for rare words.
-        weights["embedding"] = np.zeros((len(vocabulary), settings.n_inputs), np.float32)
-        weights["embedding"][:, 0] = evidence / 4
-        model = cls(settings, vocabulary, weights, np.array([np.log(prior / (1 - prior)), 0, 0]))
+        weights["embedding"] = np.zeros((len(vocabulary) + SHARED_VECTORS, settings.n_inputs), np.float32)
+        weights["embedding"][: len(vocabulary), 0] = evidence / 4
+        model = cls(settings, vocabulary, weights, np.array([np.log(prior / (1 - prior)), 0]))
         if 0 < labels.sum() < len(labels):
             windows = Windows(texts, vocabulary, settings)
             model._train(windows, labels, random)

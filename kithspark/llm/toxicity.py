@@ -50,9 +50,9 @@ def train_toxicity(
 def with_toxicity(docs: DataFrame, model: TextClassifier) -> DataFrame:
     """Add, or replace, the struct ``toxicity``, from all windows of each whole text and with no shuffle.
 
-    Its ``score`` is the chance that the text would be labelled toxic. ``worst_window`` is the score of
-    its most toxic passage alone, which finds one outburst in a long text. Every row is scored, a null
-    text as an empty one and repeated rows alike; no rows give none.
+    Its ``score`` is the chance that the text would be labelled toxic. It follows from the network's score
+    for the ``worst_window``, so one outburst in a long text counts in full. Every row is scored, a null
+    text as an empty one, and repeated rows and equal texts alike; no rows give none.
     """
 
     @F.arrow_udf("score double, worst_window double")

@@ -1,5 +1,6 @@
 """The recurrent network's gradients, and held-out accuracy. The "insults" are made up for the tests."""
 
+import math
 import random
 
 import numpy as np
@@ -7,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from kithspark.llm import gru
-from kithspark.llm.text_classifier import Settings, TextClassifier, Windows
+from kithspark.llm.text_classifier import SHARED_VECTORS, Settings, TextClassifier, Windows
 from kithspark.llm.toxicity import train_toxicity, with_toxicity
 from kithspark.plans.small import small_frame
 from tests.helpers import mapping
@@ -43,6 +44,32 @@ def test_gradients_match_finite_differences():
             values[at] -= 1e-7
 
 
+def test_the_network_matches_one_that_reads_a_word_at_a_time():
+    chance = np.random.default_rng(1)
+    weights = {name: chance.normal(size=w.shape) for name, w in gru.initial_weights(3, 1, chance).items()}
+    words = chance.normal(size=(6, 3))
+
+    def states(direction: int, inputs):
+        state = 0.0
+        for word in inputs:
+            fresh = weights["input"][direction] @ word + weights["gate_bias"][direction, :, 0]
+            recalled = weights["recurrent"][direction, :, 0] * state
+            update, reset = (1 / (1 + math.exp(-fresh[gate] - recalled[gate])) for gate in (0, 1))
+            state = update * state + (1 - update) * math.tanh(fresh[2] + reset * recalled[2])
+            yield state
+
+    both = np.array([list(states(0, words)), list(states(1, words[::-1]))[::-1]])
+    attention, values = weights["heads"][:, :, 0].T @ both
+    expected = np.exp(attention) @ values / np.exp(attention).sum() + weights["bias"]
+    assert gru.forward(weights, words[:, None]) == pytest.approx(expected)
+
+
+def test_a_word_that_training_never_saw_is_not_read_as_padding():
+    windows = Windows(pa.array(["a zzyzx 🌿"]), np.zeros(0, np.uint64), SMALL)
+    inputs = windows.word_vectors(np.ones((SHARED_VECTORS, 1), np.float32))
+    assert (inputs[:, 0] > 0).tolist() == [True, True, True, False]
+
+
 @pytest.mark.parametrize("n_words", [0, 1, 16, 17, 28, 29, 100])
 def test_windows_cover_every_word(n_words):
     windows = Windows(pa.array([" ".join(map(str, range(n_words)))]), np.zeros(0, np.uint64), SMALL)
@@ -58,7 +85,7 @@ def test_held_out_texts_unseen_spellings_and_a_late_outburst_are_recognized(spar
     model = train_toxicity(docs, labels_of(spark, labels), settings=SMALL)
     found = mapping(with_toxicity(docs, model).select("doc_id", "toxicity"))
     assert np.mean([(found[n].score >= 0.5) == (n % 5 == 0) for n in range(500, 800)]) >= 0.99
-    assert found[800].score > 0.5 and found[801].worst_window > 0.5
+    assert found[800].score > 0.5 and found[801].worst_window > 0.5 and found[801].score > 0.5
     assert found[802] == pytest.approx(found[803]) and found[802].score < 0.5
 
 
