@@ -59,6 +59,18 @@ TEMPLATES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of "
         "the MPL was not distributed with this file, You can obtain one at",
     ),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License, Version 2.0.",
+        "SPDX-License-Identifier: EPL-2.0",
+    ),
+    "SSPL-1.0": (
+        "Licensed under the Server Side Public License, version 1.",
+        "SPDX-License-Identifier: SSPL-1.0",
+    ),
+    "Elastic-2.0": (
+        "Licensed under the Elastic License, Version 2.0.",
+        "SPDX-License-Identifier: Elastic-2.0",
+    ),
     "BSD": (
         "Licensed under the BSD License.",
         "SPDX-License-Identifier: BSD-2-Clause",
@@ -97,6 +109,8 @@ TEMPLATES = {
         "Licensed under CC BY-ND 4.0.",
         "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
     ),
+    "CC-BY-NC-SA-4.0": ("Licensed under CC BY-NC-SA 4.0.",),
+    "CC-BY-NC-ND-4.0": ("Licensed under CC BY-NC-ND 4.0.",),
     "Proprietary": (
         "All rights reserved.",
         "Copyright (c). All rights reserved.",
@@ -104,5 +118,13 @@ TEMPLATES = {
     ),
 }
 
+# Words that name a licence, a variant or a version, or that restrict or deny a grant. A single one of them
+# changes what a notice means, however alike the rest is.
+DECISIVE_WORDS = tuple(
+    """mit apache gnu gpl lgpl agpl lesser affero mozilla mpl eclipse epl server sspl elastic bsd isc
+    unlicense cc0 cc commons sa nc nd sharealike noncommercial noderivatives 1 2 3 4 5 6 7 8 9
+    not no non never neither commercial""".split()
+)
+
 # Open licences often stand beside "All rights reserved", which then does not count.
 FALLBACK = "Proprietary"

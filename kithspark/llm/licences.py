@@ -2,17 +2,19 @@
 
 Every sentence, line and paragraph that has a licensing word, wherever in the file, is a *notice*.
 Notices are compared with templates by the cosine of their sparse TF-IDF vectors over words and pairs of
-words. A file takes the licence of its best notice, or else that of the licence file in the nearest
-directory above it.
+words, among the templates that agree with them in all decisive words. A file takes the licence of its best
+notice, or else that of the licence file in the nearest directory above it. Nothing is guessed: a licence
+that is stated but matches no template is ``Unknown``.
 """
 
 import json
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kithspark.llm.licence_templates import FALLBACK, TEMPLATES
+from kithspark.llm.licence_templates import DECISIVE_WORDS, FALLBACK, TEMPLATES
 from kithspark.llm.storage import settle
 from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.skew import skew_join
@@ -20,6 +22,9 @@ from kithspark.plans.skew import skew_join
 # A notice has one of these, in any case. Every template must have one too.
 CUES = ("licen", "copyright", "rights reserved", "public domain", "permission", "redistribut", "proprietary")
 
+UNKNOWN = "Unknown"
+
+_STATEMENT = r"spdx-license-identifier|licen[sc]ed under|(released|distributed|available) under.{0,80}licen"
 _LICENCE_FILE = r"(?i)(^|/)(un)?(licen[sc]e|copying|copyright)([-_][^/.]*)?(\.(txt|md|rst|lesser))?$"
 # What ends a sentence, a line and a paragraph.
 _PASSAGE_ENDS = (r"\. |\n", r"\n", r"\n[^\p{L}\p{N}\n]*\n")
@@ -30,12 +35,14 @@ def _has_cue(text: str) -> str:
 
 
 def _term_weights(texts: DataFrame, key: str) -> DataFrame:
-    """``term`` and its damped frequency ``tf`` for each key's ``text``, which is in lower case."""
+    """``term``, its damped frequency ``tf`` and the ``decisive`` words of each key's lower-case ``text``."""
     words = F.regexp_extract_all(F.expr("replace(text, 'licence', 'license')"), F.lit(r"[\p{L}\p{N}]+"), 0)
     pairs = "transform(slice(words, 2, size(words)), (word, i) -> concat(words[i], ' ', word))"
     terms = texts.select(key, words.alias("words"))
-    terms = terms.selectExpr(key, f"explode(concat(words, {pairs})) AS term")
-    return terms.groupBy(key, "term").agg(F.expr("1 + ln(count(*)) AS tf"))
+    decisive = f"array_join(array_intersect(array{DECISIVE_WORDS}, words), ' ')"
+    terms = terms.withColumn("decisive", F.expr(decisive))
+    terms = terms.selectExpr(key, "decisive", f"explode(concat(words, {pairs})) AS term")
+    return terms.groupBy(key, "decisive", "term").agg(F.expr("1 + ln(count(*)) AS tf"))
 
 
 def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -51,7 +58,7 @@ def _template_index(spark: SparkSession, templates: Mapping[str, Sequence[str]])
         terms.withColumn("idf", 1 + F.log(len(templates) / n_licences))
         .withColumn("unit", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("template"))))
         .groupBy("term", "idf")
-        .agg(F.collect_list(F.struct("template", "unit")).alias("postings"))
+        .agg(F.collect_list(F.expr("struct(template, unit, decisive AS required)")).alias("postings"))
     )
 
 
@@ -59,16 +66,18 @@ def match_notices(notices: DataFrame, templates: Mapping[str, Sequence[str]] = T
     """The ``licence`` of the nearest template, and its ``cosine``, for each ``notice`` with its ``text``.
 
     A term is weighted by how few licences use it, so a score does not depend on the rest of the corpus.
-    Terms of no template have the least weight and only lower the cosine. A tie goes to the first name.
+    Terms of no template weigh as the rarest do. A tie goes to the first name, and a notice that agrees
+    with no template in the decisive words gives no row.
     """
     # The index is no larger than the templates, so a notice's terms never have to leave its task.
     index = F.broadcast(_template_index(notices.sparkSession, templates))
     terms = _term_weights(partitioned_by(notices, "notice"), "notice").join(index, "term", "left")
-    weight = F.col("tf") * F.coalesce("idf", F.lit(1.0))
+    weight = F.col("tf") * F.coalesce("idf", F.lit(1 + math.log(len(templates))))
     nearest = F.expr("min_by(template.licence, struct(-cosine, template)) AS licence")
     return (
         terms.withColumn("own", weight / F.sqrt(F.sum(weight * weight).over(Window.partitionBy("notice"))))
-        .select("notice", "own", F.inline("postings"))
+        .select("notice", "decisive", "own", F.inline("postings"))
+        .where("decisive = required")
         .groupBy("notice", "template")
         .agg(F.expr("round(sum(own * unit), 6) AS cosine"))
         .groupBy("notice")
@@ -100,8 +109,8 @@ def scan_licences(
     Columns: ``doc_id``, ``path``, ``licence``, ``cosine``, ``evidence_path`` (the file that says so) and
     ``origin``: ``notice``, ``licence_file``, ``inherited``, or ``none`` with the other three null.
 
-    A licence file that matches no template has the licence ``Unknown``, and passes that down instead of
-    a licence from further up. A null text has no notice, and a file with a null path inherits nothing.
+    A licence file or statement that matches no template gives the licence ``Unknown``, which takes the
+    place of any from further up. A null text has no notice, and a file with a null path inherits nothing.
     Repeated rows each get their result, no rows give none, and other columns play no part.
     """
     passages = F.concat(*(F.split("text", end) for end in _PASSAGE_ENDS))
@@ -121,9 +130,11 @@ def scan_licences(
     )
     uses = rows.selectExpr("file", "explode(notices) AS text").withColumn("notice", F.unhex(F.md5("text")))
     matches = match_notices(uses.select("notice", "text").distinct(), templates)
-    stated = skew_join(uses.drop("text"), matches.where(F.col("cosine") >= min_cosine), "notice")
+    uses = uses.withColumn("is_statement", F.col("text").rlike(_STATEMENT)).drop("text")
+    stated = skew_join(uses, matches.where(F.col("cosine") >= min_cosine), "notice", "left")
+    stated = stated.where("is_statement OR licence IS NOT NULL").fillna({"licence": UNKNOWN, "cosine": 0.0})
     stated = settle(_best(stated.selectExpr("file", "struct(licence, cosine, file.path) AS finding"), "file"))
-    unknown = "if(is_licence_file, named_struct('licence', 'Unknown', 'cosine', 0D, 'path', path), NULL)"
+    unknown = f"if(is_licence_file, named_struct('licence', '{UNKNOWN}', 'cosine', 0D, 'path', path), NULL)"
     rows = skew_join(rows.drop("notices"), stated, "file", "left")
     rows = settle(rows.withColumn("finding", F.expr(f"nvl(finding, {unknown})")).drop("file"))
     inherited = _inherited(rows.select("directory"), _best(rows.where("is_licence_file"), "directory"))

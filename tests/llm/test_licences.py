@@ -36,6 +36,10 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
         ("b/long", "word\n" * 50_000 + "LICENSED UNDER CC BY-NC 4.0", "CC-BY-NC-4.0", "b/long", "notice"),
         ("b/essay", f"{PROSE} Released under the MIT licence. {PROSE}", "MIT", "b/essay", "notice"),
         ("b/closed", "All rights reserved.", "Proprietary", "b/closed", "notice"),
+        ("a/denied", "This file is not licensed under the MIT License.", "Unknown", "a/denied", "notice"),
+        ("a/novel", "SPDX-License-Identifier: Madeup-2.0", "Unknown", "a/novel", "notice"),
+        ("a/strict", "Licensed under CC BY-NC-ND 4.0.", "CC-BY-NC-ND-4.0", "a/strict", "notice"),
+        ("a/later", "// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0", "a/later", "notice"),
         ("b/z.c", "z", None, None, "none"),
         (None, "z", None, None, "none"),
         (None, MIT, "MIT", None, "notice"),
@@ -46,6 +50,15 @@ def test_own_notices_come_first_and_then_the_nearest_licence_file(spark):
     assert bag(found) == bag((path, *rest) for path, _, *rest in tree)
 
 
+def test_a_licence_without_templates_is_not_taken_for_its_nearest_neighbour(spark):
+    held_out = "SSPL-1.0 Elastic-2.0 EPL-2.0 AGPL-3.0 GPL-2.0 CC-BY-NC-4.0 CC-BY-NC-ND-4.0".split()
+    rows = [(1, f"a/{name}", text) for name in held_out for text in TEMPLATES[name][:2]]
+    files = small_frame(spark, [*rows, (0, "a/LICENSE", MIT)], FILES)
+    known = {name: texts for name, texts in TEMPLATES.items() if name not in held_out}
+    found = scan_licences(files, templates=known).select("licence")
+    assert bag(found) == {("MIT",): 1, ("Unknown",): len(rows)}
+
+
 def test_no_files_have_no_licences(spark):
     assert scan_licences(small_frame(spark, [], FILES)).collect() == []
 
@@ -58,8 +71,9 @@ def test_cosines_are_those_of_dense_vectors(spark):
     users = Counter(term for texts in TEMPLATES.values() for term in set().union(*map(terms, texts)))
 
     def unit(text: str) -> Counter:
+        rarest = 1 + math.log(len(TEMPLATES))
         idf = {term: 1 + math.log(len(TEMPLATES) / n) for term, n in users.items()}
-        weights = {term: (1 + math.log(n)) * idf.get(term, 1) for term, n in terms(text).items()}
+        weights = {term: (1 + math.log(n)) * idf.get(term, rarest) for term, n in terms(text).items()}
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
     templates = [(name, text.lower()) for name, texts in TEMPLATES.items() for text in texts]
