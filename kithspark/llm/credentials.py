@@ -3,7 +3,8 @@
 Patterns find *strong* spans, which are always reported, and *weak* candidates: a name that may be an
 account, a random-looking string, an address. Each is harmless alone. An interval join reports a weak
 candidate only if a complementary part stands near it in the same scope: an identifier or endpoint for
-a secret, a secret for the other two. A scope ends at a blank line or a ``[section]`` heading.
+a secret, a secret for the other two. A scope ends at a blank line or a ``[section]`` heading. A
+random-looking stretch of a URL is an id that the address would otherwise complete, and is no candidate.
 
 Positions are code points, ends exclusive. A null text is empty. Every row gets a result, also one that
 repeats or has no id, from its whole text and whatever other columns it has. No rows give no rows.
@@ -69,6 +70,7 @@ KINDS = STRONG + WEAK
 MIN_ENTROPY = 4.2
 
 _SCOPE_END = re.compile(r"\n[ \t\r]*(?=\n|\[[^\]\n]{1,80}\][ \t\r]*\n)")
+_URL = re.compile(r"""://[^\x00-\x20"'<>,;]+""")
 _PART = pa.struct({"start": pa.int64(), "kind": pa.int32(), "end": pa.int64(), "scope": pa.int64()})
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint>>"
 
@@ -89,7 +91,8 @@ def find_parts(text: str, kinds: list[int]) -> list[tuple[int, int, int, int]]:
     taken, parts = bytearray(len(text)), []
     for number in kinds:
         kind = KINDS[number]
-        for match in re.finditer(kind.pattern, text, re.ASCII):
+        searched = _URL.sub(lambda url: " " * len(url[0]), text) if kind.is_random else text
+        for match in re.finditer(kind.pattern, searched, re.ASCII):
             start, end = match.span(match.re.groups)
             if end - start < kind.min_length or kind.is_random and not looks_random(text[start:end]):
                 continue

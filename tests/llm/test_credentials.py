@@ -30,6 +30,8 @@ def test_weak_candidates_are_reported_only_beside_their_complement(spark):
         "user=ann host=db.example https://example.org": [],
         "user=ann pwd=a!b? host=db.example": ["account", "passphrase", "host"],
         "postgres://ann:a!b@db.example:5432/x": ["url_user", "url_password", "url_host"],
+        f"https://videos.example/d/{OPAQUE}/edit": [],
+        f"https://api.example/v1 {OPAQUE}": ["url_host", "opaque"],
     }
     assert [[span[0] for span in spans] for spans in scanned(spark, cases)] == list(cases.values())
 
@@ -52,7 +54,7 @@ def test_spans_match_the_plain_patterns_and_comparing_all_parts(spark):
 
 
 def test_redaction_changes_only_the_secrets_and_leaves_nothing_to_find(spark):
-    clean = [(1, None), (2, ""), (3, "user=ann")]
+    clean = [(1, None), (2, ""), (3, "user=ann"), (5, f"https://videos.example/d/{OPAQUE}/edit")]
     secret, hidden = f'é token = "{HEX}" {ACCESS}', 'é token = "[REDACTED]" [REDACTED]'
     redacted = redact_secrets(documents(spark, [*clean, (4, secret), (4, secret), (None, secret)]))
     assert bag(redacted) == bag(documents(spark, [*clean, (4, hidden), (4, hidden), (None, hidden)]))
