@@ -20,9 +20,9 @@ from kithspark.plans.skew import skew_join
 # Points are summed in thin shells of distance instead of being sorted. The shell in which the
 # nearest half ends counts in part.
 SHELLS_PER_LOG_UNIT = 32
-# The steps end when no group's standard deviations shrink by more than this share on average.
+# The steps end when no group's standard deviations shrink by more than this share on average below
+# their least so far. As they have a floor, that always happens.
 TOLERANCE = 0.005
-MAX_STEPS = 25
 
 
 def chi_square_cdf(x: float, degrees: int) -> float:
@@ -110,7 +110,7 @@ def _concentrate(points: DataFrame, estimates: DataFrame, floors: Sequence[float
         "start",
         f"{_array(f'm{i}' for i in range(d))} AS centre",
         "transform(swept.m, v -> -v) AS precision",
-        "swept.log_det",
+        "least(log_det, swept.log_det) AS log_det",
         f"(log_det - swept.log_det) / {2 * d} AS shrinkage",
     )
 
@@ -122,7 +122,7 @@ def robust_estimates(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     covariance regular where most points agree on an axis. ``points`` is read once per step.
     """
     estimates = settle(_starts(points, floors))
-    for _ in range(MAX_STEPS):
+    while True:
         step = _concentrate(points, estimates.drop("shrinkage"), floors)
         estimates, found = measured(settle, step, moving=F.count_if(F.col("shrinkage") > TOLERANCE))
         if not found["moving"]:

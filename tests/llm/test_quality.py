@@ -1,6 +1,7 @@
 """The text statistics against plain Python, and the robust estimates on planted outliers."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -53,6 +54,14 @@ def test_estimates_ignore_a_tight_cluster_of_four_in_ten_points(spark):
     assert robust.centre == pytest.approx([1, 2, 3], abs=0.25)
 
 
+def test_the_estimate_is_that_of_the_half_with_the_least_determinant(spark):
+    chance = np.random.default_rng(2)
+    points = np.concatenate([chance.normal(0, 1, (7, 2)), chance.normal(25, 20, (5, 2))])
+    best = min(combinations(points, 7), key=lambda half: np.linalg.det(np.cov(np.transpose(half))))
+    rows = small_frame(spark, [(0, x) for x in points.tolist()], "group int, x array<double>")
+    assert mcd.robust_estimates(rows, [0.01] * 2).first().centre == pytest.approx(np.mean(best, axis=0))
+
+
 def test_chi_square_quantiles_match_the_published_tables():
     assert mcd.chi_square_quantile(0.975, 7) == pytest.approx(16.013, abs=1e-3)
     assert mcd.chi_square_quantile(0.5, 2) == pytest.approx(1.386, abs=1e-3)
