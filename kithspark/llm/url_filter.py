@@ -12,11 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.llm.bloom import build_cascade
+from kithspark.llm.storage import settle
+from kithspark.plans.scratch import measured
 from kithspark.plans.skew import skew_join
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-# The most labels that a domain name can have.
-MAX_LABELS = 127
 
 
 def _ascii_lower(text: Column) -> Column:
@@ -57,8 +57,9 @@ def _listed(domains: DataFrame, block_list: DataFrame) -> DataFrame:
     """Each distinct ``key`` with ``is_listed``: whether it or a domain above it is on the list."""
     entries = block_list.select(_domain(_ascii_lower(F.trim("domain"))).alias("above"))
     entries = entries.where("above != ''").distinct().withColumn("found", F.lit(True))
+    entries, most = measured(settle, entries, dots=F.expr("nvl(max(regexp_count(above, '[.]')), 0)"))
     above = domains.distinct().selectExpr(
-        "key", f"explode(sequence(1, least(regexp_count(key, '[.]') + 1, {MAX_LABELS}))) AS n_labels"
+        "key", f"explode(sequence(1, least(regexp_count(key, '[.]'), {most['dots']}) + 1)) AS n_labels"
     )
     above = above.selectExpr("key", "substring_index(key, '.', -n_labels) AS above")
     matched = skew_join(above, entries, "above", "left")

@@ -21,6 +21,7 @@ CASES = [
     ("http://bad.example/okay", "bad.example", "/okay", "bad.example/ok", "allow"),
     ("http://notbad.example/\n", "notbad.example", "/\n", None, "allow"),
     ("://" + "É." * 5000 + "bad.example", "É." * 5000 + "bad.example", "", None, "block"),
+    ("://" + "x." * 200 + "test", "x." * 200 + "test", "", None, "block"),
     ("bad.example/x", "", "", None, "allow"),
     ("", "", "", None, "allow"),
     (None, "", "", None, "allow"),
@@ -34,7 +35,7 @@ def block_list(spark, *domains):
 @pytest.mark.parametrize("max_bytes", [1000, 0])
 def test_rules_come_before_the_list_with_or_without_a_cascade(spark, max_bytes):
     pages = small_frame(spark, [(case[0], "mine", 1) for case in CASES], "url string, key string, host int")
-    listed = block_list(spark, " BAD.example", "bad.example", "listed.org", "", None)
+    listed = block_list(spark, " BAD.example", "bad.example", "listed.org", "x." * 150 + "test", "", None)
     judged = judge_urls(pages, listed, RULES, max_bytes)
     found = judged.select("key", "url", "host", "path", "rule", "verdict")
     assert bag(found) == bag(("mine", *case) for case in CASES)
