@@ -6,17 +6,19 @@ from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
 from pathlib import Path
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from kithspark.llm.words import VERBATIM, Words, chunks, ranges
 
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
 ID_TYPE = np.dtype("<u4")
 ID_BYTES = ID_TYPE.itemsize
 MAX_CACHED_WORDS = 1_500_000
@@ -33,11 +35,11 @@ _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 _STEM_AND_MARK = f"^[{_LETTERS}]+[{CLOSING_MARKS}]?$"
 
 
-def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+def _ids(tokenizer: "Tokenizer", text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+def _encode_words(tokenizer: "Tokenizer", words: pa.Array) -> pa.Array:
     marker, listed, encoded = _ids(tokenizer, MARKER), np.array(words).tolist(), []
     for at in range(0, len(listed), WORDS_PER_CALL):
         some = listed[at : at + WORDS_PER_CALL]
@@ -105,6 +107,10 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # Only packing needs this package, so the other operators work without it.
+        from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
+
         # Spark runs a task on every core already.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
