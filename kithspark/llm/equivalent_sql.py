@@ -9,7 +9,7 @@ _ALPHANUMERIC = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 def _words(table: str, text: str, pattern: str) -> str:
     words = f"coalesce(regexp_extract_all({text}, '{pattern}'), [])"
-    return f"SELECT * EXCLUDE (text), {words} AS words FROM {table}"
+    return f"SELECT COLUMNS('^(doc|item)_id$'), {words} AS words FROM {table}"
 
 
 def _windows(rows: str, length: str) -> str:
@@ -83,7 +83,8 @@ FILTER_INTERACTIONS_SQL = f"""
                    if(regexp_matches(text, '[#$%&*|]'), 'D', NULL),
                    if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', NULL)
                ], lambda name: name IS NOT NULL) AS failed
-        FROM (SELECT doc_id, lang, coalesce(text, '') AS text FROM documents) LEFT JOIN labels USING (doc_id)
+        FROM (SELECT doc_id, lang, coalesce(text, '') AS text FROM documents)
+        LEFT JOIN (SELECT doc_id, quality, toxic FROM labels) USING (doc_id)
     ),
     fates AS (
         SELECT part, quality, toxic, failed, filter_order, step::INT AS step, filter_order[step] AS "filter",

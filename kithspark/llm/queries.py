@@ -14,6 +14,7 @@ from kithspark.llm.credentials import STRONG, find_secrets
 from kithspark.llm.decontamination import benchmark_overlap
 from kithspark.llm.filter_audit import audit_filters
 from kithspark.llm.jaccard import JaccardJoin
+from kithspark.llm.licences import scan_licences
 from kithspark.llm.main_text import with_main_text
 from kithspark.llm.packing import pack
 from kithspark.llm.quality import judge_quality
@@ -22,11 +23,19 @@ from kithspark.llm.substrings import repeated_passages
 from kithspark.llm.text_tries import later_copies
 from kithspark.llm.tokens import token_pieces
 from kithspark.llm.toxicity import train_toxicity, with_toxicity
+from kithspark.llm.url_filter import judge_urls
 from kithspark.plans.scratch import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 4096
+URL_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
 
 _HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
@@ -71,7 +80,7 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every run of 20 words that stood somewhere before, and digest the words that are left."""
     rows = repeated_passages(read_table(spark, data_dir, "documents"), window=20)
-    single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    single_spaced = F.trim(F.regexp_replace(F.expr("nvl(text, '')"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return rows.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
 
 
@@ -107,6 +116,17 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def file_licences(files: DataFrame) -> DataFrame:
+    """Give every file of a tree, but for its licence files, its own licence or the nearest one above it."""
+    return scan_licences(files).where("origin != 'licence_file'")
+
+
+def page_verdicts(pages: DataFrame, block_list: DataFrame) -> DataFrame:
+    """Allow or block every page by the longest rule that fits its URL, or else by the block list."""
+    judged = judge_urls(pages.select("page_id", "url"), block_list, URL_RULES)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "is_listed")
+
+
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List where each document holds secrets, and digest the findings that need no second part."""
 

@@ -8,23 +8,41 @@ import zlib
 from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from kithspark.llm import equivalent_sql, queries
+from kithspark.llm import equivalent_sql, queries, url_filter
 from kithspark.llm.storage import read_table, settle
 from kithspark.sources.tables import table_path
 from tests.brute_force import read_rows
 from tests.compare import assert_matches_sql
 from tests.helpers import bag
 from tests.llm import brute_force
+from tests.llm.corpora import CLASHING, odd_texts
 
 
 @pytest.fixture(scope="module")
-def texts(sample_dir):
-    return read_rows(sample_dir, "documents", "doc_id", "text")
+def odd_corpus(tmp_path_factory):
+    """A data folder with null, empty, long and equal texts, nulls elsewhere and clashing columns."""
+    folder, rows = str(tmp_path_factory.mktemp("odd_corpus")), dict(odd_texts())
+    ids, texts = list(rows), list(rows.values())
+
+    def cycling(*values) -> list:
+        return [values[n % len(values)] for n in range(len(ids))]
+
+    tables = {
+        "documents": {"doc_id": ids, "text": texts, "lang": cycling("en", None), "source": cycling(None, "")},
+        "labels": {"doc_id": ids, "quality": cycling(1, 0, None, 1), "toxic": cycling(0, 1, None, 0, 0)},
+        "pages": {"page_id": ids, "url": cycling("http://a.test/", None, ""), "html": texts},
+        "benchmark": {"item_id": [1, 2, 3, 4], "text": [None, "", "one two", texts[20]]},
+    }
+    for name, columns in tables.items():
+        first = next(iter(columns.values()))
+        pq.write_table(pa.table(columns | dict.fromkeys(CLASHING, first)), table_path(folder, name))
+    return folder
 
 
 def digest(separator: str, items) -> str:
@@ -33,7 +51,7 @@ def digest(separator: str, items) -> str:
 
 def expected_pieces(rows) -> list[tuple]:
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
-    encoded = [(n, [*tokenizer.encode(text, add_special_tokens=False).ids, 2]) for n, text in rows]
+    encoded = [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows]
     return [
         (n, at, len(ids[at : at + 4096]), zlib.crc32(np.array(ids[at : at + 4096], "<u4")), len(ids))
         for n, ids in encoded
@@ -83,13 +101,43 @@ def test_benchmark_contamination(spark, sample_dir):
     assert_matches_sql(found, equivalent_sql.BENCHMARK_CONTAMINATION_SQL, sample_dir)
 
 
-def test_secret_findings(spark, sample_dir, texts):
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
+def test_secret_findings(spark, request, tables):
     def row(doc_id: int, text: str) -> tuple:
         spans = brute_force.strong_secrets(text)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return doc_id, *counts, digest(",", (":".join(map(str, span)) for span in spans))
 
-    assert bag(queries.secret_findings(spark, sample_dir).drop("spans")) == bag(row(*doc) for doc in texts)
+    data_dir = request.getfixturevalue(tables)
+    texts = read_rows(data_dir, "documents", "doc_id", "text")
+    assert bag(queries.secret_findings(spark, data_dir).drop("spans")) == bag(row(*doc) for doc in texts)
+
+
+def test_page_verdicts_are_exact_where_the_list_needs_several_levels(spark, monkeypatch):
+    built, build = [], url_filter.build_cascade
+    monkeypatch.setattr(url_filter, "build_cascade", lambda *given: built.append(build(*given)) or built[0])
+    pages = spark.range(60_000).selectExpr("id AS page_id", "concat('http://www.s', id, '.com/en/') AS url")
+    listed = spark.range(0, 90_000, 3).selectExpr("concat('s', id, '.com') AS domain")
+    verdicts = queries.page_verdicts(pages, listed)
+    assert len(built[0].levels) > 2
+    assert verdicts.where("(verdict = 'block') = (page_id % 3 = 0)").count() == 60_000
+
+
+@pytest.mark.parametrize("name", [name[:-4].lower() for name in vars(equivalent_sql) if name[-4:] == "_SQL"])
+def test_report_matches_its_sql_on_odd_rows(spark, odd_corpus, name):
+    sql = getattr(equivalent_sql, f"{name.upper()}_SQL")
+    assert_matches_sql(getattr(queries, name)(spark, odd_corpus), sql, odd_corpus)
+
+
+def test_the_pipeline_packs_each_text_that_it_keeps_once_from_odd_and_repeated_rows(spark, odd_corpus):
+    docs = read_table(spark, odd_corpus, "documents")
+    texts, docs = dict(docs.select("doc_id", "text").collect()), docs.union(docs)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = settle(stage(spark, docs, odd_corpus))
+    kept = {row.doc_id: texts[row.doc_id] for row in docs.collect()}
+    assert len(set(kept.values())) == len(kept) > 20
+    assert min(len(text.split()) for text in kept.values()) >= 20
+    assert bag(docs.drop("sequence_id", "offset")) == bag(expected_pieces(kept.items()))
 
 
 @pytest.mark.parametrize("name", ["filter_interactions", "archived_pages", "top_collocations"])
