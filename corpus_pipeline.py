@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
 last return documents with the columns that they were given. Null, empty and very short texts go at
-the first stage, repeated rows at the second; no documents give no sequences.
+the first stage, repeated rows at the second, where the smallest id of each group stays. Long texts are
+read whole and packed in several pieces, other columns do no harm, and no documents give no sequences.
 """
 
 from pyspark.sql import DataFrame, SparkSession
