@@ -26,9 +26,11 @@ BREAK = 0x0A
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 _ALPHABET = bytes.maketrans(PIECE_ENDS + b"\t", b"\n" * len(PIECE_ENDS) + b" ").lower()
 
-# So much text is sorted in memory into one run, and so many of the runs' entries are merged at a time.
-RUN_BYTES = 4 << 20
-MERGE_ENTRIES = 500_000
+# So much text is sorted in memory into one run, and so much of the runs is taken into a merge at a time.
+RUN_BYTES = 1 << 20
+MERGE_BYTES = 3 << 20
+# Pages are so small that one of every run makes about this many entries.
+HELD_ENTRIES = 300_000
 # The size of a range, and the most ranges that size alone may ask for. This bounds the sample and the bounds.
 TEXT_BYTES_PER_RANGE = 16 << 20
 PHRASES_PER_RANGE = 1_000_000
@@ -36,7 +38,7 @@ MAX_RANGES = 20_000
 SAMPLES_PER_RANGE = 20
 SAMPLE_BYTES = 80
 
-_PAGES = "range int, first binary, keys binary, counts binary"
+_PAGES = "range int, first binary, text binary, counts binary"
 
 
 def _range_count(rows: DataFrame, wanted: int) -> int:
@@ -106,7 +108,7 @@ def _pages(run: pa.Array, counts: np.ndarray, bounds: np.ndarray, page_entries:
     data, key_edges = _flat(run)
     columns = {
         "first": run.take(edges[:-1]),
-        "keys": _slices(data, key_edges[edges]),
+        "text": _slices(data, key_edges[edges]),
         "counts": _slices(counts.astype(np.uint32).view(np.uint8), 4 * edges),
     }
     ranges = np.searchsorted(cuts, edges[:-1], side="right").astype(np.int32)
@@ -116,22 +118,18 @@ def _pages(run: pa.Array, counts: np.ndarray, bounds: np.ndarray, page_entries:
 def _merged(pages: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """Merge pages that come in the order of their first keys into consecutive stretches of one stream.
 
-    What lies before the latest page's first key is final. At most one page per run has to be held back.
+    No later page has a key before the latest page's first, so at most one page per run is held back.
     """
-    keys, counts, n_new = [], [], 0
-    for batch in filter(len, pages):
-        data, _ = _flat(batch["keys"])
-        keys.append(_slices(data, np.append(0, np.flatnonzero(data == BREAK) + 1)))
-        counts.append(_flat(batch["counts"])[0].view(np.uint32).astype(np.int64))
-        n_new += len(keys[-1])
-        if n_new >= MERGE_ENTRIES:
-            ordered, sums = _sorted_and_summed(pa.concat_arrays(keys), np.concatenate(counts))
-            n_final = pc.less(ordered, batch["first"][-1].cast(pa.large_binary())).true_count
-            if n_final:
-                yield ordered[:n_final], sums[:n_final]
-            keys, counts, n_new = [ordered[n_final:]], [sums[n_final:]], 0
-    if keys:
-        yield _sorted_and_summed(pa.concat_arrays(keys), np.concatenate(counts))
+    keys, counts = pa.array([], pa.large_binary()), np.zeros(0, np.int64)
+    for chunk in chunks(pages, MERGE_BYTES):
+        data, _ = _flat(chunk["text"])
+        keys = pa.concat_arrays([keys, _slices(data, np.append(0, np.flatnonzero(data == BREAK) + 1))])
+        counts = np.append(counts, _flat(chunk["counts"])[0].view(np.uint32))
+        is_final = pc.less_equal(keys, chunk["first"][-1].cast(pa.large_binary())).to_numpy(False)
+        yield _sorted_and_summed(keys.filter(is_final), counts[is_final])
+        keys, counts = keys.filter(~is_final), counts[~is_final]
+    if len(keys):
+        yield _sorted_and_summed(keys, counts)
 
 
 def _phrase_counts(keys: pa.Array, counts: np.ndarray, min_count: int) -> Iterator[pa.RecordBatch]:
@@ -181,7 +179,7 @@ def count_phrases(texts: DataFrame, max_words: int, min_count: int) -> DataFrame
     )
     sampled = (_occurrences(chunk, max_words) for chunk in chunks(snippets.toArrow().to_batches()))
     bounds = _bounds((key for keys in sampled for key in keys.to_pylist()), n_ranges)
-    page_entries = max(MERGE_ENTRIES * RUN_BYTES // max(n_bytes, RUN_BYTES), 1)
+    page_entries = max(HELD_ENTRIES * RUN_BYTES // max(n_bytes, RUN_BYTES), 1)
 
     def runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, RUN_BYTES):

@@ -31,7 +31,8 @@ def test_collocations_equal_those_counted_in_a_dictionary(
 ):
     if cramped:
         monkeypatch.setattr(count_streams, "RUN_BYTES", 8000)
-        monkeypatch.setattr(count_streams, "MERGE_ENTRIES", 400)
+        monkeypatch.setattr(count_streams, "MERGE_BYTES", 8000)
+        monkeypatch.setattr(count_streams, "HELD_ENTRIES", 400)
         settings({"spark.sql.shuffle.partitions": "13", "spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     rows = corpus()
     expected = brute_force.collocations([(lang or "", text) for _, text, lang in rows], max_words, min_count)
@@ -55,7 +56,7 @@ def test_a_phrase_that_starts_a_third_of_all_words_is_spread_over_ranges():
 
 
 def test_merging_holds_back_a_page_per_run_and_not_the_range(monkeypatch):
-    monkeypatch.setattr(count_streams, "MERGE_ENTRIES", 100)
+    monkeypatch.setattr(count_streams, "MERGE_BYTES", 700)
     ordered = [b"%05d \n" % n for n in range(20_000)]
     runs = [pa.array(ordered[run::10], pa.large_binary()) for run in range(10)]
     pages = [count_streams._pages(run, np.ones(len(run)), np.array([], object), 10) for run in runs]
