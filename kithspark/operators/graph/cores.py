@@ -8,6 +8,8 @@ are not recorded, and news of them changes no row.
 
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,10 +19,16 @@ from kithspark.operators.graph.frontier import ChangeLog
 from kithspark.operators.graph.messages import Graph
 from kithspark.plans import skew
 from kithspark.plans.scratch import materialize
+from kithspark.plans.shipping import ship_with_tasks
 from kithspark.plans.skew import skew_join
 
-# A fall travels one user per step. After this many steps, it is carried along whole chains at once, which
-# takes passes over the whole graph and so is worth it only for long chains.
+ship_with_tasks(__name__)
+
+# A fall travels one user per step. Two passes over all users speed that up, and so are made seldom. At this
+# step, at twice it and so on, each level whose users have few enough links for a task is peeled in one go.
+FIRST_PEELING = 5
+LINKS_PER_TASK = 5_000_000
+# For larger levels, a fall is carried along whole chains after every so many steps.
 STEPS_PER_SHORTCUT = 48
 
 
@@ -64,8 +72,32 @@ def _changes(reviewed: DataFrame) -> DataFrame:
     return reviewed.selectExpr("user_id", f"inline(concat({fall}, {counts}))")
 
 
-def _after_chain_reactions(graph: Graph, state: DataFrame) -> DataFrame:
-    """Lower at once all users who are bound to fall, one after the other, with one who just fell.
+def _peeled(links: pa.Table) -> pa.Table:
+    """The users of one level who end up with less than nothing ``spare``. Each link is there both ways."""
+    ids, users = np.unique(links["user_id"].to_numpy(), return_inverse=True)
+    neighbours = np.searchsorted(ids, links["neighbour"].to_numpy()[np.argsort(users)])
+    first, spare = np.append(0, np.cumsum(np.bincount(users))), np.zeros(len(ids), int)
+    spare[users] = links["spare"].to_numpy()
+    fallen = np.flatnonzero(spare < 0).tolist()
+    for user in fallen:
+        around = neighbours[first[user] : first[user + 1]]
+        spare[around] -= 1
+        fallen += around[spare[around] == -1].tolist()
+    return pa.table({"user_id": ids[spare < 0]})
+
+
+def _doomed_in_small_levels(graph: Graph, state: DataFrame) -> DataFrame:
+    """All who will leave a level that is small enough for one task, as the deepest of any graph are."""
+    levels = state.groupBy("old").agg(F.sum("degree").alias("n_links"), F.min("spare").alias("least"))
+    levels = F.broadcast(levels.where(f"least < 0 AND n_links <= {LINKS_PER_TASK}"))
+    members = state.join(levels, "old", "left_semi").select("user_id", "old", "spare")
+    links = graph.send(members.selectExpr("user_id", "old", "user_id AS neighbour"))
+    links = skew_join(links, members, ["user_id", "old"])
+    return links.groupBy("old").applyInArrow(_peeled, state.select("user_id").schema)
+
+
+def _doomed_in_chains(graph: Graph, state: DataFrame) -> DataFrame:
+    """The users who are bound to fall, one after the other, with one who just fell.
 
     A user with no neighbour to spare falls as soon as a neighbour of the same old bound does. So if one
     member of a connected group of such users has fallen, they all will.
@@ -73,8 +105,7 @@ def _after_chain_reactions(graph: Graph, state: DataFrame) -> DataFrame:
     links = at_both_ends(graph.edges, state.where("spare <= 0"), "old").where("follower_old = followee_old")
     groups = materialize(connected_components(links).drop("n_members"))
     fallen = groups.join(state.where("spare < 0"), "user_id").select("component").distinct()
-    lowered = F.expr("nvl2(component, least(bound, old - 1), bound)")
-    return state.join(skew_join(groups, fallen, "component"), "user_id", "left").withColumn("bound", lowered)
+    return skew_join(groups, fallen, "component").select("user_id")
 
 
 def core_numbers(follows: DataFrame) -> DataFrame:
@@ -99,10 +130,15 @@ def core_numbers(follows: DataFrame) -> DataFrame:
             if found["n_messages"] > skew.HOT_ROWS:
                 # A hub's task then sees one row per level, not one per neighbour.
                 news = news.groupBy("user_id", "level").agg(F.sum("n").alias("n"))
-            if step % STEPS_PER_SHORTCUT:
-                changes = _changes(_reviewed(log.about(messages, found["n_messages"]), news))
+            peels = step % FIRST_PEELING == 0 and (step // FIRST_PEELING).bit_count() == 1
+            if peels or step % STEPS_PER_SHORTCUT == 0:
+                state = materialize(_reviewed(log.current(), news))
+                doomed = (_doomed_in_small_levels if peels else _doomed_in_chains)(graph, state)
+                state = state.join(doomed.withColumn("is_doomed", F.lit(True)), "user_id", "left")
+                state = state.withColumn("bound", F.expr("if(is_doomed, least(bound, old - 1), bound)"))
             else:
-                changes = _changes(_after_chain_reactions(graph, materialize(_reviewed(log.current(), news))))
+                state = _reviewed(log.about(messages, found["n_messages"]), news)
+            changes = _changes(state)
     bounds = log.current().where("degree IS NOT NULL")
     # There are fewer different core numbers than the square root of twice the edges.
     deeper = F.sum("count").over(Window.orderBy(F.desc("level")))

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from kithspark.operators.graph import frontier, messages
+from kithspark.operators.graph import cores, frontier, messages
 from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.site import responses
 from kithspark.operators.text import post_search, suffix_counts
@@ -45,6 +45,7 @@ def make_everything_hot(monkeypatch) -> None:
     monkeypatch.setattr(keyed, "BROADCAST_BYTES", 3000)
     monkeypatch.setattr(frontier, "BROADCAST_USERS", 10)
     monkeypatch.setattr(frontier, "MAX_PARTS", 3)
+    monkeypatch.setattr(cores, "LINKS_PER_TASK", 200)
 
 
 def edges_of(spark: SparkSession, pairs) -> DataFrame:

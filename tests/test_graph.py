@@ -109,7 +109,14 @@ def assert_few_rows(steps, limit: int) -> None:
     assert len(steps) >= 3 and max(n_written) <= limit and max(n_shuffled) <= 10 * limit
 
 
-def test_late_steps_of_core_numbers_touch_only_the_frontier(spark, steps):
+def test_a_small_level_is_peeled_in_one_step(spark, sends):
+    edges = [*pairwise(range(200)), (0, 30), (10, 20)]
+    assert bag(cores.core_numbers(edges_of(spark, edges))) == bag(brute_force.cores(edges))
+    assert len(sends) <= cores.FIRST_PEELING + 2
+
+
+def test_late_steps_of_core_numbers_touch_only_the_frontier(spark, steps, monkeypatch):
+    monkeypatch.setattr(cores, "FIRST_PEELING", 100)
     edges = [*(pair for at in range(0, 1000, 4) for pair in combinations(range(at, at + 4), 2)), (0, -1)]
     edges += pairwise(range(-1, -9, -1))
     assert bag(cores.core_numbers(edges_of(spark, edges))) == bag(brute_force.cores(edges))
