@@ -20,7 +20,7 @@ PROFILES = "user_id bigint, name string, profile string, n_rows bigint, conflict
 STORED_EDGES = "row_key string, follower string, followee string, written_at timestamp_ntz"
 POSTS = (
     "pid bigint, uid bigint, posted_at timestamp_ntz, content string, image string, "
-    "n_comments bigint, doc string, posted_on date"
+    "n_comments bigint, doc string, body variant, posted_on date"
 )
 DOCUMENTS = "pid bigint, uid bigint, posted string, arrived_at timestamp_ntz, body variant, broken_doc string"
 
@@ -43,16 +43,26 @@ def import_edge_cells(follow_cells: DataFrame, table_folder: str) -> DataFrame:
     return edges
 
 
+def _table_with_bodies(spark: SparkSession, folder: str, schema: str, *partition_by: str) -> Table:
+    """This turns off the session's automatic shredding of variants.
+
+    That would store a field's integers as decimals wherever one of its values has a fraction, so that a
+    document's types depended on its neighbours.
+    """
+    spark.conf.set("spark.sql.variant.inferShreddingSchema", "false")
+    return Table(spark, folder, schema, partition_by=partition_by)
+
+
 def post_table(spark: SparkSession, folder: str) -> Table:
-    """Imported posts with their whole documents, split by the day they were posted."""
-    return Table(spark, folder, POSTS, partition_by="posted_on")
+    """Imported posts with their whole documents, as text and parsed, split by the day they were posted."""
+    return _table_with_bodies(spark, folder, POSTS, "posted_on")
 
 
 def import_posts(posts: DataFrame, table_folder: str) -> DataFrame:
     """Add the posts that the post table lacks; quarantine those without a whole document or an id."""
     table = post_table(posts.sparkSession, table_folder)
     posted_at, digest = exact_time(F.col("posted")), F.sha2(F.to_json(F.struct("pid", "uid", "doc")), 256)
-    parsed = parse_documents(posts.select("pid", "uid", "posted", "doc").distinct()).withColumns(
+    parsed = parse_documents(with_body(posts.select("pid", "uid", "posted", "doc").distinct())).withColumns(
         {
             "posted_at": posted_at,
             "posted_on": posted_at.cast("date"),
@@ -71,16 +81,11 @@ def import_posts(posts: DataFrame, table_folder: str) -> DataFrame:
 
 def document_table(spark: SparkSession, folder: str) -> Table:
     """Posts with their parsed ``body``, to be read by path, or else with their text as ``broken_doc``."""
-    return Table(spark, folder, DOCUMENTS)
+    return _table_with_bodies(spark, folder, DOCUMENTS)
 
 
 def store_documents(posts: DataFrame, table_folder: str) -> DataFrame:
-    """Parse and add the posts whose ``pid`` the document table lacks, and return the whole table.
-
-    This turns off the session's automatic shredding of variants. That would store a field's integers as
-    decimals wherever one of its values has a fraction, so that a document's types depended on its neighbours.
-    """
-    posts.sparkSession.conf.set("spark.sql.variant.inferShreddingSchema", "false")
+    """Parse and add the posts whose ``pid`` the document table lacks, and return the whole table."""
     table = document_table(posts.sparkSession, table_folder)
     fresh = posts.where("pid IS NOT NULL").distinct()
     if table.last_label() is not None:

@@ -109,7 +109,7 @@ EDGES_FROM_CELLS_SQL = f"WITH {STORED_EDGES_SQL} SELECT * FROM stored_edges"
 def post_document_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the post documents into a typed table split by day, setting broken ones aside."""
     posts = imports.import_posts(load(spark, data_dir, "posts"), scratch_folder(spark, "posts"))
-    return posts.drop("doc", "posted_on")
+    return posts.drop("doc", "body", "posted_on")
 
 
 POST_DOCUMENT_IMPORT_SQL = f"""

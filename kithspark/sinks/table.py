@@ -173,7 +173,8 @@ class Table:
         path = f"{self.folder}/{first:08d}-{last:08d}-{uuid.uuid4().hex[:8]}-{label}"
         if self.partition_by:
             # Each task gets few partition values, so it writes few files, and a large one is split.
-            ranges = [*self.partition_by, F.xxhash64(*self.schema.names)]
+            hashable = (name for name, kind in rows.dtypes if kind != "variant")
+            ranges = [*self.partition_by, F.xxhash64(*hashable)]
             rows = rows.repartitionByRange(shuffle_partitions(self.spark), *ranges)
         marking_writer(rows).parquet(path, partitionBy=self.partition_by or None)
         return _Part(first, last, label, path)

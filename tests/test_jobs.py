@@ -202,6 +202,7 @@ def test_every_post_is_imported_by_day_or_quarantined(spark, tmp_path, out):
         run("import-posts", export, out)
         posts = imports.post_table(spark, str(out)).read()
         assert mapping(posts.select("pid", "doc")) == {1: dated, 2: '{"pid":2}'}
+        assert mapping(posts.selectExpr("pid", "variant_get(body, '$.uid', 'int')")) == {1: 2, 2: None}
         faults = set_aside(spark, out, quarantine.BAD_DOCUMENTS).select("fault")
         assert bag(faults) == bag([("not_a_json_object",), ("no_pid",)])
     assert len(list(out.glob("*/posted_on=2025-01-02"))) == 1
