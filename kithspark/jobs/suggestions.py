@@ -39,8 +39,9 @@ def _checked_counts(spark: SparkSession, input_folder: str, table_folder: str, s
 
 def _both_models(counts: DataFrame, threshold: int, top: int) -> DataFrame:
     """Most phrases are too rare for either model; only the others are kept for the models' passes."""
-    used = counts.where((F.col("n") > threshold) | ~F.col("phrase").contains(" "))
-    return suggestions.both_models(materialize(used), threshold, top)
+    used = materialize(counts.where((F.col("n") > threshold) | ~F.col("phrase").contains(" ")))
+    completions = suggestions.completion_cells(trie_completions(used, top))
+    return completions.unionByName(suggestions.next_word_cells(suggestions.next_words(used, threshold, top)))
 
 
 def build_completions(

@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.operators.text.suggestions import TOP, known_words, most_frequent
-from kithspark.plans.parallel import partitions_for
-from kithspark.plans.scratch import materialize, measured
+from kithspark.plans.scratch import materialize
 from kithspark.plans.shipping import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -75,10 +74,13 @@ def trie_nodes(counts: DataFrame, top: int = TOP) -> DataFrame:
                 }
             )
 
-    words, found = measured(materialize, known_words(counts).where("length(suggestion) > 1"), n=F.count("*"))
-    stems = words.withColumn("stem", F.expr("left(suggestion, length(suggestion) - 1)"))
-    ranges = stems.repartitionByRange(partitions_for(counts.sparkSession, found["n"]), "stem")
-    return ranges.sortWithinPartitions("stem").drop("stem").mapInArrow(nodes, _NODES)
+    return (
+        known_words(counts)
+        .where("length(suggestion) > 1")
+        .withColumn("stem", F.expr("left(suggestion, length(suggestion) - 1)"))
+        .orderBy("stem")
+        .mapInArrow(nodes, _NODES)
+    )
 
 
 def trie_completions(counts: DataFrame, top: int = TOP) -> DataFrame:
