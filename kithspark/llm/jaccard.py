@@ -8,8 +8,9 @@ the pairs few:
 2. A set with too many n-grams that nobody else has links with nothing. Counting these in the leading
    part of the order rules out most of a corpus.
 3. Two sets that link share one of their rarest n-grams, and agree in size and signature.
-4. For classes, a set is first tried against one pivot per rare n-gram. Only sets that are still
-   apart after that are paired, so a group of near copies costs about a pair per member.
+4. For classes, a set is first tried against one pivot per rare n-gram, and against fresh pivots for
+   as long as that merges classes and many pairs are left. Only sets that are still apart after that
+   are paired, so a group of near copies costs a few pairs per member.
 
 What stays quadratic is a large group of sets that all just miss each other. Its comparisons are
 spread over a grid and mostly end at the signatures.
@@ -23,6 +24,7 @@ by 64-bit hashes.
 
 from fractions import Fraction
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,6 +40,8 @@ from kithspark.plans.skew import fan_out_join, skew_join
 
 # The leading part of the order is this many times the share of n-grams that a linked set may hold alone.
 LEADING_MARGIN = 2.25
+# Sets that are still apart are paired once that takes at most so many pairs per holder of a rare n-gram.
+PAIRS_PER_HOLDER = 8
 
 
 class JaccardJoin:
@@ -79,19 +83,29 @@ class JaccardJoin:
         """
         members = self._members.where("size > 0").select("set_key", "doc_key.doc_id")
         names = members.groupBy("set_key").agg(F.min("doc_id").alias("set_id"))
-        links = self._verified(self._pairs_across(self._sets.selectExpr("set_key", "set_key AS component")))
+        holders, _ = self._contested(self._sets.selectExpr("set_key", "set_key AS component"))
+        links = self._verified(self._pairs_across(holders))
         for end in "ab":
             links = skew_join(links, names.toDF(end, f"{end}_id"), end)
         ends = "least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id"
         return links.selectExpr(*ends, "similarity"), skew_join(members, names, "set_key").drop("set_key")
 
-    def _classified(self) -> DataFrame:
+    def _linked(self) -> DataFrame:
         links, n_links = _settle_and_sum(self._verified(self._pivot_pairs()), "1")
         linked = components(links, n_links)
-        further, n_further = _settle_and_sum(self._verified(self._pairs_across(linked)), "1")
-        if n_further:
-            linked = components(links.union(further), n_links + n_further)
-        rows = skew_join(self._members, linked, "set_key", "left").selectExpr(
+        holders, is_last = self._contested(linked)
+        for seed in count():
+            pairs = self._pairs_across(holders) if is_last else self._pairs_with_fresh_pivots(holders, seed)
+            further, n_further = _settle_and_sum(self._verified(pairs), "1")
+            if n_further:
+                links, n_links = links.union(further), n_links + n_further
+                linked = components(links, n_links)
+            if is_last:
+                return linked
+            holders, is_last = self._contested(linked) if n_further else (holders, True)
+
+    def _classified(self) -> DataFrame:
+        rows = skew_join(self._members, self._linked(), "set_key", "left").selectExpr(
             "doc_key",
             "doc_key.doc_id",
             "size AS n_shingles",
@@ -149,10 +163,10 @@ class JaccardJoin:
         pairs = skew_join(self._holders, self._holders.groupBy("shingle").agg(pivot), "shingle")
         return _distinct_pairs(pairs.where("size <= pivot.reach AND pivot.size <= reach"), "pivot.set_key")
 
-    def _pairs_across(self, linked: DataFrame) -> DataFrame:
-        """All pairs that may link and are not in one component yet.
+    def _contested(self, linked: DataFrame) -> tuple[DataFrame, bool]:
+        """The holders of rare n-grams that several components share, and whether their pairs are few.
 
-        Of two such sets, at least one is outside the component of their n-gram's pivot.
+        Of two sets that are apart, at least one ``is_outsider`` to the component of their n-gram's pivot.
         """
         sets = self._sets.select("set_key").join(linked, "set_key", "left")
         sets = sets.selectExpr("set_key", "nvl(component, set_key) AS component")
@@ -162,21 +176,38 @@ class JaccardJoin:
             F.expr("min(component) != max(component) AS is_contested"),
             F.min("size").alias("least_size"),
             F.max("reach").alias("greatest_reach"),
+            F.count("*").alias("n_holders"),
         )
         holders = (
             skew_join(holders, contested.where("is_contested"), "shingle")
             .where("size <= greatest_reach AND least_size <= reach")
-            .selectExpr(*holders.columns, "component != of_pivot AS is_outsider")
+            .selectExpr(*holders.columns, "component != of_pivot AS is_outsider", "n_holders")
         )
-        holders = settle(skew_join(holders, self._sets.select("set_key", "signature"), "set_key"))
+        holders = skew_join(holders, self._sets.select("set_key", "signature"), "set_key")
+        n_pairs = F.expr("nvl(avg(if(is_outsider, n_holders, 0)), 0)")
+        holders, found = measured(settle, holders, n_pairs=n_pairs)
+        return holders.drop("n_holders"), found["n_pairs"] <= PAIRS_PER_HOLDER
+
+    def _pairs_with_fresh_pivots(self, holders: DataFrame, seed: int) -> DataFrame:
+        """Each holder with one holder of its n-gram that is drawn anew for every n-gram and seed."""
+        drawn = F.min_by(F.struct(*holders.columns), F.xxhash64(F.lit(seed), "shingle", "set_key"))
+        pivots = holders.groupBy("shingle").agg(drawn.alias("other"))
+        return self._plausible(skew_join(holders, pivots, "shingle"))
+
+    def _pairs_across(self, holders: DataFrame) -> DataFrame:
+        """All pairs that may link and are not in one component yet."""
         outsiders = holders.where("is_outsider").selectExpr("shingle", "struct(*) AS other")
+        pairs = fan_out_join(outsiders, holders, "shingle")
+        return self._plausible(pairs.where("NOT is_outsider OR set_key < other.set_key"))
+
+    def _plausible(self, pairs: DataFrame) -> DataFrame:
+        """Of holders with an ``other``, the distinct pairs that are apart and agree in size and signature."""
         different = " + ".join(
             f"bit_count(signature[{i}] ^ other.signature[{i}])" for i in range(shingles.SIGNATURE_WORDS)
         )
         spare = self._whole - 2 * self._part
-        pairs = fan_out_join(outsiders, holders, "shingle").where(
-            "component != other.component AND (NOT is_outsider OR set_key < other.set_key) "
-            "AND size <= other.reach AND other.size <= reach "
+        pairs = pairs.where(
+            "component != other.component AND size <= other.reach AND other.size <= reach "
             f"AND bigint({different}) * {self._whole} <= (size + other.size) * {spare}"
         )
         return _distinct_pairs(pairs, "other.set_key")
@@ -219,5 +250,7 @@ def drop_near_duplicates(docs: DataFrame, length: int = 5, threshold: float = 0.
     """
     keys = JaccardJoin(docs, length, threshold).representatives()
     keys, n_repeats = _settle_and_sum(keys, "n_rows - 1")
-    kept = only(docs, keys)
-    return kept.dropDuplicates(["doc_id", "text"]) if n_repeats else kept
+    kept = only(docs, keys.where("n_rows = 1"))
+    if not n_repeats:
+        return kept
+    return kept.union(only(docs, keys.where("n_rows > 1")).dropDuplicates(["doc_id", "text"]))

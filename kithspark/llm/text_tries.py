@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from kithspark.llm.corpus import KEY_TYPE, doc_key, without
 from kithspark.llm.storage import settle
 from kithspark.plans.parallel import shuffle_partitions
+from kithspark.plans.scratch import measured
 
 # The lengths that a prefix may have. The last one is beyond any text.
 PREFIX_BYTES = (0, *(8 * 4**level for level in range(14)), 2**31 - 1)
@@ -125,17 +126,16 @@ def _digest(length: str | int) -> str:
 
 def _adaptive_prefixes(texts: DataFrame) -> tuple[Column, int]:
     """The length of each text's shortest prefix that is not crowded, null if none; and how many ranges."""
-    reached = f"size(filter(array{PREFIX_BYTES}, length -> length <= octet_length(text))) + 1"
+    reached = " + ".join(f"int(octet_length(text) >= {length})" for length in PREFIX_BYTES)
     loads = (
-        texts.selectExpr("text", f"explode(slice(array{PREFIX_BYTES}, 1, {reached})) AS length")
+        texts.selectExpr("text", f"explode(slice(array{PREFIX_BYTES}, 1, 1 + {reached})) AS length")
         .groupBy("length", F.expr(f"{_digest('length')} AS digest"))
         .agg(F.expr(f"sum(octet_length(text) + {ROW_BYTES}L) AS load"), F.count("*").alias("n_rows"))
-        .where("n_rows > 1")
     )
-    largest = loads.orderBy(F.desc("load")).limit(MAX_CROWDED_PREFIXES).collect()
-    total = largest[0].load if largest else 0
-    n_ranges = max(shuffle_partitions(texts.sparkSession), total // (4 * TRIE_BYTES))
-    crowded = [row for row in largest if row.load > min(TRIE_BYTES, total / (4 * n_ranges))]
+    loads, found = measured(settle, loads.where("n_rows > 1"), total=F.expr("nvl(max(load), 0)"))
+    n_ranges = max(shuffle_partitions(texts.sparkSession), found["total"] // (4 * TRIE_BYTES))
+    crowded = loads.where(F.col("load") > min(TRIE_BYTES, found["total"] // (4 * n_ranges)))
+    crowded = crowded.orderBy(F.desc("load")).take(MAX_CROWDED_PREFIXES)
     cases = []
     for shorter, length in pairwise(PREFIX_BYTES):
         digests = ", ".join(f"{row.digest}L" for row in crowded if row.length == length)

@@ -1 +1 @@
-"""Plan shapes shared by the operators: skew-proof joins and ordering, and lineage cuts."""
+"""Plan shapes shared by the operators: skew-proof joins and ordering, lookups, and lineage cuts."""

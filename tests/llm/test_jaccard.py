@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from kithspark.llm import jaccard
 from kithspark.llm.jaccard import JaccardJoin, drop_near_duplicates
 from tests.helpers import bag
 from tests.llm import brute_force
@@ -43,6 +44,19 @@ def test_a_large_group_of_near_copies_costs_a_few_pairs_per_member(spark, monkey
     assert sum(compared) < 5 * len(rows)
 
 
+def test_variants_of_a_template_merge_before_all_their_pairs_meet(spark, monkeypatch):
+    chance, met, join = random.Random(6), [], jaccard.fan_out_join
+    monkeypatch.setattr(jaccard, "fan_out_join", lambda *sides: met.append(join(*sides)) or met[-1])
+
+    def variant() -> str:
+        return " ".join(f"w{at}" if at % 20 != 10 else f"w{at}v{chance.randrange(3)}" for at in range(400))
+
+    rows = [(n, variant()) for n in range(500)]
+    found = JaccardJoin(documents(spark, rows), 4, 0.85).classes().drop("doc_key")
+    assert bag(found) == bag(brute_force.similarity_classes(rows, 4, 0.85))
+    assert sum(pairs.count() for pairs in met) < 500 * len(rows)
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     chance = random.Random(4)
     text, other, unnamed = (prose(chance, 200) for _ in range(3))

@@ -123,10 +123,27 @@ def test_page_verdicts_are_exact_where_the_list_needs_several_levels(spark, monk
     assert verdicts.where("(verdict = 'block') = (page_id % 3 = 0)").count() == 60_000
 
 
-@pytest.mark.parametrize("name", [name[:-4].lower() for name in vars(equivalent_sql) if name[-4:] == "_SQL"])
-def test_report_matches_its_sql_on_odd_rows(spark, odd_corpus, name):
-    sql = getattr(equivalent_sql, f"{name.upper()}_SQL")
-    assert_matches_sql(getattr(queries, name)(spark, odd_corpus), sql, odd_corpus)
+def test_reports_on_odd_rows_match_plain_python(spark, odd_corpus):
+    rows = read_rows(odd_corpus, "documents", "doc_id", "text")
+    items = read_rows(odd_corpus, "benchmark", "item_id", "text")
+    kept = brute_force.unrepeated_words(rows, 20)
+    sizes = {n: len(brute_force.words(text)) for n, text in rows}
+    overlaps = [(n, *brute_force.overlap(text, items, 10)) for n, text in rows]
+    expected = {
+        queries.near_duplicate_classes: brute_force.similarity_classes(rows, 4, 0.85),
+        queries.quality_verdicts: [(n, *brute_force.statistics(text)) for n, text in rows],
+        queries.packed_documents: expected_pieces(rows),
+        queries.deduplicated_passages: [
+            (n, size, size - len(kept[n]), digest(" ", kept[n])) for n, size in sizes.items()
+        ],
+        queries.benchmark_contamination: [
+            (n, size, hit, len(ids), digest(",", map(str, ids)), hit > 0) for n, size, hit, ids in overlaps
+        ],
+    }
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda report: report(spark.newSession(), odd_corpus).collect(), expected)
+        for found, wanted in zip(results, expected.values()):
+            assert bag(row[: len(wanted[0])] for row in found) == bag(wanted)
 
 
 def test_the_pipeline_packs_each_text_that_it_keeps_once_from_odd_and_repeated_rows(spark, odd_corpus):
@@ -140,10 +157,11 @@ def test_the_pipeline_packs_each_text_that_it_keeps_once_from_odd_and_repeated_r
     assert bag(docs.drop("sequence_id", "offset")) == bag(expected_pieces(kept.items()))
 
 
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
 @pytest.mark.parametrize("name", ["filter_interactions", "archived_pages", "top_collocations"])
-def test_report_matches_its_sql(spark, sample_dir, name):
-    sql = getattr(equivalent_sql, f"{name.upper()}_SQL")
-    assert_matches_sql(getattr(queries, name)(spark, sample_dir), sql, sample_dir)
+def test_report_matches_its_sql(spark, request, name, tables):
+    sql, data_dir = getattr(equivalent_sql, f"{name.upper()}_SQL"), request.getfixturevalue(tables)
+    assert_matches_sql(getattr(queries, name)(spark, data_dir), sql, data_dir)
 
 
 def test_every_stage_of_the_pipeline_takes_effect_on_what_it_is_given(spark, sample_dir):
