@@ -1,5 +1,6 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -76,31 +77,34 @@ def salted(rows: DataFrame, key: str, hot: DataFrame | None, by: str) -> DataFra
     return partitioned_by(rows.join(F.broadcast(salts), key, "left").withColumn("salt", salt), key, "salt")
 
 
-def busy_keys(left: DataFrame, right: DataFrame, key: str) -> DataFrame | None:
+def busy_keys(left: DataFrame, right: DataFrame, key: str, share: float = math.inf) -> DataFrame | None:
     """The keys whose join is too much for one task, at most ``MAX_SPLIT_KEYS``; None if none.
 
     Columns: the key, its rows on each side (``n_left``, ``n_right``, both at least 1) and their
-    product ``n_pairs``.
+    product ``n_pairs``. A key with more than a task's even ``share`` of the pairs is busy in any case.
     """
     sides = left.selectExpr(key, "true AS is_left").union(right.selectExpr(key, "false"))
     sizes = sides.groupBy(key).agg(
         F.expr("greatest(count_if(is_left), 1) AS n_left"),
         F.expr("greatest(count_if(NOT is_left), 1) AS n_right"),
     )
-    return _largest(sizes.selectExpr("*", "double(n_left) * n_right AS n_pairs"), "n_pairs", BUSY_PAIRS)
+    sizes = sizes.selectExpr("*", "double(n_left) * n_right AS n_pairs")
+    return _largest(sizes, "n_pairs", min(BUSY_PAIRS, share))
 
 
-def grid_join(left: DataFrame, right: DataFrame, key: str, busy: DataFrame | None) -> DataFrame:
+def grid_join(
+    left: DataFrame, right: DataFrame, key: str, busy: DataFrame | None, share: float = math.inf
+) -> DataFrame:
     """Inner join of distinct rows that salts both sides of the :func:`busy_keys`.
 
     A busy key's left rows are hashed into the rows of a grid and its right rows into the columns;
     each side is copied along the other axis, so every pair meets in exactly one cell. The grid's
-    shape follows the two sizes, which keeps the copying minimal.
+    shape follows the two sizes, which keeps the copying minimal. No cell is larger than ``share``.
     """
     partitions = shuffle_partitions(left.sparkSession)
     left, right, cell = left.dropna(subset=key), right.dropna(subset=key), [key]
     if busy is not None:
-        cells = f"least(ceil(n_pairs / {PAIRS_PER_CELL}), {CELLS_PER_PARTITION * partitions})"
+        cells = f"least(ceil(n_pairs / {min(PAIRS_PER_CELL, share)}), {CELLS_PER_PARTITION * partitions})"
         height = f"least(ceil(sqrt({cells} * (n_left / n_right))), {cells})"
         grids = busy.selectExpr(key, f"{height} AS _height", f"ceil({cells} / {height}) AS _width")
 
@@ -117,9 +121,11 @@ def grid_join(left: DataFrame, right: DataFrame, key: str, busy: DataFrame | Non
     return joined.drop("_height", "_width")
 
 
-def fan_out_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+def fan_out_join(left: DataFrame, right: DataFrame, key: str, n_pairs: int | None = None) -> DataFrame:
     """Many-to-many inner join whose output, not only its input, is spread evenly over tasks.
 
-    Both sides are read twice, so they should be materialized or cheap to compute.
+    Both sides are read twice, so they should be materialized or cheap to compute. Given about how many
+    pairs there are in all, keys are split by their share of those, even if they are small in number.
     """
-    return grid_join(left, right, key, busy_keys(left, right, key))
+    share = math.inf if n_pairs is None else n_pairs // shuffle_partitions(left.sparkSession) + 1
+    return grid_join(left, right, key, busy_keys(left, right, key, share), share)

@@ -82,6 +82,14 @@ def test_fan_out_join_spreads_one_key(spark, settings, sizes):
     assert largest_share(joined) < 0.2
 
 
+def test_fan_out_join_splits_a_small_key_that_has_most_of_the_known_pairs(spark, settings):
+    settings({"spark.sql.shuffle.partitions": 16})
+    rows = spark.range(150).selectExpr("greatest(id, 100) AS key", "id")
+    joined = skew.fan_out_join(rows, rows.toDF("key", "other"), "key", n_pairs=10_000)
+    assert joined.count() == 101 * 101 + 49
+    assert largest_share(joined) < 0.3
+
+
 def test_skew_join_is_split_where_a_plain_join_is_not(spark, settings):
     settings(
         {
