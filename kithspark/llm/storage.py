@@ -1,6 +1,7 @@
 """Reading the corpus tables, and keeping intermediate results on shared storage."""
 
-from collections.abc import Iterator, Mapping
+import threading
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ _WHILE_SETTLING = {
     # Texts are worked on a few megabytes at a time, so larger batches would only take up memory.
     "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
 }
+# Per session that is settling rows: in how many threads, and what its own settings were.
+_settling: dict[SparkSession, tuple[int, dict[str, str]]] = {}
+_lock = threading.Lock()
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,15 +25,23 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def _settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
+def _settings_for_settling(spark: SparkSession) -> Iterator[None]:
+    """The first thread to come changes the session's settings, and the last to leave puts them back."""
+    with _lock:
+        n_threads, own = _settling.get(spark) or (0, {name: spark.conf.get(name) for name in _WHILE_SETTLING})
+        for name, value in _WHILE_SETTLING.items():
             spark.conf.set(name, value)
+        _settling[spark] = n_threads + 1, own
+    try:
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _lock:
+            n_threads, own = _settling.pop(spark)
+            if n_threads > 1:
+                _settling[spark] = n_threads - 1, own
+            else:
+                for name, value in own.items():
+                    spark.conf.set(name, value)
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -37,5 +49,5 @@ def settle(rows: DataFrame) -> DataFrame:
 
     The disk that a job needs is then that of its largest step, not of all its steps together.
     """
-    with _settings(rows.sparkSession, _WHILE_SETTLING):
+    with _settings_for_settling(rows.sparkSession):
         return materialize(rows)
