@@ -1,8 +1,8 @@
 """Allowing or blocking pages by their URL: a few hand-written rules, then a block list of any length.
 
-The block list meets only the corpus's distinct hosts, once. What it says about them becomes a cascade
-of Bloom filters, with which every page is judged exactly where it is read, with no join or shuffle.
-Everything here is built-in expressions.
+The block list meets only the corpus's distinct hosts and, if it names pages, its distinct addresses,
+once. What it says about each kind becomes a cascade of Bloom filters, with which every page is judged
+exactly where it is read, with no join or shuffle. Everything here is built-in expressions.
 """
 
 import string
@@ -53,42 +53,75 @@ def longest_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Column
     return F.coalesce(*fitting)
 
 
-def _listed(domains: DataFrame, block_list: DataFrame) -> DataFrame:
-    """Each distinct ``key`` with ``is_listed``: whether it or a domain above it is on the list."""
-    entries = block_list.select(_domain(_ascii_lower(F.trim("domain"))).alias("above"))
-    entries = entries.where("above != ''").distinct().withColumn("found", F.lit(True))
-    entries, most = measured(settle, entries, dots=F.expr("nvl(max(regexp_count(above, '[.]')), 0)"))
-    above = domains.distinct().selectExpr(
-        "key", f"explode(sequence(1, least(regexp_count(key, '[.]'), {most['dots']}) + 1)) AS n_labels"
-    )
-    above = above.selectExpr("key", "substring_index(key, '.', -n_labels) AS above")
-    matched = skew_join(above, entries, "above", "left")
+def _address(domain: Column, path: Column) -> Column:
+    """A domain and a path without closing slashes, which name no other page."""
+    return F.concat(domain, F.rtrim(F.coalesce(path, F.lit("")), F.lit("/")))
+
+
+def _universe(keys: DataFrame, entries: DataFrame, separator: str, n_parts: int) -> DataFrame:
+    """Each distinct ``key`` with ``is_listed``: whether up to so many of its parts are an ``entry``.
+
+    The parts are its first ones, or its last ones if their number is negative.
+    """
+    most = f"least(regexp_count(key, '[{separator}]') + 1, {abs(n_parts)})"
+    above = keys.distinct().selectExpr("key", f"explode(sequence(1, {most})) AS n")
+    above = above.selectExpr("key", f"substring_index(key, '{separator}', int(sign({n_parts})) * n) AS entry")
+    matched = skew_join(above, entries.selectExpr("entry", "true AS found"), "entry", "left")
     return matched.groupBy("key").agg(F.expr("count(found) > 0 AS is_listed"))
 
 
+def _with_listing(rows: DataFrame, block_list: DataFrame, max_cascade_bytes: int) -> DataFrame:
+    """Add ``is_listed`` to rows of ``host`` and ``path``.
+
+    Hosts have a cascade of their own, so that a listed site costs the same however many pages it has.
+    """
+    path = F.trim("path") if "path" in block_list.columns else F.lit("")
+    domain = _domain(_ascii_lower(F.trim("domain")))
+    entries = block_list.where(domain != "").select(_address(domain, path).alias("entry")).distinct()
+    entries, most = measured(
+        settle,
+        entries.withColumn("is_page", F.col("entry").contains("/")),
+        labels=F.expr("max(if(is_page, 0, regexp_count(entry, '[.]') + 1))"),
+        segments=F.expr("max(if(is_page, regexp_count(entry, '/') + 1, 0))"),
+    )
+    host = _domain(F.col("host"))
+    kinds = [
+        (host, entries.where("NOT is_page"), ".", -(most["labels"] or 0)),
+        (_address(host, F.col("path")), entries.where("is_page"), "/", most["segments"] or 0),
+    ]
+    judged = rows.withColumn("is_listed", F.lit(False))
+    for key, of_kind, separator, n_parts in kinds:
+        if not n_parts:
+            continue
+        universe = _universe(rows.select(key.alias("key")), of_kind, separator, n_parts)
+        cascade = build_cascade(universe, max_cascade_bytes)
+        judged = judged.withColumn("key", key)
+        if cascade is None:
+            judged = skew_join(judged, universe.toDF("key", "found"), "key")
+        else:
+            judged = judged.withColumn("found", cascade.contains(F.col("key")))
+        judged = judged.withColumn("is_listed", F.expr("is_listed OR found")).drop("key", "found")
+    return judged
+
+
 def judge_urls(
     pages: DataFrame, block_list: DataFrame, rules: Mapping[str, str], max_cascade_bytes: int = 8 << 20
 ) -> DataFrame:
     """Add, or replace, ``host``, ``path``, ``rule``, ``is_listed`` and ``verdict`` for each row's ``url``.
 
     ``rules`` maps ``host/path`` to ``allow`` or ``block``, and the longest that fits decides. Without
-    one, a page is blocked if its host is, or lies under, a ``domain`` of the block list. A null or
-    malformed URL has an empty host and is allowed; null, empty and repeated list entries change nothing.
-    Every row is kept with its other columns, repeated ones too, and no rows give none.
+    one, a page is blocked if its host is, or lies under, a ``domain`` of the block list. An entry that
+    also has a ``path`` lists only that page of that very host, and the pages in the folder of that name.
+    A null or malformed URL has an empty host and is allowed; entries that repeat or lack a domain change
+    nothing. Every row is kept with its other columns, repeated ones too, and no rows give none.
 
-    The default bound holds some seven million listed hosts that occur in the corpus. Beyond it they are
-    joined to the pages instead, with the same verdicts.
+    The default bound holds some seven million listed hosts that occur in the corpus, and as many listed
+    pages. Beyond it they are joined to the pages instead, with the same verdicts.
     """
     url = F.col("url")
     rows = pages.select(F.struct("*").alias("page"), url_host(url).alias("host"), url_path(url).alias("path"))
-    rows = rows.withColumn("key", _domain(F.col("host")))
-    universe = _listed(rows.select("key"), block_list)
+    rows = _with_listing(rows, block_list, max_cascade_bytes)
     rows = rows.withColumn("rule", longest_rule(F.col("host"), F.col("path"), rules))
-    cascade = build_cascade(universe, max_cascade_bytes)
-    if cascade is None:
-        rows = skew_join(rows, universe, "key")
-    else:
-        rows = rows.withColumn("is_listed", cascade.contains(F.col("key")))
     blocking = [rule for rule, verdict in rules.items() if verdict == "block"]
     blocked = F.when(F.col("rule").isNull(), F.col("is_listed")).otherwise(F.col("rule").isin(blocking))
     page = F.col("page")

@@ -42,6 +42,28 @@ def test_rules_come_before_the_list_with_or_without_a_cascade(spark, max_bytes):
     assert ("Join" in final_plan(found)) == (max_bytes == 0)
 
 
+@pytest.mark.parametrize("max_bytes", [1000, 0])
+def test_an_entry_with_a_path_lists_that_page_and_its_folder(spark, max_bytes):
+    entries = [("Mixed.example", "/spam/"), ("mixed.example", "/a/1.html"), ("bad.example", "/"), (None, "/x")]
+    expected = [
+        ("http://mixed.example/spam", True),
+        ("https://MIXED.example:443/spam//?q=1", True),
+        ("http://mixed.example/spam/" + "deep/" * 3000, True),
+        ("http://mixed.example/a/1.html#top", True),
+        ("http://www.bad.example/any", True),
+        ("http://mixed.example/spammer", False),
+        ("http://mixed.example/Spam", False),
+        ("http://mixed.example/a", False),
+        ("http://mixed.example/", False),
+        ("http://blog.mixed.example/spam", False),
+        (":///x", False),
+        (None, False),
+    ]
+    pages = small_frame(spark, [(url,) for url, _ in expected], "url string")
+    judged = judge_urls(pages, small_frame(spark, entries, "domain string, path string"), {}, max_bytes)
+    assert bag(judged.select("url", "is_listed")) == bag(expected)
+
+
 @pytest.mark.parametrize("urls", [[], [("http://a.example/",)]])
 def test_without_rules_and_list_everything_is_allowed(spark, urls):
     judged = judge_urls(small_frame(spark, urls, "url string"), block_list(spark), {})
