@@ -3,17 +3,23 @@
 Pieces are hashed into batches of a few thousand, so that every batch has the corpus's mix of lengths
 and none grows with the corpus. Each batch is split into windows of nearly equal load. Those that
 fit are closed, and the rest is split again, into more windows, for as long as one exceeds the capacity.
+
+Some lengths cannot fill a window however they are combined, such as those just over half of it. Only
+then are pieces cut: the lightest windows are given up, and what they hold fills the others' gaps.
 """
 
 import heapq
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithspark.llm.storage import settle
+from kithspark.llm.tokens import ID_BYTES
 from kithspark.llm.words import boundaries, run_starts
 from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.scratch import measured
@@ -78,24 +84,69 @@ def fill_windows(lengths: list[int], capacity: int) -> np.ndarray:
     return placed
 
 
-def _pack_batch(rows: pa.Table, capacity: int) -> pa.Table:
-    pieces = pa.Table.from_struct_array(rows["piece"])
-    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "start", "length")])
-    windows = fill_windows(pieces["length"].to_numpy().tolist(), capacity)
-    order = np.argsort(windows, kind="stable")
-    pieces, windows = pieces.take(order), windows[order]
-    before = boundaries(pieces["length"].to_numpy())[:-1]
-    pieces = pieces.append_column("sequence_id", [windows + (rows["batch"][0].as_py() << BATCH_SHIFT)])
-    return pieces.append_column("offset", [before - before[run_starts(windows)][windows]])
+class Parts(NamedTuple):
+    """Part ``i`` is ``lengths[i]`` tokens of ``pieces[i]`` after its first ``skips[i]``, in ``windows[i]``."""
+
+    pieces: np.ndarray
+    skips: np.ndarray
+    lengths: np.ndarray
+    windows: np.ndarray
 
 
-def pack(pieces: DataFrame, capacity: int, pieces_per_batch: int = 4096) -> DataFrame:
+def fill_gaps(lengths: np.ndarray, windows: np.ndarray, capacity: int, max_padding: float) -> Parts:
+    """Give up the lightest windows until at most ``max_padding`` of the rest is empty, or no fewer will do.
+
+    Their pieces are laid end to end and cut into the gaps of the rest, the widest first, which keeps
+    the cuts few. The parts come in the order of their windows, which are numbered anew from 0.
+    """
+    loads, total = np.bincount(windows, lengths).astype(np.int64), int(lengths.sum())
+    n_kept = max(-(-total // capacity), int(total / (capacity * (1 - max_padding))))
+    kept = np.argsort(loads, kind="stable")[-n_kept:]
+    numbers = np.full(len(loads), -1)
+    numbers[kept] = np.arange(len(kept))
+    whole, loose = np.flatnonzero(numbers[windows] >= 0), np.flatnonzero(numbers[windows] < 0)
+
+    piece_bounds, gap_bounds = boundaries(lengths[loose]), boundaries(capacity - loads[kept])
+    cuts = np.union1d(piece_bounds, gap_bounds[gap_bounds < piece_bounds[-1]])
+    piece, gap = (np.searchsorted(bounds, cuts[:-1], "right") - 1 for bounds in (piece_bounds, gap_bounds))
+    stay = Parts(whole, np.zeros_like(whole), lengths[whole], numbers[windows[whole]])
+    moved = Parts(loose[piece], cuts[:-1] - piece_bounds[piece], np.diff(cuts), gap)
+    order = np.argsort(np.append(stay.windows, moved.windows), kind="stable")
+    return Parts(*(np.concatenate(both)[order] for both in zip(stay, moved)))
+
+
+def _pack_batch(rows: pa.Table, capacity: int, max_padding: float) -> pa.Table:
+    pieces = pa.Table.from_struct_array(rows["piece"])
+    telling = [name for name in ("doc_id", "start", "length", "ids") if name in pieces.column_names]
+    order = pc.sort_indices(pieces, [(name, "ascending") for name in telling]).to_numpy()
+    lengths = pieces["length"].to_numpy()[order].astype(np.int64)
+    parts = fill_gaps(lengths, fill_windows(lengths.tolist(), capacity), capacity, max_padding)
+
+    columns = dict(zip(pieces.column_names, pieces.take(order[parts.pieces]).columns))
+    columns["start"] = pc.add(columns["start"], parts.skips).cast(columns["start"].type)
+    columns["length"] = pa.array(parts.lengths, columns["length"].type)
+    if "ids" in columns and len(parts.pieces) > len(pieces):
+        spans = zip(columns["ids"], ID_BYTES * parts.skips, ID_BYTES * (parts.skips + parts.lengths))
+        columns["ids"] = pa.array([ids.as_py()[start:end] for ids, start, end in spans], columns["ids"].type)
+    before = boundaries(parts.lengths)[:-1]
+    columns["sequence_id"] = parts.windows + (rows["batch"][0].as_py() << BATCH_SHIFT)
+    columns["offset"] = before - before[run_starts(parts.windows)][parts.windows]
+    return pa.table(columns)
+
+
+def pack(
+    pieces: DataFrame, capacity: int, pieces_per_batch: int = 4096, max_padding: float = 0.01
+) -> DataFrame:
     """Give pieces of ``doc_id``, ``start`` and ``length`` a ``sequence_id`` and a gapless ``offset``.
 
-    Other columns are carried along, except that those two are replaced. Every row is placed, repeated
+    Pieces stay whole unless more than ``max_padding`` of their batch would be padding. A cut piece is a
+    row per part, each with its own ``start``, ``length`` and, if that column is there, ``ids``. Other
+    columns are carried along, except that the two new ones are replaced. Every row is placed, repeated
     ones too, and the result does not depend on how the input is partitioned. A length that is null or
     outside 1 to ``capacity`` is an error. Equal lengths go by id and start; no pieces give no rows.
     """
+    if not 0 <= max_padding < 1:
+        raise ValueError(f"max_padding must be at least 0 and below 1, not {max_padding}")
     pieces, found = measured(
         settle,
         pieces.drop("sequence_id", "offset"),
@@ -107,15 +158,17 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_batch: int = 4096) -> Data
     batch = F.expr(f"pmod(xxhash64(doc_id, start, length), {found['n'] // pieces_per_batch + 1}) AS batch")
     schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
     batches = partitioned_by(pieces.select(F.struct("*").alias("piece"), batch), "batch").groupBy("batch")
-    return batches.applyInArrow(lambda rows: _pack_batch(rows, capacity), schema)
+    return batches.applyInArrow(lambda rows: _pack_batch(rows, capacity, max_padding), schema)
 
 
-def sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
+def sequences(packed: DataFrame, capacity: int, pad_id: int = 0, pad_all: bool = False) -> DataFrame:
     """Join packed pieces with their ``ids`` into sequences that are padded to ``capacity``.
 
-    Columns: ``sequence_id``, ``n_tokens`` without padding, the ``offsets`` at which its pieces begin,
-    for an attention mask, and ``ids``.
+    A sequence whose length is a power of two can be batched with its like, and is padded only with
+    ``pad_all``. Columns: ``sequence_id``, ``n_tokens`` without padding, the ``offsets`` at which its
+    pieces begin, for an attention mask, and ``ids``.
     """
+    padded = capacity if pad_all else f"if(bit_count(n_tokens) = 1, int(n_tokens), {capacity})"
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -125,6 +178,6 @@ def sequences(packed: DataFrame, capacity: int, pad_id: int = 0) -> DataFrame:
             "n_tokens",
             "pieces.offset AS offsets",
             "rpad(aggregate(pieces.ids, X'', (head, ids) -> concat(head, ids)), "
-            f"{4 * capacity}, X'{pad_id.to_bytes(4, 'little').hex()}') AS ids",
+            f"{ID_BYTES} * {padded}, X'{pad_id.to_bytes(ID_BYTES, 'little').hex()}') AS ids",
         )
     )

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from kithspark.llm.packing import difference, fill_windows, pack, sequences
+from kithspark.llm.packing import difference, fill_gaps, fill_windows, pack, sequences
 from kithspark.llm.tokens import Encoder, WordCache, token_pieces
 from kithspark.llm.words import Words
 from kithspark.plans.small import small_frame
@@ -53,12 +53,58 @@ def test_no_window_is_empty_or_exceeds_the_capacity(lengths):
     assert 0 < loads.min() and loads.max() <= 20
 
 
+@pytest.mark.parametrize("shortest, longest", [(1400, 1400), (2049, 2049), (2100, 3000)])
+def test_awkward_lengths_are_cut_down_to_one_percent_of_padding(shortest, longest):
+    lengths = np.random.default_rng(0).integers(shortest, longest + 1, 2000)
+    windows = fill_windows(lengths.tolist(), 4096)
+    assert np.bincount(windows, lengths).mean() < 0.7 * 4096
+    parts = fill_gaps(lengths, windows, 4096, 0.01)
+    assert np.bincount(parts.windows, parts.lengths).mean() >= 0.99 * 4096
+    assert np.mean(np.bincount(parts.pieces) == 1) >= 0.5
+
+
+def test_pieces_that_pack_well_are_not_cut():
+    lengths = np.random.default_rng(0).lognormal(6.3, 1.1, 4000).astype(int) % 4096 + 1
+    parts = fill_gaps(lengths, fill_windows(lengths.tolist(), 4096), 4096, 0.01)
+    assert sorted(parts.pieces) == list(range(len(lengths)))
+
+
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 20), min_size=1, max_size=200))
+def test_filled_gaps_hold_every_token_once_in_the_fewest_windows(lengths):
+    parts = fill_gaps(np.array(lengths), fill_windows(lengths, 20), 20, 0)
+    tokens = [(piece, skip + at) for piece, skip, length, _ in zip(*parts) for at in range(length)]
+    assert sorted(tokens) == [(piece, at) for piece, length in enumerate(lengths) for at in range(length)]
+    loads = np.bincount(parts.windows, parts.lengths)
+    assert len(loads) == -(-sum(lengths) // 20) and parts.lengths.min() > 0 and loads.max() <= 20
+
+
+def test_the_parts_of_cut_pieces_give_back_their_ids(spark):
+    ids = {n: np.arange(100 * n, 100 * n + 33, dtype="<u4").tobytes() for n in range(300)}
+    rows = [(n, 64, 33, own) for n, own in ids.items()]
+    packed = pack(small_frame(spark, rows, "doc_id bigint, start int, length int, ids binary"), 64)
+    made = {row.sequence_id: row.ids for row in sequences(packed, 64).collect()}
+    joined = dict.fromkeys(ids, b"")
+    for part in packed.orderBy("start").collect():
+        assert part.start == 64 + len(joined[part.doc_id]) // 4
+        joined[part.doc_id] += made[part.sequence_id][4 * part.offset :][: 4 * part.length]
+    assert joined == ids and 33 * len(rows) >= 0.99 * 64 * len(made)
+
+
+@pytest.mark.parametrize("pad_all, padded", [(False, [1, 8, 4, 8, 8]), (True, [8] * 5)])
+def test_a_power_of_two_needs_no_padding(spark, pad_all, padded):
+    rows = [(n, 0, n, bytes(4 * n)) for n in (1, 3, 4, 6, 8)]
+    packed = small_frame(spark, rows, "sequence_id bigint, offset bigint, length bigint, ids binary")
+    assert [len(row.ids) // 4 for row in sorted(sequences(packed, 8, pad_all=pad_all).collect())] == padded
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_the_sequences_give_back_the_ids_of_every_text(spark, name):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)
     rows = [*odd_texts(), (None, "a ^ b x^ ^^ <|endoftext|>e \u0301 ΟΔΟΣ İ it 's\u2003x\x1cy 12")]
-    packed = pack(token_pieces(documents(spark, rows), path, 2, 128), 128, pieces_per_batch=200)
-    made = {row.sequence_id: row for row in sequences(packed, 128, pad_id=7).collect()}
+    uncut = token_pieces(documents(spark, rows), path, 2, 128)
+    packed = pack(uncut, 128, pieces_per_batch=200, max_padding=0.6)
+    made = {row.sequence_id: row for row in sequences(packed, 128, pad_id=7, pad_all=True).collect()}
     pieces = packed.collect()
 
     def ids(piece) -> list[int]:

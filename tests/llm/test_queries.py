@@ -5,7 +5,9 @@ import html
 import os
 import re
 import zlib
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +51,21 @@ def digest(separator: str, items) -> str:
     return hashlib.sha256(separator.join(items).encode()).hexdigest()
 
 
-def expected_pieces(rows) -> list[tuple]:
+def assert_packs(pieces: list, texts: dict) -> None:
+    """Every id of every text lies in one piece, and the pieces fill few sequences without a gap."""
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER))
-    encoded = [(n, [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]) for n, text in rows]
-    return [
-        (n, at, len(ids[at : at + 4096]), zlib.crc32(np.array(ids[at : at + 4096], "<u4")), len(ids))
-        for n, ids in encoded
-        for at in range(0, len(ids), 4096)
-    ]
+    ids = {n: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2] for n, text in texts.items()}
+    covered, filled = Counter(), Counter()
+    for piece in sorted(pieces, key=attrgetter("start")):
+        own = ids[piece.doc_id]
+        assert (piece.start, piece.doc_tokens) == (covered[piece.doc_id], len(own))
+        assert piece.ids_crc32 == zlib.crc32(np.array(own[piece.start : piece.start + piece.length], "<u4"))
+        covered[piece.doc_id] += piece.length
+    for piece in sorted(pieces, key=attrgetter("offset")):
+        assert piece.offset == filled[piece.sequence_id] and 0 < piece.length <= 4096 - piece.offset
+        filled[piece.sequence_id] += piece.length
+    assert covered == {n: len(own) for n, own in ids.items()}
+    assert len(filled) < filled.total() / (0.99 * 4096) + 1
 
 
 def test_near_duplicate_classes(spark, sample_dir):
@@ -132,7 +141,6 @@ def test_reports_on_odd_rows_match_plain_python(spark, odd_corpus):
     expected = {
         queries.near_duplicate_classes: brute_force.similarity_classes(rows, 4, 0.85),
         queries.quality_verdicts: [(n, *brute_force.statistics(text)) for n, text in rows],
-        queries.packed_documents: expected_pieces(rows),
         queries.deduplicated_passages: [
             (n, size, size - len(kept[n]), digest(" ", kept[n])) for n, size in sizes.items()
         ],
@@ -146,6 +154,11 @@ def test_reports_on_odd_rows_match_plain_python(spark, odd_corpus):
             assert bag(row[: len(wanted[0])] for row in found) == bag(wanted)
 
 
+def test_odd_rows_are_packed_whole(spark, odd_corpus):
+    texts = dict(read_rows(odd_corpus, "documents", "doc_id", "text"))
+    assert_packs(queries.packed_documents(spark, odd_corpus).collect(), texts)
+
+
 def test_the_pipeline_packs_each_text_that_it_keeps_once_from_odd_and_repeated_rows(spark, odd_corpus):
     docs = read_table(spark, odd_corpus, "documents")
     texts, docs = dict(docs.select("doc_id", "text").collect()), docs.union(docs)
@@ -154,7 +167,7 @@ def test_the_pipeline_packs_each_text_that_it_keeps_once_from_odd_and_repeated_r
     kept = {row.doc_id: texts[row.doc_id] for row in docs.collect()}
     assert len(set(kept.values())) == len(kept) > 20
     assert min(len(text.split()) for text in kept.values()) >= 20
-    assert bag(docs.drop("sequence_id", "offset")) == bag(expected_pieces(kept.items()))
+    assert_packs(docs.collect(), kept)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
@@ -178,7 +191,7 @@ def test_every_stage_of_the_pipeline_takes_effect_on_what_it_is_given(spark, sam
     assert set(unseen) == {n for n, text in unique.items() if not brute_force.overlap(text, items, 10)[1]}
     assert all((safe[n] != text) == bool(brute_force.strong_secrets(text)) for n, text in unseen.items())
     assert not any(map(brute_force.strong_secrets, safe.values()))
-    assert bag(pieces.drop("sequence_id", "offset")) == bag(expected_pieces(safe.items()))
+    assert_packs(pieces.collect(), safe)
 
 
 def test_empty_tables_give_empty_results(spark, sample_dir, tmp_path):
