@@ -22,7 +22,7 @@ class Progress:
 
     def __init__(self, graph: Graph, folder: str, *settings: float):
         id_type = graph.users.schema["user_id"].dataType.simpleString()
-        schema = f"user_id {id_type}, followees bigint, is_seed boolean, user_rank double"
+        schema = f"user_id {id_type}, followees bigint, is_seed boolean, user_rank double, gain double"
         self._graph = graph
         self._table = Table(graph.users.sparkSession, f"{folder}/_progress", schema)
         self._run = Table.label_for(graph.fingerprint, *settings)

@@ -178,6 +178,13 @@ def test_settling_resumes_only_the_ranks_of_the_same_graph(spark, out, iteration
     assert iterations == [1]
 
 
+def test_settling_can_turn_to_the_frontier_at_a_saved_iteration(spark, out, monkeypatch):
+    monkeypatch.setattr(pagerank, "EXTRAPOLATE_AT", ranks.SAVE_EVERY - 1)
+    monkeypatch.setattr(pagerank, "FRONTIER_SHARE", 1)
+    settled = mapping(ranks.rank_until_settled(edges_of(spark, [(1, 2)]), str(out)))
+    assert settled == pytest.approx({1: 2 / 2.85, 2: 3.7 / 2.85}, rel=0.001)
+
+
 def test_repeating_a_refresh_changes_nothing(spark, out):
     ranks.store_ranks(edges_of(spark, [(1, 2)]), str(out), iterations=1)
     follows = edges_of(spark, [(1, 2), (2, 3)])
