@@ -11,6 +11,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithspark.functions.values import exact_id
 from kithspark.jobs.lookups import Stores
 from kithspark.operators.recommend.friends_of_friends import requested_recommendations
 from kithspark.operators.site import responses
@@ -24,6 +25,7 @@ from kithspark.operators.site.requests import (
     rejected_requests,
     validate_requests,
 )
+from kithspark.plans.lookup import with_keys
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
@@ -65,7 +67,9 @@ def _with_empty_answers(entries: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _logins(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
-    checked = check_logins(login_attempts(requests), stores.read("accounts"))
+    """Logins go to the accounts' own source, since no keyed store may hold a password."""
+    ids = materialize(asked_ids(requests, "login")).select(exact_id(F.col("id_param")))
+    checked = check_logins(login_attempts(requests), with_keys(stores.read("accounts"), "user_id", ids))
     return table.upsert(checked.withColumn("response", responses.response("name", "profile")))
 
 

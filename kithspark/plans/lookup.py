@@ -4,10 +4,27 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
+# Up to this many keys are handed to the source as a filter.
+PUSHED_KEYS = 100
+
+
+def with_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
+    """The rows whose ``key`` is in the one column of the materialized ``keys``.
+
+    Few keys become a filter, with which a database uses its index and the Parquet reader skips the files
+    and pages that cannot hold them. More are joined.
+    """
+    keys = keys.toDF(key).dropna()
+    first = [value for (value,) in keys.take(PUSHED_KEYS + 1)]
+    if len(first) <= PUSHED_KEYS:
+        return rows.where(F.col(key).isin(first))
+    return skew_join(rows, keys.distinct(), key, "left_semi")
+
 
 class Lookup(ABC):
     """A table that is asked by the values of its column ``key``. A null matches nothing."""
@@ -31,7 +48,7 @@ class Lookup(ABC):
 
 
 class Scan(Lookup):
-    """Rows in no particular layout. All are read, but only the wanted ones go on to ``finish``."""
+    """Rows in whatever layout their source has. Only the wanted ones go on to ``finish``."""
 
     def __init__(self, rows: DataFrame, key: str, finish: Callable[[DataFrame], DataFrame] | None = None):
         self.key, self._rows, self._finish = key, rows, finish or (lambda kept: kept)
@@ -41,4 +58,4 @@ class Scan(Lookup):
         return self._finish(self._rows)
 
     def read(self, keys: DataFrame) -> DataFrame:
-        return self._finish(skew_join(self._rows, self._wanted(keys), self.key, "left_semi"))
+        return self._finish(with_keys(self._rows, self.key, keys))

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.plans.lookup import Scan
+from kithspark.plans.lookup import Scan, with_keys
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
@@ -68,9 +68,7 @@ class EdgesByEnd(Scan):
         super().__init__(follow_cells, end, lambda cells: stored_edges(cells).drop("written_at"))
 
     def read(self, keys: DataFrame) -> DataFrame:
-        wanted = self._wanted(keys)
         ends = self._rows.where((F.col("col_family") == FAMILY) & (F.col("qualifier") == self.key))
-        ends = ends.select("row_key", F.col("cell_value").cast("string").alias(self.key))
-        naming = materialize(skew_join(ends, wanted, self.key, "left_semi").select("row_key"))
-        current = self._finish(skew_join(self._rows, naming.distinct(), "row_key", "left_semi"))
-        return skew_join(current, wanted, self.key, "left_semi")
+        naming = with_keys(ends, "cell_value", keys.select(keys[0].cast("binary"))).select("row_key")
+        current = self._finish(with_keys(self._rows, "row_key", materialize(naming)))
+        return skew_join(current, self._wanted(keys), self.key, "left_semi")

@@ -12,7 +12,7 @@ from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.site import responses
 from kithspark.operators.text import post_search, suffix_counts
 from kithspark.operators.vectors import search
-from kithspark.plans import ordering, skew
+from kithspark.plans import lookup, ordering, skew
 from kithspark.plans.small import small_frame
 from kithspark.sinks import keyed
 
@@ -42,6 +42,7 @@ def make_everything_hot(monkeypatch) -> None:
     monkeypatch.setattr(post_search, "FIRST_DEPTH", 8)
     monkeypatch.setattr(search, "TILE_SIDE", 25)
     monkeypatch.setattr(suffix_counts, "SAMPLED_LINES", 0.5)
+    monkeypatch.setattr(lookup, "PUSHED_KEYS", 2)
     monkeypatch.setattr(keyed, "BROADCAST_BYTES", 3000)
     monkeypatch.setattr(frontier, "BROADCAST_USERS", 10)
     monkeypatch.setattr(frontier, "MAX_PARTS", 3)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from kithspark import cli
 from kithspark.jobs import lookups, site
-from kithspark.plans import skew
+from kithspark.plans import lookup, skew
 from kithspark.plans.scratch import materialize
 from kithspark.plans.small import small_frame
 from kithspark.queries.requests import KEYED_LOOKUP_JOB_SQL
@@ -80,7 +80,18 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     assert bag(KeyedTable(spark, str(tmp_path)).read(keys(spark, 1, 2))) == bag([(1,)])
 
 
-def test_overwritten_and_deleted_cells_do_not_show_through_a_lookup(spark):
+def test_few_keys_are_pushed_to_an_export_and_many_are_joined(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "PUSHED_KEYS", 3)
+    export = lookup.Scan(materialize(spark.range(0, 4000, 1, 20).selectExpr("id AS k", "-id AS v")), "k")
+    few, many = export.read(keys(spark, 70, 70, None, 3999)), export.read(keys(spark, 1, 2, 3, 3, None))
+    assert bag(few) == bag([(70, -70), (3999, -3999)]) and metric(few, "Scan parquet", "numOutputRows") <= 400
+    assert bag(many) == bag((n, -n) for n in (1, 2, 3)) and metric(many, "Join", "numOutputRows") == 3
+    assert export.read(keys(spark, None)).isEmpty()
+
+
+@pytest.mark.parametrize("pushed_keys", [0, 100])
+def test_overwritten_and_deleted_cells_do_not_show_through_a_lookup(spark, monkeypatch, pushed_keys):
+    monkeypatch.setattr(lookup, "PUSHED_KEYS", pushed_keys)
     followees = {"kept": [b"1"], "left": [b"1", b"2"], "came": [b"2", b"1"], "gone": [b"1", None]}
     cells = [(key, "data", "follower", b"9", EARLY) for key in followees]
     for key, values in followees.items():
@@ -90,7 +101,10 @@ def test_overwritten_and_deleted_cells_do_not_show_through_a_lookup(spark):
     assert bag(found) == bag([("kept", "9", "1"), ("came", "9", "1")])
 
 
-def test_one_request_shuffles_only_its_own_rows_of_the_exports(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("pushed_keys", [0, 100])
+def test_one_request_shuffles_only_its_own_rows_of_the_exports(spark, tmp_path, monkeypatch, pushed_keys):
+    monkeypatch.setattr(lookup, "PUSHED_KEYS", pushed_keys)
+
     def cells(pairs: str):
         rows = spark.range(20_000).selectExpr("string(id) AS row_key", f"stack(2, {pairs}) AS (qualifier, n)")
         value = "binary(string(n)) AS cell_value"
@@ -110,6 +124,15 @@ def test_one_request_shuffles_only_its_own_rows_of_the_exports(spark, tmp_path,
     assert n_rows < 200
 
 
+def test_one_login_shuffles_only_its_own_account(spark, tmp_path, monkeypatch):
+    # The password is made up for the test.
+    accounts = spark.range(9000).selectExpr("id AS user_id", "'pw' AS passwd", "'n' AS user_name", "'u' AS url")
+    stores = lookups.Stores({"accounts": materialize(accounts)}.__getitem__)
+    request = small_frame(spark, [(1, "login", "100", "pw", EARLY, EARLY)], SCHEMAS["site_requests"])
+    answer, n_rows = shuffled(monkeypatch, partial(site.answer_route, "login", request, stores, str(tmp_path)))
+    assert bag(answer.select("matched", "name")) == {(True, "n"): 1} and n_rows < 10
+
+
 def test_ids_are_looked_up_in_stores_built_earlier(spark, odd_dir, tmp_path):
     cli.main(["key-stores", odd_dir, f"{tmp_path}/keyed"])
     requests = table_path(odd_dir, "site_requests")
