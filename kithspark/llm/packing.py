@@ -117,8 +117,9 @@ def fill_gaps(lengths: np.ndarray, windows: np.ndarray, capacity: int, max_paddi
 
 def _pack_batch(rows: pa.Table, capacity: int, max_padding: float) -> pa.Table:
     pieces = pa.Table.from_struct_array(rows["piece"])
-    telling = [name for name in ("doc_id", "start", "length", "ids") if name in pieces.column_names]
-    order = pc.sort_indices(pieces, [(name, "ascending") for name in telling]).to_numpy()
+    fields = pieces.flatten()
+    telling = [name for name in ("doc_id", "start", "length", "doc_key.digest") if name in fields.column_names]
+    order = pc.sort_indices(fields, [(name, "ascending") for name in telling]).to_numpy()
     lengths = pieces["length"].to_numpy()[order].astype(np.int64)
     parts = fill_gaps(lengths, fill_windows(lengths.tolist(), capacity), capacity, max_padding)
 
@@ -131,6 +132,7 @@ def _pack_batch(rows: pa.Table, capacity: int, max_padding: float) -> pa.Table:
     before = boundaries(parts.lengths)[:-1]
     columns["sequence_id"] = parts.windows + (rows["batch"][0].as_py() << BATCH_SHIFT)
     columns["offset"] = before - before[run_starts(parts.windows)][parts.windows]
+    columns["is_cut"] = parts.lengths < lengths[parts.pieces]
     return pa.table(columns)
 
 
@@ -139,24 +141,25 @@ def pack(
 ) -> DataFrame:
     """Give pieces of ``doc_id``, ``start`` and ``length`` a ``sequence_id`` and a gapless ``offset``.
 
-    Pieces stay whole unless more than ``max_padding`` of their batch would be padding. A cut piece is a
-    row per part, each with its own ``start``, ``length`` and, if that column is there, ``ids``. Other
-    columns are carried along, except that the two new ones are replaced. Every row is placed, repeated
+    Pieces stay whole unless more than ``max_padding`` of their batch would be padding. One that ``is_cut``
+    is a row per part, each with its own ``start``, ``length`` and, if that column is there, ``ids``. Other
+    columns are carried along, except that the three new ones are replaced. Every row is placed, repeated
     ones too, and the result does not depend on how the input is partitioned. A length that is null or
     outside 1 to ``capacity`` is an error. Equal lengths go by id and start; no pieces give no rows.
     """
     if not 0 <= max_padding < 1:
         raise ValueError(f"max_padding must be at least 0 and below 1, not {max_padding}")
+    placement = StructType.fromDDL("sequence_id long, offset long, is_cut boolean")
     pieces, found = measured(
         settle,
-        pieces.drop("sequence_id", "offset"),
+        pieces.drop(*placement.names),
         n=F.count("*"),
         n_fitting=F.count_if(F.col("length").between(1, capacity)),
     )
     if found["n_fitting"] < found["n"]:
         raise ValueError(f"{found['n'] - found['n_fitting']} pieces have no length from 1 to {capacity}")
     batch = F.expr(f"pmod(xxhash64(doc_id, start, length), {found['n'] // pieces_per_batch + 1}) AS batch")
-    schema = StructType([*pieces.schema]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([*pieces.schema, *placement])
     batches = partitioned_by(pieces.select(F.struct("*").alias("piece"), batch), "batch").groupBy("batch")
     return batches.applyInArrow(lambda rows: _pack_batch(rows, capacity, max_padding), schema)
 

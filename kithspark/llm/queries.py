@@ -18,10 +18,10 @@ from kithspark.llm.licences import scan_licences
 from kithspark.llm.main_text import with_main_text
 from kithspark.llm.packing import pack
 from kithspark.llm.quality import judge_quality
-from kithspark.llm.storage import read_table
+from kithspark.llm.storage import read_table, settle
 from kithspark.llm.substrings import repeated_passages
 from kithspark.llm.text_tries import later_copies
-from kithspark.llm.tokens import token_pieces
+from kithspark.llm.tokens import token_pieces, with_ids
 from kithspark.llm.toxicity import train_toxicity, with_toxicity
 from kithspark.llm.url_filter import judge_urls
 from kithspark.plans.scratch import scratch_folder
@@ -64,13 +64,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the training sequences, with a checksum of its ids.
 
-    The tokenizer's folder defaults to the one named in ``TOKENIZER_DIR``.
+    Only lengths and checksums are shuffled; the few documents that packing cuts are encoded again. The
+    tokenizer's folder defaults to the one named in ``TOKENIZER_DIR``.
     """
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
-    pieces = token_pieces(docs, tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS)
-    return pack(pieces, SEQUENCE_TOKENS).selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    encoding, checksum = (tokenizer, END_OF_DOCUMENT, SEQUENCE_TOKENS), {"ids_crc32": F.crc32("ids")}
+    plan = settle(pack(token_pieces(docs, *encoding).withColumns(checksum).drop("ids"), SEQUENCE_TOKENS))
+    parts = with_ids(plan.where("is_cut"), docs, *encoding).withColumns(checksum)
+    columns = "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    return plan.where("NOT is_cut").select(*columns).union(parts.select(*columns))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,8 +13,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from kithspark.llm.corpus import KEY_TYPE, keyed_texts, only
 from kithspark.llm.words import VERBATIM, Words, chunks, ranges
+from kithspark.plans.skew import skew_join
 
 if TYPE_CHECKING:
     from tokenizers import Tokenizer
@@ -173,7 +176,7 @@ def _cut_pieces(
         pieces = [ids[at : at + step] for ids in encoded for at in range(0, len(ids), step)]
         yield pa.record_batch(
             {
-                "doc_id": chunk["doc_id"].take(rows),
+                "doc_key": chunk["doc_key"].take(rows),
                 "start": starts,
                 "length": np.minimum(sizes[rows] - starts, capacity),
                 "doc_tokens": sizes[rows],
@@ -185,8 +188,8 @@ def _cut_pieces(
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
     """Every row's ids followed by ``end_id``, cut only where they exceed ``capacity``.
 
-    Columns: ``doc_id``, ``start`` (the row's ids before the piece), ``length``, ``doc_tokens`` and
-    ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is the end id alone.
+    Columns: ``doc_id``, ``doc_key``, ``start`` (the row's ids before the piece), ``length``, ``doc_tokens``
+    and ``ids`` (little-endian unsigned 32-bit integers). A null or empty text is the end id alone.
     Repeated rows and rows without an id are cut like any other. The tokenizer's JSON file is read
     where the application runs and sent to the executors.
     """
@@ -194,7 +197,22 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         raise ValueError(f"capacity must be at least 1, not {capacity}")
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
-    return docs.selectExpr("bigint(doc_id) AS doc_id", "text").mapInArrow(
+    pieces = keyed_texts(docs).mapInArrow(
         partial(_cut_pieces, shared=shared, end_id=end_id, capacity=capacity),
-        "doc_id long, start long, length long, doc_tokens long, ids binary",
+        f"doc_key {KEY_TYPE}, start long, length long, doc_tokens long, ids binary",
     )
+    return pieces.select("doc_key.doc_id", "*")
+
+
+def with_ids(parts: DataFrame, docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+    """Add the ``ids`` to materialized rows of ``doc_key``, ``start`` and ``length``, each within one piece.
+
+    Only their documents are encoded. So pieces can be packed by their lengths alone, and the ids be made
+    later, for just the sequences that are wanted.
+    """
+    pieces = token_pieces(only(docs, parts.select("doc_key").distinct()), tokenizer_file, end_id, capacity)
+    piece = F.expr(f"named_struct('doc', doc_key, 'number', start div {capacity}) AS _piece")
+    pieces = pieces.select(piece, "ids").dropDuplicates(["_piece"])
+    own = F.expr(f"substring(ids, int(start % {capacity}) * {ID_BYTES} + 1, int(length) * {ID_BYTES})")
+    joined = skew_join(parts.drop("ids").select("*", piece), pieces, "_piece")
+    return joined.withColumn("ids", own).drop("_piece")

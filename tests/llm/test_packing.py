@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from kithspark.llm.packing import difference, fill_gaps, fill_windows, pack, sequences
-from kithspark.llm.tokens import Encoder, WordCache, token_pieces
+from kithspark.llm.storage import settle
+from kithspark.llm.tokens import Encoder, WordCache, token_pieces, with_ids
 from kithspark.llm.words import Words
 from kithspark.plans.small import small_frame
 from tests.helpers import bag
@@ -91,6 +92,17 @@ def test_the_parts_of_cut_pieces_give_back_their_ids(spark):
     assert joined == ids and 33 * len(rows) >= 0.99 * 64 * len(made)
 
 
+def test_ids_made_after_packing_are_those_that_travel_with_the_pieces(spark):
+    encoding = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, 128
+    rows = [(n % 3 or None, f"{n % 20} " + "word " * 200) for n in range(80)]
+    docs = documents(spark, [*rows, (5, None)])
+    pieces = token_pieces(docs, *encoding)
+    plan = settle(pack(pieces.drop("ids"), 128))
+    assert not plan.where("is_cut AND start > 128").isEmpty()
+    packed = pack(pieces, 128)
+    assert bag(with_ids(plan, docs, *encoding).select(*packed.columns)) == bag(packed)
+
+
 @pytest.mark.parametrize("pad_all, padded", [(False, [1, 8, 4, 8, 8]), (True, [8] * 5)])
 def test_a_power_of_two_needs_no_padding(spark, pad_all, padded):
     rows = [(n, 0, n, bytes(4 * n)) for n in (1, 3, 4, 6, 8)]
