@@ -25,6 +25,7 @@ by 64-bit hashes.
 from fractions import Fraction
 from functools import partial
 from itertools import count
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,14 @@ LEADING_MARGIN = 2.25
 PAIRS_PER_HOLDER = 8
 
 
+class _Contested(NamedTuple):
+    """Holders that may still link across components, their number, and the most pairs that they can make."""
+
+    holders: DataFrame
+    n_holders: int
+    n_pairs: int
+
+
 class JaccardJoin:
     """Links the documents whose sets of ``length``-word n-grams reach a Jaccard ``threshold``."""
 
@@ -83,8 +92,8 @@ class JaccardJoin:
         """
         members = self._members.where("size > 0").select("set_key", "doc_key.doc_id")
         names = members.groupBy("set_key").agg(F.min("doc_id").alias("set_id"))
-        holders, _ = self._contested(self._sets.selectExpr("set_key", "set_key AS component"))
-        links = self._verified(self._pairs_across(holders))
+        all_apart = self._contested(self._sets.selectExpr("set_key", "set_key AS component"))
+        links = self._verified(self._pairs_across(all_apart))
         for end in "ab":
             links = skew_join(links, names.toDF(end, f"{end}_id"), end)
         ends = "least(a_id, b_id) AS left_id", "greatest(a_id, b_id) AS right_id"
@@ -93,16 +102,17 @@ class JaccardJoin:
     def _linked(self) -> DataFrame:
         links, n_links = _settle_and_sum(self._verified(self._pivot_pairs()), "1")
         linked = components(links, n_links)
-        holders, is_last = self._contested(linked)
+        apart, n_further = self._contested(linked), None
         for seed in count():
-            pairs = self._pairs_across(holders) if is_last else self._pairs_with_fresh_pivots(holders, seed)
+            is_last = n_further == 0 or apart.n_pairs <= PAIRS_PER_HOLDER * apart.n_holders
+            pairs = self._pairs_across(apart) if is_last else self._fresh_pivot_pairs(apart.holders, seed)
             further, n_further = _settle_and_sum(self._verified(pairs), "1")
             if n_further:
                 links, n_links = links.union(further), n_links + n_further
                 linked = components(links, n_links)
             if is_last:
                 return linked
-            holders, is_last = self._contested(linked) if n_further else (holders, True)
+            apart = self._contested(linked) if n_further else apart
 
     def _classified(self) -> DataFrame:
         rows = skew_join(self._members, self._linked(), "set_key", "left").selectExpr(
@@ -163,8 +173,8 @@ class JaccardJoin:
         pairs = skew_join(self._holders, self._holders.groupBy("shingle").agg(pivot), "shingle")
         return _distinct_pairs(pairs.where("size <= pivot.reach AND pivot.size <= reach"), "pivot.set_key")
 
-    def _contested(self, linked: DataFrame) -> tuple[DataFrame, bool]:
-        """The holders of rare n-grams that several components share, and whether their pairs are few.
+    def _contested(self, linked: DataFrame) -> _Contested:
+        """The holders of rare n-grams that several components share.
 
         Of two sets that are apart, at least one ``is_outsider`` to the component of their n-gram's pivot.
         """
@@ -184,20 +194,20 @@ class JaccardJoin:
             .selectExpr(*holders.columns, "component != of_pivot AS is_outsider", "n_holders")
         )
         holders = skew_join(holders, self._sets.select("set_key", "signature"), "set_key")
-        n_pairs = F.expr("nvl(avg(if(is_outsider, n_holders, 0)), 0)")
-        holders, found = measured(settle, holders, n_pairs=n_pairs)
-        return holders.drop("n_holders"), found["n_pairs"] <= PAIRS_PER_HOLDER
+        n_pairs = F.expr("nvl(sum(if(is_outsider, double(n_holders), 0)), 0)")
+        holders, found = measured(settle, holders, n_holders=F.count("*"), n_pairs=n_pairs)
+        return _Contested(holders.drop("n_holders"), found["n_holders"], int(found["n_pairs"]))
 
-    def _pairs_with_fresh_pivots(self, holders: DataFrame, seed: int) -> DataFrame:
+    def _fresh_pivot_pairs(self, holders: DataFrame, seed: int) -> DataFrame:
         """Each holder with one holder of its n-gram that is drawn anew for every n-gram and seed."""
         drawn = F.min_by(F.struct(*holders.columns), F.xxhash64(F.lit(seed), "shingle", "set_key"))
         pivots = holders.groupBy("shingle").agg(drawn.alias("other"))
         return self._plausible(skew_join(holders, pivots, "shingle"))
 
-    def _pairs_across(self, holders: DataFrame) -> DataFrame:
+    def _pairs_across(self, apart: _Contested) -> DataFrame:
         """All pairs that may link and are not in one component yet."""
-        outsiders = holders.where("is_outsider").selectExpr("shingle", "struct(*) AS other")
-        pairs = fan_out_join(outsiders, holders, "shingle")
+        outsiders = apart.holders.where("is_outsider").selectExpr("shingle", "struct(*) AS other")
+        pairs = fan_out_join(outsiders, apart.holders, "shingle", apart.n_pairs)
         return self._plausible(pairs.where("NOT is_outsider OR set_key < other.set_key"))
 
     def _plausible(self, pairs: DataFrame) -> DataFrame:
