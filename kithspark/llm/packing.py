@@ -85,7 +85,7 @@ def fill_windows(lengths: list[int], capacity: int) -> np.ndarray:
 
 
 class Parts(NamedTuple):
-    """Part ``i`` is ``lengths[i]`` tokens of ``pieces[i]`` after its first ``skips[i]``, in ``windows[i]``."""
+    """Part ``i`` is ``lengths[i]`` tokens of ``pieces[i]`` from ``skips[i]`` on, in ``windows[i]``."""
 
     pieces: np.ndarray
     skips: np.ndarray
@@ -117,8 +117,8 @@ def fill_gaps(lengths: np.ndarray, windows: np.ndarray, capacity: int, max_paddi
 
 def _pack_batch(rows: pa.Table, capacity: int, max_padding: float) -> pa.Table:
     pieces = pa.Table.from_struct_array(rows["piece"])
-    fields = pieces.flatten()
-    telling = [name for name in ("doc_id", "start", "length", "doc_key.digest") if name in fields.column_names]
+    fields, names = pieces.flatten(), ("doc_id", "start", "length", "doc_key.digest")
+    telling = [name for name in names if name in fields.column_names]
     order = pc.sort_indices(fields, [(name, "ascending") for name in telling]).to_numpy()
     lengths = pieces["length"].to_numpy()[order].astype(np.int64)
     parts = fill_gaps(lengths, fill_windows(lengths.tolist(), capacity), capacity, max_padding)

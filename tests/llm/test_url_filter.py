@@ -44,7 +44,8 @@ def test_rules_come_before_the_list_with_or_without_a_cascade(spark, max_bytes):
 
 @pytest.mark.parametrize("max_bytes", [1000, 0])
 def test_an_entry_with_a_path_lists_that_page_and_its_folder(spark, max_bytes):
-    entries = [("Mixed.example", "/spam/"), ("mixed.example", "/a/1.html"), ("bad.example", "/"), (None, "/x")]
+    entries = [("Mixed.example", "/spam/"), ("mixed.example", "/a/1.html")]
+    entries += [("bad.example", "/"), (None, "/x")]
     expected = [
         ("http://mixed.example/spam", True),
         ("https://MIXED.example:443/spam//?q=1", True),
