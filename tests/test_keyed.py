@@ -126,10 +126,11 @@ def test_one_request_shuffles_only_its_own_rows_of_the_exports(spark, tmp_path,
 
 def test_one_login_shuffles_only_its_own_account(spark, tmp_path, monkeypatch):
     # The password is made up for the test.
-    accounts = spark.range(9000).selectExpr("id AS user_id", "'pw' AS passwd", "'n' AS user_name", "'u' AS url")
-    stores = lookups.Stores({"accounts": materialize(accounts)}.__getitem__)
+    rows = spark.range(9000).selectExpr("id AS user_id", "'pw' AS passwd", "'n' AS user_name", "'u' AS url")
+    stores = lookups.Stores({"accounts": materialize(rows)}.__getitem__)
     request = small_frame(spark, [(1, "login", "100", "pw", EARLY, EARLY)], SCHEMAS["site_requests"])
-    answer, n_rows = shuffled(monkeypatch, partial(site.answer_route, "login", request, stores, str(tmp_path)))
+    job = partial(site.answer_route, "login", request, stores, str(tmp_path))
+    answer, n_rows = shuffled(monkeypatch, job)
     assert bag(answer.select("matched", "name")) == {(True, "n"): 1} and n_rows < 10
 
 
