@@ -15,7 +15,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.filesystem import qualified, read_note, write_note
+from kithspark.filesystem import list_names, qualified, read_note, write_note
 from kithspark.plans import skew
 from kithspark.plans.lookup import Lookup
 from kithspark.plans.parallel import shuffle_partitions
@@ -30,17 +30,40 @@ MAX_BUCKETS = 100_000
 BROADCAST_BYTES = 16 << 20
 PUSHED_KEYS = 10
 
+_LAYOUT = "_layout"
+
+
+def _layout_notes(spark: SparkSession, folder: str) -> list[str]:
+    """Each write ends by adding a numbered note and overwrites none, so it never disturbs a reader."""
+    return [name for name in list_names(spark, folder) if name.startswith(_LAYOUT)]
+
+
+def _read_layout(spark: SparkSession, folder: str) -> dict | None:
+    notes = (read_note(spark, f"{folder}/{name}") for name in reversed(_layout_notes(spark, folder)))
+    return next((json.loads(note) for note in notes if note and note.endswith("}")), None)
+
+
+def _write_layout(spark: SparkSession, folder: str, layout: dict) -> None:
+    last = max((int(name.removeprefix(_LAYOUT) or 0) for name in _layout_notes(spark, folder)), default=0)
+    write_note(spark, f"{folder}/{_LAYOUT}{last + 1:08d}", json.dumps(layout))
+
+
+def require_join_kind(how: str) -> None:
+    """Refuse a join that would need the stored rows that nobody asked for."""
+    if how not in ("inner", "left"):
+        raise ValueError(f"a join to a keyed table is inner or left, not {how}")
+
 
 class KeyedTable(Lookup):
     """The table that :meth:`write` last finished in a folder, in this session or any earlier one."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        note = read_note(spark, f"{folder}/_layout")
-        if not note:
+        layout = _read_layout(spark, folder)
+        if layout is None:
             raise FileNotFoundError(f"{folder} holds no finished keyed table")
-        layout = json.loads(note)
         self.key, self.n_buckets, name = layout["key"], layout["n_buckets"], layout["name"]
         self._slot, path = [self.key, "_salt"], qualified(spark, f"{folder}/{name}")
+        self.path, self.n_rows = path, layout.get("n_rows", 0)
         if not spark.catalog.tableExists(name):
             slot, location = f"(`{self.key}`, _salt)", json.dumps(f"{path}/rows", ensure_ascii=False)
             spark.sql(
@@ -52,6 +75,11 @@ class KeyedTable(Lookup):
         self._rows = spark.table(name)
         self._split = spark.read.parquet(f"{path}/split") if layout["has_split_keys"] else None
 
+    @classmethod
+    def find(cls, spark: SparkSession, folder: str) -> Self | None:
+        """The table in a folder; None if no write to it has finished."""
+        return cls(spark, folder) if _read_layout(spark, folder) else None
+
     @classmethod
     def write(cls, rows: DataFrame, folder: str, key: str, n_buckets: int | None = None) -> Self:
         """Make the rows that have a key the whole table. A stopped write leaves the earlier one in place.
@@ -77,17 +105,20 @@ class KeyedTable(Lookup):
         writer = placed.write.partitionBy("_bucket").bucketBy(n_buckets, key, "_salt").sortBy(key, "_salt")
         writer.saveAsTable(name, "parquet", path=f"{path}/rows")
         layout = {"name": name, "key": key, "n_buckets": n_buckets, "has_split_keys": sizes is not None}
-        layout["schema"] = placed.schema.toNullable().toDDL()
-        write_note(spark, f"{folder}/_layout", json.dumps(layout))
+        layout |= {"n_rows": found["n"], "schema": placed.schema.toNullable().toDDL()}
+        _write_layout(spark, folder, layout)
         return cls(spark, folder)
 
+    def whole(self) -> DataFrame:
+        """The rows of all keys."""
+        return self._rows.drop("_salt", "_bucket")
+
     def read(self, keys: DataFrame) -> DataFrame:
         return self._stored(keys).drop("_salt", "_bucket")
 
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """Rows go to the buckets, except those of their own hot keys, to which the stored rows come."""
-        if how not in ("inner", "left"):
-            raise ValueError(f"a join to a keyed table is inner or left, not {how}")
+        require_join_kind(how)
         rows, found = measured(materialize, self._with_salts(rows), n=F.count("*"))
         if found["n"] <= self.n_buckets:
             joined = skew_join(rows, self._stored(rows.select(self.key)), self._slot, how)

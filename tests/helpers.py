@@ -53,6 +53,10 @@ def edges_of(spark: SparkSession, pairs) -> DataFrame:
     return small_frame(spark, list(pairs), "follower bigint, followee bigint")
 
 
+def keys(spark: SparkSession, *values: int | None) -> DataFrame:
+    return small_frame(spark, [(value,) for value in values], "k bigint")
+
+
 def lines_of(spark: SparkSession, *lines: str, file_name: str = "a.txt") -> DataFrame:
     return small_frame(spark, [(file_name, line) for line in lines], "file_name string, line string")
 
@@ -105,6 +109,12 @@ def plan_nodes(rows: DataFrame) -> list:
     return nodes
 
 
+def stored_side_is_shuffled(rows: DataFrame) -> bool:
+    """Whether any exchange has a keyed table below it with no join in between."""
+    exchanges = [node for node in plan_nodes(rows) if node.nodeName() == "Exchange"]
+    return any(re.search("Join|keyed_|$", node.treeString())[0] == "keyed_" for node in exchanges)
+
+
 def _measured(rows: DataFrame, operator: str, name: str) -> list[int]:
     metrics = (node.metrics() for node in plan_nodes(rows) if re.search(operator, node.nodeName()))
     return [found.apply(name).value() for found in metrics]

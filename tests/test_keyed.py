@@ -1,6 +1,5 @@
 """Lookups by key: right answers, and only the part of a store that they need read or shuffled."""
 
-import re
 from datetime import datetime
 from functools import partial
 
@@ -19,21 +18,11 @@ from kithspark.sinks.table import Table
 from kithspark.sources.cells import EdgesByEnd
 from kithspark.sources.tables import SCHEMAS, table_path
 from tests.compare import assert_matches_sql
-from tests.helpers import Stop, bag, metric, plan_nodes, shuffled, stop, stored_text
+from tests.helpers import Stop, bag, keys, metric, shuffled, stop, stored_side_is_shuffled, stored_text
 
 EARLY, LATE = datetime(2025, 1, 1), datetime(2025, 1, 2)
 
 
-def keys(spark, *values):
-    return small_frame(spark, [(value,) for value in values], "k bigint")
-
-
-def stored_side_is_shuffled(rows) -> bool:
-    """Whether any exchange has a keyed table below it with no join in between."""
-    exchanges = [node for node in plan_nodes(rows) if node.nodeName() == "Exchange"]
-    return any(re.search("Join|keyed_|$", node.treeString())[0] == "keyed_" for node in exchanges)
-
-
 def test_one_key_opens_one_file_in_a_later_session_too(spark, tmp_path):
     folder = str(tmp_path / "it's a table")
     KeyedTable.write(spark.range(4000).selectExpr("nullif(id div 2, 5) AS k", "id AS v"), folder, "k", 16)
@@ -80,6 +69,14 @@ def test_a_stopped_write_leaves_the_earlier_table(spark, tmp_path, monkeypatch):
     assert bag(KeyedTable(spark, str(tmp_path)).read(keys(spark, 1, 2))) == bag([(1,)])
 
 
+def test_a_half_written_note_hides_neither_the_earlier_table_nor_the_next(spark, tmp_path):
+    KeyedTable.write(keys(spark, 1), str(tmp_path), "k")
+    # This note is cut short on purpose.
+    (tmp_path / "_layout00000002").write_text('{"name": "keyed_')
+    assert bag(KeyedTable(spark, str(tmp_path)).whole()) == bag([(1,)])
+    assert bag(KeyedTable.write(keys(spark, 2), str(tmp_path), "k").whole()) == bag([(2,)])
+
+
 def test_few_keys_are_pushed_to_an_export_and_many_are_joined(spark, monkeypatch):
     monkeypatch.setattr(lookup, "PUSHED_KEYS", 3)
     export = lookup.Scan(materialize(spark.range(0, 4000, 1, 20).selectExpr("id AS k", "-id AS v")), "k")
