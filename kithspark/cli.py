@@ -10,12 +10,13 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import SparkSession
 
-from kithspark.filesystem import read_note
+from kithspark.filesystem import exists, read_note
 from kithspark.jobs import crawls, edge_lists, imports, lookups, phrases, ranks, site, suggestions, upkeep
-from kithspark.jobs.lookups import RECORD_LOOKUPS, Stores
+from kithspark.jobs.lookups import CHANGED_BY, RECORD_LOOKUPS, Stores
 from kithspark.operators.graph.pagerank import TOLERANCE
 from kithspark.operators.graph.sharding import N_SHARDS, SLACK, assign_shards
 from kithspark.operators.site.schemas import document_schema
@@ -31,6 +32,7 @@ from kithspark.sources.documents import read_post_export
 from kithspark.sources.lines import read_lines
 from kithspark.sources.tables import SCHEMAS, Source, load, read_files, read_stream, table_path
 from kithspark.streaming.follows import FollowBacks, FollowerCounts, Recommendations
+from kithspark.streaming.requests import Answers
 from kithspark.streaming.site import FailedLoginAlerts, LoginChecks, Profiles, Timelines
 from kithspark.streaming.text import Completions, PhraseCounts
 
@@ -151,6 +153,17 @@ def key_stores(spark: SparkSession, data_dir: str, keyed_folder: str, sources: s
     lookups.write_keyed_stores(_stores(spark, data_dir, sources), keyed_folder)
 
 
+def refresh_stores(
+    spark: SparkSession, changes_dir: str, data_dir: str, keyed_folder: str, sources: str = ""
+) -> None:
+    """Update keyed stores without rebuilding them, from a data folder of just the rows that changed."""
+    names = [name for name in CHANGED_BY if exists(spark, table_path(changes_dir, name))]
+    if not names:
+        raise FileNotFoundError(f"{changes_dir} holds none of {', '.join(CHANGED_BY)}")
+    changes = {name: load(spark, changes_dir, name) for name in names}
+    lookups.refresh_keyed_stores(_stores(spark, data_dir, sources), changes, keyed_folder)
+
+
 def look_up(
     spark: SparkSession, keyed_folder: str, table_folder: str, ids: str = "", request_folder: str = ""
 ) -> None:
@@ -175,6 +188,20 @@ def answer_requests(
     site.route_requests(requests, _stores(spark, data_dir, sources, keyed_folder), output_folder)
 
 
+def stream_requests(
+    spark: SparkSession,
+    request_folder: str,
+    data_dir: str,
+    output_folder: str,
+    sources: str = "",
+    keyed_folder: str = "",
+    interval: str = "",
+) -> None:
+    """Answer requests as their files arrive; without an interval, catch up and stop."""
+    job = Answers(spark, output_folder, partial(_stores, spark, data_dir, sources, keyed_folder))
+    job.start(read_stream(spark, request_folder, job.source), interval).awaitTermination()
+
+
 def render_pages(
     spark: SparkSession, data_dir: str, output_folder: str, sources: str = "", keyed_folder: str = ""
 ) -> None:
@@ -242,8 +269,10 @@ COMMANDS: dict[str, Callable] = {
     "refresh-ranks": refresh_ranks,
     "shard-users": shard_users,
     "key-stores": key_stores,
+    "refresh-stores": refresh_stores,
     "look-up": look_up,
     "answer-requests": answer_requests,
+    "stream-requests": stream_requests,
     "render-pages": render_pages,
     "index-posts": index_posts,
     "search-posts": search_posts,

@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 from kithspark.functions.values import exact_id, integer_id
 from kithspark.operators.graph.edges import PAIR
 from kithspark.operators.site.accounts import profiles
-from kithspark.plans.lookup import Lookup, Scan
+from kithspark.plans.lookup import Lookup, Scan, with_keys
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
 from kithspark.sinks.keyed import KeyedTable
+from kithspark.sinks.patched import PatchedTable
 from kithspark.sinks.table import Table
 from kithspark.sources.cells import EdgesByEnd, stored_profiles
 from kithspark.sources.tables import Source, load
@@ -34,6 +35,14 @@ LOOKUPS: dict[str, tuple[str, Callable[[DataFrame], Scan]]] = {
 }
 # Those that a user's records come from.
 RECORD_LOOKUPS = ("accounts", "profiles", "followers", "followees", "posts")
+# Each export's column whose rows are read again together when one of them changes.
+CHANGED_BY = {
+    "accounts": "user_id",
+    "profile_cells": "row_key",
+    "follow_cells": "row_key",
+    "posts": "pid",
+    "follow_edges": "follower",
+}
 
 
 class Stores:
@@ -75,8 +84,33 @@ def write_keyed_stores(stores: Stores, folder: str, names: Iterable[str] = LOOKU
 
 
 def open_keyed_stores(spark: SparkSession, folder: str, names: Iterable[str] = LOOKUPS) -> dict[str, Lookup]:
-    """The tables that :func:`write_keyed_stores` left in a folder."""
-    return {name: KeyedTable(spark, f"{folder}/{name}") for name in names}
+    """The tables that :func:`write_keyed_stores` left in a folder, with every refresh since."""
+    return {name: PatchedTable(spark, f"{folder}/{name}") for name in names}
+
+
+def refresh_keyed_stores(stores: Stores, changes: Mapping[str, DataFrame], folder: str) -> None:
+    """Bring keyed stores in line with the exports, given each export's added, altered or removed rows.
+
+    Those rows only tell which records to read again, so they may repeat and come in any order: a late
+    version of a cell never hides a newer one. The tables change one by one; after a stop, run it again.
+    """
+    if unknown := changes.keys() - CHANGED_BY.keys():
+        raise ValueError(f"no keyed store is made from {', '.join(sorted(unknown))}")
+
+    def refresh(export: str) -> None:
+        spark, record = changes[export].sparkSession, CHANGED_BY[export]
+        records = materialize(changes[export].select(record).distinct())
+        reread = with_keys(stores.read(export), record, records)
+        steps = (
+            partial(PatchedTable(spark, f"{folder}/{name}").change, records, make(reread).whole())
+            for name, (source, make) in LOOKUPS.items()
+            if source == export
+        )
+        concurrently(spark, *steps)
+
+    if changes:
+        spark = next(iter(changes.values())).sparkSession
+        concurrently(spark, *(partial(refresh, export) for export in changes))
 
 
 def look_up_records(requests: DataFrame, lookups: Mapping[str, Lookup], table_folder: str) -> DataFrame:

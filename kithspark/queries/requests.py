@@ -1,13 +1,24 @@
 """The site's requests, answered route by route or all together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
 
-from kithspark.jobs.lookups import RECORD_LOOKUPS, Stores, look_up_records, write_keyed_stores
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kithspark.functions.values import zoneless
+from kithspark.jobs.lookups import (
+    RECORD_LOOKUPS,
+    Stores,
+    look_up_records,
+    open_keyed_stores,
+    refresh_keyed_stores,
+    write_keyed_stores,
+)
 from kithspark.jobs.site import answer_route, render_pages, route_requests
 from kithspark.operators.site import activity
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.feeds import timeline_sql
-from kithspark.queries.inputs import LOGINS_SQL, PROFILES_SQL, STORED_EDGES_SQL, STORED_PROFILES_SQL
+from kithspark.queries.inputs import CUTOFF, LOGINS_SQL, PROFILES_SQL, STORED_EDGES_SQL, STORED_PROFILES_SQL
 from kithspark.queries.recommendations import ALL_RECOMMENDATIONS_SQL
 from kithspark.sources.tables import load
 
@@ -129,6 +140,23 @@ KEYED_LOOKUP_JOB_SQL = f"""
     FROM asked JOIN posts ON uid = {_integer_sql("id_param")}"""
 
 
+def keyed_store_refresh(spark: SparkSession, data_dir: str, cutoff: datetime = CUTOFF) -> DataFrame:
+    """Apply the cells and posts since a cutoff to stores keyed before it, and fetch the records asked for."""
+    exports, folder = Stores.load(spark, data_dir), scratch_folder(spark, "keyed")
+    earlier, later = {"accounts": exports.read("accounts")}, {}
+    stored_at = {"follow_cells": "written_at", "profile_cells": "written_at", "posts": "arrived_at"}
+    for name, time in stored_at.items():
+        rows, is_later = exports.read(name), F.col(time) >= zoneless(cutoff)
+        earlier[name], later[name] = rows.where(~is_later), rows.where(is_later)
+    write_keyed_stores(Stores(earlier.__getitem__), folder, RECORD_LOOKUPS)
+    refresh_keyed_stores(exports, later, folder)
+    keyed = open_keyed_stores(spark, folder, RECORD_LOOKUPS)
+    return look_up_records(exports.read("site_requests"), keyed, scratch_folder(spark, "records"))
+
+
+KEYED_STORE_REFRESH_SQL = KEYED_LOOKUP_JOB_SQL
+
+
 def _answer_by_key(spark: SparkSession, data_dir: str, route: str, *names: str) -> DataFrame:
     exports = Stores.load(spark, data_dir)
     stores = Stores(exports.read, write_keyed_stores(exports, scratch_folder(spark, "keyed"), names))

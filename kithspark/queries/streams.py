@@ -1,7 +1,10 @@
 """The streaming jobs, each run over all files of its table and then stopped."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from kithspark.jobs.lookups import Stores
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.feeds import DISTINCT_TIMELINES_SQL
 from kithspark.queries.inputs import (
@@ -15,8 +18,9 @@ from kithspark.queries.inputs import (
     words_sql,
 )
 from kithspark.queries.recommendations import BY_PATHS_SQL
+from kithspark.queries.requests import REQUEST_ROUTING_JOB_SQL
 from kithspark.sources.tables import load, load_stream
-from kithspark.streaming import follows, site, text
+from kithspark.streaming import follows, requests, site, text
 
 
 def stream_ngram_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,6 +100,15 @@ def stream_login_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_LOGIN_CHECKS_SQL = f"WITH {LOGINS_SQL} SELECT req_id, requested_at, matched, name, profile FROM logins"
 
 
+def stream_request_routing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer requests of all routes as they arrive, and keep the log of their outcomes current."""
+    job = requests.Answers(spark, scratch_folder(spark, "answers"), partial(Stores.load, spark, data_dir))
+    return job.catch_up(load_stream(spark, data_dir, job.source))
+
+
+STREAM_REQUEST_ROUTING_SQL = REQUEST_ROUTING_JOB_SQL
+
+
 def stream_failed_login_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the ids that get five or more failed logins within ten minutes, as requests arrive."""
     job = site.FailedLoginAlerts(spark, scratch_folder(spark, "alerts"), load(spark, data_dir, "accounts"))
