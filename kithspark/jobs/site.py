@@ -11,21 +11,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithspark.functions.values import exact_id
 from kithspark.jobs.lookups import Stores
 from kithspark.operators.recommend.friends_of_friends import requested_recommendations
 from kithspark.operators.site import responses
-from kithspark.operators.site.accounts import check_logins, requested_profiles
+from kithspark.operators.site.accounts import requested_logins, requested_profiles
 from kithspark.operators.site.feeds import requested_homepages, requested_timelines
 from kithspark.operators.site.followers import requested_followers
-from kithspark.operators.site.requests import (
-    asked_ids,
-    login_attempts,
-    on_route,
-    rejected_requests,
-    validate_requests,
-)
-from kithspark.plans.lookup import with_keys
+from kithspark.operators.site.requests import asked_ids, on_route, rejected_requests, validate_requests
 from kithspark.plans.parallel import concurrently
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
@@ -68,8 +60,7 @@ def _with_empty_answers(entries: DataFrame, ids: DataFrame) -> DataFrame:
 
 def _logins(requests: DataFrame, stores: Stores, table: Table) -> DataFrame:
     """Logins go to the accounts' own source, since no keyed store may hold a password."""
-    ids = materialize(asked_ids(requests, "login")).select(exact_id(F.col("id_param")))
-    checked = check_logins(login_attempts(requests), with_keys(stores.read("accounts"), "user_id", ids))
+    checked = requested_logins(requests, stores.read("accounts"))
     return table.upsert(checked.withColumn("response", responses.response("name", "profile")))
 
 

@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.functions.values import exact_id
-from kithspark.plans.lookup import Lookup
+from kithspark.operators.site.requests import asked_ids, login_attempts
+from kithspark.plans.lookup import Lookup, with_keys
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
 # The name and picture shown after a failed login.
@@ -53,3 +55,9 @@ def check_logins(logins: DataFrame, accounts: DataFrame) -> DataFrame:
         F.when(matched, F.col("account.name")).otherwise(REFUSED_NAME).alias("name"),
         F.when(matched, F.col("account.profile")).otherwise(REFUSED_PROFILE).alias("profile"),
     )
+
+
+def requested_logins(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """:func:`check_logins` for a batch of requests, of which only the ids are saved, to pick the accounts."""
+    ids = materialize(asked_ids(requests, "login")).select(exact_id(F.col("id_param")))
+    return check_logins(login_attempts(requests), with_keys(accounts, "user_id", ids))

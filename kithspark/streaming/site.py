@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.edges import distinct_edges
-from kithspark.operators.site.accounts import check_logins
+from kithspark.operators.site.accounts import requested_logins
 from kithspark.operators.site.feeds import authored, deliveries, fill_timelines
-from kithspark.operators.site.requests import login_attempts
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 from kithspark.sources.cells import HAS_PROFILE, PROFILE_CELLS, current_cells
@@ -29,7 +28,7 @@ class LoginChecks(_LoginJob):
     schema = "req_id bigint, requested_at timestamp_ntz, matched boolean, name string, profile string"
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        self.result.append_new(check_logins(login_attempts(batch), self.accounts), "req_id", label)
+        self.result.append_new(requested_logins(batch, self.accounts), "req_id", label)
 
 
 class FailedLoginAlerts(_LoginJob):
@@ -41,7 +40,7 @@ class FailedLoginAlerts(_LoginJob):
     min_failures = 5
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        checked = check_logins(login_attempts(batch.where("id_param IS NOT NULL")), self.accounts)
+        checked = requested_logins(batch.where("id_param IS NOT NULL"), self.accounts)
         schema = "req_id bigint, id_param string, requested_at timestamp_ntz, matched boolean"
         logins = self.table("logins", schema)
         window = F.window("requested_at", self.duration, self.slide)

@@ -17,6 +17,7 @@ from kithspark.sinks.keyed import KeyedTable
 from kithspark.sinks.table import Table
 from kithspark.sources.cells import EdgesByEnd
 from kithspark.sources.tables import SCHEMAS, table_path
+from kithspark.streaming.site import FailedLoginAlerts, LoginChecks
 from tests.compare import assert_matches_sql
 from tests.helpers import Stop, bag, keys, metric, shuffled, stop, stored_side_is_shuffled, stored_text
 
@@ -130,6 +131,14 @@ def test_one_login_shuffles_only_its_own_account(spark, tmp_path, monkeypatch):
     answer, n_rows = shuffled(monkeypatch, job)
     assert bag(answer.select("matched", "name")) == {(True, "n"): 1} and n_rows < 10
 
+    def micro_batch(stream):
+        stream.apply(request, "batch0")
+        return stream.result.read()
+
+    for kind in (LoginChecks, FailedLoginAlerts):
+        stream = kind(spark, f"{tmp_path}/{kind.__name__}", stores.read("accounts"))
+        assert shuffled(monkeypatch, partial(micro_batch, stream))[1] < 10
+
 
 def test_ids_are_looked_up_in_stores_built_earlier(spark, odd_dir, tmp_path):
     cli.main(["key-stores", odd_dir, f"{tmp_path}/keyed"])
