@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 from kithspark.filesystem import exists, read_note
 from kithspark.jobs import crawls, edge_lists, imports, lookups, phrases, ranks, site, suggestions, upkeep
 from kithspark.jobs.lookups import CHANGED_BY, RECORD_LOOKUPS, Stores
+from kithspark.jobs.search_bar import answer_typed_inputs, key_models
 from kithspark.operators.graph.pagerank import TOLERANCE
 from kithspark.operators.graph.sharding import N_SHARDS, SLACK, assign_shards
 from kithspark.operators.site.schemas import document_schema
@@ -27,7 +28,7 @@ from kithspark.plans.scratch import scratch_scope
 from kithspark.plans.small import small_frame
 from kithspark.queries.catalog import all_queries
 from kithspark.session import build_session
-from kithspark.sinks.table import save_table
+from kithspark.sinks.table import Table, save_table
 from kithspark.sources.documents import read_post_export
 from kithspark.sources.lines import read_lines
 from kithspark.sources.tables import SCHEMAS, Source, load, read_files, read_stream, table_path
@@ -78,6 +79,19 @@ def find_recurring(
     phrases.store_recurring_phrases(spread(read_lines(spark, input_folder)), table_folder, threshold)
 
 
+def key_suggestions(spark: SparkSession, table_folder: str, keyed_folder: str) -> None:
+    """Put the models of build-suggestions in service, laid out by what is typed."""
+    models = Table(spark, table_folder, suggestions.MODEL_ROWS)
+    if models.last_label() is None:
+        raise FileNotFoundError(f"{table_folder} holds no models")
+    key_models(models.read(), keyed_folder)
+
+
+def suggest(spark: SparkSession, input_folder: str, keyed_folder: str, table_folder: str) -> None:
+    """Answer a folder of typed inputs with completions or next words, reading only their keys."""
+    answer_typed_inputs(read_files(spark, input_folder, "typed_inputs"), keyed_folder, table_folder)
+
+
 def validate_counts(spark: SparkSession, data_dir: str, output_folder: str, strict: bool = False) -> None:
     """Quarantine the faulty count lines of a data folder and store a report per file."""
     report = phrases.validate_count_lines(load(spark, data_dir, "phrase_count_lines"), output_folder, strict)
@@ -262,6 +276,8 @@ COMMANDS: dict[str, Callable] = {
     "learn-next-words": suggestions.learn_next_words,
     "find-recurring": find_recurring,
     "build-suggestions": suggestions.build_from_text,
+    "key-suggestions": key_suggestions,
+    "suggest": suggest,
     "purge-suggestions": suggestions.purge_build,
     "count-followers": edge_lists.count_followers,
     "rank-users": ranks.rank_users,

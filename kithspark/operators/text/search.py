@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.functions import text
-from kithspark.operators.text.phrases import explode_lines, word_counts
+from kithspark.operators.text.phrases import MAX_WORDS, explode_lines, word_counts
 from kithspark.operators.text.suggestions import (
     THRESHOLD,
     TOP,
@@ -18,6 +18,7 @@ from kithspark.operators.text.suggestions import (
     most_frequent,
     with_prefixes,
 )
+from kithspark.plans.lookup import Lookup
 from kithspark.plans.ordering import top_per_key
 from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
@@ -65,6 +66,18 @@ def suggest(inputs: DataFrame, models: DataFrame) -> DataFrame:
     )
 
 
+def needed_keys(inputs: DataFrame) -> DataFrame:
+    """Each ``lookup_key`` that :func:`suggest` may ask for: a last word, or an ending before a space."""
+    lengths = F.expr(f"explode(sequence(1, if(mid_word, 1, {MAX_WORDS - 1})))")
+    endings = _typed(inputs).where("typed != ''").withColumn("length", lengths)
+    return endings.selectExpr("substring_index(typed, ' ', -length) AS lookup_key").distinct()
+
+
+def suggest_by_key(inputs: DataFrame, models: Lookup) -> DataFrame:
+    """Like :func:`suggest`, but with a single read of only those rows of the models that may be needed."""
+    return suggest(inputs, materialize(models.read(materialize(needed_keys(inputs)))))
+
+
 def coverage_gaps(inputs: DataFrame, models: DataFrame, counts: DataFrame) -> DataFrame:
     """Each ``last_word`` after which the models had nothing to suggest: how often, and for how many users.
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kithspark.jobs.search_bar import answer_typed_inputs, key_models
 from kithspark.jobs.upkeep import index_posts
 from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.edges import distinct_edges
@@ -42,6 +43,16 @@ SEARCH_BAR_SUGGESTIONS_SQL = f"""
     FROM typed LEFT JOIN answers USING (input_id)"""
 
 
+def keyed_search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store both models by what is typed, and answer every input from just the keys that it needs."""
+    folder, typed = scratch_folder(spark, "keyed"), load(spark, data_dir, "typed_inputs")
+    key_models(suggestions.both_models(inputs.counts(spark, data_dir)), folder)
+    return answer_typed_inputs(typed, folder, scratch_folder(spark, "suggested"))
+
+
+KEYED_SEARCH_SUGGESTIONS_SQL = SEARCH_BAR_SUGGESTIONS_SQL
+
+
 def unanswered_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which typed words got no suggestion, and so what the next model build should cover."""
     counts = materialize(inputs.counts(spark, data_dir))
