@@ -1,7 +1,7 @@
 """Removing repeated passages by relative Lempel-Ziv parsing.
 
 Documents are cut into blocks that overlap by one word less than a window, so that every window lies
-in one. An index of all windows tells each block which earlier blocks it shares a window with: its
+in one. An index of all windows tells each block which stretches of earlier blocks hold its windows: its
 references. The block is then factored greedily against all of them, and against its own past, by
 comparing the words themselves. Factors of a window or more are the duplicate spans.
 
@@ -12,6 +12,7 @@ A long text is only more blocks, an empty table gives an empty one, and other co
 equally long factors, that from the earliest reference is reported.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
 
@@ -40,15 +41,19 @@ from kithspark.plans.skew import skew_join
 
 # Only for sizing the index: the bytes that a word and its space take in ordinary prose.
 BYTES_PER_WORD = 6
+# More than so few sources of a factor are compared side by side, over about so many words in all at a time.
+FEW_SOURCES = 12
+COMPARED_WORDS = 2048
 
 _LINK = ["doc_id", "block", "source_id", "source_block"]
+_REFERENCE = [*_LINK, "low", "high"]
 _FACTOR = ["start", "end", "source_id", "source_start"]
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def _index_windows(batches: Batches, window: int, block_words: int, index: Exchange) -> Batches:
-    """Send the hash of every window to its shard, with the block that it starts in.
+def _index_windows(batches: Batches, window: int, index: Exchange) -> Batches:
+    """Send the hash of every window to its shard, with the word that it starts at.
 
     Any earlier occurrence will do as a reference. So a repeat within a chunk is paired with the
     chunk's earliest under a salted hash, and a passage that is everywhere crowds no shard.
@@ -57,36 +62,50 @@ def _index_windows(batches: Batches, window: int, block_words: int, index: Excha
         words = Words(chunk["text"], VERBATIM)
         rows, starts = words.windows(window)
         hashes = window_hashes(words.hashes(), window)[starts]
-        ids, blocks = chunk["doc_id"].to_numpy()[rows], (starts - words.first[rows]) // block_words
+        ids, starts = chunk["doc_id"].to_numpy()[rows], starts - words.first[rows]
         later, earliest = repeats(hashes, ids)
         hashes[later] = mix(hashes[later] + mix(ids[earliest].view(np.uint64)))
         once = run_starts(earliest)
         yield index.scatter(
             np.append(hashes, hashes[later[once]]),
             np.append(ids, ids[earliest[once]]),
-            np.append(blocks, blocks[earliest[once]]),
+            np.append(starts, starts[earliest[once]]),
         )
 
 
-def _distinct_links(ids: np.ndarray, *others: np.ndarray) -> pa.Table:
-    return pa.table([ids.view(np.int64), *others], _LINK).group_by(_LINK, use_threads=False).aggregate([])
-
-
-def _link_blocks(shard: pa.Table, index: Exchange, linked: Exchange) -> pa.Table:
-    """Pair the block of every repeated window of a shard with the earliest block that has it.
+def _link_blocks(shard: pa.Table, block_words: int, index: Exchange, linked: Exchange) -> pa.Table:
+    """Pair the block of every repeated window of a shard with the window's earliest start.
 
     Two blocks that share a passage are paired in many shards, so the links travel on packed.
     """
-    hashes, ids, blocks = index.gather(shard)
-    later, earliest = repeats(hashes, ids, blocks)
-    links = _distinct_links(ids[later], blocks[later], ids[earliest], blocks[earliest])
-    ids, blocks, *sources = (column.to_numpy() for column in links.columns)
-    own_block = mix(ids.view(np.uint64)) + blocks.view(np.uint64)
-    return pa.table(linked.scatter(ids.view(np.uint64), blocks, *sources, by=own_block))
+    hashes, ids, starts = index.gather(shard)
+    later, earliest = repeats(hashes, ids, starts)
+    own_ids, blocks = ids[later].view(np.uint64), starts[later] // block_words
+    own_block = mix(own_ids) + blocks.view(np.uint64)
+    # Side by side, the links of one block compress well.
+    order = np.argsort(own_block)
+    sources = ids[earliest[order]], starts[earliest[order]]
+    return pa.table(linked.scatter(own_ids[order], blocks[order], *sources, by=own_block[order]))
+
+
+def _stretches(shard: pa.Table, window: int, block_words: int, linked: Exchange) -> pa.Table:
+    """Join a block's links into the words, ``low`` up to ``high``, that they cover in each source block."""
+    ids, blocks, source_ids, starts = linked.gather(shard)
+    source_blocks, starts = np.divmod(starts, block_words)
+    links = pa.table([ids.view(np.int64), blocks, source_ids, source_blocks], _LINK)
+    links = links.append_column("cell", [starts // window]).append_column("start", [starts])
+    cell = [*_LINK, "cell"]
+    cells = links.group_by(cell, use_threads=False).aggregate([("start", "min"), ("start", "max")])
+    cells = cells.sort_by([(name, "ascending") for name in cell])
+    *link, low, last = (cells[name].to_numpy() for name in (*_LINK, "start_min", "start_max"))
+    opens = run_starts(*link)
+    opens[1:] |= low[1:] > last[:-1] + window
+    columns = [column[opens] for column in (*link, low)]
+    return pa.table([*columns, last[np.roll(opens, -1)] + window], _REFERENCE)
 
 
 def _cut_blocks(batches: Batches, window: int, block_words: int) -> Batches:
-    """The text of the wanted ``blocks`` of each document."""
+    """The words of the wanted ``blocks`` of each document, joined by single spaces."""
     for chunk in chunks(batches):
         words = Words(chunk["text"], VERBATIM)
         rows = np.repeat(np.arange(len(chunk)), pc.list_value_length(chunk["blocks"]).to_numpy())
@@ -96,11 +115,37 @@ def _cut_blocks(batches: Batches, window: int, block_words: int) -> Batches:
         first = words.first[rows] + blocks * block_words
         last = np.minimum(first + block_words + window - 1, words.first[rows + 1]) - 1
         texts = [words.data[a:b].tobytes() for a, b in zip(words.starts[first], words.ends[last])]
+        texts = [b" ".join(text.split()) if b"  " in text else text for text in texts]
         yield pa.record_batch(
             {"doc_key": chunk["doc_key"].take(rows), "block": blocks, "text": pa.array(texts, pa.string())}
         )
 
 
+def _longest_match(symbols: np.ndarray, ends: np.ndarray, start: int, sources: np.ndarray) -> tuple[int, int]:
+    """The first of the sources that agree with the words at ``start`` for longest, and for how long."""
+    if len(sources) <= FEW_SOURCES:
+        best, longest, end = 0, 0, ends.item(start)
+        for source in sources.tolist():
+            room = min(end - start, ends.item(source) - source)
+            differs = (symbols[start : start + room] != symbols[source : source + room]).tobytes() + b"\1"
+            if (length := differs.index(1)) > longest:
+                best, longest = source, length
+        return best, longest
+    agreed = 0
+    while True:
+        step = min(COMPARED_WORDS // len(sources) + 1, ends[start] - start - agreed)
+        places = sources[:, None] + np.arange(agreed, agreed + step)
+        same = symbols[places] == symbols[start + agreed : start + agreed + step]
+        same &= places < ends[sources, None]
+        going_on = same.all(axis=1)
+        if not going_on.any():
+            lengths = same.argmin(axis=1)
+            return sources[lengths.argmax()], agreed + lengths.max()
+        sources, agreed = sources[going_on], agreed + step
+        if start + agreed == ends[start]:
+            return sources[0], agreed
+
+
 def factorize(
     symbols: np.ndarray, seeds: np.ndarray, ends: np.ndarray, begin: int, window: int
 ) -> Iterator[tuple[int, int, int]]:
@@ -116,19 +161,13 @@ def factorize(
     earliest = np.flatnonzero(is_new)[np.cumsum(is_new) - 1]
     repeated = np.flatnonzero(~is_new & (starts >= begin))
     repeated = repeated[np.argsort(starts[repeated])]
-    positions, at = starts[repeated], 0
+    positions, at = starts[repeated].tolist(), 0
     while at < len(positions):
-        start, best_source, longest = positions[at], 0, 0
-        for source in starts[earliest[repeated[at]] : repeated[at]]:
-            room = min(ends[start] - start, ends[source] - source)
-            if room > longest:
-                differs = symbols[start : start + room] != symbols[source : source + room]
-                length = differs.argmax() if differs.any() else room
-                if length > longest:
-                    best_source, longest = source, length
+        start, sources = positions[at], starts[earliest[repeated[at]] : repeated[at]]
+        best_source, longest = _longest_match(symbols, ends, start, sources)
         if longest >= window:
             yield start, best_source, longest
-        at = np.searchsorted(positions, start + max(longest - window, 0), "right")
+        at = bisect_right(positions, start + max(longest - window, 0))
 
 
 def _parse_chunk(chunk: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -163,18 +202,22 @@ def _parse_blocks(batches: Batches, window: int) -> Batches:
 
 
 def _references(texts: DataFrame, window: int, block_words: int) -> DataFrame:
-    """Which blocks each block has to be parsed against, itself among them if it repeats itself."""
+    """Which stretches of which blocks each block is parsed against, its own among them if it repeats itself.
+
+    A repeated window adds at most its own length to them, however many blocks they are drawn from.
+    """
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_shards = shard_count(n_bytes / BYTES_PER_WORD, shuffle_partitions(texts.sparkSession))
-    index, linked = Exchange(n_shards, "doc_id", "block"), Exchange(n_shards, *_LINK[1:])
-    send = partial(_index_windows, window=window, block_words=block_words, index=index)
+    index, linked = Exchange(n_shards, "doc_id", "start"), Exchange(n_shards, "block", "source_id", "start")
+    send = partial(_index_windows, window=window, index=index)
     links = index.deliver(texts.mapInArrow(send, index.schema)).applyInArrow(
-        lambda shard: _link_blocks(shard, index, linked), linked.schema
+        lambda shard: _link_blocks(shard, block_words, index, linked), linked.schema
     )
-    distinct = linked.deliver(links).applyInArrow(
-        lambda shard: _distinct_links(*linked.gather(shard)), ", ".join(f"{name} long" for name in _LINK)
+    stretches = linked.deliver(links).applyInArrow(
+        lambda shard: _stretches(shard, window, block_words, linked),
+        ", ".join(f"{name} long" for name in _REFERENCE),
     )
-    return settle(distinct)
+    return settle(stretches)
 
 
 def duplicate_factors(docs: DataFrame, window: int = 50, block_words: int = 256) -> DataFrame:
@@ -198,7 +241,9 @@ def duplicate_factors(docs: DataFrame, window: int = 50, block_words: int = 256)
     blocks = settle(blocks.distinct()).selectExpr("doc_key", "doc_key.doc_id", "block", own)
     sources = blocks.selectExpr("doc_id AS source_id", "block AS source_block", "own AS source")
     # A block has at most one reference for each window that starts in it.
-    others = F.expr("collect_list(source) FILTER (WHERE source_id != doc_id OR source_block != block)")
+    excerpt = "substring_index(substring_index(source.text, ' ', int(high)), ' ', int(low - high))"
+    stretch = f"struct(source.doc_id, source.first + low AS first, {excerpt} AS text)"
+    others = F.expr(f"collect_list({stretch}) FILTER (WHERE source_id != doc_id OR source_block != block)")
     references = skew_join(links, sources, _LINK[2:]).groupBy("doc_id", "block").agg(others.alias("sources"))
     return (
         blocks.join(references, ["doc_id", "block"])

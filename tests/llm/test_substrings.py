@@ -5,7 +5,7 @@ import random
 import pytest
 
 from kithspark.llm.substrings import duplicate_factors, remove_repeated_passages, repeated_passages
-from tests.helpers import bag
+from tests.helpers import bag, metric
 from tests.llm import brute_force
 from tests.llm.corpora import documents, odd_texts
 
@@ -38,3 +38,15 @@ def test_removal_keeps_the_other_white_space_and_columns(spark):
     untouched = [(1, "a b c"), (None, "a b c"), (3, None)]
     cleaned = remove_repeated_passages(documents(spark, [*untouched, (2, " é\n\na\tb c  z\n")]), window=3)
     assert bag(cleaned) == bag(documents(spark, [*untouched, (2, " é\n\nz\n")]))
+
+
+def test_a_text_of_many_stock_sentences_is_parsed_against_only_what_it_shares(spark):
+    chance = random.Random(4)
+    sentences = [" ".join(f"s{n}w{at}" for at in range(12)) for n in range(40)]
+    rows = [(n, " ".join(chance.choices(sentences, k=40))) for n in range(150)]
+    factors = duplicate_factors(documents(spark, rows), window=20)
+    assert metric(factors, "MapInArrow", "pythonDataSent") < 5 * sum(len(text) for _, text in rows)
+    covered = {(row.doc_key.doc_id, at) for row in factors.collect() for at in range(row.start, row.end)}
+    kept = brute_force.unrepeated_words(rows, 20)
+    for n, text in rows:
+        assert [word for at, word in enumerate(text.split()) if (n, at) not in covered] == kept[n]
