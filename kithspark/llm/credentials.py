@@ -15,6 +15,7 @@ import re
 from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +83,7 @@ def looks_random(value: str) -> bool:
     return mixed and -sum(share * math.log2(share) for share in shares) >= MIN_ENTROPY
 
 
-def find_parts(text: str, kinds: list[int]) -> list[tuple[int, int, int, int]]:
+def find_parts(text: str, kinds: list[int], whole_matches: bool = False) -> list[tuple[int, int, int, int]]:
     """Start, kind, end and scope of a text's parts of these ascending kinds.
 
     A weak candidate that lies wholly in spans of earlier kinds adds nothing and is left out.
@@ -98,11 +99,13 @@ def find_parts(text: str, kinds: list[int]) -> list[tuple[int, int, int, int]]:
                 continue
             if number < len(STRONG) or taken.find(0, start, end) >= 0:
                 taken[start:end] = b"\1" * (end - start)
+                if whole_matches and number < len(STRONG):
+                    start = match.start()
                 parts.append((start, number, end, bisect_right(scope_ends, start)))
     return parts
 
 
-def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _scan(batches: Iterator[pa.RecordBatch], whole_matches: bool) -> Iterator[pa.RecordBatch]:
     """The ``parts`` of every text. An automaton first tells which texts have a match, and of which kinds."""
     anything = "|".join(f"(?:{kind.pattern})" for kind in KINDS)
     for chunk in chunks(batches):
@@ -111,13 +114,13 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         matches = np.array([pc.match_substring_regex(texts, kind.pattern) for kind in KINDS]).T
         parts = [[]] * len(chunk)
         for row, text, kinds in zip(rows, texts.to_pylist(), matches):
-            parts[row] = find_parts(text, np.flatnonzero(kinds).tolist())
+            parts[row] = find_parts(text, np.flatnonzero(kinds).tolist(), whole_matches)
         yield pa.record_batch({"doc_key": chunk["doc_key"], "parts": pa.array(parts, pa.list_(_PART))})
 
 
-def _scanned(docs: DataFrame) -> DataFrame:
+def _scanned(docs: DataFrame, whole_matches: bool = False) -> DataFrame:
     schema = f"doc_key {KEY_TYPE}, parts array<struct<start: bigint, kind: int, end: bigint, scope: bigint>>"
-    return settle(keyed_texts(docs).mapInArrow(_scan, schema))
+    return settle(keyed_texts(docs).mapInArrow(partial(_scan, whole_matches=whole_matches), schema))
 
 
 def _reported(scanned: DataFrame, reach: int) -> DataFrame:
@@ -146,12 +149,13 @@ def _reported(scanned: DataFrame, reach: int) -> DataFrame:
     return parts.where(is_strong).select(span).union(linked.select(span).distinct())
 
 
-def find_secrets(docs: DataFrame, reach: int = 300) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = 300, whole_matches: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` of ``kind``, ``start`` and ``end``, by start and then kind.
 
-    Parts belong together if at most ``reach`` characters lie between them.
+    Parts belong together if at most ``reach`` characters lie between them. An ``assign`` span is the
+    assigned value or, with ``whole_matches``, the whole assignment from its name on.
     """
-    scanned = _scanned(docs)
+    scanned = _scanned(docs, whole_matches)
     names = f"array({', '.join(repr(kind.name) for kind in KINDS)})"
     spans = F.expr(
         "transform(sort_array(collect_list(struct(start, kind, end))), "

@@ -137,7 +137,7 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         return f"array_join(transform({spans}, s -> concat_ws(':', s.kind, s.start, s.end)), ',')"
 
     strong = tuple(kind.name for kind in STRONG)
-    return find_secrets(read_table(spark, data_dir, "documents")).selectExpr(
+    return find_secrets(read_table(spark, data_dir, "documents"), whole_matches=True).selectExpr(
         "doc_id",
         *(f"bigint(size(filter(spans, s -> s.kind = '{name}'))) AS n_{name}" for name in strong),
         f"sha2({listed(f'filter(spans, s -> s.kind IN {strong})')}, 256) AS base_sha256",

@@ -78,11 +78,11 @@ def overlap(text: str | None, items: list[tuple], length: int) -> tuple[int, int
     return len(found), len(hit), sorted(ids - {None})
 
 
-def strong_secrets(text: str | None) -> list[tuple]:
+def strong_secrets(text: str | None, whole_matches: bool = False) -> list[tuple]:
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, pattern, group, least in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

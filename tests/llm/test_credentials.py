@@ -59,3 +59,9 @@ def test_redaction_changes_only_the_secrets_and_leaves_nothing_to_find(spark):
     redacted = redact_secrets(documents(spark, [*clean, (4, secret), (4, secret), (None, secret)]))
     assert bag(redacted) == bag(documents(spark, [*clean, (4, hidden), (4, hidden), (None, hidden)]))
     assert find_secrets(redacted).where("size(spans) > 0").isEmpty()
+
+
+def test_a_whole_assignment_starts_at_its_name_and_is_judged_by_its_value(spark):
+    texts = [f'🌿 Token = "{HEX}"', "password = short", f"x {ACCESS}"]
+    expected = [[("assign", 2, 43), ("hex", 11, 43)], [], [("access", 2, 22)]]
+    assert scanned(spark, texts, whole_matches=True) == expected

@@ -113,7 +113,7 @@ def test_benchmark_contamination(spark, sample_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_corpus"])
 def test_secret_findings(spark, request, tables):
     def row(doc_id: int, text: str) -> tuple:
-        spans = brute_force.strong_secrets(text)
+        spans = brute_force.strong_secrets(text, whole_matches=True)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         return doc_id, *counts, digest(",", (":".join(map(str, span)) for span in spans))
 
