@@ -114,3 +114,24 @@ def test_phrase_growth(spark, data_dir):
         truths = brute_force.phrase_counts([line for line, arrived in lines if arrived <= month], length)
         assert occurrences == truths.total()
         assert n_phrases == pytest.approx(len(truths), rel=0.05)
+
+
+def test_a_large_graph_sends_its_sketches_in_parts_that_add_up(spark, monkeypatch):
+    edges = [(user, (3 * user + step) % 1500) for user in range(1500) for step in range(1, 13)]
+    sizes, send = [], reach.Graph.send
+
+    def noting(self, balls):
+        sizes.append(balls.selectExpr("max(length(sketch))").first()[0])
+        return send(self, balls)
+
+    monkeypatch.setattr(reach.Graph, "send", noting)
+    monkeypatch.setattr(reach, "HOP_BYTES", 600 * len(edges))
+    curve = reach.separation_curve(edges_of(spark, edges), max_hops=4).collect()
+    assert len(sizes) == 16 and max(sizes) < 600
+    balls = [{user} for user in range(1500)]
+    for row in curve:
+        grown = [set(ball) for ball in balls]
+        for follower, followee in edges:
+            grown[follower] |= balls[followee]
+        balls = grown
+        assert abs(row.n_pairs / sum(map(len, balls)) - 1) < 0.05
