@@ -14,7 +14,7 @@ from kithspark.plans.small import small_frame
 from kithspark.queries.recommendations import latent_factor_recommendations
 from kithspark.queries.suggestions import related_word_suggestions
 from tests import brute_force
-from tests.helpers import bag, lines_of, make_everything_hot
+from tests.helpers import bag, lines_of, make_everything_hot, shuffled
 
 
 def matrix(vectors) -> tuple[dict, np.ndarray]:
@@ -94,3 +94,14 @@ def test_related_words_come_from_the_same_topic(spark):
     words = ["konce", *(word for topic in topics for word in topic)]
     assert bag(row[:2] for row in rows) == bag((word, pos + 1) for word in words for pos in range(5))
     assert np.mean([row.word[0] == row.suggestion[0] for row in rows]) > 0.95
+
+
+def test_a_wide_search_does_not_copy_a_query_for_every_cell(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(2500, 32))
+    vectors = small_frame(spark, list(enumerate(points.tolist())), "id bigint, vector array<double>")
+    arguments = vectors, vectors, vectors.select("id", "id"), 5
+    found, n_bytes = shuffled(monkeypatch, lambda: search.best_matches(*arguments), "shuffleBytesWritten")
+    assert n_bytes < 8 * points.nbytes
+    assert recall(found.drop("pos").collect(), *arguments) >= 0.95
+    monkeypatch.setattr(search, "TILE_SIDE", 400)
+    assert bag(search.best_matches(*arguments).drop("score")) == bag(found.drop("score"))
