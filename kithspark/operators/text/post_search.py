@@ -3,23 +3,39 @@
 A *term* is what an input asks of one word: a beginning of it or, ending in a space, all of it. So a word
 has a term exactly if the word, with a space after it, starts with the term. Inputs with the same terms
 are one *question*.
+
+The index is cut by the age of its posts into *shards*. Questions go to the shards, where the lists of their
+terms are intersected, so a post that fails to match is never shuffled for that question.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.functions import text
-from kithspark.plans.ordering import number_rows, top_per_key
+from kithspark.plans.ordering import top_per_key
+from kithspark.plans.parallel import sized_for
 from kithspark.plans.scratch import materialize, measured
-from kithspark.plans.skew import fan_out_join, skew_join
+from kithspark.plans.shipping import ship_with_tasks
+from kithspark.plans.skew import skew_join
 from kithspark.sources.documents import post_texts
 
+ship_with_tasks(__name__)
+
 TOP = 10
 # A question first reads this many of its rarest term's posts, and then this many times more each time.
 FIRST_DEPTH = 64
 DEEPENING = 16
+# A task answers up to so many questions from a shard of about so many index rows.
+QUESTIONS_PER_TASK = 400_000
+WORDS_PER_SHARD = 3_000_000
+# The pairs of a question and a post that a task holds at a time.
+PAIRS_AT_ONCE = 1_000_000
 
 _POST = ["pid", "uid", "posted"]
 
@@ -37,18 +53,76 @@ def _questions(inputs: DataFrame) -> DataFrame:
     return materialize(typed.selectExpr("input_id", f"{terms} AS question"))
 
 
-def _posts_with(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """The posts that have any of these terms, and which ``terms`` they have."""
-    terms, found = measured(materialize, terms.distinct(), longest=F.expr("nvl(max(length(term)), 1)"))
-    lengths = f"explode(sequence(1, least(length(word) + 1, {found['longest']}))) AS length"
-    beginnings = index.select("word").distinct().selectExpr("word", lengths)
-    beginnings = beginnings.selectExpr("word", "left(concat(word, ' '), length) AS term")
-    words = skew_join(beginnings, terms, "term").groupBy("word").agg(F.collect_list("term").alias("own"))
-    return (
-        skew_join(index, words, "word")
-        .groupBy(*_POST)
-        .agg(F.array_distinct(F.flatten(F.collect_list("own"))).alias("terms"))
-    )
+def _encoded(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every string of these lists its row and its place among the distinct strings, and those, sorted."""
+    strings = pc.list_flatten(lists).combine_chunks().dictionary_encode()
+    order = pc.sort_indices(strings.dictionary).to_numpy()
+    rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())
+    distinct = strings.dictionary.take(order).to_numpy(zero_copy_only=False)
+    return rows, np.argsort(order)[strings.indices.to_numpy()], distinct
+
+
+def _matches(questions: pa.Table, words: pa.ChunkedArray) -> Iterator[np.ndarray]:
+    """Rows of questions and of the first posts that match them, as many as each is ``lacking``."""
+    posts, numbers, vocabulary = _encoded(words)
+    askers, terms, spelled = _encoded(questions["question"])
+    # The words that have a term stand together in the sorted vocabulary.
+    low, high = np.searchsorted(vocabulary + " ", [spelled, spelled + "\U0010ffff"])
+    by_post = np.append(np.sort(posts * len(vocabulary) + numbers), len(words) * len(vocabulary))
+    by_word = (np.sort(numbers * len(words) + posts) % len(words)).astype(np.int32)
+    starts, ends = np.append(0, np.cumsum(np.bincount(numbers)))[[low, high]]
+
+    terms, n_terms = terms[np.lexsort(((ends - starts)[terms], askers))], np.bincount(askers)
+    rarest = np.cumsum(n_terms) - n_terms
+    leads, lead = np.unique(terms[rarest], return_inverse=True)
+    lists = [by_word[starts[term] : ends[term]] for term in leads]
+    lists = [np.unique(own) if mixed else own for own, mixed in zip(lists, (high - low)[leads] > 1)]
+    lengths, listed = np.array([len(own) for own in lists]), np.concatenate(lists)
+    firsts, lengths = (np.cumsum(lengths) - lengths)[lead], lengths[lead]
+
+    lacking, read, depth = questions["lacking"].to_numpy().copy(), 0, FIRST_DEPTH
+    while len(waiting := np.flatnonzero((lacking > 0) & (lengths > read))):
+        counts = np.minimum(lengths, depth) - read
+        for part in np.array_split(waiting, counts[waiting].sum() // PAIRS_AT_ONCE + 1):
+            asker = np.repeat(part, counts[part])
+            shifts = firsts[part] + read - (np.cumsum(counts[part]) - counts[part])
+            post, checked = listed[np.arange(len(asker)) + np.repeat(shifts, counts[part])].astype(int), 1
+            while len(asker):
+                done = n_terms[asker] == checked
+                found = np.stack([asker[done], post[done]])
+                found = found[:, np.arange(done.sum()) - found[0].searchsorted(found[0]) < lacking[found[0]]]
+                np.subtract.at(lacking, found[0], 1)
+                yield found
+                asker, post = asker[~done], post[~done]
+                term, base = terms[rarest[asker] + checked], post * len(vocabulary)
+                holds = by_post[by_post.searchsorted(base + low[term])] < base + high[term]
+                asker, post, checked = asker[holds], post[holds], checked + 1
+        read, depth = depth, depth * DEEPENING
+
+
+def _search_shard(questions: pa.Table, posts: pa.Table) -> pa.Table:
+    """The latest posts of a shard that match each question, by the question's ``number``."""
+    posts, pairs = posts.sort_by([("posted", "descending"), ("pid", "ascending")]), [np.zeros((2, 0), int)]
+    if len(questions) and len(posts):
+        pairs += _matches(questions, posts["words"])
+    askers, rows = np.concatenate(pairs, axis=1)
+    return posts.select(_POST).take(rows).append_column("number", questions["number"].take(askers))
+
+
+def _search_shards(waiting: DataFrame, n_waiting: int, posts: DataFrame, shards: range) -> DataFrame:
+    """Put every waiting question to each of these shards."""
+    cores, tile = waiting.sparkSession.sparkContext.defaultParallelism, ["shard", "part"]
+    to_fill_cores = min(cores // len(shards), 20 * n_waiting // QUESTIONS_PER_TASK)
+    n_parts = max(n_waiting // QUESTIONS_PER_TASK + 1, to_fill_cores)
+    every_shard = f"explode(sequence({shards[0]}, {shards[-1]})) AS shard"
+    asking = waiting.selectExpr("*", every_shard, f"pmod(hash(number), {n_parts}) AS part")
+    offered = posts.where(F.col("shard").between(shards[0], shards[-1]))
+    offered = offered.selectExpr("*", f"explode(sequence(0, {n_parts - 1})) AS part")
+    # With more partitions than tiles, few tasks get two.
+    partitions = 4 * n_parts * len(shards)
+    asking, offered = (side.repartition(partitions, *tile).groupBy(tile) for side in (asking, offered))
+    schema = posts.selectExpr(*_POST, "0L AS number").schema.toNullable()
+    return asking.cogroup(offered).applyInArrow(_search_shard, schema)
 
 
 def search_posts(inputs: DataFrame, index: DataFrame, top: int = TOP) -> DataFrame:
@@ -56,35 +130,30 @@ def search_posts(inputs: DataFrame, index: DataFrame, top: int = TOP) -> DataFra
 
     The last word may be incomplete unless a space follows it. A question goes through the posts of its
     rarest term from the latest on, and stops once it has enough. So common words cost a few posts each,
-    and no question is given up before its term's posts are at an end.
+    and no question is given up before the oldest shard is at an end.
     """
-    asked = _questions(inputs)
-    needs = asked.select("question").distinct().withColumn("term", F.explode("question"))
-    posts = materialize(_posts_with(index, needs.select("term")))
-    postings = posts.select(F.explode("terms").alias("term"), "pid", "posted")
-    waiting = materialize(
-        skew_join(needs, postings.groupBy("term").count(), "term", "left")
-        .groupBy("question")
-        .agg(F.expr("min(struct(nvl(count, 0) AS n_posts, term)) AS rarest"))
-        .selectExpr("question", "rarest.*", f"{top}L AS lacking")
-        .where("n_posts > 0")
-    )
-    leading = skew_join(postings, waiting.select("term").distinct(), "term")
-    ranking = materialize(number_rows(leading, "term", [F.desc("posted"), "pid"], "age").drop("posted"))
-
-    answers, read, depth = [], 0, FIRST_DEPTH
-    while not answers or not waiting.isEmpty():
-        further = ranking.where(F.col("age").between(read + 1, depth))
-        further = skew_join(further, waiting.select("term").distinct(), "term")
-        further = materialize(further.join(posts, "pid"))
-        matches = fan_out_join(waiting.select("question", "term"), further, "term")
-        matches = matches.where("forall(question, term -> array_contains(terms, term))")
-        answers.append(materialize(top_per_key(matches.drop("terms"), "question", ["age"], top)))
-        waiting = (
-            waiting.join(answers[-1].groupBy("question").count(), "question", "left")
-            .selectExpr("question", "n_posts", "term", "lacking - nvl(count, 0) AS lacking")
-            .where(f"lacking > 0 AND n_posts > {depth}")
-        )
-        waiting, read, depth = materialize(waiting), depth, depth * DEEPENING
-    best = top_per_key(reduce(DataFrame.union, answers), "question", ["age"], top)
-    return skew_join(asked, best, "question").select("input_id", "pos", *_POST)
+    asked, n_words = _questions(inputs), index.count()
+    n_shards = n_words // WORDS_PER_SHARD + 1
+    questions = asked.where("size(question) > 0").select("question").distinct()
+    questions = questions.selectExpr("*", "monotonically_increasing_id() AS number", f"{top}L AS lacking")
+    with sized_for(index.sparkSession, n_words):
+        questions, found = measured(materialize, questions, n=F.count("*"))
+        posts = index.where("pid IS NOT NULL").groupBy(_POST).agg(F.collect_set("word").alias("words"))
+        order = [F.desc("posted"), "pid"]
+        posts = materialize(posts).repartitionByRange(n_shards, *order)
+        posts = materialize(posts.withColumn("shard", F.spark_partition_id()))
+
+        answers, waiting, shards = [], questions, range(1)
+        while True:
+            answers.append(materialize(_search_shards(waiting, found["n"], posts, shards)))
+            shards = range(shards.stop, min(4 * shards.stop, n_shards))
+            if not shards:
+                break
+            waiting = waiting.join(answers[-1].groupBy("number").count(), "number", "left")
+            waiting = waiting.selectExpr("question", "number", "lacking - nvl(count, 0) AS lacking")
+            waiting, found = measured(materialize, waiting.where("lacking > 0"), n=F.count("*"))
+            if not found["n"]:
+                break
+        best = materialize(top_per_key(reduce(DataFrame.union, answers), "number", order, top))
+    asked = skew_join(asked, questions, "question").select("input_id", "number")
+    return skew_join(asked, best, "number").select("input_id", "pos", *_POST)
