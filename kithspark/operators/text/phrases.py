@@ -1,14 +1,29 @@
 """From lines of text to words, phrases and their counts. A phrase never crosses a line."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithspark.functions import text
-from kithspark.plans.parallel import partitioned_by
+from kithspark.plans.parallel import partitioned_by, sized_for, tasks_for
 
 MAX_WORDS = 5
+# Only for sizing tasks: the bytes that a word and its space take in ordinary prose.
+BYTES_PER_WORD = 6
+
+
+def _expected_phrases(rows: DataFrame, column: str, max_words: int) -> int:
+    return max_words * (rows.agg(F.sum(F.octet_length(column))).first()[0] or 0) // BYTES_PER_WORD
+
+
+@contextmanager
+def in_portions(lines: DataFrame, max_words: int = MAX_WORDS) -> Iterator[DataFrame]:
+    """The lines, dealt out so that a task counts a bounded number of their phrases inside the block."""
+    spark, n_phrases = lines.sparkSession, _expected_phrases(lines, "line", max_words)
+    with sized_for(spark, n_phrases):
+        yield lines.repartition(tasks_for(spark, n_phrases))
 
 
 def explode_lines(rows: DataFrame, column: str, keep: Sequence[str] = ()) -> DataFrame:

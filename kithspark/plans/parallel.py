@@ -38,6 +38,11 @@ def partitioned_by(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks so many short rows need; at least one per core."""
+    return max(n_rows // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+
+
 def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """A block for steps that work on so many short rows, in which more rows make more tasks, not larger ones.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithspark.operators.text.phrases import explode_lines, ngrams, word_counts
+from kithspark.operators.text.phrases import explode_lines, in_portions, ngrams, word_counts
 from kithspark.operators.text.suggestions import TOP, most_frequent, with_prefixes
 from kithspark.plans.scratch import materialize
 from kithspark.sources.documents import post_texts
@@ -11,26 +11,24 @@ from kithspark.streaming.job import StreamJob
 
 
 class PhraseCounts(StreamJob):
-    """From corpus lines: each phrase's count, and when it first and last arrived."""
+    """From corpus lines: each phrase's count, and when it first and last arrived.
+
+    The table is the only state. Most phrases occur once, so a streaming aggregation would keep a second
+    copy of it in Spark's state store, written one key at a time.
+    """
 
     source = "corpus_lines"
     schema = "phrase string, n bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
     key = ("phrase",)
-    output_mode = "update"
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        lines = stream.repartition(self.spark.sparkContext.defaultParallelism)
-        return ngrams(lines, keep=["arrived_at"]).groupBy("phrase").agg(
-            F.count("*").alias("n"),
-            F.min("arrived_at").alias("first_seen"),
-            F.max("arrived_at").alias("last_seen"),
-        )
 
     def apply(self, batch: DataFrame, label: str) -> None:
-        if self.result.last_label() == label:
-            # A repeated batch is not written again, but Spark's state advances only if it is read.
-            batch.write.format("noop").mode("append").save()
-        self.result.upsert(batch, label)
+        with in_portions(batch.select("line", "arrived_at")) as lines:
+            added = ngrams(lines, keep=["arrived_at"]).groupBy("phrase").agg(
+                F.count("*").alias("n"),
+                F.min("arrived_at").alias("first_seen"),
+                F.max("arrived_at").alias("last_seen"),
+            )
+            self.result.accumulate(added, label, first_seen=F.min("first_seen"), last_seen=F.max("last_seen"))
 
 
 class Completions(StreamJob):

@@ -118,3 +118,13 @@ def test_a_stream_runs_from_the_command_line(spark, odd_dir, tmp_path):
     cli.main(["stream", "login-checks", f"{tmp_path}/inbox", f"{tmp_path}/job", "--data-dir", odd_dir])
     result = Table(spark, f"{tmp_path}/job/result", job_class.schema).read()
     assert_matches_sql(result, RESULTS["login-checks"], odd_dir)
+
+
+def test_phrase_counts_are_kept_in_their_table_alone(spark, tmp_path):
+    (job_class, _), now = cli.STREAMS["phrase-counts"], datetime(2025, 1, 1)
+    job = job_class(spark, str(tmp_path / "job"))
+    (tmp_path / "inbox").mkdir()
+    odd_tables.write_file(tmp_path / "inbox" / "0.parquet", job.source, [(1, "a.txt", "a a", now)])
+    counts = job.catch_up(read_stream(spark, str(tmp_path / "inbox"), job.source))
+    assert bag(counts) == bag([("a", 2, now, now), ("a a", 1, now, now)])
+    assert not (tmp_path / "job" / "checkpoint" / "state").exists()
