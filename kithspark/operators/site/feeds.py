@@ -6,6 +6,7 @@ any timeline, so posts are cut per author before they are delivered to followers
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +16,9 @@ from kithspark.operators.graph.degrees import in_degrees
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.plans.lookup import Lookup
 from kithspark.plans.ordering import number_rows, ordered_lists, top_per_key
+from kithspark.plans.parallel import sized_for
 from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import skew_join
+from kithspark.plans.skew import fan_out_join, skew_join
 
 TIMELINE_LENGTH = 30
 OLDEST_FIRST = ["posted", "pid"]
@@ -34,9 +36,22 @@ def latest(posts: DataFrame, key: str | Sequence[str], length: int) -> DataFrame
 
 
 def deliveries(edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH) -> DataFrame:
-    """For each edge, the followee's latest posts, addressed to the follower as ``reader``."""
+    """For each edge, the followee's latest posts, addressed to the follower as ``reader``.
+
+    The edges are read twice, to spread a much followed author's deliveries over several tasks.
+    """
     readers = edges.selectExpr("follower AS reader", "followee AS uid")
-    return skew_join(readers, latest(authored(posts), "uid", length), "uid")
+    return fan_out_join(readers, materialize(latest(authored(posts), "uid", length)), "uid")
+
+
+def sized_for_deliveries(
+    edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH
+) -> AbstractContextManager[None]:
+    """A block in which the number of tasks follows that of the :func:`deliveries`, not that of the edges."""
+    follows = edges.selectExpr("followee AS uid", "true AS is_follow")
+    sides = follows.union(authored(posts).selectExpr("uid", "false")).groupBy("uid")
+    caused = sides.agg(F.expr(f"count_if(is_follow) * least(count_if(NOT is_follow), {length}) AS n"))
+    return sized_for(edges.sparkSession, caused.agg(F.sum("n")).first()[0] or 0)
 
 
 def fill_timelines(delivered: DataFrame, key: str = "reader", length: int = TIMELINE_LENGTH) -> DataFrame:
@@ -92,14 +107,16 @@ def _post_counts(posts: DataFrame) -> DataFrame:
 
 def fanout(follows: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH) -> DataFrame:
     """Per author: the ``deliveries`` they cause, and the ``feed_places`` and ``readers`` they hold."""
-    edges = distinct_edges(follows)
-    shown = latest(deliveries(edges, authored(posts).distinct(), length), "reader", length)
-    visible = (
-        shown.groupBy("reader", "uid")
-        .count()
-        .groupBy("uid")
-        .agg(F.sum("count").alias("feed_places"), F.count("*").alias("readers"))
-    )
+    with sized_for(follows.sparkSession, follows.count()):
+        edges = materialize(distinct_edges(follows))
+    with sized_for_deliveries(edges, posts, length):
+        shown = latest(deliveries(edges, authored(posts).distinct(), length), "reader", length)
+        visible = materialize(
+            shown.groupBy("reader", "uid")
+            .count()
+            .groupBy("uid")
+            .agg(F.sum("count").alias("feed_places"), F.count("*").alias("readers"))
+        )
     return (
         _post_counts(posts)
         .join(in_degrees(edges).withColumnRenamed("user_id", "uid"), "uid", "left")

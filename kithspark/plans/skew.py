@@ -117,7 +117,7 @@ def grid_join(
 
         left, right = placed(left, "_height", "_width"), placed(right, "_width", "_height")
         cell += ["_height", "_width"]
-    joined = partitioned_by(left, *cell).join(partitioned_by(right, *cell).hint("merge"), cell)
+    joined = partitioned_by(left, *cell).join(right.repartition(partitions, *cell).hint("merge"), cell)
     return joined.drop("_height", "_width")
 
 
