@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.operators.site.accounts import requested_logins
-from kithspark.operators.site.feeds import authored, deliveries, fill_timelines
+from kithspark.operators.site.feeds import authored, deliveries, fill_timelines, sized_for_deliveries
+from kithspark.plans.parallel import sized_for
 from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 from kithspark.sources.cells import HAS_PROFILE, PROFILE_CELLS, current_cells
@@ -65,17 +66,20 @@ class Timelines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, follows: DataFrame):
         super().__init__(spark, folder)
-        self.follows = follows
+        self.follows, self._n_follows = follows, follows.count()
 
     def apply(self, batch: DataFrame, label: str) -> None:
         posts = materialize(authored(batch).distinct())
         authors = posts.selectExpr("uid AS followee").distinct()
-        edges = distinct_edges(skew_join(self.follows, authors, "followee", "left_semi"))
-        feeds = fill_timelines(deliveries(edges, posts))
-        if self.result.last_label() is not None:
-            arrived = materialize(feeds)
-            feeds = fill_timelines(arrived.union(self.result.read(matching=arrived)).drop("pos").distinct())
-        self.result.upsert(feeds, label)
+        with sized_for(self.follows.sparkSession, self._n_follows):
+            edges = materialize(distinct_edges(skew_join(self.follows, authors, "followee", "left_semi")))
+        with sized_for_deliveries(edges, posts):
+            feeds = fill_timelines(deliveries(edges, posts))
+            if self.result.last_label() is not None:
+                arrived = materialize(feeds)
+                both = arrived.union(self.result.read(matching=arrived))
+                feeds = fill_timelines(both.drop("pos").distinct())
+            self.result.upsert(feeds, label)
 
 
 class Profiles(StreamJob):
