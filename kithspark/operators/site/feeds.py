@@ -62,8 +62,9 @@ def fill_timelines(delivered: DataFrame, key: str = "reader", length: int = TIME
 
 
 def timelines(edges: DataFrame, posts: DataFrame, length: int = TIMELINE_LENGTH) -> DataFrame:
-    """Every follower's timeline. Repeated edges and repeated posts each take a place."""
-    return fill_timelines(deliveries(edges, posts, length), length=length)
+    """Every follower's timeline, materialized. Repeated edges and repeated posts each take a place."""
+    with sized_for_deliveries(edges, posts, length):
+        return materialize(fill_timelines(deliveries(edges, posts, length), length=length))
 
 
 def requested_timelines(
@@ -76,7 +77,7 @@ def requested_timelines(
     edges = by_follower.read(ids).select("follower", integer_id(F.col("followee")).alias("followee"))
     edges = materialize(edges)
     posts = by_author.read(edges.select("followee"))
-    shown = materialize(timelines(edges, posts, length))
+    shown = timelines(edges, posts, length)
     documents = skew_join(posts.select("pid", "doc"), shown.select("pid").distinct(), "pid", "left_semi")
     return skew_join(shown, documents.distinct(), "pid").selectExpr(
         "reader AS id_param", "pos", "pid", "posted", "doc"

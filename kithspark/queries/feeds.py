@@ -9,7 +9,6 @@ from kithspark.operators.site.digest import unread_digest
 from kithspark.operators.site.followers import follower_lists
 from kithspark.operators.site.replay import replay_timelines
 from kithspark.operators.site.requests import on_route
-from kithspark.plans.parallel import spread
 from kithspark.plans.scratch import scratch_folder
 from kithspark.queries.inputs import COMMENTS_SQL, EDGES_SQL, PROFILES_SQL
 from kithspark.sinks.table import save_table
@@ -61,7 +60,7 @@ ALL_USER_POSTS_SQL = """
 
 def all_timelines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every reader's timeline: the latest 30 posts of those they follow, oldest first."""
-    follows = spread(complete_rows(load(spark, data_dir, "follow_edges")))
+    follows = complete_rows(load(spark, data_dir, "follow_edges"))
     timelines = feeds.timelines(follows, load(spark, data_dir, "posts"))
     return save_table(timelines, scratch_folder(spark, "timelines"))
 
