@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithspark.operators.text.phrases import MAX_WORDS, tokenized, word_runs
+from kithspark.operators.text.phrases import MAX_WORDS, in_portions, tokenized, word_runs
 from kithspark.operators.text.suggestions import THRESHOLD
 from kithspark.plans.parallel import partitioned_by
 from kithspark.plans.scratch import materialize, measured
@@ -84,6 +84,17 @@ def _with_extensions(occurrences: DataFrame, *carried: str) -> DataFrame:
     )
 
 
+def _recurring_only(occurrences: DataFrame, threshold: int) -> DataFrame:
+    """All occurrences of the phrases above the threshold, and all those of a few others.
+
+    Most phrases are rare, and finding that out from their hashes shuffles far less than their text would.
+    """
+    digest = F.xxhash64("name").alias("digest")
+    counts = occurrences.groupBy(digest).agg(F.sum("copies").alias("n"))
+    recurring, found = measured(materialize, counts.where(F.col("n") > threshold).drop("n"), n=F.count("*"))
+    return Sieve(recurring, found["n"]).sift(occurrences, digest)
+
+
 def recurring_phrases(lines: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The phrases of two or more words, however many, whose count is above the threshold.
 
@@ -94,6 +105,11 @@ def recurring_phrases(lines: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     phrase there still recurs and is not always preceded by the same word: if it is, so is every longer
     one. A long passage that is repeated is thus followed from its first word and from no other.
     """
+    with in_portions(lines) as portions:
+        return _bands(portions, threshold)
+
+
+def _bands(lines: DataFrame, threshold: int) -> DataFrame:
     texts = materialize(
         tokenized(lines)
         .groupBy(F.array_join("words", " ").alias("text"))
@@ -105,6 +121,8 @@ def recurring_phrases(lines: DataFrame, threshold: int = THRESHOLD) -> DataFrame
     bands, shortest, longest = [], 2, 2
     while True:
         occurrences = _occurrences(growing, shortest, longest).withColumn("at", F.struct("line", "start"))
+        if longest <= SPELLED_WORDS:
+            occurrences = _recurring_only(occurrences, threshold)
         counted = _with_extensions(occurrences, *(["at"] if longest > SPELLED_WORDS else []))
         goes_on = F.expr(f"n_words = {longest} AND n_left < n AND n_right > {threshold}")
         counted, found = measured(materialize, counted.where(F.col("n") > threshold), n=F.count_if(goes_on))
@@ -120,6 +138,7 @@ def recurring_phrases(lines: DataFrame, threshold: int = THRESHOLD) -> DataFrame
             reaching = F.expr(f"filter(starts, start -> start + {longest} <= size(words))")
             occurrences = _occurrences(growing.withColumn("starts", reaching), longest, longest)
         ends = occurrences.where(f"n_words = {longest} AND after IS NOT NULL").select("name", "line", "start")
-        places = skew_join(ends, counted.where(goes_on).select("name"), "name", "left_semi")
+        names = counted.where(goes_on).select("name")
+        places = skew_join(Sieve(names, found["n"]).sift(ends, F.col("name")), names, "name", "left_semi")
         starts = partitioned_by(places, "line").groupBy("line").agg(F.collect_list("start").alias("starts"))
         growing, shortest, longest = materialize(starts.join(texts, "line")), longest + 1, 2 * longest
