@@ -7,6 +7,8 @@ from kithspark.functions.values import exact_id
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.operators.site.requests import on_route
 from kithspark.plans.ordering import greatest_before, number_rows
+from kithspark.plans.parallel import sized_for
+from kithspark.plans.scratch import materialize
 from kithspark.plans.skew import skew_join
 
 
@@ -16,6 +18,12 @@ def unread_digest(requests: DataFrame, follows: DataFrame, posts: DataFrame) ->
     No post is delivered to anyone. Each follow takes its place among the author's posts, latest first, at
     the time of the reader's last visit, and reads off how many came before it and which was the newest.
     """
+    # A task holds several sorts and aggregations of its rows at once.
+    with sized_for(follows.sparkSession, 3 * (follows.count() + posts.count())):
+        return materialize(_unread(requests, follows, posts))
+
+
+def _unread(requests: DataFrame, follows: DataFrame, posts: DataFrame) -> DataFrame:
     visits = on_route(requests, "timeline").groupBy(exact_id(F.col("id_param")).alias("reader"))
     last_reads = visits.agg(F.max("requested_at").alias("time"))
     readers = skew_join(distinct_edges(follows).toDF("reader", "uid"), last_reads, "reader", "left")
