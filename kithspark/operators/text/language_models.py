@@ -50,28 +50,28 @@ def word_chances(counts: DataFrame, lines: DataFrame) -> DataFrame:
 
     ``p0`` is uniform over the known words plus one unknown word. A model whose context is unknown
     or runs off the line repeats the next shorter one. ``n`` counts the words with these chances.
+
+    The models are asked from the longest down, so a row carries only the words that are still needed.
     """
     is_word = ~F.col("phrase").contains(" ")
     counts, found = measured(
         materialize, counts, n_known=F.count_if(is_word), total=F.sum(F.when(is_word, F.col("n")))
     )
-    totals = continuations(counts, threshold=0).groupBy("context").agg(F.sum("n").alias("total"))
-    seen = counts.withColumnRenamed("n", "seen")
-    history = F.col("history")
-    n_earlier = F.when(history == "", 0).otherwise(text.word_count(history))
-
-    cases = word_histories(lines).withColumn("p0", F.lit(1 / (1 + found["n_known"])))
-    for earlier in range(MAX_WORDS):
-        if earlier:
-            context = text.last_words(history, earlier)
-            asked = cases.withColumns({"context": context, "phrase": F.concat_ws(" ", context, "word")})
-            asked = skew_join(asked, totals, "context", "left")
-        else:
-            asked = cases.withColumns({"phrase": F.col("word"), "total": F.lit(found["total"] or 0)})
-        chance = F.when((n_earlier >= earlier) & (F.col("total") > 0), F.expr("nvl(seen, 0) / total"))
-        cases = skew_join(asked, seen, "phrase", "left").select(
-            *cases.columns, F.coalesce(chance, f"p{earlier}").alias(f"p{earlier + 1}")
-        )
+    cases, own = word_histories(lines).withColumnRenamed("history", "context"), []
+    for earlier in range(MAX_WORDS - 1, 0, -1):
+        phrases = counts.where(text.word_count(F.col("phrase")) == earlier + 1)
+        seen = continuations(phrases, threshold=0).toDF("context", "word", "seen")
+        totals = seen.groupBy("context").agg(F.sum("seen").alias("total"))
+        asked = cases.withColumn("context", text.last_words(F.col("context"), earlier))
+        asked = skew_join(skew_join(asked, seen, ["context", "word"], "left"), totals, "context", "left")
+        own.append(f"own{earlier + 1}")
+        cases = asked.selectExpr(*cases.columns, f"nvl(seen, 0) / total AS {own[-1]}")
+    words = counts.where(is_word).selectExpr("phrase AS word", "n AS seen")
+    alone = F.try_divide(F.expr("nvl(seen, 0)"), F.lit(found["total"] or 0))
+    chances = [*own, alone, F.lit(1 / (1 + found["n_known"]))]
+    cases = skew_join(cases, words, "word", "left").select(
+        "n", *(F.coalesce(*chances[MAX_WORDS - k :]).alias(f"p{k}") for k in range(MAX_WORDS + 1))
+    )
     return cases.groupBy(*(f"p{k}" for k in range(MAX_WORDS + 1))).agg(F.sum("n").alias("n"))
 
 

@@ -3,8 +3,8 @@
 import random
 from string import ascii_lowercase
 
-from kithspark.operators.text import frequent
-from tests.helpers import bag, lines_of, shuffled
+from kithspark.operators.text import frequent, language_models
+from tests.helpers import bag, counts_of, lines_of, metric, shuffled
 
 
 def rare_words(n: int) -> list[str]:
@@ -19,3 +19,12 @@ def test_phrases_that_do_not_recur_are_not_shuffled_as_text(spark, monkeypatch):
     found, n_bytes = shuffled(monkeypatch, lambda: frequent.recurring_phrases(rows), "dataSize")
     assert bag(found) == bag([("zig zag", 2, 3, True)])
     assert n_bytes < 5 * sum(map(len, lines))
+
+
+def test_a_history_is_not_carried_whole_to_every_model(spark):
+    line = " ".join([*rare_words(1000), "zig zag"])
+    counts = counts_of(spark, {"zig": 1, "zag": 3, "zig zag": 1, "zig zug": 1})
+    chances = language_models.word_chances(counts, lines_of(spark, line))
+    expected = [(1 / 3, *[0] * 5, 1000), (1 / 3, *[0.25] * 5, 1), (1 / 3, 0.75, *[0.5] * 4, 1)]
+    assert bag(chances) == bag(expected)
+    assert metric(chances, "^Exchange", "dataSize") < 60 * len(line)
