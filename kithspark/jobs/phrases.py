@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithspark.operators.text.frequent import recurring_phrases
-from kithspark.operators.text.phrases import MAX_WORDS, ngrams
+from kithspark.operators.text.phrases import MAX_WORDS, in_portions, ngrams
 from kithspark.operators.text.suffix_counts import counts_from_suffixes
 from kithspark.operators.text.suggestions import THRESHOLD
-from kithspark.plans.parallel import spread
+from kithspark.plans.parallel import spread, tasks_for
 from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
 from kithspark.sinks.quarantine import BAD_NUMBERED_LINES, set_aside
@@ -66,11 +66,19 @@ class PhraseCountStore:
 
     def merge_text(self, lines: DataFrame) -> None:
         """Count the phrases of text files; their counts go to ``new_n``."""
-        self._add(lines, "text_file", lambda fresh: ngrams(fresh).selectExpr("*", "0 AS old_n", "1 AS new_n"))
+
+        def counted(fresh: DataFrame) -> DataFrame:
+            return ngrams(fresh).selectExpr("*", "0 AS old_n", "1 AS new_n")
+
+        with in_portions(lines) as portions:
+            self._add(portions, "text_file", counted)
 
     def read(self) -> DataFrame:
         """``phrase``, ``old_n``, ``new_n`` and their sum ``n``."""
-        phrases = self._table.read().where("kind = 'phrase'").withColumnRenamed("name", "phrase")
+        rows = self._table.read()
+        phrases = rows.where("kind = 'phrase'").withColumnRenamed("name", "phrase")
+        # A phrase has one row per merge, so summing before the shuffle would fill memory and save nothing.
+        phrases = phrases.repartition(tasks_for(rows.sparkSession, rows.count()), "phrase")
         return _totals(phrases).withColumn("n", F.expr("old_n + new_n"))
 
     def _add(self, lines: DataFrame, kind: str, count: Callable[[DataFrame], DataFrame]) -> None:
