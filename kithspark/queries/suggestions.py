@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kithspark.jobs import suggestions as jobs
 from kithspark.jobs.models import learn_mixture_weights
 from kithspark.operators.text import evaluation, language_models, suggestions, word_vectors
-from kithspark.operators.text.phrases import ngram_counts
+from kithspark.operators.text.phrases import in_portions, ngram_counts
 from kithspark.plans.scratch import materialize, scratch_folder
 from kithspark.queries import inputs
 from kithspark.queries.inputs import (
@@ -61,7 +61,8 @@ SUGGESTION_BUILD_JOB_SQL = f"WITH {CORPUS_COUNTS_SQL}, {models_sql('corpus_count
 def _table_of_two_builds(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "suggestions")
     jobs.publish_build(inputs.counts(spark, data_dir), folder, "old")
-    jobs.publish_build(ngram_counts(inputs.corpus(spark, data_dir)), folder, "new")
+    with in_portions(inputs.corpus(spark, data_dir)) as lines:
+        jobs.publish_build(ngram_counts(lines), folder, "new")
     return folder
 
 
