@@ -167,6 +167,10 @@ def complete_personally(
 
     lines = explode_lines(texts.withColumnRenamed("uid", "user_id"), "content", ["user_id"])
     own_words = word_counts(lines, ["user_id"]).toDF("user_id", "suggestion", "own_n")
+    # Few of a user's words start like anything they typed, and only those are cut into prefixes.
+    initials = questions.selectExpr("user_id", "left(prefix, 1) AS initial").distinct()
+    own_words = own_words.withColumn("initial", F.expr("left(suggestion, 1)"))
+    own_words = skew_join(own_words, initials, initials.columns, "left_semi").drop("initial")
     own = skew_join(with_prefixes(own_words), questions, question, "left_semi")
     general = skew_join(
         questions, completions.selectExpr("prefix", "suggestion", "pos AS general_pos"), "prefix"

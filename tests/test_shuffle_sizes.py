@@ -3,7 +3,8 @@
 import random
 from string import ascii_lowercase
 
-from kithspark.operators.text import frequent, language_models
+from kithspark.operators.text import frequent, language_models, search
+from kithspark.plans.small import small_frame
 from tests.helpers import bag, counts_of, lines_of, metric, shuffled
 
 
@@ -28,3 +29,12 @@ def test_a_history_is_not_carried_whole_to_every_model(spark):
     expected = [(1 / 3, *[0] * 5, 1000), (1 / 3, *[0.25] * 5, 1), (1 / 3, 0.75, *[0.5] * 4, 1)]
     assert bag(chances) == bag(expected)
     assert metric(chances, "^Exchange", "dataSize") < 60 * len(line)
+
+
+def test_words_that_start_like_nothing_typed_are_not_cut_into_prefixes(spark):
+    texts = small_frame(spark, [(1, " ".join([*rare_words(500), "zig"]))], "uid bigint, content string")
+    typed = small_frame(spark, [(9, 1, "zi")], "input_id bigint, user_id bigint, typed_text string")
+    general = small_frame(spark, [("zi", "zip", 1)], "prefix string, suggestion string, pos bigint")
+    found = search.complete_personally(typed, texts, general)
+    assert bag(found) == bag([(9, 1, "zig", 1, None), (9, 2, "zip", 0, 1)])
+    assert metric(found, "Generate", "numOutputRows") < 1000
