@@ -1,35 +1,66 @@
 """Core numbers: how deep in the densely linked part of the follow graph each user lies.
 
-Every user has an upper bound on their core number. The state has two kinds of rows. One with a ``degree``
-says that the user's bound is at most its ``level``. One without says that ``n`` more of their neighbours
-have a bound of that ``level``. Neighbours at or above the user's own bound all support it alike, so these
-are not recorded, and news of them changes no row.
+Every user has an upper bound on their core number. While many bounds fall, all are reviewed in each step,
+block by block. For a long stretch in which few do, the state is kept as a log with two kinds of rows. One
+with a ``degree`` says that the user's bound is at most its ``level``. One without says that ``n`` more of
+their neighbours have a bound of that ``level``. Neighbours at or above the user's own bound all support it
+alike, so these are not recorded, and news of them changes no row.
 """
 
-from itertools import count
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithspark.operators.graph.blocks import Columns, Packed, narrow
 from kithspark.operators.graph.components import at_both_ends, connected_components
 from kithspark.operators.graph.edges import both_ways, linked_pairs
 from kithspark.operators.graph.frontier import ChangeLog
 from kithspark.operators.graph.messages import Graph
 from kithspark.plans import skew
-from kithspark.plans.scratch import materialize
+from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.shipping import ship_with_tasks
 from kithspark.plans.skew import skew_join
 
 ship_with_tasks(__name__)
 
-# A fall travels one user per step. Two passes over all users speed that up, and so are made seldom. At this
-# step, at twice it and so on, each level whose users have few enough links for a task is peeled in one go.
+# A fall travels one user per step. Two passes over all users speed that up. At this step, each level is
+# peeled in one go, along as many of its links as a task may hold.
 FIRST_PEELING = 5
 LINKS_PER_TASK = 5_000_000
-# For larger levels, a fall is carried along whole chains after every so many steps.
+# Most links leave their level, so this many are looked at for each one that a task may hold.
+SENT_PER_LINK = 16
+# Peeling leaves out a block's links to a user who has more of them, since they would crowd one task.
+CROWDING_LINKS = 1000
+# Peeling is repeated after so many steps. Each time that it finds nobody, the wait doubles.
+STEPS_PER_PEELING = 3
+# Where even the weakest users have too many links, a fall is carried along whole chains after so many steps.
 STEPS_PER_SHORTCUT = 48
+# The log pays if those who fall have at most this share of all links, and it can run for so many steps.
+FRONTIER_SHARE, FRONTIER_STEPS = 0.01, 10
+
+
+def _bounds(senders: pa.Table, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Columns]:
+    """How many (``n``) of a receiver's neighbours in a block have their bound at each ``level``."""
+    pairs, n = np.unique(ends.astype(int) << 32 | senders["bound"].to_numpy()[starts], return_counts=True)
+    return pairs >> 32, {"level": narrow(pairs & 0xFFFFFFFF), "n": narrow(n)}
+
+
+def _lowered(users: pa.Table, places: np.ndarray, sent: Columns) -> pa.Table:
+    """What :func:`_reviewed` finds in the log, from the bounds of all neighbours."""
+    old, levels, n = users["bound"].to_numpy(), sent["level"].astype(int), sent["n"].astype(int)
+    spare = np.bincount(places, n * (levels >= old[places]), len(old)).astype(int) - old
+    falling = np.flatnonzero(spare[places] < 0)
+    falling = falling[np.argsort((places[falling].astype(int) << 32) - levels[falling])]
+    places, levels, n = places[falling], levels[falling], n[falling]
+    degrees = np.where(spare < 0, users["followees"].to_numpy(), 0)
+    at_least = np.cumsum(n) - (np.cumsum(degrees) - degrees)[places]
+    bounds = np.where(spare < 0, 0, old)
+    np.maximum.at(bounds, places, np.minimum(levels, at_least))
+    return pa.table({"old": old, "bound": bounds, "spare": spare})
 
 
 def _folded(rows: DataFrame) -> DataFrame:
@@ -72,36 +103,102 @@ def _changes(reviewed: DataFrame) -> DataFrame:
     return reviewed.selectExpr("user_id", f"inline(concat({fall}, {counts}))")
 
 
+def _follow_frontier(graph: Graph, state: DataFrame, n_steps: int) -> DataFrame:
+    """Everyone's ``bound`` after up to so many steps in which only those who just fell send."""
+    log = ChangeLog(_folded)
+    changes = state.selectExpr(
+        "user_id", "bound AS level", "0L AS n", "followees AS degree", "bigint(NULL) AS old"
+    )
+    for steps_left in range(n_steps, -1, -1):
+        changes, found = log.add(changes, n_messages=F.sum("degree"))
+        if not (steps_left and found["n_messages"]):
+            break
+        messages = graph.send(changes.where("degree IS NOT NULL").select("user_id", "level", "old"))
+        news = messages.selectExpr("user_id", "stack(2, level, 1L, old, -1L) AS (level, n)").dropna()
+        if found["n_messages"] > skew.HOT_ROWS:
+            # A hub's task then sees one row per level, not one per neighbour.
+            news = news.groupBy("user_id", "level").agg(F.sum("n").alias("n"))
+        changes = _changes(_reviewed(log.about(messages, found["n_messages"]), news))
+    bounds = log.current().where("degree IS NOT NULL")
+    return bounds.selectExpr("user_id", "degree AS followees", "level AS bound")
+
+
 def _peeled(links: pa.Table) -> pa.Table:
-    """The users of one level who end up with less than nothing ``spare``. Each link is there both ways."""
-    ids, users = np.unique(links["user_id"].to_numpy(), return_inverse=True)
-    neighbours = np.searchsorted(ids, links["neighbour"].to_numpy()[np.argsort(users)])
-    first, spare = np.append(0, np.cumsum(np.bincount(users))), np.zeros(len(ids), int)
-    spare[users] = links["spare"].to_numpy()
+    """The users of one level whom others' falls leave less than nothing ``spare``. A link counts one way."""
+    ids = pc.unique(links["user_id"])
+    spare = links["spare"].to_numpy()[pc.index_in(ids, links["user_id"]).to_numpy()]
+    links = links.filter(pc.is_in(links["neighbour"], ids))
+    users, neighbours = (pc.index_in(links[end], ids).to_numpy() for end in ("user_id", "neighbour"))
+    neighbours = neighbours[np.argsort(users)]
+    first, held = np.append(0, np.cumsum(np.bincount(users, minlength=len(ids)))), spare >= 0
     fallen = np.flatnonzero(spare < 0).tolist()
     for user in fallen:
         around = neighbours[first[user] : first[user + 1]]
         spare[around] -= 1
         fallen += around[spare[around] == -1].tolist()
-    return pa.table({"user_id": ids[spare < 0]})
+    return pa.table({"user_id": ids.filter(held & (spare < 0))})
 
 
-def _doomed_in_small_levels(graph: Graph, state: DataFrame) -> DataFrame:
-    """All who will leave a level that is small enough for one task, as the deepest of any graph are."""
-    levels = state.groupBy("old").agg(F.sum("degree").alias("n_links"), F.min("spare").alias("least"))
-    levels = F.broadcast(levels.where(f"least < 0 AND n_links <= {LINKS_PER_TASK}"))
-    members = state.join(levels, "old", "left_semi").select("user_id", "old", "spare")
-    links = graph.send(members.selectExpr("user_id", "old", "user_id AS neighbour"))
-    links = skew_join(links, members, ["user_id", "old"])
-    return links.groupBy("old").applyInArrow(_peeled, state.select("user_id").schema)
+def _weakest(rows: DataFrame, firmness: Column, n_links: Column, limit: int) -> DataFrame:
+    """For each ``old`` level in which someone falls, the ``firmest`` rows that fit in a limit on links."""
+    sizes = rows.groupBy("old", F.greatest(firmness, F.lit(0)).alias("firmness")).agg(
+        F.sum(n_links).alias("n_links"), F.min("spare").alias("least")
+    )
+    return (
+        sizes.withColumn("n_links", F.sum("n_links").over(Window.partitionBy("old").orderBy("firmness")))
+        .where(f"n_links <= {limit}")
+        .groupBy("old")
+        .agg(F.max("firmness").alias("firmest"), F.min("least").alias("least"))
+        .where("least < 0")
+        .drop("least")
+    )
 
 
-def _doomed_in_chains(graph: Graph, state: DataFrame) -> DataFrame:
+def _is_weak(users: pa.Table, levels: pa.Table) -> np.ndarray:
+    firmest = levels["firmest"].take(pc.index_in(users["old"], levels["old"]))
+    return pc.less_equal(users["spare"], firmest).fill_null(False).to_numpy()
+
+
+def _weak_ends(
+    senders: pa.Table, starts: np.ndarray, ends: np.ndarray, levels: pa.Table
+) -> tuple[np.ndarray, Columns]:
+    due = np.flatnonzero(_is_weak(senders, levels)[starts])
+    due = due[np.bincount(ends[due])[ends[due]] <= CROWDING_LINKS]
+    ids, old, spare = (senders[name].to_numpy()[starts[due]] for name in ("user_id", "old", "spare"))
+    return ends[due], {"neighbour": ids, "old": narrow(old), "firmness": narrow(spare.clip(0))}
+
+
+def _weak_links(users: pa.Table, places: np.ndarray, sent: Columns, levels: pa.Table) -> pa.Table:
+    due = _is_weak(users, levels)[places] & (users["old"].to_numpy()[places] == sent["old"])
+    links = users.select(["user_id", "old", "spare"]).take(places[due])
+    links = links.append_column("neighbour", pa.array(sent["neighbour"][due]).cast(users["user_id"].type))
+    return links.append_column("firmness", [np.maximum(sent["firmness"][due], links["spare"].to_numpy())])
+
+
+def _doomed_in_levels(graph: Graph, users: Packed) -> DataFrame:
+    """Users who will leave their level, found by peeling its weakest users, or all if they fit in a task.
+
+    Whoever falls with only some links counted falls with all of them too, and the ordinary steps find the
+    rest. A long run of falls passes almost only through users with little to spare, who share few links.
+    """
+    # There are fewer different bounds than twice the square root of the edges.
+    levels = _weakest(users.rows(), F.col("spare"), F.col("followees"), SENT_PER_LINK * LINKS_PER_TASK)
+    levels, kind = levels.toArrow(), graph.blocks.id_type
+    sides = (partial(side, levels=levels) for side in (_weak_ends, _weak_links))
+    schema = f"user_id {kind}, old bigint, spare bigint, neighbour {kind}, firmness bigint"
+    links = materialize(graph.blocks.exchange(users, *sides, schema))
+    fitting = _weakest(links, F.col("firmness"), F.lit(1), LINKS_PER_TASK)
+    links = links.join(F.broadcast(fitting), "old").where("firmness <= firmest").drop("firmness", "firmest")
+    return links.groupBy("old").applyInArrow(_peeled, f"user_id {kind}")
+
+
+def _doomed_in_chains(graph: Graph, users: Packed) -> DataFrame:
     """The users who are bound to fall, one after the other, with one who just fell.
 
     A user with no neighbour to spare falls as soon as a neighbour of the same old bound does. So if one
     member of a connected group of such users has fallen, they all will.
     """
+    state = materialize(users.rows())
     links = at_both_ends(graph.edges, state.where("spare <= 0"), "old").where("follower_old = followee_old")
     groups = materialize(connected_components(links).drop("n_members"))
     fallen = groups.join(state.where("spare < 0"), "user_id").select("component").distinct()
@@ -113,33 +210,33 @@ def core_numbers(follows: DataFrame) -> DataFrame:
 
     Direction and self-follows are ignored. Everyone starts from their number of neighbours as an upper
     bound, and all bounds are lowered together until they hold (Montresor, De Pellegrini and Miorandi,
-    2013). That takes far fewer passes than peeling off one core after the other, and in each pass only
-    those who fell in the last one tell their neighbours.
+    2013). That takes far fewer passes than peeling off one core after the other. The run ends only when a
+    review of all users, along all links, lowers no bound.
     """
-    log = ChangeLog(_folded)
     with Graph(both_ways(linked_pairs(follows, self_follows=False))) as graph:
-        changes = graph.users.selectExpr(
-            "user_id", "followers AS level", "0L AS n", "followers AS degree", "bigint(NULL) AS old"
-        )
-        for step in count(1):
-            changes, found = log.add(changes, n_messages=F.sum("degree"))
-            if not found["n_messages"]:
+        users = graph.blocks.pack(graph.users.selectExpr("user_id", "followees", "followees AS bound"))
+        columns, falling = "old bigint, bound bigint, spare bigint", F.expr("sum(int(spare < 0) * followees)")
+        step, peel_at, wait = 0, FIRST_PEELING, STEPS_PER_PEELING
+        while True:
+            users, found = graph.blocks.step(users, _bounds, _lowered, columns, n_links=falling)
+            if not found["n_links"]:
                 break
-            messages = graph.send(changes.where("degree IS NOT NULL").select("user_id", "level", "old"))
-            news = messages.selectExpr("user_id", "stack(2, level, 1L, old, -1L) AS (level, n)").dropna()
-            if found["n_messages"] > skew.HOT_ROWS:
-                # A hub's task then sees one row per level, not one per neighbour.
-                news = news.groupBy("user_id", "level").agg(F.sum("n").alias("n"))
-            peels = step % FIRST_PEELING == 0 and (step // FIRST_PEELING).bit_count() == 1
-            if peels or step % STEPS_PER_SHORTCUT == 0:
-                state = materialize(_reviewed(log.current(), news))
-                doomed = (_doomed_in_small_levels if peels else _doomed_in_chains)(graph, state)
-                state = state.join(doomed.withColumn("is_doomed", F.lit(True)), "user_id", "left")
-                state = state.withColumn("bound", F.expr("if(is_doomed, least(bound, old - 1), bound)"))
-            else:
-                state = _reviewed(log.about(messages, found["n_messages"]), news)
-            changes = _changes(state)
-    bounds = log.current().where("degree IS NOT NULL")
+            step += 1
+            n_plain = min(peel_at - step, -step % STEPS_PER_SHORTCUT) - 1
+            if n_plain < 0:
+                doomed = (_doomed_in_levels if step % STEPS_PER_SHORTCUT else _doomed_in_chains)(graph, users)
+                doomed, found = measured(materialize, doomed, n_users=F.count("*"))
+                if found["n_users"]:
+                    state = users.rows().join(doomed.withColumn("fall", F.lit(1)), "user_id", "left")
+                    bound = "least(bound, old - fall) AS bound"
+                    users = graph.blocks.pack(state.selectExpr("user_id", "followees", bound))
+                if step == peel_at:
+                    wait = STEPS_PER_PEELING if found["n_users"] else 2 * wait
+                    peel_at += wait
+            elif n_plain >= FRONTIER_STEPS and found["n_links"] <= FRONTIER_SHARE * graph.n_edges:
+                users = graph.blocks.pack(_follow_frontier(graph, users.rows(), n_plain))
+                step += n_plain
+    bounds = materialize(users.rows().selectExpr("user_id", "followees AS degree", "bound AS level"))
     # There are fewer different core numbers than the square root of twice the edges.
     deeper = F.sum("count").over(Window.orderBy(F.desc("level")))
     sizes = bounds.groupBy("level").count().select("level", deeper.alias("core_size"))

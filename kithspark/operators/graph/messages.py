@@ -5,15 +5,20 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.operators.graph.blocks import EdgeBlocks
 from kithspark.operators.graph.degrees import vertices
 from kithspark.operators.graph.edges import PAIR
-from kithspark.plans.parallel import partitions_for
+from kithspark.plans.parallel import blocks_for, partitions_for
 from kithspark.plans.scratch import materialize, measured
 from kithspark.plans.skew import skew_join
 
 # A user with more neighbours than this has them hashed into several lists, which land in
 # different partitions.
 NEIGHBOURS_PER_LIST = 10_000
+# Only for sizing tasks: so many packed edges take the room of one short row.
+PACKED_EDGES_PER_ROW = 3
+
+_LIST_OF_ARC = "pmod(xxhash64(neighbour), nvl(n_lists, 1))"
 
 
 class _NeighbourLists:
@@ -23,7 +28,7 @@ class _NeighbourLists:
         self._hubs = hubs
         self._key = ["user_id"] if hubs is None else ["user_id", "_list"]
         self.rows = (
-            self._with_list(arcs, "pmod(xxhash64(neighbour), nvl(n_lists, 1))")
+            self._with_list(arcs, _LIST_OF_ARC)
             .repartition(partitions, *self._key)
             .groupBy(*self._key)
             .agg(F.collect_list("neighbour").alias("_neighbours"))
@@ -77,13 +82,14 @@ class Graph:
         self.n_users = self._totals["n_users"]
         self.best_connected = self._totals["best_connected"]
         self._lists: dict[bool, _NeighbourLists] = {}
+        self._blocks: EdgeBlocks | None = None
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        for lists in self._lists.values():
-            lists.rows.unpersist()
+        for layout in filter(None, [*self._lists.values(), self._blocks]):
+            layout.rows.unpersist()
 
     def send(self, values: DataFrame, backwards: bool = False) -> DataFrame:
         """Copy each row to everyone its ``user_id`` follows or, ``backwards``, is followed by.
@@ -101,6 +107,18 @@ class Graph:
             partitions = partitions_for(self.edges.sparkSession, self.n_edges)
             self._lists[backwards] = _NeighbourLists(arcs, hubs, partitions)
 
+    @property
+    def blocks(self) -> EdgeBlocks:
+        """The edges packed into blocks. Where most users send, that is far cheaper than :meth:`send`."""
+        if self._blocks is None:
+            arcs, hubs = self.edges.toDF("user_id", "neighbour"), self._hubs("followees")
+            if hubs is not None:
+                arcs = skew_join(arcs, hubs, "user_id", "left")
+            arcs = arcs.withColumn("_list", F.expr("0" if hubs is None else _LIST_OF_ARC))
+            n_blocks = blocks_for(arcs.sparkSession, self.n_edges // PACKED_EDGES_PER_ROW)
+            self._blocks = EdgeBlocks(arcs, n_blocks, NEIGHBOURS_PER_LIST)
+        return self._blocks
+
     def _hubs(self, degree: str) -> DataFrame | None:
         """The users who need several lists, written out so that Spark knows if it may broadcast them."""
         if (self._totals[degree] or 0) <= NEIGHBOURS_PER_LIST:

@@ -1,5 +1,6 @@
 """Keeping all cores busy."""
 
+import math
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, nullcontext
@@ -7,7 +8,7 @@ from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 
 from kithspark.plans.settings import holding
 
@@ -43,6 +44,17 @@ def tasks_for(spark: SparkSession, n_rows: int) -> int:
     return max(n_rows // ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
 
 
+def blocks_for(spark: SparkSession, n_rows: int) -> int:
+    """Into how many blocks to pack so many short rows: equally many for each core, or fewer for few rows."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(cores * math.ceil(n_rows / ROWS_PER_TASK / cores), n_rows // ROWS_PER_PARTITION))
+
+
+def by_number(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group rows by an int column that counts from 0. Unlike hashing, this gives each group its own task."""
+    return rows.repartitionById(n_groups, number).groupBy(number)
+
+
 def sized_for(spark: SparkSession, n_rows: int) -> AbstractContextManager[None]:
     """A block for steps that work on so many short rows, in which more rows make more tasks, not larger ones.
 

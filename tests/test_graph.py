@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph import components, cores, coverage, frontier, pagerank, reach, sharding
+from kithspark.operators.graph.blocks import EdgeBlocks
 from kithspark.operators.graph.messages import Graph
 from kithspark.queries import graph, ranks
 from kithspark.sinks.table import Table
@@ -42,8 +43,9 @@ def test_strong_components(spark, data_dir):
 @pytest.fixture
 def sends(monkeypatch):
     """One item for each time that values are sent along the edges."""
-    calls, send = [], Graph.send
+    calls, send, deliver = [], Graph.send, EdgeBlocks._delivered
     monkeypatch.setattr(Graph, "send", lambda *arguments: calls.append(1) or send(*arguments))
+    monkeypatch.setattr(EdgeBlocks, "_delivered", lambda *arguments: calls.append(1) or deliver(*arguments))
     return calls
 
 
@@ -115,6 +117,15 @@ def test_a_small_level_is_peeled_in_one_step(spark, sends):
     assert len(sends) <= cores.FIRST_PEELING + 2
 
 
+def test_a_level_too_large_for_a_task_is_peeled_along_its_weakest_users(spark, sends, monkeypatch):
+    monkeypatch.setattr(cores, "LINKS_PER_TASK", 500)
+    monkeypatch.setattr(cores, "CROWDING_LINKS", 150)
+    edges = [*pairwise(range(200)), (0, 30), (10, 20)]
+    edges += [(user, hub) for user in range(1000, 1400) for hub in (-3, -1 - user % 2)]
+    assert bag(cores.core_numbers(edges_of(spark, edges))) == bag(brute_force.cores(edges))
+    assert len(sends) <= cores.FIRST_PEELING + 2
+
+
 def test_late_steps_of_core_numbers_touch_only_the_frontier(spark, steps, monkeypatch):
     monkeypatch.setattr(cores, "FIRST_PEELING", 100)
     edges = [*(pair for at in range(0, 1000, 4) for pair in combinations(range(at, at + 4), 2)), (0, -1)]
