@@ -10,6 +10,9 @@ from kithspark.operators.vectors.search import best_matches
 from kithspark.plans.scratch import materialize_all
 from kithspark.plans.skew import skew_join
 
+# The counts of up to this many words are broadcast, which spares the pairs two shuffles.
+BROADCAST_WORDS = 1_000_000
+
 
 def word_vectors(lines: DataFrame, size: int = 16, reach: int = 2, iterations: int = 3) -> DataFrame:
     """A ``vector`` of length 1 for every ``word`` that has another beside it in some line, however rare.
@@ -21,11 +24,12 @@ def word_vectors(lines: DataFrame, size: int = 16, reach: int = 2, iterations: i
     pairs, counts = materialize_all(nearby_pairs(lines, reach), word_counts(lines))
     # How often two words would be near each other by chance, per pair of their occurrences.
     by_chance = pairs.select(F.sum("n")).scalar() / F.pow(counts.select(F.sum("n")).scalar(), 2)
+    lookup = F.broadcast(counts) if counts.count() <= BROADCAST_WORDS else counts
     for side in ("word", "neighbour"):
-        pairs = skew_join(pairs, counts.toDF(side, f"{side}_n"), side)
+        pairs = skew_join(pairs, lookup.toDF(side, f"{side}_n"), side)
     information = F.log1p(F.col("n") / (by_chance * F.col("word_n") * F.col("neighbour_n")))
     entries = pairs.select("word", "neighbour", information).toDF("row", "column", "weight")
-    _, vectors = factorize(entries, size, iterations, confidence=4.0)
+    _, vectors = factorize(entries, size, iterations, confidence=4.0, symmetric=True)
     length = "greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x)), 1e-300)"
     unit = f"zip_with(vector, array_repeat({length}, {size}), (x, length) -> float(x / length))"
     return vectors.selectExpr("column AS word", f"{unit} AS vector")

@@ -105,3 +105,12 @@ def test_a_wide_search_does_not_copy_a_query_for_every_cell(spark, monkeypatch):
     assert recall(found.drop("pos").collect(), *arguments) >= 0.95
     monkeypatch.setattr(search, "TILE_SIDE", 400)
     assert bag(search.best_matches(*arguments).drop("score")) == bag(found.drop("score"))
+
+
+def test_entries_are_shuffled_once_per_side_and_not_in_every_step(spark, monkeypatch):
+    rows = [(row, column, 1.0 + row * column % 7) for row in range(60) for column in range(60)]
+    entries = small_frame(spark, rows, "row bigint, column bigint, weight double")
+    vectors, n_rows = shuffled(monkeypatch, lambda: factorize(entries, 3, 2, confidence=5.0)[1])
+    assert n_rows < 3 * len(rows)
+    _, packed_once = factorize(entries, 3, 2, confidence=5.0, symmetric=True)
+    assert matrix(packed_once)[1] == pytest.approx(matrix(vectors)[1], abs=1e-5)
