@@ -1,5 +1,8 @@
 """Jobs that build the suggestion models and store them for the search bar."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,14 +12,16 @@ from kithspark.operators.text import suggestions
 from kithspark.operators.text.completion_trie import trie_completions
 from kithspark.operators.text.frequent import frequent_phrases
 from kithspark.operators.text.suggestions import THRESHOLD, TOP
-from kithspark.plans.parallel import spread
-from kithspark.plans.scratch import materialize
+from kithspark.plans.parallel import sized_for, spread
+from kithspark.plans.scratch import materialize, measured
 from kithspark.sinks.quarantine import BAD_LINES, set_aside
 from kithspark.sinks.table import Table
 from kithspark.sinks.text import require_unused
 from kithspark.sources.lines import parse_count_lines, read_lines, read_tsv, stored_counts
 
 MODEL_ROWS = "lookup_key string, kind string, pos bigint, suggestion string, n bigint, score double"
+# Only for sizing tasks: a cell, with its several texts, takes the room of so many short rows.
+ROWS_PER_CELL = 3
 
 
 def cell_table(spark: SparkSession, folder: str) -> Table:
@@ -27,6 +32,13 @@ def cell_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, f"{MODEL_ROWS}, build string", key=["lookup_key", "suggestion"])
 
 
+def current_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """The suggestion table's cells, materialized. More stored cells make more tasks, not larger ones."""
+    table = cell_table(spark, folder)
+    with sized_for(spark, ROWS_PER_CELL * table.n_stored()):
+        return materialize(table.read())
+
+
 def _upsert(cells: DataFrame, table_folder: str, build: str) -> DataFrame:
     return cell_table(cells.sparkSession, table_folder).upsert(cells.withColumn("build", F.lit(build)))
 
@@ -37,11 +49,18 @@ def _checked_counts(spark: SparkSession, input_folder: str, table_folder: str, s
     return stored_counts(lines)
 
 
-def _both_models(counts: DataFrame, threshold: int, top: int) -> DataFrame:
-    """Most phrases are too rare for either model; only the others are kept for the models' passes."""
-    used = materialize(counts.where((F.col("n") > threshold) | ~F.col("phrase").contains(" ")))
-    completions = suggestions.completion_cells(trie_completions(used, top))
-    return completions.unionByName(suggestions.next_word_cells(suggestions.next_words(used, threshold, top)))
+@contextmanager
+def _both_models(counts: DataFrame, threshold: int, top: int) -> Iterator[DataFrame]:
+    """The rows of both models, for a block in which the number of tasks follows theirs.
+
+    Most phrases are too rare for either model; only the others are kept for the models' passes.
+    """
+    is_word = ~F.col("phrase").contains(" ")
+    n_rows = F.sum(F.when(is_word, F.length("phrase")).otherwise(1))
+    used, found = measured(materialize, counts.where((F.col("n") > threshold) | is_word), n_rows=n_rows)
+    with sized_for(counts.sparkSession, ROWS_PER_CELL * (found["n_rows"] or 0)):
+        next_words = suggestions.next_word_cells(suggestions.next_words(used, threshold, top))
+        yield suggestions.completion_cells(trie_completions(used, top)).unionByName(next_words)
 
 
 def build_completions(
@@ -91,7 +110,8 @@ def publish_build(
     counts: DataFrame, table_folder: str, build: str, threshold: int = THRESHOLD, top: int = TOP
 ) -> DataFrame:
     """Upsert both models into the suggestion table in one write, marked with the build's name."""
-    return _upsert(suggestions.resolve_clashes(_both_models(counts, threshold, top)), table_folder, build)
+    with _both_models(counts, threshold, top) as models:
+        return _upsert(suggestions.resolve_clashes(models), table_folder, build)
 
 
 def purge_build(spark: SparkSession, table_folder: str, build: str) -> DataFrame:
@@ -126,5 +146,6 @@ def build_from_text(
     table = Table(spark, table_folder, MODEL_ROWS)
     label = Table.label_for(sorted(counts.inputFiles()), threshold, top)
     if table.last_label() != label:
-        table.replace(_both_models(counts, threshold, top), label)
+        with _both_models(counts, threshold, top) as models:
+            table.replace(models, label)
     return table.read()

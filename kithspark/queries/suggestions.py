@@ -6,6 +6,7 @@ from kithspark.jobs import suggestions as jobs
 from kithspark.jobs.models import learn_mixture_weights
 from kithspark.operators.text import evaluation, language_models, suggestions, word_vectors
 from kithspark.operators.text.phrases import in_portions, ngram_counts
+from kithspark.plans.parallel import sized_for
 from kithspark.plans.scratch import materialize, scratch_folder
 from kithspark.queries import inputs
 from kithspark.queries.inputs import (
@@ -16,6 +17,7 @@ from kithspark.queries.inputs import (
     words_sql,
 )
 from kithspark.sinks.table import save_table
+from kithspark.sources.tables import load
 
 
 def prefix_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +62,8 @@ SUGGESTION_BUILD_JOB_SQL = f"WITH {CORPUS_COUNTS_SQL}, {models_sql('corpus_count
 
 def _table_of_two_builds(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "suggestions")
-    jobs.publish_build(inputs.counts(spark, data_dir), folder, "old")
+    with sized_for(spark, load(spark, data_dir, "phrase_count_lines").count()):
+        jobs.publish_build(inputs.counts(spark, data_dir), folder, "old")
     with in_portions(inputs.corpus(spark, data_dir)) as lines:
         jobs.publish_build(ngram_counts(lines), folder, "new")
     return folder
@@ -68,7 +71,7 @@ def _table_of_two_builds(spark: SparkSession, data_dir: str) -> str:
 
 def suggestion_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a build from the corpus over one from the stored counts; each cell's last write wins."""
-    cells = jobs.cell_table(spark, _table_of_two_builds(spark, data_dir)).read()
+    cells = jobs.current_cells(spark, _table_of_two_builds(spark, data_dir))
     return cells.select("lookup_key", "suggestion", "build", "kind", "score")
 
 

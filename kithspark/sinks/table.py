@@ -119,6 +119,10 @@ class Table:
             rows = both.agg(*(aggregates.get(name, F.sum(name)).alias(name) for name in values))
         return self.upsert(rows, label)
 
+    def n_stored(self) -> int:
+        """How many rows a reader goes through, those that later writes replaced included."""
+        return sum(self._scan(part.path).count() for part in self._parts())
+
     def superseded(self) -> list[str]:
         """The subfolders that new readers no longer need, for a retention policy to remove."""
         parts = self._parts()
