@@ -5,7 +5,7 @@ every answer there once. It returns its answers in tabular form. Of the stores,
 users asked for are shuffled, and of keyed stores only those are read.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ from kithspark.sinks.table import Table
 
 LOGIN_ANSWERS = "req_id bigint, matched boolean, name string, profile string, response string"
 RESPONSE_PARTS = "id_param string, part bigint, response string"
+COUNTED_PARTS = f"{RESPONSE_PARTS}, is_whole boolean, n_followers bigint, n_posts bigint"
 RECOMMENDATION_ANSWERS = (
     "id_param string, candidates array<bigint>, "
     "recommendation array<struct<name: string, profile: string>>, response string"
@@ -142,15 +143,15 @@ def _answer_sizes(answers: dict[str, DataFrame]) -> DataFrame:
 
 
 def _answer_routes(
-    routes: Sequence[str], requests: DataFrame, stores: Stores, output_folder: str
+    tables: Mapping[str, Table], requests: DataFrame, stores: Stores, output_folder: str
 ) -> dict[str, DataFrame]:
-    """Answer several routes side by side, each into its own subfolder, and quarantine the faulty requests."""
+    """Answer several routes side by side, each into its own table, and quarantine the faulty requests."""
     _, *results = concurrently(
         requests.sparkSession,
         partial(set_aside, rejected_requests(requests), output_folder, BAD_REQUESTS),
-        *(partial(_answer, route, requests, stores, f"{output_folder}/{route}") for route in routes),
+        *(partial(_ANSWERERS[route], requests, stores, table) for route, table in tables.items()),
     )
-    return dict(zip(routes, results, strict=True))
+    return dict(zip(tables, results, strict=True))
 
 
 def render_pages(requests: DataFrame, stores: Stores, output_folder: str) -> DataFrame:
@@ -160,15 +161,16 @@ def render_pages(requests: DataFrame, stores: Stores, output_folder: str) -> Dat
     """
     spark = requests.sparkSession
     requests = requests.where(F.col("route").isin(*PAGE_ROUTES))
-    sizes = _answer_sizes(_answer_routes(PAGE_ROUTES, requests, stores, output_folder))
+    tables = {
+        route: Table(spark, f"{output_folder}/{route}", COUNTED_PARTS, "id_param") for route in PAGE_ROUTES
+    }
+    _answer_routes(tables, requests, stores, output_folder)
 
     def texts(route: str) -> DataFrame:
-        parts = answer_table(spark, f"{output_folder}/{route}", route).read(asked_ids(requests, route))
-        return responses.whole_responses(parts).withColumn("route", F.lit(route))
+        return responses.whole_responses(tables[route].last_written()).withColumn("route", F.lit(route))
 
-    pages = _stacked(*map(texts, PAGE_ROUTES)).join(sizes, ["route", "id_param"])
     table = Table(spark, f"{output_folder}/pages", PAGE_RESPONSES, key=["route", "id_param"])
-    return table.upsert(pages.withColumnRenamed("n_people", "n_followers"))
+    return table.upsert(_stacked(*map(texts, PAGE_ROUTES)))
 
 
 def route_requests(requests: DataFrame, stores: Stores, output_folder: str) -> DataFrame:
@@ -176,11 +178,13 @@ def route_requests(requests: DataFrame, stores: Stores, output_folder: str) -> D
 
     The log is written last, so a request in it is sure to have its answer or quarantine entry.
     """
-    answers = _answer_routes(list(_ANSWERERS), requests, stores, output_folder)
+    spark = requests.sparkSession
+    tables = {route: answer_table(spark, f"{output_folder}/{route}", route) for route in _ANSWERERS}
+    answers = _answer_routes(tables, requests, stores, output_folder)
     others = requests.where("route != 'login'").select("req_id", "route", "id_param").distinct()
     others = skew_join(validate_requests(others), _answer_sizes(answers), ["route", "id_param"], "left")
     logins = answers["login"].selectExpr(
         "req_id", "'login' AS route", "if(matched, 'ok', 'unauthorized') AS status"
     )
     outcomes = _stacked(others.withColumn("status", F.expr("nvl(fault, 'ok')")), logins)
-    return request_log(requests.sparkSession, output_folder).upsert(outcomes)
+    return request_log(spark, output_folder).upsert(outcomes)

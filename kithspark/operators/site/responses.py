@@ -2,18 +2,24 @@
 
 A list of followers or posts can be far too long for one value. Such responses are rendered as
 rows of ``id_param``, ``part`` and ``response``; an id's parts, in order, are its response. Almost
-every id has a single part.
+every id has a single part. A part tells whether it ``is_whole`` in that way, and the
+``n_followers`` and ``n_posts`` that it holds: null where the response has no such list.
 """
 
-from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.plans.scratch import materialize, measured
 from kithspark.sources.documents import parse_documents
 
 CALLBACK = "returnRes"
 ENTRIES_PER_PART = 1000
+# The ids that have several parts are broadcast if they are at most this many.
+BROADCAST_IDS = 500_000
+
+_COUNTS = ("n_followers", "n_posts")
 
 
 def _json(*fields: str) -> Column:
@@ -25,60 +31,75 @@ def response(*fields: str) -> Column:
     return F.concat(F.lit(f"{CALLBACK}("), _json(*fields), F.lit(")"))
 
 
+def _listed(entries: DataFrame, json: Column, counter: str) -> DataFrame:
+    text = F.concat(F.expr("if(pos > 1, ',', '')"), json)
+    return entries.select("id_param", "pos", text.alias("text"), F.lit(1).alias(counter))
+
+
 def _people(followers: DataFrame) -> DataFrame:
-    return followers.select("id_param", "pos", _json("name", "profile").alias("json"))
+    return _listed(followers, _json("name", "profile"), "n_followers")
 
 
 def _documents(posts: DataFrame) -> DataFrame:
     """Each document as it is; a broken one as a string in an object, to keep the response valid."""
     json = F.when(F.col("fault").isNull(), F.col("doc")).otherwise(_json("pid", "fault", "doc"))
-    return parse_documents(posts).select("id_param", "pos", json.alias("json"))
+    return _listed(parse_documents(posts), json, "n_posts")
 
 
-def _in_parts(frames: DataFrame, entries: DataFrame, render: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Put each id's rendered entries, in ``pos`` order, between its frame's ``head`` and ``tail``."""
-    part = f"(pos - 1) div {ENTRIES_PER_PART} + 1"
-    lengths = entries.groupBy("id_param").agg(F.count("*").alias("pos"))
-    ends = frames.join(lengths, "id_param", "left").fillna({"pos": 1}).selectExpr(
-        "id_param", f"stack(2, 1L, 0L, head, {part}, pos + 1, tail) AS (part, pos, text)"
-    )
-    separated = "concat(if(pos > 1, ',', ''), json) AS text"
-    middle = render(entries).selectExpr("id_param", f"{part} AS part", "pos", separated)
-    pieces = F.sort_array(F.collect_list(F.struct("pos", "text")))["text"]
-    parts = ends.unionByName(middle).groupBy("id_param", "part")
-    return parts.agg(F.array_join(pieces, "").alias("response"))
+def _once(ids: DataFrame, text: Column | str, opens: str | None = None) -> DataFrame:
+    """One piece of text per id. If it opens a list, that list's count starts at 0."""
+    counts = (F.lit(0 if name == opens else None).cast("int").alias(name) for name in _COUNTS)
+    return ids.select("id_param", F.lit(text).alias("text"), *counts)
 
 
-def _list_frames(ids: DataFrame, field: str) -> DataFrame:
-    return ids.withColumns({"head": F.lit(f'{CALLBACK}({{"{field}":['), "tail": F.lit("]})")})
+def _joined(order: list[str], text: str) -> list[Column]:
+    """The aggregates that put texts together in order and add up their counts."""
+    texts = F.sort_array(F.collect_list(F.struct(*order, text)))[text]
+    counts = (F.sum(name).alias(name) for name in _COUNTS)
+    return [F.array_join(texts, "").alias("response"), *counts]
+
+
+def _in_parts(head: DataFrame, entries: DataFrame, *tail: DataFrame) -> DataFrame:
+    """Put each id's entries, in ``pos`` order, between its head and its tail, shuffling every text once."""
+    part = F.expr(f"(pos - 1) div {ENTRIES_PER_PART} + 1")
+    long = entries.where(f"pos > {ENTRIES_PER_PART}").groupBy("id_param").agg(F.max(part).alias("n_parts"))
+    long, found = measured(materialize, long, n_ids=F.count("*"))
+    long = F.broadcast(long) if found["n_ids"] <= BROADCAST_IDS else long
+    head, *tail = (end.join(long, "id_param", "left").fillna({"n_parts": 1}) for end in (head, *tail))
+    sections = [head.withColumn("part", F.lit(1)), entries.withColumn("part", part)]
+    sections += [end.withColumn("part", F.col("n_parts")) for end in tail]
+    pieces = (rows.withColumn("section", F.lit(number)) for number, rows in enumerate(sections))
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), pieces)
+    parts = stacked.groupBy("id_param", "part")
+    return parts.agg(*_joined(["section", "pos"], "text"), F.expr("max(n_parts) <=> 1 AS is_whole"))
 
 
 def follower_responses(ids: DataFrame, followers: DataFrame) -> DataFrame:
     """For every id, an object with its ``followers``."""
-    return _in_parts(_list_frames(ids, "followers"), followers, _people)
+    head = _once(ids, f'{CALLBACK}({{"followers":[', "n_followers")
+    return _in_parts(head, _people(followers), _once(ids, "]})"))
 
 
 def homepage_responses(ids: DataFrame, posts: DataFrame) -> DataFrame:
     """For every id, an object with its ``posts``."""
-    return _in_parts(_list_frames(ids, "posts"), posts, _documents)
+    head = _once(ids, f'{CALLBACK}({{"posts":[', "n_posts")
+    return _in_parts(head, _documents(posts), _once(ids, "]})"))
 
 
 def timeline_responses(profiles: DataFrame, followers: DataFrame, posts: DataFrame) -> DataFrame:
     """For every id, an object with ``name`` and ``profile`` if known, ``followers`` and ``posts``."""
-    feeds = _documents(posts).groupBy("id_param").agg(
-        F.sort_array(F.collect_list(F.struct("pos", "json")))["json"].alias("posts")
-    )
     without_followers = _json("name", "profile", "followers")
-    head = F.left(without_followers, F.length(without_followers) - len("]}"))
-    frames = profiles.join(feeds, "id_param", "left").withColumn("followers", F.array()).select(
-        "id_param",
-        F.concat(F.lit(f"{CALLBACK}("), head).alias("head"),
-        F.concat(F.lit('],"posts":['), F.concat_ws(",", "posts"), F.lit("]})")).alias("tail"),
-    )
-    return _in_parts(frames, followers, _people)
+    fields = F.left(without_followers, F.length(without_followers) - len("]}"))
+    opening = F.concat(F.lit(f"{CALLBACK}("), fields)
+    head = _once(profiles.withColumn("followers", F.array()), opening, "n_followers")
+    tail = _once(profiles, '],"posts":[', "n_posts"), _documents(posts), _once(profiles, "]})")
+    return _in_parts(head, _people(followers), *tail)
 
 
 def whole_responses(parts: DataFrame) -> DataFrame:
-    """Each id's parts joined to one ``response``. Unlike the parts, the longest has to fit in a row."""
-    texts = F.sort_array(F.collect_list(F.struct("part", "response")))["response"]
-    return parts.groupBy("id_param").agg(F.array_join(texts, "").alias("response"))
+    """Each id's saved parts as one ``response`` with its counts. The longest has to fit in a row.
+
+    Only the texts that have several parts are shuffled.
+    """
+    joined = parts.where("NOT is_whole").groupBy("id_param").agg(*_joined(["part"], "response"))
+    return parts.where("is_whole").select(*joined.columns).union(joined)

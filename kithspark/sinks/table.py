@@ -76,6 +76,10 @@ class Table:
         parts = self._parts()
         return parts[-1].label if parts else None
 
+    def last_written(self) -> DataFrame:
+        """The rows of the latest write, which there must be."""
+        return self._visible(self._scan(self._parts()[-1].path))
+
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Make the rows the whole table."""
         return self._commit(self._conform(rows), label, replacing=True)

@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithspark.jobs import site
-from kithspark.operators.site import accounts, feeds
+from kithspark.operators.site import accounts, feeds, responses
 from kithspark.operators.site.replay import replay_timelines
 from kithspark.operators.site.requests import ROUTES
+from kithspark.plans.scratch import materialize
 from kithspark.plans.small import small_frame
 from kithspark.sinks.quarantine import BAD_REQUESTS, quarantine_table
 from kithspark.sources.tables import SCHEMAS, load
 from tests import brute_force
-from tests.helpers import Stop, bag, edges_of, mapping, stop, stored_text
+from tests.helpers import Stop, bag, edges_of, mapping, shuffled, stop, stored_text
 
 
 def parsed_responses(spark, folder, route) -> dict:
@@ -78,6 +79,24 @@ def test_pages_are_whole_texts_with_their_counts(spark, odd_dir, tmp_path):
     assert "pw" not in stored_text(tmp_path).lower()
 
 
+def test_the_text_of_a_page_is_shuffled_once(spark, monkeypatch):
+    # The post is made up for the test.
+    doc = json.dumps({"content": "la " * 3000})
+    people = "id_param string, pos bigint, name string, profile string"
+    profiles, followers = (small_frame(spark, [("1", 1, name, None)], people) for name in "AB")
+    rows = [("1", pos, pos, doc) for pos in range(1, 31)]
+    posts = small_frame(spark, rows, "id_param string, pos bigint, pid bigint, doc string")
+
+    def pages():
+        parts = responses.timeline_responses(profiles.drop("pos"), followers, posts)
+        return responses.whole_responses(materialize(parts))
+
+    found, n_bytes = shuffled(monkeypatch, pages, "dataSize")
+    text = 'returnRes({"name":"A","followers":[{"name":"B"}],"posts":[' + ",".join([doc] * 30) + "]})"
+    assert n_bytes < 1.5 * len(text)
+    assert bag(found) == bag([("1", text, 1, 30)])
+
+
 def test_routing_logs_each_request_once_after_a_stop(spark, sample_dir, tmp_path, monkeypatch):
     requests, stores = load(spark, sample_dir, "site_requests"), site.Stores.load(spark, sample_dir)
     site.route_requests(requests.where("route != 'timeline'"), stores, str(tmp_path))
