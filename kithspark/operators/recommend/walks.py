@@ -1,39 +1,52 @@
 """Recommending the people on whom short random walks from a user tend to land."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithspark.operators.graph.degrees import out_degrees
 from kithspark.operators.recommend.offers import TOP, best_new, followed
-from kithspark.plans.parallel import partitioned_by
-from kithspark.plans.scratch import materialize
-from kithspark.plans.skew import hot_keys, skew_join
+from kithspark.plans import skew
+from kithspark.plans.parallel import shuffle_partitions, tasks_for
+from kithspark.plans.scratch import materialize, measured
+from kithspark.plans.skew import hot_key_sizes, hot_keys, skew_join
 
 WALKERS = 200
+# Only for sizing tasks: so many visits in an array take about the room of one short row.
+VISITS_PER_ROW = 32
 
 
 def _lengthen(exits: DataFrame, samples: DataFrame | None, walkers: int, step: int) -> DataFrame:
-    """From every user's sample of ``visits``, make the samples of walks that are one step longer.
+    """From every user's sample of ``visits``, pick each exit's visits of walks that are one step longer.
 
     A walk from a user is a step to a followee and then a walk from there. So each exit gives its
     ``share`` of the walkers to the followee and picks the same share of the followee's sample. The
     picks are evenly spaced from a hashed start, which is right on average and, in a sorted sample,
     never off by more than one for any candidate.
     """
-    rows = exits.withColumn("start", F.pmod(F.xxhash64("user_id", "via", F.lit(step)), F.lit(2**52)) / 2**52)
-    visits = F.expr(f"array_repeat(via, int(ceil({walkers} * share - start)))")
+    rows, visits = exits, F.expr(f"array_repeat(via, int(ceil({walkers} * share - start)))")
     if samples is not None:
-        rows = skew_join(rows, samples.toDF("via", "onward").hint("merge"), "via", "left")
+        rows = exits.hint("shuffle_hash").join(samples.toDF("via", "copy", "onward"), ["via", "copy"], "left")
         turns = "array_repeat(0, int(ceil(array_size(onward) * share - start)))"
         picks = f"transform({turns}, (_, turn) -> get(onward, int((turn + start) / share)))"
         visits = F.concat(visits, F.expr(f"nvl({picks}, array())"))
+    rows = rows.withColumn("start", F.pmod(F.xxhash64("user_id", "via", F.lit(step)), F.lit(2**52)) / 2**52)
     # Most exits of a user with very many pick nothing, so no user is left with many rows.
-    picked = rows.select("user_id", F.explode(F.array(visits)).alias("visits")).where("size(visits) > 0")
-    return (
-        partitioned_by(picked, "user_id")
-        .groupBy("user_id")
-        .agg(F.sort_array(F.flatten(F.collect_list("visits"))).alias("visits"))
-    )
+    return rows.select("user_id", F.explode(F.array(visits)).alias("visits")).where("size(visits) > 0")
+
+
+def _gathered(picks: DataFrame, partitions: int, *key: str) -> DataFrame:
+    groups = picks.repartition(partitions, *key).groupBy(*key)
+    return groups.agg(F.sort_array(F.flatten(F.collect_list("visits"))).alias("visits"))
+
+
+def _with_copy(rows: DataFrame, user: str, hubs: DataFrame | None, number: str) -> DataFrame:
+    """Add which ``copy`` of the user's sample a row belongs to, as SQL over their ``n_copies``."""
+    if hubs is None:
+        counted = rows.withColumn("n_copies", F.lit(1))
+    else:
+        counted = rows.join(F.broadcast(hubs.toDF(user, "n_rows")), user, "left")
+        counted = counted.withColumn("n_copies", F.expr(f"nvl(ceil(n_rows / {skew.HOT_ROWS}), 1)"))
+    return counted.selectExpr(*rows.columns, f"{number} AS copy")
 
 
 def sample_visits(edges: DataFrame, steps: int, decay: float = 1.0, walkers: int = WALKERS) -> DataFrame:
@@ -41,28 +54,43 @@ def sample_visits(edges: DataFrame, steps: int, decay: float = 1.0, walkers: int
 
     A walker goes on with chance ``decay`` at each step. An array's length depends on the walkers
     and not on any degree, so the work is linear. Choices are hashed and thus repeatable.
+
+    A sample is gathered in the task that holds the exits leading to its user, and is never shuffled. A much
+    followed user's exits are dealt out over several tasks, each of which gathers a copy of the sample.
     """
-    exits = skew_join(followed(edges).toDF("user_id", "via"), out_degrees(edges), "user_id")
-    exits = materialize(exits.select("user_id", "via", (decay / F.col("followees")).alias("share")))
-    samples = None
-    for step in range(1, steps + 1):
-        # The step added last is a walk's first, and lands only on people the user follows already.
-        samples = _lengthen(exits, samples, walkers if step < steps else 0, step)
-    return samples
+    known, spark = followed(edges).toDF("user_id", "via"), edges.sparkSession
+    hubs = hot_key_sizes(known, "via")
+    exits = skew_join(known, out_degrees(edges), "user_id")
+    exits = _with_copy(exits, "via", hubs, "pmod(xxhash64(user_id), n_copies)")
+    size = F.sum(1 + steps * walkers / VISITS_PER_ROW / F.col("followees"))
+    exits, found = measured(materialize, exits, n_rows=size)
+    partitions = max(tasks_for(spark, int(found["n_rows"] or 0)), shuffle_partitions(spark))
+    share = decay / F.col("followees")
+    by_followee = exits.repartition(partitions, "via", "copy").withColumn("share", share)
+    # The step added last is a walk's first, and lands only on people the user follows already.
+    picks = _lengthen(by_followee, None, walkers if steps > 1 else 0, 1)
+    for step in range(2, steps + 1):
+        picks = _with_copy(picks, "user_id", hubs, "explode(sequence(0L, n_copies - 1))")
+        samples = _gathered(picks, partitions, "user_id", "copy")
+        picks = _lengthen(by_followee, samples, walkers if step < steps else 0, step)
+    return _gathered(picks, partitions, "user_id")
 
 
 def _tally(samples: DataFrame) -> DataFrame:
     """Count the visits (``n``) to each candidate, reading the runs off the sorted samples.
 
     Candidates with a single visit tie and rank by id, so only those among the ``depth`` smallest
-    ids can make a list.
+    ids can make a list. Of all candidates only the ``depth`` best can, and only these leave the task.
     """
+    place = F.row_number().over(Window.partitionBy("user_id").orderBy(F.desc("n"), "candidate"))
     return (
         samples.withColumn("last_single", F.expr("array_max(slice(array_distinct(visits), 1, depth))"))
         .selectExpr("*", "posexplode(visits) AS (index, candidate)")
         .where("NOT candidate <=> get(visits, index + 1)")
         .where("candidate <=> get(visits, index - 1) OR candidate <= last_single")
-        .selectExpr("user_id", "candidate", "index + 2 - array_position(visits, candidate) AS n")
+        .selectExpr("user_id", "depth", "candidate", "index + 2 - array_position(visits, candidate) AS n")
+        .withColumn("place", place)
+        .where("place <= depth")
     )
 
 

@@ -13,6 +13,7 @@ from kithspark.operators.graph.edges import counted_edges
 from kithspark.operators.recommend import friends_of_friends, similarity
 from kithspark.operators.recommend.factors import factor_recommendations
 from kithspark.operators.recommend.similarity import most_similar
+from kithspark.operators.recommend.walks import walk_recommendations
 from kithspark.plans import skew
 from kithspark.plans.lookup import Scan
 from kithspark.plans.scratch import materialize
@@ -21,7 +22,7 @@ from kithspark.queries import recommendations
 from kithspark.queries.inputs import CUTOFF
 from kithspark.sources.tables import load
 from tests import brute_force
-from tests.helpers import bag, edges_of, join_rows, mapping
+from tests.helpers import bag, edges_of, join_rows, mapping, shuffled
 
 
 def test_copies_multiply_paths_and_ties_go_to_the_lower_number(spark):
@@ -134,6 +135,17 @@ def test_random_walks_estimate_the_exact_scores_repeatably(spark, data_dir):
     assert sorted(recommendations.random_walk_recommendations(spark, data_dir).collect()) == rows
 
 
+def test_walks_shuffle_each_visit_once_and_come_out_the_same_around_hubs(spark, monkeypatch):
+    chance = random.Random(3)
+    pairs = {(user, other) for user in range(300) for other in [0, *chance.sample(range(300), 5)]}
+    edges = materialize(edges_of(spark, [(user, other) for user, other in pairs if user != other]))
+    found, n_bytes = shuffled(monkeypatch, lambda: walk_recommendations(edges), "dataSize")
+    # A user's four samples hold about 1,300 visits of 8 bytes.
+    assert n_bytes < 1.4 * 300 * 1300 * 8
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    assert bag(walk_recommendations(edges)) == bag(found)
+
+
 def area_under_curve(rows, column: str) -> float:
     hits, misses = (np.array([row[column] for row in rows if row.followed == kind]) for kind in (True, False))
     return (np.sign(hits[:, None] - misses).mean() + 1) / 2
