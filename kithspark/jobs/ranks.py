@@ -8,7 +8,6 @@ from kithspark.operators.graph import pagerank
 from kithspark.operators.graph.edges import distinct_edges
 from kithspark.operators.graph.messages import Graph
 from kithspark.operators.graph.pagerank import DAMPING, ITERATIONS, TOLERANCE, Ranking
-from kithspark.plans.scratch import checkpoint
 from kithspark.sinks.table import Table
 from kithspark.sinks.text import require_unused, write_tsv
 from kithspark.sources.lines import read_tsv
@@ -35,9 +34,9 @@ class Progress:
         return pagerank.start(self._graph, self._table.read(), int(iteration))
 
     def save(self, state: DataFrame, iteration: int) -> DataFrame:
-        """Store an iteration, where :meth:`resume` finds it if it is due."""
+        """Store an iteration where :meth:`resume` finds it, if it is due."""
         if iteration % SAVE_EVERY:
-            return checkpoint(state)
+            return state
         return self._table.replace(state, f"{self._run}_{iteration}")
 
 

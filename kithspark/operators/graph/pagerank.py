@@ -9,18 +9,25 @@ follow nobody goes into a pool that is shared out again, so none is lost::
 """
 
 from collections.abc import Callable
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithspark.operators.graph.blocks import Columns, Packed
 from kithspark.operators.graph.degrees import follower_histogram
 from kithspark.operators.graph.frontier import ChangeLog
 from kithspark.operators.graph.messages import Graph
 from kithspark.plans.ordering import top_overall
 from kithspark.plans.scratch import checkpoint, measured
+from kithspark.plans.shipping import ship_with_tasks
 from kithspark.plans.small import small_frame
 
+ship_with_tasks(__name__)
+
 DAMPING = 0.85
 ITERATIONS = 10
 TOLERANCE = 0.001
@@ -41,6 +48,7 @@ class Ranking(NamedTuple):
     state: DataFrame
     iteration: int
     totals: dict[str, float]
+    packed: Packed | None = None
 
     @property
     def ranks(self) -> DataFrame:
@@ -48,14 +56,16 @@ class Ranking(NamedTuple):
         return self.state.select("user_id", "user_rank")
 
 
-def _checkpoint(state: DataFrame, _iteration: int) -> DataFrame:
-    return checkpoint(state)
+def _as_it_is(state: DataFrame, _iteration: int) -> DataFrame:
+    return state
+
+
+def _shared_out() -> dict[str, Column]:
+    return {"pool": F.expr("nvl(sum(if(followees = 0, user_rank, 0)), 0)"), "n_seeds": F.count_if("is_seed")}
 
 
-def _saved(state: DataFrame, iteration: int, save: Saver = _checkpoint, **totals: Column) -> Ranking:
-    pool = F.expr("nvl(sum(if(followees = 0, user_rank, 0)), 0)")
-    totals = {"pool": pool, "n_seeds": F.count_if("is_seed"), **totals}
-    state, found = measured(lambda rows: save(rows, iteration), state, **totals)
+def _saved(state: DataFrame, iteration: int) -> Ranking:
+    state, found = measured(checkpoint, state, **_shared_out())
     return Ranking(state, iteration, found)
 
 
@@ -68,34 +78,34 @@ def start(graph: Graph, ranks: DataFrame | None = None, iteration: int = 0) -> R
     return _saved(known.fillna({"user_rank": 1.0}), iteration)
 
 
+def _shares(senders: pa.Table, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, Columns]:
+    sums = np.bincount(ends, (senders["user_rank"].to_numpy() / senders["followees"].to_numpy())[starts])
+    return np.arange(len(sums)), {"share": sums}
+
+
+def _ranked(users: pa.Table, places: np.ndarray, sent: Columns, per_seed: float, damping: float) -> pa.Table:
+    ranks = per_seed * users["is_seed"].to_numpy() + damping * np.bincount(places, sent["share"], len(users))
+    gains = ranks - users["user_rank"].to_numpy()
+    return pa.table({"is_seed": users["is_seed"], "user_rank": ranks, "gain": gains})
+
+
 def advance(
-    graph: Graph, ranking: Ranking, damping: float = DAMPING, save: Saver = _checkpoint, **totals: Column
+    graph: Graph, ranking: Ranking, damping: float = DAMPING, save: Saver = _as_it_is, **totals: Column
 ) -> Ranking:
     """Run one iteration as one Spark action.
 
-    ``totals`` are aggregates of the new ``user_rank`` and its absolute ``change``. They and the
+    ``totals`` are aggregates of the new ``user_rank`` and its ``gain`` on the old one. They and the
     pool are observed while the ranks are saved and cost no further pass.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    shares = ranking.state.where("followees > 0").selectExpr("user_id", "user_rank / followees AS share")
+    users = ranking.packed or graph.blocks.pack(ranking.state["user_id", "followees", "is_seed", "user_rank"])
     teleported = (1 - damping) * graph.n_users + damping * ranking.totals["pool"]
     per_seed = teleported / max(ranking.totals["n_seeds"], 1)
-    # Inside an array the changing number is data, so all iterations share their compiled code.
-    rank = f"array(0D, {per_seed!r}D)[int(bool_or(is_seed))] + {damping!r}D * nvl(sum(share), 0)"
-    # A user's own row joins their messages, so that users whom nobody follows keep a rank.
-    state = (
-        ranking.state.unionByName(graph.send(shares), allowMissingColumns=True)
-        .groupBy("user_id")
-        .agg(
-            F.expr("max(followees) AS followees"),
-            F.expr("bool_or(is_seed) AS is_seed"),
-            F.expr(f"{rank} AS user_rank"),
-            F.expr(f"abs({rank} - max(user_rank)) AS change"),
-            F.expr(f"{rank} - max(user_rank) AS gain"),
-        )
-    )
-    return _saved(state, ranking.iteration + 1, save, **totals)
+    update = partial(_ranked, per_seed=per_seed, damping=damping)
+    columns = "is_seed boolean, user_rank double, gain double"
+    users, found = graph.blocks.step(users, _shares, update, columns, **_shared_out(), **totals)
+    return Ranking(save(users.rows(), ranking.iteration + 1), ranking.iteration + 1, found, users)
 
 
 def pagerank(
@@ -103,7 +113,7 @@ def pagerank(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     ranking: Ranking | None = None,
-    save: Saver = _checkpoint,
+    save: Saver = _as_it_is,
 ) -> DataFrame:
     """Every user's ``user_rank`` after exactly so many iterations, counting those in ``ranking``."""
     ranking = ranking or start(graph)
@@ -159,7 +169,7 @@ def converge(
     tolerance: float = TOLERANCE,
     damping: float = DAMPING,
     ranking: Ranking | None = None,
-    save: Saver = _checkpoint,
+    save: Saver = _as_it_is,
 ) -> DataFrame:
     """Iterate until every ``user_rank`` is known to be within a relative tolerance of its limit.
 
@@ -172,11 +182,11 @@ def converge(
     """
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, not {tolerance}")
-    beyond = F.greatest(F.col("change") / (1 - damping) - tolerance / 2, F.lit(0.0))
+    beyond = F.greatest(F.abs("gain") / (1 - damping) - tolerance / 2, F.lit(0.0))
     excess = F.sum(beyond * (1 + tolerance) / F.greatest("user_rank", F.lit(1 - damping)))
     ranking = ranking or start(graph)
     earlier, limit = None, (1 - damping) * tolerance / (2 + tolerance)
-    moving = F.count_if(F.col("change") > limit)
+    moving = F.count_if(F.abs("gain") > limit)
     while True:
         ranking = advance(graph, ranking, damping, save, excess=excess, moving=moving)
         if (ranking.totals["excess"] or 0) <= tolerance / 2:
@@ -193,8 +203,8 @@ def trace(graph: Graph, iterations: int = ITERATIONS, damping: float = DAMPING)
     """Per iteration: the pool it shared out, the total rank, and how far the ranks moved."""
     figures = {
         "total_rank": F.sum("user_rank"),
-        "total_change": F.sum("change"),
-        "max_change": F.max("change"),
+        "total_change": F.sum(F.abs("gain")),
+        "max_change": F.max(F.abs("gain")),
     }
     rows = []
     ranking = start(graph)
