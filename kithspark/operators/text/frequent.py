recurring_phrase_job: shuffle phrase counts, not the text around them

Symptom: Finding the recurring phrases of 14 MB of text shuffled 1,025 MB.
Evidence: On the large input the event log showed 366 MB for counting each phrase with every word before and after it, 276 MB for six shuffles of the lines as word arrays, and 213 MB for matching places by their spelled phrase.
Fix: Count phrases one word past each band and take the extension counts from those that recur; go on only from their places, matched by hash after the sieve, and move lines as text.
Effect: at 1 GB of input CPU 1526 -> 1618 s, shuffle 11.48 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 2.23 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 121 -> 143 MB; at 6 GB of input CPU 10054 -> 7407 s, shuffle 102.08 -> 39.09 GB, spill 0.00 -> 0.00 GB, read 14.04 -> 14.03 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 314 -> 159 MB; with hot keys, at 1 GB of input CPU 1544 -> 1344 s, shuffle 11.48 -> 4.34 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 2.23 GB, longest task 3 -> 2 s, peak JVM execution memory of a task 121 -> 143 MB.

@@ -1,6 +1,7 @@
 """The phrases above a count, found without counting the long tail of rare ones."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,39 +49,26 @@ def _digest(shortest: int) -> Column:
     return F.concat_ws(" ", *map(F.hex, halves))
 
 
-def _occurrences(texts: DataFrame, shortest: int, longest: int) -> DataFrame:
+def _occurrences(texts: DataFrame, shortest: int, longest: int, name: Column) -> DataFrame:
     """The phrases of these lengths at the texts' ``starts``, by ``name``, with the words around them."""
-    spelled = F.expr("array_join(slice(words, start, n_words), ' ')")
     lengths = F.expr(f"sequence({shortest}, least({longest}, size(words) - start + 1))")
     return (
-        texts.selectExpr("line", "copies", "words", "explode(starts) AS start")
+        texts.withColumn("start", F.explode("starts"))
+        .where(f"size(words) - start + 1 >= {shortest}")
         .withColumn("n_words", F.explode(lengths))
-        .select(
-            "line",
-            "start",
-            "copies",
-            "n_words",
-            F.expr("get(words, start - 2) AS before"),
-            F.expr("get(words, start + n_words - 1) AS after"),
-            (spelled if longest <= SPELLED_WORDS else _digest(shortest)).alias("name"),
-        )
+        .selectExpr("*", "get(words, start - 2) AS before", "get(words, start + n_words - 1) AS after")
+        .withColumn("name", name)
+        .drop("words", "starts")
     )
 
 
-def _with_extensions(occurrences: DataFrame, *carried: str) -> DataFrame:
+def _with_extensions(counts: DataFrame, *carried: str) -> DataFrame:
     """Per phrase its ``n`` and the greatest counts ``n_left`` and ``n_right`` of its extensions."""
-    least = [F.min(name).alias(name) for name in carried]
-    return (
-        occurrences.selectExpr("*", "stack(2, true, before, false, after) AS (is_left, word)")
-        .groupBy("name", "n_words", "is_left", "word")
-        .agg(F.sum("copies").alias("n"), *least)
-        .groupBy("name", "n_words")
-        .agg(
-            F.expr("sum(if(is_left, n, 0)) AS n"),
-            F.expr("max(if(is_left AND word IS NOT NULL, n, 0)) AS n_left"),
-            F.expr("max(if(NOT is_left AND word IS NOT NULL, n, 0)) AS n_right"),
-            *least,
-        )
+    return counts.groupBy("name", "n_words").agg(
+        F.sum("n").alias("n"),
+        F.expr("nvl(max(n_left), 0) AS n_left"),
+        F.expr("nvl(max(n_right), 0) AS n_right"),
+        *(F.min(name).alias(name) for name in carried),
     )
 
 
@@ -109,36 +97,112 @@ def recurring_phrases(lines: DataFrame, threshold: int = THRESHOLD) -> DataFrame
         return _bands(portions, threshold)
 
 
+class _Band(NamedTuple):
+    """A band's recurring ``phrases``, and the ``seeds`` of the next, which occur among the ``places``."""
+
+    phrases: DataFrame
+    seeds: DataFrame
+    places: DataFrame
+
+
+def _goes_on(longest: int, threshold: int) -> Column:
+    return F.expr(f"n_words = {longest} AND n_left < n AND n_right > {threshold}")
+
+
+def _spelled_band(
+    growing: DataFrame, shortest: int, longest: int, threshold: int, seeds: DataFrame | None
+) -> _Band:
+    """Count phrases by their text. The ``seeds``, if any, are the shortest ones and are counted already.
+
+    An extension matters only if it recurs. So phrases are counted up to one word past the band, and each
+    that recurs reports its count to the two that it extends. Those that begin a word before one of the
+    ``starts``, and not at one, are counted only for that.
+    """
+    spelled = F.expr("array_join(slice(words, start, n_words), ' ')")
+    earlier = "array_except(transform(starts, start -> start - 1), array_append(starts, 0))"
+    both = f"stack(2, true, starts, false, {earlier}) AS (at_start, starts)"
+    texts = growing.selectExpr("copies", "words", both)
+    occurrences = _occurrences(texts, shortest if seeds is None else shortest + 1, longest + 1, spelled)
+    counts = materialize(
+        _recurring_only(occurrences, threshold)
+        .groupBy("name", "n_words", "at_start")
+        .agg(F.sum("copies").alias("n"))
+        .where(F.col("n") > threshold)
+    )
+    reports = counts.selectExpr(
+        """stack(3,
+            name, n_words, if(at_start, n, NULL), NULL, NULL,
+            substring_index(name, ' ', 1 - n_words), n_words - 1, NULL, n, NULL,
+            substring_index(name, ' ', n_words - 1), n_words - 1, NULL, NULL, n
+        ) AS (name, n_words, n, n_left, n_right)"""
+    ).where(F.col("n_words").between(shortest, longest))
+    if seeds is not None:
+        reports = reports.unionByName(seeds, allowMissingColumns=True)
+    phrases = materialize(_with_extensions(reports).where(F.col("n") > threshold))
+
+    stems = phrases.where(_goes_on(longest, threshold)).selectExpr("name AS stem")
+    longer = counts.where(f"at_start AND n_words > {longest}")
+    longer = longer.withColumn("stem", F.substring_index("name", " ", longest))
+    return _Band(
+        phrases.withColumnRenamed("name", "phrase"),
+        skew_join(longer, stems, "stem", "left_semi").select("name", "n_words", "n"),
+        _occurrences(growing, longest + 1, longest + 1, spelled),
+    )
+
+
+def _digested_band(growing: DataFrame, shortest: int, longest: int, threshold: int) -> _Band:
+    """Count phrases by their digest. It does not tell which they extend, so their neighbours are counted."""
+    occurrences = _occurrences(growing, shortest, longest, _digest(shortest))
+    reports = (
+        occurrences.selectExpr("*", "stack(2, true, before, false, after) AS (is_left, word)")
+        .groupBy("name", "n_words", "is_left", "word")
+        .agg(F.sum("copies").alias("n"), F.min(F.struct("line", "start")).alias("at"))
+        .withColumn("n_left", F.expr("if(is_left AND word IS NOT NULL, n, 0)"))
+        .withColumn("n_right", F.expr("if(NOT is_left AND word IS NOT NULL, n, 0)"))
+        .withColumn("n", F.expr("if(is_left, n, 0)"))
+    )
+    counted = materialize(_with_extensions(reports, "at").where(F.col("n") > threshold))
+    located = skew_join(counted.withColumn("line", F.col("at.line")), growing.select("line", "words"), "line")
+    return _Band(
+        located.withColumn("phrase", F.expr("array_join(slice(words, at.start, n_words), ' ')")),
+        counted.where(_goes_on(longest, threshold)).select("name"),
+        occurrences.where(f"n_words = {longest} AND after IS NOT NULL"),
+    )
+
+
+def _at_seeds(growing: DataFrame, places: DataFrame, seeds: DataFrame, n_seeds: int) -> DataFrame:
+    """The texts that hold a seed, with the places where they do as their ``starts``.
+
+    Places are matched by hash. A false match follows a phrase needlessly, but from all of its places, and
+    so changes no count. Words are shuffled as one text, which takes under half the room of an array.
+    """
+    digest = F.xxhash64("name").alias("digest")
+    seeds, places = seeds.select(digest), places.select(digest, "line", "start")
+    places = skew_join(Sieve(seeds, n_seeds).sift(places, F.col("digest")), seeds.distinct(), "digest")
+    starts = partitioned_by(places, "line").groupBy("line").agg(F.collect_list("start").alias("starts"))
+    texts = starts.join(growing.selectExpr("line", "copies", "array_join(words, ' ') AS text"), "line")
+    return materialize(texts.selectExpr("line", "copies", "split(text, ' ') AS words", "starts"))
+
+
 def _bands(lines: DataFrame, threshold: int) -> DataFrame:
+    distinct = tokenized(lines).groupBy(F.array_join("words", " ").alias("text"))
     texts = materialize(
-        tokenized(lines)
-        .groupBy(F.array_join("words", " ").alias("text"))
-        .agg(F.count("*").alias("copies"))
+        partitioned_by(distinct.agg(F.count("*").alias("copies")), F.xxhash64("text"))
         .selectExpr("monotonically_increasing_id() AS line", "split(text, ' ') AS words", "copies")
         .where("size(words) > 1")
     )
-    growing = partitioned_by(texts, "line").withColumn("starts", F.expr("sequence(1, size(words) - 1)"))
-    bands, shortest, longest = [], 2, 2
+    growing = texts.withColumn("starts", F.expr("sequence(1, size(words) - 1)"))
+    bands, shortest, longest, seeds = [], 2, 2, None
     while True:
-        occurrences = _occurrences(growing, shortest, longest).withColumn("at", F.struct("line", "start"))
         if longest <= SPELLED_WORDS:
-            occurrences = _recurring_only(occurrences, threshold)
-        counted = _with_extensions(occurrences, *(["at"] if longest > SPELLED_WORDS else []))
-        goes_on = F.expr(f"n_words = {longest} AND n_left < n AND n_right > {threshold}")
-        counted, found = measured(materialize, counted.where(F.col("n") > threshold), n=F.count_if(goes_on))
-        closed = counted.where("greatest(n_left, n_right) < n").withColumnRenamed("name", "phrase")
-        if longest > SPELLED_WORDS:
-            closed = skew_join(closed.withColumn("line", F.col("at.line")), texts, "line")
-            closed = closed.withColumn("phrase", F.expr("array_join(slice(words, at.start, n_words), ' ')"))
+            band = _spelled_band(growing, shortest, longest, threshold, seeds)
+        else:
+            band = _digested_band(growing, shortest, longest, threshold)
+        closed = band.phrases.where("greatest(n_left, n_right) < n")
         maximal = f"greatest(n_left, n_right) <= {threshold} AS maximal"
         bands.append(closed.selectExpr("phrase", "bigint(n_words) AS n_words", "n", maximal))
+        seeds, found = measured(materialize, band.seeds, n=F.count("*"))
         if not found["n"]:
             return reduce(DataFrame.union, bands)
-        if longest <= SPELLED_WORDS:
-            reaching = F.expr(f"filter(starts, start -> start + {longest} <= size(words))")
-            occurrences = _occurrences(growing.withColumn("starts", reaching), longest, longest)
-        ends = occurrences.where(f"n_words = {longest} AND after IS NOT NULL").select("name", "line", "start")
-        names = counted.where(goes_on).select("name")
-        places = skew_join(Sieve(names, found["n"]).sift(ends, F.col("name")), names, "name", "left_semi")
-        starts = partitioned_by(places, "line").groupBy("line").agg(F.collect_list("start").alias("starts"))
-        growing, shortest, longest = materialize(starts.join(texts, "line")), longest + 1, 2 * longest
+        growing = _at_seeds(growing, band.places, seeds, found["n"])
+        shortest, longest = longest + 1, 2 * longest

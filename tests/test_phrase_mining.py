@@ -95,6 +95,21 @@ def test_recurring_phrases_have_no_limit_on_their_length(spark, monkeypatch, spe
     assert bag(recurring_phrases(lines_of(spark, *lines))) == bag(expected)
 
 
+def test_recurring_phrases_among_null_empty_and_repeated_lines(spark):
+    odd = [None, "", " ", "42", "lone"] * 3
+    assert bag(recurring_phrases(lines_of(spark, *odd))) == bag([])
+    found = recurring_phrases(lines_of(spark, *odd, "Zig zag", "zig, zag!", *["zig zag zug"] * 3))
+    assert bag(found) == bag([("zig zag", 2, 5, False), ("zig zag zug", 3, 3, True)])
+
+
+@pytest.mark.parametrize("max_cells", [1 << 20, 1])
+def test_an_extension_counts_even_if_it_begins_where_no_phrase_is_followed(spark, monkeypatch, max_cells):
+    """No phrase is followed from b, which always comes after a. Still "b c d e" extends "c d e"."""
+    monkeypatch.setattr(sieve, "MAX_CELLS", max_cells)
+    found = recurring_phrases(lines_of(spark, *["a b c d e"] * 3, "x c d e"))
+    assert bag(found) == bag([("a b c d e", 5, 3, True), ("c d e", 3, 4, False)])
+
+
 @hypothesis_settings(deadline=None, database=None, derandomize=True)
 @given(st.dictionaries(st.text("abé🌿", min_size=2, max_size=7), st.integers(0, 3)))
 def test_a_trie_has_at_most_two_nodes_per_word_and_every_completion(counts):

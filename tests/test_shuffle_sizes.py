@@ -22,6 +22,15 @@ def test_phrases_that_do_not_recur_are_not_shuffled_as_text(spark, monkeypatch):
     assert n_bytes < 5 * sum(map(len, lines))
 
 
+def test_the_rare_neighbours_of_recurring_phrases_are_not_shuffled(spark, monkeypatch):
+    chance, words = random.Random(2), rare_words(30)
+    lines = [" ".join(chance.choices(words, k=50)) for _ in range(80)]
+    rows = lines_of(spark, *lines)
+    found, n_bytes = shuffled(monkeypatch, lambda: frequent.recurring_phrases(rows), "dataSize")
+    assert found.count() > 500
+    assert n_bytes < 10 * sum(map(len, lines))
+
+
 def test_a_history_is_not_carried_whole_to_every_model(spark):
     line = " ".join([*rare_words(1000), "zig zag"])
     counts = counts_of(spark, {"zig": 1, "zag": 3, "zig zag": 1, "zig zug": 1})
