recommendation_reasons: trace reasons with one short list per follow

Symptom: Explaining the recommendations for 40 MB of follows shuffled 797 MB.
Evidence: On the large input every follow was paired with each of the user's ten candidates, 19.4 million rows and 296 MB, and the matches were shuffled again by user, 92 MB.
Fix: An account with up to 50 followees sends them to each follower as one list, which is matched and grouped in one shuffle by user; for larger accounts only the listed candidates are looked up, as before.
Effect: at 1 GB of input CPU 1697 -> 1598 s, shuffle 9.41 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 2.50 -> 3.31 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 474 -> 474 MB; at 6 GB of input CPU 7636 -> 6210 s, shuffle 53.62 -> 33.95 GB, spill 0.88 -> 0.23 GB, read 9.32 -> 14.07 GB, longest task 32 -> 24 s, peak JVM execution memory of a task 1279 -> 1279 MB; with hot keys, at 1 GB of input CPU 1615 -> 1388 s, shuffle 7.89 -> 5.93 GB, spill 0.00 -> 0.00 GB, read 1.50 -> 2.11 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 407 -> 340 MB.

@@ -30,6 +30,9 @@ GROUP_PATH_COST = 6
 MEMBER_PATH_COST = 3
 # Up to this depth Spark cuts a ranking in every task, before the shuffle.
 SHALLOW_DEPTH = 1000
+# Up to this many followees travel as one list. An id in a list takes about a fifth of the room of a row, so
+# a longer list would cost more than a row for each of a user's candidates.
+LISTED_FOLLOWEES = 5 * TOP
 
 
 def _steps(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -244,23 +247,43 @@ def by_influence(edges: DataFrame, ranks: DataFrame, top: int = TOP) -> DataFram
     return skew_join(top_candidates(edges, top, candidates=merits), candidates, "candidate")
 
 
+def _steps_toward(best: DataFrame, edges: DataFrame) -> DataFrame:
+    """First steps with the ``followers`` of their ``via`` and an array of the people ``reached`` through it.
+
+    A middle user who follows few sends each follower the whole list. For any other, just the follower's
+    ``best`` candidates are looked up, and each that is found makes a row of its own.
+    """
+    first, second = _steps(edges)
+    lists = (
+        top_per_key(second, "via", ["candidate"], LISTED_FOLLOWEES + 1)
+        .groupBy("via")
+        .agg(F.when(F.count("*") <= LISTED_FOLLOWEES, F.collect_list("candidate")).alias("reached"))
+    )
+    middles = materialize(lists.join(in_degrees(edges).withColumnRenamed("user_id", "via"), "via"))
+    steps = skew_join(first.select("user_id", "via"), middles, "via")
+    tried = skew_join(steps.where("reached IS NULL"), best.select(*OFFER), "user_id")
+    found = skew_join(tried, second, ["via", "candidate"]).withColumn("reached", F.array("candidate"))
+    return steps.where("reached IS NOT NULL").union(found.select(*steps.columns))
+
+
 def with_reasons(best: DataFrame, edges: DataFrame, n_reasons: int = 3) -> DataFrame:
     """Add how many of the user's followees follow the candidate (``n_via``), and the most followed.
 
     Only the paths to the listed candidates are traced again, at most a list's length per edge.
     """
-    first, second = _steps(edges)
-    second = skew_join(second, in_degrees(edges).withColumnRenamed("user_id", "via"), "via")
-    links = skew_join(skew_join(first, best, "user_id"), second, ["via", "candidate"])
+    best, hot = materialize(best), hot_keys(followed(edges), "user_id")
+    steps, leads_there = _steps_toward(best, edges), "array_contains(reached, candidate)"
+    if hot is None:
+        # One shuffle by user serves both the join and the grouping.
+        links = salted(steps, "user_id", hot, by="via").join(best, "user_id").where(leads_there)
+    else:
+        links = salted(skew_join(steps, best, "user_id").where(leads_there), "user_id", hot, by="via")
 
     def foremost(reasons: Column) -> Column:
         return F.slice(F.sort_array(reasons), 1, n_reasons).alias("reasons")
 
-    hot = hot_keys(first, "user_id")
-    explained = (
-        salted(links, "user_id", hot, by="via")
-        .groupBy(*best.columns, "salt")
-        .agg(F.count("*").alias("n_via"), foremost(F.collect_list(F.struct(-F.col("followers"), "via"))))
+    explained = links.groupBy(*best.columns, "salt").agg(
+        F.count("*").alias("n_via"), foremost(F.collect_list(F.struct(-F.col("followers"), "via")))
     )
     if hot is not None:
         explained = explained.groupBy(*best.columns).agg(

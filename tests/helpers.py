@@ -36,6 +36,7 @@ def make_everything_hot(monkeypatch) -> None:
     monkeypatch.setattr(friends_of_friends, "GROUP_PATH_COST", 1)
     monkeypatch.setattr(friends_of_friends, "MEMBER_PATH_COST", 1)
     monkeypatch.setattr(friends_of_friends, "SHALLOW_DEPTH", 20)
+    monkeypatch.setattr(friends_of_friends, "LISTED_FOLLOWEES", 4)
     monkeypatch.setattr(similarity, "MASS_FOLLOWEES", 15)
     monkeypatch.setattr(similarity, "MAX_MASS_FOLLOWERS", 3)
     monkeypatch.setattr(responses, "ENTRIES_PER_PART", 4)

@@ -47,6 +47,36 @@ def test_a_hub_that_follows_all_its_followers_is_not_expanded(spark):
     assert [row.candidate for row in sorted(best.where("user_id = 3").collect())] == [1, 2, *range(4, 12)]
 
 
+@pytest.mark.parametrize("listed, hot_rows", [(50, 1000), (2, 1000), (2, 2), (0, 2)])
+def test_reasons_among_null_repeated_and_self_follows(spark, monkeypatch, listed, hot_rows):
+    monkeypatch.setattr(friends_of_friends, "LISTED_FOLLOWEES", listed)
+    monkeypatch.setattr(skew, "HOT_ROWS", hot_rows)
+    follows = [pair for via in (2, 3, 4, 5) for pair in [(1, via), (via, 9)]]
+    follows += [(1, 2), (2, 9), (4, 8), (5, 5), (5, 8), (None, 3), (3, None), (None, None)]
+    edges = materialize(counted_edges(edges_of(spark, follows)))
+    explained = friends_of_friends.with_reasons(friends_of_friends.top_candidates(edges), edges)
+    assert sorted(map(tuple, explained.collect())) == [(1, 1, 9, 7, 4, [5, 2, 3]), (1, 2, 8, 2, 2, [5, 4])]
+
+
+def test_reasons_do_not_shuffle_a_row_per_follow_and_candidate(spark, monkeypatch, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    chance = random.Random(3)
+    follows = [(user, other) for user in range(300) for other in chance.sample(range(300), 10)]
+    edges = materialize(edges_of(spark, follows))
+    best = materialize(friends_of_friends.top_candidates(edges))
+    explained, n_rows = shuffled(monkeypatch, lambda: friends_of_friends.with_reasons(best, edges))
+    assert bag(explained.select("user_id", "pos", "candidate", "n_via")) == bag(best)
+    assert n_rows < 10 * len(follows)
+
+
+def test_the_followees_of_a_hub_are_not_sent_to_each_of_its_followers(spark, monkeypatch):
+    star = materialize(spark.range(1, 3001).selectExpr("stack(2, id, 0L, 0L, id) AS (follower, followee)"))
+    best = spark.range(2, 3001).selectExpr("id AS user_id", "1L AS candidate")
+    found, n_bytes = shuffled(monkeypatch, lambda: friends_of_friends.with_reasons(best, star), "dataSize")
+    assert found.where("n_via = 1 AND via = array(0L)").count() == 2999
+    assert n_bytes < 1000 * 3000
+
+
 def overlapping_hubs(n_hubs: int, n_users: int, width: int) -> set[tuple]:
     """Each hub follows ``width`` users and is followed by a random half of them."""
     chance, hubs = random.Random(5), range(-n_hubs, 0)
